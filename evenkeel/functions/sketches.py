@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import WIDE, records
-from evenkeel.functions.vectors import vector_sum, vector_total
+from evenkeel.functions.vectors import magnitude_sql, square_sum_sql, vector_sum, vector_total
 from evenkeel.kernels import exact
 from evenkeel.kernels.arrays import as_decimals, as_lists, cut_into_lists, per_length
 from evenkeel.kernels.count_min import CountMin, Hash
@@ -69,19 +69,15 @@ def merged(*sketches: Column) -> Column:
     return reduce(lambda a, b: F.zip_with(a, b, lambda r, s: vector_sum(r, s)), sketches)
 
 
-def second_moment(sketch: Column | str) -> Column:
-    """The least sum of squared counters of any row."""
+def second_moment(sketch: str) -> Column:
+    """The least sum of squared counters of any row of the named sketch column."""
 
-    def square_sum(row: Column) -> Column:
-        def added_up(integer: str) -> Column:
-            zero = F.lit(0).cast(integer)
-            return F.aggregate(row, zero, lambda total, c: total + c.cast(integer) * c).cast(WIDE)
+    def squares(integer: str) -> str:
+        return f"CAST({square_sum_sql('row', integer)} AS {WIDE})"
 
-        largest = F.greatest(F.array_max(row), -F.array_min(row))
-        fits = F.pow(largest, 2) * F.size(row) < 2.0**62
-        return F.when(fits, added_up("bigint")).otherwise(added_up(WIDE))
-
-    return F.array_min(F.transform(sketch, square_sum))
+    fits = f"pow({magnitude_sql('row')}, 2) * size(row) < pow(2, 62)"
+    per_row = f"if({fits}, {squares('bigint')}, {squares(WIDE)})"
+    return F.expr(f"array_min(transform({sketch}, row -> {per_row}))")
 
 
 def variance_from_moments(squares: Column, total: Column, length: Column) -> Column:
@@ -91,6 +87,6 @@ def variance_from_moments(squares: Column, total: Column, length: Column) -> Col
 
 
 def estimate(sketch: str, length: str = "vec_length") -> Column:
-    """The variance that the sketch column estimates for a vector of the given length."""
-    total = vector_total(F.col(sketch)[0])
+    """The variance that the named sketch column estimates for a vector of the given length."""
+    total = vector_total(f"{sketch}[0]")
     return variance_from_moments(second_moment(sketch), total, F.col(length))

@@ -18,9 +18,9 @@ def is_usable(vec: str = "vec") -> Column:
     return F.expr(f"{vec} IS NOT NULL AND size({vec}) > 0 AND forall({vec}, x -> x IS NOT NULL)")
 
 
-def vector_total(vec: Column | str) -> Column:
+def vector_total(vec: str = "vec") -> Column:
     """The sum of the elements."""
-    return F.aggregate(vec, F.lit(0).cast("bigint"), lambda total, element: total + element)
+    return F.expr(f"aggregate({vec}, 0L, (s, x) -> s + x)")
 
 
 def vector_sum(first: Column, *others: Column) -> Column:
@@ -32,6 +32,16 @@ def vector_sum(first: Column, *others: Column) -> Column:
     )
 
 
+def magnitude_sql(vec: str) -> str:
+    """SQL for the largest absolute element, as a double."""
+    return f"greatest(double(array_max({vec})), -double(array_min({vec})))"
+
+
+def square_sum_sql(vec: str, integer: str) -> str:
+    """SQL for the sum of the squared elements, in the given integer type."""
+    return f"aggregate({vec}, CAST(0 AS {integer}), (q, x) -> q + CAST(x AS {integer}) * x)"
+
+
 def variance_sql(vec: str) -> str:
     """SQL for the population variance of the array named ``vec``.
 
@@ -40,16 +50,12 @@ def variance_sql(vec: str) -> str:
     """
 
     def numerator(integer: str) -> str:
-        zero = f"CAST(0 AS {integer})"
-        squares = f"aggregate({vec}, {zero}, (q, x) -> q + CAST(x AS {integer}) * x)"
-        squared_total = f"aggregate({vec}, {zero}, (s, x) -> s + x, s -> s * s)"
-        return f"double(size({vec}) * {squares} - {squared_total})"
-
-    largest = f"greatest(double(array_max({vec})), -double(array_min({vec})))"
-    return (
-        f"if({largest} * size({vec}) < {_FITS_BIGINT}, {numerator('bigint')}, {numerator(WIDE)})"
-        f" / pow(greatest(size({vec}), 1), 2)"
-    )
+        squared_total = f"aggregate({vec}, CAST(0 AS {integer}), (s, x) -> s + x, s -> s * s)"
+        return f"double(size({vec}) * {square_sum_sql(vec, integer)} - {squared_total})"
+
+    fits = f"{magnitude_sql(vec)} * size({vec}) < {_FITS_BIGINT}"
+    denominator = f"pow(greatest(size({vec}), 1), 2)"
+    return f"if({fits}, {numerator('bigint')}, {numerator(WIDE)}) / {denominator}"
 
 
 def variance(vec: str = "vec") -> Column:

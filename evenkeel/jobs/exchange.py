@@ -7,9 +7,9 @@ from evenkeel.functions.vectors import as_line, is_usable
 from evenkeel.operators import parsing
 from evenkeel.operators.joins import Lookup
 from evenkeel.session import run_together
-from evenkeel.sources.folders import materialize
+from evenkeel.sources.folders import Folder, materialize
 from evenkeel.sources.journal import Journal, Table
-from evenkeel.sources.vector_files import scan_vector_folder, write_vector_folder
+from evenkeel.sources.vector_files import scan_vector_folder, write_plain_files, write_subfolders
 
 VECTORS = Table("vectors", "file_name string, id string, vec array<int>")
 QUARANTINE = Table(
@@ -20,6 +20,29 @@ LOADED_FILES = Table("files", "file_name string, loaded bigint, skipped bigint,
 REFUSED = Table("refused", "vec_id string, pool_id bigint, status string")
 _EXPORTED = "pools"
 
+# Names that Spark reads as they are: it would hide some others, or take them for archives.
+_PLAIN_NAME = r"\A[A-Za-z0-9][\w.-]*\.(csv|txt)\z"
+_MAX_PLAIN_LINES = 50_000
+
+
+def restore_files(lines: DataFrame, folder: Folder, split_large: bool = True) -> None:
+    """Turn a table of ``file_name`` and ``raw_line`` into a new folder of vector files.
+
+    A subfolder per file works everywhere, but is slow to write and to list for many small files.
+    Those become plain files wherever the folder is mounted.
+    """
+    if folder.exists():
+        raise FileExistsError(folder.path)
+    mounted = folder.mounted_path()
+    if mounted is None or lines.isEmpty():
+        write_subfolders(lines, folder.path, "file_name", split_large)
+        return
+    plain = F.col("file_name").rlike(_PLAIN_NAME) & (F.col("count") <= _MAX_PLAIN_LINES)
+    others = Lookup(lines.groupBy("file_name").count().where(~plain), ["file_name"])
+    if others:
+        write_subfolders(others.join(lines, "semi"), folder.path, "file_name", split_large)
+    write_plain_files(others.join(lines, "anti"), mounted)
+
 
 def ingest_folder(folder: str, journal: Journal) -> DataFrame:
     """Load the vector files that the journal has not seen, and return its whole typed table.
@@ -59,7 +82,7 @@ def export_store(store: DataFrame, journal: Journal) -> str:
     with journal.batch() as batch:
         run_together(
             store.sparkSession,
-            lambda: write_vector_folder(lines, (batch.folder / _EXPORTED).path, by="pool_id"),
+            lambda: write_subfolders(lines, (batch.folder / _EXPORTED).path, by="pool_id"),
             lambda: batch.replace(REFUSED, judged.where(F.isnotnull("status"))),
         )
     return current_export(journal)

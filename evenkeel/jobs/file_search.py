@@ -78,10 +78,10 @@ def sql_search(
     The matches stay available as the view ``view``, and the vectors as ``<view>_vectors``. Returns
     the preview: some matches of each ``tau`` with their total ``n``, or one empty row for none.
     """
-    spark, vectors = output.spark, f"{view}_vectors"
-    parsing.valid_vectors(file.lines).createOrReplaceTempView(vectors)
     if loosest(thresholds).mode != "at_most":
         raise ValueError("the SQL search takes inclusive upper bounds")
+    spark, vectors = output.spark, f"{view}_vectors"
+    parsing.valid_vectors(file.lines).createOrReplaceTempView(vectors)
     matches, _ = run_together(
         spark,
         lambda: triple_search_sql(spark, vectors, view, loosest(thresholds).tau),
@@ -92,13 +92,17 @@ def sql_search(
         lambda: (output / "counts").write(reports.match_counts(matches, file.names, thresholds)),
         lambda: (output / "matches").write(matches),
     )
-    shown = reports.preview_matches(reports.per_threshold(matches, thresholds), ["tau"], PREVIEW_ROWS)
+    passing = reports.per_threshold(matches, thresholds)
+    shown = reports.preview_matches(passing, ["tau"], PREVIEW_ROWS)
     preview = counts.join(shown, "tau", "left").fillna(1, ["slot"])
     return (output / "preview").write(preview.select("tau", "slot", "n", *TRIPLE_IDS, "var"))
 
 
 def exact_search(
-    files: ParsedFiles, output: Folder, thresholds: Sequence[Threshold] = FLAT, per_tau: bool = False
+    files: ParsedFiles,
+    output: Folder,
+    thresholds: Sequence[Threshold] = FLAT,
+    per_tau: bool = False,
 ) -> DataFrame:
     """Search each file exactly, write ``counts`` and ``matches``, and return the matches.
 
@@ -148,9 +152,12 @@ def sketch_search(files: ParsedFiles, output: Folder, search: SketchSearch) -> D
         widest = (output / "counts").write(counts).where(F.col("tau") == loosest(thresholds).tau)
         (output / "summary").write(_sketch_summary(files, widest, sparsity))
 
-    shown = reports.preview_matches(passing, [*files.keys, "eps", "tau"], PREVIEW_ROWS, "est")
-    preview = shown.withColumn("text", F.format_string("%s,%s,%s: %.2f", *TRIPLE_IDS, "est"))
-    run_together(output.spark, write_counts_and_summary, lambda: (output / "preview").write(preview))
+    def write_preview() -> None:
+        shown = reports.preview_matches(passing, [*files.keys, "eps", "tau"], PREVIEW_ROWS, "est")
+        text = F.format_string("%s,%s,%s: %.2f", *TRIPLE_IDS, "est")
+        (output / "preview").write(shown.withColumn("text", text))
+
+    run_together(output.spark, write_counts_and_summary, write_preview)
     return matches
 
 

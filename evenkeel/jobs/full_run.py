@@ -49,12 +49,12 @@ def run_all(spark: SparkSession, main_file: str, small_files: str, output: str)
     the jobs that have one. The report is written last. Exact searches report an ``eps`` of 0.
     """
     folder = Folder(spark, output)
-    run_together(
-        spark,
-        lambda: _run_pending(_CSV_JOBS, lambda: ParsedFiles.from_csv(spark, main_file), folder),
-        lambda: _run_pending(_TEXT_JOBS, lambda: ParsedFiles.from_text(spark, main_file), folder),
-        lambda: _run_pending(_FOLDER_JOBS, lambda: ParsedFiles.from_folder(spark, small_files), folder),
-    )
+    by_input = [
+        (_CSV_JOBS, partial(ParsedFiles.from_csv, spark, main_file)),
+        (_TEXT_JOBS, partial(ParsedFiles.from_text, spark, main_file)),
+        (_FOLDER_JOBS, partial(ParsedFiles.from_folder, spark, small_files)),
+    ]
+    run_together(spark, *(partial(_run_pending, jobs, read, folder) for jobs, read in by_input))
     if not (folder / REPORT).exists():
         with folder.publish(REPORT) as draft:
             (draft / "counts").write(_report(folder))

@@ -36,8 +36,8 @@ def apply_updates(store: DataFrame, updates: DataFrame, journal: Journal) -> Dat
 
     ``store`` gives the usable vectors to start from. ``applied`` counts each one's increments.
     """
-    usable = usable_vectors(store)
-    current = journal.read(REFRESHED) if journal.batches() else usable.withColumn("applied", F.lit(0))
+    usable = usable_vectors(store).withColumn("applied", F.lit(0))
+    current = journal.read(REFRESHED) if journal.batches() else usable
     unseen = feed.distinct_updates(updates).join(journal.read(SEEN_UPDATES), "update_id", "anti")
     with journal.batch() as batch:
         unseen, lengths = run_together(

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 
 _WIDE_INTEGER = pa.decimal128(38, 0)
+# Matrices of this size keep the temporaries of a computation in the processor's cache.
+ELEMENTS_AT_ONCE = 1 << 17
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -34,9 +36,10 @@ def as_decimals(integers: np.ndarray) -> pa.Array:
 
 
 def per_length(vectors: pa.Array, compute: Callable[[np.ndarray], pa.Array]) -> pa.Array:
-    """Apply ``compute`` to the vectors of each length as one matrix, keeping the row order."""
+    """Apply ``compute`` to matrices of equally long vectors, keeping the order of the rows."""
     lengths = vectors.value_lengths().to_numpy()
     order = np.argsort(lengths, kind="stable")
-    groups = np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1)
+    portions = np.cumsum(lengths[order]) // ELEMENTS_AT_ONCE
+    groups = np.split(order, np.flatnonzero(np.diff(lengths[order]) | np.diff(portions)) + 1)
     results = [compute(as_matrix(vectors.take(rows))) for rows in groups]
     return pa.concat_arrays(results).take(np.argsort(order))

@@ -30,7 +30,8 @@ def forecast_next_week(vectors: DataFrame, half_life: float = 4 * WEEK) -> DataF
         misses = np.array([_miss(trial, matrix[:, known:], matrix) for trial in trials])
         weeks = np.array([_repeat_profile(matrix, period, half_life, WEEK) for period in periods])
         week = np.rint(weeks[misses.argmin(axis=0), rows]).astype(np.int32)
-        return pa.record_batch({"vec": as_lists(week), "noise": misses.min(axis=0)}).to_struct_array()
+        columns = {"vec": as_lists(week), "noise": misses.min(axis=0)}
+        return pa.record_batch(columns).to_struct_array()
 
     @F.arrow_udf("struct<vec: array<int>, noise: double>")
     def next_week(column: pa.Array) -> pa.Array:
@@ -64,7 +65,8 @@ def search_forecasts(forecasts: Cohorts, tau: float) -> DataFrame:
         variances = matches.score()
         expected = variances + sum(matches.in_id_order().each(matches.tile.column("noise")))
         flat = expected <= tau
-        return matches[flat].labels() | {"forecast_var": variances[flat], "expected_var": expected[flat]}
+        scores = {"forecast_var": variances[flat], "expected_var": expected[flat]}
+        return matches[flat].labels() | scores
 
     schema = f"{TRIPLE_SCHEMA}, forecast_var double, expected_var double"
     return forecasts.scan_flat(tau, allow_for_noise, schema).drop("vec_length")

@@ -32,7 +32,8 @@ def predict_persistence(cohorts: Cohorts, tau: float, held_out: Column) -> DataF
     outcomes = training.agg(F.count_if("holds"), F.count_if(~F.col("holds"))).first()
     if min(outcomes) >= _MIN_ROWS_PER_OUTCOME:
         model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(training)
-        scored = model.transform(examples).withColumn("probability", vector_to_array("probability")[1])
+        of_holding = vector_to_array("probability")[1]
+        scored = model.transform(examples).withColumn("probability", of_holding)
     else:
         scored = examples.withColumn("probability", 1 - F.exp(first) / 2)
     columns = [*cohorts.keys, *TRIPLE_IDS, "first_var", "holds", "held_out", "probability"]
@@ -57,7 +58,7 @@ def _first_half_matches(cohorts: Cohorts, tau: float) -> DataFrame:
             "holds": matches.on("later").score() <= tau,
         }
 
-    schema = ", ".join([TRIPLE_SCHEMA, *(f"{signal} double" for signal in _SIGNALS), "holds boolean"])
+    schema = ", ".join([TRIPLE_SCHEMA, *(f"{name} double" for name in _SIGNALS), "holds boolean"])
     first_halves = Cohorts(halves, [*cohorts.keys, "full_length"], cohorts.block_size)
     return first_halves.scan_flat(tau, describe, schema)
 

@@ -106,9 +106,10 @@ def _recentre(
 
 def _starting_centres(shapes: DataFrame, k: int, seed: int) -> np.ndarray:
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(seed)
         for batch in batches:
             points, weights = as_matrix(batch["shape"]), batch["weight"].to_numpy()
-            spread = _spread_centres(points, weights, _POINTS_PER_BATCH, np.random.default_rng(seed))
+            spread = _spread_centres(points, weights, _POINTS_PER_BATCH, random)
             means, totals = _recentre(points, weights, spread)
             yield pa.record_batch({"shape": as_lists(means), "weight": totals})
 
@@ -165,8 +166,8 @@ def principal_shapes(shapes: DataFrame, components: int) -> DataFrame:
     for component in range(1, components + 1):
         loadings = vectors[:, -component] * np.sign(max(vectors[:, -component], key=abs))
         rows += [
-            {"component": component, "pos": pos, "explained": shares[-component], "loading": loading}
-            for pos, loading in enumerate(loadings)
+            {"component": component, "pos": pos, "explained": shares[-component], "loading": value}
+            for pos, value in enumerate(loadings)
         ]
     return local_table(shapes.sparkSession, rows, schema)
 

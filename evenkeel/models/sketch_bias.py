@@ -37,15 +37,18 @@ def predict_variances(loads: DataFrame, held_out: Column, shape: CountMin) -> Da
             estimate("sketch").alias("est"),
             "readings.*",
         )
-    ).withColumns({"features": array_to_vector("gaps"), "label": F.log1p("var") - F.col("baseline")})
+    )
+    label = F.log1p("var") - F.col("baseline")
+    examples = examples.withColumns({"features": array_to_vector("gaps"), "label": label})
 
     training = examples.where("NOT held_out AND NOT lossless")
     if training.count() >= _MIN_TRAINING_ROWS:
-        corrected = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(examples)
+        model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
+        corrected = model.transform(examples)
     else:
         corrected = examples.withColumn("prediction", F.lit(0.0))
-    log_variance = F.expr("greatest(baseline + if(lossless, 0, prediction), 0)")
-    return corrected.select(*others, "held_out", "var", "est", F.expm1(log_variance).alias("predicted"))
+    predicted = F.expr("expm1(greatest(baseline + if(lossless, 0, prediction), 0)) AS predicted")
+    return corrected.select(*others, "held_out", "var", "est", predicted)
 
 
 def _readings(sketch: str, length: str, shape: CountMin) -> Column:
@@ -62,7 +65,7 @@ def _readings(sketch: str, length: str, shape: CountMin) -> Column:
         sizes = distinct[which, None]
         squares = (counters - shares * (counters.sum(axis=2) / sizes)[..., None]) ** 2
         plain = np.log1p(squares.sum(axis=2) / sizes)
-        levelled = np.log1p((squares / np.maximum(shares, 1)).sum(axis=2) / (shares > 0).sum(axis=2))
+        levelled = np.log1p((squares / np.maximum(shares, 1)).mean(axis=2, where=shares > 0))
         crowding = shares.max(axis=2)
         lossless = crowding.min(axis=1) == 1
         clearest = plain[np.arange(len(plain)), crowding.argmin(axis=1)]

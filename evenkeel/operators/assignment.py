@@ -27,13 +27,16 @@ def assign_triples(cohorts: Cohorts) -> DataFrame:
     Up to two vectors of a cohort are left over and get nulls. No exchange of two vectors, leftovers
     included, lowers the sum of the variances.
     """
-    members = cohorts.small_tiles(1)
-    assigned = members.map(lambda tile: [_groups(tile, _improve(tile, _by_variance(tile)))], _ASSIGNED)
+    assigned = cohorts.small_tiles(1).map(_assign_whole, _ASSIGNED)
     if cohorts.crowded:
         assigned = assigned.unionByName(_assign_crowded(cohorts).select(assigned.columns))
     return assigned.drop("vec_length")
 
 
+def _assign_whole(tile: Tile) -> Iterator[Rows]:
+    yield _groups(tile, _improve(tile, _by_variance(tile)))
+
+
 def _by_variance(tile: Tile) -> np.ndarray:
     """The rows from calm to volatile. Only vectors of similar size can offset each other."""
     (covariances,), _ = tile.derive(measures.variance)

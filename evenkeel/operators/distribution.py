@@ -1,17 +1,19 @@
 """The exact distribution of variance over all triples."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.kernels.tile import Combinations, Rows
+from evenkeel.kernels.tile import Combinations, Rows, Tile
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.joins import Lookup
 from evenkeel.sources.folders import materialize
 
 _BINS = 4096
+_CHUNKS_AT_ONCE = 128
 
 
 def variance_histogram(cohorts: Cohorts) -> DataFrame:
@@ -32,27 +34,34 @@ def variance_percentiles(cohorts: Cohorts, percents: Sequence[int]) -> DataFrame
     """For each group, the least variance ``tau`` that at least ``percent`` of its triples pass.
 
     ``n`` of its ``candidates`` pass. No score is shuffled: a group's percentile lies between the
-    least and the greatest of its chunks' own percentiles, which settles every group of one chunk.
+    least and the greatest of its tiles' own percentiles, which settles every group of one tile.
     For the others, each further scan narrows that range to one bin of a histogram.
     """
     if not all(0 < percent <= 100 for percent in percents):
         raise ValueError(f"percents must be from 1 to 100, not {percents}")
-    ranges = materialize(_chunk_percentiles(cohorts, percents))
+    ranges = materialize(_first_ranges(cohorts, percents))
     while open_ranges := _open_ranges(ranges, cohorts.keys):
         narrowed = _narrow(cohorts, open_ranges)
         ranges = materialize(ranges.where("low = high").unionByName(narrowed))
     return ranges.select(*cohorts.keys, "percent", "candidates", F.col("low").alias("tau"), "n")
 
 
-def _chunk_percentiles(cohorts: Cohorts, percents: Sequence[int]) -> DataFrame:
-    def select(triples: Combinations) -> Rows:
-        variances = np.sort(triples.score())
-        taus = variances[[(len(triples) * percent - 1) // 100 for percent in percents]]
-        passing = np.searchsorted(variances, taus, side="right")
-        return {"percent": list(percents), "candidates": len(triples), "tau": taus, "n": passing}
+def _sorted_portions(tile: Tile) -> Iterator[np.ndarray]:
+    """A tile's variances in sorted portions. One portion holds those of a whole single block."""
+    scores = (triples.score() for triples in tile.combinations())
+    return (np.sort(np.concatenate(part)) for part in itertools.batched(scores, _CHUNKS_AT_ONCE))
+
+
+def _first_ranges(cohorts: Cohorts, percents: Sequence[int]) -> DataFrame:
+    def select(tile: Tile) -> Iterator[Rows]:
+        for variances in _sorted_portions(tile):
+            count = len(variances)
+            taus = variances[[(count * percent - 1) // 100 for percent in percents]]
+            passing = np.searchsorted(variances, taus, side="right")
+            yield {"percent": list(percents), "candidates": count, "tau": taus, "n": passing}
 
     return (
-        cohorts.scan(select, "percent int, candidates bigint, tau double, n bigint")
+        cohorts.map_tiles(3, select, "percent int, candidates bigint, tau double, n bigint")
         .groupBy(*cohorts.keys, "percent")
         .agg(
             F.sum("candidates").alias("candidates"),
@@ -65,22 +74,22 @@ def _chunk_percentiles(cohorts: Cohorts, percents: Sequence[int]) -> DataFrame:
 
 def _open_ranges(ranges: DataFrame, keys: list[str]) -> Lookup:
     listed = F.collect_list(F.struct("percent", "low", "high")).alias("ranges")
-    return Lookup(ranges.where("low < high").groupBy(keys).agg(listed).where("size(ranges) > 0"), keys)
+    per_group = ranges.where("low < high").groupBy(keys).agg(listed)
+    return Lookup(per_group.where("size(ranges) > 0"), keys)
 
 
-def _bin_counts(triples: Combinations) -> Rows:
+def _bin_counts(tile: Tile) -> Iterator[Rows]:
     """A histogram for each open range, with one more bin for either side of it."""
-    variances, histograms = np.sort(triples.score()), []
-    for bounds in triples.tile.shared("ranges"):
-        low, high = bounds["low"], bounds["high"]
-        inner = np.minimum(np.linspace(low, high, _BINS), high)
-        cuts = np.searchsorted(variances, [-np.inf, *inner, np.nextafter(high, np.inf), np.inf])
-        filled = np.flatnonzero(np.diff(cuts))
-        first, end = cuts[filled], cuts[filled + 1]
-        percent = np.full(len(filled), bounds["percent"])
-        histograms.append((percent, filled, variances[first], variances[end - 1], end - first))
-    columns = map(np.concatenate, zip(*histograms))
-    return dict(zip(("percent", "bin", "low", "high", "size"), columns))
+    for variances in _sorted_portions(tile):
+        for bounds in tile.shared("ranges"):
+            low, high = bounds["low"], bounds["high"]
+            inner = np.minimum(np.linspace(low, high, _BINS), high)
+            edges = np.concatenate([[-np.inf], inner, [np.nextafter(high, np.inf), np.inf]])
+            cuts = np.searchsorted(variances, edges)
+            filled = np.flatnonzero(np.diff(cuts))
+            first, end = cuts[filled], cuts[filled + 1]
+            span = {"low": variances[first], "high": variances[end - 1], "size": end - first}
+            yield {"percent": bounds["percent"], "bin": filled} | span
 
 
 def _narrow(cohorts: Cohorts, open_ranges: Lookup) -> DataFrame:
@@ -88,8 +97,9 @@ def _narrow(cohorts: Cohorts, open_ranges: Lookup) -> DataFrame:
     unsettled = Cohorts(open_ranges.join(cohorts.vectors), cohorts.keys, cohorts.block_size)
     histogram = Window.partitionBy(*cohorts.keys, "percent")
     rank = F.expr("(candidates * percent + 99) div 100")
+    schema = "percent int, bin int, low double, high double, size bigint"
     return (
-        unsettled.scan(_bin_counts, "percent int, bin int, low double, high double, size bigint")
+        unsettled.map_tiles(3, _bin_counts, schema)
         .groupBy(*cohorts.keys, "percent", "bin")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("size").alias("size"))
         .withColumn("n", F.sum("size").over(histogram.orderBy("bin")))

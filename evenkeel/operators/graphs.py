@@ -33,9 +33,9 @@ def disjoint_triples(matches: DataFrame, max_local_rows: int = MAX_LOCAL_ROWS) -
             .groupBy("id")
             .agg(F.min("triple").alias("triple"))
         )
-        sure = materialize(favourites.groupBy("triple").count().where("count = 3").select("triple.*"))
-        taken.append(sure)
-        used = Lookup(sure.select(member), ["id"])
+        sure = favourites.groupBy("triple").count().where("count = 3").select("triple.*")
+        taken.append(materialize(sure))
+        used = Lookup(taken[-1].select(member), ["id"])
         for column in TRIPLE_IDS:
             undecided = used.join(undecided.withColumn("id", F.col(column)), "anti").drop("id")
         undecided = materialize(undecided)

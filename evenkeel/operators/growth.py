@@ -85,9 +85,8 @@ def _grow_crowded(cohorts: Cohorts, tau: float, shortlist: int) -> DataFrame:
     keys, tasks = cohorts.cohort_keys, cohorts.spark.sparkContext.defaultParallelism
     members = materialize(cohorts.crowded_members().select(*keys, "id", "vec"))
     seeds = flattest_under(Cohorts(members, cohorts.keys, cohorts.block_size), tau, 1, keys)
-    grown = materialize(
-        seeds.select(*keys, F.explode(F.array(*TRIPLE_IDS)).alias("id"), F.lit(0).alias("step"), "var")
-    )
+    seed_id = F.explode(F.array(*TRIPLE_IDS)).alias("id")
+    grown = materialize(seeds.select(*keys, seed_id, F.lit(0).alias("step"), "var"))
     three = F.collect_list("vec")
     loads = materialize(
         members.join(grown, [*keys, "id"])

@@ -50,29 +50,35 @@ def parse_vectors(lines: DataFrame) -> DataFrame:
 
 def split_vectors(fields: DataFrame) -> DataFrame:
     """One row per token of a CSV scan's payloads: ``id``, ``pos`` and the unchecked ``token``."""
-    return fields.select("id", F.posexplode(_tokens(F.col("payload"))).alias("pos", "token"))
+    return fields.selectExpr("id", f"posexplode({_tokens('payload')}) AS (pos, token)")
 
 
-def _tokens(payload: Column) -> Column:
-    return F.split(F.nullif(F.rtrim(payload, F.lit(";")), F.lit("")), ";")
+def _tokens(payload: str) -> str:
+    return f"split(nullif(trim(TRAILING ';' FROM {payload}), ''), ';')"
 
 
 def _parse_payloads(fields: DataFrame, line_fault: Column) -> DataFrame:
     # The cast would trim control characters like spaces, so they are first made unmistakable.
-    printable = F.regexp_replace("payload", r"\p{Cntrl}", "?")
-    elements = F.col("elements")
-    first_fault = F.array_position(F.transform(elements, lambda e: e.isNull()), True) - 1
+    printable = r"regexp_replace(payload, r'\p{Cntrl}', '?')"
+    elements = F.expr(f"try_cast({_tokens(printable)} AS array<int>)")
+    first_fault = F.expr(
+        "CASE WHEN exists(elements, e -> e IS NULL) "
+        "THEN int(array_position(transform(elements, e -> e IS NULL), true)) - 1 END"
+    )
     reason = (
-        line_fault.when(elements.isNull(), "no_payload")
+        line_fault.when(F.isnull("elements"), "no_payload")
         .when(F.col("token").rlike(r"\A *[+-]?[0-9]+ *\z"), "out_of_range")
-        .when(F.col("token").isNotNull(), "bad_token")
+        .when(F.isnotnull("token"), "bad_token")
     )
-    valid = F.col("reason").isNull()
+    either_vector_or_text = {
+        "vec": F.expr("if(reason IS NULL, elements, NULL)"),
+        "raw_line": F.expr("if(reason IS NULL, NULL, raw_line)"),
+    }
     return (
-        fields.withColumn("elements", once(_tokens(printable).try_cast("array<int>")))
-        .withColumn("pos", once(F.when(F.exists(elements, F.isnull), first_fault).cast("int")))
-        .withColumn("token", F.when(F.isnotnull("pos"), F.get(_tokens(F.col("payload")), "pos")))
+        fields.withColumn("elements", once(elements))
+        .withColumn("pos", once(first_fault))
+        .withColumn("token", F.expr(f"if(pos IS NULL, NULL, get({_tokens('payload')}, pos))"))
         .withColumn("reason", reason)
-        .withColumns({"vec": F.when(valid, elements), "raw_line": F.when(~valid, F.col("raw_line"))})
+        .withColumns(either_vector_or_text)
         .drop("payload", "elements")
     )

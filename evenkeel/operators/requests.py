@@ -16,11 +16,6 @@ def usable_vectors(store: DataFrame) -> DataFrame:
     return store.where(is_usable()).withColumn("vec_length", F.size("vec"))
 
 
-def named_ids(requests: DataFrame, ids: Sequence[str] = TRIPLE_IDS) -> DataFrame:
-    """Replace the id columns by one row per id, as ``vec_id``."""
-    return requests.withColumn("vec_id", F.explode(F.array(*ids))).drop(*ids)
-
-
 def gather_members(
     requests: DataFrame, table: DataFrame, ids: Sequence[str] = TRIPLE_IDS
 ) -> DataFrame:
@@ -29,9 +24,11 @@ def gather_members(
     ``table`` has one row per ``vec_id``. Unknown ids add nothing. Every member crosses the
     network once, and a vector that many requests name is fetched by several tasks.
     """
-    fields = F.struct(*table.drop("vec_id").columns).alias("member")
-    fetched = salted_join(named_ids(requests, ids), table.select("vec_id", fields), ["vec_id"], "left")
-    return fetched.groupBy(requests.drop(*ids).columns).agg(F.collect_list("member").alias("members"))
+    others = requests.drop(*ids).columns
+    wanted = requests.select(*others, F.explode(F.array(*ids)).alias("vec_id"))
+    members = table.select("vec_id", F.struct(*table.drop("vec_id").columns).alias("member"))
+    fetched = salted_join(wanted, members, ["vec_id"], "left")
+    return fetched.groupBy(others).agg(F.collect_list("member").alias("members"))
 
 
 def member_fields(name: str, count: int = 3) -> list[Column]:
@@ -73,7 +70,9 @@ def requested_vectors(requests: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(requests: DataFrame, store: DataFrame, default_tau: int = FLAT_TAU) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, store: DataFrame, default_tau: int = FLAT_TAU
+) -> DataFrame:
     """Give every request its ``var`` and a ``status``: accepted, refused or invalid."""
     asked = requests.select(
         "request_id",

@@ -22,7 +22,7 @@ TRIPLE_SCHEMA = "x_id string, y_id string, z_id string"
 
 
 def listing(members: DataFrame, arity: int, labels: Sequence[str] = ("id",)) -> tuple[Reducer, str]:
-    """A reducer that lists combinations by their members' ``labels`` and ``var``, and its schema."""
+    """A reducer that lists each combination's member ``labels`` and ``var``, and its schema."""
     types = dict(members.dtypes)
     fields = [f"{name}_{label} {types[label]}" for label in labels for name in MEMBER_NAMES[arity]]
     return lambda found: _listed(found, labels), ", ".join([*fields, "var double"])

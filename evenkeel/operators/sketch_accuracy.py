@@ -35,7 +35,8 @@ def precision_recall(
                 rows.append(cell(shape, threshold) | counts)
         return rows
 
-    partial = cohorts.scan(count, "eps double, mode string, tau int, tp bigint, fp bigint, fn bigint")
+    schema = "eps double, mode string, tau int, tp bigint, fp bigint, fn bigint"
+    partial = cohorts.scan(count, schema)
     cells = [cell(shape, threshold) for shape in shapes for threshold in thresholds]
     rates = {
         "precision": F.expr("try_divide(tp, tp + fp)"),

@@ -87,7 +87,7 @@ def approx_search_grid(
 
 
 def sketch_pair_covariances(cohorts: Cohorts, shape: CountMin) -> DataFrame:
-    """Estimate every pair's ``inner_product`` and covariance (``cov_est``) from its two sketches."""
+    """Estimate every pair's ``inner_product`` and covariance (``cov_est``) by sketch."""
 
     def estimate(pairs: Combinations) -> Rows:
         tile, length = pairs.tile, pairs.tile.shared("vec_length")

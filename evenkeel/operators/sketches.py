@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions import sketches
 from evenkeel.functions.columns import WIDE, choose, records
+from evenkeel.functions.vectors import as_text
 from evenkeel.kernels.arrays import as_lists, as_matrix
 from evenkeel.kernels.count_min import CountMin
 from evenkeel.operators.cohorts import Cohorts
@@ -19,7 +20,7 @@ from evenkeel.sources.folders import materialize
 
 
 def sketch_build(vectors: DataFrame, shape: CountMin) -> DataFrame:
-    """Replace each usable ``vec`` by its ``sketch``, with ``width``, ``depth`` and ``vec_length``."""
+    """Replace each usable ``vec`` by its ``vec_length``, ``width``, ``depth`` and ``sketch``."""
     columns = {
         "width": F.lit(shape.width),
         "depth": F.lit(shape.depth),
@@ -28,6 +29,13 @@ def sketch_build(vectors: DataFrame, shape: CountMin) -> DataFrame:
     return usable_vectors(vectors).withColumns(columns).drop("vec")
 
 
+def sketch_rows_as_text(sketched: DataFrame) -> DataFrame:
+    """Replace ``sketch`` by one row for each of its rows ``r``, with the ``counters`` as text."""
+    # A plain explode would compute the sketch twice more, to check that it is not empty.
+    rows = sketched.select("*", F.posexplode_outer("sketch").alias("r", "counters"))
+    return rows.drop("sketch").withColumn("counters", as_text("counters"))
+
+
 def sketch_merge(requests: DataFrame, sketched: DataFrame) -> DataFrame:
     """Replace the three ids of each valid request by the sum of their sketches."""
     valid = valid_requests(requests, sketched.select("vec_id", "vec_length", "sketch"))
@@ -41,10 +49,8 @@ def sketch_rollup(sketched: DataFrame, pools: DataFrame) -> DataFrame:
     counter, so even the group of all vectors is spread over many tasks.
     """
     counted = sketched.select("pool_id", "vec_length", F.lit(1).alias("vectors"), "sketch")
-    scopes = records(
-        {"scope": scope, "name": name}
-        for scope, name in [("pool", F.expr("string(pool_id)")), ("site", F.col("site")), ("all", "all")]
-    )
+    names = {"pool": F.col("pool_id").cast("string"), "site": F.col("site"), "all": "all"}
+    scopes = records({"scope": scope, "name": name} for scope, name in names.items())
     group = ["scope", "name", "vec_length"]
     scoped = (
         Lookup(pools.select("pool_id", "site"), ["pool_id"])
@@ -90,8 +96,8 @@ def _figures(vectors: DataFrame, shapes: Sequence[CountMin]) -> DataFrame:
     """One row per usable vector and shape, with the fields of `sketches.sketch_figures`."""
     usable = usable_vectors(vectors)
     others = usable.drop("vec").columns
-    described = usable.select(*others, sketches.sketch_figures("vec", shapes).alias("shapes"))
-    return described.select(*others, F.inline("shapes")).select(*others, "eps", "w", "figures.*")
+    described = usable.select(*others, F.inline(sketches.sketch_figures("vec", shapes)))
+    return described.select(*others, "eps", "w", "figures.*")
 
 
 def sketch_second_moment(vectors: DataFrame, shape: CountMin) -> DataFrame:
@@ -125,14 +131,14 @@ def sketch_sparsity(cohorts: Cohorts, shapes: Sequence[CountMin]) -> DataFrame:
     copies, zeros, pairs = F.col("copies"), F.col("zeros"), F.col("pairs")
     ranked = running_totals(ids, cohort, ["id"], {"seen": copies, "twins": choose(copies, 2)})
     smaller_pairs = choose(F.col("seen") - copies, 2) - (F.col("twins") - choose(copies, 2))
-    candidates = F.sum(pairs * copies)
+    candidates, zeros_of_last = F.sum(pairs * copies), F.sum(pairs * zeros).cast("double")
     return (
         ranked.withColumn("pairs", smaller_pairs)
         .groupBy(*cohorts.keys, "eps")
         .agg(
             candidates.alias("candidates"),
             (F.sum(zeros) / F.sum(copies)).alias("vector_mean_zeros"),
-            F.try_divide(F.sum(pairs * zeros).cast("double"), candidates).alias("triple_mean_zeros"),
+            F.try_divide(zeros_of_last, candidates).alias("triple_mean_zeros"),
         )
     )
 

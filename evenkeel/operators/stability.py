@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.kernels import measures
+from evenkeel.kernels.arrays import ELEMENTS_AT_ONCE
 from evenkeel.kernels.tile import Combinations, Rows
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.search import listing
 
-_ELEMENTS_AT_ONCE = 1 << 17
-
 
 def window_stability(cohorts: Cohorts, tau: float, window: int) -> DataFrame:
     """The matches, with the variances of their sum over consecutive runs of ``window`` positions.
@@ -23,7 +22,7 @@ def window_stability(cohorts: Cohorts, tau: float, window: int) -> DataFrame:
 
     def inspect(matches: Combinations) -> Rows:
         vectors = matches.tile.vectors.astype(np.int64)
-        step, figures = max(_ELEMENTS_AT_ONCE // vectors.shape[1], 1), []
+        step, figures = max(ELEMENTS_AT_ONCE // vectors.shape[1], 1), []
         for start in range(0, len(matches), step):
             x, y, z = matches[start : start + step].each(vectors)
             variances = measures.window_variances(x + y + z, window)
@@ -59,7 +58,7 @@ def backtest(cohorts: Cohorts, taus: Sequence[int]) -> DataFrame:
 
 
 def resolution_sweep(cohorts: Cohorts, tau: float, runs: Sequence[int]) -> DataFrame:
-    """Search again after averaging over each ``run`` of positions: ``n`` matches and ``min_var``."""
+    """Search the means over each ``run`` of positions, giving ``n`` matches and ``min_var``."""
     coarse = {run: measures.coarse_variance(run) for run in runs}
 
     def count(triples: Combinations) -> Rows:

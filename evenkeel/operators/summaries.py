@@ -43,7 +43,7 @@ def summarize(vectors: DataFrame, size: int = SUMMARY_SIZE, seed: int = 0) -> Da
 
 
 def estimate_from_summaries(requests: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Replace the three ids of each valid request by its ``vec_length`` and its estimate ``est``."""
+    """Replace the three ids of each valid request by ``vec_length`` and the estimate ``est``."""
     members = summaries.select("vec_id", F.col("vec_id").alias("id"), "vec_length", "summary")
     x, y, z = member_fields("summary")
     summed = F.zip_with(F.zip_with(x, y, lambda a, b: a + b), z, lambda a, b: a + b)

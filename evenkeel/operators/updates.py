@@ -58,14 +58,17 @@ def add_increments(vectors: DataFrame) -> DataFrame:
     return vectors.withColumns(folded).drop("increments", "updates")
 
 
+def _cells(shape: CountMin) -> list[Column]:
+    """The counter of ``pos`` in each row, as a place in the flattened sketch."""
+    width = shape.width
+    return [r * width + bucket(F.col("pos"), row, width) for r, row in enumerate(shape.rows)]
+
+
 def sketch_increments(sums: DataFrame, shape: CountMin) -> DataFrame:
     """Turn position sums into ``increments`` of each vector's flattened sketch, one per counter."""
     cells = records(
-        {
-            "cell": bucket(F.col("pos"), row, shape.width) + r * shape.width,
-            "counted": F.col("updates") * int(r == 0),
-        }
-        for r, row in enumerate(shape.rows)
+        {"cell": cell, "counted": F.col("updates") * int(r == 0)}
+        for r, cell in enumerate(_cells(shape))
     )
     return increments_per_vector(
         sums.select("vec_id", "amount", F.inline(cells))
@@ -76,7 +79,8 @@ def sketch_increments(sums: DataFrame, shape: CountMin) -> DataFrame:
 
 def classify_updates(updates: DataFrame, store: DataFrame) -> DataFrame:
     """Each update once, with its number of ``deliveries`` and the first ``status`` that applies."""
-    lengths = store.select("vec_id", F.when(is_usable(), F.size("vec")).otherwise(0).alias("length"))
+    usable_length = F.when(is_usable(), F.size("vec")).otherwise(0)
+    lengths = store.select("vec_id", usable_length.alias("length"))
     status = (
         F.when(F.expr("vec_id IS NULL OR pos IS NULL OR amount IS NULL"), "incomplete")
         .when(F.isnull("length"), "unknown_vector")
@@ -104,7 +108,6 @@ def peak_positions(updates: DataFrame, percent: int, shape: CountMin) -> DataFra
     position qualifies if its counter does in every row, and a row has few such counters.
     """
     loads = materialize(position_sums(distinct_updates(updates.where("amount > 0"))))
-    cells = [bucket(F.col("pos"), row, shape.width) + r * shape.width for r, row in enumerate(shape.rows)]
     counted = F.expr("aggregate(increments.amount, 0L, (sum, amount) -> sum + amount)")
     heavy = F.filter("increments", lambda cell: cell.amount * 100 >= F.col("total") * percent)
     sketched = (
@@ -112,7 +115,7 @@ def peak_positions(updates: DataFrame, percent: int, shape: CountMin) -> DataFra
         .withColumn("total", F.call_function("div", counted, F.lit(shape.depth)))
         .select("vec_id", "total", F.map_from_entries(heavy).alias("heavy"))
     )
-    counters = F.array(*(F.zeroifnull(F.try_element_at("heavy", cell)) for cell in cells))
+    counters = F.array(*(F.zeroifnull(F.try_element_at("heavy", cell)) for cell in _cells(shape)))
     return (
         salted_join(loads.select("vec_id", "pos"), sketched, ["vec_id"])
         .select("vec_id", "pos", "total", F.array_min(counters).alias("est"))

@@ -36,12 +36,12 @@ def check_files(lines: DataFrame) -> DataFrame:
 
 
 def strict_load(lines: DataFrame) -> DataFrame:
-    """The vectors of all files, or a `RefusedFileError` for the first that `check_files` refuses."""
+    """The vectors of all files. Raises `RefusedFileError` if `check_files` refuses any."""
     refused = check_files(lines).where(~F.col("accepted")).orderBy("file_name").first()
     if refused is None:
         return valid_vectors(parse_lines(lines))
     if refused.bad_lines:
-        fault = f"{refused.bad_lines} invalid line(s), the first being line {refused.first_bad_line}"
+        fault = f"{refused.bad_lines} invalid line(s), starting at line {refused.first_bad_line}"
     else:
         fault = f"vectors of unequal length, from {refused.min_length} to {refused.max_length}"
     raise RefusedFileError(f"{refused.file_name} has {fault}")
@@ -82,5 +82,5 @@ def vector_dimension(vectors: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def vector_variance(vectors: DataFrame) -> DataFrame:
     """Replace ``vec`` by its ``vec_length``, its ``total`` and its population variance ``var``."""
-    figures = {"vec_length": F.array_size("vec"), "total": vector_total("vec"), "var": variance()}
+    figures = {"vec_length": F.array_size("vec"), "total": vector_total(), "var": variance()}
     return vectors.withColumns(figures).drop("vec")

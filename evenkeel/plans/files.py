@@ -34,15 +34,16 @@ def csv_token_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_vector_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the small files into a typed table, quarantining invalid lines, and show the table."""
-    vectors = ingest_folder(inputs.small_files(spark, data_dir), inputs.new_journal(spark, "ingest"))
+    journal = inputs.new_journal(spark, "ingest")
+    vectors = ingest_folder(inputs.small_files(spark, data_dir), journal)
     length = F.size("vec").alias("vec_length")
     return vectors.select("file_name", "id", length, as_text().alias("elements"))
 
 
 def rejected_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lines of the small files are invalid, why, and at which token."""
-    rejected = parsing.rejected_lines(parsing.parse_lines(read_table(spark, data_dir, "batch_lines")))
-    return rejected.select("line_id", "file_name", "reason", "pos", "token")
+    parsed = parsing.parse_lines(read_table(spark, data_dir, "batch_lines"))
+    return parsing.rejected_lines(parsed).select("line_id", "file_name", "reason", "pos", "token")
 
 
 def strict_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def small_file_triple_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def sketch_search_below(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each small file's triples that a sketch estimates as calm, at two accuracies."""
     output = scratch_folder(spark, "search-below")
-    return file_search.sketch_search(_small_files(spark, data_dir), output, SEARCH_BELOW).drop("tau")
+    matches = file_search.sketch_search(_small_files(spark, data_dir), output, SEARCH_BELOW)
+    return matches.drop("tau")
 
 
 def sketch_search_above(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ TEXT_LINE_SCAN = "SELECT coalesce(raw_line, '') AS raw_line FROM main_lines"
 
 CSV_TOKEN_SPLIT = f"""
 SELECT id, unnest(range(len(tokens)))::INT AS pos, unnest(tokens) AS token
-FROM (SELECT id, string_split(nullif(rtrim(payload, ';'), ''), ';') AS tokens FROM ({CSV_FIELD_SCAN}))
+FROM (
+  SELECT id, string_split(nullif(rtrim(payload, ';'), ''), ';') AS tokens
+  FROM ({CSV_FIELD_SCAN}))
 """
 
 INGEST_VECTOR_FILES = f"""
@@ -41,8 +43,10 @@ WITH lines AS (
   WHERE trim(raw_line) <> ''),
 tokens AS (
   SELECT *, regexp_full_match(token, '{INTEGER}') AS is_number
-  FROM (SELECT line_id, file_name, unnest(range(len(tokens))) AS pos, unnest(tokens) AS token FROM lines))
-SELECT line_id, file_name, if(is_number, 'out_of_range', 'bad_token') AS reason, pos::INT AS pos, token
+  FROM (
+    SELECT line_id, file_name, unnest(range(len(tokens)))::INT AS pos, unnest(tokens) AS token
+    FROM lines))
+SELECT line_id, file_name, if(is_number, 'out_of_range', 'bad_token') AS reason, pos, token
 FROM tokens
 WHERE NOT is_number OR try_cast(token AS INT) IS NULL
 QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY pos) = 1
@@ -105,7 +109,8 @@ _GRID = f"""
 grid AS (
   SELECT DISTINCT mode, eps, tau, w FROM hash_rows, {SKETCH_BOUNDS}
   WHERE mode = 'above' OR eps IN (0.01, 0.001)),
-hits AS (SELECT grp, mode, eps, tau, est FROM grid JOIN estimates USING (eps) WHERE {passes("est")})"""
+hits AS (
+  SELECT grp, mode, eps, tau, est FROM grid JOIN estimates USING (eps) WHERE {passes("est")})"""
 
 SKETCH_SEARCH_GRID = f"""
 WITH {FILE_MEMBERS}, {estimated_triples(ALL_EPS)}, {_GRID}

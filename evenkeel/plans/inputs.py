@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenkeel.jobs.exchange import restore_files
 from evenkeel.operators.cohorts import Cohorts, pool_cohorts
 from evenkeel.operators.parsing import parse_lines, valid_vectors
 from evenkeel.sources.folders import materialize, scratch_folder
 from evenkeel.sources.journal import Journal
 from evenkeel.sources.tables import read_table
-from evenkeel.sources.vector_files import write_vector_file, write_vector_folder
+from evenkeel.sources.vector_files import write_vector_file
 
 
 def store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +50,9 @@ def main_file(spark: SparkSession, data_dir: str) -> str:
 
 def small_files(spark: SparkSession, data_dir: str, split_large: bool = True) -> str:
     """Restore the small files from their table of lines, and return their folder."""
-    path = scratch_folder(spark, "small-files").path
-    write_vector_folder(read_table(spark, data_dir, "batch_lines"), path, split_large=split_large)
-    return path
+    folder = scratch_folder(spark, "small-files")
+    restore_files(read_table(spark, data_dir, "batch_lines"), folder, split_large)
+    return folder.path
 
 
 def new_journal(spark: SparkSession, label: str) -> Journal:

@@ -9,9 +9,13 @@ from evenkeel.kernels.count_min import STANDARD_HASHES
 USABLE = "len(vec) > 0 AND list_count(vec) = len(vec)"
 INTEGER = " *[+-]?[0-9]+ *"
 
+# Expressions over three vectors named x, y and z.
+EQUALLY_LONG = "list_unique([len(x.vec), len(y.vec), len(z.vec)]) = 1"
+SUMMED = "list_transform(list_zip(x.vec, y.vec, z.vec), lambda e: e[1]::BIGINT + e[2] + e[3])"
+
 FLAT_TAUS = "(VALUES (20), (50), (310), (360), (410)) AS taus(tau)"
 ALL_EPS = "0.01, 0.002, 0.001, 0.0001"
-SKETCH_BOUNDS = "(VALUES ('below', 400), ('above', 200000), ('above', 1000000)) AS bounds(mode, tau)"
+SKETCH_BOUNDS = "(VALUES ('below', 400), ('above', 200000), ('above', 1000000)) AS b(mode, tau)"
 
 _COEFFICIENTS = ", ".join(f"({r}, {h.a}, {h.b}, {h.p})" for r, h in enumerate(STANDARD_HASHES))
 BUCKET = "abs((a::BIGINT * pos + b + 2147483648) % 4294967296 - 2147483648) % p % w"
@@ -32,7 +36,9 @@ def variance(vec: str) -> str:
     return f"(({numerator})::DOUBLE / (len({vec}) * len({vec})))"
 
 
-def stored_members(source: str = "pool_vectors", group: str = "pool_id", name: str = "members") -> str:
+def stored_members(
+    source: str = "pool_vectors", group: str = "pool_id", name: str = "members"
+) -> str:
     """The usable vectors of a store."""
     return f"""
 {name} AS (SELECT {group} AS grp, vec_id AS key, vec_id AS id, vec FROM {source} WHERE {USABLE})"""
@@ -50,7 +56,8 @@ def parsed_members(
     """The valid lines of a table of lines."""
     return f"""
 {name} AS (
-  SELECT grp, key, id, list_transform(string_split(payload, ';'), lambda t: try_cast(t AS INT)) AS vec
+  SELECT grp, key, id,
+         list_transform(string_split(payload, ';'), lambda t: try_cast(t AS INT)) AS vec
   FROM (
     SELECT {group} AS grp, {key} AS key, {field(1, as_csv)} AS id,
            rtrim({field(2, as_csv)}, ';') AS payload
@@ -59,6 +66,10 @@ def parsed_members(
     AND (id <> '' OR NOT {as_csv}))"""
 
 
+def _inner_product(a: str, b: str) -> str:
+    return f"list_sum(list_transform(list_zip({a}, {b}), lambda e: e[1]::HUGEINT * e[2]::HUGEINT))"
+
+
 def combinations(points: str, name: str) -> str:
     """``<name>_pairs`` and ``<name>``: all pairs and triples of each cohort and ``form``.
 
@@ -66,12 +77,13 @@ def combinations(points: str, name: str) -> str:
     """
     return f"""
 {name}_points AS (
-  SELECT *, list_sum(coords)::HUGEINT AS total, list_dot_product(coords, coords)::HUGEINT AS squares
+  SELECT *, list_sum(coords)::HUGEINT AS total, {_inner_product("coords", "coords")} AS squares
   FROM (SELECT grp, key, id, form, len, coords::DOUBLE[] AS coords FROM ({points}))),
 {name}_pairs AS MATERIALIZED (
   SELECT grp, len, form, a.key AS x, b.key AS y, a.id AS x_id, b.id AS y_id,
          a.total AS sx, b.total AS sy, a.squares AS xx, b.squares AS yy,
-         list_dot_product(a.coords, b.coords)::HUGEINT AS xy
+         CASE WHEN greatest(xx, yy) < pow(2, 52) THEN list_dot_product(a.coords, b.coords)::HUGEINT
+              ELSE {_inner_product("a.coords", "b.coords")} END AS xy
   FROM {name}_points a JOIN {name}_points b USING (grp, len, form)
   WHERE a.id < b.id),
 {name} AS (
@@ -139,12 +151,10 @@ def requested_loads(members: str = "members", name: str = "loads") -> str:
     """The valid requests as members: ``key`` is the request and ``vec`` its summed vectors."""
     return f"""
 {name} AS (
-  SELECT 0 AS grp, request_id AS key, '' AS id,
-         list_transform(list_zip(x.vec, y.vec, z.vec), lambda e: e[1]::BIGINT + e[2] + e[3]) AS vec
+  SELECT 0 AS grp, request_id AS key, '' AS id, {SUMMED} AS vec
   FROM triple_requests
   JOIN {members} x ON x.id = x_id JOIN {members} y ON y.id = y_id JOIN {members} z ON z.id = z_id
-  WHERE x_id <> y_id AND x_id <> z_id AND y_id <> z_id
-    AND len(x.vec) = len(y.vec) AND len(x.vec) = len(z.vec))"""
+  WHERE x_id <> y_id AND x_id <> z_id AND y_id <> z_id AND {EQUALLY_LONG})"""
 
 
 POOL_MEMBERS = stored_members()

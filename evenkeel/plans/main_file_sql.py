@@ -22,7 +22,10 @@ FROM (
   GROUP BY ALL)
 """
 
-FLAT_TRIPLE_SEARCH = f"WITH {MAIN_TRIPLES} SELECT x_id, y_id, z_id, var FROM triples WHERE var <= 410"
+FLAT_TRIPLE_SEARCH = f"""
+WITH {MAIN_TRIPLES}
+SELECT x_id, y_id, z_id, var FROM triples WHERE var <= 410
+"""
 
 FLATTEST_TRIPLES = f"""
 WITH {MAIN_TRIPLES}

@@ -174,7 +174,8 @@ GROUP BY ALL
 
 # Block means are multiplied by `scale`, which makes them whole numbers.
 _BLOCK_MEANS = """
-SELECT grp, key, id, len, {'block': block, 'scale': scale} AS form, list(mean ORDER BY pos) AS coords
+SELECT grp, key, id, len, {'block': block, 'scale': scale} AS form,
+       list(mean ORDER BY pos) AS coords
 FROM (
   SELECT *, lcm(block, (len - 1) % block + 1) AS scale,
          sum(element) OVER run * scale // count(*) OVER run AS mean

@@ -1,8 +1,13 @@
 """What the answers to the planners' requests are, stated in DuckDB's SQL."""
 
-from evenkeel.plans.inputs_sql import POOL_MEMBERS, USABLE, requested_loads, variance
-
-_SUM = "list_transform(list_zip(x.vec, y.vec, z.vec), lambda e: e[1]::BIGINT + e[2] + e[3])"
+from evenkeel.plans.inputs_sql import (
+    EQUALLY_LONG,
+    POOL_MEMBERS,
+    SUMMED,
+    USABLE,
+    requested_loads,
+    variance,
+)
 
 TRIPLE_VECTOR_SUM = f"""
 WITH {POOL_MEMBERS}, {requested_loads()}
@@ -13,12 +18,12 @@ FROM loads
 
 SQL_SUM_VAR = f"""
 WITH sums AS (
-  SELECT request_id, {_SUM} AS vec
+  SELECT request_id, {SUMMED} AS vec
   FROM triple_requests
   JOIN pool_vectors x ON x.vec_id = x_id
   JOIN pool_vectors y ON y.vec_id = y_id
   JOIN pool_vectors z ON z.vec_id = z_id
-  WHERE len(x.vec) = len(y.vec) AND len(x.vec) = len(z.vec))
+  WHERE x.vec IS NOT NULL AND y.vec IS NOT NULL AND z.vec IS NOT NULL AND {EQUALLY_LONG})
 SELECT request_id, CASE WHEN len(vec) = 0 THEN 0 WHEN {USABLE} THEN {variance("vec")} END AS var
 FROM triple_requests LEFT JOIN sums USING (request_id)
 """
@@ -37,7 +42,7 @@ options AS MATERIALIZED (
 scored AS (
   SELECT request_id, z_id, {variance("vec")} AS var
   FROM (
-    SELECT request_id, z_id, {_SUM} AS vec
+    SELECT request_id, z_id, {SUMMED} AS vec
     FROM options
     JOIN members x ON x.id = x_id JOIN members y ON y.id = y_id JOIN members z ON z.id = z_id))
 SELECT request_id, count(z_id) AS candidates, first(z_id ORDER BY scored.var, z_id) AS best_id,

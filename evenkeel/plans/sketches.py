@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.functions.vectors import as_text
 from evenkeel.kernels.count_min import (
     DEFAULT_SKETCH,
     STANDARD_SKETCHES,
@@ -15,7 +14,7 @@ from evenkeel.operators.cohorts import pool_cohorts
 from evenkeel.operators.search import TRIPLE_IDS
 from evenkeel.plans import inputs
 from evenkeel.sources.folders import scratch_folder
-from evenkeel.sources.tables import read_table
+from evenkeel.sources.tables import over_all_cores, read_table
 from evenkeel.thresholds import CALM, VOLATILE
 
 _SIX_ROWS = CountMin(eps=0.01, delta=0.005)
@@ -23,52 +22,42 @@ _GUARANTEED = CountMin(eps=0.01, delta=0.1, hashes=independent_hashes(3))
 _VOLATILE_TAU, _VERY_VOLATILE_TAU = (threshold.tau for threshold in VOLATILE)
 
 
-def rows_as_text(sketched: DataFrame) -> DataFrame:
-    """Replace ``sketch`` by one row for each of its rows ``r``, with the ``counters`` as text."""
-    rows = sketched.select("*", F.posexplode("sketch").alias("r", "counters")).drop("sketch")
-    return rows.withColumn("counters", as_text("counters"))
-
-
 def sketch_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of every usable vector, and show its rows."""
-    sketched = sketches.sketch_build(inputs.store(spark, data_dir), DEFAULT_SKETCH)
-    stored = scratch_folder(spark, "sketches").write(sketched)
-    return rows_as_text(stored.select("vec_id", "sketch"))
+    stored = scratch_folder(spark, "sketches").write(_sketched(spark, data_dir))
+    return sketches.sketch_rows_as_text(stored.select("vec_id", "sketch"))
 
 
 def sketch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged sketch of each valid request."""
-    sketched = sketches.sketch_build(inputs.store(spark, data_dir), DEFAULT_SKETCH)
-    merged = sketches.sketch_merge(_requested_ids(spark, data_dir), sketched)
-    return rows_as_text(merged.select("request_id", "sketch"))
+    merged = sketches.sketch_merge(_requested_ids(spark, data_dir), _sketched(spark, data_dir))
+    return sketches.sketch_rows_as_text(merged.select("request_id", "sketch"))
 
 
 def sketch_second_moment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's estimated sum of squares at depths 1 to 6."""
-    return sketches.sketch_second_moment(inputs.store(spark, data_dir).drop("pool_id"), _SIX_ROWS)
+    return sketches.sketch_second_moment(_vectors(spark, data_dir).drop("pool_id"), _SIX_ROWS)
 
 
 def sketch_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's estimated variance at the standard accuracies."""
-    vectors = inputs.store(spark, data_dir).drop("pool_id")
-    return sketches.sketch_variance(vectors, STANDARD_SKETCHES)
+    return sketches.sketch_variance(_vectors(spark, data_dir).drop("pool_id"), STANDARD_SKETCHES)
 
 
 def sketch_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How empty each pool's sketches are at the standard accuracies."""
-    sparsity = sketches.sketch_sparsity(inputs.pools(spark, data_dir), STANDARD_SKETCHES)
-    return sparsity.drop("candidates")
+    pools = pool_cohorts(_vectors(spark, data_dir))
+    return sketches.sketch_sparsity(pools, STANDARD_SKETCHES).drop("candidates")
 
 
 def sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated variance of each pool's, each site's and the whole store's combined load."""
-    sketched = sketches.sketch_build(inputs.store(spark, data_dir), DEFAULT_SKETCH)
-    return sketches.sketch_rollup(sketched, read_table(spark, data_dir, "pools"))
+    return sketches.sketch_rollup(_sketched(spark, data_dir), read_table(spark, data_dir, "pools"))
 
 
 def sketch_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each standard hash spreads positions, and how often it decides an estimate."""
-    return sketches.hash_audit(inputs.store(spark, data_dir), STANDARD_SKETCHES)
+    return sketches.hash_audit(_vectors(spark, data_dir), STANDARD_SKETCHES)
 
 
 def sketch_pair_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,5 +111,13 @@ def sketch_peak_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.peak_positions(read_table(spark, data_dir, "vector_updates"), 5, _GUARANTEED)
 
 
+def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return over_all_cores(inputs.store(spark, data_dir), "vec_id")
+
+
+def _sketched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.sketch_build(_vectors(spark, data_dir), DEFAULT_SKETCH)
+
+
 def _requested_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.requests(spark, data_dir).select("request_id", *TRIPLE_IDS)

@@ -73,7 +73,8 @@ crowding AS (
   SELECT len, eps, r, {BUCKET} AS bucket, count(*) AS positions
   FROM (SELECT len, unnest(range(len)) AS pos FROM (SELECT DISTINCT len FROM cells)), hash_rows
   GROUP BY ALL),
-winners AS (SELECT key, len, eps, first(r ORDER BY moment, r) AS winner FROM sketch_rows GROUP BY ALL)
+winners AS (
+  SELECT key, len, eps, first(r ORDER BY moment, r) AS winner FROM sketch_rows GROUP BY ALL)
 SELECT len::INT AS vec_length, eps, r, used, max_load, count(*) FILTER (winner = r) AS wins
 FROM (
   SELECT len, eps, r, count(*)::INT AS used, max(positions)::INT AS max_load

@@ -32,14 +32,16 @@ def export_vector_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_vector_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after all inserts, replacements and deletes."""
-    changes, journal = read_table(spark, data_dir, "vector_changes"), inputs.new_journal(spark, "upsert")
+    changes = read_table(spark, data_dir, "vector_changes")
+    journal = inputs.new_journal(spark, "upsert")
     merged = store_refresh.upsert_changes(inputs.store(spark, data_dir), changes, journal)
     return merged.select("vec_id", "pool_id", as_text().alias("elements"), "change_id")
 
 
 def apply_vector_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable vectors after all increments."""
-    updates, journal = read_table(spark, data_dir, "vector_updates"), inputs.new_journal(spark, "apply")
+    updates = read_table(spark, data_dir, "vector_updates")
+    journal = inputs.new_journal(spark, "apply")
     refreshed = store_refresh.apply_updates(inputs.store(spark, data_dir), updates, journal)
     return refreshed.select("vec_id", "pool_id", "applied", as_text().alias("elements"))
 

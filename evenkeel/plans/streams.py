@@ -4,8 +4,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenkeel.operators.sketches import sketch_rows_as_text
 from evenkeel.plans import inputs
-from evenkeel.plans.sketches import rows_as_text
 from evenkeel.sources.folders import Folder
 from evenkeel.sources.journal import Table
 from evenkeel.sources.replay import replay
@@ -51,7 +51,7 @@ def stream_match_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sketch_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sketch of every id's incoming increments."""
     job = monitors.sketch_incoming_load(_updates(spark, data_dir))
-    rows = rows_as_text(_final(job, monitors.INCOMING_SKETCHES))
+    rows = sketch_rows_as_text(_final(job, monitors.INCOMING_SKETCHES))
     return rows.select("vec_id", "r", "updates", "counters")
 
 

@@ -30,6 +30,12 @@ class Folder:
         file_system, path = self._locate()
         return file_system.exists(path)
 
+    def mounted_path(self) -> str | None:
+        """The folder's path in the operating system, or None if only Hadoop can reach it."""
+        file_system, path = self._locate()
+        uri = file_system.makeQualified(path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below the folder that match a Hadoop glob."""
         file_system, path = (self / pattern)._locate()

@@ -16,7 +16,7 @@ def watch_parquet(landing: Folder, schema: StructType | str, files_per_batch: in
 
 
 def replay(feed: DataFrame, arrival: str, batches: int) -> DataFrame:
-    """Stream a whole table in ``batches`` micro-batches, each of ranges of the column ``arrival``."""
+    """Stream a whole table in ``batches`` micro-batches, cut along the column ``arrival``."""
     files_per_batch = max(math.ceil(feed.rdd.getNumPartitions() / batches), 1)
     landing = scratch_folder(feed.sparkSession, "landing")
     landing.write(feed.repartitionByRange(files_per_batch * batches, arrival))

@@ -31,6 +31,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def over_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan of few splits out by a unique key, ahead of heavy work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def local_table(spark: SparkSession, rows: list[dict], schema: StructType | str) -> DataFrame:
     """A small table that is part of the plan, so that reading it starts no task."""
     if isinstance(schema, str):

@@ -4,6 +4,11 @@ In a folder of vector files, each one is either a plain file or, the way Spark w
 subfolder ``file_name=<name>`` of parts.
 """
 
+import uuid
+from collections.abc import Iterator
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,18 +52,35 @@ def write_vector_file(lines: DataFrame, path: str) -> None:
     lines.select("raw_line").write.text(path)
 
 
-def write_vector_folder(
-    lines: DataFrame, folder: str, by: str = "file_name", split_large: bool = True
-) -> None:
-    """Write ``raw_line`` as one new vector file for each value of ``by``.
+def write_subfolders(lines: DataFrame, folder: str, by: str, split_large: bool = True) -> None:
+    """Write ``raw_line`` to a new folder, with a subfolder for each value of the column ``by``.
 
-    With ``split_large``, several tasks share a large file and each writes a part of it.
+    With ``split_large``, several tasks share a large subfolder and each writes a part of it.
     """
     lines = lines.select(by, "raw_line")
     arranged = lines.hint("rebalance", by) if split_large else lines.repartition(by)
     arranged.write.partitionBy(by).text(folder)
 
 
+def write_plain_files(lines: DataFrame, mounted_folder: str) -> None:
+    """Write ``raw_line`` as one plain file per ``file_name``, in a folder that all machines mount.
+
+    One task streams each file under a hidden name and then renames it, so a retry does no harm.
+    """
+
+    def write_file(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draft = Path(mounted_folder, f".{uuid.uuid4().hex}")
+        draft.parent.mkdir(parents=True, exist_ok=True)
+        with draft.open("w", encoding="utf-8") as file:
+            for batch in batches:
+                file.writelines(f"{line or ''}\n" for line in batch["raw_line"].to_pylist())
+        draft.rename(draft.with_name(key[0].as_py()))
+        yield pa.record_batch({"written": [True]})
+
+    files = lines.select("file_name", "raw_line").groupBy("file_name")
+    files.applyInArrow(write_file, "written boolean").write.format("noop").mode("append").save()
+
+
 def _named_lines(text: DataFrame) -> DataFrame:
     subfolder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
     # Paths come as URIs, and Spark has escaped a subfolder's name once before that.

@@ -4,6 +4,8 @@ An update counts once however late its copy arrives, so the ids seen are kept wi
 Each micro-batch rewrites only the rows that its updates touch.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,9 +109,10 @@ def track_daily_variance(updates: DataFrame, store: DataFrame) -> StreamJob:
 
     def process(rows: DataFrame, batch: Batch) -> None:
         kept = materialize(pools.join(rows).withColumn("event_day", F.to_date("event_at")))
+        days = _daily_figures(kept, batch.journal.read(DAILY_FIGURES))
         run_together(
             rows.sparkSession,
-            lambda: batch.merge(DAILY_FIGURES, _daily_figures(kept, batch.journal.read(DAILY_FIGURES))),
+            lambda: batch.merge(DAILY_FIGURES, days),
             lambda: batch.append(LATE_UPDATES, kept.where(feed.is_late())),
         )
 
@@ -120,7 +123,7 @@ def track_daily_variance(updates: DataFrame, store: DataFrame) -> StreamJob:
 def _daily_figures(updates: DataFrame, earlier: DataFrame) -> DataFrame:
     """The figures of the days that the updates fall on, with the earlier ones added in."""
 
-    def hourly(term: Column) -> Column:
+    def hourly(term: Callable[[int], Column]) -> Column:
         return F.array(*(F.zeroifnull(F.sum(term(hour))) for hour in _HOURS)).alias("hourly")
 
     day, on_time = list(DAILY_FIGURES.key), ~feed.is_late()
@@ -179,8 +182,8 @@ def watch_triples(
 
         by_member = batch.journal.read(WATCHED).withColumn("vec_id", F.explode("ids"))
         ids = [F.col("ids")[index].alias(name) for index, name in enumerate(TRIPLE_IDS)]
-        affected = touched.join(by_member, "semi").select("request_id", "est_before", *ids).distinct()
-        merged = sketch_merge(affected, sketches).withColumn("est", estimate("sketch"))
+        affected = touched.join(by_member, "semi").select("request_id", "est_before", *ids)
+        merged = sketch_merge(affected.distinct(), sketches).withColumn("est", estimate("sketch"))
         estimates, alerting = materialize(merged.select(ALERTS.columns)), F.col("est") > tau
         batch.merge(ALERTS, estimates.where(alerting), deletions=estimates.where(~alerting))
 

@@ -42,9 +42,10 @@ def search_landing_files(lines: DataFrame, thresholds: Sequence[Threshold] = FLA
 
     def process(rows: DataFrame, batch: Batch) -> None:
         files = ParsedFiles.of(parsing.parse_lines(rows), ["file_name"])
+        counts = threshold_sweep(files.cohorts, thresholds, files.names)
         run_together(
             rows.sparkSession,
-            lambda: batch.append(FILE_COUNTS, threshold_sweep(files.cohorts, thresholds, files.names)),
+            lambda: batch.append(FILE_COUNTS, counts),
             lambda: batch.append(QUARANTINE, files.rejected),
         )
 
@@ -112,7 +113,8 @@ def maintain_matches(
         batch.replace(POOL_MATCHES, flat_triples(pool_cohorts(store, block_size), tau))
 
     def process(rows: DataFrame, batch: Batch) -> None:
-        named = Lookup(rows.select("vec_id", F.lit(feed.AFTER).alias("edition")).distinct(), ["vec_id"])
+        ids = rows.select("vec_id").distinct()
+        named = Lookup(ids.withColumn("edition", F.lit(feed.AFTER)), ["vec_id"])
         rivals = named.join(batch.journal.read(WINNING_CHANGES), "semi").unionByName(rows)
         winners = materialize(feed.latest_changes(rivals))
         inserted = winners.where(~F.col("is_delete"))
@@ -125,7 +127,8 @@ def maintain_matches(
         changed = pools.join(overlay.where(~F.col("is_delete")), "semi").select(store.columns)
         editions = named.join(unchanged.unionByName(changed), "left")
         added = feed.changed_matches(editions.fillna(feed.UNCHANGED, ["edition"]), tau, block_size)
-        by_member = batch.journal.read(POOL_MATCHES).withColumn("vec_id", F.explode(F.array(*TRIPLE_IDS)))
+        member = F.explode(F.array(*TRIPLE_IDS))
+        by_member = batch.journal.read(POOL_MATCHES).withColumn("vec_id", member)
         batch.merge(POOL_MATCHES, added, deletions=named.join(by_member, "semi"))
 
     return StreamJob(changes, process, prepare)

@@ -31,7 +31,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables of a data folder."""
-    with duckdb.connect(config={"temp_directory": ""}) as connection:
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "4GB"}) as connection:
         for table in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         result = connection.sql(sql)
