@@ -11,11 +11,21 @@ from evenkeel.functions.columns import WIDE
 
 # While length * |element| stays below this, its square fits 64 bits.
 _FITS_BIGINT = 3e9
+_RARE_VALUE = -2_147_483_647
+
+
+def has_null_sql(vec: str) -> str:
+    """SQL for whether a non-empty array holds a null.
+
+    A lambda would take its whole stage out of code generation. Searching for a value that is not
+    there gives null exactly if an element is null; in case it is there, nulls sort first.
+    """
+    return f"(array_contains({vec}, {_RARE_VALUE}) IS NOT FALSE AND sort_array({vec})[0] IS NULL)"
 
 
 def is_usable(vec: str = "vec") -> Column:
     """Whether a vector is there, has elements and none of them is null."""
-    return F.expr(f"{vec} IS NOT NULL AND size({vec}) > 0 AND forall({vec}, x -> x IS NOT NULL)")
+    return F.expr(f"{vec} IS NOT NULL AND size({vec}) > 0 AND NOT {has_null_sql(vec)}")
 
 
 def vector_total(vec: str = "vec") -> Column:

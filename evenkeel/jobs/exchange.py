@@ -96,10 +96,11 @@ def current_export(journal: Journal) -> str:
 
 def read_export(journal: Journal) -> DataFrame:
     """Every row of the latest export with its ``status``, and its ``raw_line`` if written."""
-    reader = journal.folder.spark.read.schema("value string, pool_id bigint")
-    written = reader.text(current_export(journal)).select(
+    lines = journal.folder.spark.read.text(current_export(journal), recursiveFileLookup=True)
+    pool_id = F.regexp_extract("_metadata.file_path", "/pool_id=([^/]+)/[^/]+$", 1)
+    written = lines.select(
         F.substring_index("value", ",", 1).alias("vec_id"),
-        "pool_id",
+        pool_id.cast("bigint").alias("pool_id"),
         F.lit("written").alias("status"),
         F.col("value").alias("raw_line"),
     )

@@ -163,7 +163,8 @@ def sketch_search(files: ParsedFiles, output: Folder, search: SketchSearch) -> D
 
 def _sketch_summary(files: ParsedFiles, counts: DataFrame, sparsity: DataFrame) -> DataFrame:
     summary = counts.select(*files.keys, "eps", F.col("n").alias("matches"))
-    return summary.join(sparsity, [*files.keys, "eps"], "left").fillna(0, ["candidates"])
+    joined = summary.join(sparsity.hint("merge"), [*files.keys, "eps"], "left")
+    return joined.fillna(0, ["candidates"])
 
 
 def sketch_grid(files: ParsedFiles, output: Folder, grid: Sequence[SketchSearch]) -> DataFrame:

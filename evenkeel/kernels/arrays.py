@@ -35,11 +35,13 @@ def as_decimals(integers: np.ndarray) -> pa.Array:
     return pa.array(integers).cast(_WIDE_INTEGER)
 
 
-def per_length(vectors: pa.Array, compute: Callable[[np.ndarray], pa.Array]) -> pa.Array:
+def per_length(
+    vectors: pa.Array, compute: Callable[[np.ndarray], pa.Array], elements: int = ELEMENTS_AT_ONCE
+) -> pa.Array:
     """Apply ``compute`` to matrices of equally long vectors, keeping the order of the rows."""
     lengths = vectors.value_lengths().to_numpy()
     order = np.argsort(lengths, kind="stable")
-    portions = np.cumsum(lengths[order]) // ELEMENTS_AT_ONCE
+    portions = np.cumsum(lengths[order]) // elements
     groups = np.split(order, np.flatnonzero(np.diff(lengths[order]) | np.diff(portions)) + 1)
     results = [compute(as_matrix(vectors.take(rows))) for rows in groups]
     return pa.concat_arrays(results).take(np.argsort(order))

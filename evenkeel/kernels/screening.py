@@ -20,7 +20,7 @@ import pyarrow as pa
 from evenkeel.kernels import exact
 from evenkeel.kernels.tile import CHUNK, Combinations, Rows, Tile
 
-# The columns that `light_pairs` adds to the rows of its tile.
+# The columns that `packed_light_pairs` adds to the rows of its tile.
 PACK_SCHEMA = "pack string, place int, partners array<int>"
 
 _SIDE = 1024
@@ -73,13 +73,18 @@ def flat_pairs(tile: Tile, tau: float) -> Iterator[Combinations]:
         yield pairs[pairs.score() <= tau]
 
 
-def light_pairs(tile: Tile, tau: float) -> Iterator[Rows]:
+def light_pairs(tile: Tile, tau: float) -> Iterator[Combinations]:
+    """The light pairs of a tile, and possibly a few that miss being light by a hair."""
+    return _screen_pairs(tile, 4, 2 * tau / 3)
+
+
+def packed_light_pairs(tile: Tile, tau: float) -> Iterator[Rows]:
     """The light pairs of a tile, in packs that hold each vector once however many pairs it is in.
 
     A row's ``partners`` say how many places further on in its pack the other vectors are. Packs get
     random names, so they must be stored before they are shuffled.
     """
-    for pairs in _screen_pairs(tile, 4, 2 * tau / 3):
+    for pairs in light_pairs(tile, tau):
         pack = tile.pick(*pairs.members)
         (first, second), rows = pack.members, pack.tile.rows
         offsets = np.searchsorted(first, np.arange(len(rows) + 1)).astype(np.int32)

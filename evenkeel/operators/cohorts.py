@@ -17,6 +17,9 @@ from evenkeel.sources.folders import materialize
 # A bound on the variance: a number, or the name of a key column that holds each group's own.
 Tau = float | str
 
+# With fewer blocks, one or two tiles would hold most of a crowded cohort's triples.
+_MIN_BLOCKS = 4
+
 
 class Cohorts:
     """The usable vectors of a table, grouped by ``keys`` and by length.
@@ -49,10 +52,15 @@ class Cohorts:
             "coalesce(sum(count), 0) AS vectors", "coalesce(max(count), 0) AS largest"
         ).collect()[0]
 
+    @property
+    def largest_group(self) -> int:
+        """A size that no cohort exceeds."""
+        return self._census.largest
+
     @cached_property
     def crowded(self) -> Lookup | None:
         """The sizes of the crowded cohorts, or None if there are none."""
-        if self._census.largest <= self.block_size:
+        if self.largest_group <= self.block_size:
             return None
         return Lookup(self.sizes().where(F.col("size") > self.block_size), self.cohort_keys) or None
 
@@ -84,7 +92,7 @@ class Cohorts:
 
         The result has the cohort's keys and ``vec_length``, then the columns of ``schema``.
         """
-        block_count = F.ceil(F.col("size") / self.block_size).cast("int")
+        block_count = F.expr(f"int(greatest(ceil(size / {self.block_size}), {_MIN_BLOCKS}))")
         crowded = [self.crowded_tiles(arity, block_count)] if self.crowded else []
         return tiling.map_all([*crowded, self.small_tiles(arity)], kernel, schema)
 
@@ -120,7 +128,7 @@ def pack_light_pairs(tilings: Sequence[Tiles], tau: Tau) -> DataFrame:
     members = tilings[0].rows.drop(*tilings[0].keys, "tile", "block", "blocks")
     schema = f"{tiling.schema_of(members, members.columns)}, {screening.PACK_SCHEMA}"
     return tiling.map_all(
-        tilings, lambda tile: screening.light_pairs(tile, _limit(tile, tau)), schema
+        tilings, lambda tile: screening.packed_light_pairs(tile, _limit(tile, tau)), schema
     )
 
 

@@ -89,13 +89,14 @@ def _grow_crowded(cohorts: Cohorts, tau: float, shortlist: int) -> DataFrame:
     grown = materialize(seeds.select(*keys, seed_id, F.lit(0).alias("step"), "var"))
     three = F.collect_list("vec")
     loads = materialize(
-        members.join(grown, [*keys, "id"])
+        members.join(grown.hint("merge"), [*keys, "id"])
         .groupBy(*keys, "step")
         .agg(vector_sum(three[0], three[1], three[2]).alias("load"))
     )
     while not loads.isEmpty():
+        remaining = members.join(grown.hint("merge"), [*keys, "id"], "anti")
         scored = (
-            salted_join(members.join(grown, [*keys, "id"], "anti"), loads, keys)
+            salted_join(remaining, loads, keys)
             .withColumn("summed", vector_sum(F.col("load"), F.col("vec")))
             .withColumn("score", variance("summed"))
             .drop("summed")

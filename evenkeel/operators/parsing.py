@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import once
+from evenkeel.functions.vectors import has_null_sql
 
 BLANK = "blank"
 _FAULT_COLUMNS = ("raw_line", "reason", "pos", "token")
@@ -62,7 +63,7 @@ def _parse_payloads(fields: DataFrame, line_fault: Column) -> DataFrame:
     printable = r"regexp_replace(payload, r'\p{Cntrl}', '?')"
     elements = F.expr(f"try_cast({_tokens(printable)} AS array<int>)")
     first_fault = F.expr(
-        "CASE WHEN exists(elements, e -> e IS NULL) "
+        f"CASE WHEN {has_null_sql('elements')} "
         "THEN int(array_position(transform(elements, e -> e IS NULL), true)) - 1 END"
     )
     reason = (

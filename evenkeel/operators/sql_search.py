@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from evenkeel.functions.vectors import variance_sql
+from evenkeel.functions.vectors import has_null_sql, variance_sql
 from evenkeel.kernels import screening
 from evenkeel.kernels.tile import Kernel, Rows, Tile
 from evenkeel.operators.search import TRIPLE_SCHEMA
@@ -30,16 +30,18 @@ RETURN vector_variance(zip_with(zip_with(a, b, (i, j) -> i + j), c, (i, j) -> i
 _MEMBERS = """
 SELECT size(vec) AS vec_length, line, id, vec
 FROM {vectors}
-WHERE size(vec) > 0 AND forall(vec, x -> x IS NOT NULL)
+WHERE size(vec) > 0 AND NOT {has_null}
 """
 
+# A layout has a row per vector length, and k lengths take k * k / 2 elements. Even 100 TB thus give
+# only a few million tiny rows to broadcast, whereas a shuffle would send a cohort to one task.
 _LIGHT_PAIRS = """
 WITH members AS ({members}),
 layout AS (
   SELECT vec_length, {block_count} AS block_count FROM members GROUP BY vec_length
 ),
 dealt AS (
-  SELECT *, int(pmod(xxhash64(line), block_count)) AS block
+  SELECT /*+ BROADCAST(layout) */ *, int(pmod(xxhash64(line), block_count)) AS block
   FROM members JOIN layout USING (vec_length)
 ),
 tiles AS (
@@ -65,8 +67,8 @@ layout AS (
   HAVING count_if(block = 0) > 0
 ),
 tiles AS (
-  SELECT vec_length, id, vec, pack, place, partners, block, double(:tau) AS tau,
-         array(0, 1) AS blocks,
+  SELECT /*+ BROADCAST(layout) */ vec_length, id, vec, pack, place, partners, block,
+         double(:tau) AS tau, array(0, 1) AS blocks,
          if(block = 0, pmod(hash, height), other) * width
            + if(block = 0, other, pmod(hash, width)) AS tile
   FROM sides JOIN layout USING (vec_length)
@@ -110,7 +112,7 @@ def triple_search_sql(
     _register_table_function(spark, "light_pairs", _light_pairs, pack_schema)
     _register_table_function(spark, "closed_triples", _closed, f"{TRIPLE_SCHEMA}, var double")
     parts = {
-        "members": _MEMBERS.format(vectors=vectors),
+        "members": _MEMBERS.format(vectors=vectors, has_null=has_null_sql("vec")),
         "packs": f"{matches}_light_pairs",
         "block_count": wide_blocks_sql(spark, "count(*)", block_size),
         "height": wide_blocks_sql(spark, "count_if(block = 0)", block_size),
@@ -124,7 +126,7 @@ def triple_search_sql(
 
 
 def _light_pairs(tile: Tile) -> Iterator[Rows]:
-    return screening.light_pairs(tile, tile.shared("tau"))
+    return screening.packed_light_pairs(tile, tile.shared("tau"))
 
 
 def _closed(tile: Tile) -> Iterator[Rows]:

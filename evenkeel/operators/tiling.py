@@ -25,7 +25,7 @@ BLOCK_SIZE = 256
 _MAX_BLOCK_ELEMENTS = 8_000_000
 # What a row costs besides its vector, counted in elements.
 _ROW_OVERHEAD = 16
-_VECTORS_PER_TASK = 20_000
+_VECTORS_PER_TASK = 5_000
 _MAX_TASKS = 100_000
 
 
@@ -69,7 +69,8 @@ def schema_of(rows: DataFrame, columns: Sequence[str]) -> str:
 
 def tasks_for(spark: SparkSession, vectors: int) -> int:
     """How many tasks to spread small tiles over. Bytes would be a poor guide to their work."""
-    return max(spark.sparkContext.defaultParallelism, vectors // _VECTORS_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(vectors / (cores * _VECTORS_PER_TASK))
 
 
 def wide_blocks_sql(spark: SparkSession, size: str, block_size: int = BLOCK_SIZE) -> str:

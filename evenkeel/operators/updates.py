@@ -15,6 +15,8 @@ from evenkeel.operators.joins import Lookup, salted_join
 from evenkeel.sources.folders import materialize
 
 HOURS_PER_WEEK = 168
+# The columns of an update that matter when its times do not.
+INCREMENT = ["update_id", "vec_id", "pos", "amount"]
 
 
 def is_late() -> Column:
@@ -24,7 +26,7 @@ def is_late() -> Column:
 
 def distinct_updates(updates: DataFrame) -> DataFrame:
     """Each increment once. Deliveries with the same ``update_id`` are exact copies."""
-    return updates.select("update_id", "vec_id", "pos", "amount").distinct()
+    return updates.select(INCREMENT).distinct()
 
 
 def position_sums(updates: DataFrame) -> DataFrame:

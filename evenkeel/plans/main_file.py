@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.operators import graphs, reports, sampling, search, validation
+from evenkeel.operators import graphs, high_recall, reports, sampling, search, validation
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.plans import inputs
 from evenkeel.thresholds import FLAT_TAU
 
-_LINES_AND_IDS = ("line", "id")
-
 
 def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur more than once, and whether their vectors differ."""
@@ -26,8 +24,8 @@ def flat_triple_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_recall_triple_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat triples with their line numbers, found without visiting every triple."""
-    return search.flat_triples(inputs.main_cohorts(spark, data_dir), FLAT_TAU, _LINES_AND_IDS)
+    """Nearly all flat triples with their line numbers, also of a file with millions of lines."""
+    return high_recall.nearly_all_flat_triples(inputs.main_cohorts(spark, data_dir), FLAT_TAU)
 
 
 def flattest_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +35,7 @@ def flattest_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offsetting_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that are flat without a third vector."""
-    return search.flat_pairs(inputs.main_cohorts(spark, data_dir), FLAT_TAU, _LINES_AND_IDS)
+    return search.flat_pairs(inputs.main_cohorts(spark, data_dir), FLAT_TAU, ("line", "id"))
 
 
 def approx_variance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,21 +50,28 @@ class Folder:
         """Read the Parquet table that is here."""
         return self.spark.read.parquet(self.path)
 
+    @contextmanager
+    def draft(self) -> Iterator[Folder]:
+        """A new hidden subfolder, which is removed again when the block ends."""
+        draft = self / "_drafts" / uuid.uuid4().hex
+        file_system, path = draft._locate()
+        file_system.mkdirs(path)
+        try:
+            yield draft
+        finally:
+            file_system.delete(path, True)
+
     @contextmanager
     def publish(self, name: str) -> Iterator[Folder]:
-        """Give a hidden draft folder to fill, which one rename then turns into subfolder ``name``.
+        """Give a draft to fill, which one rename then turns into the subfolder ``name``.
 
         Readers see all of it or nothing, and a subfolder that exists is therefore complete.
         """
-        draft, target = self / "_drafts" / uuid.uuid4().hex, self / name
-        file_system, draft_path = draft._locate()
-        file_system.mkdirs(draft_path)
-        try:
+        file_system, target = (self / name)._locate()
+        with self.draft() as draft:
             yield draft
-            if target.exists() or not file_system.rename(draft_path, target._locate()[1]):
-                raise FileExistsError(f"could not publish {target.path}")
-        finally:
-            file_system.delete(draft_path, True)
+            if file_system.exists(target) or not file_system.rename(draft._locate()[1], target):
+                raise FileExistsError(f"could not publish {name} in {self.path}")
 
 
 def _shared_root(spark: SparkSession) -> str:

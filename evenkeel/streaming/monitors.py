@@ -1,7 +1,6 @@
 """Figures that follow the stream of increments: sketches, variances and alerts.
 
-An update counts once however late its copy arrives, so the ids seen are kept without a watermark.
-Each micro-batch rewrites only the rows that its updates touch.
+An update counts once however late it arrives, and a micro-batch rewrites only the rows it touches.
 """
 
 from collections.abc import Callable
@@ -47,10 +46,6 @@ WATCHED = Table("watched", "request_id bigint, ids array<string>, est_before dou
 ALERTS = Table("alerts", "request_id bigint, est_before double, est double", ("request_id",))
 
 
-def _first_deliveries(updates: DataFrame) -> DataFrame:
-    return updates.dropDuplicates(["update_id"])
-
-
 def _touched(increments: DataFrame) -> Lookup:
     return Lookup(increments.select("vec_id"), ["vec_id"])
 
@@ -77,7 +72,7 @@ def sketch_incoming_load(updates: DataFrame, shape: CountMin = DEFAULT_SKETCH) -
         counted = joined.withColumn("updates", F.col("updates") + F.zeroifnull("earlier"))
         batch.merge(INCOMING_SKETCHES, _add_to_sketches(counted, shape))
 
-    return StreamJob(_first_deliveries(updates), process)
+    return StreamJob(updates.select(feed.INCREMENT), process, unique="update_id")
 
 
 def track_vector_variance(updates: DataFrame, store: DataFrame) -> StreamJob:
@@ -96,7 +91,7 @@ def track_vector_variance(updates: DataFrame, store: DataFrame) -> StreamJob:
         figures = {"var_after": variance(), "peak": F.array_max("vec")}
         batch.merge(VECTOR_FIGURES, refreshed.withColumns(figures))
 
-    return StreamJob(_first_deliveries(updates), process)
+    return StreamJob(updates.select(feed.INCREMENT), process, unique="update_id")
 
 
 def track_daily_variance(updates: DataFrame, store: DataFrame) -> StreamJob:
@@ -108,7 +103,7 @@ def track_daily_variance(updates: DataFrame, store: DataFrame) -> StreamJob:
     pools = Lookup(store.select("vec_id", "pool_id"), ["vec_id"])
 
     def process(rows: DataFrame, batch: Batch) -> None:
-        kept = materialize(pools.join(rows).withColumn("event_day", F.to_date("event_at")))
+        kept = pools.join(rows).withColumn("event_day", F.to_date("event_at"))
         days = _daily_figures(kept, batch.journal.read(DAILY_FIGURES))
         run_together(
             rows.sparkSession,
@@ -117,7 +112,7 @@ def track_daily_variance(updates: DataFrame, store: DataFrame) -> StreamJob:
         )
 
     measured = updates.dropna(subset=["vec_id", "amount", "event_at"])
-    return StreamJob(_first_deliveries(measured), process)
+    return StreamJob(measured, process, unique="update_id")
 
 
 def _daily_figures(updates: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -187,4 +182,4 @@ def watch_triples(
         estimates, alerting = materialize(merged.select(ALERTS.columns)), F.col("est") > tau
         batch.merge(ALERTS, estimates.where(alerting), deletions=estimates.where(~alerting))
 
-    return StreamJob(_first_deliveries(updates), process, prepare)
+    return StreamJob(updates.select(feed.INCREMENT), process, prepare, unique="update_id")

@@ -16,11 +16,15 @@ class StreamJob:
     ``prepare`` fills batch 0 before any input, and micro-batch ``n`` becomes batch ``n + 1``.
     Spark repeats a micro-batch that it had not yet marked as done; if the journal has it, it is
     skipped, and otherwise no trace of the first attempt is visible.
+
+    With ``unique``, only the first row with each value of that column is processed. A copy may
+    arrive at any time, so the values are kept in Spark's state store without a watermark.
     """
 
     source: DataFrame
     process: Callable[[DataFrame, Batch], None]
     prepare: Callable[[Batch], None] | None = None
+    unique: str | None = None
 
     def start(self, journal: Journal, interval: str | None = None) -> StreamingQuery:
         """Start or resume: poll every ``interval``, or else stop once the input is used up."""
@@ -28,17 +32,25 @@ class StreamJob:
             with journal.batch(0) as batch:
                 self.prepare(batch)
 
-        def on_batch(rows: DataFrame, batch_id: int) -> None:
-            if batch_id + 1 in journal.batches():
-                # Stateful operators upstream only save their state if their output is read.
-                rows.write.format("noop").mode("append").save()
-                return
-            with journal.batch(batch_id + 1) as batch:
-                self.process(rows, batch)
-
+        def commit(rows: DataFrame, batch_id: int) -> None:
+            if batch_id + 1 not in journal.batches():
+                with journal.batch(batch_id + 1) as batch:
+                    self.process(rows, batch)
+
+        def store_and_commit(rows: DataFrame, batch_id: int) -> None:
+            # State is saved by reading the rows, so that must happen once and in full, even if
+            # the batch is skipped or the optimizer could do without them.
+            with journal.folder.draft() as draft:
+                commit((draft / "input").write(rows), batch_id)
+
+        if self.unique:
+            first_rows = self.source.dropDuplicates([self.unique])
+            writer = first_rows.writeStream.foreachBatch(store_and_commit)
+        else:
+            writer = self.source.writeStream.foreachBatch(commit)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.source.writeStream.foreachBatch(on_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", (journal.folder / "_stream").path).start()
+        progress = journal.folder / "_stream"
+        return writer.trigger(**trigger).option("checkpointLocation", progress.path).start()
 
     def run(self, journal: Journal) -> Journal:
         """Process all the input that is there, and return the journal."""

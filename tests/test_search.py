@@ -1,9 +1,12 @@
 """The exact searches against brute force, with cohorts in one tile and cut into many."""
 
+from collections import Counter
+from statistics import NormalDist
+
 import numpy as np
 import pytest
 
-from evenkeel.operators import reports, search, sql_search
+from evenkeel.operators import high_recall, reports, search, sql_search
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.thresholds import FLAT, Threshold, above, at_most, below, loosest
 from tests import brute_force
@@ -81,14 +84,42 @@ def test_flattest_triples(spark, block_size, k):
     assert_rows(best, [(place, *row) for place, row in enumerate(ranked, start=1)])
 
 
-def test_planted_triples_are_found_among_billions(spark):
+def planted_triples(count: int) -> tuple[list, list]:
+    """Random members that only offset each other three by three, and those triples."""
     random = np.random.default_rng(0)
-    x, y = random.integers(-200, 200, (2, 1500, 48))
+    x, y = random.integers(-200, 200, (2, count, 48))
+    y -= x // 2
     vectors = np.stack([x, y, random.integers(0, 30, x.shape) - x - y], axis=1).tolist()
     triples = [[(f"{n:04}{m}", v) for m, v in zip("xyz", three)] for n, three in enumerate(vectors)]
-    cohorts = cohorts_of(spark, [member for triple in triples for member in triple])
-    expected = [row for triple in triples for row in brute_force.scored(triple)]
-    assert_rows(search.flat_triples(cohorts, 410), expected)
+    members = [member for triple in triples for member in triple]
+    return members, [row for triple in triples for row in brute_force.scored(triple)]
+
+
+def test_planted_triples_are_found_among_billions(spark):
+    members, planted = planted_triples(1500)
+    assert_rows(search.flat_triples(cohorts_of(spark, members), 410), planted)
+
+
+@pytest.mark.parametrize(("exact_up_to", "recall"), [(20, 0.98), (high_recall.EXACT_UP_TO, 1)])
+def test_high_recall_search_reports_nearly_all_and_only_true_matches(spark, exact_up_to, recall):
+    members, planted = planted_triples(1500)
+    members, true = members + MEMBERS, Counter(planted + flat(3, 410))
+    cohorts = cohorts_of(spark, members)
+    rows = high_recall.nearly_all_flat_triples(cohorts, 410, exact_up_to=exact_up_to).collect()
+    assert len(set(rows)) == len(rows) >= recall * true.total()
+    assert Counter(row[3:] for row in rows) <= true
+    assert all(tuple(members[line][0] for line in row[:3]) == row[3:6] for row in rows)
+
+
+def test_the_share_of_pairs_that_meet_falls_as_a_cohort_grows():
+    """At opposition ``r`` the work per vector should grow like ``n ** (1 / (1 + r))``."""
+
+    def share(vectors: int) -> float:
+        count, reach = high_recall.Directions.cheapest(vectors, opposition=0.42, miss=0.01)
+        return 2 * count * NormalDist().cdf(-reach) ** 2
+
+    exponent = 1 + np.log10(share(10**10) / share(10**6)) / 4
+    assert share(10**6) < 0.5 and exponent == pytest.approx(1 / 1.42, abs=0.03)
 
 
 @pytest.mark.parametrize("count", [0, 2])
