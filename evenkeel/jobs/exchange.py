@@ -25,7 +25,7 @@ _PLAIN_NAME = r"\A[A-Za-z0-9][\w.-]*\.(csv|txt)\z"
 _MAX_PLAIN_LINES = 50_000
 
 
-def restore_files(lines: DataFrame, folder: Folder, split_large: bool = True) -> None:
+def restore_files(lines: DataFrame, folder: Folder) -> None:
     """Turn a table of ``file_name`` and ``raw_line`` into a new folder of vector files.
 
     A subfolder per file works everywhere, but is slow to write and to list for many small files.
@@ -35,12 +35,12 @@ def restore_files(lines: DataFrame, folder: Folder, split_large: bool = True) ->
         raise FileExistsError(folder.path)
     mounted = folder.mounted_path()
     if mounted is None or lines.isEmpty():
-        write_subfolders(lines, folder.path, "file_name", split_large)
+        write_subfolders(lines, folder.path, "file_name")
         return
     plain = F.col("file_name").rlike(_PLAIN_NAME) & (F.col("count") <= _MAX_PLAIN_LINES)
     others = Lookup(lines.groupBy("file_name").count().where(~plain), ["file_name"])
     if others:
-        write_subfolders(others.join(lines, "semi"), folder.path, "file_name", split_large)
+        write_subfolders(others.join(lines, "semi"), folder.path, "file_name")
     write_plain_files(others.join(lines, "anti"), mounted)
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from evenkeel.operators import updates as feed
 from evenkeel.operators.changes import as_changes, latest_changes
-from evenkeel.operators.joins import Lookup
 from evenkeel.operators.requests import usable_vectors
 from evenkeel.session import run_together
 from evenkeel.sources.folders import Folder
@@ -43,10 +42,10 @@ def apply_updates(store: DataFrame, updates: DataFrame, journal: Journal) -> Dat
         unseen, lengths = run_together(
             store.sparkSession,
             lambda: batch.append(SEEN_UPDATES, unseen),
-            lambda: Lookup(usable.select("vec_id", "vec_length"), ["vec_id"]),
+            lambda: feed.usable_lengths(store),
         )
-        sums = feed.within_vectors(feed.position_sums(unseen), lengths)
-        joined = current.join(feed.increments_per_vector(sums).hint("merge"), "vec_id", "left")
+        increments = feed.increments_per_vector(feed.applicable_updates(unseen, lengths))
+        joined = current.join(increments.hint("merge"), "vec_id", "left")
         batch.replace(REFRESHED, feed.add_increments(joined))
     return journal.read(REFRESHED)
 

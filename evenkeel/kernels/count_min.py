@@ -121,9 +121,8 @@ class CountMin:
         The estimate is the least sum of squared counters of any row, divided by the vector's
         length, less the squared mean. It is never too low unless elements are negative.
         """
-        totals, length = exact.totals(vectors), vectors.shape[1]
-        rows = [scaled_covariances(row, totals, length) for row in self.inner_products(vectors)]
-        return Covariances(rows, length**2)
+        length, rows = vectors.shape[1], self.used_counters(vectors)
+        return Covariances([scaled_covariances(row, length) for row in rows], length**2)
 
 
 # The standard accuracies, from the smallest sketch to the largest.

@@ -23,16 +23,16 @@ class Covariances(NamedTuple):
 Measure = Callable[[np.ndarray], Covariances]
 
 
-def scaled_covariances(products: np.ndarray, totals: np.ndarray, length: int) -> np.ndarray:
-    """``length**2`` times the covariances of vectors with these inner products and totals."""
+def scaled_covariances(rows: np.ndarray, length: int) -> np.ndarray:
+    """``length**2`` times the covariances of vectors, from their elements or their counters."""
+    products, totals = exact.inner_products(rows, rows), exact.totals(rows)
     return exact.times(products, length) - exact.times(totals[:, None], totals)
 
 
 def variance(vectors: np.ndarray) -> Covariances:
     """The exact population variance."""
-    centred, length = exact.centre(vectors), vectors.shape[1]
-    products = exact.inner_products(centred, centred)
-    return Covariances([scaled_covariances(products, exact.totals(centred), length)], length**2)
+    length = vectors.shape[1]
+    return Covariances([scaled_covariances(exact.centre(vectors), length)], length**2)
 
 
 def first_half_variance(vectors: np.ndarray) -> Covariances:

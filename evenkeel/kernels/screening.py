@@ -20,7 +20,7 @@ import pyarrow as pa
 from evenkeel.kernels import exact
 from evenkeel.kernels.tile import CHUNK, Combinations, Rows, Tile
 
-# The columns that `packed_light_pairs` adds to the rows of its tile.
+# The columns that `pack` adds to the rows of a tile.
 PACK_SCHEMA = "pack string, place int, partners array<int>"
 
 _SIDE = 1024
@@ -78,21 +78,20 @@ def light_pairs(tile: Tile, tau: float) -> Iterator[Combinations]:
     return _screen_pairs(tile, 4, 2 * tau / 3)
 
 
-def packed_light_pairs(tile: Tile, tau: float) -> Iterator[Rows]:
-    """The light pairs of a tile, in packs that hold each vector once however many pairs it is in.
+def pack(pairs: Combinations) -> Rows:
+    """A chunk of light pairs as rows that hold each vector once, however many pairs it is in.
 
-    A row's ``partners`` say how many places further on in its pack the other vectors are. Packs get
-    random names, so they must be stored before they are shuffled.
+    A row's ``partners`` say how many places further on in the pack the other vectors are. A pack
+    gets a random name, so it must be stored before it is shuffled.
     """
-    for pairs in light_pairs(tile, tau):
-        pack = tile.pick(*pairs.members)
-        (first, second), rows = pack.members, pack.tile.rows
-        offsets = np.searchsorted(first, np.arange(len(rows) + 1)).astype(np.int32)
-        yield dict(zip(rows.column_names, rows.columns)) | {
-            "pack": uuid.uuid4().hex,
-            "place": np.arange(len(rows)),
-            "partners": pa.ListArray.from_arrays(offsets, (second - first).astype(np.int32)),
-        }
+    picked = pairs.tile.pick(*pairs.members)
+    (first, second), rows = picked.members, picked.tile.rows
+    offsets = np.searchsorted(first, np.arange(len(rows) + 1)).astype(np.int32)
+    return dict(zip(rows.column_names, rows.columns)) | {
+        "pack": uuid.uuid4().hex,
+        "place": np.arange(len(rows)),
+        "partners": pa.ListArray.from_arrays(offsets, (second - first).astype(np.int32)),
+    }
 
 
 def closed_triples(tile: Tile, tau: float) -> Iterator[Combinations]:

@@ -71,9 +71,7 @@ def tune_hashes(vectors: DataFrame, shape: CountMin, seed: int = 0) -> DataFrame
     means = partial.groupBy("choice").agg(F.sum("sum") / F.sum("count")).collect()
     errors = {choices[number]: mean for number, mean in sorted(means)}
     best, default = min(errors, key=errors.get, default=()), tuple(range(shape.depth))
-    rows = [
-        candidates[c]._asdict() | {"r": r, "default_error": errors[default], "error": errors[best]}
-        for r, c in enumerate(best)
-    ]
+    chosen = (candidates[number] for number in best)
+    rows = [(r, h.a, h.b, h.p, errors[default], errors[best]) for r, h in enumerate(chosen)]
     schema = "r int, a int, b int, p int, default_error double, error double"
     return local_table(vectors.sparkSession, rows, schema)

@@ -74,7 +74,7 @@ def cluster_shapes(shapes: DataFrame, k: int, seed: int = 0) -> tuple[DataFrame,
 
     others = shapes.drop("shape").columns
     assigned = shapes.withColumn("place", assign("shape")).select(*others, "place.*")
-    rows = [{"cluster": cluster, "shape": mean.tolist()} for cluster, mean in enumerate(means)]
+    rows = list(enumerate(means.tolist()))
     return assigned, local_table(shapes.sparkSession, rows, "cluster int, shape array<double>")
 
 
@@ -165,10 +165,7 @@ def principal_shapes(shapes: DataFrame, components: int) -> DataFrame:
     shares, rows = np.maximum(values, 0) / covariance.trace(), []
     for component in range(1, components + 1):
         loadings = vectors[:, -component] * np.sign(max(vectors[:, -component], key=abs))
-        rows += [
-            {"component": component, "pos": pos, "explained": shares[-component], "loading": value}
-            for pos, value in enumerate(loadings)
-        ]
+        rows += [(component, pos, shares[-component], value) for pos, value in enumerate(loadings)]
     return local_table(shapes.sparkSession, rows, schema)
 
 

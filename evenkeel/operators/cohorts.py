@@ -1,6 +1,6 @@
 """Cohorts, the sets of vectors that may be combined, and the scans over their combinations."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.vectors import is_usable
 from evenkeel.kernels import screening
-from evenkeel.kernels.tile import Kernel, Reducer, Rows, Tile
+from evenkeel.kernels.tile import Combinations, Kernel, Reducer, Rows, Tile
 from evenkeel.operators import tiling
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.tiling import BLOCK_SIZE, Tiles
@@ -113,23 +113,24 @@ class Cohorts:
                 if matches := triples[triples.score() <= limit]:
                     yield reducer(matches)
 
+        def light_pairs(tile: Tile) -> Iterator[Combinations]:
+            return screening.light_pairs(tile, _limit(tile, tau))
+
         result = self.small_tiles(3).map(visit_all, schema)
         if not self.crowded:
             return result
-        packs = materialize(pack_light_pairs([self._wide_tiles()], tau))
+        packs = materialize(pack_pairs(self._wide_tiles(), light_pairs))
         tiles = tiling.grid_tiles(
             packs, self.crowded_members(), self.cohort_keys, "pack", self.block_size
         )
         return close_light_pairs(tiles, tau, reducer, schema).unionByName(result)
 
 
-def pack_light_pairs(tilings: Sequence[Tiles], tau: Tau) -> DataFrame:
-    """The light pairs in pair tiles, as member rows with ``pack``, ``place`` and ``partners``."""
-    members = tilings[0].rows.drop(*tilings[0].keys, "tile", "block", "blocks")
+def pack_pairs(tiles: Tiles, find: Callable[[Tile], Iterable[Combinations]]) -> DataFrame:
+    """The pairs that ``find`` gives, as member rows with ``pack``, ``place`` and ``partners``."""
+    members = tiles.rows.drop(*tiles.keys, "tile", "block", "blocks")
     schema = f"{tiling.schema_of(members, members.columns)}, {screening.PACK_SCHEMA}"
-    return tiling.map_all(
-        tilings, lambda tile: screening.packed_light_pairs(tile, _limit(tile, tau)), schema
-    )
+    return tiles.map(lambda tile: map(screening.pack, find(tile)), schema)
 
 
 def close_light_pairs(tiles: Tiles, tau: Tau, reducer: Reducer, schema: str) -> DataFrame:

@@ -11,7 +11,7 @@ from evenkeel.sources.tables import local_table
 MAX_BROADCAST_ROWS = 100_000
 ROWS_PER_SALT = 10_000
 # Any key that is not among this many most frequent ones holds under 0.01% of the rows.
-_MAX_SALTED_KEYS = 10_000
+MAX_SALTED_KEYS = 10_000
 
 
 def row_hash(rows: DataFrame) -> Column:
@@ -37,7 +37,7 @@ def salted_join(
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
         .where("salts > 1")
         .orderBy(F.desc("salts"), *on)
-        .limit(_MAX_SALTED_KEYS)
+        .limit(MAX_SALTED_KEYS)
     )
     salts = F.coalesce("salts", F.lit(1))
     dealt = many.join(hot_keys, list(on), "left").withColumn("salt", F.pmod(row_hash(many), salts))
@@ -61,8 +61,7 @@ class Lookup:
         head = table.take(max_rows + 1)
         self.key = list(key)
         if len(head) <= max_rows:
-            self.rows = [row.asDict() for row in head]
-            self.table = local_table(table.sparkSession, self.rows, table.schema)
+            self.rows, self.table = head, local_table(table.sparkSession, head, table.schema)
         else:
             self.rows, self.table = None, table
 
@@ -73,4 +72,4 @@ class Lookup:
         """Join ``many`` with the table. ``how`` is inner, left, semi or anti."""
         if self.rows is None:
             return salted_join(many, self.table, self.key, how)
-        return many.join(F.broadcast(self.table), self.key, how)
+        return many.join(F.broadcast(self.table), self.key or None, how)

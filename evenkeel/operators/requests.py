@@ -61,15 +61,6 @@ def triple_vector_sum(requests: DataFrame, store: DataFrame) -> DataFrame:
     return valid.select("request_id", vector_sum(*member_fields("vec")).alias("vec"))
 
 
-def requested_vectors(requests: DataFrame, store: DataFrame) -> DataFrame:
-    """Every request's vectors as they are, as ``x_vec``, ``y_vec`` and ``z_vec`` in no order."""
-    asked = requests.select("request_id", *TRIPLE_IDS)
-    gathered = gather_members(asked, store.select("vec_id", "vec"))
-    return gathered.select("request_id", *member_fields("vec")).toDF(
-        "request_id", "x_vec", "y_vec", "z_vec"
-    )
-
-
 def answer_requests(
     requests: DataFrame, store: DataFrame, default_tau: int = FLAT_TAU
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from evenkeel.functions.vectors import has_null_sql, variance_sql
 from evenkeel.kernels import screening
 from evenkeel.kernels.tile import Kernel, Rows, Tile
+from evenkeel.operators.joins import MAX_SALTED_KEYS, ROWS_PER_SALT
 from evenkeel.operators.search import TRIPLE_SCHEMA
 from evenkeel.operators.tiling import BLOCK_SIZE, wide_blocks_sql
 from evenkeel.sources.folders import materialize
@@ -77,8 +78,34 @@ tiles AS (
 SELECT * FROM closed_triples(TABLE(tiles) PARTITION BY (vec_length, tile))
 """
 
-_SCORED_TRIPLES = """
-SELECT * EXCEPT (x_vec, y_vec, z_vec), sum_var(x_vec, y_vec, z_vec) AS var FROM IDENTIFIER(:view)
+# Each named vector is fetched once. The requests for a popular one are dealt out by a salt.
+_SCORED_REQUESTS = f"""
+WITH named AS (
+  SELECT request_id, explode(array(x_id, y_id, z_id)) AS vec_id FROM IDENTIFIER(:requests)
+),
+popular AS (
+  SELECT vec_id, ceil(count(*) / :rows_per_salt) AS salts
+  FROM named
+  GROUP BY vec_id
+  HAVING salts > 1
+  ORDER BY salts DESC, vec_id
+  LIMIT {MAX_SALTED_KEYS}
+),
+dealt AS (
+  SELECT /*+ BROADCAST(popular) */ request_id, vec_id,
+         pmod(xxhash64(request_id), coalesce(salts, 1)) AS salt
+  FROM named LEFT JOIN popular USING (vec_id)
+),
+copied AS (
+  SELECT /*+ BROADCAST(popular) */ vec_id, vec, explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
+  FROM IDENTIFIER(:vectors) LEFT JOIN popular USING (vec_id)
+),
+gathered AS (
+  SELECT /*+ MERGE(copied) */ request_id, collect_list(vec) AS found
+  FROM dealt LEFT JOIN copied USING (vec_id, salt)
+  GROUP BY request_id
+)
+SELECT request_id, sum_var(get(found, 0), get(found, 1), get(found, 2)) AS var FROM gathered
 """
 
 
@@ -92,10 +119,16 @@ def register_sum_var(spark: SparkSession) -> None:
     spark.sql(_SUM_VAR)
 
 
-def sql_sum_var(spark: SparkSession, view: str) -> DataFrame:
-    """Replace the columns ``x_vec``, ``y_vec`` and ``z_vec`` of a view by their sum's ``var``."""
+def sql_sum_var(
+    spark: SparkSession, requests: str, vectors: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """The ``var`` of every row of the view ``requests``, from the view ``vectors``.
+
+    It is null if a request does not name three vectors of one length that are free of nulls.
+    """
     register_sum_var(spark)
-    return spark.sql(_SCORED_TRIPLES, args={"view": view})
+    arguments = {"requests": requests, "vectors": vectors, "rows_per_salt": rows_per_salt}
+    return spark.sql(_SCORED_REQUESTS, args=arguments)
 
 
 def triple_search_sql(
@@ -126,7 +159,7 @@ def triple_search_sql(
 
 
 def _light_pairs(tile: Tile) -> Iterator[Rows]:
-    return screening.packed_light_pairs(tile, tile.shared("tau"))
+    return map(screening.pack, screening.light_pairs(tile, tile.shared("tau")))
 
 
 def _closed(tile: Tile) -> Iterator[Rows]:

@@ -1,7 +1,7 @@
 """The feed of increments to single elements, and event logs that add up to vectors.
 
 One vector may receive a large share of the feed. Increments are therefore summed per position
-before anything is grouped or joined by vector.
+before they are grouped by vector.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from evenkeel.functions.sketches import bucket
 from evenkeel.functions.vectors import add_at, is_usable
 from evenkeel.kernels.count_min import CountMin
 from evenkeel.operators.joins import Lookup, salted_join
+from evenkeel.operators.requests import usable_vectors
 from evenkeel.sources.folders import materialize
 
 HOURS_PER_WEEK = 168
@@ -29,26 +30,33 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
     return updates.select(INCREMENT).distinct()
 
 
-def position_sums(updates: DataFrame) -> DataFrame:
-    """The ``amount`` and the number of complete ``updates`` for each ``vec_id`` and ``pos``."""
-    return (
-        updates.where("vec_id IS NOT NULL AND pos >= 0 AND amount IS NOT NULL")
-        .groupBy("vec_id", "pos")
-        .agg(F.sum("amount").alias("amount"), F.count("*").alias("updates"))
-    )
+def complete_updates(updates: DataFrame) -> DataFrame:
+    """The updates that name a vector, a position and an amount, each counted in ``updates``."""
+    complete = updates.where("vec_id IS NOT NULL AND pos >= 0 AND amount IS NOT NULL")
+    return complete.withColumn("updates", F.lit(1))
 
 
-def within_vectors(sums: DataFrame, lengths: Lookup) -> DataFrame:
-    """The position sums whose position exists, given each vector's ``vec_length``."""
-    return lengths.join(sums).where("pos < vec_length")
+def applicable_updates(updates: DataFrame, lengths: Lookup) -> DataFrame:
+    """The `complete_updates` whose position exists, given `usable_lengths`."""
+    return lengths.join(complete_updates(updates)).where("pos < vec_length")
 
 
-def increments_per_vector(sums: DataFrame) -> DataFrame:
-    """Collect each vector's existing positions into ``increments``, at most one per element."""
-    return sums.groupBy("vec_id").agg(
-        F.collect_list(F.struct("pos", "amount")).alias("increments"),
-        F.sum("updates").alias("updates"),
-    )
+def usable_lengths(store: DataFrame) -> Lookup:
+    """The ``vec_length`` of each usable vector."""
+    return Lookup(usable_vectors(store).select("vec_id", "vec_length"), ["vec_id"])
+
+
+def position_sums(updates: DataFrame) -> DataFrame:
+    """Add up ``amount`` and ``updates`` for each ``vec_id`` and ``pos``."""
+    sums = F.sum("amount").alias("amount"), F.sum("updates").alias("updates")
+    return updates.groupBy("vec_id", "pos").agg(*sums)
+
+
+def increments_per_vector(updates: DataFrame) -> DataFrame:
+    """Collect applicable updates into each vector's ``increments``, at most one per element."""
+    increments = F.collect_list(F.struct("pos", "amount")).alias("increments")
+    vectors = position_sums(updates).groupBy("vec_id")
+    return vectors.agg(increments, F.sum("updates").alias("updates"))
 
 
 def add_increments(vectors: DataFrame) -> DataFrame:
@@ -66,17 +74,13 @@ def _cells(shape: CountMin) -> list[Column]:
     return [r * width + bucket(F.col("pos"), row, width) for r, row in enumerate(shape.rows)]
 
 
-def sketch_increments(sums: DataFrame, shape: CountMin) -> DataFrame:
-    """Turn position sums into ``increments`` of each vector's flattened sketch, one per counter."""
+def sketch_increments(updates: DataFrame, shape: CountMin) -> DataFrame:
+    """Collect complete updates into ``increments`` of each vector's flattened sketch."""
     cells = records(
-        {"cell": cell, "counted": F.col("updates") * int(r == 0)}
+        {"pos": cell, "updates": F.col("updates") * int(r == 0)}
         for r, cell in enumerate(_cells(shape))
     )
-    return increments_per_vector(
-        sums.select("vec_id", "amount", F.inline(cells))
-        .groupBy("vec_id", F.col("cell").alias("pos"))
-        .agg(F.sum("amount").alias("amount"), F.sum("counted").alias("updates"))
-    )
+    return increments_per_vector(updates.select("vec_id", "amount", F.inline(cells)))
 
 
 def classify_updates(updates: DataFrame, store: DataFrame) -> DataFrame:
@@ -109,7 +113,8 @@ def peak_positions(updates: DataFrame, percent: int, shape: CountMin) -> DataFra
     Only positive increments count, so ``est`` is never too low and no true peak is missed. A
     position qualifies if its counter does in every row, and a row has few such counters.
     """
-    loads = materialize(position_sums(distinct_updates(updates.where("amount > 0"))))
+    positive = complete_updates(distinct_updates(updates.where("amount > 0")))
+    loads = materialize(position_sums(positive))
     counted = F.expr("aggregate(increments.amount, 0L, (sum, amount) -> sum + amount)")
     heavy = F.filter("increments", lambda cell: cell.amount * 100 >= F.col("total") * percent)
     sketched = (

@@ -48,10 +48,10 @@ def main_file(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def small_files(spark: SparkSession, data_dir: str, split_large: bool = True) -> str:
+def small_files(spark: SparkSession, data_dir: str) -> str:
     """Restore the small files from their table of lines, and return their folder."""
     folder = scratch_folder(spark, "small-files")
-    restore_files(read_table(spark, data_dir, "batch_lines"), folder, split_large)
+    restore_files(read_table(spark, data_dir, "batch_lines"), folder)
     return folder.path
 
 

@@ -1,12 +1,12 @@
 """The streaming jobs, run to the end over a replay of the stored feeds."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from evenkeel.jobs.exchange import restore_files
 from evenkeel.operators.sketches import sketch_rows_as_text
 from evenkeel.plans import inputs
-from evenkeel.sources.folders import Folder
+from evenkeel.sources.folders import scratch_folder
 from evenkeel.sources.journal import Table
 from evenkeel.sources.replay import replay
 from evenkeel.sources.tables import read_table
@@ -21,11 +21,14 @@ _LINE_BATCHES = 3
 
 
 def stream_file_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each small file's match counts, from searching the files as they land."""
-    landing = Folder(spark, inputs.small_files(spark, data_dir, split_large=False))
-    files_per_batch = math.ceil(len(landing.glob("*")) / _BATCHES)
-    job = searches.search_landing_files(watch_vector_folder(spark, landing.path, files_per_batch))
-    return _final(job, searches.FILE_COUNTS)
+    """Each small file's match counts, as the files land in two deliveries with a stop between."""
+    lines, landing = read_table(spark, data_dir, "batch_lines"), scratch_folder(spark, "landing")
+    journal, early = inputs.new_journal(spark, "stream"), F.hash("file_name") < 0
+    for delivery, files in [("early", lines.where(early)), ("late", lines.where(~early))]:
+        with landing.publish(delivery) as draft:
+            restore_files(files, draft / "files")
+        searches.search_landing_files(watch_vector_folder(spark, landing.path)).run(journal)
+    return journal.read(searches.FILE_COUNTS)
 
 
 def stream_incremental_search(spark: SparkSession, data_dir: str) -> DataFrame:

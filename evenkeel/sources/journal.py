@@ -40,15 +40,19 @@ def _batch_number(path: str) -> int:
 
 
 def _latest_rows(table: Table, layers: list[DataFrame]) -> DataFrame:
-    """The surviving row of each key. Within a layer, a new row outranks a deletion."""
-    numbered = [layer.withColumn("layer", F.lit(number)) for number, layer in enumerate(layers)]
-    newest_first = Window.partitionBy(*table.key).orderBy(F.desc("layer"), "deleted")
-    return (
-        reduce(DataFrame.unionByName, numbered)
-        .withColumn("age", F.row_number().over(newest_first))
-        .where("age = 1 AND deleted IS NOT TRUE")
-        .select(table.columns)
-    )
+    """The surviving row of each key. Within a layer, a new row outranks a deletion.
+
+    Only the changes are ranked. The whole copy below them just loses the keys that they name.
+    """
+    base, *later = layers
+    numbered = [layer.withColumn("layer", F.lit(number)) for number, layer in enumerate(later)]
+    changes = reduce(DataFrame.unionByName, numbered)
+    unchanged = base.join(changes, list(table.key), "anti")
+    if len(later) > 1:
+        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("layer"), "deleted")
+        changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+    columns = table.columns
+    return unchanged.select(columns).union(changes.where("NOT deleted").select(columns))
 
 
 @dataclass(frozen=True)

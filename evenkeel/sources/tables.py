@@ -1,5 +1,7 @@
 """The Parquet tables of a data folder."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,8 +39,9 @@ def over_all_cores(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def local_table(spark: SparkSession, rows: list[dict], schema: StructType | str) -> DataFrame:
-    """A small table that is part of the plan, so that reading it starts no task."""
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A small table that is part of the plan, so that the optimizer knows its size."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema)

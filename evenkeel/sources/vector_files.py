@@ -1,7 +1,8 @@
 """Vector files: headerless text with one ``id,int;int;...`` line per vector.
 
 In a folder of vector files, each one is either a plain file or, the way Spark writes them, a
-subfolder ``file_name=<name>`` of parts.
+subfolder ``file_name=<name>`` of parts. Further subfolders are searched too, and are not part of
+a file's name.
 """
 
 import uuid
@@ -40,7 +41,10 @@ def scan_vector_folder(spark: SparkSession, folder: str) -> DataFrame:
 def watch_vector_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream ``file_name`` and ``raw_line`` from files that land in a folder, each in one piece."""
+    """Stream ``file_name`` and ``raw_line`` from the files that land anywhere below a folder.
+
+    A file in parts must land by one rename, and ``files_per_batch`` could then tear it apart.
+    """
     reader = spark.readStream.options(**KEEP_OLD_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -52,14 +56,12 @@ def write_vector_file(lines: DataFrame, path: str) -> None:
     lines.select("raw_line").write.text(path)
 
 
-def write_subfolders(lines: DataFrame, folder: str, by: str, split_large: bool = True) -> None:
+def write_subfolders(lines: DataFrame, folder: str, by: str) -> None:
     """Write ``raw_line`` to a new folder, with a subfolder for each value of the column ``by``.
 
-    With ``split_large``, several tasks share a large subfolder and each writes a part of it.
+    Several tasks share a large subfolder, and each writes a part of it.
     """
-    lines = lines.select(by, "raw_line")
-    arranged = lines.hint("rebalance", by) if split_large else lines.repartition(by)
-    arranged.write.partitionBy(by).text(folder)
+    lines.select(by, "raw_line").hint("rebalance", by).write.partitionBy(by).text(folder)
 
 
 def write_plain_files(lines: DataFrame, mounted_folder: str) -> None:

@@ -13,7 +13,6 @@ from evenkeel.functions.vectors import add_at, variance
 from evenkeel.kernels.count_min import DEFAULT_SKETCH, CountMin
 from evenkeel.operators import updates as feed
 from evenkeel.operators.joins import Lookup
-from evenkeel.operators.requests import usable_vectors
 from evenkeel.operators.search import TRIPLE_IDS
 from evenkeel.operators.sketches import sketch_build, sketch_merge
 from evenkeel.session import run_together
@@ -50,10 +49,6 @@ def _touched(increments: DataFrame) -> Lookup:
     return Lookup(increments.select("vec_id"), ["vec_id"])
 
 
-def _lengths(store: DataFrame) -> Lookup:
-    return Lookup(usable_vectors(store).select("vec_id", "vec_length"), ["vec_id"])
-
-
 def _add_to_sketches(rows: DataFrame, shape: CountMin) -> DataFrame:
     """Fold `feed.sketch_increments` into ``sketch``, which is empty where it is null."""
     width = shape.width
@@ -66,7 +61,7 @@ def sketch_incoming_load(updates: DataFrame, shape: CountMin = DEFAULT_SKETCH) -
     """Keep a sketch of each id's increments and their number, without keeping any vector."""
 
     def process(rows: DataFrame, batch: Batch) -> None:
-        increments = feed.sketch_increments(feed.position_sums(rows), shape)
+        increments = feed.sketch_increments(feed.complete_updates(rows), shape)
         earlier = batch.journal.read(INCOMING_SKETCHES).withColumnRenamed("updates", "earlier")
         joined = earlier.join(increments.hint("merge"), "vec_id", "right")
         counted = joined.withColumn("updates", F.col("updates") + F.zeroifnull("earlier"))
@@ -77,11 +72,11 @@ def sketch_incoming_load(updates: DataFrame, shape: CountMin = DEFAULT_SKETCH) -
 
 def track_vector_variance(updates: DataFrame, store: DataFrame) -> StreamJob:
     """Keep the exact variance and the peak of every stored vector that has received an update."""
-    lengths = _lengths(store)
+    lengths = feed.usable_lengths(store)
 
     def process(rows: DataFrame, batch: Batch) -> None:
-        sums = feed.within_vectors(feed.position_sums(rows), lengths)
-        increments = materialize(feed.increments_per_vector(sums))
+        applicable = feed.applicable_updates(rows, lengths)
+        increments = materialize(feed.increments_per_vector(applicable))
         touched = _touched(increments)
         tracked = touched.join(batch.journal.read(VECTOR_FIGURES), "semi").drop("var_after", "peak")
         untracked = touched.join(store, "semi").join(tracked.hint("merge"), "vec_id", "anti")
@@ -158,7 +153,7 @@ def watch_triples(
     Increments go into the members' sketches. Each request with a changed member is estimated
     again, and its alert is raised, renewed or withdrawn.
     """
-    lengths = _lengths(store)
+    lengths = feed.usable_lengths(store)
 
     def prepare(batch: Batch) -> None:
         sketches = batch.replace(STORE_SKETCHES, sketch_build(store, shape))
@@ -168,8 +163,8 @@ def watch_triples(
         batch.replace(ALERTS, watched.where(F.col("est") > tau))
 
     def process(rows: DataFrame, batch: Batch) -> None:
-        sums = feed.within_vectors(feed.position_sums(rows), lengths)
-        increments = materialize(feed.sketch_increments(sums, shape))
+        applicable = feed.applicable_updates(rows, lengths)
+        increments = materialize(feed.sketch_increments(applicable, shape))
         touched = _touched(increments)
         earlier = touched.join(batch.journal.read(STORE_SKETCHES), "semi")
         changed = _add_to_sketches(earlier.join(increments.hint("merge"), "vec_id"), shape)

@@ -6,8 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from evenkeel.session import default_settings
 from evenkeel.sources.journal import Batch, Journal
 
+# The values seen only ever grow, so they belong on disk and not on the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -50,7 +59,8 @@ class StreamJob:
             writer = self.source.writeStream.foreachBatch(commit)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         progress = journal.folder / "_stream"
-        return writer.trigger(**trigger).option("checkpointLocation", progress.path).start()
+        with default_settings(self.source.sparkSession, _STATE_ON_DISK):
+            return writer.trigger(**trigger).option("checkpointLocation", progress.path).start()
 
     def run(self, journal: Journal) -> Journal:
         """Process all the input that is there, and return the journal."""

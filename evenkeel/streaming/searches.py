@@ -1,16 +1,17 @@
 """Searches that follow their input: new files, new lines, new requests and changed vectors."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.jobs.exchange import QUARANTINE
 from evenkeel.jobs.file_search import ParsedFiles
-from evenkeel.kernels.screening import PACK_SCHEMA
+from evenkeel.kernels import screening
+from evenkeel.kernels.tile import Combinations, Tile
 from evenkeel.operators import changes as feed
 from evenkeel.operators import parsing
-from evenkeel.operators.cohorts import Cohorts, close_light_pairs, pack_light_pairs, pool_cohorts
+from evenkeel.operators.cohorts import close_light_pairs, pack_pairs, pool_cohorts
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.reports import threshold_sweep
 from evenkeel.operators.requests import answer_requests
@@ -26,7 +27,7 @@ from evenkeel.thresholds import FLAT, FLAT_TAU, Threshold
 FILE_COUNTS = Table("counts", "file_name string, tau int, candidates bigint, n bigint")
 
 LINES = Table("lines", "vec_length int, line bigint, id string, vec array<int>")
-LIGHT_PAIRS = Table("light_pairs", f"{LINES.schema}, {PACK_SCHEMA}")
+LIGHT_PAIRS = Table("light_pairs", f"{LINES.schema}, {screening.PACK_SCHEMA}")
 LINE_MATCHES = Table(
     "matches", f"x_line bigint, y_line bigint, z_line bigint, {TRIPLE_SCHEMA}, var double"
 )
@@ -60,35 +61,34 @@ def search_growing_file(
     The light pairs found so far are kept, so no two earlier lines are compared again. A new match
     closes either a new light pair with any line, or an earlier light pair with a new line.
     """
-    by_length = ["vec_length"]
+
+    def light_pairs(tile: Tile) -> Iterator[Combinations]:
+        for pairs in screening.light_pairs(tile, tau):
+            # Two new lines meet in both orders.
+            new, other = pairs.members
+            yield pairs[~tile.column("is_new")[other] | (tile.ranks[new] < tile.ranks[other])]
 
     def process(rows: DataFrame, batch: Batch) -> None:
         old_lines, old_pairs = batch.journal.read(LINES), batch.journal.read(LIGHT_PAIRS)
         vectors = parsing.valid_vectors(parsing.parse_lines(rows))
         new_lines = batch.append(LINES, vectors.withColumn("vec_length", F.size("vec")))
-        within, across = run_together(
-            rows.sparkSession,
-            Cohorts(new_lines, block_size=block_size).screening_tiles,
-            lambda: grid_tiles(new_lines, old_lines, by_length, block_size=block_size),
-        )
-        new_pairs = batch.append(LIGHT_PAIRS, pack_light_pairs([*within, across], tau))
-        tiles = grid_tiles(
-            _tagged(new_pairs, old_pairs),
-            _tagged(old_lines.unionByName(new_lines), new_lines),
-            [*by_length, "pair_is_new"],
-            keep_together="pack",
-            block_size=block_size,
-        )
+        all_lines = _flagged("is_new", new_lines, old_lines)
+
+        tiles = grid_tiles(all_lines.where("is_new"), all_lines, ["vec_length"], None, block_size)
+        new_pairs = batch.append(LIGHT_PAIRS, pack_pairs(tiles, light_pairs))
+
+        pairs = _flagged("new_pairs", new_pairs, old_pairs)
+        thirds = _flagged("new_pairs", all_lines.drop("is_new"), new_lines)
+        tiles = grid_tiles(pairs, thirds, ["vec_length", "new_pairs"], "pack", block_size)
         matches = close_light_pairs(tiles, tau, *listing(new_lines, 3, ("line", "id")))
         batch.append(LINE_MATCHES, matches)
 
     return StreamJob(lines, process)
 
 
-def _tagged(for_new_pairs: DataFrame, for_old_pairs: DataFrame) -> DataFrame:
-    return for_new_pairs.withColumn("pair_is_new", F.lit(True)).unionByName(
-        for_old_pairs.withColumn("pair_is_new", F.lit(False))
-    )
+def _flagged(flag: str, with_flag: DataFrame, without: DataFrame) -> DataFrame:
+    marked = with_flag.withColumn(flag, F.lit(True))
+    return marked.unionByName(without.withColumn(flag, F.lit(False)))
 
 
 def answer_request_stream(requests: DataFrame, store: DataFrame) -> StreamJob:

@@ -7,7 +7,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from evenkeel.sources.tables import SCHEMAS, local_table
 
@@ -47,8 +46,7 @@ BROKEN_LINES = [
 
 def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """Rows as a DataFrame. ``schema`` is DDL or the name of a standard table."""
-    fields = StructType.fromDDL(SCHEMAS.get(schema, schema))
-    return local_table(spark, [dict(zip(fields.names, row)) for row in rows], fields)
+    return local_table(spark, rows, SCHEMAS.get(schema, schema))
 
 
 def line(vector_id: str, vector: list[int]) -> str:
