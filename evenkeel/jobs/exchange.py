@@ -1,6 +1,6 @@
 """Moving vectors between text files and typed tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.vectors import as_line, is_usable
@@ -9,7 +9,12 @@ from evenkeel.operators.joins import Lookup
 from evenkeel.session import run_together
 from evenkeel.sources.folders import Folder, materialize
 from evenkeel.sources.journal import Journal, Table
-from evenkeel.sources.vector_files import scan_vector_folder, write_plain_files, write_subfolders
+from evenkeel.sources.vector_files import (
+    scan_text_below,
+    scan_vector_folder,
+    write_plain_files,
+    write_subfolders,
+)
 
 VECTORS = Table("vectors", "file_name string, id string, vec array<int>")
 QUARANTINE = Table(
@@ -25,25 +30,6 @@ _PLAIN_NAME = r"\A[A-Za-z0-9][\w.-]*\.(csv|txt)\z"
 _MAX_PLAIN_LINES = 50_000
 
 
-def restore_files(lines: DataFrame, folder: Folder) -> None:
-    """Turn a table of ``file_name`` and ``raw_line`` into a new folder of vector files.
-
-    A subfolder per file works everywhere, but is slow to write and to list for many small files.
-    Those become plain files wherever the folder is mounted.
-    """
-    if folder.exists():
-        raise FileExistsError(folder.path)
-    mounted = folder.mounted_path()
-    if mounted is None or lines.isEmpty():
-        write_subfolders(lines, folder.path, "file_name")
-        return
-    plain = F.col("file_name").rlike(_PLAIN_NAME) & (F.col("count") <= _MAX_PLAIN_LINES)
-    others = Lookup(lines.groupBy("file_name").count().where(~plain), ["file_name"])
-    if others:
-        write_subfolders(others.join(lines, "semi"), folder.path, "file_name")
-    write_plain_files(others.join(lines, "anti"), mounted)
-
-
 def ingest_folder(folder: str, journal: Journal) -> DataFrame:
     """Load the vector files that the journal has not seen, and return its whole typed table.
 
@@ -80,9 +66,10 @@ def export_store(store: DataFrame, journal: Journal) -> str:
     judged = store.withColumn("status", status)
     lines = judged.where(F.isnull("status")).withColumn("raw_line", as_line(F.col("vec_id")))
     with journal.batch() as batch:
+        sizes, folder = store.groupBy("pool_id").count(), batch.folder / _EXPORTED
         run_together(
             store.sparkSession,
-            lambda: write_subfolders(lines, (batch.folder / _EXPORTED).path, by="pool_id"),
+            lambda: _write_files(lines, folder, sizes, F.lit(True), "pool_id={}/vectors.txt"),
             lambda: batch.replace(REFUSED, judged.where(F.isnotnull("status"))),
         )
     return current_export(journal)
@@ -96,7 +83,7 @@ def current_export(journal: Journal) -> str:
 
 def read_export(journal: Journal) -> DataFrame:
     """Every row of the latest export with its ``status``, and its ``raw_line`` if written."""
-    lines = journal.folder.spark.read.text(current_export(journal), recursiveFileLookup=True)
+    lines = scan_text_below(journal.folder.spark, current_export(journal))
     pool_id = F.regexp_extract("_metadata.file_path", "/pool_id=([^/]+)/[^/]+$", 1)
     written = lines.select(
         F.substring_index("value", ",", 1).alias("vec_id"),
@@ -105,3 +92,29 @@ def read_export(journal: Journal) -> DataFrame:
         F.col("value").alias("raw_line"),
     )
     return written.unionByName(journal.read(REFUSED), allowMissingColumns=True)
+
+
+def restore_files(lines: DataFrame, folder: Folder) -> None:
+    """Turn a table of ``file_name`` and ``raw_line`` into a new folder of vector files."""
+    sizes = lines.groupBy("file_name").count()
+    _write_files(lines, folder, sizes, F.col("file_name").rlike(_PLAIN_NAME), "{}")
+
+
+def _write_files(
+    lines: DataFrame, folder: Folder, sizes: DataFrame, may_be_plain: Column, pattern: str
+) -> None:
+    """Write the lines of each group to a new folder. ``sizes`` has the key and its ``count``.
+
+    Spark's writer reaches any file system and splits a large group, but takes long over each
+    small one. Where the folder is mounted, those are written directly, as ``pattern`` names them.
+    """
+    if folder.exists():
+        raise FileExistsError(folder.path)
+    (by,), mounted = sizes.drop("count").columns, folder.mounted_path()
+    if mounted is None:
+        write_subfolders(lines, folder.path, by)
+        return
+    others = Lookup(sizes.where(~may_be_plain | (F.col("count") > _MAX_PLAIN_LINES)), [by])
+    if others:
+        write_subfolders(others.join(lines, "semi"), folder.path, by)
+    write_plain_files(others.join(lines, "anti"), mounted, by, pattern)

@@ -12,10 +12,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.sketches import estimate, sketch_of
 from evenkeel.functions.vectors import variance
-from evenkeel.kernels.arrays import as_lists, as_matrix
+from evenkeel.kernels.arrays import as_lists, per_length
 from evenkeel.kernels.count_min import CountMin
+from evenkeel.kernels.measures import row_variances
 from evenkeel.sources.folders import materialize
 
 _MIN_TRAINING_ROWS = 50
@@ -27,19 +27,10 @@ def predict_variances(loads: DataFrame, held_out: Column, shape: CountMin) -> Da
     The model is trained on the rows that are not held out, and sees only sketches and lengths.
     """
     others = loads.drop("vec").columns
-    examples = materialize(
-        loads.withColumns({"vec_length": F.size("vec"), "sketch": sketch_of("vec", shape)})
-        .withColumn("readings", _readings("sketch", "vec_length", shape))
-        .select(
-            *others,
-            held_out.alias("held_out"),
-            variance().alias("var"),
-            estimate("sketch").alias("est"),
-            "readings.*",
-        )
-    )
-    label = F.log1p("var") - F.col("baseline")
-    examples = examples.withColumns({"features": array_to_vector("gaps"), "label": label})
+    described = {"held_out": held_out, "var": variance(), "readings": _readings("vec", shape)}
+    examples = loads.withColumns(described).select(*others, "held_out", "var", "readings.*")
+    task = {"features": array_to_vector("gaps"), "label": F.log1p("var") - F.col("baseline")}
+    examples = materialize(examples).withColumns(task)
 
     training = examples.where("NOT held_out AND NOT lossless")
     if training.count() >= _MIN_TRAINING_ROWS:
@@ -51,31 +42,33 @@ def predict_variances(loads: DataFrame, held_out: Column, shape: CountMin) -> Da
     return corrected.select(*others, "held_out", "var", "est", predicted)
 
 
-def _readings(sketch: str, length: str, shape: CountMin) -> Column:
-    """The median reading of ``ln(1 + var)`` as ``baseline``, and all readings' ``gaps`` to it.
+def _readings(vec: str, shape: CountMin) -> Column:
+    """Sketch a vector and take `_read_sketches` of it."""
 
-    A sketch with a row free of collisions is ``lossless``, and that row is then the baseline.
-    """
+    @F.arrow_udf("struct<est: double, lossless: boolean, baseline: double, gaps: array<double>>")
+    def sketch_readings(vectors: pa.Array) -> pa.Array:
+        return per_length(vectors, lambda m: _read_sketches(shape.counters(m), m.shape[1], shape))
 
-    @F.arrow_udf("struct<lossless: boolean, baseline: double, gaps: array<double>>")
-    def sketch_readings(sketches: pa.Array, lengths: pa.Array) -> pa.Array:
-        counters = as_matrix(sketches.flatten()).reshape(len(sketches), shape.depth, shape.width)
-        distinct, which = np.unique(lengths.to_numpy(), return_inverse=True)
-        shares = np.array([_positions_per_counter(shape, length) for length in distinct])[which]
-        sizes = distinct[which, None]
-        squares = (counters - shares * (counters.sum(axis=2) / sizes)[..., None]) ** 2
-        plain = np.log1p(squares.sum(axis=2) / sizes)
-        levelled = np.log1p((squares / np.maximum(shares, 1)).mean(axis=2, where=shares > 0))
-        crowding = shares.max(axis=2)
-        lossless = crowding.min(axis=1) == 1
-        clearest = plain[np.arange(len(plain)), crowding.argmin(axis=1)]
-        baseline = np.where(lossless, clearest, np.median(plain, axis=1))
-        gaps = as_lists(np.hstack([plain, levelled]) - baseline[:, None])
-        columns = {"lossless": lossless, "baseline": baseline, "gaps": gaps}
-        return pa.record_batch(columns).to_struct_array()
+    return sketch_readings(vec)
 
-    return sketch_readings(sketch, length)
 
+def _read_sketches(counters: np.ndarray, length: int, shape: CountMin) -> pa.Array:
+    """The plain ``est``, a ``baseline`` for ``ln(1 + var)`` and all readings' ``gaps`` to it.
 
-def _positions_per_counter(shape: CountMin, length: int) -> list[np.ndarray]:
-    return [np.bincount(row.buckets(length, shape.width), None, shape.width) for row in shape.rows]
+    The baseline is the median reading. If a row is free of collisions the sketch is ``lossless``,
+    and that row's reading is taken as it is.
+    """
+    (shares,) = shape.counters(np.ones((1, length), dtype=np.int64))
+    squares = (counters - shares * counters.sum(axis=2, keepdims=True) / length) ** 2
+    plain = np.log1p(squares.sum(axis=2) / length)
+    levelled = np.log1p((squares / np.maximum(shares, 1)).sum(axis=2) / (shares > 0).sum(axis=1))
+    crowding = shares.max(axis=1)
+    lossless = crowding.min() == 1
+    baseline = plain[:, crowding.argmin()] if lossless else np.median(plain, axis=1)
+    columns = {
+        "est": np.min([row_variances(row, length) for row in counters.swapaxes(0, 1)], axis=0),
+        "lossless": np.full(len(counters), lossless),
+        "baseline": baseline,
+        "gaps": as_lists(np.hstack([plain, levelled]) - baseline[:, None]),
+    }
+    return pa.record_batch(columns).to_struct_array()

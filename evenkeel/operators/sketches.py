@@ -1,16 +1,13 @@
 """Building, merging and inspecting the Count-Min sketches of a vector table."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions import sketches
 from evenkeel.functions.columns import WIDE, choose, records
 from evenkeel.functions.vectors import as_text
-from evenkeel.kernels.arrays import as_lists, as_matrix
 from evenkeel.kernels.count_min import CountMin
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.joins import Lookup
@@ -45,53 +42,32 @@ def sketch_merge(requests: DataFrame, sketched: DataFrame) -> DataFrame:
 def sketch_rollup(sketched: DataFrame, pools: DataFrame) -> DataFrame:
     """Estimate the variance of the combined load of every pool, every site and the whole store.
 
-    Sketches are first added up within each batch of rows. What remains is merged counter by
-    counter, so even the group of all vectors is spread over many tasks.
+    Sketches are merged counter by counter, first into pools and those into the larger groups, so
+    even the group of all vectors is spread over many tasks.
     """
-    counted = sketched.select("pool_id", "vec_length", F.lit(1).alias("vectors"), "sketch")
+    sites = Lookup(pools.select("pool_id", "site"), ["pool_id"])
     names = {"pool": F.col("pool_id").cast("string"), "site": F.col("site"), "all": "all"}
     scopes = records({"scope": scope, "name": name} for scope, name in names.items())
-    group = ["scope", "name", "vec_length"]
-    scoped = (
-        Lookup(pools.select("pool_id", "site"), ["pool_id"])
-        .join(_merge_within_batches(counted, ["pool_id", "vec_length"]), "left")
-        .select(F.inline(scopes), "vec_length", "vectors", "sketch")
-        .where(F.isnotnull("name"))
+    group, counter = ["scope", "name", "vec_length"], F.col("counter").cast(WIDE)
+    pool_cells = (
+        sketched.select("pool_id", "vec_length", F.posexplode_outer("sketch").alias("r", "row"))
+        .select("pool_id", "vec_length", "r", F.posexplode("row").alias("bucket", "counter"))
+        .groupBy("pool_id", "vec_length", "r", "bucket")
+        .agg(F.count("*").alias("vectors"), F.sum("counter").alias("counter"))
     )
-    cells = (
-        _merge_within_batches(scoped, group)
-        .select(*group, "vectors", F.posexplode("sketch").alias("r", "row"))
-        .select(*group, "vectors", "r", F.posexplode("row").alias("bucket", "counter"))
+    rows = (
+        sites.join(pool_cells, "left")
+        .select("*", F.inline(scopes))
+        .where(F.isnotnull("name"))
         .groupBy(*group, "r", "bucket")
         .agg(F.sum("vectors").alias("vectors"), F.sum("counter").alias("counter"))
-    )
-    rows = cells.groupBy(*group, "vectors", "r").agg(
-        F.sum(cells.counter.cast(WIDE) * cells.counter).alias("squares"),
-        F.sum(cells.counter.cast(WIDE)).alias("total"),
+        .groupBy(*group, "vectors", "r")
+        .agg(F.sum(counter * counter).alias("squares"), F.sum(counter).alias("total"))
     )
     estimate = sketches.variance_from_moments(F.min("squares"), F.min("total"), rows.vec_length)
     return rows.groupBy(*group, "vectors").agg(estimate.alias("est"))
 
 
-def _merge_within_batches(sketched: DataFrame, keys: list[str]) -> DataFrame:
-    """Add up ``vectors`` and ``sketch`` over the rows of one Arrow batch that share the keys."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by([(key, "ascending") for key in keys])
-            values = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
-            changes = np.logical_or.reduce([column[1:] != column[:-1] for column in values])
-            starts = np.flatnonzero(np.append(True, changes))
-            rows = as_matrix(batch["sketch"].flatten())
-            counters = np.add.reduceat(rows.reshape(len(batch), -1, rows.shape[1]), starts)
-            vectors = np.add.reduceat(batch["vectors"].to_numpy(), starts)
-            columns = [*batch.select(keys).take(starts).columns, vectors, as_lists(counters)]
-            yield pa.record_batch(columns, names=batch.column_names)
-
-    ordered = sketched.select(*keys, F.col("vectors").cast("bigint"), "sketch")
-    return ordered.mapInArrow(merge, ordered.schema.simpleString())
-
-
 def _figures(vectors: DataFrame, shapes: Sequence[CountMin]) -> DataFrame:
     """One row per usable vector and shape, with the fields of `sketches.sketch_figures`."""
     usable = usable_vectors(vectors)

@@ -112,7 +112,7 @@ def sketch_peak_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return over_all_cores(inputs.store(spark, data_dir), "vec_id")
+    return over_all_cores(inputs.store(spark, data_dir), "pool_id")
 
 
 def _sketched(spark: SparkSession, data_dir: str) -> DataFrame:

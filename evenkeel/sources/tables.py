@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def over_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan of few splits out by a unique key, ahead of heavy work on each row."""
+    """Deal a scan that is too small to keep the cores busy out by a key, ahead of heavy work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.session import default_settings
+
 # Structured Streaming would otherwise skip a file that is a week older than the newest one.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
@@ -35,7 +37,19 @@ def scan_vectors_text(spark: SparkSession, path: str, partitions: int | None = N
 
 def scan_vector_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read all files of a folder into ``file_name`` and ``raw_line``."""
-    return _named_lines(spark.read.text(folder, recursiveFileLookup=True))
+    return _named_lines(scan_text_below(spark, folder))
+
+
+def scan_text_below(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the text of all files anywhere below a folder."""
+    with default_settings(spark, listing_settings(spark)):
+        return spark.read.text(folder, recursiveFileLookup=True)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which Spark lists many paths with a task per core, not one per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
 
 
 def watch_vector_folder(
@@ -64,22 +78,25 @@ def write_subfolders(lines: DataFrame, folder: str, by: str) -> None:
     lines.select(by, "raw_line").hint("rebalance", by).write.partitionBy(by).text(folder)
 
 
-def write_plain_files(lines: DataFrame, mounted_folder: str) -> None:
-    """Write ``raw_line`` as one plain file per ``file_name``, in a folder that all machines mount.
+def write_plain_files(lines: DataFrame, mounted_folder: str, by: str, pattern: str) -> None:
+    """Write ``raw_line`` as one file for each value of ``by``, in a folder that all machines mount.
 
-    One task streams each file under a hidden name and then renames it, so a retry does no harm.
+    ``pattern`` turns the value into the file's relative path. One task streams each file under a
+    hidden name and then renames it, so a retry does no harm.
     """
 
     def write_file(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draft = Path(mounted_folder, f".{uuid.uuid4().hex}")
-        draft.parent.mkdir(parents=True, exist_ok=True)
+        target = Path(mounted_folder, pattern.format(key[0].as_py()))
+        target.parent.mkdir(parents=True, exist_ok=True)
+        draft = target.with_name(f".{uuid.uuid4().hex}")
         with draft.open("w", encoding="utf-8") as file:
             for batch in batches:
                 file.writelines(f"{line or ''}\n" for line in batch["raw_line"].to_pylist())
-        draft.rename(draft.with_name(key[0].as_py()))
+        draft.rename(target)
         yield pa.record_batch({"written": [True]})
 
-    files = lines.select("file_name", "raw_line").groupBy("file_name")
+    Path(mounted_folder).mkdir(parents=True, exist_ok=True)
+    files = lines.select(by, "raw_line").groupBy(by)
     files.applyInArrow(write_file, "written boolean").write.format("noop").mode("append").save()
 
 

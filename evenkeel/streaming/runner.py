@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.session import default_settings
 from evenkeel.sources.journal import Batch, Journal
+from evenkeel.sources.vector_files import listing_settings
 
 # The values seen only ever grow, so they belong on disk and not on the executors' heap.
 _STATE_ON_DISK = {
@@ -64,5 +65,7 @@ class StreamJob:
 
     def run(self, journal: Journal) -> Journal:
         """Process all the input that is there, and return the journal."""
-        self.start(journal).awaitTermination()
+        spark = self.source.sparkSession
+        with default_settings(spark, listing_settings(spark)):
+            self.start(journal).awaitTermination()
         return journal
