@@ -24,10 +24,12 @@ _MIN_BLOCKS = 4
 class Cohorts:
     """The usable vectors of a table, grouped by ``keys`` and by length.
 
-    ``vectors`` has the keys, ``id`` and ``vec``. Further columns travel along. Ids may repeat if
-    such a column tells their rows apart; rows with the same id never share a combination.
+    ``vectors`` has ``vec`` and, never null, the keys and ``id``. Further columns travel along. Ids
+    may repeat if such a column tells their rows apart; rows with the same id never share a
+    combination. The table is read more than once, so it must give the same rows each time.
 
     A cohort of up to ``block_size`` vectors is one tile. A larger one is *crowded*, and is split.
+    A task holds three blocks, so lower the size for vectors of 100,000 elements and more.
     """
 
     def __init__(

@@ -60,20 +60,18 @@ def match_components(matches: DataFrame, max_local_rows: int = MAX_LOCAL_ROWS) -
 
     ``members`` and ``matches`` count the component's ids and triples.
     """
-    matches = materialize(matches.select(TRIPLE_IDS))
-    links = matches.select(F.col("x_id").alias("a"), F.explode(F.array("y_id", "z_id")).alias("b"))
-    ids = (
-        matches.select(F.posexplode(F.array(*TRIPLE_IDS)).alias("place", "id"))
-        .groupBy("id")
-        .agg(F.count_if(F.col("place") == 0).alias("leads"))
-    )
-    rooted = materialize(_with_roots(ids, links, max_local_rows))
+    ends = matches.select(F.col("x_id").alias("a"), F.explode(F.array("y_id", "z_id")).alias("b"))
+    links = materialize(ends.groupBy("a", "b").count())
+    ids = links.select(F.explode(F.array("a", "b")).alias("id"), "count").groupBy("id")
+    ids = ids.agg(F.sum("count").alias("ends"))
+    rooted = materialize(_with_roots(ids, links.select("a", "b"), max_local_rows))
+    # Every triple is two links, and so four ends.
     components = rooted.groupBy("root").agg(
         F.min("id").alias("component"),
         F.count("*").alias("members"),
-        F.sum("leads").alias("matches"),
+        F.expr("sum(ends) div 4").alias("matches"),
     )
-    return Lookup(components, ["root"]).join(rooted).drop("root", "leads")
+    return Lookup(components, ["root"]).join(rooted).drop("root", "ends")
 
 
 def _with_roots(ids: DataFrame, links: DataFrame, max_local_rows: int) -> DataFrame:

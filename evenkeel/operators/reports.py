@@ -11,7 +11,8 @@ from evenkeel.functions.columns import WIDE, choose, records
 from evenkeel.kernels.tile import Combinations, Rows
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.ordering import running_totals, top_k
-from evenkeel.operators.search import TRIPLE_IDS
+from evenkeel.operators.search import TRIPLE_IDS, listing
+from evenkeel.sources.folders import materialize
 from evenkeel.thresholds import Threshold, above, at_most, below, tightest_first
 
 
@@ -130,3 +131,27 @@ def preview_matches(
 ) -> DataFrame:
     """The first ``k`` matches of each group by id, numbered by ``slot``: the same on every run."""
     return top_k(matches, keys, [*TRIPLE_IDS, score], k, rank="slot")
+
+
+def preview_search(cohorts: Cohorts, taus: Sequence[int], k: int = 10) -> DataFrame:
+    """`preview_matches` for each group and inclusive ``tau``, with the number of all matches ``n``.
+
+    Matches are counted and cut to ``k`` inside their tile, so they are never all listed.
+    """
+    listed, schema = listing(cohorts.members, 3)
+
+    def first_matches(matches: Combinations) -> Rows:
+        matches = matches.sorted_by(np.zeros(len(matches)))
+        variances = matches.score()
+        passing = [np.flatnonzero(variances <= tau) for tau in taus]
+        shown = [min(len(rows), k) for rows in passing]
+        # Only the first row of each tau carries the count, so that the counts add up.
+        counts = [len(rows) * (place == 0) for rows in passing for place in range(len(rows[:k]))]
+        first = matches[np.concatenate([rows[:k] for rows in passing])]
+        return listed(first) | {"tau": np.repeat(taus, shown), "n": counts}
+
+    keys, schema = [*cohorts.keys, "tau"], f"{schema}, tau int, n bigint"
+    partial = materialize(cohorts.scan_flat(max(taus), first_matches, schema))
+    totals = partial.groupBy(keys).agg(F.sum("n").alias("n"))
+    preview = preview_matches(partial.drop("n"), keys, k).join(totals.hint("merge"), keys)
+    return preview.select(*keys, "slot", "n", *TRIPLE_IDS, "var")

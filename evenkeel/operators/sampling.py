@@ -59,7 +59,7 @@ def sample_variances(cohorts: Cohorts, draws: int = DRAWS, seed: int = 0) -> Dat
             places = (2 * np.arange(kept) + 1) * len(variances) // (2 * kept)
             yield {"var": np.sort(variances)[places], "weight": triples / kept}
 
-    tasks = int(cohorts.spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tiling.shuffle_partitions(cohorts.spark)
     tiles = tiling.whole_tiles(dealt, [*cohorts.cohort_keys, "sample"], 3, tasks)
     return tiles.map(draw, "size bigint, var double, weight double").drop("sample")
 

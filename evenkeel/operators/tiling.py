@@ -6,12 +6,12 @@ that need them by one ordinary shuffle; the combinations themselves are never sh
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +27,9 @@ _MAX_BLOCK_ELEMENTS = 8_000_000
 _ROW_OVERHEAD = 16
 _VECTORS_PER_TASK = 5_000
 _MAX_TASKS = 100_000
+# A crowded group may lie in few input splits. Beyond this many copies of each vector, it is first
+# dealt out by block, so that many tasks share the copying.
+_MANY_COPIES = 16
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,11 @@ def tasks_for(spark: SparkSession, vectors: int) -> int:
     return cores * math.ceil(vectors / (cores * _VECTORS_PER_TASK))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session wants for data whose size is not known."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def wide_blocks_sql(spark: SparkSession, size: str, block_size: int = BLOCK_SIZE) -> str:
     """SQL for the number of blocks to deal ``size`` vectors into for a matrix product.
 
@@ -96,16 +104,18 @@ def block_tiles(members: DataFrame, layout: Lookup, arity: int) -> Tiles:
 
     ``layout`` gives each group's ``block_count``.
     """
-    tiles = _MAX_TASKS
-    if layout.rows is not None:
-        tiles = sum(math.comb(row["block_count"] + arity - 1, arity) for row in layout.rows)
-    rows = layout.join(members).withColumn("block", _block_of(row_hash(members), "block_count"))
+    blocks = _total(layout, lambda row: row.block_count)
+    tiles = _total(layout, lambda row: math.comb(row.block_count + arity - 1, arity))
+    block = F.pmod(row_hash(members), "block_count").cast("int")
+    rows = layout.join(members).withColumn("block", block)
+    if arity * tiles > _MANY_COPIES * blocks:
+        rows = rows.repartition(min(blocks, _MAX_TASKS), *layout.key, "block")
     others, lowest = [f"other_{index}" for index in range(1, arity)], F.lit(0)
     for other in others:
         rows = rows.withColumn(other, F.explode(F.sequence(lowest, F.col("block_count") - 1)))
         lowest = F.col(other)
-    blocks = F.sort_array(F.array("block", *others))
-    rows = rows.select(*members.columns, "block", blocks.alias("blocks"))
+    in_tile = F.sort_array(F.array("block", *others))
+    rows = rows.select(*members.columns, "block", in_tile.alias("blocks"))
     return Tiles(rows.withColumn("tile", _tile_number(arity)), layout.key, tiles)
 
 
@@ -131,24 +141,24 @@ def grid_tiles(
         F.expr(wide_blocks_sql(spark, "count_if(block = 1)", block_size)).alias("width"),
     )
     layout = Lookup(sizes.where("height > 1 OR width > 1"), keys)
-    tiles = _MAX_TASKS
-    if layout.rows is not None:
-        tiles = sum(row["height"] * row["width"] for row in layout.rows)
-    tile = F.when(F.col("block") == 0, F.expr("pmod(hash, height) * width + other")).otherwise(
-        F.expr("bigint(other) * width + pmod(hash, width)")
-    )
+    blocks = _total(layout, lambda row: row.height + row.width)
+    tiles = _total(layout, lambda row: row.height * row.width)
+    rows = layout.join(rows, "left").fillna(1, ["height", "width"])
+    rows = rows.withColumn("own", F.expr("pmod(hash, if(block = 0, height, width))"))
+    if 2 * tiles > _MANY_COPIES * blocks:
+        rows = rows.repartition(shuffle_partitions(spark), *keys, "block", "own")
+    tile = F.expr("if(block = 0, own * width + other, bigint(other) * width + own)")
     rows = (
-        layout.join(rows, "left")
-        .fillna(1, ["height", "width"])
-        .withColumn("other", F.expr("explode(sequence(0, if(block = 0, width, height) - 1))"))
-        .withColumns({"tile": tile, "blocks": F.array(F.lit(0), F.lit(1))})
-        .drop("hash", "height", "width", "other")
+        rows.withColumn("other", F.expr("explode(sequence(0, if(block = 0, width, height) - 1))"))
+        .withColumns({"tile": tile, "blocks": F.expr("array(0, 1)")})
+        .drop("hash", "height", "width", "own", "other")
     )
-    return Tiles(rows, keys, max(tiles, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return Tiles(rows, keys, max(tiles, shuffle_partitions(spark)))
 
 
-def _block_of(hashed: Column, block_count: str) -> Column:
-    return F.pmod(hashed, F.col(block_count)).cast("int")
+def _total(layout: Lookup, count: Callable[[Row], int]) -> int:
+    """Add up a count of tasks over the groups of a layout."""
+    return _MAX_TASKS if layout.rows is None else sum(map(count, layout.rows))
 
 
 def _tile_number(arity: int) -> Column:

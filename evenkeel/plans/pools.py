@@ -9,9 +9,8 @@ from evenkeel.operators.assignment import assign_triples
 from evenkeel.operators.changes import match_changes
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.growth import grow_groups
-from evenkeel.operators.search import TRIPLE_IDS
 from evenkeel.plans import inputs
-from evenkeel.sources.folders import materialize, scratch_folder
+from evenkeel.sources.folders import scratch_folder
 from evenkeel.sources.tables import read_table
 from evenkeel.thresholds import CALM, FLAT, FLAT_TAU, VOLATILE, loosest
 
@@ -56,11 +55,7 @@ def exact_search_above(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's first ten matches by id at every threshold, with their total."""
-    matches = materialize(search.flat_triples(inputs.pools(spark, data_dir), FLAT_TAU))
-    passing, keys = reports.per_threshold(matches, FLAT), ["pool_id", "tau"]
-    counts = passing.groupBy(keys).agg(F.count("*").alias("n"))
-    preview = reports.preview_matches(passing, keys).join(counts.hint("merge"), keys)
-    return preview.select(*keys, "slot", "n", *TRIPLE_IDS, "var")
+    return reports.preview_search(inputs.pools(spark, data_dir), [bound.tau for bound in FLAT])
 
 
 def most_volatile_triples(spark: SparkSession, data_dir: str) -> DataFrame:

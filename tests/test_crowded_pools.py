@@ -27,6 +27,7 @@ OVER_COHORTS = {
     search.ordered_pairs: ([], pools_sql.ORDERED_PAIR_SCORES),
     search.most_volatile_triples: ([10], pools_sql.MOST_VOLATILE_TRIPLES),
     reports.threshold_sweep: ([FLAT + CALM + VOLATILE], pools_sql.THRESHOLD_SWEEP),
+    reports.preview_search: ([[bound.tau for bound in FLAT]], pools_sql.PREVIEW_MATCHES),
     partners.best_partners: ([], pools_sql.BEST_PARTNERS),
     partners.match_counts_per_vector: ([410], pools_sql.MATCH_COUNTS_PER_VECTOR),
     distribution.variance_histogram: ([], pools_sql.TRIPLE_VARIANCE_HISTOGRAM),
