@@ -66,7 +66,8 @@ def export_store(store: DataFrame, journal: Journal) -> str:
     judged = store.withColumn("status", status)
     lines = judged.where(F.isnull("status")).withColumn("raw_line", as_line(F.col("vec_id")))
     with journal.batch() as batch:
-        sizes, folder = store.groupBy("pool_id").count(), batch.folder / _EXPORTED
+        sizes = store.groupBy("pool_id").count()
+        folder = batch.folder / _EXPORTED
         run_together(
             store.sparkSession,
             lambda: _write_files(lines, folder, sizes, F.lit(True), "pool_id={}/vectors.txt"),

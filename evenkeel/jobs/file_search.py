@@ -116,9 +116,11 @@ def exact_search(
         lambda: (output / "rejected").write(files.rejected),
     )
     if per_tau:
-        lists, listed = [*files.keys, "tau"], reports.per_threshold(matches, thresholds)
+        lists = [*files.keys, "tau"]
+        listed = reports.per_threshold(matches, thresholds)
     else:
-        lists, listed = files.keys, matches.withColumn("tau", reports.tightest_tau(thresholds))
+        lists = files.keys
+        listed = matches.withColumn("tau", reports.tightest_tau(thresholds))
     counts, numbered = run_together(
         output.spark,
         lambda: (output / "counts").write(reports.match_counts(matches, files.names, thresholds)),

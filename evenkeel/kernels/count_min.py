@@ -48,7 +48,8 @@ STANDARD_HASHES = (
 
 def independent_hashes(count: int, seed: int = 0) -> tuple[Hash, ...]:
     """Draw hashes from a pairwise independent family, which the error guarantee needs."""
-    prime, draw = 2**31 - 1, random.Random(seed).randrange
+    prime = 2**31 - 1
+    draw = random.Random(seed).randrange
     return tuple(Hash(draw(1, prime), draw(prime), prime, wraps=False) for _ in range(count))
 
 
@@ -103,7 +104,8 @@ class CountMin:
 
         A wide sketch is mostly such counters, so this never outgrows the vectors.
         """
-        matrices, vectors = [], vectors.astype(np.int64, copy=False)
+        matrices = []
+        vectors = vectors.astype(np.int64, copy=False)
         for row in self.rows:
             buckets = row.buckets(vectors.shape[1], self.width)
             used, places = np.unique(buckets, return_inverse=True)
@@ -121,7 +123,8 @@ class CountMin:
         The estimate is the least sum of squared counters of any row, divided by the vector's
         length, less the squared mean. It is never too low unless elements are negative.
         """
-        length, rows = vectors.shape[1], self.used_counters(vectors)
+        length = vectors.shape[1]
+        rows = self.used_counters(vectors)
         return Covariances([scaled_covariances(row, length) for row in rows], length**2)
 
 

@@ -48,7 +48,8 @@ def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """``left @ right.T``. Input too large for doubles is split into high and low digits."""
     left_doubles = left.astype(np.float64)
     right_doubles = left_doubles if right is left else right.astype(np.float64)
-    left_norm, right_norm = _longest_row(left_doubles), _longest_row(right_doubles)
+    left_norm = _longest_row(left_doubles)
+    right_norm = _longest_row(right_doubles)
     if left_norm * right_norm < _EXACT_IN_DOUBLE:
         return (left_doubles @ right_doubles.T).astype(np.int64)
     if left_norm < right_norm:

@@ -25,7 +25,8 @@ Measure = Callable[[np.ndarray], Covariances]
 
 def scaled_covariances(rows: np.ndarray, length: int) -> np.ndarray:
     """``length**2`` times the covariances of vectors, from their elements or their counters."""
-    products, totals = exact.inner_products(rows, rows), exact.totals(rows)
+    products = exact.inner_products(rows, rows)
+    totals = exact.totals(rows)
     return exact.times(products, length) - exact.times(totals[:, None], totals)
 
 
@@ -49,11 +50,13 @@ def coarse_variance(run: int) -> Measure:
     """The variance once every element is replaced by the mean of its run of positions."""
 
     def measure(vectors: np.ndarray) -> Covariances:
-        centred, length = exact.centre(vectors), vectors.shape[1]
+        centred = exact.centre(vectors)
+        length = vectors.shape[1]
         starts = np.arange(0, length, run)
         sizes = np.diff(starts, append=length)
         common = int(np.lcm.reduce(sizes))
-        sums, totals = np.add.reduceat(centred, starts, axis=1), exact.totals(centred)
+        sums = np.add.reduceat(centred, starts, axis=1)
+        totals = exact.totals(centred)
         products = exact.inner_products(sums * (common // sizes), sums)
         matrix = exact.times(products, length) - exact.times(totals[:, None], totals * common)
         return Covariances([matrix], common * length**2)
@@ -63,7 +66,8 @@ def coarse_variance(run: int) -> Measure:
 
 def pair_variances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact variance of ``left[i] + right[j]``, for every ``i`` and ``j``."""
-    left, right, length = exact.centre(left), exact.centre(right), left.shape[1]
+    length = left.shape[1]
+    left, right = exact.centre(left), exact.centre(right)
     totals = exact.totals(left)[:, None] + exact.totals(right)
     numerators = (
         exact.times(exact.square_sums(left), length)[:, None]
@@ -79,7 +83,8 @@ def row_variances(vectors: np.ndarray, length: int | None = None) -> np.ndarray:
 
     For rows of sketch counters, ``length`` is that of the vectors and the result is the estimate.
     """
-    length, totals = length or vectors.shape[1], exact.totals(vectors)
+    length = length or vectors.shape[1]
+    totals = exact.totals(vectors)
     numerators = exact.times(exact.square_sums(vectors), length) - exact.times(totals, totals)
     return exact.divide(numerators, length**2)
 

@@ -45,6 +45,7 @@ def _screen(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Chunks of row pairs that include all with ``var + var + cross * cov <= limit``."""
     probes = _lift(vectors)
+    # (cross * u, 1, v) times (u, v, 1) gives the whole bound in one product.
     probes = np.hstack([cross * probes[:, :-2], probes[:, [-1, -2]]])
     for start in range(0, len(lifted), _SIDE):
         bounds = probes @ lifted[start : start + _SIDE].T
@@ -100,12 +101,14 @@ def closed_triples(tile: Tile, tau: float) -> Iterator[Combinations]:
     A triple may hold several light pairs. Only its lightest reports it, so it appears once.
     """
     tile = Tile(tile.rows.sort_by([(name, "ascending") for name in ("block", "pack", "place")]))
-    partners, thirds = tile.rows["partners"], tile.spans[1]
+    partners = tile.rows["partners"]
+    thirds = tile.spans[1]
     first = partners.value_parent_indices().to_numpy()
     second = first + partners.flatten().to_numpy()
     lifted = _lift(tile.vectors[thirds])
     for start in range(0, len(first), _SIDE):
-        a, b = first[start : start + _SIDE], second[start : start + _SIDE]
+        a = first[start : start + _SIDE]
+        b = second[start : start + _SIDE]
         sums = tile.vectors[a].astype(np.int64) + tile.vectors[b]
         for rows, columns in _screen(sums, lifted, 2, tau):
             triples = tile.pick(a[rows], b[rows], columns + thirds.start).with_different_ids()
@@ -124,7 +127,8 @@ def flat_quadruples(tile: Tile, tau: int) -> Iterator[Combinations]:
     for index, span in enumerate(tile.spans):
         if span in tile.spans[:index] or span.start == span.stop:
             continue
-        to_fourth, step = weights[:, span], max(CHUNK // (span.stop - span.start), 1)
+        to_fourth = weights[:, span]
+        step = max(CHUNK // (span.stop - span.start), 1)
         for triples in tile.combinations(tile.spans[:index] + tile.spans[index + 1 :]):
             light = triples[2 * triples.over_pairs(weights) <= limit]
             for start in range(0, len(light), step):

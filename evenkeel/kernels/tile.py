@@ -175,9 +175,11 @@ class Combinations:
 
     def in_id_order(self) -> Combinations:
         """The same combinations, each with its members ordered by id."""
+        # With the rank in the high bits, sorting the numbers carries the rows along.
         tagged = [self.tile.ranks[rows] << 32 | rows for rows in self.members]
         for a, b in itertools.combinations(range(len(tagged)), 2):
-            low, high = np.minimum(tagged[a], tagged[b]), np.maximum(tagged[a], tagged[b])
+            low = np.minimum(tagged[a], tagged[b])
+            high = np.maximum(tagged[a], tagged[b])
             tagged[a], tagged[b] = low, high
         return Combinations(self.tile, [tag & 0xFFFFFFFF for tag in tagged])
 
@@ -216,6 +218,7 @@ def _ascending_choices(spans: Sequence[slice]) -> Iterator[list[np.ndarray]]:
     for prefixes in _ascending_choices(earlier):
         for start in range(0, len(prefixes[0]), step):
             part = [rows[start : start + step] for rows in prefixes]
+            # Each prefix goes on with every row of the span that lies after its own last one.
             counts = span.stop - np.maximum(part[-1] + 1, span.start)
             ends = np.cumsum(counts)
             last = np.arange(ends[-1]) - np.repeat(ends - span.stop, counts)

@@ -23,7 +23,8 @@ def forecast_next_week(vectors: DataFrame, half_life: float = 4 * WEEK) -> DataF
     """
 
     def forecast(matrix: np.ndarray) -> pa.Array:
-        length, rows = matrix.shape[1], np.arange(len(matrix))
+        length = matrix.shape[1]
+        rows = np.arange(len(matrix))
         known = length - min(WEEK, length // 4)
         periods = [period for period in (1, DAY, WEEK) if period <= known]
         trials = [_repeat_profile(matrix[:, :known], p, half_life, length - known) for p in periods]

@@ -26,7 +26,8 @@ def candidate_hashes(shape: CountMin, seed: int = 0) -> list[Hash]:
     An even load keeps the overestimate least. The candidates differ in which positions meet: a
     period of an odd number of half days pairs day with night, and mirrors and strides mix freely.
     """
-    width, draw = shape.width, random.Random(seed).randrange
+    width = shape.width
+    draw = random.Random(seed).randrange
     periods = [period for period in (width, width - (width - 12) % 24, width - 1) if period > 0]
     mirrors = [Hash(1, -pivot, width) for pivot in (width // 2, width)]
     strides = []
@@ -48,7 +49,8 @@ def tune_hashes(vectors: DataFrame, shape: CountMin, seed: int = 0) -> DataFrame
     rows_of_choice = np.array(choices).T
 
     def log_errors(matrix: np.ndarray) -> pa.Array:
-        length, matrix = matrix.shape[1], matrix.astype(np.int64)
+        length = matrix.shape[1]
+        matrix = matrix.astype(np.int64)
         rows = (fold(matrix, h.buckets(length, shape.width), shape.width) for h in candidates)
         estimates = np.column_stack([measures.row_variances(row, length) for row in rows])
         truth = measures.row_variances(exact.centre(matrix))
@@ -63,14 +65,16 @@ def tune_hashes(vectors: DataFrame, shape: CountMin, seed: int = 0) -> DataFrame
                 by_candidate = np.ascontiguousarray(errors[start : start + _VECTORS_AT_ONCE].T)
                 sums += np.abs(by_candidate[rows_of_choice].min(axis=0)).sum(axis=1)
         if count:
-            numbers, counts = np.arange(len(sums)), np.full(len(sums), count)
+            numbers = np.arange(len(sums))
+            counts = np.full(len(sums), count)
             yield pa.record_batch({"choice": numbers, "sum": sums, "count": counts})
 
     usable = vectors.where(is_usable()).select("vec")
     partial = usable.mapInArrow(add_up, "choice bigint, sum double, count bigint")
     means = partial.groupBy("choice").agg(F.sum("sum") / F.sum("count")).collect()
     errors = {choices[number]: mean for number, mean in sorted(means)}
-    best, default = min(errors, key=errors.get, default=()), tuple(range(shape.depth))
+    best = min(errors, key=errors.get, default=())
+    default = tuple(range(shape.depth))
     chosen = (candidates[number] for number in best)
     rows = [(r, h.a, h.b, h.p, errors[default], errors[best]) for r, h in enumerate(chosen)]
     schema = "r int, a int, b int, p int, default_error double, error double"

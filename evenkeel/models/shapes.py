@@ -98,7 +98,8 @@ def _recentre(
     points: np.ndarray, weights: np.ndarray, centres: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weighted mean and total weight of the points nearest to each centre that has any."""
-    nearest, sums = _distances(points, centres).argmin(axis=1), np.zeros_like(centres)
+    nearest = _distances(points, centres).argmin(axis=1)
+    sums = np.zeros_like(centres)
     np.add.at(sums, nearest, points * weights[:, None])
     totals = np.bincount(nearest, weights, len(centres))
     return sums[totals > 0] / totals[totals > 0, None], totals[totals > 0]
@@ -108,7 +109,8 @@ def _starting_centres(shapes: DataFrame, k: int, seed: int) -> np.ndarray:
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(seed)
         for batch in batches:
-            points, weights = as_matrix(batch["shape"]), batch["weight"].to_numpy()
+            points = as_matrix(batch["shape"])
+            weights = batch["weight"].to_numpy()
             spread = _spread_centres(points, weights, _POINTS_PER_BATCH, random)
             means, totals = _recentre(points, weights, spread)
             yield pa.record_batch({"shape": as_lists(means), "weight": totals})
@@ -162,7 +164,8 @@ def principal_shapes(shapes: DataFrame, components: int) -> DataFrame:
     if covariance.trace() < _NO_VARIANCE:
         return local_table(shapes.sparkSession, [], schema)
     values, vectors = np.linalg.eigh(covariance)
-    shares, rows = np.maximum(values, 0) / covariance.trace(), []
+    shares = np.maximum(values, 0) / covariance.trace()
+    rows = []
     for component in range(1, components + 1):
         loadings = vectors[:, -component] * np.sign(max(vectors[:, -component], key=abs))
         rows += [(component, pos, shares[-component], value) for pos, value in enumerate(loadings)]

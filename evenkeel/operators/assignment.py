@@ -46,7 +46,9 @@ def _by_variance(tile: Tile) -> np.ndarray:
 def _improve(tile: Tile, seats: np.ndarray) -> np.ndarray:
     """Exchange rows between seats until that no longer helps. Each three seats form a triple."""
     (covariances,), _ = tile.derive(measures.variance)
-    seats, grouped, group = seats.copy(), len(seats) // 3 * 3, np.arange(len(seats)) // 3
+    seats = seats.copy()
+    grouped = len(seats) // 3 * 3
+    group = np.arange(len(seats)) // 3
     while True:
         seated = covariances[np.ix_(seats, seats[:grouped])]
         with_group = np.repeat(seated[:, 0::3] + seated[:, 1::3] + seated[:, 2::3], 3, axis=1)
@@ -55,9 +57,11 @@ def _improve(tile: Tile, seats: np.ndarray) -> np.ndarray:
         cost[:, :grouped] = covariances.diagonal()[seats, None] + 2 * (with_group - seated)
         change = cost - cost.diagonal()
         change = np.where(group[:, None] == group, 0, change + change.T)
-        partners, gains = change.argmin(axis=1), -change.min(axis=1)
+        partners = change.argmin(axis=1)
+        gains = -change.min(axis=1)
         if not gains.any():
             return seats
+        # Exchanges between different groups do not affect each other, so many are made at once.
         touched = set()
         for a in sorted(np.flatnonzero(gains), key=gains.__getitem__, reverse=True):
             if touched.isdisjoint(groups := (a // 3, partners[a] // 3)):
@@ -67,7 +71,8 @@ def _improve(tile: Tile, seats: np.ndarray) -> np.ndarray:
 
 def _groups(tile: Tile, seats: np.ndarray) -> dict:
     """The result columns, in seat order."""
-    grouped, ids = len(seats) // 3 * 3, tile.rows["id"]
+    grouped = len(seats) // 3 * 3
+    ids = tile.rows["id"]
     triples = Combinations(tile, seats[:grouped].reshape(-1, 3).T)
     group = pa.array(np.arange(len(seats)) // 3, mask=np.arange(len(seats)) >= grouped)
     return {
@@ -83,7 +88,8 @@ def _assign_crowded(cohorts: Cohorts) -> DataFrame:
     In step ``t`` division ``d`` meets division ``t - d``, and a task improves the two together.
     Once as many steps as there are divisions pass without a change, all pairs have met in vain.
     """
-    keys, vec = cohorts.cohort_keys, schema_of(cohorts.members, ["vec"])
+    keys = cohorts.cohort_keys
+    vec = schema_of(cohorts.members, ["vec"])
     schema = f"{_ASSIGNED}, {vec}, block int, divisions int, settled_after int"
     members = cohorts.crowded.join(cohorts.members.select(*keys, "id", "vec"))
     divisions = F.ceil(F.col("size") / (_BLOCKS_PER_DIVISION * cohorts.block_size)).cast("int")
@@ -106,6 +112,7 @@ def _assign_crowded(cohorts: Cohorts) -> DataFrame:
 
 def _meet(tile: Tile) -> Iterator[Rows]:
     """Improve two divisions together. Leftovers move to the lower one, so that they find others."""
+    # Seat the existing triples first, then the vectors without one, whose null ids sort last.
     order = _by_variance(tile)
     before = order[pc.sort_indices(tile.rows["group_id"].take(order)).to_numpy()]
     seats = _improve(tile, before)

@@ -26,7 +26,8 @@ def disjoint_triples(matches: DataFrame, max_local_rows: int = MAX_LOCAL_ROWS) -
     elsewhere. A step takes all such triples at once and drops the ones that they block.
     """
     undecided = materialize(matches.groupBy(TRIPLE_IDS).agg(F.min("var").alias("var")))
-    member, taken = F.explode(F.array(*TRIPLE_IDS)).alias("id"), []
+    member = F.explode(F.array(*TRIPLE_IDS)).alias("id")
+    taken = []
     while not taken or undecided.count() > max_local_rows:
         favourites = (
             undecided.select(member, F.struct("var", *TRIPLE_IDS).alias("triple"))
@@ -85,7 +86,7 @@ def _with_roots(ids: DataFrame, links: DataFrame, max_local_rows: int) -> DataFr
         neighbours = links.union(links.select("b", "a"))
         merging = neighbours.where(~_heads("a", step) & _heads("b", step))
         targets = merging.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
-        moves = Lookup(materialize(targets), ["node"])
+        moves = Lookup(targets, ["node"])
         moved = _follow(_follow(links, "a", moves), "b", moves).where("a != b")
         links = materialize(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         rooted = _follow(rooted, "root", moves)

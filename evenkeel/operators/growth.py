@@ -44,24 +44,31 @@ def _additions(
 ) -> Iterator[tuple[int, float]]:
     """Add vectors, given in id order, to ``load``. Yields each one's row and the new variance.
 
-    Vectors that are not here would give a variance of ``others_from`` or more at the start. Its
-    root falls by no more than the standard deviation of what has been added, so this goes on only
-    while none of them can have become the best.
+    Any vector that is not here would have given a variance of at least ``others_from`` at the
+    start. As a standard deviation, that bound drops by no more than the one of all additions so
+    far. The growth stops as soon as such a vector could be the best.
     """
+    # All of these are numerators: ``current`` is the group's variance, ``drift`` the additions'.
     (covariances,), denominator = measures.variance(np.vstack([vectors, load]))
-    own, with_load = covariances.diagonal()[:-1], covariances[-1, :-1]
-    current, drift, with_added = covariances[-1, -1], 0, np.zeros_like(with_load)
+    own = covariances.diagonal()[:-1]
+    with_load = covariances[-1, :-1]
+    current = covariances[-1, -1]
+    drift = 0
+    with_added = np.zeros_like(with_load)
     free = np.arange(len(vectors))
     while len(free):
         numerators = current + own[free] + 2 * (with_load[free] + with_added[free])
         best = np.argmin(numerators)
-        row, score = free[best], exact.divide(numerators[[best]], denominator)[0]
+        row = free[best]
+        score = exact.divide(numerators[[best]], denominator)[0]
         reach = (math.sqrt(score) + math.sqrt(drift / denominator)) ** 2
         if score > tau or (drift and reach * (1 + 1e-9) >= others_from):
             return
         yield row, score
-        current, drift = numerators[best], drift + own[row] + 2 * with_added[row]
-        with_added, free = with_added + covariances[row, :-1], np.delete(free, best)
+        current = numerators[best]
+        drift += own[row] + 2 * with_added[row]
+        with_added = with_added + covariances[row, :-1]
+        free = np.delete(free, best)
 
 
 def _grow_whole(tile: Tile, tau: float) -> Iterator[Rows]:
@@ -82,7 +89,8 @@ def _grow_whole(tile: Tile, tau: float) -> Iterator[Rows]:
 
 def _grow_crowded(cohorts: Cohorts, tau: float, shortlist: int) -> DataFrame:
     """Grow in passes. Spark shortlists the best vectors, and a task adds all that it safely can."""
-    keys, tasks = cohorts.cohort_keys, cohorts.spark.sparkContext.defaultParallelism
+    keys = cohorts.cohort_keys
+    tasks = cohorts.spark.sparkContext.defaultParallelism
     members = materialize(cohorts.crowded_members().select(*keys, "id", "vec"))
     seeds = flattest_under(Cohorts(members, cohorts.keys, cohorts.block_size), tau, 1, keys)
     seed_id = F.explode(F.array(*TRIPLE_IDS)).alias("id")

@@ -71,7 +71,9 @@ class Directions(NamedTuple):
         """The directions of ``vec``, numbered from 1 and negative where it leans away."""
 
         def project(matrix: np.ndarray) -> pa.Array:
-            centred, random, found = exact.centre(matrix), np.random.default_rng(seed), []
+            centred = exact.centre(matrix)
+            random = np.random.default_rng(seed)
+            found = []
             units = (centred - centred.mean(axis=1, keepdims=True)).astype(np.float32)
             units /= np.maximum(np.linalg.norm(units, axis=1, keepdims=True), 1e-9)
             for start in range(0, self.count, _DIRECTIONS_AT_ONCE):
@@ -93,7 +95,8 @@ class Directions(NamedTuple):
 
 def _both_beyond(reach: float, correlation: float, step: float = 0.01) -> float:
     """The probability that two correlated standard normal variables both exceed ``reach``."""
-    normal, spread = NormalDist(), math.sqrt(1 - correlation**2)
+    normal = NormalDist()
+    spread = math.sqrt(1 - correlation**2)
     grid = np.arange(reach + step / 2, reach + 6, step)
     return step * sum(normal.pdf(x) * normal.cdf((correlation * x - reach) / spread) for x in grid)
 
@@ -112,19 +115,32 @@ def nearly_all_flat_triples(
     others = Cohorts(huge.join(cohorts.members, "anti"), cohorts.keys, cohorts.block_size)
     nearly_flat = variance() <= _NEARLY_FLAT * tau
     members = huge.join(cohorts.members, "semi").withColumn("flat", nearly_flat)
+    sums = _find_light_pairs(members, cohorts, tau, miss / 2)
+    triples = _find_thirds(sums, members, cohorts, tau, miss / 2)
+    return _in_id_order(triples, cohorts.keys).unionByName(flat_triples(others, tau, _LABELS))
+
 
-    directions = Directions.cheapest(cohorts.largest_group, _PAIR_OPPOSITION, miss / 2)
+def _find_light_pairs(members: DataFrame, cohorts: Cohorts, tau: float, miss: float) -> DataFrame:
+    """Nearly all light pairs, each once, with their sum as ``vec``."""
+    directions = Directions.cheapest(cohorts.largest_group, _PAIR_OPPOSITION, miss)
     leaning = materialize(members.withColumn("leanings", directions.leanings(seed=1)))
     tiles = _opposite_ends(leaning, leaning, cohorts, one_way=True)
-    pairs = tiles.map(lambda tile: _light_sums(tile, tau), f"{_PAIR_SCHEMA}, vec array<bigint>")
-    sums = pairs.dropDuplicates(["x_line", "y_line"]).withColumn("id", F.col("x_id"))
+    sums = tiles.map(lambda tile: _light_sums(tile, tau), f"{_PAIR_SCHEMA}, vec array<bigint>")
+    return sums.dropDuplicates([*cohorts.keys, "x_line", "y_line"])
+
 
-    directions = Directions.cheapest(cohorts.largest_group, _THIRD_OPPOSITION, miss / 2)
-    sides = [side.withColumn("leanings", directions.leanings(seed=2)) for side in (sums, members)]
-    tiles = _opposite_ends(*map(materialize, sides), cohorts, one_way=False)
+def _find_thirds(
+    sums: DataFrame, members: DataFrame, cohorts: Cohorts, tau: float, miss: float
+) -> DataFrame:
+    """Nearly all vectors that make a pair's sum flat, each possibly several times."""
+    directions = Directions.cheapest(cohorts.largest_group, _THIRD_OPPOSITION, miss)
+    left, right = (
+        materialize(side.withColumn("leanings", directions.leanings(seed=2)))
+        for side in (sums.withColumn("id", F.col("x_id")), members)
+    )
+    tiles = _opposite_ends(left, right, cohorts, one_way=False)
     schema = f"{_PAIR_SCHEMA}, z_line bigint, z_id string, var double"
-    triples = tiles.map(lambda tile: _thirds(tile, tau), schema).where("y_id != z_id")
-    return _in_id_order(triples, cohorts.keys).unionByName(flat_triples(others, tau, _LABELS))
+    return tiles.map(lambda tile: _thirds(tile, tau), schema).where("y_id != z_id")
 
 
 def _opposite_ends(left: DataFrame, right: DataFrame, cohorts: Cohorts, one_way: bool) -> Tiles:

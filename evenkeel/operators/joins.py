@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from evenkeel.sources.folders import materialize
 from evenkeel.sources.tables import local_table
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_HELD_ROWS = 1_000
+MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_FIELD = 16
+
 ROWS_PER_SALT = 10_000
 # Any key that is not among this many most frequent ones holds under 0.01% of the rows.
 MAX_SALTED_KEYS = 10_000
@@ -49,27 +53,38 @@ def salted_join(
 
 
 class Lookup:
-    """A narrow table with one row per key, measured once to decide how it is joined.
+    """A narrow table with one row per key, computed and measured once to decide how to join it.
 
-    Up to ``max_rows`` rows are held in ``rows`` and broadcast. Beyond that ``rows`` is None and
-    joins go through `salted_join`.
+    A tiny table is held in ``rows`` and becomes part of the plan. Any other is stored, and ``rows``
+    is None. It is broadcast if it has at most ``max_bytes``, and joined by `salted_join` if not.
     """
 
     def __init__(
-        self, table: DataFrame, key: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
+        self, table: DataFrame, key: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
     ) -> None:
-        head = table.take(max_rows + 1)
         self.key = list(key)
-        if len(head) <= max_rows:
-            self.rows, self.table = head, local_table(table.sparkSession, head, table.schema)
+        head = table.take(MAX_HELD_ROWS + 1)
+        if len(head) <= MAX_HELD_ROWS:
+            self.rows = head
+            self.table = local_table(table.sparkSession, head, table.schema)
+            self.is_broadcast = True
         else:
-            self.rows, self.table = None, table
+            self.rows = None
+            self.table = materialize(table)
+            self.is_broadcast = _size_in_bytes(self.table) <= max_bytes
 
     def __bool__(self) -> bool:
         return self.rows != []
 
     def join(self, many: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``many`` with the table. ``how`` is inner, left, semi or anti."""
-        if self.rows is None:
-            return salted_join(many, self.table, self.key, how)
-        return many.join(F.broadcast(self.table), self.key or None, how)
+        if self.is_broadcast:
+            return many.join(F.broadcast(self.table), self.key or None, how)
+        return salted_join(many, self.table, self.key, how)
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """What the rows of a table of scalars take up in memory."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    row_size = sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns)))
+    return table.agg(F.sum(row_size)).first()[0]

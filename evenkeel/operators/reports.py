@@ -102,7 +102,8 @@ def triple_count(cohorts: Cohorts) -> DataFrame:
 
     Combinations that would hold an id twice are taken off by inclusion and exclusion.
     """
-    copies, vectors = F.col("count"), F.col("vectors")
+    copies = F.col("count")
+    vectors = F.col("vectors")
     cohort = (
         cohorts.members.groupBy(*cohorts.cohort_keys, "id")
         .count()
@@ -150,7 +151,8 @@ def preview_search(cohorts: Cohorts, taus: Sequence[int], k: int = 10) -> DataFr
         first = matches[np.concatenate([rows[:k] for rows in passing])]
         return listed(first) | {"tau": np.repeat(taus, shown), "n": counts}
 
-    keys, schema = [*cohorts.keys, "tau"], f"{schema}, tau int, n bigint"
+    keys = [*cohorts.keys, "tau"]
+    schema = f"{schema}, tau int, n bigint"
     partial = materialize(cohorts.scan_flat(max(taus), first_matches, schema))
     totals = partial.groupBy(keys).agg(F.sum("n").alias("n"))
     preview = preview_matches(partial.drop("n"), keys, k).join(totals.hint("merge"), keys)

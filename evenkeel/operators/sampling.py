@@ -36,9 +36,8 @@ def sample_variances(cohorts: Cohorts, draws: int = DRAWS, seed: int = 0) -> Dat
 
     A weight is the number of triples that the row stands for. ``size`` is that of the cohort.
     """
-    layout = cohorts.sizes().where("size >= 3").withColumn(
-        "block_count", F.ceil(F.col("size") / _BLOCK_SIZE)
-    )
+    block_count = F.ceil(F.col("size") / _BLOCK_SIZE)
+    layout = cohorts.sizes().where("size >= 3").withColumn("block_count", block_count)
     deals = F.expr(f"if(block_count = 1, 1, ceil({_MIN_BLOCKS} / block_count))")
     block = F.pmod(F.xxhash64(row_hash(cohorts.members), "deal", F.lit(seed)), "block_count")
     dealt = (

@@ -29,7 +29,8 @@ def precision_recall(
         for shape in shapes:
             estimates = triples.score(shape.estimate)
             for threshold in thresholds:
-                found, true = threshold.passes(estimates), threshold.passes(variances)
+                found = threshold.passes(estimates)
+                true = threshold.passes(variances)
                 outcomes = {"tp": found & true, "fp": found & ~true, "fn": true & ~found}
                 counts = {name: np.count_nonzero(mask) for name, mask in outcomes.items()}
                 rows.append(cell(shape, threshold) | counts)
@@ -56,10 +57,12 @@ def error_profile(cohorts: Cohorts, shapes: Sequence[CountMin]) -> DataFrame:
         variances, denominator = triples.fractions()
         totals = sum(triples.each(triples.tile.derive(exact.totals)))
         scale = denominator // triples.tile.shared("vec_length")
-        allowance, rows = exact.times(exact.times(totals, totals), scale), []
+        allowance = exact.times(exact.times(totals, totals), scale)
+        rows = []
         for shape in shapes:
             excess = triples.fractions(shape.estimate)[0] - variances
-            errors, eps = np.abs(exact.divide(excess, denominator)), Fraction(str(shape.eps))
+            errors = np.abs(exact.divide(excess, denominator))
+            eps = Fraction(str(shape.eps))
             over = exact.times(excess, eps.denominator) > exact.times(allowance, eps.numerator)
             rows.append(
                 {

@@ -90,7 +90,8 @@ def sketch_pair_covariances(cohorts: Cohorts, shape: CountMin) -> DataFrame:
     """Estimate every pair's ``inner_product`` and covariance (``cov_est``) by sketch."""
 
     def estimate(pairs: Combinations) -> Rows:
-        tile, length = pairs.tile, pairs.tile.shared("vec_length")
+        tile = pairs.tile
+        length = pairs.tile.shared("vec_length")
         products = reduce(np.minimum, map(pairs.over_pairs, tile.derive(shape.inner_products)))
         totals = pairs.each(tile.derive(exact.totals))
         covariances = exact.divide(exact.times(products, length) - exact.times(*totals), length**2)
@@ -110,7 +111,8 @@ def filter_and_verify(cohorts: Cohorts, tau: int, shape: CountMin) -> DataFrame:
         estimates = triples.score(shape.estimate)
         signed = np.logical_or.reduce(triples.each(triples.tile.derive(_has_negatives)))
         suspect = (estimates > tau) | signed
-        triples, estimates = triples[suspect], estimates[suspect]
+        triples = triples[suspect]
+        estimates = estimates[suspect]
         if not triples:
             return []
         variances = triples.score()
@@ -135,7 +137,8 @@ def refine_adaptively(cohorts: Cohorts, tau: int, shapes: Sequence[CountMin]) ->
     def refine(triples: Combinations) -> Rows:
         steps = []
         for step, shape in enumerate(shapes, start=1):
-            entered, triples = len(triples), triples[triples.score(shape.estimate) > tau]
+            entered = len(triples)
+            triples = triples[triples.score(shape.estimate) > tau]
             steps.append({"step": step, "eps": shape.eps, "entered": entered, "kept": len(triples)})
             if not triples:
                 break

@@ -48,7 +48,8 @@ def sketch_rollup(sketched: DataFrame, pools: DataFrame) -> DataFrame:
     sites = Lookup(pools.select("pool_id", "site"), ["pool_id"])
     names = {"pool": F.col("pool_id").cast("string"), "site": F.col("site"), "all": "all"}
     scopes = records({"scope": scope, "name": name} for scope, name in names.items())
-    group, counter = ["scope", "name", "vec_length"], F.col("counter").cast(WIDE)
+    group = ["scope", "name", "vec_length"]
+    counter = F.col("counter").cast(WIDE)
     pool_cells = (
         sketched.select("pool_id", "vec_length", F.posexplode_outer("sketch").alias("r", "row"))
         .select("pool_id", "vec_length", "r", F.posexplode("row").alias("bucket", "counter"))
@@ -104,10 +105,13 @@ def sketch_sparsity(cohorts: Cohorts, shapes: Sequence[CountMin]) -> DataFrame:
         .groupBy(*cohort, "id")
         .agg(F.count("*").alias("copies"), F.sum("zeros").alias("zeros"))
     )
-    copies, zeros, pairs = F.col("copies"), F.col("zeros"), F.col("pairs")
+    copies = F.col("copies")
+    zeros = F.col("zeros")
+    pairs = F.col("pairs")
     ranked = running_totals(ids, cohort, ["id"], {"seen": copies, "twins": choose(copies, 2)})
     smaller_pairs = choose(F.col("seen") - copies, 2) - (F.col("twins") - choose(copies, 2))
-    candidates, zeros_of_last = F.sum(pairs * copies), F.sum(pairs * zeros).cast("double")
+    candidates = F.sum(pairs * copies)
+    zeros_of_last = F.sum(pairs * zeros).cast("double")
     return (
         ranked.withColumn("pairs", smaller_pairs)
         .groupBy(*cohorts.keys, "eps")

@@ -22,7 +22,8 @@ def window_stability(cohorts: Cohorts, tau: float, window: int) -> DataFrame:
 
     def inspect(matches: Combinations) -> Rows:
         vectors = matches.tile.vectors.astype(np.int64)
-        step, figures = max(ELEMENTS_AT_ONCE // vectors.shape[1], 1), []
+        step = max(ELEMENTS_AT_ONCE // vectors.shape[1], 1)
+        figures = []
         for start in range(0, len(matches), step):
             x, y, z = matches[start : start + step].each(vectors)
             variances = measures.window_variances(x + y + z, window)

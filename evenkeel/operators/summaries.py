@@ -30,7 +30,8 @@ def summarize(vectors: DataFrame, size: int = SUMMARY_SIZE, seed: int = 0) -> Da
         length = matrix.shape[1]
         random = np.random.default_rng([seed, length])
         runs = [random.permutation(size) for _ in range(0, length, size)]
-        buckets, signs = np.concatenate(runs)[:length], random.choice([-1, 1], (1, length))
+        buckets = np.concatenate(runs)[:length]
+        signs = random.choice([-1, 1], (1, length))
         centred = exact.centre(matrix)
         means = centred.mean(axis=1, keepdims=True)
         return as_lists(fold(centred * signs, buckets, size) - means * fold(signs, buckets, size))

@@ -6,12 +6,12 @@ that need them by one ordinary shuffle; the combinations themselves are never sh
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -104,13 +104,13 @@ def block_tiles(members: DataFrame, layout: Lookup, arity: int) -> Tiles:
 
     ``layout`` gives each group's ``block_count``.
     """
-    blocks = _total(layout, lambda row: row.block_count)
-    tiles = _total(layout, lambda row: math.comb(row.block_count + arity - 1, arity))
+    blocks, tiles = _totals(layout, "block_count", _multisets_sql("block_count", arity))
     block = F.pmod(row_hash(members), "block_count").cast("int")
     rows = layout.join(members).withColumn("block", block)
     if arity * tiles > _MANY_COPIES * blocks:
         rows = rows.repartition(min(blocks, _MAX_TASKS), *layout.key, "block")
-    others, lowest = [f"other_{index}" for index in range(1, arity)], F.lit(0)
+    others = [f"other_{index}" for index in range(1, arity)]
+    lowest = F.lit(0)
     for other in others:
         rows = rows.withColumn(other, F.explode(F.sequence(lowest, F.col("block_count") - 1)))
         lowest = F.col(other)
@@ -141,8 +141,7 @@ def grid_tiles(
         F.expr(wide_blocks_sql(spark, "count_if(block = 1)", block_size)).alias("width"),
     )
     layout = Lookup(sizes.where("height > 1 OR width > 1"), keys)
-    blocks = _total(layout, lambda row: row.height + row.width)
-    tiles = _total(layout, lambda row: row.height * row.width)
+    blocks, tiles = _totals(layout, "height + width", "bigint(height) * width")
     rows = layout.join(rows, "left").fillna(1, ["height", "width"])
     rows = rows.withColumn("own", F.expr("pmod(hash, if(block = 0, height, width))"))
     if 2 * tiles > _MANY_COPIES * blocks:
@@ -156,15 +155,20 @@ def grid_tiles(
     return Tiles(rows, keys, max(tiles, shuffle_partitions(spark)))
 
 
-def _total(layout: Lookup, count: Callable[[Row], int]) -> int:
-    """Add up a count of tasks over the groups of a layout."""
-    return _MAX_TASKS if layout.rows is None else sum(map(count, layout.rows))
+def _totals(layout: Lookup, *counts: str) -> list[int]:
+    """Add up SQL expressions over the groups of a layout. A tiny one needs no job for that."""
+    if layout.rows is None:
+        return list(layout.table.selectExpr(*(f"sum({count})" for count in counts)).first())
+    rows = layout.table.selectExpr(*counts).collect()
+    return [sum(row[index] for row in rows) for index in range(len(counts))]
+
+
+def _multisets_sql(kinds: str, size: int) -> str:
+    """SQL for the number of ways to pick ``size`` things of so many kinds, repeats allowed."""
+    rising = " * ".join(f"bigint({kinds} + {step})" for step in range(size))
+    return f"({rising}) div {math.factorial(size)}"
 
 
 def _tile_number(arity: int) -> Column:
     """Number the sorted ``blocks`` from 0 without gaps, in the combinatorial number system."""
-    terms = []
-    for index in range(arity):
-        rising = " * ".join(f"bigint(blocks[{index}] + {step})" for step in range(index + 1))
-        terms.append(f"({rising}) div {math.factorial(index + 1)}")
-    return F.expr(" + ".join(terms))
+    return F.expr(" + ".join(_multisets_sql(f"blocks[{i}]", i + 1) for i in range(arity)))

@@ -19,7 +19,8 @@ def check_files(lines: DataFrame) -> DataFrame:
     ``lines`` has ``file_name``, ``line_id`` and ``raw_line``. A file is accepted if no line is
     bad and all its vectors are equally long.
     """
-    reason, length = F.col("reason"), F.array_size("vec")
+    reason = F.col("reason")
+    length = F.array_size("vec")
     files = (
         parse_lines(lines)
         .groupBy("file_name")

@@ -86,13 +86,15 @@ def sketch_search_above(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sketch_search_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each small file's number of matches for every direction, accuracy and threshold."""
-    output, grid = scratch_folder(spark, "search-grid"), [SEARCH_BELOW, SEARCH_ABOVE]
+    output = scratch_folder(spark, "search-grid")
+    grid = [SEARCH_BELOW, SEARCH_ABOVE]
     return file_search.sketch_grid(_small_files(spark, data_dir), output, grid).drop("delta")
 
 
 def full_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five file searches and report their match counts."""
-    main_file, small_files = inputs.main_file(spark, data_dir), inputs.small_files(spark, data_dir)
+    main_file = inputs.main_file(spark, data_dir)
+    small_files = inputs.small_files(spark, data_dir)
     return run_all(spark, main_file, small_files, scratch_folder(spark, "full-run").path)
 
 

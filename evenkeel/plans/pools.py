@@ -31,7 +31,8 @@ def ordered_triple_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resumable_pool_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's matches at its own threshold, from a run that stops halfway and is resumed."""
-    store, pools = inputs.store(spark, data_dir), read_table(spark, data_dir, "pools")
+    store = inputs.store(spark, data_dir)
+    pools = read_table(spark, data_dir, "pools")
     journal = inputs.new_journal(spark, "pool-search")
     search_pools(store, pools, journal, slices=2, stop_after=1)
     return search_pools(store, pools, journal, slices=1)
@@ -70,7 +71,8 @@ def quadruple_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_pool_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The very flat triples that only mixing the pools of a site makes possible."""
-    store, pools = inputs.store(spark, data_dir), read_table(spark, data_dir, "pools")
+    store = inputs.store(spark, data_dir)
+    pools = read_table(spark, data_dir, "pools")
     return search.cross_pool_triples(store, pools, _TIGHT_TAU)
 
 

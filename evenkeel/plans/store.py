@@ -48,7 +48,8 @@ def apply_vector_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good, faulty, repeated and late increments of each arrival day."""
-    updates, output = read_table(spark, data_dir, "vector_updates"), scratch_folder(spark, "audit")
+    updates = read_table(spark, data_dir, "vector_updates")
+    output = scratch_folder(spark, "audit")
     return store_refresh.audit_updates(inputs.store(spark, data_dir), updates, output)
 
 

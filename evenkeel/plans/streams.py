@@ -22,8 +22,10 @@ _LINE_BATCHES = 3
 
 def stream_file_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each small file's match counts, as the files land in two deliveries with a stop between."""
-    lines, landing = read_table(spark, data_dir, "batch_lines"), scratch_folder(spark, "landing")
-    journal, early = inputs.new_journal(spark, "stream"), F.hash("file_name") < 0
+    lines = read_table(spark, data_dir, "batch_lines")
+    landing = scratch_folder(spark, "landing")
+    journal = inputs.new_journal(spark, "stream")
+    early = F.hash("file_name") < 0
     for delivery, files in [("early", lines.where(early)), ("late", lines.where(~early))]:
         with landing.publish(delivery) as draft:
             restore_files(files, draft / "files")
@@ -72,7 +74,8 @@ def stream_daily_pool_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_triple_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched triples that are estimated as volatile after all increments."""
-    requests, store = inputs.requests(spark, data_dir), inputs.store(spark, data_dir)
+    requests = inputs.requests(spark, data_dir)
+    store = inputs.store(spark, data_dir)
     job = monitors.watch_triples(_updates(spark, data_dir), requests, store, loosest(VOLATILE).tau)
     return _final(job, monitors.ALERTS)
 

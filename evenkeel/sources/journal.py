@@ -82,7 +82,8 @@ class Journal:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last committed batch."""
-        spark, paths = self.folder.spark, self.paths(table.name)
+        spark = self.folder.spark
+        paths = self.paths(table.name)
         if not paths:
             return local_table(spark, [], table.schema)
         if table.key and len(paths) > 1:

@@ -116,7 +116,8 @@ def _daily_figures(updates: DataFrame, earlier: DataFrame) -> DataFrame:
     def hourly(term: Callable[[int], Column]) -> Column:
         return F.array(*(F.zeroifnull(F.sum(term(hour))) for hour in _HOURS)).alias("hourly")
 
-    day, on_time = list(DAILY_FIGURES.key), ~feed.is_late()
+    day = list(DAILY_FIGURES.key)
+    on_time = ~feed.is_late()
     fresh = (
         updates.withColumn("hour", F.when(on_time, F.hour("event_at")))
         .groupBy(day)
@@ -174,7 +175,8 @@ def watch_triples(
         ids = [F.col("ids")[index].alias(name) for index, name in enumerate(TRIPLE_IDS)]
         affected = touched.join(by_member, "semi").select("request_id", "est_before", *ids)
         merged = sketch_merge(affected.distinct(), sketches).withColumn("est", estimate("sketch"))
-        estimates, alerting = materialize(merged.select(ALERTS.columns)), F.col("est") > tau
+        estimates = materialize(merged.select(ALERTS.columns))
+        alerting = F.col("est") > tau
         batch.merge(ALERTS, estimates.where(alerting), deletions=estimates.where(~alerting))
 
     return StreamJob(updates.select(feed.INCREMENT), process, prepare, unique="update_id")

@@ -1,8 +1,10 @@
 """Running a stream into a journal, so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,7 +56,7 @@ class StreamJob:
                 commit((draft / "input").write(rows), batch_id)
 
         if self.unique:
-            first_rows = self.source.dropDuplicates([self.unique])
+            first_rows = _thin_out(self.source, self.unique).dropDuplicates([self.unique])
             writer = first_rows.writeStream.foreachBatch(store_and_commit)
         else:
             writer = self.source.writeStream.foreachBatch(commit)
@@ -69,3 +71,14 @@ class StreamJob:
         with default_settings(spark, listing_settings(spark)):
             self.start(journal).awaitTermination()
         return journal
+
+
+def _thin_out(stream: DataFrame, column: str) -> DataFrame:
+    """Drop repeats within each run of rows, or a flood of copies would be shuffled to one task."""
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch[column], return_index=True)
+            yield batch.take(first)
+
+    return stream.mapInArrow(first_rows, stream.schema)

@@ -69,7 +69,8 @@ def search_growing_file(
             yield pairs[~tile.column("is_new")[other] | (tile.ranks[new] < tile.ranks[other])]
 
     def process(rows: DataFrame, batch: Batch) -> None:
-        old_lines, old_pairs = batch.journal.read(LINES), batch.journal.read(LIGHT_PAIRS)
+        old_lines = batch.journal.read(LINES)
+        old_pairs = batch.journal.read(LIGHT_PAIRS)
         vectors = parsing.valid_vectors(parsing.parse_lines(rows))
         new_lines = batch.append(LINES, vectors.withColumn("vec_length", F.size("vec")))
         all_lines = _flagged("is_new", new_lines, old_lines)

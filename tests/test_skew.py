@@ -6,10 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import choose
+from evenkeel.operators import joins, tiling
+from evenkeel.operators.cohorts import pool_cohorts
 from evenkeel.operators.joins import Lookup, salted_join
 from evenkeel.operators.ordering import running_totals, top_k
+from evenkeel.operators.search import flat_triples, ordered_triples
+from tests import brute_force
 from tests.compare import assert_rows
-from tests.samples import table
+from tests.samples import awkward_store, offsetting_vectors, table
 
 
 @pytest.fixture
@@ -28,13 +32,33 @@ def test_every_way_of_joining_gives_the_same_rows(facts, labels, how):
     expected = facts.join(labels, "key", how).collect()
     assert_rows(salted_join(facts, labels, ["key"], how, rows_per_salt=100), expected)
     assert_rows(Lookup(labels, ["key"]).join(facts, how), expected)
-    assert_rows(Lookup(labels, ["key"], max_rows=4).join(facts, how), expected)
 
 
-def test_a_lookup_is_only_held_within_its_bound(labels):
-    assert len(Lookup(labels, ["key"], max_rows=5).rows) == 5
-    assert Lookup(labels, ["key"], max_rows=4).rows is None
-    assert not Lookup(labels.where("key < 0"), ["key"])
+def test_a_lookup_is_only_held_or_broadcast_within_its_bounds(spark, facts):
+    many_labels = spark.range(1, 2000).selectExpr("id AS key", "repeat('x', 100) AS label")
+    lookups = [Lookup(many_labels, ["key"], max_bytes) for max_bytes in (300_000, 200_000)]
+    assert [(found.rows, found.is_broadcast) for found in lookups] == [(None, True), (None, False)]
+    for lookup in lookups:
+        assert_rows(lookup.join(facts), facts.join(many_labels, "key").collect())
+    assert len(Lookup(many_labels.where("key < 6"), ["key"]).rows) == 5
+    assert not Lookup(many_labels.where("key < 0"), ["key"])
+
+
+def test_searches_give_the_same_rows_when_no_lookup_may_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HELD_ROWS", 0)
+    monkeypatch.setattr(joins, "_size_in_bytes", lambda _: math.inf)
+    cohorts = pool_cohorts(table(spark, awkward_store(), "pool_vectors"), block_size=6)
+    assert_rows(flat_triples(cohorts, 410), brute_force.pool_matches(awkward_store(), 410))
+    assert_rows(ordered_triples(cohorts), brute_force.pool_matches(awkward_store(), math.inf))
+    assert not cohorts.crowded.is_broadcast
+
+
+def test_a_search_gives_the_same_rows_when_memory_forces_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "_MAX_BLOCK_ELEMENTS", 40)
+    monkeypatch.setattr(tiling, "_MAX_TASKS", 8)
+    store = [(f"v{n}", 1, vec) for n, vec in enumerate(offsetting_vectors(40, 8, seed=1))]
+    cohorts = pool_cohorts(table(spark, store, "pool_vectors"), block_size=6)
+    assert_rows(flat_triples(cohorts, 410), brute_force.pool_matches(store, 410))
 
 
 @pytest.fixture
