@@ -36,6 +36,25 @@ def sketch_of(vec: Column | str, shape: CountMin) -> Column:
     return count_min(vec)
 
 
+def rows_as_vectors(vec: Column | str, shape: CountMin) -> Column:
+    """Each row of a usable vector's sketch, as its used counters filled up with zeros.
+
+    The result is as long as the vector, so its plain variance is the row's estimate.
+    """
+
+    def padded_rows(matrix: np.ndarray) -> pa.Array:
+        padded = np.zeros((len(matrix), shape.depth, matrix.shape[1]), dtype=np.int64)
+        for r, counters in enumerate(shape.used_counters(matrix)):
+            padded[:, r, : counters.shape[1]] = counters
+        return as_lists(padded)
+
+    @F.arrow_udf("array<array<bigint>>")
+    def count_min_rows(vectors: pa.Array) -> pa.Array:
+        return per_length(vectors, padded_rows)
+
+    return count_min_rows(vec)
+
+
 def sketch_figures(vec: Column | str, shapes: Sequence[CountMin]) -> Column:
     """Describe a usable vector's sketches without laying out their mostly empty rows.
 

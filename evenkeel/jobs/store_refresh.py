@@ -12,41 +12,52 @@ from evenkeel.sources.journal import Journal, Table
 from evenkeel.sources.tables import SCHEMAS
 
 # Each vector's winning change. Deletes stay in the table, to outrank changes that arrive late.
-MERGED_STORE = Table("store", SCHEMAS["vector_changes"])
+MERGED_STORE = Table("store", SCHEMAS["vector_changes"], key=("vec_id",))
 
-REFRESHED = Table("vectors", "vec_id string, pool_id bigint, applied bigint, vec array<bigint>")
+REFRESHED = Table(
+    "vectors", "vec_id string, pool_id bigint, applied bigint, vec array<bigint>", key=("vec_id",)
+)
 SEEN_UPDATES = Table("seen_updates", "update_id bigint, vec_id string, pos int, amount int")
 
 
 def upsert_changes(store: DataFrame, changes: DataFrame, journal: Journal) -> DataFrame:
     """Merge a feed of changes into the journal's store, and return the vectors it then holds.
 
-    ``store`` is only read to start an empty journal. Pieces of a feed may come in any order and
-    any number of times.
+    The first call starts from ``store``; later ones write only the vectors that they name. Pieces
+    of a feed may come in any order and any number of times.
     """
-    current = journal.read(MERGED_STORE) if journal.batches() else as_changes(store)
+    named = changes.select("vec_id").distinct()
+    if journal.batches():
+        earlier = journal.read(MERGED_STORE).join(named, "vec_id", "semi")
+        rows = latest_changes(earlier.unionByName(changes))
+    else:
+        untouched = as_changes(store.join(named, "vec_id", "anti"))
+        rows = untouched.unionByName(latest_changes(changes))
     with journal.batch() as batch:
-        batch.replace(MERGED_STORE, latest_changes(current.unionByName(changes)))
+        batch.merge(MERGED_STORE, rows)
     return journal.read(MERGED_STORE).where(~F.col("is_delete")).drop("is_delete")
 
 
 def apply_updates(store: DataFrame, updates: DataFrame, journal: Journal) -> DataFrame:
     """Add the increments that the journal has not seen to its vectors, and return those.
 
-    ``store`` gives the usable vectors to start from. ``applied`` counts each one's increments.
+    The first call starts from the usable vectors of ``store``; later ones write only the vectors
+    that change. ``applied`` counts each vector's increments.
     """
-    usable = usable_vectors(store).withColumn("applied", F.lit(0))
-    current = journal.read(REFRESHED) if journal.batches() else usable
+    if journal.batches():
+        vectors, how = journal.read(REFRESHED), "inner"
+    else:
+        vectors, how = usable_vectors(store).withColumn("applied", F.lit(0)), "left"
     unseen = feed.distinct_updates(updates).join(journal.read(SEEN_UPDATES), "update_id", "anti")
     with journal.batch() as batch:
-        unseen, lengths = run_together(
+        recorded, lengths = run_together(
             store.sparkSession,
             lambda: batch.append(SEEN_UPDATES, unseen),
             lambda: feed.usable_lengths(store),
         )
-        increments = feed.increments_per_vector(feed.applicable_updates(unseen, lengths))
-        joined = current.join(increments.hint("merge"), "vec_id", "left")
-        batch.replace(REFRESHED, feed.add_increments(joined))
+        increments = feed.increments_per_vector(feed.applicable_updates(recorded, lengths))
+        joined = vectors.join(increments.hint("merge"), "vec_id", how)
+        batch.merge(REFRESHED, feed.add_increments(joined))
     return journal.read(REFRESHED)
 
 

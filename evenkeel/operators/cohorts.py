@@ -66,6 +66,16 @@ class Cohorts:
             return None
         return Lookup(self.sizes().where(F.col("size") > self.block_size), self.cohort_keys) or None
 
+    def split(self, size: int) -> tuple["Cohorts", DataFrame | None]:
+        """The cohorts of up to ``size`` vectors, and the members of the larger ones, if any."""
+        if self.largest_group <= size:
+            return self, None
+        larger = Lookup(self.sizes().where(F.col("size") > size), self.cohort_keys)
+        if not larger:
+            return self, None
+        others = Cohorts(larger.join(self.members, "anti"), self.keys, self.block_size)
+        return others, larger.join(self.members, "semi")
+
     def small_tiles(self, arity: int) -> Tiles:
         """One tile for each cohort that is not crowded."""
         members = self.crowded.join(self.members, "anti") if self.crowded else self.members

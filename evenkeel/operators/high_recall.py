@@ -26,7 +26,6 @@ from evenkeel.kernels import exact, screening
 from evenkeel.kernels.arrays import as_lists, per_length
 from evenkeel.kernels.tile import Rows, Tile
 from evenkeel.operators.cohorts import Cohorts
-from evenkeel.operators.joins import Lookup
 from evenkeel.operators.search import flat_triples
 from evenkeel.operators.tiling import Tiles, grid_tiles
 from evenkeel.sources.folders import materialize
@@ -109,15 +108,14 @@ def nearly_all_flat_triples(
     In a cohort of more than ``exact_up_to`` vectors, a triple is missed with a probability of at
     most ``miss``. Smaller cohorts are searched exactly, since that is faster.
     """
-    if cohorts.largest_group <= exact_up_to:
-        return flat_triples(cohorts, tau, _LABELS)
-    huge = Lookup(cohorts.sizes().where(F.col("size") > exact_up_to), cohorts.cohort_keys)
-    others = Cohorts(huge.join(cohorts.members, "anti"), cohorts.keys, cohorts.block_size)
-    nearly_flat = variance() <= _NEARLY_FLAT * tau
-    members = huge.join(cohorts.members, "semi").withColumn("flat", nearly_flat)
+    others, huge = cohorts.split(exact_up_to)
+    found_exactly = flat_triples(others, tau, _LABELS)
+    if huge is None:
+        return found_exactly
+    members = huge.withColumn("flat", variance() <= _NEARLY_FLAT * tau)
     sums = _find_light_pairs(members, cohorts, tau, miss / 2)
     triples = _find_thirds(sums, members, cohorts, tau, miss / 2)
-    return _in_id_order(triples, cohorts.keys).unionByName(flat_triples(others, tau, _LABELS))
+    return _in_id_order(triples, cohorts.keys).unionByName(found_exactly)
 
 
 def _find_light_pairs(members: DataFrame, cohorts: Cohorts, tau: float, miss: float) -> DataFrame:

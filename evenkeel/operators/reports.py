@@ -80,8 +80,9 @@ def threshold_sweep(
 ) -> DataFrame:
     """Count each group's triples (``candidates``) and those that pass each threshold (``n``).
 
-    Triples are scored once and counted inside their tile. ``groups`` names the groups to report
-    on, by default all that have a row in the vector table.
+    Triples are scored once and counted inside their tile. Under upper bounds alone, crowded
+    cohorts are pruned. ``groups`` names the groups to report on, by default all that have a row in
+    the vector table.
     """
     cells = [{"mode": threshold.mode, "tau": threshold.tau} for threshold in thresholds]
 
@@ -92,7 +93,14 @@ def threshold_sweep(
             for cell, threshold in zip(cells, thresholds)
         ]
 
-    partial = cohorts.scan(count, "mode string, tau int, candidates bigint, n bigint")
+    schema = "mode string, tau int, candidates bigint, n bigint"
+    if cohorts.crowded and all(threshold.mode != "above" for threshold in thresholds):
+        passing = cohorts.scan_flat(max(threshold.tau for threshold in thresholds), count, schema)
+        candidates = F.col("triples").cast("bigint").alias("candidates")
+        sizes = triple_count(cohorts).select(*cohorts.keys, candidates, F.inline(records(cells)))
+        partial = passing.drop("candidates").unionByName(sizes, allowMissingColumns=True)
+    else:
+        partial = cohorts.scan(count, schema)
     groups = cohorts.vectors.select(cohorts.keys) if groups is None else groups
     return add_up(partial, groups, cells, ["candidates", "n"])
 

@@ -13,16 +13,21 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import WIDE
+from evenkeel.functions.columns import WIDE, records
+from evenkeel.functions.sketches import rows_as_vectors
 from evenkeel.kernels import exact
 from evenkeel.kernels.arrays import as_decimals
 from evenkeel.kernels.count_min import STANDARD_SKETCHES, CountMin
 from evenkeel.kernels.tile import Combinations, Rows, Tile
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.reports import add_up
-from evenkeel.operators.search import TRIPLE_SCHEMA
+from evenkeel.operators.search import TRIPLE_IDS, TRIPLE_SCHEMA, flat_triples
+from evenkeel.sources.folders import materialize
 from evenkeel.thresholds import CALM, VOLATILE, Threshold, above, below
 
+# Up to this many blocks, scoring all triples of a cohort is faster than a search for each row.
+_BLOCKS_WORTH_PRUNING = 4
+
 
 class SketchSearch(NamedTuple):
     """Thresholds of one direction, each to be tried with each shape of sketch."""
@@ -37,7 +42,17 @@ SEARCH_ABOVE = SketchSearch(STANDARD_SKETCHES, VOLATILE)
 
 def approx_search(cohorts: Cohorts, threshold: Threshold, shapes: Sequence[CountMin]) -> DataFrame:
     """For each shape's ``eps``, the triples whose estimate ``est`` passes the threshold."""
+    if threshold.mode == "above":
+        return _score_all(cohorts, threshold, shapes)
+    others, large = cohorts.split(_BLOCKS_WORTH_PRUNING * cohorts.block_size)
+    matches = _score_all(others, threshold, shapes)
+    if large is None:
+        return matches
+    pruned = _search_each_row(large, cohorts, threshold.tau, shapes)
+    return matches.unionByName(pruned.where(threshold.passes(F.col("est"))))
+
 
+def _score_all(cohorts: Cohorts, threshold: Threshold, shapes: Sequence[CountMin]) -> DataFrame:
     def search(tile: Tile) -> Iterator[Rows]:
         for triples in tile.combinations():
             for shape in shapes:
@@ -50,6 +65,24 @@ def approx_search(cohorts: Cohorts, threshold: Threshold, shapes: Sequence[Count
     return cohorts.map_tiles(3, search, schema).drop("vec_length")
 
 
+def _search_each_row(
+    members: DataFrame, cohorts: Cohorts, tau: int, shapes: Sequence[CountMin]
+) -> DataFrame:
+    """The triples estimated at ``tau`` or less, without visiting all of them.
+
+    An estimate is that low if one row's is, and each row is searched like a set of vectors.
+    """
+    sketches = records({"eps": s.eps, "rows": rows_as_vectors("vec", s)} for s in shapes)
+    labels = members.drop(*cohorts.cohort_keys, "vec").columns
+    kept = [*cohorts.keys, *labels]
+    rows = members.select(*kept, F.inline(sketches))
+    rows = materialize(rows.select(*kept, "eps", F.posexplode("rows").alias("r", "vec")))
+    by_row = Cohorts(rows, [*cohorts.keys, "eps", "r"], cohorts.block_size)
+    found = flat_triples(by_row, tau, labels)
+    least = found.groupBy(found.drop("r", "var").columns).agg(F.min("var").alias("est"))
+    return least.select(*cohorts.keys, "eps", *TRIPLE_IDS, "est")
+
+
 def approx_search_below(cohorts: Cohorts, tau: int, *shapes: CountMin) -> DataFrame:
     """Triples estimated under ``tau``. Without negative elements, all of them truly are."""
     return approx_search(cohorts, below(tau), shapes)

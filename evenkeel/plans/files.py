@@ -12,6 +12,7 @@ from evenkeel.operators import parsing, validation
 from evenkeel.operators.search import TRIPLE_IDS
 from evenkeel.operators.sketch_search import SEARCH_ABOVE, SEARCH_BELOW
 from evenkeel.plans import inputs
+from evenkeel.session import run_together
 from evenkeel.sources.folders import scratch_folder
 from evenkeel.sources.tables import read_table
 from evenkeel.sources.vector_files import scan_vectors_csv, scan_vectors_text
@@ -93,8 +94,11 @@ def sketch_search_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five file searches and report their match counts."""
-    main_file = inputs.main_file(spark, data_dir)
-    small_files = inputs.small_files(spark, data_dir)
+    main_file, small_files = run_together(
+        spark,
+        lambda: inputs.main_file(spark, data_dir),
+        lambda: inputs.small_files(spark, data_dir),
+    )
     return run_all(spark, main_file, small_files, scratch_folder(spark, "full-run").path)
 
 

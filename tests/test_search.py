@@ -62,6 +62,14 @@ def test_triple_search(spark, block_size, threshold):
     assert_rows(search.triple_search(cohorts_of(spark, MEMBERS, block_size), threshold), expected)
 
 
+@block_sizes
+def test_a_sweep_of_upper_bounds(spark, block_size):
+    variances = [row[-1] for row in brute_force.scored(MEMBERS)]
+    bounds = [at_most(20), at_most(400), below(400)]
+    expected = [(b.mode, b.tau, len(variances), sum(map(b.passes, variances))) for b in bounds]
+    assert_rows(reports.threshold_sweep(cohorts_of(spark, MEMBERS, block_size), bounds), expected)
+
+
 @block_sizes
 def test_sql_search_offers_the_matches_as_a_view(spark, block_size):
     vector_table(spark, MEMBERS).createOrReplaceTempView("loads")

@@ -10,13 +10,13 @@ import pytest
 from evenkeel.functions.sketches import estimate
 from evenkeel.kernels.count_min import CountMin
 from evenkeel.operators import sketch_search, sketches
-from evenkeel.operators.cohorts import pool_cohorts
+from evenkeel.operators.cohorts import Cohorts, pool_cohorts
 from evenkeel.operators.search import TRIPLE_SCHEMA
 from evenkeel.plans import pools_sql
 from evenkeel.plans import sketches as plans
 from tests import brute_force
 from tests.compare import assert_rows, run_sql
-from tests.samples import INT_MAX, read_rows, table
+from tests.samples import AWKWARD_IDS, INT_MAX, offsetting_vectors, read_rows, table
 
 # At this width each of the three rows decides some of the estimates.
 NARROW = CountMin(eps=0.025)
@@ -44,6 +44,22 @@ def test_search_takes_the_least_row_after_merging(spark):
     assert_rows(over, [row for row in estimates if row[-1] > middle])
 
 
+def test_a_large_cohort_is_pruned_row_by_row_without_loss(spark):
+    shape = CountMin(eps=0.25)
+    vectors = [*offsetting_vectors(20, 14, seed=1), [0] * 14, [0] * 14, [INT_MAX] * 14]
+    members = sorted(zip(AWKWARD_IDS * 2, vectors))
+    members += members[-1:]
+    estimates = [
+        (shape.eps, *ids, brute_force.estimate(brute_force.summed(*three), shape))
+        for ids, three in (zip(*triple) for triple in itertools.combinations(members, 3))
+        if len(set(ids)) == 3
+    ]
+    rows = [(number, *member) for number, member in enumerate(members)]
+    cohorts = Cohorts(table(spark, rows, "line bigint, id string, vec array<int>"), block_size=4)
+    under = sketch_search.approx_search_below(cohorts, 900, shape)
+    assert_rows(under, [row for row in estimates if row[-1] < 900])
+
+
 def test_merged_sketches_equal_the_sketch_of_the_sum(spark):
     store = [*sparse_store()[:2], ("steady", 2, [INT_MAX] * 720)]
     requests = table(spark, [(1, "v1", "steady", "v0")], f"request_id bigint, {TRIPLE_SCHEMA}")
