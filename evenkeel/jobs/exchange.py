@@ -111,7 +111,8 @@ def _write_files(
     """
     if folder.exists():
         raise FileExistsError(folder.path)
-    (by,), mounted = sizes.drop("count").columns, folder.mounted_path()
+    (by,) = sizes.drop("count").columns
+    mounted = folder.mounted_path()
     if mounted is None:
         write_subfolders(lines, folder.path, by)
         return

@@ -11,7 +11,7 @@ from evenkeel.functions.columns import records
 from evenkeel.functions.sketches import bucket
 from evenkeel.functions.vectors import add_at, is_usable
 from evenkeel.kernels.count_min import CountMin
-from evenkeel.operators.joins import Lookup, salted_join
+from evenkeel.operators.joins import Lookup
 from evenkeel.operators.requests import usable_vectors
 from evenkeel.sources.folders import materialize
 
@@ -110,24 +110,27 @@ def daily_audit(classified: DataFrame) -> DataFrame:
 def peak_positions(updates: DataFrame, percent: int, shape: CountMin) -> DataFrame:
     """The positions whose sketched load ``est`` is at least ``percent`` of the vector's ``total``.
 
-    Only positive increments count, so ``est`` is never too low and no true peak is missed. A
-    position qualifies if its counter does in every row, and a row has few such counters.
+    Only positive increments count, so ``est`` is never too low and no true peak is missed. A first
+    pass finds the few heavy counters of each sketch. A second keeps the positions whose counter is
+    heavy in every row, so nothing is ever stored per position.
     """
-    positive = complete_updates(distinct_updates(updates.where("amount > 0")))
-    loads = materialize(position_sums(positive))
-    counted = F.expr("aggregate(increments.amount, 0L, (sum, amount) -> sum + amount)")
-    heavy = F.filter("increments", lambda cell: cell.amount * 100 >= F.col("total") * percent)
-    sketched = (
-        sketch_increments(loads, shape)
-        .withColumn("total", F.call_function("div", counted, F.lit(shape.depth)))
-        .select("vec_id", "total", F.map_from_entries(heavy).alias("heavy"))
-    )
-    counters = F.array(*(F.zeroifnull(F.try_element_at("heavy", cell)) for cell in _cells(shape)))
-    return (
-        salted_join(loads.select("vec_id", "pos"), sketched, ["vec_id"])
-        .select("vec_id", "pos", "total", F.array_min(counters).alias("est"))
-        .where("est > 0")
+    positive = updates.where("amount > 0").select(INCREMENT)
+    cells = F.explode(F.array(*_cells(shape)))
+    total = F.expr(f"sum(counter) OVER (PARTITION BY vec_id) div {shape.depth}")
+    heavy = materialize(
+        complete_updates(distinct_updates(positive))
+        .withColumn("cell", cells)
+        .groupBy("vec_id", "cell")
+        .agg(F.sum("amount").alias("counter"))
+        .withColumn("total", total)
+        .where(F.col("counter") * 100 >= F.col("total") * percent)
     )
+    counters = Lookup(heavy, ["vec_id", "cell"])
+    peaks = complete_updates(positive).withColumn("est", F.lit(None))
+    for cell in _cells(shape):
+        peaks = counters.join(peaks.drop("counter", "total").withColumn("cell", cell))
+        peaks = peaks.withColumn("est", F.least("est", "counter"))
+    return peaks.select("vec_id", "pos", "total", "est").distinct()
 
 
 def weekly_activity(events: DataFrame) -> DataFrame:
