@@ -10,6 +10,7 @@ from evenkeel.kernels import exact, measures
 from evenkeel.kernels.tile import Combinations, Rows
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.search import TRIPLE_IDS, TRIPLE_SCHEMA
+from evenkeel.operators.stability import halves
 from evenkeel.sources.folders import materialize
 
 # The variance of the first half and of its latest part, and the members' own variances added up.
@@ -41,26 +42,18 @@ def predict_persistence(cohorts: Cohorts, tau: float, held_out: Column) -> DataF
 
 
 def _first_half_matches(cohorts: Cohorts, tau: float) -> DataFrame:
-    """Search the first halves. The second halves travel along as ``later``, for the label only."""
-    halves = cohorts.members.where("vec_length >= 2").selectExpr(
-        *cohorts.keys,
-        "id",
-        "vec_length AS full_length",
-        "slice(vec, 1, vec_length div 2) AS vec",
-        "slice(vec, vec_length div 2 + 1, vec_length) AS later",
-    )
+    """Search the first halves. The second ones only give the label."""
 
     def describe(matches: Combinations) -> Rows:
         return matches.labels() | {
             "first_var": matches.score(),
             "recent_var": matches.score(measures.second_half_variance),
             "own_var": sum(matches.each(matches.tile.derive(_own_variances))),
-            "holds": matches.on("later").score() <= tau,
+            "holds": matches.on("other").score() <= tau,
         }
 
     schema = ", ".join([TRIPLE_SCHEMA, *(f"{name} double" for name in _SIGNALS), "holds boolean"])
-    first_halves = Cohorts(halves, [*cohorts.keys, "full_length"], cohorts.block_size)
-    return first_halves.scan_flat(tau, describe, schema)
+    return halves(cohorts.members, cohorts).scan_flat(tau, describe, schema)
 
 
 def _own_variances(vectors: np.ndarray) -> np.ndarray:

@@ -16,8 +16,8 @@ from evenkeel.sources.folders import materialize
 from evenkeel.sources.tables import local_table
 
 HOURS = 24
-# Weighted points that stand in for one batch of shapes while starting centres are chosen.
-_POINTS_PER_BATCH = 128
+# Weighted points that stand in for one task's shapes while starting centres are chosen.
+_POINTS_PER_TASK = 128
 _MAX_SEED_POINTS = 8192
 _RESTARTS = 24
 _MAX_ITERATIONS = 100
@@ -25,6 +25,7 @@ _MAX_ITERATIONS = 100
 _SETTLED_SHARE = 0.01
 # Shapes have length 1, so a total variance below this is floating-point noise.
 _NO_VARIANCE = 1e-24
+_ENTRIES = "entry bigint, value double"
 
 
 def daily_shapes(vectors: DataFrame) -> DataFrame:
@@ -108,12 +109,13 @@ def _recentre(
 def _starting_centres(shapes: DataFrame, k: int, seed: int) -> np.ndarray:
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(seed)
+        points, weights = np.empty((0, HOURS)), np.empty(0)
         for batch in batches:
-            points = as_matrix(batch["shape"])
-            weights = batch["weight"].to_numpy()
-            spread = _spread_centres(points, weights, _POINTS_PER_BATCH, random)
-            means, totals = _recentre(points, weights, spread)
-            yield pa.record_batch({"shape": as_lists(means), "weight": totals})
+            points = np.vstack([points, as_matrix(batch["shape"])])
+            weights = np.append(weights, batch["weight"])
+            spread = _spread_centres(points, weights, _POINTS_PER_TASK, random)
+            points, weights = _recentre(points, weights, spread)
+        yield pa.record_batch({"shape": as_lists(points), "weight": weights})
 
     schema = "shape array<double>, weight double"
     summary = materialize(shapes.selectExpr("shape", "1D AS weight").mapInArrow(condense, schema))
@@ -188,9 +190,6 @@ def _covariance(shapes: DataFrame) -> np.ndarray:
     return moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1])
 
 
-_ENTRIES = "entry bigint, value double"
-
-
 def _entries(matrix: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"entry": np.arange(matrix.size), "value": matrix.ravel()})
 

@@ -19,6 +19,10 @@ Tau = float | str
 
 # With fewer blocks, one or two tiles would hold most of a crowded cohort's triples.
 _MIN_BLOCKS = 4
+_BLOCKS_WORTH_SCANNING = 4
+
+# Columns that a search adds to the members on their way to a tile.
+_RESERVED = set("block block_count blocks pack partners place salt salts size task tile".split())
 
 
 class Cohorts:
@@ -35,6 +39,8 @@ class Cohorts:
     def __init__(
         self, vectors: DataFrame, keys: Sequence[str] = (), block_size: int = BLOCK_SIZE
     ) -> None:
+        if taken := _RESERVED.intersection(vectors.columns):
+            raise ValueError(f"rename or drop the columns {sorted(taken)}, which searches use")
         self.spark = vectors.sparkSession
         self.vectors = vectors
         self.keys = list(keys)
@@ -66,8 +72,12 @@ class Cohorts:
             return None
         return Lookup(self.sizes().where(F.col("size") > self.block_size), self.cohort_keys) or None
 
-    def split(self, size: int) -> tuple["Cohorts", DataFrame | None]:
-        """The cohorts of up to ``size`` vectors, and the members of the larger ones, if any."""
+    def split(self, size: int | None = None) -> tuple["Cohorts", DataFrame | None]:
+        """The cohorts of up to ``size`` vectors, and the members of the larger ones, if any.
+
+        By default that is the size up to which one scan beats several pruned searches.
+        """
+        size = size or _BLOCKS_WORTH_SCANNING * self.block_size
         if self.largest_group <= size:
             return self, None
         larger = Lookup(self.sizes().where(F.col("size") > size), self.cohort_keys)

@@ -25,9 +25,6 @@ from evenkeel.operators.search import TRIPLE_IDS, TRIPLE_SCHEMA, flat_triples
 from evenkeel.sources.folders import materialize
 from evenkeel.thresholds import CALM, VOLATILE, Threshold, above, below
 
-# Up to this many blocks, scoring all triples of a cohort is faster than a search for each row.
-_BLOCKS_WORTH_PRUNING = 4
-
 
 class SketchSearch(NamedTuple):
     """Thresholds of one direction, each to be tried with each shape of sketch."""
@@ -44,7 +41,7 @@ def approx_search(cohorts: Cohorts, threshold: Threshold, shapes: Sequence[Count
     """For each shape's ``eps``, the triples whose estimate ``est`` passes the threshold."""
     if threshold.mode == "above":
         return _score_all(cohorts, threshold, shapes)
-    others, large = cohorts.split(_BLOCKS_WORTH_PRUNING * cohorts.block_size)
+    others, large = cohorts.split()
     matches = _score_all(others, threshold, shapes)
     if large is None:
         return matches

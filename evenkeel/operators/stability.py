@@ -10,8 +10,11 @@ from evenkeel.kernels import measures
 from evenkeel.kernels.arrays import ELEMENTS_AT_ONCE
 from evenkeel.kernels.tile import Combinations, Rows
 from evenkeel.operators.cohorts import Cohorts
+from evenkeel.operators.reports import triple_count
 from evenkeel.operators.search import listing
 
+_TALLY = "tau int, early bigint, late bigint, held bigint"
+
 
 def window_stability(cohorts: Cohorts, tau: float, window: int) -> DataFrame:
     """The matches, with the variances of their sum over consecutive runs of ``window`` positions.
@@ -36,26 +39,70 @@ def window_stability(cohorts: Cohorts, tau: float, window: int) -> DataFrame:
     return cohorts.scan_flat(tau, inspect, schema).drop("vec_length")
 
 
+def halves(members: DataFrame, like: Cohorts, second: bool = False) -> Cohorts:
+    """Cohorts of the first or ``second`` halves, with the ``other`` half travelling along.
+
+    Vectors of one element have no halves and are left out.
+    """
+    parts = ["slice(vec, 1, vec_length div 2)", "slice(vec, vec_length div 2 + 1, vec_length)"]
+    half, other = reversed(parts) if second else parts
+    vectors = members.where("vec_length >= 2").selectExpr(
+        *members.drop("vec", "vec_length").columns,
+        "vec_length AS full_length",
+        f"{half} AS vec",
+        f"{other} AS other",
+    )
+    return Cohorts(vectors, [*like.keys, "full_length"], like.block_size)
+
+
 def backtest(cohorts: Cohorts, taus: Sequence[int]) -> DataFrame:
     """Count the triples that pass each ``tau`` in both halves of the series or in only one.
 
-    ``held`` pass in both, ``lost`` only in the first and ``gained`` only in the second. Vectors of
-    one element have no halves and are left out.
+    ``held`` pass in both, ``lost`` only in the first and ``gained`` only in the second. A very
+    large cohort is not scanned; each of its halves is searched for its matches.
     """
 
     def count(triples: Combinations) -> Rows:
         if triples.tile.shared("vec_length") < 2:
             return []
-        limits = np.array(taus)[:, None]
-        first = triples.score(measures.first_half_variance) <= limits
-        second = triples.score(measures.second_half_variance) <= limits
-        held = np.count_nonzero(first & second, axis=1)
-        lost, gained = (np.count_nonzero(half, axis=1) - held for half in (first, second))
-        return {"tau": list(taus), "held": held, "lost": lost, "gained": gained}
-
-    partial = cohorts.scan(count, "tau int, held bigint, lost bigint, gained bigint")
-    sums = [F.sum(outcome).alias(outcome) for outcome in ("held", "lost", "gained")]
-    return partial.groupBy(*cohorts.keys, "tau").agg(*sums)
+        early = triples.score(measures.first_half_variance)
+        return _tally(taus, early, triples.score(measures.second_half_variance))
+
+    others, large = cohorts.split()
+    partial = others.scan(count, _TALLY)
+    if large is not None:
+        searched = _search_halves(large, cohorts, taus)
+        partial = partial.unionByName(searched, allowMissingColumns=True)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("early", "late", "held")]
+    totals = partial.groupBy(*cohorts.keys, "tau").agg(*sums)
+    outcomes = ["held", "early - held AS lost", "late - held AS gained"]
+    return totals.selectExpr(*cohorts.keys, "tau", *outcomes)
+
+
+def _tally(taus: Sequence[int], early: np.ndarray, late: np.ndarray) -> Rows:
+    """How many triples pass each tau in the first half, in the second, and in both."""
+    limits = np.array(taus)[:, None]
+    scores = {"early": early, "late": late, "held": np.maximum(early, late)}
+    counts = {name: np.count_nonzero(score <= limits, axis=1) for name, score in scores.items()}
+    return counts | {"tau": list(taus)}
+
+
+def _search_halves(members: DataFrame, like: Cohorts, taus: Sequence[int]) -> DataFrame:
+    """Tallies from the matches of either half, and empty ones for every group with triples."""
+
+    def of_firsts(matches: Combinations) -> Rows:
+        return _tally(taus, matches.score(), matches.on("other").score())
+
+    def of_seconds(matches: Combinations) -> Rows:
+        return _tally(taus, matches.on("other").score(), matches.score())
+
+    firsts, seconds = halves(members, like), halves(members, like, second=True)
+    early = firsts.scan_flat(max(taus), of_firsts, _TALLY).drop("late")
+    late = seconds.scan_flat(max(taus), of_seconds, _TALLY).drop("early", "held")
+    with_triples = triple_count(firsts).where("triples > 0")
+    empty = with_triples.select(*like.keys, F.explode(F.lit(list(taus))).alias("tau"))
+    both = early.unionByName(late, allowMissingColumns=True)
+    return both.unionByName(empty, allowMissingColumns=True)
 
 
 def resolution_sweep(cohorts: Cohorts, tau: float, runs: Sequence[int]) -> DataFrame:

@@ -109,7 +109,9 @@ def block_tiles(members: DataFrame, layout: Lookup, arity: int) -> Tiles:
     rows = layout.join(members).withColumn("block", block)
     if arity * tiles > _MANY_COPIES * blocks:
         rows = rows.repartition(min(blocks, _MAX_TASKS), *layout.key, "block")
-    others = [f"other_{index}" for index in range(1, arity)]
+
+    # A row joins its own block with every ascending choice of the further ones.
+    others = [f"_block_{index}" for index in range(1, arity)]
     lowest = F.lit(0)
     for other in others:
         rows = rows.withColumn(other, F.explode(F.sequence(lowest, F.col("block_count") - 1)))
@@ -133,24 +135,27 @@ def grid_tiles(
     """
     spark = left.sparkSession
     left_hash = F.xxhash64(keep_together) if keep_together else row_hash(left)
-    rows = left.withColumns({"block": F.lit(0), "hash": left_hash}).unionByName(
-        right.withColumns({"block": F.lit(1), "hash": row_hash(right)}), allowMissingColumns=True
+    rows = left.withColumns({"block": F.lit(0), "_hash": left_hash}).unionByName(
+        right.withColumns({"block": F.lit(1), "_hash": row_hash(right)}), allowMissingColumns=True
     )
     sizes = rows.groupBy(*keys).agg(
-        F.expr(wide_blocks_sql(spark, "count_if(block = 0)", block_size)).alias("height"),
-        F.expr(wide_blocks_sql(spark, "count_if(block = 1)", block_size)).alias("width"),
+        F.expr(wide_blocks_sql(spark, "count_if(block = 0)", block_size)).alias("_height"),
+        F.expr(wide_blocks_sql(spark, "count_if(block = 1)", block_size)).alias("_width"),
     )
-    layout = Lookup(sizes.where("height > 1 OR width > 1"), keys)
-    blocks, tiles = _totals(layout, "height + width", "bigint(height) * width")
-    rows = layout.join(rows, "left").fillna(1, ["height", "width"])
-    rows = rows.withColumn("own", F.expr("pmod(hash, if(block = 0, height, width))"))
+    layout = Lookup(sizes.where("_height > 1 OR _width > 1"), keys)
+    blocks, tiles = _totals(layout, "_height + _width", "bigint(_height) * _width")
+
+    # A left row is dealt to one row of the grid and copied along it, a right row to one column.
+    rows = layout.join(rows, "left").fillna(1, ["_height", "_width"])
+    rows = rows.withColumn("_own", F.expr("pmod(_hash, if(block = 0, _height, _width))"))
     if 2 * tiles > _MANY_COPIES * blocks:
-        rows = rows.repartition(shuffle_partitions(spark), *keys, "block", "own")
-    tile = F.expr("if(block = 0, own * width + other, bigint(other) * width + own)")
+        rows = rows.repartition(shuffle_partitions(spark), *keys, "block", "_own")
+    along = F.expr("explode(sequence(0, if(block = 0, _width, _height) - 1))")
+    tile = F.expr("if(block = 0, _own * _width + _along, bigint(_along) * _width + _own)")
     rows = (
-        rows.withColumn("other", F.expr("explode(sequence(0, if(block = 0, width, height) - 1))"))
+        rows.withColumn("_along", along)
         .withColumns({"tile": tile, "blocks": F.expr("array(0, 1)")})
-        .drop("hash", "height", "width", "own", "other")
+        .drop("_hash", "_height", "_width", "_own", "_along")
     )
     return Tiles(rows, keys, max(tiles, shuffle_partitions(spark)))
 

@@ -76,6 +76,13 @@ def test_operators_over_tables(spark, awkward_dir, operator):
     assert_rows(operator(*tables, *arguments, block_size=BLOCK_SIZE), run_sql(sql, awkward_dir)[1])
 
 
+def test_a_backtest_that_searches_the_halves_of_large_pools(spark, awkward_dir):
+    cohorts = pool_cohorts(read_table(spark, awkward_dir, "pool_vectors"), block_size=2)
+    assert cohorts.split()[1] is not None
+    counts = stability.backtest(cohorts, [bound.tau for bound in FLAT])
+    assert_rows(counts, run_sql(pools_sql.MATCH_BACKTEST, awkward_dir)[1])
+
+
 def test_no_tile_grows_with_a_hot_pool(spark):
     vectors = offsetting_vectors(600, 4, seed=1)
     store = [(f"v{n}", n // 30 if n % 3 else -1, vec) for n, vec in enumerate(vectors)]

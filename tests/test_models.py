@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from evenkeel.functions.vectors import is_usable
 from evenkeel.kernels.count_min import DEFAULT_SKETCH, CountMin, Hash
-from evenkeel.models import forecast, shapes
+from evenkeel.models import forecast, persistence, shapes, sketch_bias
 from evenkeel.operators.cohorts import pool_cohorts
 from evenkeel.operators.search import TRIPLE_IDS, flat_triples
 from evenkeel.plans import inputs, learning
@@ -67,6 +68,42 @@ def test_scaled_copies_of_one_shape_have_no_principal_shapes(spark):
     assert [row.distance for row in assigned.collect()] == pytest.approx([0] * 4)
 
 
+def test_a_rare_shape_survives_condensing_in_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(shapes, "_MAX_SEED_POINTS", 300)
+    random = np.random.default_rng(0)
+    kinds = np.append(random.integers(7, size=3000), 7)
+    vectors = 100_000 * np.eye(24, dtype=int)[kinds] + random.integers(9, size=(len(kinds), 24))
+    rows = table(spark, list(zip(kinds.tolist(), vectors.tolist())), "kind int, vec array<int>")
+    assigned, means = shapes.cluster_shapes(shapes.daily_shapes(rows.repartition(6)), 8)
+    pairs = assigned.select("kind", "cluster").distinct().collect()
+    assert len(pairs) == len({cluster for _, cluster in pairs}) == means.count() == 8
+
+
+def test_the_bias_model_learns_nothing_from_held_out_rows(spark, data_dir):
+    loads = inputs.store(spark, data_dir).where(is_usable())
+    held_out = F.col("pool_id") % 3 == 0
+    with_them, without_them = (
+        sketch_bias.predict_variances(rows, held_out, DEFAULT_SKETCH).where("NOT held_out")
+        for rows in (loads, loads.where(~held_out))
+    )
+    predictions = dict(with_them.select("vec_id", "predicted").collect())
+    assert predictions == pytest.approx(dict(without_them.select("vec_id", "predicted").collect()))
+
+
+def test_persistence_learns_nothing_from_the_future_of_held_out_pools(spark, data_dir):
+    store = inputs.store(spark, data_dir)
+    held_out = F.col("pool_id") % 3 == 0
+    scrambled = F.expr("transform(vec, (e, i) -> if(i < size(vec) div 2, e, e + i * 9))")
+    other_future = store.withColumn("vec", F.when(held_out, scrambled).otherwise(store.vec))
+    rows, other_rows = (
+        persistence.predict_persistence(pool_cohorts(vectors), 410, held_out).collect()
+        for vectors in (store, other_future)
+    )
+    assert not any(row.holds for row in other_rows if row.held_out)
+    expected = {row[:4]: row.probability for row in rows}
+    assert {row[:4]: row.probability for row in other_rows} == pytest.approx(expected, abs=1e-4)
+
+
 def test_the_bias_model_beats_the_plain_estimate_on_held_out_requests(spark, data_dir):
     rows = learning.sketch_bias_model(spark, data_dir).where("held_out").toPandas()
     errors = np.log1p(rows[["predicted", "est"]].clip(lower=0)).sub(np.log1p(rows["var"]), axis=0)

@@ -1,5 +1,7 @@
 """Sampled shares and quantiles against exact counts over all triples."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -26,6 +28,14 @@ def test_quantiles_of_a_cohort_of_several_blocks(spark):
         assert 100 * row.n / row.candidates == pytest.approx(percents[row.tau], abs=0.3)
 
 
+def test_weights_stand_for_all_triples_when_only_some_blocks_are_drawn(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_MAX_BLOCKS", 20)
+    vectors = spark.range(50_000).selectExpr("string(id) AS id", "array(int(id), 0) AS vec")
+    sample = sampling.sample_variances(Cohorts(vectors), draws=10_000)
+    drawn, weight = sample.selectExpr("count(*)", "sum(weight)").first()
+    assert (drawn, weight) == pytest.approx((10_000, math.comb(50_000, 3)), rel=0.05)
+
+
 def test_quantiles_of_a_small_file_are_exact(spark, awkward_dir):
     members = inputs.main_vectors(spark, awkward_dir).select("id", "vec").collect()
     variances = np.array([row[-1] for row in brute_force.scored(members)])

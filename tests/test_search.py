@@ -163,6 +163,11 @@ def test_sum_var_in_sql(spark):
     assert list(spark.sql(f"SELECT {', '.join(calls)}").first()) == list(calls.values())
 
 
+def test_columns_that_a_search_would_overwrite_are_refused(spark):
+    with pytest.raises(ValueError, match="block"):
+        Cohorts(vector_table(spark, MEMBERS).withColumnRenamed("line", "block"))
+
+
 def test_thresholds_are_checked():
     assert loosest([above(5), above(2)]) == above(2)
     with pytest.raises(ValueError):
