@@ -17,6 +17,8 @@ from evenkeel.session import default_settings
 
 # Structured Streaming would otherwise skip a file that is a week older than the newest one.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+# A long vector written with commas by mistake must not fail the whole scan.
+_MAX_CSV_FIELDS = 1_000_000
 
 
 def scan_vectors_csv(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
@@ -25,7 +27,8 @@ def scan_vectors_csv(spark: SparkSession, path: str, partitions: int | None = No
     Enclosing quotes are removed, an empty field is null, further fields are ignored and blank
     lines are skipped.
     """
-    fields = spark.read.schema("id string, payload string").csv(path, escape='"')
+    reader = spark.read.schema("id string, payload string")
+    fields = reader.csv(path, escape='"', maxColumns=_MAX_CSV_FIELDS)
     return fields.repartition(partitions) if partitions else fields
 
 

@@ -57,6 +57,17 @@ def test_csv_and_text_differ_in_quotes_and_empty_ids(spark, tmp_path):
     assert_rows(parsing.valid_vectors(as_text), [("", [3, 4]), ('"b"', [5])])
 
 
+def test_no_line_makes_the_csv_scan_fail(spark, tmp_path):
+    # Lines made up to trouble a CSV parser.
+    lines = ["wide,1" + ",0" * 30_000, '"open,2', 'in"side,3', '"two""",4', "back\\,5", " pad ,6"]
+    path = tmp_path / "vectors.csv"
+    path.write_text("\n".join(lines))
+    parsed = parsing.parse_fields(vector_files.scan_vectors_csv(spark, str(path)))
+    expected = {"wide": [1], 'in"side': [3], 'two"': [4], "back\\": [5], " pad ": [6]}
+    assert_rows(parsing.valid_vectors(parsed), expected.items())
+    assert parsing.rejected_lines(parsed).count() == 1
+
+
 def test_files_of_a_folder_keep_their_names(spark, tmp_path):
     names = ["a.csv", "two words+more.csv", "50%25.txt"]
     for name in names:
