@@ -83,6 +83,15 @@ class Lookup:
         return salted_join(many, self.table, self.key, how)
 
 
+def prefilter(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Cut a table down to some keys ahead of a shuffle, if they are few enough to broadcast.
+
+    Otherwise the table comes back whole, so this may only go where the other rows do no harm.
+    """
+    wanted = Lookup(keys.distinct(), keys.columns)
+    return wanted.join(table, "semi") if wanted.is_broadcast else table
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """What the rows of a table of scalars take up in memory."""
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]

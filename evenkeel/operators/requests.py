@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.vectors import is_usable, variance, vector_sum
-from evenkeel.operators.joins import salted_join
+from evenkeel.operators.joins import prefilter, salted_join
 from evenkeel.operators.search import TRIPLE_IDS
 from evenkeel.thresholds import FLAT_TAU
 
@@ -16,6 +16,11 @@ def usable_vectors(store: DataFrame) -> DataFrame:
     return store.where(is_usable()).withColumn("vec_length", F.size("vec"))
 
 
+def named_rows(requests: DataFrame, table: DataFrame) -> DataFrame:
+    """`prefilter` a table to the ``vec_id`` values that a small batch of requests names."""
+    return prefilter(table, requests.select(F.explode(F.array(*TRIPLE_IDS)).alias("vec_id")))
+
+
 def gather_members(
     requests: DataFrame, table: DataFrame, ids: Sequence[str] = TRIPLE_IDS
 ) -> DataFrame:

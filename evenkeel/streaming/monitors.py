@@ -12,13 +12,14 @@ from evenkeel.functions.sketches import estimate
 from evenkeel.functions.vectors import add_at, variance
 from evenkeel.kernels.count_min import DEFAULT_SKETCH, CountMin
 from evenkeel.operators import updates as feed
-from evenkeel.operators.joins import Lookup
+from evenkeel.operators.joins import Lookup, prefilter
+from evenkeel.operators.requests import named_rows
 from evenkeel.operators.search import TRIPLE_IDS
 from evenkeel.operators.sketches import sketch_build, sketch_merge
 from evenkeel.session import run_together
 from evenkeel.sources.folders import materialize
 from evenkeel.sources.journal import Batch, Table
-from evenkeel.sources.tables import SCHEMAS
+from evenkeel.sources.tables import SCHEMAS, over_all_cores
 from evenkeel.streaming.runner import StreamJob
 
 _SKETCH = "sketch array<array<bigint>>"
@@ -62,7 +63,8 @@ def sketch_incoming_load(updates: DataFrame, shape: CountMin = DEFAULT_SKETCH) -
 
     def process(rows: DataFrame, batch: Batch) -> None:
         increments = feed.sketch_increments(feed.complete_updates(rows), shape)
-        earlier = batch.journal.read(INCOMING_SKETCHES).withColumnRenamed("updates", "earlier")
+        earlier = prefilter(batch.journal.read(INCOMING_SKETCHES), rows.select("vec_id"))
+        earlier = earlier.withColumnRenamed("updates", "earlier")
         joined = earlier.join(increments.hint("merge"), "vec_id", "right")
         counted = joined.withColumn("updates", F.col("updates") + F.zeroifnull("earlier"))
         batch.merge(INCOMING_SKETCHES, _add_to_sketches(counted, shape))
@@ -99,7 +101,8 @@ def track_daily_variance(updates: DataFrame, store: DataFrame) -> StreamJob:
 
     def process(rows: DataFrame, batch: Batch) -> None:
         kept = pools.join(rows).withColumn("event_day", F.to_date("event_at"))
-        days = _daily_figures(kept, batch.journal.read(DAILY_FIGURES))
+        dates = rows.select(F.to_date("event_at").alias("event_day"))
+        days = _daily_figures(kept, prefilter(batch.journal.read(DAILY_FIGURES), dates))
         run_together(
             rows.sparkSession,
             lambda: batch.merge(DAILY_FIGURES, days),
@@ -157,7 +160,8 @@ def watch_triples(
     lengths = feed.usable_lengths(store)
 
     def prepare(batch: Batch) -> None:
-        sketches = batch.replace(STORE_SKETCHES, sketch_build(store, shape))
+        vectors = over_all_cores(store, "vec_id")
+        sketches = batch.replace(STORE_SKETCHES, sketch_build(vectors, shape))
         asked = requests.select("request_id", F.array(*TRIPLE_IDS).alias("ids"), *TRIPLE_IDS)
         merged = sketch_merge(asked, sketches).withColumn("est_before", estimate("sketch"))
         watched = batch.replace(WATCHED, merged).withColumn("est", F.col("est_before"))
@@ -174,8 +178,8 @@ def watch_triples(
         by_member = batch.journal.read(WATCHED).withColumn("vec_id", F.explode("ids"))
         ids = [F.col("ids")[index].alias(name) for index, name in enumerate(TRIPLE_IDS)]
         affected = touched.join(by_member, "semi").select("request_id", "est_before", *ids)
-        merged = sketch_merge(affected.distinct(), sketches).withColumn("est", estimate("sketch"))
-        estimates = materialize(merged.select(ALERTS.columns))
+        merged = sketch_merge(affected.distinct(), named_rows(affected, sketches))
+        estimates = materialize(merged.withColumn("est", estimate("sketch")).select(ALERTS.columns))
         alerting = F.col("est") > tau
         batch.merge(ALERTS, estimates.where(alerting), deletions=estimates.where(~alerting))
 

@@ -14,7 +14,7 @@ from evenkeel.operators import parsing
 from evenkeel.operators.cohorts import close_light_pairs, pack_pairs, pool_cohorts
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.reports import threshold_sweep
-from evenkeel.operators.requests import answer_requests
+from evenkeel.operators.requests import answer_requests, named_rows
 from evenkeel.operators.search import TRIPLE_IDS, TRIPLE_SCHEMA, flat_triples, listing
 from evenkeel.operators.tiling import BLOCK_SIZE, grid_tiles
 from evenkeel.session import run_together
@@ -96,7 +96,7 @@ def answer_request_stream(requests: DataFrame, store: DataFrame) -> StreamJob:
     """Append an answer for each request of a stream, scored against an unchanging store."""
 
     def process(rows: DataFrame, batch: Batch) -> None:
-        batch.append(ANSWERS, answer_requests(rows, store))
+        batch.append(ANSWERS, answer_requests(rows, named_rows(rows, store)))
 
     return StreamJob(requests, process)
 
