@@ -1,6 +1,8 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +36,22 @@ def salted_join(
     """Join by shuffle, dealing each frequent key of ``many`` out over several tasks.
 
     Only the rows of ``one`` with such a key are copied. Adaptive execution alone would miss this
-    skew when narrow rows fetch wide vectors, because it looks at a join's input.
+    skew when narrow rows fetch wide vectors, because it looks at a join's input. Rows with a null
+    key match nothing, and are dealt out over all tasks. The keys of ``many`` are read twice, so it
+    should be a scan or stored.
     """
+    has_key = reduce(operator.and_, (F.col(name).isNotNull() for name in on))
     hot_keys = F.broadcast(
-        many.groupBy(*on)
+        many.where(has_key)
+        .groupBy(*on)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
         .where("salts > 1")
         .orderBy(F.desc("salts"), *on)
         .limit(MAX_SALTED_KEYS)
     )
     salts = F.coalesce("salts", F.lit(1))
-    dealt = many.join(hot_keys, list(on), "left").withColumn("salt", F.pmod(row_hash(many), salts))
+    salt = F.when(has_key, F.pmod(row_hash(many), salts)).otherwise(row_hash(many))
+    dealt = many.join(hot_keys, list(on), "left").withColumn("salt", salt)
     copied = one.join(hot_keys, list(on), "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )

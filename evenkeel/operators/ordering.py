@@ -59,3 +59,21 @@ def running_totals(
     summed = Lookup(offsets, [*keys, "part"]).join(accumulate(cut, *keys, "part"), "left")
     raised = [(F.col(name) + F.zeroifnull(f"{name}_offset")).alias(name) for name in totals]
     return summed.select(*rows.columns, *raised)
+
+
+def predecessors(rows: DataFrame, key: str) -> DataFrame:
+    """Each value of a unique ``key`` with the ``previous`` one in sort order, null for the first.
+
+    The keys are cut into ranges, and only the last key of each range is handed on to the next.
+    """
+    cut = rows.select(key).repartitionByRange(key).withColumn("part", F.spark_partition_id())
+    cut = materialize(cut)
+    handed_on = (
+        cut.groupBy("part")
+        .agg(F.max(key).alias("last"))
+        .select("part", F.lag("last").over(Window.orderBy("part")).alias("handed_on"))
+    )
+    within_range = F.lag(key).over(Window.partitionBy("part").orderBy(key))
+    return cut.join(F.broadcast(handed_on), "part").select(
+        key, F.coalesce(within_range, "handed_on").alias("previous")
+    )

@@ -10,6 +10,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenkeel.session import default_settings
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -30,6 +34,11 @@ class Folder:
         file_system, path = self._locate()
         return file_system.exists(path)
 
+    def uri(self) -> str:
+        """The folder's absolute address, by which libraries other than Hadoop can reach it."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def mounted_path(self) -> str | None:
         """The folder's path in the operating system, or None if only Hadoop can reach it."""
         file_system, path = self._locate()
@@ -93,6 +102,10 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, where they outlive any executor."""
+    """Compute the rows once into the shared folder, where they outlive any executor.
+
+    Nothing needs the shuffle files behind them afterwards, so Spark is asked to free those.
+    """
     _shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return rows.checkpoint()
