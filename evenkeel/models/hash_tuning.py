@@ -17,6 +17,9 @@ from evenkeel.kernels.count_min import CountMin, Hash, fold
 from evenkeel.sources.tables import local_table
 
 _STRIDES = 10
+_PROPOSALS_PER_ROUND = 48
+# The search ends with the first round that lowers the error by less than this share.
+_LEAST_GAIN = 0.01
 _VECTORS_AT_ONCE = 64
 
 
@@ -41,12 +44,42 @@ def candidate_hashes(shape: CountMin, seed: int = 0) -> list[Hash]:
 def tune_hashes(vectors: DataFrame, shape: CountMin, seed: int = 0) -> DataFrame:
     """The rows ``(r, a, b, p)`` with the least ``error``, next to the shape's ``default_error``.
 
-    The error is the mean of ``|ln(1 + est) - ln(1 + var)|`` over all usable vectors. One scan
-    measures it for every selection of candidates, the shape's own rows being one of them.
+    The error is the mean of ``|ln(1 + est) - ln(1 + var)|`` over all usable vectors. The first scan
+    measures it for every selection of `candidate_hashes`. Each further scan tries new coefficients
+    in place of each chosen row, for as long as the error keeps falling.
     """
-    candidates = candidate_hashes(shape, seed)
-    choices = list(itertools.combinations_with_replacement(range(len(candidates)), shape.depth))
-    rows_of_choice = np.array(choices).T
+    usable, draw = vectors.where(is_usable()).select("vec"), random.Random(seed)
+    selections = itertools.combinations_with_replacement(candidate_hashes(shape, seed), shape.depth)
+    errors = _mean_errors(usable, list(selections), shape)
+    best, previous = min(errors, key=errors.get, default=()), math.inf
+    while best and errors[best] < (1 - _LEAST_GAIN) * previous:
+        previous = errors[best]
+        proposals = [_propose(draw.choice(best), shape, draw) for _ in range(_PROPOSALS_PER_ROUND)]
+        swaps = [(*best[:r], new, *best[r + 1 :]) for r in range(len(best)) for new in proposals]
+        errors = _mean_errors(usable, swaps, shape) | errors
+        best = min([best, *errors], key=errors.get)
+    rows = [(r, h.a, h.b, h.p, errors[shape.rows], errors[best]) for r, h in enumerate(best)]
+    schema = "r int, a int, b int, p int, default_error double, error double"
+    return local_table(vectors.sparkSession, rows, schema)
+
+
+def _propose(row: Hash, shape: CountMin, draw: random.Random) -> Hash:
+    """A neighbour of a row that did well, or now and then something quite different."""
+    if draw.random() < 0.25:
+        modulus = draw.choice([shape.width, draw.randrange(shape.width, 2**31)])
+        return Hash(draw.randrange(2**31), 0, modulus)
+    name = draw.choice("abp")
+    step = draw.choice([-1, 1]) * round(shape.width ** draw.random())
+    least = 1 if name == "p" else -(2**31)
+    return row._replace(**{name: min(max(getattr(row, name) + step, least), 2**31 - 1)})
+
+
+def _mean_errors(
+    usable: DataFrame, choices: list[tuple[Hash, ...]], shape: CountMin
+) -> dict[tuple[Hash, ...], float]:
+    """The error of each choice of rows, from one scan. Without vectors there is none."""
+    candidates = list(dict.fromkeys(itertools.chain(*choices)))
+    rows_of_choice = np.array([list(map(candidates.index, choice)) for choice in choices]).T
 
     def log_errors(matrix: np.ndarray) -> pa.Array:
         length = matrix.shape[1]
@@ -69,13 +102,6 @@ def tune_hashes(vectors: DataFrame, shape: CountMin, seed: int = 0) -> DataFrame
             counts = np.full(len(sums), count)
             yield pa.record_batch({"choice": numbers, "sum": sums, "count": counts})
 
-    usable = vectors.where(is_usable()).select("vec")
     partial = usable.mapInArrow(add_up, "choice bigint, sum double, count bigint")
     means = partial.groupBy("choice").agg(F.sum("sum") / F.sum("count")).collect()
-    errors = {choices[number]: mean for number, mean in sorted(means)}
-    best = min(errors, key=errors.get, default=())
-    default = tuple(range(shape.depth))
-    chosen = (candidates[number] for number in best)
-    rows = [(r, h.a, h.b, h.p, errors[default], errors[best]) for r, h in enumerate(chosen)]
-    schema = "r int, a int, b int, p int, default_error double, error double"
-    return local_table(vectors.sparkSession, rows, schema)
+    return {choices[number]: mean for number, mean in sorted(means)}

@@ -15,14 +15,14 @@ from evenkeel.sources.folders import materialize
 
 # The variance of the first half and of its latest part, and the members' own variances added up.
 _SIGNALS = ("first_var", "recent_var", "own_var")
-_MIN_ROWS_PER_OUTCOME = 50
 
 
 def predict_persistence(cohorts: Cohorts, tau: float, held_out: Column) -> DataFrame:
     """The triples whose ``first_var`` is at most ``tau``, and whether that ``holds`` afterwards.
 
     ``probability`` predicts it from the first halves alone, by a logistic regression on the rows
-    that are not ``held_out``.
+    that are not ``held_out``. If those lack one of the outcomes there is nothing to tell apart, and
+    every triple gets their smoothed share of successes.
     """
     examples = materialize(_first_half_matches(cohorts, tau).withColumn("held_out", held_out))
     first, recent, own = (F.log1p(signal) - np.log1p(tau) for signal in _SIGNALS)
@@ -30,13 +30,13 @@ def predict_persistence(cohorts: Cohorts, tau: float, held_out: Column) -> DataF
     examples = examples.withColumns({"features": features, "label": F.col("holds").cast("double")})
 
     training = examples.where(~F.col("held_out"))
-    outcomes = training.agg(F.count_if("holds"), F.count_if(~F.col("holds"))).first()
-    if min(outcomes) >= _MIN_ROWS_PER_OUTCOME:
+    held, lost = training.agg(F.count_if("holds"), F.count_if(~F.col("holds"))).first()
+    if held and lost:
         model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(training)
         of_holding = vector_to_array("probability")[1]
         scored = model.transform(examples).withColumn("probability", of_holding)
     else:
-        scored = examples.withColumn("probability", 1 - F.exp(first) / 2)
+        scored = examples.withColumn("probability", F.lit((held + 1) / (held + lost + 2)))
     columns = [*cohorts.keys, *TRIPLE_IDS, "first_var", "holds", "held_out", "probability"]
     return scored.select(columns)
 

@@ -1,5 +1,6 @@
 """Daily shapes of vectors: their clusters and their principal components."""
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ HOURS = 24
 _POINTS_PER_TASK = 128
 _MAX_SEED_POINTS = 8192
 _RESTARTS = 24
-_MAX_ITERATIONS = 100
+_STEPS_PER_RESTART = 100
 # Clustering stops once no more than this share of the shapes would change cluster.
 _SETTLED_SHARE = 0.01
 # Shapes have length 1, so a total variance below this is floating-point noise.
@@ -60,7 +61,7 @@ def cluster_shapes(shapes: DataFrame, k: int, seed: int = 0) -> tuple[DataFrame,
     """
     means = _starting_centres(shapes, k, seed)
     centres = means
-    for iteration in range(_MAX_ITERATIONS):
+    for iteration in itertools.count():
         next_means, moved_share = _lloyd_pass(shapes, centres, means)
         if iteration and moved_share <= _SETTLED_SHARE:
             break
@@ -129,7 +130,7 @@ def _starting_centres(shapes: DataFrame, k: int, seed: int) -> np.ndarray:
     random, tries = np.random.default_rng(seed), []
     for _ in range(_RESTARTS):
         centres = _spread_centres(points, weights, k, random)
-        for _ in range(_MAX_ITERATIONS):
+        for _ in range(_STEPS_PER_RESTART):
             previous, (centres, _) = centres, _recentre(points, weights, centres)
             if np.array_equal(previous, centres):
                 break

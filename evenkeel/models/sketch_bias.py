@@ -18,13 +18,12 @@ from evenkeel.kernels.count_min import CountMin
 from evenkeel.kernels.measures import row_variances
 from evenkeel.sources.folders import materialize
 
-_MIN_TRAINING_ROWS = 50
-
 
 def predict_variances(loads: DataFrame, held_out: Column, shape: CountMin) -> DataFrame:
     """Replace each usable ``vec`` by ``held_out``, ``var``, ``est`` and ``predicted``.
 
     The model is trained on the rows that are not held out, and sees only sketches and lengths.
+    If none of those has a collision there is no bias to learn, and the median reading is used.
     """
     others = loads.drop("vec").columns
     described = {"held_out": held_out, "var": variance(), "readings": _readings("vec", shape)}
@@ -33,7 +32,7 @@ def predict_variances(loads: DataFrame, held_out: Column, shape: CountMin) -> Da
     examples = materialize(examples).withColumns(task)
 
     training = examples.where("NOT held_out AND NOT lossless")
-    if training.count() >= _MIN_TRAINING_ROWS:
+    if not training.isEmpty():
         model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
         corrected = model.transform(examples)
     else:

@@ -2,6 +2,7 @@
 
 import itertools
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from evenkeel.kernels import measures
 from evenkeel.kernels.tile import Combinations, Rows, Tile
 from evenkeel.operators.cohorts import Cohorts
-from evenkeel.operators.joins import row_hash
+from evenkeel.operators.joins import Lookup, row_hash
 from evenkeel.operators.tiling import Tiles, schema_of
 from evenkeel.sources.folders import materialize
 
@@ -86,7 +87,8 @@ def _assign_crowded(cohorts: Cohorts) -> DataFrame:
     """Deal each cohort into divisions that meet in pairs, as in a league.
 
     In step ``t`` division ``d`` meets division ``t - d``, and a task improves the two together.
-    Once as many steps as there are divisions pass without a change, all pairs have met in vain.
+    Once as many steps as there are divisions pass without a change, all pairs have met in vain,
+    and the cohort takes no part in further steps.
     """
     keys = cohorts.cohort_keys
     vec = schema_of(cohorts.members, ["vec"])
@@ -102,12 +104,17 @@ def _assign_crowded(cohorts: Cohorts) -> DataFrame:
         }
     )
     tasks = state.select(*keys, "block").distinct().count()
+    settled = []
     for step in itertools.count():
         opponent = F.pmod(step - F.col("block"), "divisions")
         meetings = state.withColumns({"tile": F.least("block", opponent), "step": F.lit(step)})
         state = materialize(Tiles(meetings, keys, tasks).map(_meet, schema))
-        if state.where(F.col("settled_after") > step).isEmpty():
-            return state
+        last_steps = state.groupBy(keys).agg(F.max("settled_after").alias("last"))
+        if done := Lookup(last_steps.where(F.col("last") <= step).drop("last"), keys):
+            settled.append(done.join(state, "semi"))
+            state = done.join(state, "anti")
+            if state.isEmpty():
+                return reduce(DataFrame.unionByName, settled)
 
 
 def _meet(tile: Tile) -> Iterator[Rows]:

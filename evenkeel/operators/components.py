@@ -1,28 +1,57 @@
 """Connected components of a graph of any size and shape."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.kernels.forests import unite
 from evenkeel.operators.joins import salted_join
 from evenkeel.sources.folders import materialize
 
+LINKS_AT_ONCE = 1 << 20
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """Each ``node`` that the links (``a``, ``b``) connect to a smaller one, with its ``root``.
 
     The root is the smallest node of the component, and has no row of its own. Links point from
     the larger node to the smaller, its parent, and are rewired in rounds until they form stars
     (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", 2019). Their
-    number never grows, and a chain takes logarithmically many rounds.
+    number never grows, and a chain takes logarithmically many rounds. In every round, each task
+    also shortens the chains among the links that it sees, about ``links_at_once`` at a time.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= links_at_once:
+                yield _as_stars(pa.concat_batches(held))
+                held = []
+        if held:
+            yield _as_stars(pa.concat_batches(held))
+
     while True:
-        edges = materialize(edges.distinct())
+        edges = materialize(edges.distinct().mapInArrow(shorten, edges.schema.toNullable()))
         if _are_stars(edges):
             return edges.withColumnRenamed("parent", "root")
         edges = _rewire(edges)
 
 
+def _as_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Hang each node on the smallest one that these edges alone connect it to."""
+    ends = pa.concat_arrays(edges.columns)
+    nodes = ends.unique().sort()
+    places = np.arange(len(nodes))
+    roots = unite(places.copy(), *pc.index_in(ends, nodes).to_numpy().reshape(2, -1))
+    return pa.record_batch({"node": nodes, "parent": nodes.take(roots)}).filter(roots != places)
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     ends = edges.selectExpr("stack(2, node, 1, parent, 0) AS (node, parents)")

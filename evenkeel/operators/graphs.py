@@ -1,25 +1,17 @@
-"""Matches as a graph over ids: a disjoint selection of them, and the families that they link.
+"""Matches as a graph over ids: a disjoint selection of them, and the families that they link."""
 
-Both shrink the graph in distributed steps. Once the rest has at most ``max_local_rows`` rows, one
-task finishes it, which saves the long tail of steps that would each do little.
-"""
-
-import itertools
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.operators.components import connected_components
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.search import TRIPLE_IDS
 from evenkeel.sources.folders import materialize
 
-MAX_LOCAL_ROWS = 500_000
-
 
-def disjoint_triples(matches: DataFrame, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
+def disjoint_triples(matches: DataFrame) -> DataFrame:
     """What a greedy pass takes: flattest first, then by id, each triple whose ids are all free.
 
     A triple that comes first for each of its three ids is sure to be taken, whatever happens
@@ -27,36 +19,22 @@ def disjoint_triples(matches: DataFrame, max_local_rows: int = MAX_LOCAL_ROWS) -
     """
     undecided = materialize(matches.groupBy(TRIPLE_IDS).agg(F.min("var").alias("var")))
     member = F.explode(F.array(*TRIPLE_IDS)).alias("id")
-    taken = []
-    while not taken or undecided.count() > max_local_rows:
-        favourites = (
-            undecided.select(member, F.struct("var", *TRIPLE_IDS).alias("triple"))
-            .groupBy("id")
-            .agg(F.min("triple").alias("triple"))
-        )
-        sure = favourites.groupBy("triple").count().where("count = 3").select("triple.*")
-        taken.append(materialize(sure))
-        used = Lookup(taken[-1].select(member), ["id"])
-        for column in TRIPLE_IDS:
-            undecided = used.join(undecided.withColumn("id", F.col(column)), "anti").drop("id")
-        undecided = materialize(undecided)
-    in_order = undecided.repartition(1).sortWithinPartitions("var", *TRIPLE_IDS)
-    rest = in_order.mapInArrow(_take_greedily, undecided.schema)
-    return reduce(DataFrame.unionByName, taken, rest)
+    taken = [undecided.limit(0)]
+    while not undecided.isEmpty():
+        by_member = undecided.select(member, F.struct("var", *TRIPLE_IDS).alias("triple"))
+        favourites = by_member.groupBy("id").agg(F.min("triple").alias("triple"))
+        taken.append(materialize(_thrice(favourites)))
+        used = Lookup(taken[-1].select(member), ["id"], stored=True)
+        undecided = materialize(_thrice(used.join(by_member, "anti")))
+    return reduce(DataFrame.unionByName, taken)
 
 
-def _take_greedily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    used = set()
-    for batch in batches:
-        free = []
-        for ids in zip(*(batch[column].to_pylist() for column in TRIPLE_IDS)):
-            free.append(used.isdisjoint(ids))
-            if free[-1]:
-                used.update(ids)
-        yield batch.filter(free)
+def _thrice(by_member: DataFrame) -> DataFrame:
+    """The triples that have a row for each of their three members."""
+    return by_member.groupBy("triple").count().where("count = 3").select("triple.*")
 
 
-def match_components(matches: DataFrame, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
+def match_components(matches: DataFrame) -> DataFrame:
     """Each matched ``id`` with its ``component``, named after the smallest id in it.
 
     ``members`` and ``matches`` count the component's ids and triples.
@@ -64,61 +42,12 @@ def match_components(matches: DataFrame, max_local_rows: int = MAX_LOCAL_ROWS) -
     ends = matches.select(F.col("x_id").alias("a"), F.explode(F.array("y_id", "z_id")).alias("b"))
     links = materialize(ends.groupBy("a", "b").count())
     ids = links.select(F.explode(F.array("a", "b")).alias("id"), "count").groupBy("id")
-    ids = ids.agg(F.sum("count").alias("ends"))
-    rooted = materialize(_with_roots(ids, links.select("a", "b"), max_local_rows))
+    roots = connected_components(links).withColumnRenamed("node", "id")
+    rooted = ids.agg(F.sum("count").alias("ends")).join(roots, "id", "left")
+    rooted = materialize(rooted.select("id", "ends", F.coalesce("root", "id").alias("component")))
     # Every triple is two links, and so four ends.
-    components = rooted.groupBy("root").agg(
-        F.min("id").alias("component"),
-        F.count("*").alias("members"),
-        F.expr("sum(ends) div 4").alias("matches"),
+    components = rooted.groupBy("component").agg(
+        F.count("*").alias("members"), F.expr("sum(ends) div 4").alias("matches")
     )
-    return Lookup(components, ["root"]).join(rooted).drop("root", "ends")
-
-
-def _with_roots(ids: DataFrame, links: DataFrame, max_local_rows: int) -> DataFrame:
-    """Give all ids that the links (``a``, ``b``) connect the same ``root``.
-
-    In each step every node tosses a coin, and tails merge into a neighbouring head. That removes a
-    quarter of the nodes or more on average, however long the chains are.
-    """
-    rooted = ids.withColumn("root", F.col("id"))
-    for step in itertools.count():
-        neighbours = links.union(links.select("b", "a"))
-        merging = neighbours.where(~_heads("a", step) & _heads("b", step))
-        targets = merging.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
-        moves = Lookup(targets, ["node"])
-        moved = _follow(_follow(links, "a", moves), "b", moves).where("a != b")
-        links = materialize(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        rooted = _follow(rooted, "root", moves)
-        if links.count() <= max_local_rows:
-            break
-        rooted = materialize(rooted)
-    targets = links.repartition(1).mapInArrow(_union_find, "node string, target string")
-    return _follow(rooted, "root", Lookup(targets, ["node"]))
-
-
-def _heads(node: str, step: int) -> Column:
-    return F.xxhash64(node, F.lit(step)) < 0
-
-
-def _follow(rows: DataFrame, column: str, moves: Lookup) -> DataFrame:
-    """Replace the nodes in a column by the targets that they move to, if any."""
-    moved = moves.join(rows.withColumn("node", F.col(column)), "left")
-    return moved.withColumn(column, F.coalesce("target", "node")).select(rows.columns)
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            smaller, larger = sorted((root(a), root(b)))
-            parents[larger] = smaller
-    if parents:
-        yield pa.record_batch({"node": list(parents), "target": [root(node) for node in parents]})
+    sized = Lookup(components, ["component"]).join(rooted)
+    return sized.select("id", "component", "members", "matches")

@@ -6,11 +6,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from evenkeel.sources.folders import materialize
 from evenkeel.sources.tables import local_table
 
+MAX_INLINED_ROWS = 10
 MAX_HELD_ROWS = 1_000
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_FIELD = 16
@@ -62,33 +63,57 @@ def salted_join(
 class Lookup:
     """A narrow table with one row per key, computed and measured once to decide how to join it.
 
-    A tiny table is held in ``rows`` and becomes part of the plan. Any other is stored, and ``rows``
-    is None. It is broadcast if it has at most ``max_bytes``, and joined by `salted_join` if not.
+    It is stored first, unless it is ``stored`` already or a constant. A tiny table is then held in
+    ``rows`` and becomes part of the plan; for any other, ``rows`` is None. The table is broadcast
+    if it has at most ``max_bytes``, and joined by `salted_join` if not.
     """
 
     def __init__(
-        self, table: DataFrame, key: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+        self,
+        table: DataFrame,
+        key: Sequence[str],
+        max_bytes: int = MAX_BROADCAST_BYTES,
+        stored: bool = False,
     ) -> None:
         self.key = list(key)
-        head = table.take(MAX_HELD_ROWS + 1)
-        if len(head) <= MAX_HELD_ROWS:
+        self.table = table if stored else materialize(table)
+        self.rows = None
+        has_bulk = any(isinstance(field.dataType, ArrayType | BinaryType) for field in table.schema)
+        head = (self.table.select(self.key) if has_bulk else self.table).take(MAX_HELD_ROWS + 1)
+        if len(head) <= (0 if has_bulk else MAX_HELD_ROWS):
             self.rows = head
             self.table = local_table(table.sparkSession, head, table.schema)
-            self.is_broadcast = True
-        else:
-            self.rows = None
-            self.table = materialize(table)
-            self.is_broadcast = _size_in_bytes(self.table) <= max_bytes
+        self.is_broadcast = self.rows is not None or _size_in_bytes(self.table) <= max_bytes
 
     def __bool__(self) -> bool:
         return self.rows != []
 
     def join(self, many: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``many`` with the table. ``how`` is inner, left, semi or anti."""
+        if self.key and self.rows and len(self.rows) <= MAX_INLINED_ROWS:
+            return self._inline(many, how)
         if self.is_broadcast:
             return many.join(F.broadcast(self.table), self.key or None, how)
         return salted_join(many, self.table, self.key, how)
 
+    def _inline(self, many: DataFrame, how: str) -> DataFrame:
+        """Join as a filter, which takes no job and lets a scan skip the data of other keys."""
+        hits = [
+            reduce(operator.and_, (F.col(name) == row[name] for name in self.key))
+            for row in self.rows
+        ]
+        found = reduce(operator.or_, hits)
+        if how != "left":
+            many = many.where(~found.eqNullSafe(True) if how == "anti" else found)
+        fetched = [
+            F.coalesce(*(F.when(hit, row[field.name]) for hit, row in zip(hits, self.rows)))
+            .cast(field.dataType)
+            .alias(field.name)
+            for field in self.table.schema
+            if how in ("inner", "left") and field.name not in self.key
+        ]
+        return many.select(*self.key, *many.drop(*self.key).columns, *fetched)
+
 
 def prefilter(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Cut a table down to some keys ahead of a shuffle, if they are few enough to broadcast.
@@ -100,7 +125,11 @@ def prefilter(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    """What the rows of a table of scalars take up in memory."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    row_size = sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns)))
+    """What the rows of a table of scalars and flat arrays take up in memory."""
+    row_size = F.lit(_BYTES_PER_FIELD * len(table.columns))
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            row_size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType):
+            row_size += _BYTES_PER_FIELD * F.zeroifnull(F.array_size(field.name))
     return table.agg(F.sum(row_size)).first()[0]

@@ -2,8 +2,8 @@
 
 Shuffling three vectors for every sampled triple would cost more than the input itself. Instead a
 cohort is dealt into random blocks, and triples are drawn inside each block. A block is a uniform
-subset of its cohort, so its triples are uniform too. The standard error of any share stays near
-0.001, whatever the cohort's size; a cohort with few triples is scored in full.
+subset of its cohort, so its triples are uniform too. All blocks share the draws, and the standard
+error of any share stays near 0.001, whatever the cohort's size.
 """
 
 import math
@@ -14,21 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import records
-from evenkeel.kernels.tile import Rows, Tile
+from evenkeel.kernels.tile import Combinations, Rows, Tile
 from evenkeel.operators import tiling
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.joins import Lookup, row_hash
 from evenkeel.operators.ordering import running_totals
 from evenkeel.sources.folders import materialize
 
-DRAWS = 1_000_000
+# So many draws miss no share by more than the error, but for that risk (Dvoretzky et al., 1956).
+_ERROR, _RISK = 0.003, 0.001
+DRAWS = math.ceil(math.log(2 / _RISK) / (2 * _ERROR**2))
 _BLOCK_SIZE = 512
 # A cohort is dealt again until it fills this many blocks, so that enough different pairs meet.
 _MIN_BLOCKS = 16
-# Further blocks would no longer lower the error noticeably.
-_MAX_BLOCKS = 4096
-# A block reports this many evenly spaced scores in place of all of them.
-_SCORES_PER_BLOCK = 2000
 
 
 def sample_variances(cohorts: Cohorts, draws: int = DRAWS, seed: int = 0) -> DataFrame:
@@ -45,18 +43,17 @@ def sample_variances(cohorts: Cohorts, draws: int = DRAWS, seed: int = 0) -> Dat
         .join(cohorts.members)
         .withColumn("deal", F.explode(F.sequence(F.lit(0), deals - 1)))
         .withColumn("sample", F.col("deal") * F.col("block_count") + block)
-        .where(F.col("sample") < _MAX_BLOCKS)
-        .withColumn("dealt", F.col("size") * F.least(deals, _MAX_BLOCKS / F.col("block_count")))
+        .withColumn("dealt", F.col("size") * deals)
     )
 
     def draw(tile: Tile) -> Iterator[Rows]:
         share = len(tile) / tile.shared("dealt")
         random = np.random.default_rng([seed, tile.shared("sample")])
         variances, tried = _block_variances(tile, math.ceil(draws * share), random)
-        if kept := min(len(variances), _SCORES_PER_BLOCK):
-            triples = math.comb(tile.shared("size"), 3) * share * len(variances) / tried
-            places = (2 * np.arange(kept) + 1) * len(variances) // (2 * kept)
-            yield {"var": np.sort(variances)[places], "weight": triples / kept}
+        if tried:
+            variances, counts = np.unique(variances, return_counts=True)
+            triples = math.comb(tile.shared("size"), 3) * share
+            yield {"var": variances, "weight": counts * (triples / tried)}
 
     tasks = tiling.shuffle_partitions(cohorts.spark)
     tiles = tiling.whole_tiles(dealt, [*cohorts.cohort_keys, "sample"], 3, tasks)
@@ -64,18 +61,25 @@ def sample_variances(cohorts: Cohorts, draws: int = DRAWS, seed: int = 0) -> Dat
 
 
 def _block_variances(tile: Tile, draws: int, random: np.random.Generator) -> tuple[np.ndarray, int]:
-    """Variances of random triples, and how many were tried, counting those with a repeated id."""
-    if math.comb(len(tile), 3) <= draws:
-        scores = [triples.score() for triples in tile.combinations()]
-        return np.concatenate([[], *scores]), math.comb(len(tile), 3)
+    """Variances of random triples, and how many were tried, counting those with a repeated id.
+
+    The block's triples are numbered, and one is drawn from each of up to ``draws`` equal ranges.
+    """
+    triples = math.comb(len(tile), 3)
+    draws = min(draws, triples)
+    numbers = (np.arange(draws) * triples + random.integers(triples, size=draws)) // max(draws, 1)
     # Rows arrive in any order; drawing from them in id order makes a rerun draw the same.
     by_id = np.lexsort([tile.vectors.sum(axis=1), tile.ranks])
-    x, y, z = by_id[random.integers(len(tile), size=(3, draws))]
-    triples = tile.pick(x, y, z)[(x != y) & (x != z) & (y != z)]
-    return triples.with_different_ids().score(), len(triples)
+    members = []
+    for size in (3, 2, 1):
+        earlier = np.array([math.comb(row, size) for row in range(len(tile))])
+        rows = np.searchsorted(earlier, numbers, side="right") - 1
+        numbers = numbers - earlier[rows]
+        members.append(by_id[rows])
+    return Combinations(tile, members).with_different_ids().score(), draws
 
 
-def approx_match_shares(cohorts: Cohorts, taus: Sequence[int], draws: int = DRAWS) -> DataFrame:
+def approx_match_shares(cohorts: Cohorts, taus: Sequence[float], draws: int = DRAWS) -> DataFrame:
     """The estimated ``share`` of each cohort's triples whose variance is at most each ``tau``."""
     sample = sample_variances(cohorts, draws)
     # Whole-number weights add up alike in any order, so a share never falls as tau grows.

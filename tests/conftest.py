@@ -46,3 +46,11 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def journal(folder) -> Journal:
     return Journal(folder)
+
+
+@pytest.fixture
+def without_coalescing(spark) -> Iterator[None]:
+    """Keep small shuffles spread over several tasks, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

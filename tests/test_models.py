@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.vectors import is_usable
 from evenkeel.kernels.count_min import DEFAULT_SKETCH, CountMin, Hash
-from evenkeel.models import forecast, persistence, shapes, sketch_bias
+from evenkeel.models import forecast, hash_tuning, persistence, shapes, sketch_bias
 from evenkeel.operators.cohorts import pool_cohorts
 from evenkeel.operators.search import TRIPLE_IDS, flat_triples
 from evenkeel.plans import inputs, learning
@@ -161,6 +161,30 @@ def test_tuned_hashes_report_their_true_errors(spark, request, fixture, gain):
     assert rows[0].error <= gain * rows[0].default_error
 
 
+def test_both_models_are_fitted_on_twenty_rows(spark):
+    random = np.random.default_rng(0)
+    loads = table(spark, list(zip(random.integers(99, size=(20, 720)).tolist())), "vec array<int>")
+    fitted, unfitted = (
+        sketch_bias.predict_variances(loads, F.lit(held_out), DEFAULT_SKETCH)
+        .selectExpr("sum(pow(ln(predicted / var), 2))")
+        .first()[0]
+        for held_out in (False, True)
+    )
+    assert fitted < unfitted
+    store = [(f"v{n}", 1, [0, n * n // 3, 0, 99 * (n == 5)]) for n in range(6)]
+    cohorts = pool_cohorts(table(spark, store, "pool_vectors"))
+    rows = persistence.predict_persistence(cohorts, 410, F.lit(False)).collect()
+    assert len(rows) == 20 and all((row.probability > 0.5) == row.holds for row in rows)
+
+
+def test_tuning_goes_beyond_its_fixed_candidates(spark):
+    loads = np.zeros((30, 2_000), int)
+    loads[:, np.random.default_rng(0).choice(2_000, 60, replace=False)] = 500
+    vectors = table(spark, list(zip(loads.tolist())), "vec array<int>")
+    tuned = hash_tuning.tune_hashes(vectors, DEFAULT_SKETCH).collect()
+    assert {Hash(*row[1:4]) for row in tuned} - set(hash_tuning.candidate_hashes(DEFAULT_SKETCH))
+
+
 def test_periodic_series_are_continued_in_phase(spark):
     def series(period: int, start: int, stop: int) -> list[int]:
         return [(hour % period) ** 2 for hour in range(start, stop)]

@@ -8,6 +8,7 @@ import pytest
 
 from evenkeel.operators.assignment import assign_triples
 from evenkeel.operators.cohorts import pool_cohorts
+from evenkeel.operators.components import connected_components
 from evenkeel.operators.graphs import disjoint_triples, match_components
 from evenkeel.operators.growth import grow_groups
 from evenkeel.operators.search import TRIPLE_SCHEMA
@@ -28,18 +29,16 @@ def tangled_matches() -> list[tuple]:
     return tangle + tangle[:3] + chain + star
 
 
-@pytest.mark.parametrize("max_local_rows", [0, 1000])
-def test_disjoint_triples_equal_the_greedy_pass(spark, max_local_rows):
+def test_disjoint_triples_equal_the_greedy_pass(spark):
     matches, used, taken = tangled_matches(), set(), []
     for match in sorted(matches, key=lambda row: (row[3], row[:3])):
         if used.isdisjoint(match[:3]):
             used.update(match[:3])
             taken.append(match)
-    assert_rows(disjoint_triples(table(spark, matches, MATCH_SCHEMA), max_local_rows), taken)
+    assert_rows(disjoint_triples(table(spark, matches, MATCH_SCHEMA)), taken)
 
 
-@pytest.mark.parametrize("max_local_rows", [12, 1000])
-def test_components_follow_chains_of_links(spark, max_local_rows):
+def test_components_follow_chains_of_links(spark):
     matches, families = tangled_matches(), []
     for match in matches:
         linked = [family for family in families if not family.isdisjoint(match[:3])]
@@ -49,7 +48,14 @@ def test_components_follow_chains_of_links(spark, max_local_rows):
         for family in families
         for member in family
     ]
-    assert_rows(match_components(table(spark, matches, MATCH_SCHEMA), max_local_rows), expected)
+    assert_rows(match_components(table(spark, matches, MATCH_SCHEMA)), expected)
+
+
+@pytest.mark.usefixtures("without_coalescing")
+def test_a_long_chain_in_random_order_is_one_component(spark):
+    nodes = random.Random(2).sample(range(300), 300)
+    links = table(spark, [*zip(nodes, nodes[1:]), (900, 900), (901, 902)], "a int, b int")
+    assert_rows(connected_components(links), [*((node, 0) for node in range(1, 300)), (902, 901)])
 
 
 def grown_by_hand(pool: int, members: list, tau: float) -> list[tuple]:

@@ -28,8 +28,7 @@ def test_quantiles_of_a_cohort_of_several_blocks(spark):
         assert 100 * row.n / row.candidates == pytest.approx(percents[row.tau], abs=0.3)
 
 
-def test_weights_stand_for_all_triples_when_only_some_blocks_are_drawn(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "_MAX_BLOCKS", 20)
+def test_all_blocks_of_a_large_cohort_share_the_draws(spark):
     vectors = spark.range(50_000).selectExpr("string(id) AS id", "array(int(id), 0) AS vec")
     sample = sampling.sample_variances(Cohorts(vectors), draws=10_000)
     drawn, weight = sample.selectExpr("count(*)", "sum(weight)").first()

@@ -9,7 +9,7 @@ from evenkeel.functions.columns import choose
 from evenkeel.operators import joins, tiling
 from evenkeel.operators.cohorts import pool_cohorts
 from evenkeel.operators.joins import Lookup, salted_join
-from evenkeel.operators.ordering import running_totals, top_k
+from evenkeel.operators.ordering import predecessors, running_totals, top_k
 from evenkeel.operators.search import flat_triples, ordered_triples
 from tests import brute_force
 from tests.compare import assert_rows
@@ -61,18 +61,30 @@ def test_a_search_gives_the_same_rows_when_memory_forces_many_blocks(spark, monk
     assert_rows(flat_triples(cohorts, 410), brute_force.pool_matches(store, 410))
 
 
-@pytest.fixture
-def without_coalescing(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+@pytest.mark.usefixtures("without_coalescing")
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_key_is_joined_in_several_tasks(facts, labels, hot_key):
+    joined = salted_join(facts, labels, ["key"], "left", rows_per_salt=20)
+    tasks = joined.select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in tasks if key == hot_key}) > 2
+
+
+@pytest.mark.parametrize("size", [5, 3_000])
+def test_a_lookup_computes_its_table_once(spark, facts, size):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    keys = spark.range(size).toDF("key").mapInArrow(counted, "key bigint")
+    assert Lookup(keys, ["key"]).join(facts).count() > 0 and computed.value == size
 
 
 @pytest.mark.usefixtures("without_coalescing")
-def test_a_hot_key_is_joined_in_several_tasks(facts, labels):
-    joined = salted_join(facts, labels, ["key"], rows_per_salt=20)
-    tasks = joined.select("key", F.spark_partition_id()).collect()
-    assert len({task for key, task in tasks if key == 0}) > 2
+def test_predecessors_cross_the_borders_of_ranges(facts):
+    assert_rows(predecessors(facts, "id"), zip(range(900), [None, *range(899)]))
 
 
 @pytest.mark.usefixtures("without_coalescing")
