@@ -6,6 +6,10 @@ weight is at most ``2 * tau / 3``. Unless both vectors are nearly flat, that tak
 about -0.5 or less, which is rare. Finding the light pairs and then trying every third vector on
 those alone is two matrix products, and misses nothing.
 
+Periodic loads are often that opposed. Members may therefore carry a ``trend`` (see
+`evenkeel.kernels.trends`), whose weight is taken off each pair's. Within a triple, the trends'
+weights add up to a square, so a flat triple still holds a light pair, whatever the trends are.
+
 The products run in single precision, with a margin that covers their worst error. Whatever passes
 is scored again in exact integers.
 """
@@ -27,26 +31,32 @@ _SIDE = 1024
 _LONGEST_IN_SINGLE_PRECISION = 1 << 16
 
 
-def _lift(vectors: np.ndarray) -> np.ndarray:
-    """Rows ``(u, v, 1)``: the ``u`` multiply to covariances and ``v`` understates the variance."""
+def _lift(vectors: np.ndarray, trends: np.ndarray | None = None) -> np.ndarray:
+    """Rows ``(u, t, v, 1)``, whose ``u`` multiply to covariances and ``t`` to those of the trends.
+
+    ``v`` understates the variance less that of the trend.
+    """
     count, length = vectors.shape
+    trends = np.zeros((count, 0)) if trends is None else trends / length
+    width = length + trends.shape[1]
     precision = np.float32 if length <= _LONGEST_IN_SINGLE_PRECISION else np.float64
-    margin = 2 * (length + 8) * float(np.finfo(precision).eps)
+    margin = 2 * (width + 8) * float(np.finfo(precision).eps)
     centred = exact.centre(vectors)
     units = (centred - centred.mean(axis=1, keepdims=True)) / np.sqrt(length)
-    lifted = np.ones((count, length + 2), dtype=precision)
-    lifted[:, :length] = units
-    lifted[:, length] = np.einsum("ij,ij->i", units, units) * (1 - margin)
+    lifted = np.ones((count, width + 2), dtype=precision)
+    lifted[:, :length], lifted[:, length:width] = units, trends
+    whole, trending = (np.einsum("ij,ij->i", rows, rows) for rows in (units, trends))
+    lifted[:, width] = whole * (1 - margin) - trending * (1 + margin)
     return lifted
 
 
 def _screen(
-    vectors: np.ndarray, lifted: np.ndarray, cross: int, limit: float
+    probes: np.ndarray, lifted: np.ndarray, length: int, cross: int, limit: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunks of row pairs that include all with ``var + var + cross * cov <= limit``."""
-    probes = _lift(vectors)
-    # (cross * u, 1, v) times (u, v, 1) gives the whole bound in one product.
-    probes = np.hstack([cross * probes[:, :-2], probes[:, [-1, -2]]])
+    """Chunks of pairs of lifted rows that include all with ``var + var + cross * cov <= limit``."""
+    # (cross * u, -cross * t, 1, v) times (u, t, v, 1) gives the whole bound in one product.
+    units, trends = probes[:, :length], probes[:, length:-2]
+    probes = np.hstack([cross * units, -cross * trends, probes[:, [-1, -2]]])
     for start in range(0, len(lifted), _SIDE):
         bounds = probes @ lifted[start : start + _SIDE].T
         rows, columns = np.divmod(np.flatnonzero(bounds <= limit), bounds.shape[1])
@@ -54,14 +64,18 @@ def _screen(
             yield rows, columns + start
 
 
-def _screen_pairs(tile: Tile, cross: int, limit: float) -> Iterator[Combinations]:
+def _screen_pairs(
+    tile: Tile, trends: np.ndarray, cross: int, limit: float
+) -> Iterator[Combinations]:
     """Screen the pairs between a tile's two blocks, or within its only one."""
     left, right = tile.spans
-    lifted = _lift(tile.vectors[right])
+    length = tile.vectors.shape[1]
+    lifted = _lift(tile.vectors[right], trends[right])
     for start in range(left.start, left.stop, _SIDE):
-        probes = tile.vectors[start : min(start + _SIDE, left.stop)]
+        part = slice(start, min(start + _SIDE, left.stop))
+        probes = _lift(tile.vectors[part], trends[part])
         first = max(start, right.start)
-        for rows, columns in _screen(probes, lifted[first - right.start :], cross, limit):
+        for rows, columns in _screen(probes, lifted[first - right.start :], length, cross, limit):
             a, b = rows + start, columns + first
             if pairs := Combinations(tile, [a, b])[a < b].with_different_ids():
                 yield pairs
@@ -69,14 +83,14 @@ def _screen_pairs(tile: Tile, cross: int, limit: float) -> Iterator[Combinations
 
 def flat_pairs(tile: Tile, tau: float) -> Iterator[Combinations]:
     """The pairs of a tile whose sum has a variance of at most ``tau``."""
-    for candidates in _screen_pairs(tile, 2, tau):
+    for candidates in _screen_pairs(tile, np.zeros((len(tile), 0)), 2, tau):
         pairs = tile.pick(*candidates.members)
         yield pairs[pairs.score() <= tau]
 
 
 def light_pairs(tile: Tile, tau: float) -> Iterator[Combinations]:
     """The light pairs of a tile, and possibly a few that miss being light by a hair."""
-    return _screen_pairs(tile, 4, 2 * tau / 3)
+    return _screen_pairs(tile, tile.trends, 4, 2 * tau / 3)
 
 
 def pack(pairs: Combinations) -> Rows:
@@ -110,13 +124,13 @@ def closed_triples(tile: Tile, tau: float) -> Iterator[Combinations]:
         a = first[start : start + _SIDE]
         b = second[start : start + _SIDE]
         sums = tile.vectors[a].astype(np.int64) + tile.vectors[b]
-        for rows, columns in _screen(sums, lifted, 2, tau):
+        for rows, columns in _screen(_lift(sums), lifted, sums.shape[1], 2, tau):
             triples = tile.pick(a[rows], b[rows], columns + thirds.start).with_different_ids()
             if matches := triples[(triples.score() <= tau) & _last_is_heaviest(triples)]:
                 yield matches
 
 
-def flat_quadruples(tile: Tile, tau: int) -> Iterator[Combinations]:
+def flat_quadruples(tile: Tile, tau: float) -> Iterator[Combinations]:
     """The quadruples of a tile whose sum has a variance of at most ``tau``.
 
     Without its heaviest member a quadruple keeps at most half of its pair weights, so only
@@ -151,6 +165,9 @@ def _last_is_heaviest(combinations: Combinations) -> np.ndarray:
     """Whether the last member's pairs weigh the most, ties going to the largest id."""
     members = combinations.members
     (weights,), _ = combinations.tile.pair_weights(len(members))
+    if (trends := combinations.tile.trends).any():
+        products = exact.inner_products(trends, trends)
+        weights = weights - np.add.outer(products.diagonal(), products.diagonal()) - 4 * products
     loads = [0] * len(members)
     for a, b in itertools.combinations(range(len(members)), 2):
         weight = weights[members[a], members[b]]

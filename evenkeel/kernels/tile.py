@@ -69,6 +69,20 @@ class Tile:
         """The value of a column that is the same in all rows."""
         return self.rows[name][0].as_py()
 
+    def bound(self, tau: float | str) -> float:
+        """A bound that is given as a number, or as the name of a column that the tile shares."""
+        return self.shared(tau) if isinstance(tau, str) else tau
+
+    @cached_property
+    def trends(self) -> np.ndarray:
+        """The optional column ``trend`` as a matrix, filled up with zeros."""
+        if "trend" not in self.rows.column_names:
+            return np.zeros((len(self), 0), np.int64)
+        widths = self.rows["trend"].value_lengths().fill_null(0).to_numpy()
+        trends = np.zeros((len(self), widths.max(initial=0)), np.int64)
+        trends[np.arange(trends.shape[1]) < widths[:, None]] = self.rows["trend"].flatten()
+        return trends
+
     def derive(self, compute: Callable[[np.ndarray], Any]) -> Any:
         """``compute(vectors)``, worked out once per tile."""
         if compute not in self._derived:

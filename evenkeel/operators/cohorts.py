@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from evenkeel.functions.vectors import is_usable
@@ -11,7 +12,8 @@ from evenkeel.kernels import screening
 from evenkeel.kernels.tile import Combinations, Kernel, Reducer, Rows, Tile
 from evenkeel.operators import tiling
 from evenkeel.operators.joins import Lookup
-from evenkeel.operators.tiling import BLOCK_SIZE, Tiles
+from evenkeel.operators.tiling import BLOCK_SIZE, Pruning, Tiles
+from evenkeel.operators.trends import cohort_patterns, with_trends
 from evenkeel.sources.folders import materialize
 
 # A bound on the variance: a number, or the name of a key column that holds each group's own.
@@ -22,7 +24,10 @@ _MIN_BLOCKS = 4
 _BLOCKS_WORTH_SCANNING = 4
 
 # Columns that a search adds to the members on their way to a tile.
-_RESERVED = set("block block_count blocks pack partners place salt salts size task tile".split())
+_RESERVED = set(
+    "block block_count blocks pack partners patterns place rest salt salts size task tile "
+    "trend".split()
+)
 
 
 class Cohorts:
@@ -46,7 +51,11 @@ class Cohorts:
         self.keys = list(keys)
         self.cohort_keys = [*keys, "vec_length"]
         self.block_size = block_size
-        self.members = vectors.where(is_usable()).withColumn("vec_length", F.size("vec"))
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """The rows that take part in searches, with their ``vec_length``."""
+        return self.vectors.where(is_usable()).withColumn("vec_length", F.size("vec"))
 
     def sizes(self) -> DataFrame:
         """The ``size`` of every cohort."""
@@ -68,11 +77,11 @@ class Cohorts:
     @cached_property
     def crowded(self) -> Lookup | None:
         """The sizes of the crowded cohorts, or None if there are none."""
-        if self.largest_group <= self.block_size:
+        if self.keys and self.largest_group <= self.block_size:
             return None
         return Lookup(self.sizes().where(F.col("size") > self.block_size), self.cohort_keys) or None
 
-    def split(self, size: int | None = None) -> tuple["Cohorts", DataFrame | None]:
+    def split(self, size: int | None = None) -> tuple[Self, DataFrame | None]:
         """The cohorts of up to ``size`` vectors, and the members of the larger ones, if any.
 
         By default that is the size up to which one scan beats several pruned searches.
@@ -83,70 +92,113 @@ class Cohorts:
         larger = Lookup(self.sizes().where(F.col("size") > size), self.cohort_keys)
         if not larger:
             return self, None
-        others = Cohorts(larger.join(self.members, "anti"), self.keys, self.block_size)
+        others = type(self)(larger.join(self.members, "anti"), self.keys, self.block_size)
         return others, larger.join(self.members, "semi")
 
     def small_tiles(self, arity: int) -> Tiles:
         """One tile for each cohort that is not crowded."""
         members = self.crowded.join(self.members, "anti") if self.crowded else self.members
-        tasks = tiling.tasks_for(self.spark, self._census.vectors)
+        # Without keys there is a cohort per length only, which is not worth a job to count.
+        tasks = tiling.tasks_for(self.spark, self._census.vectors if self.keys else 1)
         return tiling.whole_tiles(members, self.cohort_keys, arity, tasks)
 
     def crowded_members(self) -> DataFrame:
         """The members of the crowded cohorts."""
         return self.crowded.join(self.members, "semi")
 
-    def crowded_tiles(self, arity: int, block_count: Column) -> Tiles:
-        """The tiles of the crowded cohorts, given their number of blocks in terms of ``size``."""
-        layout = self.crowded.table.select(*self.cohort_keys, block_count.alias("block_count"))
-        return tiling.block_tiles(self.members, Lookup(layout, self.cohort_keys), arity)
+    def _layout(self, block_count: str) -> Lookup:
+        """The crowded cohorts with their number of blocks, given as SQL in terms of ``size``."""
+        layout = self.crowded.table.withColumn("block_count", F.expr(block_count))
+        return Lookup(layout, self.cohort_keys, stored=True)
 
-    def _wide_tiles(self) -> Tiles:
+    def _wide_tiles(self, members: DataFrame) -> Tiles:
         block_count = tiling.wide_blocks_sql(self.spark, "size", self.block_size)
-        return self.crowded_tiles(2, F.expr(block_count))
+        return tiling.block_tiles(members, self._layout(block_count), 2)
+
+    def patterns(self, tau: Tau) -> Lookup | None:
+        """The shared patterns of crowded cohorts that would slow a search for ``tau``, if any."""
+        if not self.crowded:
+            return None
+        return Lookup(cohort_patterns(self.members, self.crowded, tau), self.cohort_keys) or None
 
     def screening_tiles(self) -> list[Tiles]:
         """Tiles that hold every pair once, few and large enough to suit matrix products."""
-        return [self.small_tiles(2), *([self._wide_tiles()] if self.crowded else [])]
+        return [self.small_tiles(2), *([self._wide_tiles(self.members)] if self.crowded else [])]
 
-    def map_tiles(self, arity: int, kernel: Kernel, schema: str) -> DataFrame:
+    def map_tiles(
+        self, arity: int, kernel: Kernel, schema: str, pruning: Pruning | None = None
+    ) -> DataFrame:
         """Run ``kernel`` on tiles that together hold every combination of ``arity`` members once.
 
         The result has the cohort's keys and ``vec_length``, then the columns of ``schema``.
         """
-        block_count = F.expr(f"int(greatest(ceil(size / {self.block_size}), {_MIN_BLOCKS}))")
-        crowded = [self.crowded_tiles(arity, block_count)] if self.crowded else []
-        return tiling.map_all([*crowded, self.small_tiles(arity)], kernel, schema)
-
-    def scan(self, reducer: Reducer, schema: str, arity: int = 3) -> DataFrame:
+        tilings = [self.small_tiles(arity)]
+        if self.crowded:
+            layout = self._layout(f"int(greatest(ceil(size / {self.block_size}), {_MIN_BLOCKS}))")
+            tilings.insert(0, tiling.block_tiles(self.members, layout, arity, pruning))
+        return tiling.map_all(tilings, kernel, schema)
+
+    def scan(
+        self, reducer: Reducer, schema: str, arity: int = 3, pruning: Pruning | None = None
+    ) -> DataFrame:
         """Pass all triples to ``reducer`` in chunks. Only what it returns leaves the task."""
-        return self.map_tiles(arity, lambda tile: map(reducer, tile.combinations()), schema)
+
+        def kernel(tile: Tile) -> Iterator[Rows]:
+            return map(reducer, tile.combinations())
+
+        return self.map_tiles(arity, kernel, schema, pruning)
 
     def scan_flat(self, tau: Tau, reducer: Reducer, schema: str) -> DataFrame:
         """Like `scan`, for the triples whose variance is at most ``tau``.
 
         Crowded cohorts are searched through their light pairs, in quadratic time as long as
-        matches are rare; see `evenkeel.kernels.screening`.
+        those are rare; see `evenkeel.kernels.screening`.
         """
 
         def visit_all(tile: Tile) -> Iterator[Rows]:
-            limit = _limit(tile, tau)
+            limit = tile.bound(tau)
             for triples in tile.combinations():
                 if matches := triples[triples.score() <= limit]:
                     yield reducer(matches)
 
-        def light_pairs(tile: Tile) -> Iterator[Combinations]:
-            return screening.light_pairs(tile, _limit(tile, tau))
-
         result = self.small_tiles(3).map(visit_all, schema)
         if not self.crowded:
             return result
-        packs = materialize(pack_pairs(self._wide_tiles(), light_pairs))
-        tiles = tiling.grid_tiles(
-            packs, self.crowded_members(), self.cohort_keys, "pack", self.block_size
-        )
+        members, packs = self.light_pairs(tau)
+        tiles = tiling.grid_tiles(packs, members, self.cohort_keys, "pack", self.block_size)
         return close_light_pairs(tiles, tau, reducer, schema).unionByName(result)
 
+    def light_pairs(self, tau: Tau) -> tuple[DataFrame, DataFrame]:
+        """The crowded cohorts' members, with trends where those help, and their light pairs."""
+
+        def find(tile: Tile) -> Iterator[Combinations]:
+            return screening.light_pairs(tile, tile.bound(tau))
+
+        members = self.crowded_members()
+        if patterns := self.patterns(tau):
+            members = materialize(with_trends(members, patterns).drop("rest"))
+        return members, materialize(pack_pairs(self._wide_tiles(members), find))
+
+
+class SketchCohorts(Cohorts):
+    """The cohorts of a table that `sketch_build` made, for the searches that score by sketch.
+
+    Sketches of different shapes form different cohorts. ``vec`` holds a sketch's rows end to end.
+    """
+
+    def __init__(
+        self, sketched: DataFrame, keys: Sequence[str] = (), block_size: int = BLOCK_SIZE
+    ) -> None:
+        super().__init__(sketched, keys, block_size)
+        self.cohort_keys = [*keys, "vec_length", "width", "depth"]
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """All sketches."""
+        if "vec" in self.vectors.columns:
+            return self.vectors
+        return self.vectors.withColumn("vec", F.flatten("sketch")).drop("sketch", "eps")
+
 
 def pack_pairs(tiles: Tiles, find: Callable[[Tile], Iterable[Combinations]]) -> DataFrame:
     """The pairs that ``find`` gives, as member rows with ``pack``, ``place`` and ``partners``."""
@@ -158,14 +210,10 @@ def pack_pairs(tiles: Tiles, find: Callable[[Tile], Iterable[Combinations]]) ->
 def close_light_pairs(tiles: Tiles, tau: Tau, reducer: Reducer, schema: str) -> DataFrame:
     """Reduce the flat triples in grid tiles that set packed light pairs against third vectors."""
     return tiles.map(
-        lambda tile: map(reducer, screening.closed_triples(tile, _limit(tile, tau))), schema
+        lambda tile: map(reducer, screening.closed_triples(tile, tile.bound(tau))), schema
     )
 
 
 def pool_cohorts(store: DataFrame, block_size: int = BLOCK_SIZE) -> Cohorts:
     """The cohorts of a store with ``vec_id``, ``pool_id`` and ``vec``."""
     return Cohorts(store.withColumnRenamed("vec_id", "id"), ["pool_id"], block_size)
-
-
-def _limit(tile: Tile, tau: Tau) -> float:
-    return tile.shared(tau) if isinstance(tau, str) else tau

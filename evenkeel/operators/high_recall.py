@@ -26,12 +26,10 @@ from evenkeel.kernels import exact, screening
 from evenkeel.kernels.arrays import as_lists, per_length
 from evenkeel.kernels.tile import Rows, Tile
 from evenkeel.operators.cohorts import Cohorts
-from evenkeel.operators.search import flat_triples
 from evenkeel.operators.tiling import Tiles, grid_tiles
+from evenkeel.operators.trends import with_trends
 from evenkeel.sources.folders import materialize
 
-# Below about this size, copying vectors to their directions costs more than it saves.
-EXACT_UP_TO = 1_000_000
 _LABELS = ("line", "id")
 _PAIR_SCHEMA = "x_line bigint, y_line bigint, x_id string, y_id string"
 
@@ -66,8 +64,8 @@ class Directions(NamedTuple):
             options.append((work, cls(count, reach)))
         return min(options)[1]
 
-    def leanings(self, seed: int) -> Column:
-        """The directions of ``vec``, numbered from 1 and negative where it leans away."""
+    def leanings(self, vec: str, seed: int) -> Column:
+        """The directions of a vector, numbered from 1 and negative where it leans away."""
 
         def project(matrix: np.ndarray) -> pa.Array:
             centred = exact.centre(matrix)
@@ -89,7 +87,7 @@ class Directions(NamedTuple):
         def directions(column: pa.Array) -> pa.Array:
             return per_length(column, project, _ELEMENTS_AT_ONCE)
 
-        return directions("vec")
+        return directions(vec)
 
 
 def _both_beyond(reach: float, correlation: float, step: float = 0.01) -> float:
@@ -100,28 +98,30 @@ def _both_beyond(reach: float, correlation: float, step: float = 0.01) -> float:
     return step * sum(normal.pdf(x) * normal.cdf((correlation * x - reach) / spread) for x in grid)
 
 
-def nearly_all_flat_triples(
-    cohorts: Cohorts, tau: float, miss: float = 0.02, exact_up_to: int = EXACT_UP_TO
-) -> DataFrame:
+def nearly_all_flat_triples(cohorts: Cohorts, tau: float, miss: float = 0.01) -> DataFrame:
     """The flat triples by ``line`` and ``id``, each with its exact ``var``.
 
-    In a cohort of more than ``exact_up_to`` vectors, a triple is missed with a probability of at
-    most ``miss``. Smaller cohorts are searched exactly, since that is faster.
+    A triple is missed with a probability of at most ``miss``, in a cohort of any size.
+    """
+    sums = _find_light_pairs(cohorts, tau, miss / 2)
+    members = cohorts.members.withColumn("flat", variance() <= _NEARLY_FLAT * tau)
+    return _in_id_order(_find_thirds(sums, members, cohorts, tau, miss / 2), cohorts.keys)
+
+
+def _find_light_pairs(cohorts: Cohorts, tau: float, miss: float) -> DataFrame:
+    """Nearly all light pairs, each once, with their sum as ``vec``.
+
+    Where vectors share patterns, they are filed by the direction of what those leave of them.
     """
-    others, huge = cohorts.split(exact_up_to)
-    found_exactly = flat_triples(others, tau, _LABELS)
-    if huge is None:
-        return found_exactly
-    members = huge.withColumn("flat", variance() <= _NEARLY_FLAT * tau)
-    sums = _find_light_pairs(members, cohorts, tau, miss / 2)
-    triples = _find_thirds(sums, members, cohorts, tau, miss / 2)
-    return _in_id_order(triples, cohorts.keys).unionByName(found_exactly)
-
-
-def _find_light_pairs(members: DataFrame, cohorts: Cohorts, tau: float, miss: float) -> DataFrame:
-    """Nearly all light pairs, each once, with their sum as ``vec``."""
     directions = Directions.cheapest(cohorts.largest_group, _PAIR_OPPOSITION, miss)
-    leaning = materialize(members.withColumn("leanings", directions.leanings(seed=1)))
+    members, pointer = cohorts.members, "vec"
+    if patterns := cohorts.patterns(tau):
+        members, pointer = with_trends(members, patterns), "rest"
+    filing = {
+        "flat": variance(pointer) <= _NEARLY_FLAT * tau,
+        "leanings": directions.leanings(pointer, seed=1),
+    }
+    leaning = materialize(members.withColumns(filing).drop("rest"))
     tiles = _opposite_ends(leaning, leaning, cohorts, one_way=True)
     sums = tiles.map(lambda tile: _light_sums(tile, tau), f"{_PAIR_SCHEMA}, vec array<bigint>")
     return sums.dropDuplicates([*cohorts.keys, "x_line", "y_line"])
@@ -133,7 +133,7 @@ def _find_thirds(
     """Nearly all vectors that make a pair's sum flat, each possibly several times."""
     directions = Directions.cheapest(cohorts.largest_group, _THIRD_OPPOSITION, miss)
     left, right = (
-        materialize(side.withColumn("leanings", directions.leanings(seed=2)))
+        materialize(side.withColumn("leanings", directions.leanings("vec", seed=2)))
         for side in (sums.withColumn("id", F.col("x_id")), members)
     )
     tiles = _opposite_ends(left, right, cohorts, one_way=False)

@@ -13,20 +13,20 @@ from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.ordering import running_totals, top_k
 from evenkeel.operators.search import TRIPLE_IDS, listing
 from evenkeel.sources.folders import materialize
-from evenkeel.thresholds import Threshold, above, at_most, below, tightest_first
+from evenkeel.thresholds import Threshold, above, at_most, below, tau_field, tightest_first
 
 
-def filter_at_most(scored: DataFrame, tau: int, score: str = "var") -> DataFrame:
+def filter_at_most(scored: DataFrame, tau: float, score: str = "var") -> DataFrame:
     """The rows that score ``tau`` or less."""
     return scored.where(at_most(tau).passes(F.col(score)))
 
 
-def filter_below(scored: DataFrame, tau: int, score: str = "var") -> DataFrame:
+def filter_below(scored: DataFrame, tau: float, score: str = "var") -> DataFrame:
     """The rows that score strictly less than ``tau``."""
     return scored.where(below(tau).passes(F.col(score)))
 
 
-def filter_above(scored: DataFrame, tau: int, score: str = "var") -> DataFrame:
+def filter_above(scored: DataFrame, tau: float, score: str = "var") -> DataFrame:
     """The rows that score strictly more than ``tau``."""
     return scored.where(above(tau).passes(F.col(score)))
 
@@ -93,7 +93,7 @@ def threshold_sweep(
             for cell, threshold in zip(cells, thresholds)
         ]
 
-    schema = "mode string, tau int, candidates bigint, n bigint"
+    schema = f"mode string, {tau_field(t.tau for t in thresholds)}, candidates bigint, n bigint"
     if cohorts.crowded and all(threshold.mode != "above" for threshold in thresholds):
         passing = cohorts.scan_flat(max(threshold.tau for threshold in thresholds), count, schema)
         candidates = F.col("triples").cast("bigint").alias("candidates")
@@ -142,7 +142,7 @@ def preview_matches(
     return top_k(matches, keys, [*TRIPLE_IDS, score], k, rank="slot")
 
 
-def preview_search(cohorts: Cohorts, taus: Sequence[int], k: int = 10) -> DataFrame:
+def preview_search(cohorts: Cohorts, taus: Sequence[float], k: int = 10) -> DataFrame:
     """`preview_matches` for each group and inclusive ``tau``, with the number of all matches ``n``.
 
     Matches are counted and cut to ``k`` inside their tile, so they are never all listed.
@@ -160,7 +160,7 @@ def preview_search(cohorts: Cohorts, taus: Sequence[int], k: int = 10) -> DataFr
         return listed(first) | {"tau": np.repeat(taus, shown), "n": counts}
 
     keys = [*cohorts.keys, "tau"]
-    schema = f"{schema}, tau int, n bigint"
+    schema = f"{schema}, {tau_field(taus)}, n bigint"
     partial = materialize(cohorts.scan_flat(max(taus), first_matches, schema))
     totals = partial.groupBy(keys).agg(F.sum("n").alias("n"))
     preview = preview_matches(partial.drop("n"), keys, k).join(totals.hint("merge"), keys)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.vectors import fingerprint, variance
@@ -13,7 +13,7 @@ from evenkeel.kernels.tile import MEMBER_NAMES, Combinations, Reducer, Rows, Til
 from evenkeel.operators.cohorts import Cohorts, Tau
 from evenkeel.operators.joins import Lookup, row_hash
 from evenkeel.operators.ordering import top_k
-from evenkeel.operators.tiling import BLOCK_SIZE, map_all
+from evenkeel.operators.tiling import BLOCK_SIZE, Pruning, map_all
 from evenkeel.sources.folders import materialize
 from evenkeel.thresholds import Threshold
 
@@ -61,9 +61,19 @@ def triple_search(cohorts: Cohorts, threshold: Threshold) -> DataFrame:
     """The triples whose ``var`` passes a threshold of any mode."""
     if threshold.mode != "above":
         return flat_triples(cohorts, threshold.tau).where(threshold.passes(F.col("var")))
+    return extreme_triples(cohorts, -math.inf, threshold.tau)
+
+
+def extreme_triples(cohorts: Cohorts, up_to: float, over: float) -> DataFrame:
+    """The triples whose ``var`` is at most ``up_to`` or more than ``over``, in one scan."""
     listed, schema = listing(cohorts.members, 3)
-    matches = cohorts.scan(lambda found: listed(found[threshold.passes(found.score())]), schema)
-    return matches.drop("vec_length")
+
+    def extremes(triples: Combinations) -> Rows:
+        variances = triples.score()
+        return listed(triples[(variances <= up_to) | (variances > over)])
+
+    pruning = Pruning(variance(), lambda least, greatest: (least <= up_to) | (greatest > over))
+    return cohorts.scan(extremes, schema, pruning=pruning).drop("vec_length")
 
 
 def flat_pairs(cohorts: Cohorts, tau: float, labels: Sequence[str] = ("id",)) -> DataFrame:
@@ -76,14 +86,15 @@ def flat_pairs(cohorts: Cohorts, tau: float, labels: Sequence[str] = ("id",)) ->
     return map_all(cohorts.screening_tiles(), kernel, schema).drop("vec_length")
 
 
-def flat_quadruples(cohorts: Cohorts, tau: int) -> DataFrame:
+def flat_quadruples(cohorts: Cohorts, tau: float) -> DataFrame:
     """The quadruples whose ``var`` is at most ``tau``."""
     listed, schema = listing(cohorts.members, 4)
 
     def kernel(tile: Tile) -> Iterator[Rows]:
         return map(listed, screening.flat_quadruples(tile, tau))
 
-    return cohorts.map_tiles(4, kernel, schema).drop("vec_length")
+    pruning = Pruning(variance(), lambda least, _: least <= tau)
+    return cohorts.map_tiles(4, kernel, schema, pruning).drop("vec_length")
 
 
 def cross_pool_triples(
@@ -103,9 +114,23 @@ def cross_pool_triples(
 
 
 def most_volatile_triples(cohorts: Cohorts, k: int) -> DataFrame:
-    """Each group's ``k`` triples with the highest ``var``, numbered by ``place``."""
+    """Each group's ``k`` triples with the highest ``var``, numbered by ``place``.
+
+    In a crowded cohort, the most volatile vectors give a floor that rules out most tiles.
+    """
+    if not cohorts.crowded:
+        return _most_volatile(cohorts, k)
+    leading = _leading_block(cohorts, cohorts.crowded_members(), -variance())
+    floors = _most_volatile(leading, k).where(F.col("place") == k)
+    floors = Lookup(floors.select(*cohorts.keys, F.col("var").alias("floor")), cohorts.keys)
+    floored = Cohorts(floors.join(cohorts.members, "left"), cohorts.keys, cohorts.block_size)
+    pruning = Pruning(variance(), lambda _, greatest: greatest >= F.zeroifnull("floor"))
+    return _most_volatile(floored, k, pruning)
+
+
+def _most_volatile(cohorts: Cohorts, k: int, pruning: Pruning | None = None) -> DataFrame:
     listed, schema = listing(cohorts.members, 3)
-    leaders = cohorts.scan(lambda triples: listed(triples.first(k, -triples.score())), schema)
+    leaders = cohorts.scan(lambda found: listed(found.first(k, -found.score())), schema, 3, pruning)
     ranked = top_k(leaders, cohorts.keys, [F.desc("var"), *TRIPLE_IDS], k)
     return ranked.select(*cohorts.keys, "place", *TRIPLE_IDS, "var")
 
@@ -128,7 +153,8 @@ def flattest_triples(cohorts: Cohorts, k: int) -> DataFrame:
         return flattest_under(cohorts, math.inf, k)
     members = materialize(_without_surplus_copies(cohorts, k))
     cohorts = Cohorts(members, cohorts.keys, cohorts.block_size)
-    last = flattest_under(_calmest(cohorts), math.inf, k).where(F.col("place") == k).first()
+    calmest = _leading_block(cohorts, cohorts.members, variance())
+    last = flattest_under(calmest, math.inf, k).where(F.col("place") == k).first()
     ceiling = last["var"] if last else math.inf
     for tau in sorted({ceiling / 16, ceiling / 4} - {ceiling}):
         best = materialize(flattest_under(cohorts, tau, k))
@@ -156,10 +182,9 @@ def _without_surplus_copies(cohorts: Cohorts, k: int) -> DataFrame:
     )
 
 
-def _calmest(cohorts: Cohorts) -> Cohorts:
-    """One block of each cohort: the ids with the lowest variance of their own."""
-    scored = cohorts.members.withColumn("own_var", variance())
-    one_per_id = top_k(scored, [*cohorts.cohort_keys, "id"], ["own_var"], 1)
-    calmest = top_k(one_per_id, cohorts.cohort_keys, ["own_var", "id"], cohorts.block_size)
-    members = materialize(calmest.select(cohorts.members.columns))
-    return Cohorts(members, cohorts.keys, cohorts.block_size)
+def _leading_block(cohorts: Cohorts, members: DataFrame, order: Column) -> Cohorts:
+    """One block of each cohort among some members: the ids that come first in an order."""
+    scored = members.withColumn("own_score", order)
+    one_per_id = top_k(scored, [*cohorts.cohort_keys, "id"], ["own_score"], 1)
+    leading = top_k(one_per_id, cohorts.cohort_keys, ["own_score", "id"], cohorts.block_size)
+    return Cohorts(materialize(leading.select(members.columns)), cohorts.keys, cohorts.block_size)

@@ -13,7 +13,7 @@ from evenkeel.kernels.tile import Combinations, Rows
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.ordering import top_k
 from evenkeel.operators.reports import add_up
-from evenkeel.thresholds import Threshold
+from evenkeel.thresholds import Threshold, tau_field
 
 
 def precision_recall(
@@ -36,7 +36,8 @@ def precision_recall(
                 rows.append(cell(shape, threshold) | counts)
         return rows
 
-    schema = "eps double, mode string, tau int, tp bigint, fp bigint, fn bigint"
+    tau = tau_field(threshold.tau for threshold in thresholds)
+    schema = f"eps double, mode string, {tau}, tp bigint, fp bigint, fn bigint"
     partial = cohorts.scan(count, schema)
     cells = [cell(shape, threshold) for shape in shapes for threshold in thresholds]
     rates = {

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from evenkeel.functions.vectors import has_null_sql, variance_sql
+from evenkeel.functions.vectors import variance_sql
 from evenkeel.kernels import screening
 from evenkeel.kernels.tile import Kernel, Rows, Tile
+from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.joins import MAX_SALTED_KEYS, ROWS_PER_SALT
 from evenkeel.operators.search import TRIPLE_SCHEMA
 from evenkeel.operators.tiling import BLOCK_SIZE, wide_blocks_sql
+from evenkeel.operators.trends import with_trends
 from evenkeel.sources.folders import materialize
 
 _VECTOR_VARIANCE = f"""
@@ -28,25 +30,18 @@ RETURNS DOUBLE
 RETURN vector_variance(zip_with(zip_with(a, b, (i, j) -> i + j), c, (i, j) -> i + j))
 """
 
-_MEMBERS = """
-SELECT size(vec) AS vec_length, line, id, vec
-FROM {vectors}
-WHERE size(vec) > 0 AND NOT {has_null}
-"""
-
 # A layout has a row per vector length, and k lengths take k * k / 2 elements. Even 100 TB thus give
 # only a few million tiny rows to broadcast, whereas a shuffle would send a cohort to one task.
 _LIGHT_PAIRS = """
-WITH members AS ({members}),
-layout AS (
-  SELECT vec_length, {block_count} AS block_count FROM members GROUP BY vec_length
+WITH layout AS (
+  SELECT vec_length, {block_count} AS block_count FROM {members} GROUP BY vec_length
 ),
 dealt AS (
   SELECT /*+ BROADCAST(layout) */ *, int(pmod(xxhash64(line), block_count)) AS block
-  FROM members JOIN layout USING (vec_length)
+  FROM {members} JOIN layout USING (vec_length)
 ),
 tiles AS (
-  SELECT vec_length, id, vec, block, double(:tau) AS tau,
+  SELECT vec_length, id, vec, trend, block, double(:tau) AS tau,
          array(least(block, other), greatest(block, other)) AS blocks,
          bigint(least(block, other)) * block_count + greatest(block, other) AS tile
   FROM dealt LATERAL VIEW explode(sequence(0, block_count - 1)) AS other
@@ -56,10 +51,10 @@ SELECT * FROM light_pairs(TABLE(tiles) PARTITION BY (vec_length, tile))
 
 _CLOSED_TRIPLES = """
 WITH sides AS (
-  SELECT vec_length, id, vec, pack, place, partners, 0 AS block, xxhash64(pack) AS hash
+  SELECT vec_length, id, vec, trend, pack, place, partners, 0 AS block, xxhash64(pack) AS hash
   FROM {packs}
   UNION ALL
-  SELECT vec_length, id, vec, NULL, NULL, NULL, 1, xxhash64(line) FROM ({members})
+  SELECT vec_length, id, vec, trend, NULL, NULL, NULL, 1, xxhash64(line) FROM {members}
 ),
 layout AS (
   SELECT vec_length, {height} AS height, {width} AS width
@@ -68,7 +63,7 @@ layout AS (
   HAVING count_if(block = 0) > 0
 ),
 tiles AS (
-  SELECT /*+ BROADCAST(layout) */ vec_length, id, vec, pack, place, partners, block,
+  SELECT /*+ BROADCAST(layout) */ vec_length, id, vec, trend, pack, place, partners, block,
          double(:tau) AS tau, array(0, 1) AS blocks,
          if(block = 0, pmod(hash, height), other) * width
            + if(block = 0, other, pmod(hash, width)) AS tile
@@ -78,7 +73,7 @@ tiles AS (
 SELECT * FROM closed_triples(TABLE(tiles) PARTITION BY (vec_length, tile))
 """
 
-# Each named vector is fetched once. The requests for a popular one are dealt out by a salt.
+# Each named vector is fetched once. The requests for a popular one, or for none, are dealt out.
 _SCORED_REQUESTS = f"""
 WITH named AS (
   SELECT request_id, explode(array(x_id, y_id, z_id)) AS vec_id FROM IDENTIFIER(:requests)
@@ -93,7 +88,7 @@ popular AS (
 ),
 dealt AS (
   SELECT /*+ BROADCAST(popular) */ request_id, vec_id,
-         pmod(xxhash64(request_id), coalesce(salts, 1)) AS salt
+         if(vec_id IS NULL, request_id, pmod(xxhash64(request_id), coalesce(salts, 1))) AS salt
   FROM named LEFT JOIN popular USING (vec_id)
 ),
 copied AS (
@@ -141,20 +136,27 @@ def triple_search_sql(
     """
     if not (vectors.isidentifier() and matches.isidentifier()):
         raise ValueError(f"expected plain view names, not {vectors!r} and {matches!r}")
-    pack_schema = f"vec_length int, id string, vec array<int>, {screening.PACK_SCHEMA}"
+    member_schema = "vec_length int, id string, vec array<int>, trend array<bigint>"
+    pack_schema = f"{member_schema}, {screening.PACK_SCHEMA}"
     _register_table_function(spark, "light_pairs", _light_pairs, pack_schema)
     _register_table_function(spark, "closed_triples", _closed, f"{TRIPLE_SCHEMA}, var double")
     parts = {
-        "members": _MEMBERS.format(vectors=vectors, has_null=has_null_sql("vec")),
+        "members": f"{matches}_members",
         "packs": f"{matches}_light_pairs",
         "block_count": wide_blocks_sql(spark, "count(*)", block_size),
         "height": wide_blocks_sql(spark, "count_if(block = 0)", block_size),
         "width": wide_blocks_sql(spark, "count_if(block = 1)", block_size),
     }
+    cohorts = Cohorts(spark.table(vectors).select("line", "id", "vec"), block_size=block_size)
+    members = cohorts.members.withColumn("trend", F.lit(None).cast("array<bigint>"))
+    if patterns := cohorts.patterns(tau):
+        members = materialize(with_trends(cohorts.members, patterns).drop("rest"))
+    members.createOrReplaceTempView(parts["members"])
     for view, statement in [(parts["packs"], _LIGHT_PAIRS), (matches, _CLOSED_TRIPLES)]:
         rows = spark.sql(statement.format(**parts), args={"tau": tau})
         materialize(rows).createOrReplaceTempView(view)
-    spark.catalog.dropTempView(parts["packs"])
+    for view in ("members", "packs"):
+        spark.catalog.dropTempView(parts[view])
     return spark.table(matches)
 
 

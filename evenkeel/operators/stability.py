@@ -12,8 +12,9 @@ from evenkeel.kernels.tile import Combinations, Rows
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.reports import triple_count
 from evenkeel.operators.search import listing
+from evenkeel.thresholds import tau_field
 
-_TALLY = "tau int, early bigint, late bigint, held bigint"
+_TALLY = "early bigint, late bigint, held bigint"
 
 
 def window_stability(cohorts: Cohorts, tau: float, window: int) -> DataFrame:
@@ -55,7 +56,7 @@ def halves(members: DataFrame, like: Cohorts, second: bool = False) -> Cohorts:
     return Cohorts(vectors, [*like.keys, "full_length"], like.block_size)
 
 
-def backtest(cohorts: Cohorts, taus: Sequence[int]) -> DataFrame:
+def backtest(cohorts: Cohorts, taus: Sequence[float]) -> DataFrame:
     """Count the triples that pass each ``tau`` in both halves of the series or in only one.
 
     ``held`` pass in both, ``lost`` only in the first and ``gained`` only in the second. A very
@@ -69,7 +70,7 @@ def backtest(cohorts: Cohorts, taus: Sequence[int]) -> DataFrame:
         return _tally(taus, early, triples.score(measures.second_half_variance))
 
     others, large = cohorts.split()
-    partial = others.scan(count, _TALLY)
+    partial = others.scan(count, f"{tau_field(taus)}, {_TALLY}")
     if large is not None:
         searched = _search_halves(large, cohorts, taus)
         partial = partial.unionByName(searched, allowMissingColumns=True)
@@ -79,7 +80,7 @@ def backtest(cohorts: Cohorts, taus: Sequence[int]) -> DataFrame:
     return totals.selectExpr(*cohorts.keys, "tau", *outcomes)
 
 
-def _tally(taus: Sequence[int], early: np.ndarray, late: np.ndarray) -> Rows:
+def _tally(taus: Sequence[float], early: np.ndarray, late: np.ndarray) -> Rows:
     """How many triples pass each tau in the first half, in the second, and in both."""
     limits = np.array(taus)[:, None]
     scores = {"early": early, "late": late, "held": np.maximum(early, late)}
@@ -87,7 +88,7 @@ def _tally(taus: Sequence[int], early: np.ndarray, late: np.ndarray) -> Rows:
     return counts | {"tau": list(taus)}
 
 
-def _search_halves(members: DataFrame, like: Cohorts, taus: Sequence[int]) -> DataFrame:
+def _search_halves(members: DataFrame, like: Cohorts, taus: Sequence[float]) -> DataFrame:
     """Tallies from the matches of either half, and empty ones for every group with triples."""
 
     def of_firsts(matches: Combinations) -> Rows:
@@ -97,8 +98,9 @@ def _search_halves(members: DataFrame, like: Cohorts, taus: Sequence[int]) -> Da
         return _tally(taus, matches.on("other").score(), matches.score())
 
     firsts, seconds = halves(members, like), halves(members, like, second=True)
-    early = firsts.scan_flat(max(taus), of_firsts, _TALLY).drop("late")
-    late = seconds.scan_flat(max(taus), of_seconds, _TALLY).drop("early", "held")
+    schema = f"{tau_field(taus)}, {_TALLY}"
+    early = firsts.scan_flat(max(taus), of_firsts, schema).drop("late")
+    late = seconds.scan_flat(max(taus), of_seconds, schema).drop("early", "held")
     with_triples = triple_count(firsts).where("triples > 0")
     empty = with_triples.select(*like.keys, F.explode(F.lit(list(taus))).alias("tau"))
     both = early.unionByName(late, allowMissingColumns=True)

@@ -6,9 +6,10 @@ that need them by one ordinary shuffle; the combinations themselves are never sh
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from evenkeel.kernels.tile import Kernel, Tile
 from evenkeel.operators.joins import Lookup, row_hash
+from evenkeel.operators.ordering import running_totals
+from evenkeel.sources.folders import materialize
 
 # Vectors in a block whose combinations are all visited: a tile then holds 17 million triples.
 BLOCK_SIZE = 256
@@ -30,6 +33,19 @@ _MAX_TASKS = 100_000
 # A crowded group may lie in few input splits. Beyond this many copies of each vector, it is first
 # dealt out by block, so that many tasks share the copying.
 _MANY_COPIES = 16
+# Bounds on a norm are widened by this share, which covers their rounding errors.
+_SLACK = 1e-9
+
+
+class Pruning(NamedTuple):
+    """Which tiles a search can skip, by the triangle inequality.
+
+    ``square`` is the square of a norm of a member, such as its variance. Given the least and the
+    greatest value that it can take for a sum within a tile, ``is_wanted`` tells if the tile counts.
+    """
+
+    square: Column
+    is_wanted: Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -99,14 +115,20 @@ def whole_tiles(members: DataFrame, keys: Sequence[str], arity: int, tasks: int)
     return Tiles(rows, keys, tasks)
 
 
-def block_tiles(members: DataFrame, layout: Lookup, arity: int) -> Tiles:
+def block_tiles(
+    members: DataFrame, layout: Lookup, arity: int, pruning: Pruning | None = None
+) -> Tiles:
     """One tile for every choice of ``arity`` blocks, repeats allowed, of each group in ``layout``.
 
-    ``layout`` gives each group's ``block_count``.
+    ``layout`` gives each group's ``size`` and ``block_count``. With ``pruning``, members are dealt
+    by their norm, and unwanted tiles are dropped before the shuffle.
     """
     blocks, tiles = _totals(layout, "block_count", _multisets_sql("block_count", arity))
-    block = F.pmod(row_hash(members), "block_count").cast("int")
-    rows = layout.join(members).withColumn("block", block)
+    rows = layout.join(members)
+    if pruning:
+        rows = _deal_by_norm(rows, layout.key, pruning.square)
+    else:
+        rows = rows.withColumn("block", F.pmod(row_hash(members), "block_count").cast("int"))
     if arity * tiles > _MANY_COPIES * blocks:
         rows = rows.repartition(min(blocks, _MAX_TASKS), *layout.key, "block")
 
@@ -116,11 +138,35 @@ def block_tiles(members: DataFrame, layout: Lookup, arity: int) -> Tiles:
     for other in others:
         rows = rows.withColumn(other, F.explode(F.sequence(lowest, F.col("block_count") - 1)))
         lowest = F.col(other)
+    if pruning:
+        chosen = [F.col(name) for name in ("block", *others)]
+        lows, highs = ([F.get(bounds, block) for block in chosen] for bounds in ("_lows", "_highs"))
+        greatest = sum(highs)
+        least = F.greatest(F.lit(0), *(low + high - greatest for low, high in zip(lows, highs)))
+        rows = rows.where(pruning.is_wanted(least**2, greatest**2))
     in_tile = F.sort_array(F.array("block", *others))
     rows = rows.select(*members.columns, "block", in_tile.alias("blocks"))
     return Tiles(rows.withColumn("tile", _tile_number(arity)), layout.key, tiles)
 
 
+def _deal_by_norm(rows: DataFrame, keys: Sequence[str], square: Column) -> DataFrame:
+    """Cut each group into equal blocks by norm, with their bounds in ``_lows`` and ``_highs``."""
+    rows = materialize(rows.withColumns({"_norm": F.sqrt(square), "_tie": row_hash(rows)}))
+    ranked = running_totals(rows, keys, ["_norm", "_tie"], {"_rank": F.lit(1)})
+    block = F.expr("int((_rank - 1) * least(block_count, size) div size)")
+    rows = materialize(ranked.withColumn("block", block))
+    bounds = (
+        rows.groupBy(*keys, "block")
+        .agg(F.min("_norm").alias("low"), F.max("_norm").alias("high"))
+        .groupBy(*keys)
+        .agg(
+            F.sort_array(F.collect_list(F.col("low") * (1 - _SLACK))).alias("_lows"),
+            F.sort_array(F.collect_list(F.col("high") * (1 + _SLACK))).alias("_highs"),
+        )
+    )
+    return Lookup(bounds, keys).join(rows)
+
+
 def grid_tiles(
     left: DataFrame,
     right: DataFrame,

@@ -11,22 +11,26 @@ from evenkeel.kernels import screening
 from evenkeel.kernels.tile import Combinations, Tile
 from evenkeel.operators import changes as feed
 from evenkeel.operators import parsing
-from evenkeel.operators.cohorts import close_light_pairs, pack_pairs, pool_cohorts
+from evenkeel.operators.cohorts import Cohorts, close_light_pairs, pack_pairs, pool_cohorts
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.reports import threshold_sweep
 from evenkeel.operators.requests import answer_requests, named_rows
 from evenkeel.operators.search import TRIPLE_IDS, TRIPLE_SCHEMA, flat_triples, listing
 from evenkeel.operators.tiling import BLOCK_SIZE, grid_tiles
+from evenkeel.operators.trends import with_trends
 from evenkeel.session import run_together
 from evenkeel.sources.folders import materialize
 from evenkeel.sources.journal import Batch, Table
 from evenkeel.sources.tables import SCHEMAS
 from evenkeel.streaming.runner import StreamJob
-from evenkeel.thresholds import FLAT, FLAT_TAU, Threshold
+from evenkeel.thresholds import FLAT, FLAT_TAU, Threshold, tau_field
 
 FILE_COUNTS = Table("counts", "file_name string, tau int, candidates bigint, n bigint")
 
-LINES = Table("lines", "vec_length int, line bigint, id string, vec array<int>")
+PATTERNS = Table("patterns", "vec_length int, patterns binary")
+LINES = Table(
+    "lines", "vec_length int, line bigint, id string, vec array<int>, trend array<bigint>"
+)
 LIGHT_PAIRS = Table("light_pairs", f"{LINES.schema}, {screening.PACK_SCHEMA}")
 LINE_MATCHES = Table(
     "matches", f"x_line bigint, y_line bigint, z_line bigint, {TRIPLE_SCHEMA}, var double"
@@ -40,6 +44,8 @@ POOL_MATCHES = Table("matches", f"pool_id bigint, {TRIPLE_SCHEMA}, var double",
 
 def search_landing_files(lines: DataFrame, thresholds: Sequence[Threshold] = FLAT) -> StreamJob:
     """Count the matches of each file in a stream of whole files, and quarantine invalid lines."""
+    if tau_field(threshold.tau for threshold in thresholds) not in FILE_COUNTS.schema:
+        raise ValueError("the table of counts holds whole thresholds only")
 
     def process(rows: DataFrame, batch: Batch) -> None:
         files = ParsedFiles.of(parsing.parse_lines(rows), ["file_name"])
@@ -72,7 +78,8 @@ def search_growing_file(
         old_lines = batch.journal.read(LINES)
         old_pairs = batch.journal.read(LIGHT_PAIRS)
         vectors = parsing.valid_vectors(parsing.parse_lines(rows))
-        new_lines = batch.append(LINES, vectors.withColumn("vec_length", F.size("vec")))
+        vectors = materialize(vectors.withColumn("vec_length", F.size("vec")))
+        new_lines = batch.append(LINES, _trending(vectors, old_lines, batch, tau, block_size))
         all_lines = _flagged("is_new", new_lines, old_lines)
 
         tiles = grid_tiles(all_lines.where("is_new"), all_lines, ["vec_length"], None, block_size)
@@ -87,6 +94,20 @@ def search_growing_file(
     return StreamJob(lines, process)
 
 
+def _trending(
+    new: DataFrame, old: DataFrame, batch: Batch, tau: float, block_size: int
+) -> DataFrame:
+    """New lines with their trends. A length keeps the first patterns that its lines ever show."""
+    known = batch.journal.read(PATTERNS)
+    lengths = Lookup(known.select("vec_length"), ["vec_length"], stored=True)
+    unexplained = lengths.join(new.unionByName(old.drop("trend")), "anti")
+    if learned := Cohorts(unexplained, block_size=block_size).patterns(tau):
+        known = known.unionByName(batch.append(PATTERNS, learned.table))
+    elif not lengths:
+        return new.withColumn("trend", F.lit(None).cast("array<bigint>"))
+    return with_trends(new, Lookup(known, ["vec_length"], stored=True))
+
+
 def _flagged(flag: str, with_flag: DataFrame, without: DataFrame) -> DataFrame:
     marked = with_flag.withColumn(flag, F.lit(True))
     return marked.unionByName(without.withColumn(flag, F.lit(False)))

@@ -1,7 +1,8 @@
 """Bounds on a variance, and the ones that the standard searches use."""
 
+import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 _COMPARISONS = {"at_most": operator.le, "below": operator.lt, "above": operator.gt}
@@ -12,34 +13,40 @@ class Threshold:
     """A bound on a score. ``at_most`` includes ``tau``; ``below`` and ``above`` are strict."""
 
     mode: str
-    tau: int
+    tau: float
 
     def __post_init__(self) -> None:
         if self.mode not in _COMPARISONS:
             raise ValueError(f"mode must be one of {sorted(_COMPARISONS)}, not {self.mode!r}")
-        if not isinstance(self.tau, int):
-            raise ValueError(f"tau must be an integer, not {self.tau!r}")
+        if not isinstance(self.tau, int | float) or math.isnan(self.tau):
+            raise ValueError(f"tau must be a number, not {self.tau!r}")
 
     def passes(self, score):
         """Compare a number, a NumPy array or a Spark column with the bound."""
         return _COMPARISONS[self.mode](score, self.tau)
 
 
-def at_most(tau: int) -> Threshold:
+def at_most(tau: float) -> Threshold:
     """The inclusive upper bound ``score <= tau``."""
     return Threshold("at_most", tau)
 
 
-def below(tau: int) -> Threshold:
+def below(tau: float) -> Threshold:
     """The strict upper bound ``score < tau``."""
     return Threshold("below", tau)
 
 
-def above(tau: int) -> Threshold:
+def above(tau: float) -> Threshold:
     """The strict lower bound ``score > tau``."""
     return Threshold("above", tau)
 
 
+def tau_field(taus: Iterable[float]) -> str:
+    """The DDL of a column ``tau`` that holds all these values: whole numbers stay whole."""
+    is_whole = all(isinstance(tau, int) and abs(tau) < 2**31 for tau in taus)
+    return "tau int" if is_whole else "tau double"
+
+
 def tightest_first(thresholds: Sequence[Threshold]) -> list[Threshold]:
     """Order thresholds of one mode so that each passes all that the ones before it pass."""
     if len({threshold.mode for threshold in thresholds}) != 1:

@@ -8,6 +8,7 @@ import pytest
 
 from evenkeel.operators import high_recall, reports, search, sql_search
 from evenkeel.operators.cohorts import Cohorts
+from evenkeel.plans import main_file
 from evenkeel.thresholds import FLAT, Threshold, above, at_most, below, loosest
 from tests import brute_force
 from tests.compare import assert_rows
@@ -108,17 +109,31 @@ def test_planted_triples_are_found_among_billions(spark):
     assert_rows(search.flat_triples(cohorts_of(spark, members), 410), planted)
 
 
-@pytest.mark.parametrize(("exact_up_to", "recall"), [(20, 0.98), (high_recall.EXACT_UP_TO, 1)])
-def test_high_recall_search_reports_nearly_all_and_only_true_matches(spark, exact_up_to, recall):
+def test_high_recall_search_reports_nearly_all_and_only_true_matches(spark):
     members, planted = planted_triples(1500)
     members, true = members + MEMBERS, Counter(planted + flat(3, 410))
     cohorts = cohorts_of(spark, members)
-    rows = high_recall.nearly_all_flat_triples(cohorts, 410, exact_up_to=exact_up_to).collect()
-    assert len(set(rows)) == len(rows) >= recall * true.total()
+    rows = high_recall.nearly_all_flat_triples(cohorts, 410).collect()
+    assert len(set(rows)) == len(rows) >= 0.98 * true.total()
     assert Counter(row[3:] for row in rows) <= true
     assert all(tuple(members[line][0] for line in row[:3]) == row[3:6] for row in rows)
 
 
+@pytest.mark.parametrize("fixture", ["data_dir", "awkward_dir"])
+def test_the_high_recall_plan_finds_nearly_all_matches_of_the_main_file(spark, request, fixture):
+    data_dir = request.getfixturevalue(fixture)
+    true = Counter(map(tuple, main_file.flat_triple_search(spark, data_dir).collect()))
+    rows = main_file.high_recall_triple_search(spark, data_dir).collect()
+    assert Counter(row[3:] for row in rows) <= true and len(rows) >= int(0.95 * true.total()) > 0
+
+
+def test_thresholds_may_be_fractional(spark):
+    cohorts = cohorts_of(spark, TINY.items())
+    sweep = reports.threshold_sweep(cohorts, [at_most(118.75), below(118.75), above(400)])
+    assert_rows(sweep.select("tau", "n"), [(118.75, 3), (118.75, 2), (400.0, 1)])
+    assert reports.preview_search(cohorts, [118.75]).select("tau", "n").first() == (118.75, 3)
+
+
 def test_the_share_of_pairs_that_meet_falls_as_a_cohort_grows():
     """At opposition ``r`` the work per vector grows no faster than ``n ** (1 / (1 + r))``."""
 
