@@ -5,7 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from evenkeel.kernels.count_min import CountMin, independent_hashes
-from evenkeel.operators.cohorts import Cohorts
+from evenkeel.operators.cohorts import Cohorts, SketchCohorts
 from evenkeel.operators.parsing import parse_lines, parse_vectors, split_vectors
 from evenkeel.operators.reports import (
     filter_above,
@@ -39,6 +39,7 @@ from evenkeel.thresholds import above, at_most, below
 __all__ = [
     "Cohorts",
     "CountMin",
+    "SketchCohorts",
     "SketchSearch",
     "above",
     "approx_search_above",

@@ -1,6 +1,7 @@
 """Expressions that build, merge and read Count-Min sketches.
 
-A sketch column is an ``array<array<bigint>>`` with one inner array per row.
+A sketch column is an ``array<array<bigint>>`` with one inner array per row. A *trimmed* sketch
+lacks counters that no position maps to, and so is never wider than its vector is long.
 """
 
 from collections.abc import Sequence
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from evenkeel.functions.columns import WIDE, records
 from evenkeel.functions.vectors import magnitude_sql, square_sum_sql, vector_sum, vector_total
 from evenkeel.kernels import exact
-from evenkeel.kernels.arrays import as_decimals, as_lists, cut_into_lists, per_length
+from evenkeel.kernels.arrays import as_decimals, as_lists, as_matrix, cut_into_lists, per_length
 from evenkeel.kernels.count_min import CountMin, Hash
 
+_FIGURES = f"struct<moments: array<{WIDE}>, total: bigint, filled: bigint>"
+
 
 def bucket(position: Column, row: Hash, width: int) -> Column:
     """The counter that a position adds to in one row."""
@@ -26,12 +29,13 @@ def bucket(position: Column, row: Hash, width: int) -> Column:
     return (F.abs(mixed) % row.p % width).cast("int")
 
 
-def sketch_of(vec: Column | str, shape: CountMin) -> Column:
+def sketch_of(vec: Column | str, shape: CountMin, trimmed: bool = False) -> Column:
     """The sketch of a usable vector."""
+    counters = shape.trimmed_counters if trimmed else shape.counters
 
     @F.arrow_udf("array<array<bigint>>")
     def count_min(vectors: pa.Array) -> pa.Array:
-        return per_length(vectors, lambda matrix: as_lists(shape.counters(matrix)))
+        return per_length(vectors, lambda matrix: as_lists(counters(matrix)))
 
     return count_min(vec)
 
@@ -55,28 +59,65 @@ def rows_as_vectors(vec: Column | str, shape: CountMin) -> Column:
     return count_min_rows(vec)
 
 
+def stored_rows_as_vectors(counters: str, length: str, shapes: Sequence[CountMin]) -> Column:
+    """`rows_as_vectors` for a sketch with its rows end to end, of the shape with its ``width``."""
+    by_size = {(shape.width, shape.depth): shape for shape in shapes}
+
+    @F.arrow_udf("array<array<bigint>>")
+    def stored_rows(cells: pa.Array, *sizes: pa.Array) -> pa.Array:
+        kinds, owners = np.unique(np.column_stack(sizes), axis=0, return_inverse=True)
+        results = []
+        for kind, (size, width, depth) in enumerate(kinds.tolist()):
+            matrix = as_matrix(cells.filter(owners == kind))
+            rows = matrix.reshape(len(matrix), depth, -1)
+            if rows.shape[2] > size:
+                rows = np.take_along_axis(rows, by_size[width, depth].reached(size)[None], axis=2)
+            results.append(as_lists(np.pad(rows, [(0, 0), (0, 0), (0, size - rows.shape[2])])))
+        return pa.concat_arrays(results).take(np.argsort(np.argsort(owners, kind="stable")))
+
+    return stored_rows(counters, length, "width", "depth")
+
+
+def _describe(rows: Sequence[np.ndarray]) -> pa.Array:
+    moments = np.stack([exact.square_sums(row) for row in rows], axis=1)
+    columns = {
+        "moments": cut_into_lists(as_decimals(moments.ravel()), len(rows)),
+        "total": exact.totals(rows[0]),
+        "filled": sum(np.count_nonzero(row, axis=1) for row in rows),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+def stored_figures(sketch: Column | str) -> Column:
+    """The ``figures`` of `sketch_figures`, read from a sketch."""
+
+    def describe(sketches: pa.Array) -> pa.Array:
+        counters = as_matrix(sketches.flatten()).reshape(len(sketches), len(sketches[0]), -1)
+        return _describe(counters.swapaxes(0, 1))
+
+    @F.arrow_udf(_FIGURES)
+    def count_min_figures(sketches: pa.Array) -> pa.Array:
+        depths = sketches.value_lengths().to_numpy()
+        widths = sketches.flatten().value_lengths().to_numpy()[np.cumsum(depths) - 1]
+        order = np.lexsort([depths, widths])
+        changes = np.flatnonzero(np.diff(depths[order]) | np.diff(widths[order])) + 1
+        results = [describe(sketches.take(rows)) for rows in np.split(order, changes)]
+        return pa.concat_arrays(results).take(np.argsort(order))
+
+    return count_min_figures(sketch)
+
+
 def sketch_figures(vec: Column | str, shapes: Sequence[CountMin]) -> Column:
     """Describe a usable vector's sketches without laying out their mostly empty rows.
 
     Gives one struct per shape, with its ``eps`` and width ``w`` and with ``figures``: each row's
-    sum of squared counters (``moments``), the ``total`` and the number of ``zeros``.
+    sum of squared counters (``moments``), the ``total`` and how many counters are ``filled``.
     """
 
     def figures(shape: CountMin) -> Column:
-        def describe(matrix: np.ndarray) -> pa.Array:
-            rows = shape.used_counters(matrix)
-            moments = np.stack([exact.square_sums(row) for row in rows], axis=1)
-            filled = sum(np.count_nonzero(row, axis=1) for row in rows)
-            columns = {
-                "moments": cut_into_lists(as_decimals(moments.ravel()), shape.depth),
-                "total": exact.totals(rows[0]),
-                "zeros": shape.depth * shape.width - filled,
-            }
-            return pa.record_batch(columns).to_struct_array()
-
-        @F.arrow_udf(f"struct<moments: array<{WIDE}>, total: bigint, zeros: bigint>")
+        @F.arrow_udf(_FIGURES)
         def count_min_figures(vectors: pa.Array) -> pa.Array:
-            return per_length(vectors, describe)
+            return per_length(vectors, lambda matrix: _describe(shape.used_counters(matrix)))
 
         return count_min_figures(vec)
 

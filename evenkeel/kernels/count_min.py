@@ -99,6 +99,22 @@ class CountMin:
         length, width = vectors.shape[1], self.width
         return np.stack([fold(vectors, row.buckets(length, width), width) for row in self.rows], 1)
 
+    def reached(self, length: int) -> np.ndarray:
+        """For each row, ``min(length, width)`` counters, with all that a position maps to."""
+        unused = np.ones((self.depth, self.width), bool)
+        for flags, row in zip(unused, self.rows):
+            flags[row.buckets(length, self.width)] = False
+        return np.sort(np.argsort(unused, kind="stable")[:, :length])
+
+    def trimmed_counters(self, vectors: np.ndarray) -> np.ndarray:
+        """Like `counters`, but with only those that are `reached`."""
+        length = vectors.shape[1]
+        rows = [
+            fold(vectors, np.searchsorted(kept, row.buckets(length, self.width)), len(kept))
+            for kept, row in zip(self.reached(length), self.rows)
+        ]
+        return np.stack(rows, 1)
+
     def used_counters(self, vectors: np.ndarray) -> list[np.ndarray]:
         """One matrix per row, without the counters that no position maps to.
 
@@ -128,6 +144,17 @@ class CountMin:
         return Covariances([scaled_covariances(row, length) for row in rows], length**2)
 
 
+class StoredEstimate(NamedTuple):
+    """`CountMin.estimate` for a matrix of sketches, each with its rows laid end to end."""
+
+    length: int
+    depth: int
+
+    def __call__(self, sketches: np.ndarray) -> Covariances:
+        rows = np.hsplit(sketches, self.depth)
+        return Covariances([scaled_covariances(row, self.length) for row in rows], self.length**2)
+
+
 # The standard accuracies, from the smallest sketch to the largest.
 STANDARD_SKETCHES = tuple(CountMin(eps) for eps in (0.01, 0.002, 0.001, 0.0001))
 DEFAULT_SKETCH = STANDARD_SKETCHES[0]

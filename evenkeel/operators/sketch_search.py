@@ -1,11 +1,12 @@
 """Searches that score combinations from their members' Count-Min sketches.
 
-A sketch of the standard sizes is larger than most vectors. Vectors are therefore what is shuffled,
-and each tile sketches its own once. Merging is never spelled out per triple: a merged row's sum of
-squares follows from the inner products of the members' rows.
+The approximate searches take `SketchCohorts`, and then see nothing but stored sketches. They also
+take the cohorts of vectors, which each tile then sketches for itself; that shuffles less where
+vectors are shorter than their sketches. Merging is never spelled out per triple: a merged row's sum
+of squares follows from the inner products of the members' rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -14,16 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import WIDE, records
-from evenkeel.functions.sketches import rows_as_vectors
+from evenkeel.functions.sketches import rows_as_vectors, stored_rows_as_vectors
 from evenkeel.kernels import exact
 from evenkeel.kernels.arrays import as_decimals
-from evenkeel.kernels.count_min import STANDARD_SKETCHES, CountMin
+from evenkeel.kernels.count_min import STANDARD_SKETCHES, CountMin, StoredEstimate
 from evenkeel.kernels.tile import Combinations, Rows, Tile
-from evenkeel.operators.cohorts import Cohorts
+from evenkeel.operators.cohorts import Cohorts, SketchCohorts
 from evenkeel.operators.reports import add_up
 from evenkeel.operators.search import TRIPLE_IDS, TRIPLE_SCHEMA, flat_triples
+from evenkeel.operators.sketches import has_shape
 from evenkeel.sources.folders import materialize
-from evenkeel.thresholds import CALM, VOLATILE, Threshold, above, below
+from evenkeel.thresholds import CALM, VOLATILE, Threshold, above, below, tau_field, tightest_first
 
 
 class SketchSearch(NamedTuple):
@@ -49,30 +51,44 @@ def approx_search(cohorts: Cohorts, threshold: Threshold, shapes: Sequence[Count
     return matches.unionByName(pruned.where(threshold.passes(F.col("est"))))
 
 
+def _estimates(triples: Combinations, shapes: Iterable[CountMin]) -> dict[CountMin, np.ndarray]:
+    """The triples' estimates by each of the shapes that their tile has or can make."""
+    tile = triples.tile
+    if not {"width", "depth"}.issubset(tile.rows.column_names):
+        return {shape: triples.score(shape.estimate) for shape in shapes}
+    width, depth, length = map(tile.shared, ("width", "depth", "vec_length"))
+    stored = (shape for shape in shapes if (shape.width, shape.depth) == (width, depth))
+    return {shape: triples.score(StoredEstimate(length, depth)) for shape in stored}
+
+
 def _score_all(cohorts: Cohorts, threshold: Threshold, shapes: Sequence[CountMin]) -> DataFrame:
     def search(tile: Tile) -> Iterator[Rows]:
         for triples in tile.combinations():
-            for shape in shapes:
-                estimates = triples.score(shape.estimate)
+            for shape, estimates in _estimates(triples, shapes).items():
                 passing = threshold.passes(estimates)
                 if passing.any():
                     yield triples[passing].labels() | {"eps": shape.eps, "est": estimates[passing]}
 
-    schema = f"eps double, {TRIPLE_SCHEMA}, est double"
-    return cohorts.map_tiles(3, search, schema).drop("vec_length")
+    matches = cohorts.map_tiles(3, search, f"eps double, {TRIPLE_SCHEMA}, est double")
+    return matches.select(*cohorts.keys, "eps", *TRIPLE_IDS, "est")
 
 
 def _search_each_row(
-    members: DataFrame, cohorts: Cohorts, tau: int, shapes: Sequence[CountMin]
+    members: DataFrame, cohorts: Cohorts, tau: float, shapes: Sequence[CountMin]
 ) -> DataFrame:
     """The triples estimated at ``tau`` or less, without visiting all of them.
 
     An estimate is that low if one row's is, and each row is searched like a set of vectors.
     """
-    sketches = records({"eps": s.eps, "rows": rows_as_vectors("vec", s)} for s in shapes)
     labels = members.drop(*cohorts.cohort_keys, "vec").columns
     kept = [*cohorts.keys, *labels]
-    rows = members.select(*kept, F.inline(sketches))
+    if isinstance(cohorts, SketchCohorts):
+        eps = F.coalesce(*(F.when(has_shape([shape]), shape.eps) for shape in shapes))
+        padded = stored_rows_as_vectors("vec", "vec_length", shapes)
+        rows = members.where(has_shape(shapes)).withColumns({"eps": eps, "rows": padded})
+    else:
+        sketches = records({"eps": s.eps, "rows": rows_as_vectors("vec", s)} for s in shapes)
+        rows = members.select(*kept, F.inline(sketches))
     rows = materialize(rows.select(*kept, "eps", F.posexplode("rows").alias("r", "vec")))
     by_row = Cohorts(rows, [*cohorts.keys, "eps", "r"], cohorts.block_size)
     found = flat_triples(by_row, tau, labels)
@@ -80,12 +96,12 @@ def _search_each_row(
     return least.select(*cohorts.keys, "eps", *TRIPLE_IDS, "est")
 
 
-def approx_search_below(cohorts: Cohorts, tau: int, *shapes: CountMin) -> DataFrame:
+def approx_search_below(cohorts: Cohorts, tau: float, *shapes: CountMin) -> DataFrame:
     """Triples estimated under ``tau``. Without negative elements, all of them truly are."""
     return approx_search(cohorts, below(tau), shapes)
 
 
-def approx_search_above(cohorts: Cohorts, tau: int, *shapes: CountMin) -> DataFrame:
+def approx_search_above(cohorts: Cohorts, tau: float, *shapes: CountMin) -> DataFrame:
     """Triples estimated over ``tau``. Without negative elements, no true one is missed."""
     return approx_search(cohorts, above(tau), shapes)
 
@@ -105,17 +121,55 @@ def approx_search_grid(
     }
 
     def count(triples: Combinations) -> Rows:
-        estimates = {shape: triples.score(shape.estimate) for shape in {s for s, _ in cells}}
+        estimates = _estimates(triples, {shape for shape, _ in cells})
         return [
             labels | {"n": np.count_nonzero(threshold.passes(estimates[shape]))}
             for (shape, threshold), labels in cells.items()
+            if shape in estimates
         ]
 
-    partial = cohorts.scan(count, "mode string, eps double, delta double, tau int, w int, n bigint")
+    tau = tau_field(threshold.tau for _, threshold in cells)
+    partial = cohorts.scan(count, f"mode string, eps double, delta double, {tau}, w int, n bigint")
     groups = cohorts.vectors.select(cohorts.keys) if groups is None else groups
     return add_up(partial, groups, list(cells.values()), ["n"])
 
 
+def graded_matches(cohorts: SketchCohorts, grid: Sequence[SketchSearch]) -> DataFrame:
+    """The matches of every search and ``eps`` of a grid, each with the tightest ``tau`` it passes.
+
+    ``second_moment`` is the least sum of squared counters in any row of the merged sketch.
+    """
+
+    def search(tile: Tile) -> Iterator[Rows]:
+        for triples in tile.combinations():
+            for shapes, thresholds in grid:
+                ordered = tightest_first(thresholds)
+                for shape, estimates in _estimates(triples, shapes).items():
+                    passing = ordered[-1].passes(estimates)
+                    if matches := triples[passing]:
+                        grades = [threshold.passes(estimates[passing]) for threshold in ordered]
+                        yield matches.labels() | {
+                            "eps": shape.eps,
+                            "mode": ordered[0].mode,
+                            "tau": np.select(grades, [threshold.tau for threshold in ordered]),
+                            "second_moment": as_decimals(_second_moments(matches)),
+                            "est": estimates[passing],
+                        }
+
+    tau = tau_field(threshold.tau for _, thresholds in grid for threshold in thresholds)
+    schema = f"eps double, {TRIPLE_SCHEMA}, mode string, {tau}, second_moment {WIDE}, est double"
+    return cohorts.map_tiles(3, search, schema).drop("vec_length", "width", "depth")
+
+
+def _second_moments(triples: Combinations) -> np.ndarray:
+    """Solve the exact fraction of each stored estimate for the sum of squares in it."""
+    tile = triples.tile
+    length, depth = tile.shared("vec_length"), tile.shared("depth")
+    numerators, denominator = triples.fractions(StoredEstimate(length, depth))
+    totals = sum(triples.each(tile.derive(exact.totals))) // depth
+    return (numerators // (denominator // length**2) + exact.times(totals, totals)) // length
+
+
 def sketch_pair_covariances(cohorts: Cohorts, shape: CountMin) -> DataFrame:
     """Estimate every pair's ``inner_product`` and covariance (``cov_est``) by sketch."""
 
@@ -131,7 +185,7 @@ def sketch_pair_covariances(cohorts: Cohorts, shape: CountMin) -> DataFrame:
     return cohorts.scan(estimate, schema, arity=2).drop("vec_length")
 
 
-def filter_and_verify(cohorts: Cohorts, tau: int, shape: CountMin) -> DataFrame:
+def filter_and_verify(cohorts: Cohorts, tau: float, shape: CountMin) -> DataFrame:
     """Screen for variances over ``tau`` by sketch, and mark the true ones as ``confirmed``.
 
     The sketch can only dismiss a triple without negative elements, so all others are verified too.
@@ -157,7 +211,7 @@ def _has_negatives(vectors: np.ndarray) -> np.ndarray:
     return vectors.min(axis=1) < 0
 
 
-def refine_adaptively(cohorts: Cohorts, tau: int, shapes: Sequence[CountMin]) -> DataFrame:
+def refine_adaptively(cohorts: Cohorts, tau: float, shapes: Sequence[CountMin]) -> DataFrame:
     """Narrow each group's triples to those estimated over ``tau``, one shape per ``step``.
 
     A group stops once a step keeps nothing, or a step after the first removes nothing. Whether a

@@ -1,8 +1,11 @@
-"""Building, merging and inspecting the Count-Min sketches of a vector table."""
+"""Building, merging and inspecting Count-Min sketches.
+
+The reports take a table that `sketch_build` made, or a vector table, which they sketch in passing.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions import sketches
@@ -15,15 +18,20 @@ from evenkeel.operators.ordering import running_totals
 from evenkeel.operators.requests import member_fields, usable_vectors, valid_requests
 from evenkeel.sources.folders import materialize
 
+_SKETCH_COLUMNS = ("eps", "width", "depth", "sketch")
+
 
-def sketch_build(vectors: DataFrame, shape: CountMin) -> DataFrame:
-    """Replace each usable ``vec`` by its ``vec_length``, ``width``, ``depth`` and ``sketch``."""
-    columns = {
-        "width": F.lit(shape.width),
-        "depth": F.lit(shape.depth),
-        "sketch": sketches.sketch_of("vec", shape),
-    }
-    return usable_vectors(vectors).withColumns(columns).drop("vec")
+def sketch_build(vectors: DataFrame, *shapes: CountMin, trimmed: bool = False) -> DataFrame:
+    """Replace each usable ``vec`` by its ``vec_length`` and, in a row per shape, its ``sketch``.
+
+    The shape is told by ``eps``, ``width`` and ``depth``. Wide ones are best stored ``trimmed``.
+    """
+    usable = usable_vectors(vectors)
+    built = records(
+        dict(zip(_SKETCH_COLUMNS, (s.eps, s.width, s.depth, sketches.sketch_of("vec", s, trimmed))))
+        for s in shapes
+    )
+    return usable.select(*usable.drop("vec").columns, F.inline_outer(built))
 
 
 def sketch_rows_as_text(sketched: DataFrame) -> DataFrame:
@@ -69,28 +77,48 @@ def sketch_rollup(sketched: DataFrame, pools: DataFrame) -> DataFrame:
     return rows.groupBy(*group, "vectors").agg(estimate.alias("est"))
 
 
-def _figures(vectors: DataFrame, shapes: Sequence[CountMin]) -> DataFrame:
-    """One row per usable vector and shape, with the fields of `sketches.sketch_figures`."""
-    usable = usable_vectors(vectors)
-    others = usable.drop("vec").columns
-    described = usable.select(*others, F.inline(sketches.sketch_figures("vec", shapes)))
-    return described.select(*others, "eps", "w", "figures.*")
+def _labels(table: DataFrame) -> list[str]:
+    """The columns that tell whose vector or sketch a row holds."""
+    return table.drop("vec", "vec_length", *_SKETCH_COLUMNS).columns
+
 
+def _figures(table: DataFrame, shapes: Sequence[CountMin]) -> DataFrame:
+    """One row per vector and shape, with the fields of `sketches.sketch_figures` and ``zeros``."""
+    kept = [*_labels(table), "vec_length"]
+    if "sketch" in table.columns:
+        wanted = table.where(has_shape(shapes)).withColumnRenamed("width", "w")
+        described = wanted.withColumn("figures", sketches.stored_figures("sketch"))
+    else:
+        figures = F.inline(sketches.sketch_figures("vec", shapes))
+        described = usable_vectors(table).select(*kept, figures)
+    zeros = F.size("moments") * F.col("w").cast("bigint") - F.col("filled")
+    return described.select(*kept, "eps", "w", "figures.*").withColumn("zeros", zeros)
 
-def sketch_second_moment(vectors: DataFrame, shape: CountMin) -> DataFrame:
+
+def has_shape(shapes: Sequence[CountMin]) -> Column:
+    """Whether a stored sketch has the ``width`` and ``depth`` of one of the shapes."""
+    return F.expr(" OR ".join(f"width = {s.width} AND depth = {s.depth}" for s in shapes))
+
+
+def sketch_second_moment(table: DataFrame, shape: CountMin) -> DataFrame:
     """Estimate each vector's sum of squares from the first ``depth`` rows, for every depth."""
     depths = F.explode(F.sequence(F.lit(1), F.lit(shape.depth)))
     least = F.array_min(F.slice("moments", 1, F.col("depth"))).alias("second_moment")
-    figures = _figures(vectors, [shape]).withColumn("depth", depths)
-    return figures.select(*vectors.drop("vec").columns, "depth", least)
+    figures = _figures(table, [shape]).withColumn("depth", depths)
+    return figures.select(*_labels(table), "depth", least)
 
 
-def sketch_variance(vectors: DataFrame, shapes: Sequence[CountMin]) -> DataFrame:
-    """Estimate each vector's variance (``est``) from its sketch of every shape."""
+def sketch_estimates(table: DataFrame, shapes: Sequence[CountMin]) -> DataFrame:
+    """Each vector's ``second_moment`` and variance (``est``) by its sketch of every shape."""
     least = F.array_min("moments")
     estimate = sketches.variance_from_moments(least, F.col("total"), F.col("vec_length"))
-    others = vectors.drop("vec").columns
-    return _figures(vectors, shapes).select(*others, "eps", "w", estimate.alias("est"))
+    estimates = least.alias("second_moment"), estimate.alias("est")
+    return _figures(table, shapes).select(*_labels(table), "eps", "w", *estimates)
+
+
+def sketch_variance(table: DataFrame, shapes: Sequence[CountMin]) -> DataFrame:
+    """Estimate each vector's variance (``est``) from its sketch of every shape."""
+    return sketch_estimates(table, shapes).drop("second_moment")
 
 
 def sketch_sparsity(cohorts: Cohorts, shapes: Sequence[CountMin]) -> DataFrame:
@@ -99,7 +127,7 @@ def sketch_sparsity(cohorts: Cohorts, shapes: Sequence[CountMin]) -> DataFrame:
     Its triples are counted as ``candidates``, but none is formed: a vector is the last member of
     one triple for every pair of different smaller ids, which running totals in id order give.
     """
-    cohort = [*cohorts.cohort_keys, "eps"]
+    cohort = [*cohorts.keys, "vec_length", "eps"]
     ids = materialize(
         _figures(cohorts.vectors, shapes)
         .groupBy(*cohort, "id")

@@ -10,10 +10,13 @@ import pytest
 from evenkeel.functions.sketches import estimate
 from evenkeel.kernels.count_min import CountMin
 from evenkeel.operators import sketch_search, sketches
-from evenkeel.operators.cohorts import Cohorts, pool_cohorts
+from evenkeel.operators.cohorts import Cohorts, SketchCohorts, pool_cohorts
 from evenkeel.operators.search import TRIPLE_SCHEMA
+from evenkeel.operators.sketch_search import SketchSearch
 from evenkeel.plans import pools_sql
 from evenkeel.plans import sketches as plans
+from evenkeel.sources.folders import materialize
+from evenkeel.thresholds import CALM
 from tests import brute_force
 from tests.compare import assert_rows, run_sql
 from tests.samples import AWKWARD_IDS, INT_MAX, offsetting_vectors, read_rows, table
@@ -60,6 +63,27 @@ def test_a_large_cohort_is_pruned_row_by_row_without_loss(spark):
     assert_rows(under, [row for row in estimates if row[-1] < 900])
 
 
+@pytest.mark.parametrize(("trimmed", "block_size"), [(False, 256), (False, 3), (True, 3)])
+def test_stored_sketches_give_the_same_rows_as_their_vectors(spark, trimmed, block_size):
+    shapes = [CountMin(eps=0.25), CountMin(eps=0.1)]
+    store = [(f"v{n}", n // 14, vec) for n, vec in enumerate(offsetting_vectors(19, 14, seed=1))]
+    vectors = pool_cohorts(table(spark, store, "pool_vectors"))
+    sketched = sketches.sketch_build(vectors.vectors, *shapes, NARROW, trimmed=trimmed)
+    stored = SketchCohorts(materialize(sketched), ["pool_id"], block_size)
+    assert "vec" not in sketched.columns
+    for report in (
+        lambda cohorts: sketch_search.approx_search_below(cohorts, 900, *shapes),
+        lambda cohorts: sketch_search.approx_search_above(cohorts, 6_000, *shapes),
+        lambda cohorts: sketch_search.approx_search_grid(cohorts, [SketchSearch(shapes, CALM)]),
+        lambda cohorts: sketches.sketch_sparsity(cohorts, shapes),
+        lambda cohorts: sketches.sketch_variance(cohorts.vectors, shapes),
+        lambda cohorts: sketches.sketch_second_moment(cohorts.vectors, shapes[0]),
+    ):
+        expected = report(vectors).collect()
+        assert expected
+        assert_rows(report(stored), expected)
+
+
 def test_merged_sketches_equal_the_sketch_of_the_sum(spark):
     store = [*sparse_store()[:2], ("steady", 2, [INT_MAX] * 720)]
     requests = table(spark, [(1, "v1", "steady", "v0")], f"request_id bigint, {TRIPLE_SCHEMA}")
