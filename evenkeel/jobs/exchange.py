@@ -1,6 +1,6 @@
 """Moving vectors between text files and typed tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.vectors import as_line, is_usable
@@ -10,9 +10,9 @@ from evenkeel.session import run_together
 from evenkeel.sources.folders import Folder, materialize
 from evenkeel.sources.journal import Journal, Table
 from evenkeel.sources.vector_files import (
+    list_vector_folder,
     scan_text_below,
     scan_vector_folder,
-    write_plain_files,
     write_subfolders,
 )
 
@@ -25,23 +25,21 @@ LOADED_FILES = Table("files", "file_name string, loaded bigint, skipped bigint,
 REFUSED = Table("refused", "vec_id string, pool_id bigint, status string")
 _EXPORTED = "pools"
 
-# Names that Spark reads as they are: it would hide some others, or take them for archives.
-_PLAIN_NAME = r"\A[A-Za-z0-9][\w.-]*\.(csv|txt)\z"
-_MAX_PLAIN_LINES = 50_000
-
 
 def ingest_folder(folder: str, journal: Journal) -> DataFrame:
     """Load the vector files that the journal has not seen, and return its whole typed table.
 
-    Invalid lines go to the quarantine, and the table of files accounts for every line.
+    Invalid lines go to the quarantine, and the table of files accounts for every line. A file
+    that Spark would not read because of its name gets one row in the quarantine.
     """
     spark = journal.folder.spark
-    seen = Lookup(journal.read(LOADED_FILES).select("file_name"), ["file_name"])
-    parsed = materialize(parsing.parse_lines(seen.join(scan_vector_folder(spark, folder), "anti")))
+    seen = Lookup(journal.read(LOADED_FILES).select("file_name"), ["file_name"], stored=True)
+    found = scan_vector_folder(spark, folder), list_vector_folder(spark, folder)
+    parsed = materialize(parsing.parse_files(*(seen.join(rows, "anti") for rows in found)))
     files = parsed.groupBy("file_name").agg(
         F.count("vec").alias("loaded"),
         F.count_if(F.col("reason") == parsing.BLANK).alias("skipped"),
-        F.count_if(F.col("reason") != parsing.BLANK).alias("quarantined"),
+        F.count_if(parsing.is_rejected()).alias("quarantined"),
     )
     if not parsed.isEmpty():
         with journal.batch() as batch:
@@ -58,7 +56,7 @@ def export_store(store: DataFrame, journal: Journal) -> str:
     """Write the store as vector files, one ``pool_id=<id>`` folder each, and return their parent.
 
     Rows that the format cannot carry go to the refused table. A new export replaces the previous
-    one at once and as a whole; see `current_export`.
+    one at once and as a whole; see `current_export` and `Journal.retire`.
     """
     status = F.when(~is_usable(), "bad_vector").when(
         F.col("vec_id").rlike(r'\A\z|[,"\r\n]'), "bad_id"
@@ -66,13 +64,13 @@ def export_store(store: DataFrame, journal: Journal) -> str:
     judged = store.withColumn("status", status)
     lines = judged.where(F.isnull("status")).withColumn("raw_line", as_line(F.col("vec_id")))
     with journal.batch() as batch:
-        sizes = store.groupBy("pool_id").count()
-        folder = batch.folder / _EXPORTED
         run_together(
             store.sparkSession,
-            lambda: _write_files(lines, folder, sizes, F.lit(True), "pool_id={}/vectors.txt"),
+            lambda: write_subfolders(lines, (batch.folder / _EXPORTED).path, "pool_id"),
             lambda: batch.replace(REFUSED, judged.where(F.isnotnull("status"))),
         )
+    for name in (_EXPORTED, REFUSED.name):
+        journal.retire(name)
     return current_export(journal)
 
 
@@ -97,26 +95,4 @@ def read_export(journal: Journal) -> DataFrame:
 
 def restore_files(lines: DataFrame, folder: Folder) -> None:
     """Turn a table of ``file_name`` and ``raw_line`` into a new folder of vector files."""
-    sizes = lines.groupBy("file_name").count()
-    _write_files(lines, folder, sizes, F.col("file_name").rlike(_PLAIN_NAME), "{}")
-
-
-def _write_files(
-    lines: DataFrame, folder: Folder, sizes: DataFrame, may_be_plain: Column, pattern: str
-) -> None:
-    """Write the lines of each group to a new folder. ``sizes`` has the key and its ``count``.
-
-    Spark's writer reaches any file system and splits a large group, but takes long over each
-    small one. Where the folder is mounted, those are written directly, as ``pattern`` names them.
-    """
-    if folder.exists():
-        raise FileExistsError(folder.path)
-    (by,) = sizes.drop("count").columns
-    mounted = folder.mounted_path()
-    if mounted is None:
-        write_subfolders(lines, folder.path, by)
-        return
-    others = Lookup(sizes.where(~may_be_plain | (F.col("count") > _MAX_PLAIN_LINES)), [by])
-    if others:
-        write_subfolders(others.join(lines, "semi"), folder.path, by)
-    write_plain_files(others.join(lines, "anti"), mounted, by, pattern)
+    write_subfolders(lines, folder.path, "file_name")

@@ -1,6 +1,6 @@
 """Searches of vector files. Each job fills a new output folder with one table per subfolder.
 
-None of them fails on an invalid line; all write such lines to ``rejected``.
+None of them fails on an invalid line; all report such lines or their files.
 """
 
 from collections.abc import Sequence
@@ -18,10 +18,11 @@ from evenkeel.operators.search import TRIPLE_IDS, triple_search
 from evenkeel.operators.sketch_search import SketchSearch, approx_search, approx_search_grid
 from evenkeel.operators.sketches import sketch_sparsity
 from evenkeel.operators.sql_search import triple_search_sql
+from evenkeel.operators.validation import judge_files
 from evenkeel.session import run_together
 from evenkeel.sources import vector_files
 from evenkeel.sources.folders import Folder, materialize
-from evenkeel.thresholds import FLAT, Threshold, loosest
+from evenkeel.thresholds import FLAT, FLAT_TAU, Threshold, at_most, loosest
 
 PREVIEW_ROWS = 10
 
@@ -52,7 +53,8 @@ class ParsedFiles:
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Read every file of a folder as text, to be searched on its own."""
         lines = vector_files.scan_vector_folder(spark, folder)
-        return cls.of(parsing.parse_lines(lines), ["file_name"])
+        listing = vector_files.list_vector_folder(spark, folder)
+        return cls.of(parsing.parse_files(lines, listing), ["file_name"])
 
     @cached_property
     def cohorts(self) -> Cohorts:
@@ -127,10 +129,32 @@ def exact_search(
         lambda: reports.sorted_matches(listed, lists),
     )
     if per_tau:
-        numbered = Lookup(counts, lists).join(numbered)
+        numbered = Lookup(counts, lists, stored=True).join(numbered)
     return (output / "matches").write(numbered.orderBy(*lists, "seq"))
 
 
+def strict_search(folder: str, output: Folder, tau: float = FLAT_TAU) -> DataFrame:
+    """Load each file of a folder whole or not at all, and search those that load.
+
+    Writes the loaded ``vectors``, and the ``refused`` files with their ``fault``. Returns each
+    file's ``status`` and number of ``vectors`` with each of its matches, or once if it has none.
+    """
+    spark = output.spark
+    lines = vector_files.scan_vector_folder(spark, folder)
+    listing = vector_files.list_vector_folder(spark, folder)
+    files = materialize(judge_files(parsing.parse_files(lines, listing)))
+    refused = (output / "refused").write(files.where("status != 'loaded'").drop("vectors"))
+    accepted = Lookup(refused.select("file_name"), ["file_name"], stored=True).join(lines, "anti")
+    # Storing the lines keeps the optimizer from parsing any before the refused files are left out.
+    accepted = materialize(accepted.withColumn("line", F.monotonically_increasing_id()))
+    vectors = (output / "vectors").write(parsing.parse_vectors(accepted))
+    matches = materialize(triple_search(Cohorts(vectors, ["file_name"]), at_most(tau)))
+    files = files.drop("fault")
+    unmatched = files.join(matches.select("file_name").distinct(), "file_name", "anti")
+    matched = Lookup(files, ["file_name"], stored=True).join(matches)
+    return unmatched.unionByName(matched, allowMissingColumns=True)
+
+
 def sketch_search(files: ParsedFiles, output: Folder, search: SketchSearch) -> DataFrame:
     """Search each file by sketch, and return the matches with the tightest ``tau`` they pass.
 

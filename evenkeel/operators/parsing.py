@@ -14,6 +14,8 @@ from evenkeel.functions.columns import once
 from evenkeel.functions.vectors import has_null_sql
 
 BLANK = "blank"
+# The reasons of the rows that stand for a file as a whole, not for one of its lines.
+LISTED, HIDDEN = "listed", "hidden_file"
 _FAULT_COLUMNS = ("raw_line", "reason", "pos", "token")
 
 
@@ -28,8 +30,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def parse_fields(fields: DataFrame) -> DataFrame:
     """Parse the ``id`` and ``payload`` of a CSV scan. A line without an id is rejected."""
-    lines = fields.withColumn("raw_line", F.array_join(F.array("id", "payload"), ",", ""))
-    return _parse_payloads(lines, F.when(F.col("id").isNull() | (F.col("id") == ""), "no_id"))
+    return _parse_payloads(fields, F.when(F.col("id").isNull() | (F.col("id") == ""), "no_id"))
+
+
+def parse_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Parse the lines of a folder, and add a row for each entry of its listing.
+
+    A file without lines thus still takes part, and a hidden one is rejected as a whole.
+    """
+    reason = F.when(F.col("hidden"), HIDDEN).otherwise(LISTED).alias("reason")
+    entries = listing.select("file_name", reason)
+    return parse_lines(lines).unionByName(entries, allowMissingColumns=True)
+
+
+def is_rejected() -> Column:
+    """Whether a parsed row has a fault."""
+    return ~F.col("reason").isin(BLANK, LISTED)
 
 
 def valid_vectors(parsed: DataFrame) -> DataFrame:
@@ -39,7 +55,7 @@ def valid_vectors(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are neither valid nor blank, with their text and their fault."""
-    return parsed.where(F.col("reason") != BLANK).drop("id", "vec")
+    return parsed.where(is_rejected()).drop("id", "vec")
 
 
 def parse_vectors(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.vectors import fingerprint, is_usable, variance, vector_total
-from evenkeel.operators.parsing import BLANK, parse_lines, valid_vectors
+from evenkeel.operators.parsing import BLANK, is_rejected, parse_lines, valid_vectors
 
 
 class RefusedFileError(ValueError):
@@ -36,6 +36,23 @@ def check_files(lines: DataFrame) -> DataFrame:
     return files.withColumn("accepted", F.expr("bad_lines = 0 AND min_length <=> max_length"))
 
 
+def judge_files(parsed: DataFrame) -> DataFrame:
+    """Each file's ``status`` under a strict load, its number of ``vectors`` and its ``fault``.
+
+    The status is ``bad_line``, ``ragged`` or ``loaded``. A file with a fault has no vectors.
+    """
+    length = F.array_size("vec")
+    bad, shortest, longest = F.count_if(is_rejected()), F.min(length), F.max(length)
+    example = F.min(F.when(is_rejected(), F.concat_ws(" in ", "reason", "id")))
+    status = F.when(bad > 0, "bad_line").when(shortest < longest, "ragged").otherwise("loaded")
+    fault = F.when(bad > 0, F.format_string("%d invalid, such as %s", bad, example)).when(
+        shortest < longest, F.format_string("lengths from %d to %d", shortest, longest)
+    )
+    vectors = F.when(status == "loaded", F.count("vec")).otherwise(0)
+    figures = status.alias("status"), vectors.alias("vectors"), fault.alias("fault")
+    return parsed.groupBy("file_name").agg(*figures)
+
+
 def strict_load(lines: DataFrame) -> DataFrame:
     """The vectors of all files. Raises `RefusedFileError` if `check_files` refuses any."""
     refused = check_files(lines).where(~F.col("accepted")).orderBy("file_name").first()

@@ -39,11 +39,18 @@ class Folder:
         file_system, path = self._locate()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
-    def mounted_path(self) -> str | None:
-        """The folder's path in the operating system, or None if only Hadoop can reach it."""
+    def files(self) -> Iterator[str]:
+        """The paths from here of all files anywhere below, hidden and empty ones included."""
         file_system, path = self._locate()
-        uri = file_system.makeQualified(path).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
+        pending = [("", path)]
+        while pending:
+            prefix, path = pending.pop()
+            for status in file_system.listStatus(path):
+                child = status.getPath()
+                if status.isDirectory():
+                    pending.append((f"{prefix}{child.getName()}/", child))
+                else:
+                    yield prefix + child.getName()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below the folder that match a Hadoop glob."""
@@ -68,7 +75,12 @@ class Folder:
         try:
             yield draft
         finally:
-            file_system.delete(path, True)
+            draft._discard()
+
+    def _discard(self) -> None:
+        """Remove a folder that this run has made."""
+        file_system, path = self._locate()
+        file_system.delete(path, True)
 
     @contextmanager
     def publish(self, name: str) -> Iterator[Folder]:
@@ -101,6 +113,11 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, path: str | None) -> Folder:
+    """The folder at ``path``, or a new scratch folder if there is none."""
+    return Folder(spark, path) if path else scratch_folder(spark, "output")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor.
 

@@ -8,7 +8,7 @@ and on a restart it can tell exactly which batches are done.
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -23,11 +23,15 @@ _CHANGES = ".changes"
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a journal. With a ``key``, a later row replaces an earlier one."""
+    """A table of a journal. With a ``key``, a later row replaces an earlier one.
+
+    Whole copies are sorted by ``index``, so that a filter on that column can skip most of them.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    index: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -64,6 +68,7 @@ class Journal:
 
     folder: Folder
     max_layers: int = 16
+    _own_batches: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def batches(self) -> list[int]:
         """The numbers of the committed batches, ascending."""
@@ -97,6 +102,17 @@ class Journal:
             number = max(self.batches(), default=-1) + 1
         with self.folder.publish(f"batch={number}") as draft:
             yield Batch(self, draft)
+        self._own_batches.add(number)
+
+    def retire(self, name: str) -> None:
+        """Remove the superseded copies of a table that this object itself committed.
+
+        What earlier runs wrote is left alone, and readers of the journal pass over it.
+        """
+        current = min(map(_batch_number, self.paths(name)), default=0)
+        for number in self._own_batches:
+            if number < current:
+                (self.folder / f"batch={number}" / name)._discard()
 
 
 @dataclass(frozen=True)
@@ -112,7 +128,9 @@ class Batch:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Let the rows supersede the whole table, and return them as read back."""
-        return (self.folder / table.name).write(rows.select(table.columns))
+        rows = rows.select(table.columns)
+        ordered = rows.sortWithinPartitions(table.index) if table.index else rows
+        return (self.folder / table.name).write(ordered)
 
     def merge(self, table: Table, rows: DataFrame, deletions: DataFrame | None = None) -> DataFrame:
         """Delete keys, then insert or replace rows, and return the table as it then is."""

@@ -1,35 +1,45 @@
-"""Vector files: headerless text with one ``id,int;int;...`` line per vector.
+"""Vector files: headerless UTF-8 text with one ``id,int;int;...`` line per vector.
 
-In a folder of vector files, each one is either a plain file or, the way Spark writes them, a
-subfolder ``file_name=<name>`` of parts. Further subfolders are searched too, and are not part of
-a file's name.
+A file in a folder is named by its path from that folder, such as ``march/loads.csv``. The parts
+that Spark writes into a subfolder count as one file with the subfolder's name, less a leading
+``file_name=``. A byte order mark at the very start of a file is not part of its first line.
 """
 
-import uuid
-from collections.abc import Iterator
-from pathlib import Path
+import re
+from urllib.parse import quote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.functions.columns import once
 from evenkeel.session import default_settings
+from evenkeel.sources.folders import Folder
+from evenkeel.sources.tables import local_table
 
 # Structured Streaming would otherwise skip a file that is a week older than the newest one.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
-# A long vector written with commas by mistake must not fail the whole scan.
-_MAX_CSV_FIELDS = 1_000_000
+# The CSV parser gets a line up to this comma, so that no number of further fields can fail it.
+_MAX_CSV_COMMAS = 20_000
+# Markers and unfinished output, which writers leave beside the files and which are no input.
+_BOOKKEEPING = re.compile(r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|(_temporary|_drafts|_spark_metadata)/)")
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$")
 
 
 def scan_vectors_csv(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """Read a file as CSV into ``id`` and ``payload``.
+    """Read a file as CSV into ``id`` and ``payload``, next to each ``raw_line``."""
+    return csv_fields(scan_vectors_text(spark, path, partitions))
+
+
+def csv_fields(lines: DataFrame) -> DataFrame:
+    """Add the first two CSV fields of each ``raw_line`` as ``id`` and ``payload``.
 
     Enclosing quotes are removed, an empty field is null, further fields are ignored and blank
     lines are skipped.
     """
-    reader = spark.read.schema("id string, payload string")
-    fields = reader.csv(path, escape='"', maxColumns=_MAX_CSV_FIELDS)
-    return fields.repartition(partitions) if partitions else fields
+    start = F.substring_index("raw_line", ",", _MAX_CSV_COMMAS)
+    fields = once(F.from_csv(start, "id string, payload string", {"escape": '"'}))
+    filled = lines.where(F.trim("raw_line") != "")
+    return filled.withColumn("fields", fields).select("fields.*", *lines.columns)
 
 
 def scan_vectors_text(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
@@ -40,7 +50,18 @@ def scan_vectors_text(spark: SparkSession, path: str, partitions: int | None = N
 
 def scan_vector_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read all files of a folder into ``file_name`` and ``raw_line``."""
-    return _named_lines(scan_text_below(spark, folder))
+    return _named_lines(scan_text_below(spark, folder), Folder(spark, folder))
+
+
+def list_vector_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file or part, also of those in which a scan finds no line.
+
+    A ``hidden`` one has a name that starts with a dot or an underscore, which Spark never reads.
+    """
+    paths = (path for path in Folder(spark, folder).files() if not _BOOKKEEPING.search(path))
+    rows = [(quote(path, safe="/="), bool(_HIDDEN.search(path))) for path in paths]
+    listed = local_table(spark, rows, "path string, hidden boolean")
+    return listed.select(_file_name(F.col("path")), "hidden")
 
 
 def scan_text_below(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,11 +82,12 @@ def watch_vector_folder(
     """Stream ``file_name`` and ``raw_line`` from the files that land anywhere below a folder.
 
     A file in parts must land by one rename, and ``files_per_batch`` could then tear it apart.
+    Hidden files are taken to be still on their way, and empty ones give no row.
     """
     reader = spark.readStream.options(**KEEP_OLD_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named_lines(reader.text(folder, recursiveFileLookup=True))
+    return _named_lines(reader.text(folder, recursiveFileLookup=True), Folder(spark, folder))
 
 
 def write_vector_file(lines: DataFrame, path: str) -> None:
@@ -81,34 +103,19 @@ def write_subfolders(lines: DataFrame, folder: str, by: str) -> None:
     lines.select(by, "raw_line").hint("rebalance", by).write.partitionBy(by).text(folder)
 
 
-def write_plain_files(lines: DataFrame, mounted_folder: str, by: str, pattern: str) -> None:
-    """Write ``raw_line`` as one file for each value of ``by``, in a folder that all machines mount.
-
-    ``pattern`` turns the value into the file's relative path. One task streams each file under a
-    hidden name and then renames it, so a retry does no harm.
-    """
-
-    def write_file(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = Path(mounted_folder, pattern.format(key[0].as_py()))
-        target.parent.mkdir(parents=True, exist_ok=True)
-        draft = target.with_name(f".{uuid.uuid4().hex}")
-        with draft.open("w", encoding="utf-8") as file:
-            for batch in batches:
-                file.writelines(f"{line or ''}\n" for line in batch["raw_line"].to_pylist())
-        draft.rename(target)
-        yield pa.record_batch({"written": [True]})
-
-    Path(mounted_folder).mkdir(parents=True, exist_ok=True)
-    files = lines.select(by, "raw_line").groupBy(by)
-    files.applyInArrow(write_file, "written boolean").write.format("noop").mode("append").save()
+def _named_lines(text: DataFrame, folder: Folder) -> DataFrame:
+    depth = len(re.findall("[^/]+", urlsplit(folder.uri()).path))
+    path = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    return text.select(_file_name(path), F.col("value").alias("raw_line"))
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    subfolder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    # Paths come as URIs, and Spark has escaped a subfolder's name once before that.
-    name = F.when(subfolder != "", _unescape(subfolder)).otherwise(F.col("_metadata.file_name"))
-    return text.select(_unescape(name).alias("file_name"), F.col("value").alias("raw_line"))
+def _file_name(path: Column) -> Column:
+    """The name of the file at a path from the folder, which is escaped as in a URI."""
+    subfolder = F.regexp_extract(path, r"^(.+)/part-\d+-[0-9a-f-]{36}[^/]*$", 1)
+    # Spark has escaped the name of a subfolder once more.
+    named = _unescape(F.regexp_replace(subfolder, "(^|/)file_name=([^/]+)$", "$1$2"))
+    return _unescape(F.when(subfolder != "", named).otherwise(path)).alias("file_name")
 
 
 def _unescape(name: Column) -> Column:
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

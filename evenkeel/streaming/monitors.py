@@ -25,13 +25,16 @@ from evenkeel.streaming.runner import StreamJob
 _SKETCH = "sketch array<array<bigint>>"
 _HOURS = range(24)
 
-INCOMING_SKETCHES = Table("sketches", f"vec_id string, updates bigint, {_SKETCH}", ("vec_id",))
+INCOMING_SKETCHES = Table(
+    "sketches", f"vec_id string, updates bigint, {_SKETCH}", ("vec_id",), index="vec_id"
+)
 
 VECTOR_FIGURES = Table(
     "vectors",
     "vec_id string, applied bigint, var_before double, var_after double, peak bigint, "
     "vec array<bigint>",
     key=("vec_id",),
+    index="vec_id",
 )
 
 DAILY_FIGURES = Table(
@@ -41,13 +44,20 @@ DAILY_FIGURES = Table(
 )
 LATE_UPDATES = Table("late_updates", f"{SCHEMAS['vector_updates']}, pool_id bigint")
 
-STORE_SKETCHES = Table("sketches", f"vec_id string, vec_length int, {_SKETCH}", ("vec_id",))
-WATCHED = Table("watched", "request_id bigint, ids array<string>, est_before double")
+STORE_SKETCHES = Table(
+    "sketches", f"vec_id string, vec_length int, {_SKETCH}", ("vec_id",), index="vec_id"
+)
+# A request has a row for each of its members.
+WATCHED = Table(
+    "watched",
+    "vec_id string, request_id bigint, ids array<string>, est_before double",
+    index="vec_id",
+)
 ALERTS = Table("alerts", "request_id bigint, est_before double, est double", ("request_id",))
 
 
 def _touched(increments: DataFrame) -> Lookup:
-    return Lookup(increments.select("vec_id"), ["vec_id"])
+    return Lookup(increments.select("vec_id"), ["vec_id"], stored=True)
 
 
 def _add_to_sketches(rows: DataFrame, shape: CountMin) -> DataFrame:
@@ -164,7 +174,8 @@ def watch_triples(
         sketches = batch.replace(STORE_SKETCHES, sketch_build(vectors, shape))
         asked = requests.select("request_id", F.array(*TRIPLE_IDS).alias("ids"), *TRIPLE_IDS)
         merged = sketch_merge(asked, sketches).withColumn("est_before", estimate("sketch"))
-        watched = batch.replace(WATCHED, merged).withColumn("est", F.col("est_before"))
+        watched = batch.replace(WATCHED, merged.withColumn("vec_id", F.explode("ids")))
+        watched = watched.where("vec_id = ids[0]").withColumn("est", F.col("est_before"))
         batch.replace(ALERTS, watched.where(F.col("est") > tau))
 
     def process(rows: DataFrame, batch: Batch) -> None:
@@ -175,7 +186,7 @@ def watch_triples(
         changed = _add_to_sketches(earlier.join(increments.hint("merge"), "vec_id"), shape)
         sketches = batch.merge(STORE_SKETCHES, changed)
 
-        by_member = batch.journal.read(WATCHED).withColumn("vec_id", F.explode("ids"))
+        by_member = batch.journal.read(WATCHED)
         ids = [F.col("ids")[index].alias(name) for index, name in enumerate(TRIPLE_IDS)]
         affected = touched.join(by_member, "semi").select("request_id", "est_before", *ids)
         merged = sketch_merge(affected.distinct(), named_rows(affected, sketches))

@@ -59,7 +59,8 @@ def test_csv_and_text_differ_in_quotes_and_empty_ids(spark, tmp_path):
 
 def test_no_line_makes_the_csv_scan_fail(spark, tmp_path):
     # Lines made up to trouble a CSV parser.
-    lines = ["wide,1" + ",0" * 30_000, '"open,2', 'in"side,3', '"two""",4', "back\\,5", " pad ,6"]
+    wide = "wide,1" + ",0" * 1_100_000
+    lines = [wide, '"open,2', 'in"side,3', '"two""",4', "back\\,5", " pad ,6"]
     path = tmp_path / "vectors.csv"
     path.write_text("\n".join(lines))
     parsed = parsing.parse_fields(vector_files.scan_vectors_csv(spark, str(path)))
@@ -68,11 +69,24 @@ def test_no_line_makes_the_csv_scan_fail(spark, tmp_path):
     assert parsing.rejected_lines(parsed).count() == 1
 
 
+def test_rejected_csv_lines_are_reported_verbatim(spark, tmp_path):
+    lines = ["nocomma", '"q","1;x",extra']
+    (tmp_path / "vectors.csv").write_text("\n".join(lines))
+    parsed = parsing.parse_fields(vector_files.scan_vectors_csv(spark, str(tmp_path)))
+    assert_rows(parsing.rejected_lines(parsed).select("raw_line"), zip(lines))
+
+
+def test_only_the_byte_order_mark_that_opens_a_file_is_dropped(spark, tmp_path):
+    (tmp_path / "vectors.csv").write_text("\ufeffa,1\n\ufeffb,2", "utf-8")
+    assert_rows(vector_files.scan_vectors_text(spark, str(tmp_path)), [("a,1",), ("\ufeffb,2",)])
+
+
 def test_files_of_a_folder_keep_their_names(spark, tmp_path):
     names = ["a.csv", "two words+more.csv", "50%25.txt"]
     for name in names:
         (tmp_path / name).write_text("x,1\n")
     assert_rows(vector_files.scan_vector_folder(spark, str(tmp_path)), [(n, "x,1") for n in names])
+    assert_rows(vector_files.list_vector_folder(spark, str(tmp_path)), [(n, False) for n in names])
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from evenkeel.operators.joins import Lookup
 from evenkeel.sources.folders import materialize, scratch_folder
 from evenkeel.sources.journal import Journal, Table
 from tests.compare import assert_rows
@@ -50,3 +51,17 @@ def test_merges_replace_and_delete_keys_across_compactions(spark, folder):
         expected |= dict.fromkeys(written, value)
         assert_rows(journal.read(LATEST), expected.items())
     assert len(journal.paths(LATEST.name)) == 2
+
+
+def test_a_few_keys_are_filtered_in_the_scans_of_an_indexed_table(spark, journal, capsys):
+    indexed = Table("indexed", LATEST.schema, LATEST.key, index="name")
+    for rows in ([("b", 1), ("a", 1), ("c", 1)], [("b", 2)]):
+        with journal.batch() as batch:
+            batch.merge(indexed, table(spark, rows, indexed.schema).coalesce(1))
+    assert [row.name for row in journal.layers(indexed)[0].collect()] == ["a", "b", "c"]
+    one_key = Lookup(table(spark, ["b"], "name string"), ["name"])
+    touched = one_key.join(journal.read(indexed), "semi")
+    touched.explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert scans and all("EqualTo(name,b)" in scan for scan in scans)
+    assert_rows(touched, [("b", 2)])
