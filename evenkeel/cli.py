@@ -2,6 +2,7 @@
 
 import argparse
 import importlib
+import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,10 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return Folder(spark, options.output).write(options.name(spark, options.data_dir))
+    folders = [options.data_dir]
+    if "output" in inspect.signature(options.name).parameters:
+        folders.append(options.tables)
+    return Folder(spark, options.output).write(options.name(spark, *folders))
 
 
 def _find_plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -59,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("name", type=_find_plan, help="for example pools.threshold_sweep")
     plan.add_argument("data_dir", help="the folder with the Parquet tables")
     plan.add_argument("output", help="a new folder for the result")
+    plan.add_argument("--tables", help="a folder for what else the plan writes, such as reports")
     plan.set_defaults(command=_plan)
     return parser
 

@@ -1,6 +1,7 @@
 """Ready-made queries over a data folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A plan binds an operator or a job to the standard tables and thresholds. Whatever its job writes
-goes to a new folder under ``spark.checkpoint.dir``. The ``*_sql`` module beside a group of plans
-states their results by definition, in DuckDB's dialect, for the tests to compare with.
+A plan binds an operator or a job to the standard tables and thresholds. If its job writes tables,
+it takes an ``output`` folder for them, by default a new one under ``spark.checkpoint.dir``. The
+``*_sql`` module beside a group of plans states their results by definition, in DuckDB's dialect,
+for the tests to compare with.
 """

@@ -8,19 +8,20 @@ from evenkeel.jobs import file_search
 from evenkeel.jobs.exchange import ingest_folder
 from evenkeel.jobs.file_search import ParsedFiles
 from evenkeel.jobs.full_run import run_all
+from evenkeel.jobs.reconciliation import reconcile_readings
 from evenkeel.operators import parsing, validation
 from evenkeel.operators.search import TRIPLE_IDS
 from evenkeel.operators.sketch_search import SEARCH_ABOVE, SEARCH_BELOW
 from evenkeel.plans import inputs
 from evenkeel.session import run_together
-from evenkeel.sources.folders import scratch_folder
+from evenkeel.sources.folders import output_folder
 from evenkeel.sources.tables import read_table
 from evenkeel.sources.vector_files import scan_vectors_csv, scan_vectors_text
 
 
 def csv_field_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and the payload of each line of the main file, as a CSV reader sees them."""
-    return scan_vectors_csv(spark, inputs.main_file(spark, data_dir))
+    return scan_vectors_csv(spark, inputs.main_file(spark, data_dir)).drop("raw_line")
 
 
 def text_line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +34,9 @@ def csv_token_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.split_vectors(csv_field_scan(spark, data_dir))
 
 
-def ingest_vector_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_vector_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the small files into a typed table, quarantining invalid lines, and show the table."""
-    journal = inputs.new_journal(spark, "ingest")
+    journal = inputs.journal(spark, output)
     vectors = ingest_folder(inputs.small_files(spark, data_dir), journal)
     length = F.size("vec").alias("vec_length")
     return vectors.select("file_name", "id", length, as_text().alias("elements"))
@@ -52,54 +53,71 @@ def strict_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.check_files(read_table(spark, data_dir, "batch_lines"))
 
 
-def csv_sql_triple_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_file_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load each small file whole or not at all, and search those that load."""
+    folder = inputs.small_files(spark, data_dir)
+    return file_search.strict_search(folder, output_folder(spark, output))
+
+
+def csv_sql_triple_search(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Search the main file, read as CSV, through SQL: a count and a preview per threshold."""
     file = ParsedFiles.from_csv(spark, inputs.main_file(spark, data_dir))
-    return file_search.sql_search(file, scratch_folder(spark, "sql-search"))
+    return file_search.sql_search(file, output_folder(spark, output))
 
 
-def text_triple_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_triple_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Search the main file, read as text, and list each threshold's matches in key order."""
     file = ParsedFiles.from_text(spark, inputs.main_file(spark, data_dir))
-    matches = file_search.exact_search(file, scratch_folder(spark, "text-search"), per_tau=True)
+    matches = file_search.exact_search(file, output_folder(spark, output), per_tau=True)
     return matches.select("tau", "seq", "n", "triple_key", *TRIPLE_IDS, "var")
 
 
-def small_file_triple_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_search_results(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The main file's matches as CSV and as text side by side, traced to their lines."""
+    return reconcile_readings(inputs.main_lines(spark, data_dir), output_folder(spark, output))
+
+
+def small_file_triple_search(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Search each small file exactly, and list its matches in key order."""
-    output = scratch_folder(spark, "small-search")
-    matches = file_search.exact_search(_small_files(spark, data_dir), output)
+    folder = output_folder(spark, output)
+    matches = file_search.exact_search(_small_files(spark, data_dir), folder)
     return matches.select("file_name", "seq", *TRIPLE_IDS, "var", "tau")
 
 
-def sketch_search_below(spark: SparkSession, data_dir: str) -> DataFrame:
+def sketch_search_below(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each small file's triples that a sketch estimates as calm, at two accuracies."""
-    output = scratch_folder(spark, "search-below")
-    matches = file_search.sketch_search(_small_files(spark, data_dir), output, SEARCH_BELOW)
+    folder = output_folder(spark, output)
+    matches = file_search.sketch_search(_small_files(spark, data_dir), folder, SEARCH_BELOW)
     return matches.drop("tau")
 
 
-def sketch_search_above(spark: SparkSession, data_dir: str) -> DataFrame:
+def sketch_search_above(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each small file's triples that a sketch estimates as volatile, at four accuracies."""
-    output = scratch_folder(spark, "search-above")
-    return file_search.sketch_search(_small_files(spark, data_dir), output, SEARCH_ABOVE)
+    folder = output_folder(spark, output)
+    return file_search.sketch_search(_small_files(spark, data_dir), folder, SEARCH_ABOVE)
 
 
-def sketch_search_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def sketch_search_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each small file's number of matches for every direction, accuracy and threshold."""
-    output = scratch_folder(spark, "search-grid")
+    folder = output_folder(spark, output)
     grid = [SEARCH_BELOW, SEARCH_ABOVE]
-    return file_search.sketch_grid(_small_files(spark, data_dir), output, grid).drop("delta")
+    return file_search.sketch_grid(_small_files(spark, data_dir), folder, grid).drop("delta")
 
 
-def full_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_run_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run all five file searches and report their match counts."""
     main_file, small_files = run_together(
         spark,
         lambda: inputs.main_file(spark, data_dir),
         lambda: inputs.small_files(spark, data_dir),
     )
-    return run_all(spark, main_file, small_files, scratch_folder(spark, "full-run").path)
+    return run_all(spark, main_file, small_files, output_folder(spark, output).path)
 
 
 def _small_files(spark: SparkSession, data_dir: str) -> ParsedFiles:

@@ -93,6 +93,37 @@ FROM triples
 WHERE var <= 410
 """
 
+STRICT_FILE_SEARCH = f"""
+WITH {FILE_TRIPLES},
+files AS (
+  SELECT file_name, if(accepted, 'loaded', if(bad_lines > 0, 'bad_line', 'ragged')) AS status,
+         if(accepted, valid_lines, 0) AS vectors
+  FROM ({STRICT_FILE_CHECK}))
+SELECT files.*, x_id, y_id, z_id, var
+FROM files LEFT JOIN (FROM triples WHERE var <= 410) ON grp = file_name AND status = 'loaded'
+"""
+
+
+def _matched_lines(reading: str) -> str:
+    members = f"{reading}_members"
+    return f"""
+{parsed_members("main_lines", "0", "line_no", reading == "csv", members)},
+{exact_triples(members, f"{reading}_triples")},
+{reading}_matches AS (
+  SELECT list_sort([x, y, z]) AS lines, list_sort([(x, x_id), (y, y_id), (z, z_id)]) AS ids, var
+  FROM {reading}_triples
+  WHERE var <= 410)"""
+
+
+RECONCILE_SEARCH_RESULTS = f"""
+WITH {_matched_lines("csv")}, {_matched_lines("text")}
+SELECT lines[1] AS a_line, lines[2] AS b_line, lines[3] AS c_line,
+       CASE WHEN t.var IS NULL THEN 'csv_only' WHEN c.var IS NULL THEN 'text_only'
+            WHEN c.ids <> t.ids THEN 'renamed' ELSE 'agree' END AS outcome,
+       c.var AS csv_var, t.var AS text_var
+FROM csv_matches c FULL JOIN text_matches t USING (lines)
+"""
+
 SKETCH_SEARCH_BELOW = f"""
 WITH {FILE_MEMBERS}, {estimated_triples("0.01, 0.001")}
 SELECT grp AS file_name, eps, x_id, y_id, z_id, est FROM estimates WHERE est < 400

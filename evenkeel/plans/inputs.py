@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.jobs.exchange import restore_files
 from evenkeel.operators.cohorts import Cohorts, pool_cohorts
 from evenkeel.operators.parsing import parse_lines, valid_vectors
-from evenkeel.sources.folders import materialize, scratch_folder
+from evenkeel.sources.folders import materialize, output_folder, scratch_folder
 from evenkeel.sources.journal import Journal
 from evenkeel.sources.tables import read_table
 from evenkeel.sources.vector_files import write_vector_file
@@ -55,6 +55,6 @@ def small_files(spark: SparkSession, data_dir: str) -> str:
     return folder.path
 
 
-def new_journal(spark: SparkSession, label: str) -> Journal:
-    """An empty journal in the shared scratch space."""
-    return Journal(scratch_folder(spark, label))
+def journal(spark: SparkSession, output: str | None) -> Journal:
+    """The journal in a plan's output folder."""
+    return Journal(output_folder(spark, output))

@@ -8,15 +8,15 @@ from evenkeel.models import forecast, hash_tuning, persistence, shapes, sketch_b
 from evenkeel.operators.cohorts import pool_cohorts
 from evenkeel.operators.requests import triple_vector_sum
 from evenkeel.plans import inputs
-from evenkeel.sources.folders import materialize, scratch_folder
+from evenkeel.sources.folders import materialize, output_folder
 from evenkeel.thresholds import FLAT_TAU
 
 
-def shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def shape_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and store eight typical daily shapes, and assign every vector to one."""
     shaped = shapes.daily_shapes(inputs.store(spark, data_dir).drop("pool_id"))
     assigned, means = shapes.cluster_shapes(shaped, 8)
-    scratch_folder(spark, "mean-shapes").write(means)
+    output_folder(spark, output).write(means)
     return assigned
 
 

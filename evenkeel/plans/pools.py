@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.jobs.pool_search import search_pools
+from evenkeel.jobs.score_store import ScoreStore
 from evenkeel.operators import distribution, partners, reports, sampling, search, stability
 from evenkeel.operators.assignment import assign_triples
 from evenkeel.operators.changes import match_changes
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.growth import grow_groups
 from evenkeel.plans import inputs
-from evenkeel.sources.folders import scratch_folder
+from evenkeel.sources.folders import output_folder
 from evenkeel.sources.tables import read_table
 from evenkeel.thresholds import CALM, FLAT, FLAT_TAU, VOLATILE, loosest
 
@@ -23,17 +24,30 @@ def ordered_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.ordered_pairs(inputs.pools(spark, data_dir))
 
 
-def ordered_triple_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_triple_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score every triple of a pool into a table, so that later thresholds need no search."""
     scores = search.ordered_triples(inputs.pools(spark, data_dir))
-    return scratch_folder(spark, "triple-scores").write(scores)
+    return output_folder(spark, output).write(scores)
 
 
-def resumable_pool_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_score_refilter(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the flat and the volatile triples once, and answer all thresholds from them."""
+    folder, over = output_folder(spark, output), loosest(VOLATILE).tau
+    store = ScoreStore.build(inputs.pools(spark, data_dir), folder, "store", FLAT_TAU, over)
+    return store.answer(FLAT + CALM + VOLATILE, folder / "counts")
+
+
+def resumable_pool_search(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each pool's matches at its own threshold, from a run that stops halfway and is resumed."""
     store = inputs.store(spark, data_dir)
     pools = read_table(spark, data_dir, "pools")
-    journal = inputs.new_journal(spark, "pool-search")
+    journal = inputs.journal(spark, output)
     search_pools(store, pools, journal, slices=2, stop_after=1)
     return search_pools(store, pools, journal, slices=1)
 

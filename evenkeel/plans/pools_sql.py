@@ -41,6 +41,12 @@ LEFT JOIN ({ORDERED_TRIPLE_SCORES}) USING (pool_id)
 GROUP BY ALL
 """
 
+STORED_SCORE_REFILTER = f"""
+WITH bounds AS (SELECT 'at_most' AS mode, tau FROM {FLAT_TAUS} UNION ALL FROM {SKETCH_BOUNDS})
+SELECT mode, tau::DOUBLE AS tau, count(*) OVER (PARTITION BY mode, tau) AS n, scores.*
+FROM ({ORDERED_TRIPLE_SCORES}) AS scores JOIN bounds ON {passes("var")}
+"""
+
 EXACT_SEARCH_BELOW = f"FROM ({ORDERED_TRIPLE_SCORES}) WHERE var < 400"
 
 EXACT_SEARCH_ABOVE = f"""

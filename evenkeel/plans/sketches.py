@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.jobs.sketch_store import search_sketches
 from evenkeel.kernels.count_min import (
     DEFAULT_SKETCH,
     STANDARD_SKETCHES,
@@ -10,10 +11,10 @@ from evenkeel.kernels.count_min import (
     independent_hashes,
 )
 from evenkeel.operators import sketch_accuracy, sketch_search, sketches, summaries, updates
-from evenkeel.operators.cohorts import pool_cohorts
+from evenkeel.operators.cohorts import SketchCohorts, pool_cohorts
 from evenkeel.operators.search import TRIPLE_IDS
 from evenkeel.plans import inputs
-from evenkeel.sources.folders import scratch_folder
+from evenkeel.sources.folders import materialize, output_folder
 from evenkeel.sources.tables import over_all_cores, read_table
 from evenkeel.thresholds import CALM, VOLATILE
 
@@ -22,9 +23,9 @@ _GUARANTEED = CountMin(eps=0.01, delta=0.1, hashes=independent_hashes(3))
 _VOLATILE_TAU, _VERY_VOLATILE_TAU = (threshold.tau for threshold in VOLATILE)
 
 
-def sketch_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def sketch_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch of every usable vector, and show its rows."""
-    stored = scratch_folder(spark, "sketches").write(_sketched(spark, data_dir))
+    stored = output_folder(spark, output).write(_sketched(spark, data_dir))
     return sketches.sketch_rows_as_text(stored.select("vec_id", "sketch"))
 
 
@@ -79,10 +80,22 @@ def adaptive_sketch_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guaranteed_sketch_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volatile triples of non-negative vectors, by sketches that keep their error bound."""
-    pools = pool_cohorts(inputs.store(spark, data_dir).where(F.array_min("vec") >= 0))
+    vectors = _by_id(_vectors(spark, data_dir)).where(F.array_min("vec") >= 0)
+    sketched = materialize(sketches.sketch_build(vectors, _GUARANTEED, trimmed=True))
+    pools = SketchCohorts(sketched, ["pool_id"])
     return sketch_search.approx_search_above(pools, _VOLATILE_TAU, _GUARANTEED).drop("eps")
 
 
+def stored_sketch_search(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Sketch the store once, then run all approximate searches on the stored sketches alone."""
+    folder, vectors = output_folder(spark, output), _vectors(spark, data_dir)
+    built = sketches.sketch_build(_by_id(vectors), *STANDARD_SKETCHES, trimmed=True)
+    grid = [sketch_search.SEARCH_BELOW, sketch_search.SEARCH_ABOVE]
+    return search_sketches((folder / "sketches").write(built), ["pool_id"], grid, folder)
+
+
 def sketch_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the sketch search, per accuracy and threshold."""
     pools = inputs.pools(spark, data_dir)
@@ -115,6 +128,10 @@ def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_all_cores(inputs.store(spark, data_dir), "pool_id")
 
 
+def _by_id(store: DataFrame) -> DataFrame:
+    return store.withColumnRenamed("vec_id", "id")
+
+
 def _sketched(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.sketch_build(_vectors(spark, data_dir), DEFAULT_SKETCH)
 

@@ -157,3 +157,12 @@ FROM compared
 GROUP BY grp, eps
 QUALIFY row_number() OVER (PARTITION BY grp ORDER BY misjudged, eps DESC) = 1
 """
+
+STORED_SKETCH_SEARCH = f"""
+WITH {POOL_MEMBERS}, {estimated_triples(ALL_EPS)}
+SELECT grp AS pool_id, eps, x_id, y_id, z_id, if(est < 400, 'below', 'above') AS mode,
+       CASE WHEN est < 400 THEN 400 WHEN est > 1000000 THEN 1000000 ELSE 200000 END AS tau,
+       est_squares::DECIMAL(38, 0) AS second_moment, est
+FROM estimates
+WHERE est > 200000 OR est < 400 AND eps IN (0.01, 0.001)
+"""

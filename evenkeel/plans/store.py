@@ -8,7 +8,7 @@ from evenkeel.jobs import exchange, store_refresh
 from evenkeel.operators import validation
 from evenkeel.operators.updates import weekly_activity
 from evenkeel.plans import inputs
-from evenkeel.sources.folders import materialize, scratch_folder
+from evenkeel.sources.folders import materialize, output_folder
 from evenkeel.sources.tables import read_table
 from evenkeel.sources.vector_files import write_vector_file
 
@@ -23,40 +23,46 @@ def vector_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.vector_variance(inputs.store(spark, data_dir).select("vec_id", "vec"))
 
 
-def export_vector_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_vector_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the store as vector files, and show each row's status and its line as read back."""
-    journal = inputs.new_journal(spark, "export")
+    journal = inputs.journal(spark, output)
     exchange.export_store(inputs.store(spark, data_dir), journal)
     return exchange.read_export(journal)
 
 
-def upsert_vector_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_vector_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The store after all inserts, replacements and deletes."""
     changes = read_table(spark, data_dir, "vector_changes")
-    journal = inputs.new_journal(spark, "upsert")
+    journal = inputs.journal(spark, output)
     merged = store_refresh.upsert_changes(inputs.store(spark, data_dir), changes, journal)
     return merged.select("vec_id", "pool_id", as_text().alias("elements"), "change_id")
 
 
-def apply_vector_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_vector_updates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The usable vectors after all increments."""
     updates = read_table(spark, data_dir, "vector_updates")
-    journal = inputs.new_journal(spark, "apply")
+    journal = inputs.journal(spark, output)
     refreshed = store_refresh.apply_updates(inputs.store(spark, data_dir), updates, journal)
     return refreshed.select("vec_id", "pool_id", "applied", as_text().alias("elements"))
 
 
-def update_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_feed_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The good, faulty, repeated and late increments of each arrival day."""
     updates = read_table(spark, data_dir, "vector_updates")
-    output = scratch_folder(spark, "audit")
-    return store_refresh.audit_updates(inputs.store(spark, data_dir), updates, output)
+    folder = output_folder(spark, output)
+    return store_refresh.audit_updates(inputs.store(spark, data_dir), updates, folder)
 
 
-def event_activity_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_activity_vectors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write each user's weekly activity as a line of a vector file, and show its variance."""
     line = as_line(F.concat(F.lit("u"), F.col("user_id").cast("string"))).alias("raw_line")
     activity = weekly_activity(read_table(spark, data_dir, "events"))
     users = materialize(activity.select("user_id", line, variance().alias("var")))
-    write_vector_file(users, scratch_folder(spark, "activity").path)
+    write_vector_file(users, output_folder(spark, output).path)
     return users

@@ -20,69 +20,84 @@ _BATCHES = 2
 _LINE_BATCHES = 3
 
 
-def stream_file_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each small file's match counts, as the files land in two deliveries with a stop between."""
     lines = read_table(spark, data_dir, "batch_lines")
     landing = scratch_folder(spark, "landing")
-    journal = inputs.new_journal(spark, "stream")
+    journal = inputs.journal(spark, output)
     early = F.hash("file_name") < 0
     for delivery, files in [("early", lines.where(early)), ("late", lines.where(~early))]:
         with landing.publish(delivery) as draft:
             restore_files(files, draft / "files")
         searches.search_landing_files(watch_vector_folder(spark, landing.path)).run(journal)
-    return journal.read(searches.FILE_COUNTS)
+    without_delivery = F.substring_index("file_name", "/", -1)
+    return journal.read(searches.FILE_COUNTS).withColumn("file_name", without_delivery)
 
 
-def stream_incremental_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_incremental_search(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The main file's matches, each emitted when its last line is appended."""
     lines = replay(inputs.main_lines(spark, data_dir), "line", _LINE_BATCHES)
-    return _final(searches.search_growing_file(lines), searches.LINE_MATCHES)
+    return _final(searches.search_growing_file(lines), searches.LINE_MATCHES, output)
 
 
-def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The answer to every request, given as the requests arrive."""
     requests = replay(inputs.requests(spark, data_dir), "requested_at", _BATCHES)
     job = searches.answer_request_stream(requests, inputs.store(spark, data_dir))
-    return _final(job, searches.ANSWERS)
+    return _final(job, searches.ANSWERS, output)
 
 
-def stream_match_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_maintenance(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The store's matches, kept current through all changes."""
     changes = replay(read_table(spark, data_dir, "vector_changes"), "change_id", _BATCHES)
     job = searches.maintain_matches(changes, inputs.store(spark, data_dir))
-    return _final(job, searches.POOL_MATCHES)
+    return _final(job, searches.POOL_MATCHES, output)
 
 
-def stream_sketch_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sketch_updates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The sketch of every id's incoming increments."""
     job = monitors.sketch_incoming_load(_updates(spark, data_dir))
-    rows = sketch_rows_as_text(_final(job, monitors.INCOMING_SKETCHES))
+    rows = sketch_rows_as_text(_final(job, monitors.INCOMING_SKETCHES, output))
     return rows.select("vec_id", "r", "updates", "counters")
 
 
-def stream_vector_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vector_variance(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each updated vector's variance before and after its increments, and its peak."""
     job = monitors.track_vector_variance(_updates(spark, data_dir), inputs.store(spark, data_dir))
-    return _final(job, monitors.VECTOR_FIGURES).drop("vec")
+    return _final(job, monitors.VECTOR_FIGURES, output).drop("vec")
 
 
-def stream_daily_pool_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_pool_variance(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """How uneven each pool's incoming load is over the hours of each day."""
     job = monitors.track_daily_variance(_updates(spark, data_dir), inputs.store(spark, data_dir))
-    return _final(job, monitors.DAILY_FIGURES).drop("hourly")
+    return _final(job, monitors.DAILY_FIGURES, output).drop("hourly")
 
 
-def stream_triple_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_triple_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The watched triples that are estimated as volatile after all increments."""
     requests = inputs.requests(spark, data_dir)
     store = inputs.store(spark, data_dir)
     job = monitors.watch_triples(_updates(spark, data_dir), requests, store, loosest(VOLATILE).tau)
-    return _final(job, monitors.ALERTS)
+    return _final(job, monitors.ALERTS, output)
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_table(spark, data_dir, "vector_updates"), "arrived_at", _BATCHES)
 
 
-def _final(job: StreamJob, table: Table) -> DataFrame:
-    return job.run(inputs.new_journal(job.source.sparkSession, "stream")).read(table)
+def _final(job: StreamJob, table: Table, output: str | None) -> DataFrame:
+    return job.run(inputs.journal(job.source.sparkSession, output)).read(table)

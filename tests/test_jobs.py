@@ -8,11 +8,15 @@ from pyspark.errors import AnalysisException
 from evenkeel import cli
 from evenkeel.jobs import exchange, file_search, pool_search, store_refresh
 from evenkeel.jobs.file_search import ParsedFiles
+from evenkeel.jobs.reconciliation import reconcile_readings
+from evenkeel.jobs.score_store import ScoreStore, UnansweredError
 from evenkeel.kernels.count_min import CountMin
+from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.sketch_search import SketchSearch
 from evenkeel.plans import pools_sql, store_sql
+from evenkeel.sources.journal import Journal
 from evenkeel.sources.tables import read_table
-from evenkeel.thresholds import FLAT, above
+from evenkeel.thresholds import FLAT, above, at_most, below
 from tests import samples
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.samples import TINY, line, table
@@ -103,11 +107,82 @@ def test_ingest_loads_each_file_once(journal, tmp_path):
     assert_rows(quarantined, [("tiny.csv", "broken,1;x", "bad_token", 1, "x")])
 
 
+def test_files_of_one_name_in_different_subfolders_stay_apart(spark, journal, tmp_path):
+    landing = write_files(tmp_path / "in")
+    write_files(tmp_path / "in" / "d1", v="a,1;2\nb,2;1")
+    exchange.ingest_folder(landing, journal)
+    write_files(tmp_path / "in" / "d2", v="c,0;0")
+    loaded = exchange.ingest_folder(landing, journal).select("file_name", "id")
+    assert_rows(loaded, [("d1/v.csv", "a"), ("d1/v.csv", "b"), ("d2/v.csv", "c")])
+    files = ParsedFiles.from_folder(spark, landing)
+    assert file_search.exact_search(files, journal.folder / "search").count() == 0
+
+
+def test_empty_files_are_counted_and_hidden_ones_reported(spark, journal, tmp_path):
+    landing = write_files(tmp_path / "in", _x="a,1", empty="", one="a,1")
+    Path(landing, "_SUCCESS").touch()
+    for _ in range(2):
+        exchange.ingest_folder(landing, journal)
+    files = [("_x.csv", 0, 0, 1), ("empty.csv", 0, 0, 0), ("one.csv", 1, 0, 0)]
+    assert_rows(journal.read(exchange.LOADED_FILES), files)
+    output = journal.folder / "search"
+    file_search.exact_search(ParsedFiles.from_folder(spark, landing), output)
+    assert (output / "counts").read().where("file_name = 'empty.csv' AND n = 0").count() == 5
+    rejected = (output / "rejected").read().select("file_name", "reason")
+    assert_rows(rejected, [("_x.csv", "hidden_file")])
+
+
+def test_an_export_is_ingested_as_one_file_per_pool(spark, journal):
+    rows = [("a", 7, [1, -2]), ("b", 7, [3]), ("c", -8, [4])]
+    exported = exchange.export_store(table(spark, rows, "pool_vectors"), journal)
+    loaded = exchange.ingest_folder(exported, Journal(journal.folder / "again"))
+    assert_rows(loaded, [(f"pool_id={pool}", vec_id, vec) for vec_id, pool, vec in rows])
+
+
+def test_a_strict_search_keeps_refused_files_out_and_names_their_faults(folder, tmp_path):
+    landing = write_files(tmp_path / "in", bad=TINY_FILE, ragged="a,1\nb,1;2", ok="a,1\n\nb,2\nc,3")
+    rows = file_search.strict_search(landing, folder).select("status", "vectors", "z_id")
+    assert_rows(rows, [("bad_line", 0, None), ("ragged", 0, None), ("loaded", 3, "c")])
+    assert_rows((folder / "vectors").read().groupBy("file_name").count(), [("ok.csv", 3)])
+    assert dict((folder / "refused").read().select("file_name", "fault").collect()) == {
+        "bad.csv": "1 invalid, such as bad_token in broken",
+        "ragged.csv": "lengths from 1 to 2",
+    }
+
+
+def test_reconciliation_traces_differences_to_their_lines(spark, folder):
+    lines = ["a,1;2", '"b",2;1', "c,0;0", 'd,"9;90"', ",90;9"]
+    numbered = table(spark, list(enumerate(lines)), "line long, raw_line string")
+    assert_rows(reconcile_readings(numbered, folder), [(0, 1, 2, "renamed", 0.0, 0.0)])
+    differences = (folder / "differences").read().select("line", "outcome")
+    assert_rows(differences, [(1, "renamed"), (3, "csv_only"), (4, "text_only")])
+    assert (folder / "counts").read().where("n = 1").count() == 10
+
+
+def test_stored_scores_answer_only_what_they_hold_completely(spark, folder):
+    cohorts = Cohorts(table(spark, list(TINY.items()), "id string, vec array<int>"))
+    ScoreStore.build(cohorts, folder, "scores", up_to=120, over=390)
+    stored = ScoreStore(folder / "scores")
+    stored.answer([at_most(118.75), below(118.75), above(400), above(1e9)], folder / "counts")
+    counts = [("at_most", 118.75, 3), ("below", 118.75, 2), ("above", 400.0, 1), ("above", 1e9, 0)]
+    assert_rows((folder / "counts").read(), counts)
+    for question in (at_most(120.5), below(400), above(389)):
+        with pytest.raises(UnansweredError):
+            stored.matches(question)
+
+
+def test_a_plan_writes_its_reports_where_it_is_told(folder, awkward_dir):
+    result, tables = folder / "result", folder / "tables"
+    cli.main(["plan", "store.update_feed_audit", awkward_dir, result.path, "--tables", tables.path])
+    assert (tables / "quarantine").read().count() > 0
+
+
 def test_a_second_export_replaces_the_first(spark, store, journal):
     exchange.export_store(store, journal)
     smaller = table(spark, [("a", 7, [1, -2]), ("b,c", 7, [3]), ("d", 8, [])], "pool_vectors")
     exported = Path(exchange.export_store(smaller, journal).removeprefix("file:"))
     assert [path.name for path in exported.glob("pool_id=*")] == ["pool_id=7"]
+    assert [path.parent for path in Path(journal.folder.path).rglob("pool_id=*")] == [exported]
     assert_rows(
         exchange.read_export(journal),
         [("a", 7, "written", "a,1;-2"), ("b,c", 7, "bad_id", None), ("d", 8, "bad_vector", None)],
