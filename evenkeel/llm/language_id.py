@@ -188,8 +188,9 @@ def _calibrate(
                     ["scaling", "bin", "texts", "wrong", "loss"],
                 )
 
+    schema = "scaling long, bin long, texts double, wrong double, loss double"
     bins = (
-        labelled.mapInArrow(tally, "scaling long, bin long, texts double, wrong double, loss double")
+        labelled.mapInArrow(tally, schema)
         .groupBy("scaling", "bin")
         .agg(*(F.sum(name).alias(name) for name in ("texts", "wrong", "loss")))
         .toPandas()

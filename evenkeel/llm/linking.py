@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.kernels.forests import unite
 from evenkeel.llm.words import spread
 from evenkeel.operators.joins import salted_join
 from evenkeel.sources.folders import materialize
@@ -78,7 +79,7 @@ def _link_tiles(dealt: DataFrame, verify: Verifier) -> DataFrame:
         for rows, offsets in _whole_tiles(batches):
             roots = np.arange(len(rows))
             for left, right in verify(rows["payload"], offsets):
-                roots = _unite(roots, left, right)
+                roots = unite(roots, left, right)
             tiles, _ = spread(np.diff(offsets))
             is_anchor, split = (rows[name].to_numpy(False) for name in ("anchor", "split"))
             leaders = _leaders(rows["payload"], tiles, np.flatnonzero(is_anchor & split), verify)
@@ -121,21 +122,11 @@ def _leaders(
     firsts = np.flatnonzero(np.diff(tiles[anchors], prepend=-1))
     roots = np.arange(len(anchors))
     for left, right in verify(payloads.take(anchors), np.append(firsts, len(anchors))):
-        roots = _unite(roots, left, right)
+        roots = unite(roots, left, right)
     family_sizes = np.bincount(roots, minlength=len(anchors))
     return anchors[np.lexsort((-family_sizes, tiles[anchors]))[firsts]]
 
 
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the sets of linked rows. Each row points to the first row of its set."""
-    while len(apart := np.flatnonzero(roots[left] != roots[right])):
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(above := roots[roots], roots):
-            roots = above
-    return roots
-
-
 def pairs_within(
     offsets: np.ndarray, passes: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

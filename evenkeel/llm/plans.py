@@ -10,7 +10,7 @@ from evenkeel.llm.language_model import score_texts, train_ngram_model
 from evenkeel.llm.line_dedup import remove_repeated_lines
 from evenkeel.llm.packing import pack_documents
 from evenkeel.llm.simhash import simhash_groups
-from evenkeel.llm.tables import read_benchmark, read_corpus_table
+from evenkeel.llm.tables import read_benchmark, read_corpus_table, spread_documents
 from evenkeel.llm.unigrams import unigram_scores
 from evenkeel.llm.warc import read_archive, write_archive
 from evenkeel.sources.folders import Folder, scratch_folder
@@ -23,7 +23,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, as learned with a third of the documents held out."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    docs, held_out = spread_documents(spark, data_dir), _in_fold(1, 3)
     classifier = train_language_classifier(docs.where(~held_out))
     identified = identify_languages(docs, classifier)
     return identified.select("doc_id", held_out, "lang_pred", "score", "rejected")
@@ -31,7 +31,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's trigram and unigram scores, with a tenth of the documents held out."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, 10)
+    docs, held_out = spread_documents(spark, data_dir), _in_fold(0, 10)
     training = docs.where(~held_out)
     scores = score_texts(docs, train_ngram_model(training))
     scores = scores.select(doc_key(), "doc_id", "score", "perplexity")
@@ -49,7 +49,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document stands in the benchmark, where, and in which items."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = spread_documents(spark, data_dir)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, read_benchmark(spark, data_dir)).select(
         "doc_id",
@@ -73,7 +73,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output: Folder | None = N
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences that mix the sources evenly."""
-    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"))
+    pieces = pack_documents(spread_documents(spark, data_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
@@ -82,7 +82,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the smallest id among its near duplicates."""
-    return simhash_groups(read_corpus_table(spark, data_dir, "documents")).select(
+    return simhash_groups(spread_documents(spark, data_dir)).select(
         "doc.doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.columns import once
 from evenkeel.operators.joins import salted_join
 from evenkeel.operators.ordering import predecessors
+from evenkeel.operators.tiling import shuffle_partitions
 from evenkeel.sources.folders import materialize
 
 MAX_TURNS = 64
@@ -173,5 +174,5 @@ def _chain_positions(replies: DataFrame) -> DataFrame:
         advanced = steps.join(chains, "id").selectExpr(
             "follower AS id", "head", "position + distance AS position", "settled"
         )
-        parts = chains.rdd.getNumPartitions()
+        parts = shuffle_partitions(replies.sparkSession)
         chains = chains.where("settled").unionByName(advanced).coalesce(parts)

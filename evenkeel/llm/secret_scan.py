@@ -100,9 +100,9 @@ def scan_secrets(docs: DataFrame, classifier: SecretClassifier | None) -> DataFr
 
 
 def label_findings(reviewed: DataFrame) -> DataFrame:
-    """The candidates of reviewed texts as ``kind``, ``before``, ``value``, ``after``, ``is_secret``.
+    """The candidates of reviewed texts as ``kind``, ``before``, ``value`` and ``after``.
 
-    A candidate is a secret if it overlaps one of its text's ``secrets`` (``start``, ``end``).
+    A candidate ``is_secret`` if it overlaps one of its text's ``secrets`` (``start``, ``end``).
     """
 
     def extract(texts: pa.Array) -> dict[str, list]:

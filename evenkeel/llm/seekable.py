@@ -50,7 +50,8 @@ class FrameReader:
     def __init__(self, stream: BinaryIO) -> None:
         footer_start = stream.seek(0, 2) - _FOOTER_BYTES
         stream.seek(max(footer_start, 0))
-        count, flags, magic = struct.unpack(_FOOTER, stream.read(_FOOTER_BYTES).ljust(_FOOTER_BYTES))
+        footer = stream.read(_FOOTER_BYTES).ljust(_FOOTER_BYTES)
+        count, flags, magic = struct.unpack(_FOOTER, footer)
         if (flags, magic) != (_HAS_CHECKSUMS, _SEEKABLE_MAGIC):
             raise ValueError("the file does not end in a seek table with checksums")
         stream.seek(footer_start - count * _ENTRY_BYTES)

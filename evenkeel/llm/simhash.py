@@ -98,7 +98,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     A group is all that chains of fingerprints within ``max_distance`` bits connect. Texts without
     words, null included, have the fingerprint 0 and are linked like any other.
     """
-    prints = materialize(docs.select(doc_key(), simhash("text", shingle_words).alias("fingerprint")))
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    prints = materialize(docs.select(doc_key(), fingerprint))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc").alias("first")))
     roots = connected_components(link_fingerprints(distinct, max_distance))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")

@@ -12,9 +12,13 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, spread over the cores if it is a single small file."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return over_all_cores(table, table.columns[0])
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out over the cores if they lie in too few splits to keep them busy."""
+    return over_all_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

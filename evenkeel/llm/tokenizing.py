@@ -18,6 +18,7 @@ from evenkeel.llm.words import WHITESPACE, offsets_of, utf8
 
 # The pieces within which a byte-level BPE tokenizer merges.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The highest code point that is white space.
 _LAST_SPACE = 0x3000
 
 
@@ -130,7 +131,8 @@ def _cut_rules(special: list[bytes]) -> tuple[bytes, bytes]:
     """
     alphanumeric = set((string.ascii_letters + string.digits).encode())
     punctuation = set(string.punctuation.encode())
-    space_endings = {chr(code).encode()[-1] for code in range(_LAST_SPACE + 1) if chr(code).isspace()}
+    spaces = filter(str.isspace, map(chr, range(_LAST_SPACE + 1)))
+    space_endings = {space.encode()[-1] for space in spaces}
     rules = (
         (set(range(256)) - space_endings, set(WHITESPACE)),
         (alphanumeric, punctuation - set(b"".join(special))),

@@ -151,7 +151,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         field("WARC-Target-URI").alias("url"),
         field("WARC-Date").cast("timestamp").alias("captured_at"),
         field("Refers-To-Page-ID").cast("long").alias("refers_to"),
-        F.when(is_response, F.octet_length("body")).otherwise(declared_bytes).alias("payload_bytes"),
+        F.when(is_response, F.length("body")).otherwise(declared_bytes).alias("payload_bytes"),
         F.when(is_response & (_base32("sha1") != declared_digest), damage)
         .otherwise(declared_digest)
         .alias("payload_digest"),

@@ -41,7 +41,8 @@ def test_all_occurrences_are_found(spark, sizes):
         start = rng.randrange(15)
         return rng.choice([" ", ", ", "\n"]).join(words[start : start + rng.randint(8, 14)])
 
-    texts = [f"{prose(rng, n % 4, 'bb')} {excerpt()} 😀{' ' * (n % 2)}{excerpt()}" for n in range(60)]
+    gaps = [" 😀", " 😀 "] * 30
+    texts = [f"{prose(rng, n % 4, 'bb')} {excerpt()}{gap}{excerpt()}" for n, gap in enumerate(gaps)]
     halves = items[2][1].split()
     texts += [" ".join(halves[:5]), " ".join(halves[5:10]), "one two", "ONE TWO", *AWKWARD_TEXTS]
     docs = documents(spark, list(enumerate(texts)), parts=1)
@@ -50,7 +51,8 @@ def test_all_occurrences_are_found(spark, sizes):
         row, (n_words, hit, item_ids) = found[doc_id], brute_force(text, items)
         assert (row.n_words, row.n_hit, row.item_ids) == (n_words, len(hit), item_ids)
         assert row.contaminated == bool(hit)
-        places = [match.span() for match in re.finditer(WORD, (text or "").replace("İ", "i").lower())]
+        lowered = (text or "").encode().lower().decode()
+        places = [match.span() for match in re.finditer(WORD, lowered)]
         starts = [places[at][0] for at in sorted(hit) if at - 1 not in hit]
         ends = [places[at][1] for at in sorted(hit) if at + 1 not in hit]
         assert list(map(tuple, row.spans)) == list(zip(starts, ends))

@@ -59,7 +59,9 @@ def test_suffixes_are_sorted(symbols, stretch):
 
 
 @patient
-@given(st.lists(st.integers(1, 4), max_size=300), st.lists(st.integers(1, 5), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 4), max_size=300), st.lists(st.integers(1, 5), min_size=1, max_size=4)
+)
 def test_backward_search_locates_every_occurrence(symbols, pattern):
     index = FmIndex(np.array(symbols, np.int64), alphabet=6, sample_rate=5)
     (row,), (count,) = index.search(np.array(pattern), np.array([0]), np.array([len(pattern)]))

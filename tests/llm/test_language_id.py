@@ -12,8 +12,8 @@ from tests.llm.corpus import AWKWARD_TEXTS, SYLLABLES, by_id, documents, prose
 
 def labelled(seed: int, count: int, longest: int) -> list[tuple]:
     rng = random.Random(seed)
-    languages = rng.choices(list(SYLLABLES), [6, 2, 1], k=count)
-    return [(n, prose(rng, rng.randint(1, longest), lang), lang) for n, lang in enumerate(languages)]
+    langs = rng.choices(list(SYLLABLES), [6, 2, 1], k=count)
+    return [(n, prose(rng, rng.randint(1, longest), lang), lang) for n, lang in enumerate(langs)]
 
 
 @pytest.fixture(scope="module")

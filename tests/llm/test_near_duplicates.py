@@ -99,7 +99,9 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(row.fingerprint for row in kept.collect()) == [1, 4, 6, 7]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"signatures_per_block": 12, "text_bytes_per_block": 25_000}])
+@pytest.mark.parametrize(
+    "sizes", [{}, {"signatures_per_block": 12, "text_bytes_per_block": 25_000}]
+)
 def test_minhash_classes_are_those_of_all_pairs(spark, texts, sizes):
     sets = [set(shingles_of(text, 5)) for text in texts]
     ids = list(range(len(texts)))

@@ -13,11 +13,13 @@ from evenkeel.llm import packing
 from evenkeel.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, pack_documents
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
 
+SOURCES = ["web", "books", "code"]
+
 
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     rng = random.Random(0)
-    sources = rng.choices(["web", "books", "code"], [5, 3, 2], k=240)
+    sources = rng.choices(SOURCES, [5, 3, 2], k=240)
     return [(n, prose(rng, rng.randint(1, 90)), source) for n, source in enumerate(sources)]
 
 
@@ -29,7 +31,8 @@ def check_round_trip(pieces: list, texts: dict[int, str | None], window: int) ->
         ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert ids == {n: [*tokenizer.encode(text or "").ids, 0] for n, text in texts.items()}
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert (piece.offset, piece.doc_tokens) == (filled[piece.sequence_id], len(ids[piece.doc_id]))
+        assert piece.offset == filled[piece.sequence_id]
+        assert piece.doc_tokens == len(ids[piece.doc_id])
         filled[piece.sequence_id] += piece.length
     assert sorted(filled) == list(range(len(filled)))
     assert {filled[n] for n in range(len(filled) - 1)} == {window} >= {max(filled.values())}
@@ -38,7 +41,7 @@ def check_round_trip(pieces: list, texts: dict[int, str | None], window: int) ->
 def mixtures(pieces: list, rows: list[tuple]) -> np.ndarray:
     table = np.zeros((1 + max(piece.sequence_id for piece in pieces), 3))
     for piece in pieces:
-        table[piece.sequence_id, ["web", "books", "code"].index(rows[piece.doc_id][2])] += piece.length
+        table[piece.sequence_id, SOURCES.index(rows[piece.doc_id][2])] += piece.length
     return table
 
 

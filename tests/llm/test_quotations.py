@@ -38,7 +38,8 @@ def test_quotes_are_traced_to_their_origins_and_removed(spark):
 def test_chats_follow_the_replies(spark):
     chats = build_conversations(thread(spark))
     rows = chats.orderBy("conv_id", "first_turn").collect()
-    assert [[message.turn for message in row.messages] for row in rows] == [[0, 1, 3], [2, 4, 5], [0]]
+    turns = [[message.turn for message in row.messages] for row in rows]
+    assert turns == [[0, 1, 3], [2, 4, 5], [0]]
     assert rows[2].chat == "<|user|>\nWhy?\n<|end|>\n"
     assert not runs_python(chats)
 
@@ -54,7 +55,8 @@ def test_a_huge_thread_is_cut_into_parts_in_order(spark):
 
 def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
     rows = [(None, turn, None, text, 0) for turn, text in enumerate(AWKWARD_TEXTS)]
-    rows += [(7, None, "a", "last", 0), (7, 1, "a", "x", 0), (7, 1, "a", "x", 1), (7, 1, "b", ">" * 9_000, 0)]
+    rows += [(7, None, "a", "last", 0), (7, 1, "a", "x", 0), (7, 1, "a", "x", 1)]
+    rows.append((7, 1, "b", ">" * 9_000, 0))
     chats = by_id(build_conversations(local_table(spark, rows, f"{SCHEMA}, id int")), "conv_id")
     assert [message.text for message in chats[None].messages] == [t or "" for t in AWKWARD_TEXTS]
     assert chats[None].chat.startswith("<|unknown|>\n\n<|end|>\n")

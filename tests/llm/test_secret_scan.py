@@ -14,7 +14,7 @@ FINDINGS = "kind string, before string, value string, after string, is_secret bo
 
 
 def reviewed(seed: int, count: int) -> list[tuple[str, list]]:
-    """Texts in which the same kind of code is a secret after one name and harmless after another."""
+    """Texts in which one kind of code is a secret after one name and harmless after another."""
     rng, rows = random.Random(seed), []
     for _ in range(count):
         code = "".join(rng.choices(string.ascii_lowercase + string.digits, k=12)) + "7"
