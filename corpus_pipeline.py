@@ -21,7 +21,11 @@ from evenkeel.sources.tables import over_all_cores
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """The documents with all their columns in ``row``, where no operator's results replace them."""
-    return over_all_cores(docs, "doc_id").select("doc_id", "text", whole_row())
+    return docs.select("doc_id", "text", whole_row())
+
+
+def _spread(docs: DataFrame) -> DataFrame:
+    return over_all_cores(docs, "doc_id")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null or have no letter go. A missing label is no reason to go, but if no
     document has one there is no language to recognise, and all go.
     """
-    identified = identify_languages(_shielded(docs), train_language_classifier(docs))
+    identified = identify_languages(_shielded(_spread(docs)), train_language_classifier(docs))
     return identified.where("NOT rejected").select("row.*")
 
 
@@ -51,7 +55,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of SimHash near duplicates."""
-    return drop_near_duplicates(over_all_cores(docs, "doc_id"), shingle_words=3, max_distance=2)
+    return drop_near_duplicates(_spread(docs), shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,13 +63,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The whole document goes, because the text around a leaked question tends to give its answer.
     """
-    marked = find_contamination(_shielded(docs), read_benchmark(spark, sf_dir))
+    marked = find_contamination(_shielded(_spread(docs)), read_benchmark(spark, sf_dir))
     return marked.where("NOT contaminated").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut all documents into the pieces of 1,024-token sequences; see `pack_documents`."""
-    return pack_documents(over_all_cores(docs, "doc_id")).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_documents(_spread(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
