@@ -17,9 +17,9 @@ from evenkeel.kernels.count_min import CountMin, Hash, fold
 from evenkeel.sources.tables import local_table
 
 _STRIDES = 10
-_PROPOSALS_PER_ROUND = 48
-# The search ends with the first round that lowers the error by less than this share.
-_LEAST_GAIN = 0.01
+_PROPOSALS_PER_ROUND = 128
+# The search ends once so many rounds in a row have each lowered the error by less than that share.
+_PATIENCE, _LEAST_GAIN = 3, 0.01
 _VECTORS_AT_ONCE = 64
 
 
@@ -51,13 +51,14 @@ def tune_hashes(vectors: DataFrame, shape: CountMin, seed: int = 0) -> DataFrame
     usable, draw = vectors.where(is_usable()).select("vec"), random.Random(seed)
     selections = itertools.combinations_with_replacement(candidate_hashes(shape, seed), shape.depth)
     errors = _mean_errors(usable, list(selections), shape)
-    best, previous = min(errors, key=errors.get, default=()), math.inf
-    while best and errors[best] < (1 - _LEAST_GAIN) * previous:
+    best, idle_rounds = min(errors, key=errors.get, default=()), 0
+    while best and errors[best] > 0 and idle_rounds < _PATIENCE:
         previous = errors[best]
         proposals = [_propose(draw.choice(best), shape, draw) for _ in range(_PROPOSALS_PER_ROUND)]
         swaps = [(*best[:r], new, *best[r + 1 :]) for r in range(len(best)) for new in proposals]
         errors = _mean_errors(usable, swaps, shape) | errors
         best = min([best, *errors], key=errors.get)
+        idle_rounds = 0 if errors[best] < (1 - _LEAST_GAIN) * previous else idle_rounds + 1
     rows = [(r, h.a, h.b, h.p, errors[shape.rows], errors[best]) for r, h in enumerate(best)]
     schema = "r int, a int, b int, p int, default_error double, error double"
     return local_table(vectors.sparkSession, rows, schema)

@@ -9,6 +9,7 @@ from evenkeel.operators.cohorts import pool_cohorts
 from evenkeel.operators.requests import triple_vector_sum
 from evenkeel.plans import inputs
 from evenkeel.sources.folders import materialize, output_folder
+from evenkeel.sources.tables import over_all_cores
 from evenkeel.thresholds import FLAT_TAU
 
 
@@ -40,7 +41,8 @@ def match_persistence_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuned_sketch_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash coefficients that estimate the stored vectors' variances better than the standard."""
-    return hash_tuning.tune_hashes(inputs.store(spark, data_dir), DEFAULT_SKETCH)
+    vectors = over_all_cores(inputs.store(spark, data_dir), "pool_id")
+    return hash_tuning.tune_hashes(vectors, DEFAULT_SKETCH)
 
 
 def forecast_triple_search(spark: SparkSession, data_dir: str) -> DataFrame:
