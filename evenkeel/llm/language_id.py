@@ -91,18 +91,27 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageClassifier:
-    """What `train_language_classifier` learns. It takes 8 MB whatever the corpus."""
+    """What `train_language_classifier` learns. It takes 8 MB whatever the corpus.
+
+    ``seen`` marks the buckets of the subwords that occurred in training.
+    """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
     weights: np.ndarray
+    seen: np.ndarray
     scaling: tuple[float, float] = (1.0, 0.0)
     min_confidence: float = 0.5
 
+    @property
+    def is_trained(self) -> bool:
+        """Whether there was any labelled word to learn from."""
+        return bool(self.seen.any())
+
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's logits, its number of words, and the share of its subwords seen before."""
         subwords = _Subwords.of(texts)
-        means = subwords.means(np.column_stack([self.embeddings, self.embeddings[:, 0] != 0]))
+        means = subwords.means(np.column_stack([self.embeddings, self.seen]))
         return means[:, :-1] @ self.weights, np.diff(subwords.offsets), means[:, -1]
 
     def probabilities(self, logits: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -162,7 +171,9 @@ def _descend(langs: list[str], passages: list[str]) -> LanguageClassifier:
         rate = _LEARNING_RATE * (1 - step / steps)
         embeddings[used] -= rate * (bags.T @ (errors @ weights.T))
         weights -= rate * (hidden.T @ errors) / len(drawn)
-    return LanguageClassifier(tuple(languages), embeddings, weights)
+    seen = np.zeros(len(embeddings), bool)
+    seen[subwords.buckets[subwords.buckets > 0]] = steps > 0
+    return LanguageClassifier(tuple(languages), embeddings, weights, seen)
 
 
 def _calibrate(
@@ -220,7 +231,7 @@ def identify_languages(
         logits, words, familiarity = classifier.read(texts)
         chances = classifier.probabilities(logits, words)
         names = np.array([*classifier.languages, UNDETERMINED], object)
-        scores = np.where((words > 0) & classifier.embeddings.any(), chances.max(axis=1), 0)
+        scores = np.where((words > 0) & classifier.is_trained, chances.max(axis=1), 0)
         return {
             "lang_pred": names[np.where(words > 0, chances.argmax(axis=1), -1)],
             "score": scores,
