@@ -31,10 +31,13 @@ def _spread(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on their ``lang`` labels, rejects.
 
-    Texts that are null or have no letter go. A missing label is no reason to go, but if no
-    document has one there is no language to recognise, and all go.
+    Texts that are null or have no letter go. A missing label is no reason to go. If no document
+    has one there is nothing to judge by, and all with a letter stay.
     """
-    identified = identify_languages(_shielded(_spread(docs)), train_language_classifier(docs))
+    classifier = train_language_classifier(docs)
+    if not classifier.is_trained:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(_shielded(_spread(docs)), classifier)
     return identified.where("NOT rejected").select("row.*")
 
 
