@@ -13,7 +13,7 @@ import corpus_pipeline
 from evenkeel.llm import plans
 from evenkeel.llm.tables import SCHEMAS
 from evenkeel.sources.tables import local_table
-from tests.llm.corpus import AWKWARD_TEXTS, by_id, prose, smallest_reachable, words_of
+from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, smallest_reachable, words_of
 from tests.llm.test_decontamination import brute_force
 from tests.llm.test_line_dedup import sequential
 from tests.llm.test_near_duplicates import simhash_of
@@ -119,3 +119,8 @@ def test_a_stage_takes_awkward_rows_and_an_empty_table(spark, corpus_dir, name,
     assert {row.doc_id for row in kept} == {row[0] for row in rows} - dropped
     assert name == "packing" or (result.columns == docs.columns and set(kept) <= set(rows))
     assert stage(spark, docs.limit(0), corpus_dir).count() == 0
+
+
+def test_a_corpus_without_labels_keeps_its_documents(spark, corpus_dir):
+    docs = documents(spark, [(1, "thing", None), (2, "12", None), (3, None, None)], "lang string")
+    assert by_id(corpus_pipeline.keep_known_languages(spark, docs, corpus_dir)).keys() == {1}
