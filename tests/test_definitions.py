@@ -63,7 +63,7 @@ def by_pool() -> Iterable[tuple[int, list[Triple]]]:
     return grouped(triples(), lambda triple: triple.pool).items()
 
 
-def verdicts(score: Fraction) -> list[bool]:
+def passed(score: Fraction) -> list[bool]:
     return [score < tau if mode == "below" else score > tau for mode, tau in BOUNDS]
 
 
@@ -96,7 +96,7 @@ def sketch_pair_covariance():
 
 def sketch_precision_recall():
     for shape, (place, bound) in itertools.product(STANDARD_SKETCHES, enumerate(BOUNDS)):
-        cases = Counter((verdicts(t.est[shape])[place], verdicts(t.var)[place]) for t in triples())
+        cases = Counter((passed(t.est[shape])[place], passed(t.var)[place]) for t in triples())
         tp, fp, fn = cases[True, True], cases[True, False], cases[False, True]
         shares = (tp / (tp + wrong) if tp + wrong else None for wrong in (fp, fn))
         yield shape.eps, *bound, tp, fp, fn, *shares
@@ -115,7 +115,7 @@ def sketch_error_profile():
 def sketch_size_choice():
     for pool, found in by_pool():
         wrong = {
-            shape: sum(verdicts(t.est[shape]) != verdicts(t.var) for t in found)
+            shape: sum(passed(t.est[shape]) != passed(t.var) for t in found)
             for shape in STANDARD_SKETCHES
         }
         best = min(wrong, key=lambda shape: (wrong[shape], -shape.eps))
