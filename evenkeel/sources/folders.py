@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -39,18 +40,17 @@ class Folder:
         file_system, path = self._locate()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
-    def files(self) -> Iterator[str]:
+    def files(self) -> list[str]:
         """The paths from here of all files anywhere below, hidden and empty ones included."""
-        file_system, path = self._locate()
-        pending = [("", path)]
-        while pending:
-            prefix, path = pending.pop()
-            for status in file_system.listStatus(path):
-                child = status.getPath()
-                if status.isDirectory():
-                    pending.append((f"{prefix}{child.getName()}/", child))
-                else:
-                    yield prefix + child.getName()
+        jvm, (file_system, paths) = self.spark._jvm, self._locate()
+        prefix = file_system.makeQualified(paths).toString().rstrip("/") + "/"
+        # Listing a file gives that file, so whole levels are listed until nothing changes.
+        listed, before = "", None
+        while listed != before:
+            paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(paths))
+            joined = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+            listed, before = joined, listed
+        return [path.removeprefix(prefix) for path in listed.split("\0") if path]
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below the folder that match a Hadoop glob."""
@@ -126,3 +126,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     _shared_root(rows.sparkSession)
     with default_settings(rows.sparkSession, _FREE_SHUFFLES):
         return rows.checkpoint()
+
+
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark clean up now what no DataFrame needs any more, ahead of a step that needs room.
+
+    Its cleaner only acts on a garbage collection, which may otherwise be half an hour away.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
