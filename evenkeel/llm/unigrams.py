@@ -16,8 +16,9 @@ from evenkeel.sources.folders import materialize
 END_OF_TEXT = GOLDEN
 # Counting pre-aggregates over this much text before anything is shuffled.
 COUNTING_BYTES = 8 << 20
-# The most frequent tokens, 16 bytes each, are broadcast. All others are joined.
-MAX_BROADCAST_TOKENS = 2_000_000
+# A token that makes up more than one in so many is broadcast, so there are fewer than so many of
+# them, at 16 bytes each. All rarer tokens are joined.
+MAX_BROADCAST_TOKENS = 4_000_000
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,13 +53,9 @@ def unigram_scores(
     are 0.
     """
     counts = materialize(count_tokens(training))
-    bands = counts.groupBy(F.floor(F.log2("count")).alias("band"))
-    census = bands.agg(F.count("*").alias("tokens"), F.sum("count").alias("total")).toPandas()
-    census = census.sort_values("band", ascending=False)
-    total = int(census["total"].sum())
-    denominator = total + smoothing * (int(census["tokens"].sum()) + 1)
-    frequent = census["band"][census["tokens"].cumsum() <= max_broadcast_tokens].tolist()
-    head = counts.where(F.floor(F.log2("count")).isin(frequent)).toArrow()
+    total, vocabulary = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    denominator = total + smoothing * (vocabulary + 1)
+    head = counts.where(F.col("count") * float(max_broadcast_tokens) > total).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
         (pd.Index(head["token"].to_numpy()), np.append(head["count"].to_numpy(), 0))
     )
