@@ -3,6 +3,9 @@
 A count is quantised to a level, and the key is inserted once for each level up to its own. A
 lookup probes level after level until one is missing, so it may come out too high but never too
 low (Talbot and Osborne, "Randomised Language Modelling for Statistical Machine Translation", 2007).
+
+All bits of one insertion lie in one 64-bit word, so a membership probe is one memory access (Putze,
+Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom Filters", 2007).
 """
 
 import math
@@ -10,7 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from evenkeel.llm.words import mix
+from evenkeel.llm.words import GOLDEN, mix
+
+# So many keys keep the temporaries of a probe in the processor's cache.
+_KEYS_AT_ONCE = 1 << 15
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -22,16 +28,17 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 class LogFrequencyBloom:
     """The layout of a filter. Its bits lie in shards, each of which one task can build.
 
-    Counts grow by the factor ``base`` from level to level. A membership probe tests ``hashes``
-    bits, and is wrongly positive with probability ``2 ** -hashes``.
+    Counts grow by the factor ``base`` from level to level. An insertion sets ``hashes`` bits, and
+    gets ``bits`` of room. With the defaults, under 1% of membership probes are wrongly positive.
     """
 
     base: float = 1.5
-    hashes: int = 7
+    hashes: int = 6
+    bits: int = 14
 
     def __post_init__(self) -> None:
-        if self.base <= 1 or self.hashes < 1:
-            raise ValueError("a filter needs a base above 1 and at least one hash")
+        if self.base <= 1 or not 1 <= self.hashes <= 10:
+            raise ValueError("a filter needs a base above 1, and 1 to 10 hashes")
 
     def thresholds(self) -> np.ndarray:
         """The least count of each level from 1 on."""
@@ -50,41 +57,37 @@ class LogFrequencyBloom:
         return np.append(0, np.sqrt(least[:-1] * (least[1:] - 1)))[levels]
 
     def build(self, tags: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The bytes of one shard, sized so that about half of its bits are set."""
+        """The 64-bit words of one shard."""
         levels = self.quantise(counts)
-        bits = np.zeros(64 * (1 + int(levels.sum() * self.hashes / math.log(2) / 64)), bool)
-        if len(bits) > 1 << 32:
-            raise ValueError("a shard has too many keys; use more shards")
+        words = np.zeros(1 + int(levels.sum()) * self.bits // 64, "<u8")
         for level in range(1, levels.max(initial=0) + 1):
             tags, levels = tags[levels >= level], levels[levels >= level]
-            point, step = _walks(tags, level)
-            for _ in range(self.hashes):
-                bits[(point * np.uint64(len(bits)) >> 32).view(np.int64)] = True
-                point = point + step
-        return np.packbits(bits, bitorder="little")
-
-    def probe(self, data: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The level of each key in the shards that lie between consecutive offsets of ``data``."""
-        shards = shard_of(keys, len(offsets) - 1)
-        firsts, sizes = 8 * offsets[:-1], 8 * np.diff(offsets).astype(np.uint64)
+            np.bitwise_or.at(words, *self._locate(tags.view(np.uint64), level, len(words)))
+        return words
+
+    def probe(self, words: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The level of each key in the shards that lie between consecutive offsets of ``words``."""
         levels = np.zeros(len(keys), np.int16)
-        present = np.arange(len(keys))
-        for level in range(1, len(self.thresholds())):
-            point, step = _walks(keys[present].astype(np.uint32), level)
-            for _ in range(self.hashes):
-                at = firsts.take(shards) + (point * sizes.take(shards) >> 32).view(np.int64)
-                is_set = (data.take(at >> 3) >> (at & 7).astype(np.uint8) & 1).view(bool)
-                if not is_set.all():
-                    kept = np.flatnonzero(is_set)
-                    present, shards, point, step = (a[kept] for a in (present, shards, point, step))
-                point += step
-            if not len(present):
-                break
-            levels[present] = level
+        shard_sizes, top = np.diff(offsets).astype(np.uint64), len(self.thresholds())
+        for start in range(0, len(keys), _KEYS_AT_ONCE):
+            present = np.arange(start, min(start + _KEYS_AT_ONCE, len(keys)))
+            shards = shard_of(keys[present], len(shard_sizes))
+            tags, firsts, sizes = keys[present] & 0xFFFFFFFF, offsets[shards], shard_sizes[shards]
+            for level in range(1, top):
+                places, masks = self._locate(tags, level, sizes)
+                kept = np.flatnonzero(words.take(firsts + places) & masks == masks)
+                if not len(kept):
+                    break
+                present, tags, firsts, sizes = (a[kept] for a in (present, tags, firsts, sizes))
+                levels[present] = level
         return levels
 
-
-def _walks(tags: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the step from which double hashing derives the bits of each tag at a level."""
-    hashes = mix(tags.astype(np.uint64) | np.uint64(level << 32))
-    return hashes.astype(np.uint32), (hashes >> 32).astype(np.uint32)
+    def _locate(
+        self, tags: np.ndarray, level: int, sizes: np.ndarray | int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The word of its shard, and the bits in that word, that stand for each tag at a level."""
+        hashes = mix(tags | np.uint64(level << 32))
+        choices, masks = hashes * GOLDEN, np.zeros(len(tags), np.uint64)
+        for number in range(self.hashes):
+            masks |= np.uint64(1) << (choices >> (58 - 6 * number) & 63)
+        return ((hashes >> 32) * sizes >> 32).view(np.int64), masks

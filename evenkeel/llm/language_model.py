@@ -176,11 +176,11 @@ def _partial_counts(keys: np.ndarray, shard_count: int) -> pa.RecordBatch:
 
 
 def _assemble(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all shards end to end, and their offsets. A shard without keys is one zero."""
+    """The words of all shards end to end, and their offsets. A shard without keys is one zero."""
     table = model.shards.toArrow()
-    parts = [np.zeros(1, np.uint8)] * model.shard_count
+    parts = [np.zeros(1, "<u8")] * model.shard_count
     for shard, bits in zip(table["shard"].to_pylist(), table["bits"]):
-        parts[shard] = np.frombuffer(bits.as_buffer(), np.uint8)
+        parts[shard] = np.frombuffer(bits.as_buffer(), "<u8")
     return np.concatenate(parts), offsets_of([len(part) for part in parts])
 
 
@@ -199,7 +199,7 @@ def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
                 yield pa.record_batch(columns, ["doc", "key", "shard"]).filter(complete)
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        data = np.frombuffer(b"".join(shard["bits"].to_pylist()) or b"\0", np.uint8)
+        data = np.frombuffer(b"".join(shard["bits"].to_pylist()) or bytes(8), "<u8")
         keys = asked["key"].to_numpy()
         levels = smoothing.bloom.probe(data, np.array([0, len(data)]), keys.view(np.uint64))
         return pa.table({"key": keys, "level": levels}).filter(levels > 0)

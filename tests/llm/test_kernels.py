@@ -76,7 +76,7 @@ def test_bloom_counts_are_never_too_low_and_rarely_too_high():
     data = bloom.build(tags, counts)
     levels = bloom.probe(data, np.array([0, len(data)]), tags)
     assert (levels >= bloom.quantise(counts)).all()
-    assert (levels > bloom.quantise(counts)).mean() < 1.5 * 2**-bloom.hashes
+    assert (levels > bloom.quantise(counts)).mean() < 0.01
     ratios = bloom.estimate(bloom.quantise(counts[:20_000])) / counts[:20_000]
     assert 0.8 < ratios.min() and ratios.max() < 1.25
 

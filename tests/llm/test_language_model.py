@@ -65,7 +65,8 @@ def test_a_fine_filter_gives_the_scores_of_exact_counts(spark):
             score += math.log10(chance)
         return score
 
-    fine = train_ngram_model(table(spark, TRAINING), bloom=LogFrequencyBloom(1.02, hashes=20))
+    bloom = LogFrequencyBloom(1.02, hashes=10, bits=200)
+    fine = train_ngram_model(table(spark, TRAINING), bloom=bloom)
     found = by_id(score_texts(table(spark, TEXTS), fine))
     assert [found[n].score for n in range(len(TEXTS))] == pytest.approx(
         list(map(expected, TEXTS)), rel=0.02
