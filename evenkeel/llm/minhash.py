@@ -93,7 +93,7 @@ class MinHash:
     def likeness(self, left: Column | str, right: Column | str) -> Column:
         """The share of equal minima in two signatures, which estimates the Jaccard similarity."""
         width = _VALUE.itemsize
-        places = F.lit(list(range(1, self.size * width, width)))
+        places = F.expr(f"sequence(1, {self.size * width}, {width})")
         equal = F.filter(
             places, lambda at: F.substring(left, at, width) == F.substring(right, at, width)
         )
@@ -102,8 +102,8 @@ class MinHash:
     def band_keys(self, signature: Column | str) -> Column:
         """One hash for each band of a signature."""
         width = self.rows * _VALUE.itemsize
-        places = range(1, self.bands * width, width)
-        return F.array(*(F.xxhash64(F.lit(at), F.substring(signature, at, width)) for at in places))
+        places = F.expr(f"sequence(1, {self.bands * width}, {width})")
+        return F.transform(places, lambda at: F.xxhash64(at, F.substring(signature, at, width)))
 
 
 def minhash_classes(
