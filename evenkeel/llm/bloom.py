@@ -65,13 +65,23 @@ class LogFrequencyBloom:
             np.bitwise_or.at(words, *self._locate(tags.view(np.uint64), level, len(words)))
         return words
 
-    def probe(self, words: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The level of each key in the shards that lie between consecutive offsets of ``words``."""
+    def probe(
+        self,
+        words: np.ndarray,
+        offsets: np.ndarray,
+        keys: np.ndarray,
+        owners: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """The level of each key in the shards that lie between consecutive offsets of ``words``.
+
+        If these are only a part of the filter, ``owners`` tells in which of them each key lies.
+        """
         levels = np.zeros(len(keys), np.int16)
         shard_sizes, top = np.diff(offsets).astype(np.uint64), len(self.thresholds())
+        owners = shard_of(keys, len(shard_sizes)) if owners is None else owners
         for start in range(0, len(keys), _KEYS_AT_ONCE):
             present = np.arange(start, min(start + _KEYS_AT_ONCE, len(keys)))
-            shards = shard_of(keys[present], len(shard_sizes))
+            shards = owners[present]
             tags, firsts, sizes = keys[present] & 0xFFFFFFFF, offsets[shards], shard_sizes[shards]
             for level in range(1, top):
                 places, masks = self._locate(tags, level, sizes)

@@ -9,8 +9,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from evenkeel.llm.batches import (
     annotate,
@@ -24,13 +27,19 @@ from evenkeel.llm.batches import (
 from evenkeel.llm.bloom import LogFrequencyBloom, shard_of
 from evenkeel.llm.unigrams import COUNTING_BYTES, tokens_of
 from evenkeel.llm.words import GOLDEN, mix, offsets_of, segment_sums, spread
-from evenkeel.operators.joins import salted_join
 from evenkeel.sources.folders import materialize
 
 # One shard of the filter is built from the n-grams of about this much training text.
 TEXT_BYTES_PER_SHARD = 8 << 20
 MAX_BROADCAST_BYTES = 128 << 20
 
+# A larger filter is cut into sections and the texts into parcels, of about these sizes.
+SECTION_BYTES = 16 << 20
+PARCEL_BYTES = 8 << 20
+# One copy of a section answers about as many probes as this many parcels send in all.
+_PARCELS_PER_COPY = 4
+_BYTES_PER_ROW = 32
+
 # A partial count on its way to a shard. A larger count travels as several records.
 _RECORD = np.dtype([("tag", "<u4"), ("count", "u1")])
 _MAX_RECORD_COUNT = 255
@@ -137,7 +146,8 @@ def score_texts(
     if model.size_in_bytes > max_broadcast_bytes:
         return _score_at_shards(docs, model)
     smoothing = model.smoothing
-    shared = docs.sparkSession.sparkContext.broadcast(_assemble(model))
+    bits = _assemble(model.shards.toArrow(), model.shard_count)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def score(texts: pa.Array) -> dict:
         return smoothing.score(texts, lambda keys: smoothing.bloom.probe(*shared.value, keys))
@@ -175,55 +185,92 @@ def _partial_counts(keys: np.ndarray, shard_count: int) -> pa.RecordBatch:
     )
 
 
-def _assemble(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
-    """The words of all shards end to end, and their offsets. A shard without keys is one zero."""
-    table = model.shards.toArrow()
-    parts = [np.zeros(1, "<u8")] * model.shard_count
-    for shard, bits in zip(table["shard"].to_pylist(), table["bits"]):
-        parts[shard] = np.frombuffer(bits.as_buffer(), "<u8")
+def _assemble(shards: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of ``count`` shards end to end, and their offsets. A missing shard is one zero."""
+    parts = [np.zeros(1, "<u8")] * count
+    for shard, bits in zip(shards["shard"].to_pylist(), shards["bits"]):
+        parts[shard % count] = np.frombuffer(bits.as_buffer(), "<u8")
     return np.concatenate(parts), offsets_of([len(part) for part in parts])
 
 
+def _distinct_keys(texts: pa.Array, order: int) -> np.ndarray:
+    """The keys of all n-grams of some texts, in ascending order, which is that of their shards."""
+    ngrams = _ngrams(*tokens_of(texts), order)
+    keys = np.sort(np.concatenate([keys[complete] for keys, complete in ngrams]))
+    return keys[np.append(True, keys[1:] != keys[:-1])]
+
+
+def _unpack(packed: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """The numbers in a column of byte strings, end to end."""
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype)
+
+
+def _pack(numbers: np.ndarray, offsets: np.ndarray, dtype: str) -> pa.Array:
+    """The numbers between consecutive offsets, as byte strings."""
+    numbers = numbers.astype(dtype)
+    return binary_array(numbers.view(np.uint8), offsets * numbers.itemsize)
+
+
 def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Probe each distinct n-gram once where its shard lies, and bring the levels to the texts."""
-    smoothing, shard_count = model.smoothing, model.shard_count
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    copies = math.ceil(text_bytes / TEXT_BYTES_PER_SHARD / shard_count)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            tokens, offsets = tokens_of(batch["text"])
-            owners = batch["doc"].take(spread(np.diff(offsets))[0])
-            for keys, complete in _ngrams(tokens, offsets, len(smoothing.weights) + 1):
-                columns = [owners, keys.view(np.int64), shard_of(keys, shard_count)]
-                yield pa.record_batch(columns, ["doc", "key", "shard"]).filter(complete)
-
-    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        data = np.frombuffer(b"".join(shard["bits"].to_pylist()) or bytes(8), "<u8")
-        keys = asked["key"].to_numpy()
-        levels = smoothing.bloom.probe(data, np.array([0, len(data)]), keys.view(np.uint64))
-        return pa.table({"key": keys, "level": levels}).filter(levels > 0)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            keys, levels = (field.to_numpy() for field in batch["answers"].flatten().flatten())
-            known = pd.Series(levels, keys.view(np.uint64)).groupby(level=0).first()
-            scores = smoothing.score(
-                batch["text"], lambda wanted: known.reindex(wanted, fill_value=0).to_numpy()
-            )
-            yield pa.record_batch({"doc": batch["doc"], **scores})
+    """Score parcels of texts, each from the levels that the filter's sections send back to it.
 
+    The levels come in the order of the parcel's keys, so the keys need not come back with them.
+    """
+    smoothing = model.smoothing
+    ((_, doc_type),) = docs.select(doc_key()).dtypes
+    schema = StructType.fromDDL(f"doc {doc_type}, score double, perplexity double")
+
+    def score(parcel: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = parcel["text"].combine_chunks()
+        keys = _distinct_keys(texts, len(smoothing.weights) + 1)
+        levels = _unpack(answers.sort_by("section")["levels"], "<i2")
+        scores = smoothing.score(texts, lambda wanted: levels[np.searchsorted(keys, wanted)])
+        return pa.table({"doc": parcel["doc"], **scores}, to_arrow_schema(schema))
+
+    size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 1
+    parcel_count = math.ceil(size / PARCEL_BYTES)
     texts = docs.select(doc_key(), "text").dropDuplicates(["doc"])
-    doc = f"doc {texts.schema['doc'].dataType.simpleString()}"
-    asked = materialize(texts.mapInArrow(ask, f"{doc}, key long, shard long"))
-    probes = asked.select("shard", "key").distinct()
-    probes = probes.withColumn("copy", F.pmod(F.hash("key"), F.lit(copies)))
-    shards = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    meetings = probes.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
-    levels = meetings.applyInArrow(answer, "key long, level short")
-    answers = salted_join(asked.drop("shard"), levels, ["key"]).groupBy("doc")
-    answers = answers.agg(F.collect_set(F.struct("key", "level")).alias("answers"))
-    scores = texts.join(answers, "doc", "left")
-    scores = scores.mapInArrow(score, f"{doc}, score double, perplexity double")
+    texts = materialize(texts.withColumn("parcel", F.pmod(F.xxhash64("doc"), F.lit(parcel_count))))
+    answers = _probe_sections(texts.drop("doc"), parcel_count, model)
+    scores = texts.groupBy("parcel").cogroup(answers.groupBy("parcel")).applyInArrow(score, schema)
     scored = docs.select(doc_key(), whole_row()).join(scores, "doc")
     return unpack_row(scored, ["score", "perplexity"])
+
+
+def _probe_sections(texts: DataFrame, parcel_count: int, model: NgramModel) -> DataFrame:
+    """The ``levels`` of each ``parcel``'s distinct n-grams, packed into a row per ``section``.
+
+    A parcel asks for an n-gram once however frequent it is, so no section is busier than another.
+    """
+    smoothing, shard_count = model.smoothing, model.shard_count
+    width = math.ceil(shard_count * SECTION_BYTES / max(model.size_in_bytes, SECTION_BYTES))
+    copies = math.ceil(parcel_count * width / shard_count / _PARCELS_PER_COPY)
+
+    def ask(parcel: pa.Table) -> pa.Table:
+        keys = _distinct_keys(parcel["text"].combine_chunks(), len(smoothing.weights) + 1)
+        sections, owners = np.divmod(shard_of(keys, shard_count), width)
+        offsets = np.flatnonzero(np.diff(sections, prepend=-1, append=-1))
+        return pa.table(
+            {
+                "parcel": pa.repeat(parcel["parcel"][0], len(offsets) - 1),
+                "section": sections[offsets[:-1]],
+                "owners": _pack(owners, offsets, "<u4"),
+                "tags": _pack(keys, offsets, "<u4"),
+            }
+        )
+
+    def answer(asked: pa.Table, shards: pa.Table) -> pa.Table:
+        tags, owners = (_unpack(asked[name], "<u4") for name in ("tags", "owners"))
+        levels = smoothing.bloom.probe(*_assemble(shards, width), tags.astype(np.uint64), owners)
+        offsets = offsets_of(pc.binary_length(asked["tags"]).to_numpy() // tags.itemsize)
+        replies = asked.select(["parcel", "section"])
+        return replies.append_column("levels", _pack(levels, offsets, "<i2"))
+
+    schema = "parcel long, section long, owners binary, tags binary"
+    asked = texts.groupBy("parcel").applyInArrow(ask, schema)
+    asked = asked.withColumn("copy", (F.col("parcel") % copies).cast("int"))
+    shards = model.shards.selectExpr(
+        "*", f"shard div {width} AS section", f"explode(sequence(0, {copies - 1})) AS copy"
+    )
+    meetings = asked.groupBy("section", "copy").cogroup(shards.groupBy("section", "copy"))
+    return meetings.applyInArrow(answer, "parcel long, section long, levels binary")

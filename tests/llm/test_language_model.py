@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from evenkeel.llm import language_model
 from evenkeel.llm.bloom import LogFrequencyBloom
 from evenkeel.llm.language_model import score_texts, train_ngram_model
 from evenkeel.llm.unigrams import unigram_scores
@@ -78,7 +79,12 @@ def test_fluent_text_beats_shuffled_text_which_beats_foreign_text(spark, model):
     assert 2 * found[0].perplexity < found[1].perplexity < found[2].perplexity / 2
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model):
+@pytest.mark.parametrize(("sections", "parcel_bytes"), [(1, 1 << 30), (2, 20_000), (100, 500)])
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(
+    spark, model, monkeypatch, sections, parcel_bytes
+):
+    monkeypatch.setattr(language_model, "SECTION_BYTES", model.size_in_bytes // sections)
+    monkeypatch.setattr(language_model, "PARCEL_BYTES", parcel_bytes)
     rows = [(n, text, "old") for n, text in enumerate(TEXTS)] + [(None, UNSEEN, None)] * 2
     docs = documents(spark, rows, "score string")
     near, far = (score_texts(docs, model, limit).orderBy("doc_id") for limit in (1 << 30, 0))
@@ -89,5 +95,6 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model):
 def test_empty_tables(spark, model):
     empty, one = table(spark, []), table(spark, ["a b"])
     assert score_texts(empty, model).count() == unigram_scores(empty, one).count() == 0
+    assert score_texts(empty, model, max_broadcast_bytes=0).collect() == []
     assert score_texts(one, train_ngram_model(empty)).first().score == 0
     assert unigram_scores(one, empty).first().base_score == 0
