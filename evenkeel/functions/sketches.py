@@ -17,6 +17,7 @@ from evenkeel.functions.vectors import magnitude_sql, square_sum_sql, vector_sum
 from evenkeel.kernels import exact
 from evenkeel.kernels.arrays import as_decimals, as_lists, as_matrix, cut_into_lists, per_length
 from evenkeel.kernels.count_min import CountMin, Hash
+from evenkeel.kernels.measures import row_variances
 
 _FIGURES = f"struct<moments: array<{WIDE}>, total: bigint, filled: bigint>"
 
@@ -78,6 +79,32 @@ def stored_rows_as_vectors(counters: str, length: str, shapes: Sequence[CountMin
     return stored_rows(counters, length, "width", "depth")
 
 
+def row_estimates(vec: Column | str, shapes: Sequence[CountMin]) -> Column:
+    """What each row of each shape of sketch estimates as the variance of a usable vector."""
+
+    def estimate_rows(matrix: np.ndarray) -> pa.Array:
+        rows = (row for shape in shapes for row in shape.used_counters(matrix))
+        return as_lists(np.column_stack([row_variances(row, matrix.shape[1]) for row in rows]))
+
+    @F.arrow_udf("array<double>")
+    def count_min_estimates(vectors: pa.Array) -> pa.Array:
+        return per_length(vectors, estimate_rows)
+
+    return count_min_estimates(vec)
+
+
+def stored_row_estimates(counters: str, length: str) -> Column:
+    """`row_estimates` for one sketch with its ``depth`` rows end to end."""
+
+    @F.arrow_udf("array<double>")
+    def stored_estimates(cells: pa.Array, lengths: pa.Array, depths: pa.Array) -> pa.Array:
+        sketches = zip(cells.to_numpy(False), lengths.to_pylist(), depths.to_pylist())
+        estimates = [row_variances(flat.reshape(depth, -1), size) for flat, size, depth in sketches]
+        return pa.array(estimates, pa.list_(pa.float64()))
+
+    return stored_estimates(counters, length, "depth")
+
+
 def _describe(rows: Sequence[np.ndarray]) -> pa.Array:
     moments = np.stack([exact.square_sums(row) for row in rows], axis=1)
     columns = {

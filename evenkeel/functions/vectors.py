@@ -73,6 +73,26 @@ def variance(vec: str = "vec") -> Column:
     return F.expr(variance_sql(vec))
 
 
+def coarse_variance(run: int, vec: str = "vec") -> Column:
+    """The variance of a usable vector once each ``run`` of positions is replaced by its mean."""
+    length = F.size(vec)
+    step = F.least(F.lit(run), length).cast("int")
+    runs = F.transform(F.sequence(F.lit(1), length, step), lambda start: F.slice(vec, start, step))
+
+    def exact_total(elements: Column | str) -> Column:
+        return F.aggregate(elements, F.lit(0).cast("bigint"), lambda s, x: s + x).cast(WIDE)
+
+    def squares_about(total: Column) -> Column:
+        def add_run(squares: Column, part: Column) -> Column:
+            deviation = exact_total(part) * length - total * F.size(part)
+            return squares + deviation.cast("double") ** 2 / F.size(part)
+
+        return F.aggregate(runs, F.lit(0.0), add_run)
+
+    # Passing the total through a lambda computes it once, and not again for every run.
+    return F.transform(F.array(exact_total(vec)), squares_about)[0] / length**3
+
+
 def as_text(vec: str = "vec") -> Column:
     """The elements as decimals joined by semicolons."""
     return F.array_join(F.col(vec).cast("array<string>"), ";", "null")

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from evenkeel.functions.vectors import is_usable
+from evenkeel.functions.vectors import is_usable, variance
 from evenkeel.kernels import screening
 from evenkeel.kernels.tile import Combinations, Kernel, Reducer, Rows, Tile
 from evenkeel.operators import tiling
@@ -106,6 +106,11 @@ class Cohorts:
         """The members of the crowded cohorts."""
         return self.crowded.join(self.members, "semi")
 
+    def neighbour_tiles(self, blocks: int) -> Tiles:
+        """The crowded cohorts, cut into tiles of so many blocks of about equal variance."""
+        size = blocks * self.block_size
+        return tiling.neighbour_tiles(self.members, self.crowded, variance(), size)
+
     def _layout(self, block_count: str) -> Lookup:
         """The crowded cohorts with their number of blocks, given as SQL in terms of ``size``."""
         layout = self.crowded.table.withColumn("block_count", F.expr(block_count))

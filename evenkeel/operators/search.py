@@ -120,7 +120,7 @@ def most_volatile_triples(cohorts: Cohorts, k: int) -> DataFrame:
     """
     if not cohorts.crowded:
         return _most_volatile(cohorts, k)
-    leading = _leading_block(cohorts, cohorts.crowded_members(), -variance())
+    leading = leading_block(cohorts, cohorts.crowded_members(), -variance())
     floors = _most_volatile(leading, k).where(F.col("place") == k)
     floors = Lookup(floors.select(*cohorts.keys, F.col("var").alias("floor")), cohorts.keys)
     floored = Cohorts(floors.join(cohorts.members, "left"), cohorts.keys, cohorts.block_size)
@@ -153,7 +153,7 @@ def flattest_triples(cohorts: Cohorts, k: int) -> DataFrame:
         return flattest_under(cohorts, math.inf, k)
     members = materialize(_without_surplus_copies(cohorts, k))
     cohorts = Cohorts(members, cohorts.keys, cohorts.block_size)
-    calmest = _leading_block(cohorts, cohorts.members, variance())
+    calmest = leading_block(cohorts, cohorts.members, variance())
     last = flattest_under(calmest, math.inf, k).where(F.col("place") == k).first()
     ceiling = last["var"] if last else math.inf
     for tau in sorted({ceiling / 16, ceiling / 4} - {ceiling}):
@@ -182,7 +182,7 @@ def _without_surplus_copies(cohorts: Cohorts, k: int) -> DataFrame:
     )
 
 
-def _leading_block(cohorts: Cohorts, members: DataFrame, order: Column) -> Cohorts:
+def leading_block(cohorts: Cohorts, members: DataFrame, order: Column) -> Cohorts:
     """One block of each cohort among some members: the ids that come first in an order."""
     scored = members.withColumn("own_score", order)
     one_per_id = top_k(scored, [*cohorts.cohort_keys, "id"], ["own_score"], 1)

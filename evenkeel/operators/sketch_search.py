@@ -6,16 +6,23 @@ vectors are shorter than their sketches. Merging is never spelled out per triple
 of squares follows from the inner products of the members' rows.
 """
 
+import operator
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import WIDE, records
-from evenkeel.functions.sketches import rows_as_vectors, stored_rows_as_vectors
+from evenkeel.functions.sketches import (
+    row_estimates,
+    rows_as_vectors,
+    stored_row_estimates,
+    stored_rows_as_vectors,
+)
+from evenkeel.functions.vectors import variance
 from evenkeel.kernels import exact
 from evenkeel.kernels.arrays import as_decimals
 from evenkeel.kernels.count_min import STANDARD_SKETCHES, CountMin, StoredEstimate
@@ -24,6 +31,7 @@ from evenkeel.operators.cohorts import Cohorts, SketchCohorts
 from evenkeel.operators.reports import add_up
 from evenkeel.operators.search import TRIPLE_IDS, TRIPLE_SCHEMA, flat_triples
 from evenkeel.operators.sketches import has_shape
+from evenkeel.operators.tiling import Pruning
 from evenkeel.sources.folders import materialize
 from evenkeel.thresholds import CALM, VOLATILE, Threshold, above, below, tau_field, tightest_first
 
@@ -61,6 +69,24 @@ def _estimates(triples: Combinations, shapes: Iterable[CountMin]) -> dict[CountM
     return {shape: triples.score(StoredEstimate(length, depth)) for shape in stored}
 
 
+def _pruning(cohorts: Cohorts, grid: Sequence[SketchSearch]) -> Pruning:
+    """Skip the tiles in which no estimate can pass any threshold of a grid.
+
+    A row uses at most as many counters as the vector has positions. That makes its estimate the
+    square of a norm, and a sketch's estimate is that of one of its rows.
+    """
+
+    def is_wanted(least: Column, greatest: Column) -> Column:
+        thresholds = (threshold for search in grid for threshold in search.thresholds)
+        return reduce(operator.or_, (t.may_pass(least, greatest) for t in thresholds))
+
+    if isinstance(cohorts, SketchCohorts):
+        squares = stored_row_estimates("vec", "vec_length")
+    else:
+        squares = row_estimates("vec", list({shape for search in grid for shape in search.shapes}))
+    return Pruning(F.array_max(squares), is_wanted, F.array_min(squares))
+
+
 def _score_all(cohorts: Cohorts, threshold: Threshold, shapes: Sequence[CountMin]) -> DataFrame:
     def search(tile: Tile) -> Iterator[Rows]:
         for triples in tile.combinations():
@@ -69,7 +95,8 @@ def _score_all(cohorts: Cohorts, threshold: Threshold, shapes: Sequence[CountMin
                 if passing.any():
                     yield triples[passing].labels() | {"eps": shape.eps, "est": estimates[passing]}
 
-    matches = cohorts.map_tiles(3, search, f"eps double, {TRIPLE_SCHEMA}, est double")
+    pruning = _pruning(cohorts, [SketchSearch(shapes, [threshold])])
+    matches = cohorts.map_tiles(3, search, f"eps double, {TRIPLE_SCHEMA}, est double", pruning)
     return matches.select(*cohorts.keys, "eps", *TRIPLE_IDS, "est")
 
 
@@ -129,7 +156,8 @@ def approx_search_grid(
         ]
 
     tau = tau_field(threshold.tau for _, threshold in cells)
-    partial = cohorts.scan(count, f"mode string, eps double, delta double, {tau}, w int, n bigint")
+    schema = f"mode string, eps double, delta double, {tau}, w int, n bigint"
+    partial = cohorts.scan(count, schema, pruning=_pruning(cohorts, grid))
     groups = cohorts.vectors.select(cohorts.keys) if groups is None else groups
     return add_up(partial, groups, list(cells.values()), ["n"])
 
@@ -158,7 +186,8 @@ def graded_matches(cohorts: SketchCohorts, grid: Sequence[SketchSearch]) -> Data
 
     tau = tau_field(threshold.tau for _, thresholds in grid for threshold in thresholds)
     schema = f"eps double, {TRIPLE_SCHEMA}, mode string, {tau}, second_moment {WIDE}, est double"
-    return cohorts.map_tiles(3, search, schema).drop("vec_length", "width", "depth")
+    graded = cohorts.map_tiles(3, search, schema, _pruning(cohorts, grid))
+    return graded.drop("vec_length", "width", "depth")
 
 
 def _second_moments(triples: Combinations) -> np.ndarray:
@@ -203,7 +232,9 @@ def filter_and_verify(cohorts: Cohorts, tau: float, shape: CountMin) -> DataFram
         listed = (estimates > tau) | (variances > tau)
         return triples[listed].labels() | {"est": estimates[listed], "var": variances[listed]}
 
-    screened = cohorts.scan(screen, f"{TRIPLE_SCHEMA}, est double, var double")
+    square = F.greatest(F.array_max(row_estimates("vec", [shape])), variance())
+    pruning = Pruning(square, above(tau).may_pass)
+    screened = cohorts.scan(screen, f"{TRIPLE_SCHEMA}, est double, var double", pruning=pruning)
     return screened.drop("vec_length").withColumn("confirmed", F.col("var") > tau)
 
 

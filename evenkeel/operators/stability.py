@@ -1,17 +1,21 @@
 """How well a match holds up over parts of the series and at lower resolution."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.functions.vectors import coarse_variance, variance
 from evenkeel.kernels import measures
 from evenkeel.kernels.arrays import ELEMENTS_AT_ONCE
 from evenkeel.kernels.tile import Combinations, Rows
 from evenkeel.operators.cohorts import Cohorts
+from evenkeel.operators.joins import Lookup
 from evenkeel.operators.reports import triple_count
-from evenkeel.operators.search import listing
+from evenkeel.operators.search import leading_block, listing
+from evenkeel.operators.tiling import Pruning
 from evenkeel.thresholds import tau_field
 
 _TALLY = "early bigint, late bigint, held bigint"
@@ -108,7 +112,24 @@ def _search_halves(members: DataFrame, like: Cohorts, taus: Sequence[float]) ->
 
 
 def resolution_sweep(cohorts: Cohorts, tau: float, runs: Sequence[int]) -> DataFrame:
-    """Search the means over each ``run`` of positions, giving ``n`` matches and ``min_var``."""
+    """Search the means over each ``run`` of positions, giving ``n`` matches and ``min_var``.
+
+    Averaging whole runs together never raises a variance, so one coarse norm bounds all runs from
+    below. A crowded cohort skips the tiles that can neither match nor beat its calmest vectors.
+    """
+    if not cohorts.crowded:
+        return _sweep(cohorts, tau, runs)
+    calmest = _sweep(leading_block(cohorts, cohorts.crowded_members(), variance()), tau, runs)
+    ceilings = calmest.groupBy(cohorts.keys).agg(F.max("min_var").alias("_ceiling"))
+    members = Lookup(ceilings, cohorts.keys).join(cohorts.members, "left")
+    limit = F.greatest(F.coalesce("_ceiling", F.lit(math.inf)), F.lit(tau))
+    pruning = Pruning(coarse_variance(math.lcm(*runs)), lambda least, _: least <= limit)
+    return _sweep(Cohorts(members, cohorts.keys, cohorts.block_size), tau, runs, pruning)
+
+
+def _sweep(
+    cohorts: Cohorts, tau: float, runs: Sequence[int], pruning: Pruning | None = None
+) -> DataFrame:
     coarse = {run: measures.coarse_variance(run) for run in runs}
 
     def count(triples: Combinations) -> Rows:
@@ -119,7 +140,7 @@ def resolution_sweep(cohorts: Cohorts, tau: float, runs: Sequence[int]) -> DataF
         ]
 
     return (
-        cohorts.scan(count, "run int, n bigint, min_var double")
+        cohorts.scan(count, "run int, n bigint, min_var double", pruning=pruning)
         .groupBy(*cohorts.keys, "run")
         .agg(F.sum("n").alias("n"), F.min("min_var").alias("min_var"))
     )

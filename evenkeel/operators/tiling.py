@@ -42,10 +42,16 @@ class Pruning(NamedTuple):
 
     ``square`` is the square of a norm of a member, such as its variance. Given the least and the
     greatest value that it can take for a sum within a tile, ``is_wanted`` tells if the tile counts.
+
+    A search by several norms gives the greatest of their squares as ``square``, and the least as
+    ``least_square``. If each member has a bound of its own in the column ``ceiling``, ``is_wanted``
+    finds there the highest one of the tile.
     """
 
     square: Column
     is_wanted: Callable[[Column, Column], Column]
+    least_square: Column | None = None
+    ceiling: str | None = None
 
 
 @dataclass(frozen=True)
@@ -110,9 +116,24 @@ def wide_blocks_sql(spark: SparkSession, size: str, block_size: int = BLOCK_SIZE
 
 def whole_tiles(members: DataFrame, keys: Sequence[str], arity: int, tasks: int) -> Tiles:
     """One tile per group, for groups that are known to be small."""
+    return disjoint_tiles(members.withColumn("tile", F.lit(0)), keys, arity, tasks)
+
+
+def disjoint_tiles(members: DataFrame, keys: Sequence[str], arity: int, tasks: int) -> Tiles:
+    """Tiles of a single block each, for members that already name their ``tile``."""
     blocks = F.array_repeat(F.lit(0), arity)
-    rows = members.withColumns({"tile": F.lit(0), "block": F.lit(0), "blocks": blocks})
-    return Tiles(rows, keys, tasks)
+    return Tiles(members.withColumns({"block": F.lit(0), "blocks": blocks}), keys, tasks)
+
+
+def neighbour_tiles(members: DataFrame, sizes: Lookup, norm: Column, tile_size: int) -> Tiles:
+    """Cut each group in ``sizes``, in the order of a norm, into tiles of about ``tile_size``.
+
+    No member is copied, and all tiles but a group's last divide into triples.
+    """
+    count = f"ceil(size / {tile_size})"
+    rows = _ranked(sizes.join(members), sizes.key, norm)
+    tile = F.expr(f"((_rank - 1) div 3) * {count} div ceil(size / 3)").alias("tile")
+    return disjoint_tiles(rows.select(*members.columns, tile), sizes.key, 3, *_totals(sizes, count))
 
 
 def block_tiles(
@@ -126,7 +147,7 @@ def block_tiles(
     blocks, tiles = _totals(layout, "block_count", _multisets_sql("block_count", arity))
     rows = layout.join(members)
     if pruning:
-        rows = _deal_by_norm(rows, layout.key, pruning.square)
+        rows = _deal_by_norm(rows, layout.key, pruning)
     else:
         rows = rows.withColumn("block", F.pmod(row_hash(members), "block_count").cast("int"))
     if arity * tiles > _MANY_COPIES * blocks:
@@ -143,26 +164,39 @@ def block_tiles(
         lows, highs = ([F.get(bounds, block) for block in chosen] for bounds in ("_lows", "_highs"))
         greatest = sum(highs)
         least = F.greatest(F.lit(0), *(low + high - greatest for low, high in zip(lows, highs)))
+        if pruning.ceiling:
+            highest = F.greatest(*(F.get("_ceilings", block) for block in chosen))
+            rows = rows.withColumn(pruning.ceiling, highest)
         rows = rows.where(pruning.is_wanted(least**2, greatest**2))
     in_tile = F.sort_array(F.array("block", *others))
     rows = rows.select(*members.columns, "block", in_tile.alias("blocks"))
     return Tiles(rows.withColumn("tile", _tile_number(arity)), layout.key, tiles)
 
 
-def _deal_by_norm(rows: DataFrame, keys: Sequence[str], square: Column) -> DataFrame:
-    """Cut each group into equal blocks by norm, with their bounds in ``_lows`` and ``_highs``."""
-    rows = materialize(rows.withColumns({"_norm": F.sqrt(square), "_tie": row_hash(rows)}))
-    ranked = running_totals(rows, keys, ["_norm", "_tie"], {"_rank": F.lit(1)})
+def _ranked(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Number each group's rows in ``_rank``, by an ascending value."""
+    rows = materialize(rows.withColumns({"_order": order, "_tie": row_hash(rows)}))
+    return running_totals(rows, keys, ["_order", "_tie"], {"_rank": F.lit(1)})
+
+
+def _deal_by_norm(rows: DataFrame, keys: Sequence[str], pruning: Pruning) -> DataFrame:
+    """Cut each group into equal blocks by norm, bounded by ``_lows``, ``_highs``, ``_ceilings``."""
+    least_square = pruning.square if pruning.least_square is None else pruning.least_square
+    rows = rows.withColumns({"_norm": F.sqrt(pruning.square), "_least": F.sqrt(least_square)})
     block = F.expr("int((_rank - 1) * least(block_count, size) div size)")
-    rows = materialize(ranked.withColumn("block", block))
+    extremes = {"_lows": F.min("_least") * (1 - _SLACK), "_highs": F.max("_norm") * (1 + _SLACK)}
+    order = F.col("_norm")
+    if pruning.ceiling:
+        extremes["_ceilings"] = F.max(pruning.ceiling)
+        # One high ceiling would keep all tiles of its block, so such members share their blocks.
+        order = F.when(2 * F.sqrt(pruning.ceiling) > order, -order).otherwise(order)
+    rows = materialize(_ranked(rows, keys, order).withColumn("block", block))
     bounds = (
         rows.groupBy(*keys, "block")
-        .agg(F.min("_norm").alias("low"), F.max("_norm").alias("high"))
+        .agg(*(extreme.alias(name) for name, extreme in extremes.items()))
         .groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_list(F.col("low") * (1 - _SLACK))).alias("_lows"),
-            F.sort_array(F.collect_list(F.col("high") * (1 + _SLACK))).alias("_highs"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("block", *extremes))).alias("blocks"))
+        .select(*keys, *(F.col(f"blocks.{name}").alias(name) for name in extremes))
     )
     return Lookup(bounds, keys).join(rows)
 
@@ -176,14 +210,16 @@ def grid_tiles(
 ) -> Tiles:
     """Tiles in which each left row meets each right row of its group once, as blocks 0 and 1.
 
-    Left rows that agree in the column ``keep_together`` share their tiles. ``keys`` must include
-    ``vec_length``.
+    Rows of one side that agree in the column ``keep_together``, if it has one, share their tiles.
+    ``keys`` must include ``vec_length``.
     """
+
+    def as_block(side: DataFrame, block: int) -> DataFrame:
+        hashed = F.xxhash64(keep_together) if keep_together in side.columns else row_hash(side)
+        return side.withColumns({"block": F.lit(block), "_hash": hashed})
+
     spark = left.sparkSession
-    left_hash = F.xxhash64(keep_together) if keep_together else row_hash(left)
-    rows = left.withColumns({"block": F.lit(0), "_hash": left_hash}).unionByName(
-        right.withColumns({"block": F.lit(1), "_hash": row_hash(right)}), allowMissingColumns=True
-    )
+    rows = as_block(left, 0).unionByName(as_block(right, 1), allowMissingColumns=True)
     sizes = rows.groupBy(*keys).agg(
         F.expr(wide_blocks_sql(spark, "count_if(block = 0)", block_size)).alias("_height"),
         F.expr(wide_blocks_sql(spark, "count_if(block = 1)", block_size)).alias("_width"),

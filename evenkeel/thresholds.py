@@ -25,6 +25,10 @@ class Threshold:
         """Compare a number, a NumPy array or a Spark column with the bound."""
         return _COMPARISONS[self.mode](score, self.tau)
 
+    def may_pass(self, least, greatest):
+        """Whether any score from ``least`` to ``greatest`` passes."""
+        return self.passes(greatest if self.mode == "above" else least)
+
 
 def at_most(tau: float) -> Threshold:
     """The inclusive upper bound ``score <= tau``."""

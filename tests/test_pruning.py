@@ -1,16 +1,21 @@
 """Searches skip most of their work on periodic or unevenly sized loads, and lose no row by it."""
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.functions.vectors import variance
-from evenkeel.operators import high_recall, search, sql_search
-from evenkeel.operators.cohorts import Cohorts
+from evenkeel.kernels.count_min import CountMin
+from evenkeel.operators import high_recall, search, sketch_search, sql_search, tiling
+from evenkeel.operators.cohorts import Cohorts, SketchCohorts
+from evenkeel.operators.partners import best_partners
+from evenkeel.operators.stability import resolution_sweep
 from evenkeel.operators.tiling import Pruning
 from evenkeel.sources.replay import replay
 from evenkeel.streaming import searches
-from evenkeel.thresholds import above
+from evenkeel.thresholds import above, below
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.samples import line, table
@@ -86,3 +91,77 @@ def test_tiles_whose_sums_cannot_pass_are_never_formed(spark):
     assert volatile
     assert_rows(search.triple_search(cohorts, above(300_000)), volatile)
     assert_rows(search.most_volatile_triples(cohorts, 5).drop("place"), scored[:5])
+
+
+@pytest.fixture(scope="module")
+def uneven() -> list[tuple]:
+    """Sixty loads from tiny to huge, of which every third offsets the two before it."""
+    random = np.random.default_rng(2)
+    loads = random.normal(0, np.geomspace(3, 4_000, 60)[:, None], (60, 50))
+    loads[2::3] = random.normal(0, 3, (20, 50)) - loads[::3] - loads[1::3]
+    return rows_of(loads.astype(int))
+
+
+@pytest.fixture
+def share_formed(monkeypatch):
+    """A function that tells how many of the 220 tiles of ten blocks the last search formed."""
+    formed, block_tiles = [], tiling.block_tiles
+
+    def recording(*arguments) -> tiling.Tiles:
+        formed.append(block_tiles(*arguments))
+        return formed[-1]
+
+    monkeypatch.setattr(tiling, "block_tiles", recording)
+    return lambda: formed[-1].rows.select("tile").distinct().count() / 220
+
+
+def sums_of(rows: list[tuple]) -> dict[tuple, list[int]]:
+    triples = (tuple(zip(*triple)) for triple in itertools.combinations(rows, 3))
+    return {ids: brute_force.summed(*vectors) for _, ids, vectors in triples}
+
+
+def test_partners_are_sought_only_where_they_could_be_better(spark, uneven, share_formed):
+    best = {}
+    for *ids, score in sorted(brute_force.scored(row[1:] for row in uneven), key=lambda r: r[-1]):
+        for member in ids:
+            best.setdefault(member, (member, *(other for other in ids if other != member), score))
+    cohorts = Cohorts(table(spark, uneven, SCHEMA), block_size=6)
+    assert_rows(best_partners(cohorts), list(best.values()))
+    assert share_formed() < 0.7
+
+
+@pytest.mark.parametrize("tau", [0, 410])
+def test_a_sweep_of_resolutions_skips_hopeless_tiles(spark, uneven, share_formed, tau):
+    sums, expected = np.array(list(sums_of(uneven).values())), []
+    for run in (1, 2, 3):
+        parts = np.split(sums, range(run, sums.shape[1], run), axis=1)
+        means = [np.broadcast_to(part.mean(axis=1, keepdims=True), part.shape) for part in parts]
+        variances = np.hstack(means).var(axis=1)
+        expected.append((run, int((variances <= tau).sum()), pytest.approx(variances.min())))
+    cohorts = Cohorts(table(spark, uneven, SCHEMA), block_size=6)
+    assert sorted(map(tuple, resolution_sweep(cohorts, tau, (1, 2, 3)).collect())) == expected
+    assert share_formed() < 0.7
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_sketch_searches_skip_tiles_whose_estimates_cannot_pass(
+    spark, uneven, share_formed, stored
+):
+    shape, high, low = CountMin(0.1), above(25_000_000), below(400)
+    cohorts = Cohorts(table(spark, uneven, SCHEMA), block_size=6)
+    if stored:
+        sketches = [(name, brute_force.sketch(vec, shape)) for _, name, vec in uneven]
+        sizes = {"vec_length": F.lit(50), "width": F.lit(shape.width), "depth": F.lit(shape.depth)}
+        sketched = table(spark, sketches, "id string, sketch array<array<bigint>>")
+        cohorts = SketchCohorts(sketched.withColumns(sizes), block_size=6)
+    estimates = {ids: brute_force.estimate(load, shape) for ids, load in sums_of(uneven).items()}
+    volatile = [(shape.eps, *ids, est) for ids, est in estimates.items() if high.passes(est)]
+    calm = sum(map(low.passes, estimates.values()))
+    assert volatile and calm
+
+    assert_rows(sketch_search.approx_search(cohorts, high, [shape]), volatile)
+    assert share_formed() < 0.5
+    grid = [sketch_search.SketchSearch([shape], [threshold]) for threshold in (high, low)]
+    counts = sketch_search.approx_search_grid(cohorts, grid).select("mode", "n")
+    assert_rows(counts, [("above", len(volatile)), ("below", calm)])
+    assert share_formed() < 0.9
