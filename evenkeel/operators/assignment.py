@@ -1,25 +1,29 @@
 """Dividing every cohort into triples so that no exchange of two vectors makes them flatter."""
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.kernels import measures
 from evenkeel.kernels.tile import Combinations, Rows, Tile
 from evenkeel.operators.cohorts import Cohorts
-from evenkeel.operators.joins import Lookup, row_hash
-from evenkeel.operators.tiling import Tiles, schema_of
+from evenkeel.operators.joins import Lookup
+from evenkeel.operators.ordering import top_k
+from evenkeel.operators.tiling import disjoint_tiles, grid_tiles, schema_of
 from evenkeel.sources.folders import materialize
 
 _ASSIGNED = "id string, group_id string, var double"
 # Exchanges only involve pairs, so a task can hold more vectors than in a scan of triples.
-_BLOCKS_PER_DIVISION = 2
+_BLOCKS_PER_MEETING = 2
+# So many teams go to one host in a round. Further ones meet elsewhere, and ask again in the next.
+_TEAMS_PER_HOST = 4
+_TEAMS_AT_ONCE = 64
 
 
 def assign_triples(cohorts: Cohorts) -> DataFrame:
@@ -44,20 +48,25 @@ def _by_variance(tile: Tile) -> np.ndarray:
     return np.lexsort([tile.ranks, covariances.diagonal().astype(np.float64)])
 
 
+def _changes(covariances: np.ndarray, seats: np.ndarray) -> np.ndarray:
+    """What the exchange of any two seats would add to the sum of the triples' variances."""
+    grouped = len(seats) // 3 * 3
+    group = np.arange(len(seats)) // 3
+    seated = covariances[np.ix_(seats, seats[:grouped])]
+    with_group = np.repeat(seated[:, 0::3] + seated[:, 1::3] + seated[:, 2::3], 3, axis=1)
+    # cost[a, b]: what the vector now in seat a would add to the total in seat b.
+    cost = np.zeros_like(covariances)
+    cost[:, :grouped] = covariances.diagonal()[seats, None] + 2 * (with_group - seated)
+    change = cost - cost.diagonal()
+    return np.where(group[:, None] == group, 0, change + change.T)
+
+
 def _improve(tile: Tile, seats: np.ndarray) -> np.ndarray:
     """Exchange rows between seats until that no longer helps. Each three seats form a triple."""
     (covariances,), _ = tile.derive(measures.variance)
     seats = seats.copy()
-    grouped = len(seats) // 3 * 3
-    group = np.arange(len(seats)) // 3
     while True:
-        seated = covariances[np.ix_(seats, seats[:grouped])]
-        with_group = np.repeat(seated[:, 0::3] + seated[:, 1::3] + seated[:, 2::3], 3, axis=1)
-        # cost[a, b]: what the vector now in seat a would add to the total in seat b.
-        cost = np.zeros_like(covariances)
-        cost[:, :grouped] = covariances.diagonal()[seats, None] + 2 * (with_group - seated)
-        change = cost - cost.diagonal()
-        change = np.where(group[:, None] == group, 0, change + change.T)
+        change = _changes(covariances, seats)
         partners = change.argmin(axis=1)
         gains = -change.min(axis=1)
         if not gains.any():
@@ -84,56 +93,95 @@ def _groups(tile: Tile, seats: np.ndarray) -> dict:
 
 
 def _assign_crowded(cohorts: Cohorts) -> DataFrame:
-    """Deal each cohort into divisions that meet in pairs, as in a league.
+    """Improve each cohort in meetings of bounded size, arranged by who can gain from whom.
 
-    In step ``t`` division ``d`` meets division ``t - d``, and a task improves the two together.
-    Once as many steps as there are divisions pass without a change, all pairs have met in vain,
-    and the cohort takes no part in further steps.
+    A *team* is a triple, or a cohort's leftovers. In each round, one job compares the teams that
+    have just met with all others, and those that can gain go to meet their best partners. The
+    others rest, and a cohort in which all rest takes no part in further rounds.
     """
     keys = cohorts.cohort_keys
-    vec = schema_of(cohorts.members, ["vec"])
-    schema = f"{_ASSIGNED}, {vec}, block int, divisions int, settled_after int"
-    members = cohorts.crowded.join(cohorts.members.select(*keys, "id", "vec"))
-    divisions = F.ceil(F.col("size") / (_BLOCKS_PER_DIVISION * cohorts.block_size)).cast("int")
-    state = members.withColumns(
-        {
-            "divisions": divisions,
-            "block": F.pmod(row_hash(members), divisions).cast("int"),
-            "group_id": F.lit(None).cast("string"),
-            "settled_after": divisions,
-        }
-    )
-    tasks = state.select(*keys, "block").distinct().count()
+    schema = f"{_ASSIGNED}, team string, {schema_of(cohorts.members, ['vec'])}, has_met boolean"
+    meeting_count = F.ceil(3 * F.count("*") / (_BLOCKS_PER_MEETING * cohorts.block_size))
+    first = cohorts.neighbour_tiles(_BLOCKS_PER_MEETING)
+    state = materialize(first.map(lambda tile: [_teams(tile, _by_variance(tile))], schema))
     settled = []
-    for step in itertools.count():
-        opponent = F.pmod(step - F.col("block"), "divisions")
-        meetings = state.withColumns({"tile": F.least("block", opponent), "step": F.lit(step)})
-        state = materialize(Tiles(meetings, keys, tasks).map(_meet, schema))
-        last_steps = state.groupBy(keys).agg(F.max("settled_after").alias("last"))
-        if done := Lookup(last_steps.where(F.col("last") <= step).drop("last"), keys):
-            settled.append(done.join(state, "semi"))
-            state = done.join(state, "anti")
-            if state.isEmpty():
-                return reduce(DataFrame.unionByName, settled)
+    for turn in itertools.count():
+        tiles = grid_tiles(state.where("has_met"), state, keys, "team", cohorts.block_size)
+        wishes = tiles.map(_wishes, "team string, change double, partner string")
+        hosts = Lookup(_choose_hosts(wishes, keys, turn), [*keys, "team"])
+        if not hosts:
+            return reduce(DataFrame.unionByName, settled, state)
+        unsettled = Lookup(hosts.table.groupBy(keys).agg(meeting_count.alias("meetings")), keys)
+        settled.append(materialize(unsettled.join(state, "anti")))
+        invited = hosts.join(unsettled.join(state), "left")
+        resting = invited.where("host IS NULL").withColumn("has_met", F.lit(False))
+        meeting = F.pmod(F.xxhash64("host", F.lit(turn)), "meetings")
+        guests = invited.where("host IS NOT NULL").withColumn("tile", meeting)
+        met = disjoint_tiles(guests, keys, 1, first.tasks).map(_meet, schema)
+        # Without being dealt anew, the resting rows would add to the partitions in every round.
+        resting = resting.select(met.columns).repartition(first.tasks, "id")
+        state = materialize(met.unionByName(resting))
+
+
+def _teams(tile: Tile, seats: np.ndarray) -> Rows:
+    """Improve a seating, and give its result columns with what later rounds need."""
+    seats = _improve(tile, seats)
+    groups = _groups(tile, seats)
+    team = groups["group_id"].fill_null(groups["id"][-1])
+    return groups | {"team": team, "vec": tile.rows["vec"].take(seats), "has_met": True}
 
 
 def _meet(tile: Tile) -> Iterator[Rows]:
-    """Improve two divisions together. Leftovers move to the lower one, so that they find others."""
-    # Seat the existing triples first, then the vectors without one, whose null ids sort last.
+    """Improve the teams of a tile together. The leftovers, whose group is null, sit last."""
     order = _by_variance(tile)
-    before = order[pc.sort_indices(tile.rows["group_id"].take(order)).to_numpy()]
-    seats = _improve(tile, before)
-    old_blocks = tile.column("block")
-    blocks = np.repeat(old_blocks[before[::3]], 3)[: len(seats)]
-    blocks[len(seats) // 3 * 3 :] = old_blocks.min()
-    changed = (
-        tile.rows["group_id"].null_count >= 3
-        or (seats != before).any()
-        or (blocks != old_blocks[seats]).any()
+    yield _teams(tile, order[pc.sort_indices(tile.rows["group_id"].take(order)).to_numpy()])
+
+
+def _wishes(tile: Tile) -> Iterator[Rows]:
+    """Teams that gain by an exchange, each with its best ``partner`` in a part of a grid tile."""
+    names, teams = np.unique(tile.column("team"), return_inverse=True)
+    is_leftover = tile.rows["group_id"].is_null().to_numpy(zero_copy_only=False)
+    for left, right in itertools.product(*(_whole_teams(teams, span) for span in tile.spans)):
+        rows = np.concatenate([left, right[~np.isin(teams[right], teams[left])]])
+        rows = rows[np.lexsort([teams[rows], is_leftover[rows]])]
+        (covariances,), _ = measures.variance(tile.vectors[rows])
+        seats = np.arange(len(rows))
+        change = _changes(covariances, seats).astype(np.float64)
+        for axis in (0, 1):
+            change = np.minimum.reduceat(change, seats[::3], axis)
+        present, best = teams[rows[::3]], change.min(axis=1)
+        partners = np.where(change == best[:, None], present, len(names)).min(axis=1)
+        gains = best < 0
+        yield {
+            "team": names[present[gains]],
+            "change": best[gains],
+            "partner": names[partners[gains]],
+        }
+
+
+def _whole_teams(teams: np.ndarray, span: slice) -> list[np.ndarray]:
+    """The rows of a span, in non-empty parts that tear no team apart."""
+    rows = span.start + np.argsort(teams[span])
+    _, starts = np.unique(teams[rows], return_index=True)
+    return np.split(rows, starts[::_TEAMS_AT_ONCE])[1:]
+
+
+def _choose_hosts(wishes: DataFrame, keys: Sequence[str], turn: int) -> DataFrame:
+    """For each ``team`` that can gain, the ``host`` at whose meeting it tries to.
+
+    Lots decide whether a team or its best partner is the host. The two teams of a cohort's best
+    exchange name each other and draw the same lots, so every round makes progress.
+    """
+
+    def lot(team: str) -> Column:
+        return F.struct(F.hash(team, F.lit(turn)).alias("lot"), F.col(team).alias("name"))
+
+    best = wishes.groupBy(*keys, "team").agg(F.min(F.struct("change", "partner")).alias("best"))
+    best = materialize(best.select(*keys, "team", "best.*"))
+    asking = best.withColumn("host", F.least(lot("team"), lot("partner"))["name"])
+    admitted = top_k(asking, [*keys, "host"], ["change", "team"], _TEAMS_PER_HOST)
+    return (
+        best.unionByName(admitted, allowMissingColumns=True)
+        .groupBy(*keys, "team")
+        .agg(F.coalesce(F.max("host"), "team").alias("host"))
     )
-    settled_after = tile.shared("step") + tile.shared("divisions") if changed else 0
-    yield _groups(tile, seats) | {
-        "vec": tile.rows["vec"].take(seats),
-        "block": blocks,
-        "settled_after": max(settled_after, tile.column("settled_after").max()),
-    }

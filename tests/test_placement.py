@@ -3,9 +3,12 @@
 import itertools
 import random
 from collections import defaultdict
+from unittest import mock
 
+import numpy as np
 import pytest
 
+from evenkeel.operators import assignment
 from evenkeel.operators.assignment import assign_triples
 from evenkeel.operators.cohorts import pool_cohorts
 from evenkeel.operators.components import connected_components
@@ -108,3 +111,25 @@ def test_no_exchange_improves_the_assignment(spark, block_size):
         for one, other in itertools.combinations(groups.values(), 2):
             for swap in map(set, itertools.product(one, other)):
                 assert cost(one ^ swap) + cost(other ^ swap) >= cost(one) + cost(other)
+
+
+@pytest.mark.parametrize("shapes", [602, 5])
+def test_a_hot_pool_settles_in_fewer_rounds_than_it_has_meetings(spark, shapes):
+    draw = np.random.default_rng(3)
+    loads = draw.integers(-99, 99, (shapes, 48))[np.arange(602) % shapes]
+    store = table(spark, [(str(n), 1, vec) for n, vec in enumerate(loads.tolist())], "pool_vectors")
+    with mock.patch.object(assignment, "grid_tiles", wraps=assignment.grid_tiles) as rounds:
+        rows = assign_triples(pool_cohorts(store, block_size=15)).collect()
+    assert 1 < rounds.call_count < 20
+
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row.group_id].append(int(row.id))
+    leftovers, triples = groups.pop(None), np.array(list(groups.values()))
+    assert sorted([*leftovers, *triples.ravel()]) == list(range(602)) and len(leftovers) == 2
+    change = np.zeros((602, 602))
+    for triple in triples:
+        total = loads[triple].sum(axis=0)
+        change[triple] = (total - loads[triple, None] + loads).var(axis=2) - total.var()
+        change[np.ix_(triple, triple)] = 0
+    assert (change + change.T).min() > -1e-6
