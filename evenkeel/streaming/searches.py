@@ -25,7 +25,14 @@ from evenkeel.sources.tables import SCHEMAS
 from evenkeel.streaming.runner import StreamJob
 from evenkeel.thresholds import FLAT, FLAT_TAU, Threshold, tau_field
 
-FILE_COUNTS = Table("counts", "file_name string, tau int, candidates bigint, n bigint")
+
+def file_counts(thresholds: Sequence[Threshold]) -> Table:
+    """The table that `search_landing_files` fills. Its ``tau`` is whole if all thresholds are."""
+    tau = tau_field(threshold.tau for threshold in thresholds)
+    return Table("counts", f"file_name string, {tau}, candidates bigint, n bigint")
+
+
+FILE_COUNTS = file_counts(FLAT)
 
 PATTERNS = Table("patterns", "vec_length int, patterns binary")
 LINES = Table(
@@ -44,15 +51,13 @@ POOL_MATCHES = Table("matches", f"pool_id bigint, {TRIPLE_SCHEMA}, var double",
 
 def search_landing_files(lines: DataFrame, thresholds: Sequence[Threshold] = FLAT) -> StreamJob:
     """Count the matches of each file in a stream of whole files, and quarantine invalid lines."""
-    if tau_field(threshold.tau for threshold in thresholds) not in FILE_COUNTS.schema:
-        raise ValueError("the table of counts holds whole thresholds only")
 
     def process(rows: DataFrame, batch: Batch) -> None:
         files = ParsedFiles.of(parsing.parse_lines(rows), ["file_name"])
         counts = threshold_sweep(files.cohorts, thresholds, files.names)
         run_together(
             rows.sparkSession,
-            lambda: batch.append(FILE_COUNTS, counts),
+            lambda: batch.append(file_counts(thresholds), counts),
             lambda: batch.append(QUARANTINE, files.rejected),
         )
 

@@ -14,6 +14,7 @@ from evenkeel.sources.replay import watch_parquet
 from evenkeel.sources.tables import SCHEMAS, read_table
 from evenkeel.sources.vector_files import watch_vector_folder
 from evenkeel.streaming import monitors, searches
+from evenkeel.thresholds import at_most
 from tests import brute_force, samples
 from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import TINY, line, march, read_rows, table
@@ -140,3 +141,13 @@ def test_each_landed_file_is_searched_once(spark, tmp_path, journal):
     counts = job.run(journal).read(searches.FILE_COUNTS).where("tau = 360")
     assert_rows(counts, [("tiny.csv", 360, 10, 7), ("broken.csv", 360, 0, 0)])
     assert_rows(journal.read(searches.QUARANTINE).select("raw_line"), [("a,x",)])
+
+
+def test_landed_files_are_counted_at_fractional_thresholds(spark, tmp_path, journal):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "v.csv").write_text("a,0;1\nb,0;0\nc,5;5\n")
+    thresholds = [at_most(0.2), at_most(0.25)]
+    searches.search_landing_files(watch_vector_folder(spark, str(landing)), thresholds).run(journal)
+    counts = journal.read(searches.file_counts(thresholds))
+    assert_rows(counts, [("v.csv", 0.2, 1, 0), ("v.csv", 0.25, 1, 1)])
