@@ -92,15 +92,14 @@ class NgramModel:
 def train_ngram_model(
     docs: DataFrame,
     weights: Sequence[float] = (0.3, 0.15),
-    discount: int = 1,
     bloom: LogFrequencyBloom = LogFrequencyBloom(),
     text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD,
 ) -> NgramModel:
     """Count the n-grams of all texts into a filter that grows with them.
 
     ``weights`` has the share that bigrams, trigrams and so on take from the orders below them.
-    Their counts are lowered by ``discount``, so that no text scores well merely by having been in
-    the training set. Tokens are those of `unigram_scores`, and repeated rows each count.
+    Every n-gram is stored, however rare, so a training text scores better than a like text that
+    was held out. Tokens are those of `unigram_scores`, and repeated rows each count.
     """
     if not all(0 <= weight < 1 for weight in weights):
         raise ValueError("weights must be at least 0 and under 1")
@@ -118,7 +117,7 @@ def train_ngram_model(
         firsts = np.flatnonzero(np.diff(packed >> 8, prepend=-1))
         tags, counts = packed[firsts] >> 8, np.add.reduceat(packed & _MAX_RECORD_COUNT, firsts)
         is_word = tags & 1 == 0
-        bits = bloom.build(tags, np.where(is_word, counts, counts - discount))
+        bits = bloom.build(tags, counts)
         row = group["shard"][0], bits.tobytes(), counts[is_word].sum(), is_word.sum()
         return pa.table([[value] for value in row], ["shard", "bits", "tokens", "vocabulary"])
 

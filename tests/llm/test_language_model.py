@@ -54,7 +54,7 @@ def test_a_fine_filter_gives_the_scores_of_exact_counts(spark):
     singles = [count for gram, count in counts.items() if len(gram) == 1]
 
     def count(gram: list[str]) -> int:
-        return max(0, counts[tuple(gram)] - (len(gram) > 1))
+        return counts[tuple(gram)]
 
     def expected(text: str | None) -> float:
         tokens, score = [END, *tokens_of(text)], 0
@@ -74,6 +74,16 @@ def test_a_fine_filter_gives_the_scores_of_exact_counts(spark):
     )
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 30, 0])
+def test_bigrams_and_trigrams_seen_once_count(spark, max_broadcast_bytes):
+    docs = table(spark, ["a b c"])
+    once = train_ngram_model(docs, bloom=LogFrequencyBloom(hashes=10, bits=200))
+    bigram = 0.7 * 1.1 / 4.5 + 0.3
+    trigram = 0.85 * bigram + 0.15
+    found = score_texts(docs, once, max_broadcast_bytes).first()
+    assert found.score == pytest.approx(math.log10(bigram * trigram**3))
+
+
 def test_fluent_text_beats_shuffled_text_which_beats_foreign_text(spark, model):
     found = by_id(score_texts(table(spark, TEXTS), model))
     assert 2 * found[0].perplexity < found[1].perplexity < found[2].perplexity / 2
