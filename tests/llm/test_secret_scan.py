@@ -58,6 +58,22 @@ def test_the_network_finds_unseen_secrets_by_their_shape_and_context(spark, clas
     assert sum(a == b for a, b in zip(found, expected)) >= 390
 
 
+def test_values_of_letters_only_are_labelled_and_judged_by_their_context(spark):
+    # These passwords are made up for the test.
+    rng, rows = random.Random(3), []
+    for _ in range(1_200):
+        letters = "".join(rng.choices(string.ascii_lowercase, k=rng.randint(8, 24)))
+        value = rng.choice([letters, letters.upper(), letters.title() + "!"])
+        lead = rng.choice(["pwd=", "city="])
+        span = {"start": len(lead), "end": len(lead + value)}
+        rows.append((lead + value, [span] if lead == "pwd=" else []))
+    findings = label_findings(local_table(spark, rows[100:], REVIEWED))
+    assert findings.count() == 1_100
+    texts, secrets = zip(*rows[:100])
+    expected = [[("value", *span.values()) for span in spans] for spans in secrets]
+    assert spans_of(spark, texts, train_secret_classifier(findings)) == expected
+
+
 def test_rule_matches_stay_and_are_not_reported_twice(spark, classifier):
     key = "zk_Qm7Xv2LpR9tYb4NcW8dK3sHj6FgA1e"
     texts = [f"secret={key}", "word " * 50_000 + key, *AWKWARD_TEXTS]
