@@ -25,8 +25,6 @@ from evenkeel.sources.folders import materialize
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # One task fills this many sequences at a time.
 STRETCH_WINDOWS = 1_024
-# Sources beyond this many, the smallest ones, wait in one common queue.
-MAX_QUEUES = 256
 
 _TOKENIZING_BYTES = 8 << 20
 # The share that unlisted sources get, so that they drain last, if the listed ones leave nothing.
@@ -57,14 +55,16 @@ def pack_documents(
     if any(share <= 0 for share in shares.values()) or sum(shares.values()) > 1 + 1e-9:
         raise ValueError("shares must be positive and add up to at most 1")
     path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    sources = _queued_sources(docs, shares)
-    queued = docs.select(F.col("doc_id").cast("long"), _queue_of(sources).alias("queue"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
+    queues = _source_queues(docs, list(shares))
+    queued = queues.join(docs, "left").selectExpr("doc_id", "zeroifnull(queue) AS queue", "text")
     tokens = materialize(_tokenize(queued, BulkTokenizer(Path(path).read_text("utf-8")), end_id))
 
     parts = materialize(tokens.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("tokens")))
-    totals = np.zeros(len(sources) + 1, np.int64)
-    for queue, total in parts.groupBy("queue").sum("tokens").collect():
-        totals[queue] = total
+    sums = parts.groupBy("queue").sum("tokens").toArrow()
+    numbers, sizes = (column.to_numpy() for column in sums.columns)
+    totals = np.zeros(numbers.max(initial=len(shares)) + 1, np.int64)
+    totals[numbers] = sizes
     robin = RoundRobin(totals, _weights(totals, shares), window, stretch_windows)
     bases = running_totals(parts, ["queue"], ["part"], {"through": F.col("tokens")})
     bases = Lookup(bases.selectExpr("queue", "part", "through - tokens AS base"), ["queue", "part"])
@@ -105,17 +105,13 @@ def assemble_sequences(pieces: DataFrame, window: int = 1_024, pad_id: int = 0)
     )
 
 
-def _queued_sources(docs: DataFrame, shares: dict[str, float]) -> list[str]:
-    """The sources with a queue of their own: the listed ones, then those with most documents."""
-    counts = docs.groupBy(F.col("source").cast("string")).count().where("source IS NOT NULL")
-    largest = counts.orderBy(F.desc("count"), "source").take(MAX_QUEUES)
-    return list(dict.fromkeys([*shares, *(row["source"] for row in largest)]))
-
-
-def _queue_of(sources: list[str]) -> Column:
-    """The queue of a document: its source's place from 1 on, or 0 for the common queue."""
-    names = F.lit(sources).cast("array<string>")
-    return F.zeroifnull(F.array_position(names, F.col("source").cast("string")))
+def _source_queues(docs: DataFrame, listed: list[str]) -> Lookup:
+    """The ``queue`` of every ``source``, from 1 on and the listed ones first. 0 is for nulls."""
+    sources = materialize(docs.select("source").dropna().distinct())
+    place = F.array_position(F.lit(listed).cast("array<string>"), F.col("source"))
+    ranked = running_totals(sources, [], ["source"], {"rank": (place == 0).cast("long")})
+    queue = F.when(place > 0, place).otherwise(len(listed) + F.col("rank"))
+    return Lookup(ranked.select("source", queue.alias("queue")), ["source"])
 
 
 def _weights(totals: np.ndarray, shares: dict[str, float]) -> np.ndarray:
@@ -187,23 +183,33 @@ def _cut_at_stretches(docs: pa.RecordBatch, robin: RoundRobin) -> pa.RecordBatch
     )
 
 
+def _turns(robin: RoundRobin, stretch: int) -> np.ndarray:
+    """The window, offset and length of every turn that sends tokens, by queue and then window."""
+    turns = []
+    for window, row in enumerate(robin.windows(stretch)):
+        queues = np.flatnonzero(row)
+        lengths = row[queues]
+        turns.append([queues, np.full(len(queues), window), lengths.cumsum() - lengths, lengths])
+    turns = np.hstack(turns)
+    return turns[1:, np.argsort(turns[0], kind="stable")]
+
+
 def _cut_at_windows(parts: pa.Table, robin: RoundRobin) -> pa.Table:
     """Deal the parts of documents that make up one stretch out to its windows."""
     parts = parts.sort_by([("queue", "ascending"), ("position", "ascending")])
     stretch = parts["stretch"][0].as_py()
-    plan = robin.fill(stretch)
-    turns = offsets_of(plan.T.ravel())
+    windows, offsets, lengths = _turns(robin, stretch)
+    turns = offsets_of(lengths)
     ids, bounds, owners, starts = _split(parts["ids"], parts["length"].to_numpy(), turns)
     turn = np.searchsorted(turns, bounds[:-1], side="right") - 1
-    turn_offsets = (plan.cumsum(axis=1) - plan).T.ravel()
     return pa.table(
         {
             "doc_id": parts["doc_id"].take(owners),
             "start": parts["start"].to_numpy()[owners] + starts,
             "length": np.diff(bounds),
             "doc_tokens": parts["doc_tokens"].take(owners),
-            "sequence_id": stretch * robin.stretch_windows + turn % len(plan),
-            "offset": turn_offsets[turn] + bounds[:-1] - turns[turn],
+            "sequence_id": stretch * robin.stretch_windows + windows[turn],
+            "offset": offsets[turn] + bounds[:-1] - turns[turn],
             "ids": binary_array(ids.astype("<u4"), 4 * bounds),
         }
     )

@@ -4,7 +4,9 @@ See Shreedhar and Varghese, "Efficient Fair Queuing Using Deficit Round-Robin",
 """
 
 from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 
@@ -22,35 +24,13 @@ class RoundRobin:
     weights: np.ndarray
     window: int
     stretch_windows: int
-    _states: dict = field(default_factory=dict, repr=False)
+    _marks: dict = field(default_factory=dict, repr=False)
 
     @property
     def stretches(self) -> int:
         """How many stretches all tokens fill."""
         return -(-int(self.totals.sum()) // (self.window * self.stretch_windows))
 
-    def state(self, stretch: int) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens that each queue has sent before a stretch, and its deficit at that point."""
-        if stretch not in self._states:
-            self._states[stretch] = self._after(stretch * self.stretch_windows * self.window)
-        return self._states[stretch]
-
-    def _after(self, tokens: int) -> tuple[np.ndarray, np.ndarray]:
-        """Replay rounds in which no queue earns more than one token, by bisecting their number."""
-        if tokens >= self.totals.sum():
-            return self.totals, np.zeros(len(self.totals))
-        quanta = self.weights / self.weights.max() / 2
-
-        def earned(rounds: int) -> np.ndarray:
-            return np.minimum(rounds * quanta, self.totals)
-
-        rounds = range(int((self.totals / quanta).max()) + 2)
-        full = bisect_right(rounds, tokens, key=lambda r: earned(r).astype(np.int64).sum()) - 1
-        sent = earned(full).astype(np.int64)
-        next_up = np.flatnonzero(earned(full + 1).astype(np.int64) > sent)
-        sent[next_up[: tokens - sent.sum()]] += 1
-        return sent, earned(full) - sent
-
     def cut(self, queue: int, start: int, stop: int) -> tuple[int, np.ndarray]:
         """The stretch that sends a queue's token ``start``, and where it and the later ones begin.
 
@@ -58,7 +38,7 @@ class RoundRobin:
         """
 
         def beginning(stretch: int) -> int:
-            return self.state(stretch)[0][queue]
+            return self._sent(stretch, queue)
 
         stretches = range(self.stretches)
         first, last = (bisect_right(stretches, at, key=beginning) for at in (start, stop - 1))
@@ -66,25 +46,70 @@ class RoundRobin:
 
     def fill(self, stretch: int) -> np.ndarray:
         """The tokens that each queue (column) sends to each window (row) of a stretch."""
-        before, deficits = self.state(stretch)
-        left = self.state(stretch + 1)[0] - before
-        plan = np.zeros((-(-left.sum() // self.window), len(left)), np.int64)
-        for row in plan:
-            room = min(self.window, left.sum())
-            while room:
-                waiting = left > 0
-                weights, deficits = self.weights * waiting, deficits * waiting
-                deficits += weights * ((room - deficits.sum()) / weights.sum())
-                sent = np.minimum(np.maximum(deficits, 0).astype(np.int64), left)
-                total = sent.sum()
-                if total > room:
-                    sent = np.diff(np.minimum(sent.cumsum(), room), prepend=0)
-                elif total == 0:
-                    # Only fractions are left: the largest borrow a token each from the next window.
-                    sent[np.argsort(-deficits, kind="stable")[:room]] = 1
-                    sent *= waiting
-                row += sent
-                left -= sent
-                deficits -= sent
-                room -= sent.sum()
-        return plan
+        return np.array(list(self.windows(stretch)))
+
+    def windows(self, stretch: int) -> Iterator[np.ndarray]:
+        """The rows of `fill` one by one, so that many queues need no large table."""
+        queues = np.arange(len(self.totals))
+        sent, until = self._sent(stretch, queues), self._sent(stretch + 1, queues)
+        due = self._fair_parts(queues)
+        while room := min(self.window, (until - sent).sum()):
+            deficits, left = due(sent.sum() + room) - sent, until - sent
+            row = deficits.astype(np.int64).clip(0, left)
+            # The largest fractions borrow a token each from the next window, or the least wait.
+            while gap := room - row.sum():
+                step, able = np.sign(gap), np.flatnonzero(row < left if gap > 0 else row)
+                order = np.argsort(step * (row - deficits)[able], kind="stable")
+                row[able[order[: abs(gap)]]] += step
+            sent += row
+            yield row
+
+    @cached_property
+    def _quanta(self) -> np.ndarray:
+        """What each queue earns in a round, which is never more than one token."""
+        return self.weights / self.weights.max() / 2
+
+    @cached_property
+    def _bands(self) -> np.ndarray:
+        """Each queue's band of weights within a factor of two, numbered from the heaviest."""
+        return np.unique(np.floor(-np.log2(self._quanta)), return_inverse=True)[1]
+
+    def _fair_parts(self, queues: np.ndarray) -> Callable[[int], np.ndarray]:
+        """How some queues would divide a number of tokens if they could send fractions."""
+        totals, quanta = self.totals[queues], self._quanta[queues]
+        order = np.argsort(totals / quanta, kind="stable")
+        drained = totals[order].cumsum() - totals[order]
+        rates = quanta[order][::-1].cumsum()[::-1]
+        return lambda tokens: np.minimum(((tokens - drained) / rates).max() * quanta, totals)
+
+    def _earned(self, rounds: np.ndarray | int, queues: np.ndarray | int) -> np.ndarray:
+        return np.minimum(rounds * self._quanta[queues], self.totals[queues]).astype(np.int64)
+
+    def _sent(self, stretch: int, queues: np.ndarray | int) -> np.ndarray:
+        """The tokens that some queues have sent before a stretch."""
+        if stretch not in self._marks:
+            self._marks[stretch] = self._after(stretch * self.stretch_windows * self.window)
+        rounds, last_served = self._marks[stretch][self._bands[queues]].T
+        return self._earned(rounds + (queues <= last_served), queues)
+
+    def _after(self, tokens: int) -> np.ndarray:
+        """The `_replay` of each band's fair part of some tokens.
+
+        Were all queues replayed as one, a heavy one would take the fractions of all light ones.
+        """
+        tokens, marks = min(tokens, int(self.totals.sum())), []
+        for band in range(self._bands.max() + 1):
+            queues = np.flatnonzero(self._bands >= band)
+            inside = self._bands[queues] == band
+            part = round(self._fair_parts(queues)(tokens)[inside].sum())
+            marks.append(self._replay(queues[inside], part))
+            tokens -= part
+        return np.array(marks)
+
+    def _replay(self, queues: np.ndarray, tokens: int) -> tuple[int, int]:
+        """The full rounds in which queues send some tokens, and the last one served after them."""
+        rounds = range(int((self.totals[queues] / self._quanta[queues]).max()) + 2)
+        full = bisect_right(rounds, tokens, key=lambda r: self._earned(r, queues).sum()) - 1
+        sent = self._earned(full, queues)
+        next_up = queues[self._earned(full + 1, queues) > sent]
+        return full, next_up[: tokens - sent.sum()].max(initial=-1)

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from evenkeel.llm import packing
 from evenkeel.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, pack_documents
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
 
@@ -38,10 +37,10 @@ def check_round_trip(pieces: list, texts: dict[int, str | None], window: int) ->
     assert {filled[n] for n in range(len(filled) - 1)} == {window} >= {max(filled.values())}
 
 
-def mixtures(pieces: list, rows: list[tuple]) -> np.ndarray:
-    table = np.zeros((1 + max(piece.sequence_id for piece in pieces), 3))
+def mixtures(pieces: list, rows: list[tuple], sources: list[str] = SOURCES) -> np.ndarray:
+    table = np.zeros((1 + max(piece.sequence_id for piece in pieces), len(sources)))
     for piece in pieces:
-        table[piece.sequence_id, SOURCES.index(rows[piece.doc_id][2])] += piece.length
+        table[piece.sequence_id, sources.index(rows[piece.doc_id][2])] += piece.length
     return table
 
 
@@ -64,8 +63,18 @@ def test_target_shares_hold_until_a_source_runs_dry(spark, rows):
     assert np.abs(table[dry + 2 : dry + 12] - [37.5, 62.5, 0]).max() <= 2
 
 
-def test_awkward_texts_and_more_sources_than_queues(spark, monkeypatch):
-    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
+def test_each_of_hundreds_of_sources_keeps_its_share(spark):
+    rng = random.Random(1)
+    rows = [(n, prose(rng, 8), f"s{n % 300}") for n in range(600)]
+    rows.append((600, prose(rng, 4_000), "s300"))
+    pieces = pack_documents(documents(spark, rows, "source string"), stretch_windows=7).collect()
+    check_round_trip(pieces, {n: text for n, text, _ in rows}, 1024)
+    table = mixtures(pieces, rows, [f"s{n}" for n in range(301)])
+    errors = table[:-1] - 1024 * table.sum(axis=0) / table.sum()
+    assert np.abs(errors).max() < 2.5 and np.abs(errors.cumsum(axis=0)).max() < 2
+
+
+def test_awkward_texts_and_null_sources(spark):
     rows = [(n, text, f"s{n}" if n % 3 else None, 0) for n, text in enumerate(AWKWARD_TEXTS)]
     pieces = pack_documents(documents(spark, rows, "source string, queue int"), stretch_windows=9)
     check_round_trip(pieces.collect(), dict(enumerate(AWKWARD_TEXTS)), 1024)
