@@ -54,7 +54,7 @@ def utf8(texts: pa.Array) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Words:
-    """Words as ranges of ``data``, the texts' bytes with A-Z lowered and separators blanked.
+    """Words as ranges of ``data``, the texts' bytes with their separators blanked.
 
     Text ``i`` starts at byte ``origins[i]``, and has the words ``offsets[i]`` to ``offsets[i+1]``.
     """
@@ -66,9 +66,13 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def split(cls, texts: pa.Array, separators: bytes = WHITESPACE) -> Words:
-        """Split at ASCII ``separators``, which include the space. A null text has no words."""
-        table = bytes.maketrans(separators, b" " * len(separators)).lower()
+    def split(cls, texts: pa.Array, separators: bytes = WHITESPACE, lower: bool = True) -> Words:
+        """Split at ASCII ``separators``, which include the space, and ``lower`` A-Z.
+
+        A null text has no words.
+        """
+        table = bytes.maketrans(separators, b" " * len(separators))
+        table = table.lower() if lower else table
         encoded = utf8(texts)
         data = b" ".join([b"", *encoded, b" " * _LANE]).translate(table)
         origins = 1 + offsets_of(np.array([len(text) + 1 for text in encoded]))
