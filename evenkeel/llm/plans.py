@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.llm.batches import doc_key
+from evenkeel.llm.byte_pairs import Vocabulary, decode_ids, encode_texts
 from evenkeel.llm.decontamination import find_contamination
 from evenkeel.llm.language_id import identify_languages, train_language_classifier
 from evenkeel.llm.language_model import score_texts, train_ngram_model
@@ -87,3 +88,15 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"),
     )
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of what they decode to."""
+    vocabulary = Vocabulary.read()
+    docs = spread_documents(spark, data_dir).select("doc_id", "text")
+    return decode_ids(encode_texts(docs, vocabulary).drop("text"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -1,19 +1,23 @@
 """The ready-made queries and the pipeline on the generated tables, against plain Python."""
 
+import base64
 import hashlib
 import math
 import os
 import random
+import struct
 import zlib
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from evenkeel.llm import plans
 from evenkeel.llm.tables import SCHEMAS
 from evenkeel.sources.tables import local_table
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, smallest_reachable, words_of
+from tests.llm.test_byte_pairs import library_encoder
 from tests.llm.test_decontamination import brute_force
 from tests.llm.test_line_dedup import sequential
 from tests.llm.test_near_duplicates import simhash_of
@@ -71,11 +75,45 @@ def test_simhash_components(spark, corpus_dir, texts):
     assert found == {n: (n, f"{simhash_of(text):016x}", names[n]) for n, text in texts.items()}
 
 
-def test_the_other_plans_cover_their_tables(spark, corpus_dir, texts):
-    assert by_id(plans.deduplicated_lines(spark, corpus_dir)).keys() == texts.keys()
-    assert by_id(plans.packed_pieces(spark, corpus_dir).where("start = 0")).keys() == texts.keys()
-    sizes = plans.archived_pages(spark, corpus_dir).select("page_id", "payload_bytes").collect()
-    assert dict(sizes) == {n: len(html.encode()) for n, _, html in read_rows(corpus_dir, "pages")}
+def test_token_round_trips(spark, corpus_dir, texts):
+    found, encode = by_id(plans.token_round_trips(spark, corpus_dir)), library_encoder()
+    for doc_id, text in texts.items():
+        ids = encode(text)
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids)), text)]
+        assert found.pop(doc_id) == (doc_id, len(ids), *digests)
+    assert not found
+
+
+def test_deduplicated_lines(spark, corpus_dir, texts):
+    found = plans.deduplicated_lines(spark, corpus_dir).select("doc_id", "text")
+    shortened = sequential(list(texts.values()), 3)
+    assert dict(found.collect()) == {n: text for n, (text, _) in zip(texts, shortened)}
+
+
+def test_packed_pieces(spark, corpus_dir, texts):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    ids = {n: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for n, t in texts.items()}
+    pieces = plans.packed_pieces(spark, corpus_dir).collect()
+    taken, filled = Counter(), Counter()
+    for piece in sorted(pieces):
+        own = ids[piece.doc_id][piece.start :][: piece.length]
+        checksum = zlib.crc32(struct.pack(f"<{piece.length}I", *own))
+        assert piece[1:5] == (taken[piece.doc_id], len(own), checksum, len(ids[piece.doc_id]))
+        taken[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert taken == {n: len(own) for n, own in ids.items()} and max(filled.values()) == 1024
+
+
+def test_archived_pages(spark, corpus_dir):
+    found, firsts = by_id(plans.archived_pages(spark, corpus_dir), "page_id"), {}
+    for page_id, _, html in sorted(read_rows(corpus_dir, "pages")):
+        digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+        kind = ("revisit", firsts[digest]) if digest in firsts else ("response", None)
+        assert found.pop(page_id)[1:5] == (len(html.encode()), digest, *kind)
+        firsts.setdefault(digest, page_id)
+    assert not found
 
 
 def test_each_stage_of_the_pipeline_works_on_what_the_last_kept(spark, corpus_dir, texts, folder):
