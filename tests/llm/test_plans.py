@@ -8,6 +8,7 @@ import random
 import struct
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
@@ -131,9 +132,9 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_kept(spark, corpus_di
     assert clean == {n: text for n, text in distinct.items() if not brute_force(text, items)[1]}
     check_round_trip(pieces, clean, 1024)
 
-    written = set(folder.files())
+    written = set(Path(folder.path).rglob("*"))
     assert corpus_pipeline.run(spark, corpus_dir, folder).count() == len(pieces)
-    assert set(folder.files()) == written
+    assert set(Path(folder.path).rglob("*")) == written
 
 
 @pytest.mark.parametrize(
