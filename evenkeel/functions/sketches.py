@@ -16,7 +16,7 @@ from evenkeel.functions.columns import WIDE, records
 from evenkeel.functions.vectors import magnitude_sql, square_sum_sql, vector_sum, vector_total
 from evenkeel.kernels import exact
 from evenkeel.kernels.arrays import as_decimals, as_lists, as_matrix, cut_into_lists, per_length
-from evenkeel.kernels.count_min import CountMin, Hash
+from evenkeel.kernels.count_min import CountMin, Hash, StoredEstimate
 from evenkeel.kernels.measures import row_variances
 
 _FIGURES = f"struct<moments: array<{WIDE}>, total: bigint, filled: bigint>"
@@ -42,16 +42,13 @@ def sketch_of(vec: Column | str, shape: CountMin, trimmed: bool = False) -> Colu
 
 
 def rows_as_vectors(vec: Column | str, shape: CountMin) -> Column:
-    """Each row of a usable vector's sketch, as its used counters filled up with zeros.
+    """Each distinct row of a usable vector's sketch, as its used counters filled up with zeros.
 
     The result is as long as the vector, so its plain variance is the row's estimate.
     """
 
     def padded_rows(matrix: np.ndarray) -> pa.Array:
-        padded = np.zeros((len(matrix), shape.depth, matrix.shape[1]), dtype=np.int64)
-        for r, counters in enumerate(shape.used_counters(matrix)):
-            padded[:, r, : counters.shape[1]] = counters
-        return as_lists(padded)
+        return _padded(shape.distinct_counters(matrix), matrix.shape[1])
 
     @F.arrow_udf("array<array<bigint>>")
     def count_min_rows(vectors: pa.Array) -> pa.Array:
@@ -60,23 +57,24 @@ def rows_as_vectors(vec: Column | str, shape: CountMin) -> Column:
     return count_min_rows(vec)
 
 
-def stored_rows_as_vectors(counters: str, length: str, shapes: Sequence[CountMin]) -> Column:
-    """`rows_as_vectors` for a sketch with its rows end to end, of the shape with its ``width``."""
-    by_size = {(shape.width, shape.depth): shape for shape in shapes}
+def stored_rows_as_vectors(counters: str, length: str, shape: CountMin) -> Column:
+    """`rows_as_vectors` for a sketch of that shape with its rows end to end."""
 
     @F.arrow_udf("array<array<bigint>>")
-    def stored_rows(cells: pa.Array, *sizes: pa.Array) -> pa.Array:
-        kinds, owners = np.unique(np.column_stack(sizes), axis=0, return_inverse=True)
+    def stored_rows(cells: pa.Array, sizes: pa.Array) -> pa.Array:
+        kinds, owners = np.unique(sizes, return_inverse=True)
         results = []
-        for kind, (size, width, depth) in enumerate(kinds.tolist()):
+        for kind, size in enumerate(kinds.tolist()):
             matrix = as_matrix(cells.filter(owners == kind))
-            rows = matrix.reshape(len(matrix), depth, -1)
-            if rows.shape[2] > size:
-                rows = np.take_along_axis(rows, by_size[width, depth].reached(size)[None], axis=2)
-            results.append(as_lists(np.pad(rows, [(0, 0), (0, 0), (0, size - rows.shape[2])])))
+            results.append(_padded(StoredEstimate(size, shape).distinct_counters(matrix), size))
         return pa.concat_arrays(results).take(np.argsort(np.argsort(owners, kind="stable")))
 
-    return stored_rows(counters, length, "width", "depth")
+    return stored_rows(counters, length)
+
+
+def _padded(rows: Sequence[np.ndarray], length: int) -> pa.Array:
+    filled = [np.pad(row, [(0, 0), (0, length - row.shape[1])]) for row in rows]
+    return as_lists(np.stack(filled, axis=1))
 
 
 def row_estimates(vec: Column | str, shapes: Sequence[CountMin]) -> Column:
@@ -93,18 +91,6 @@ def row_estimates(vec: Column | str, shapes: Sequence[CountMin]) -> Column:
     return count_min_estimates(vec)
 
 
-def stored_row_estimates(counters: str, length: str) -> Column:
-    """`row_estimates` for one sketch with its ``depth`` rows end to end."""
-
-    @F.arrow_udf("array<double>")
-    def stored_estimates(cells: pa.Array, lengths: pa.Array, depths: pa.Array) -> pa.Array:
-        sketches = zip(cells.to_numpy(False), lengths.to_pylist(), depths.to_pylist())
-        estimates = [row_variances(flat.reshape(depth, -1), size) for flat, size, depth in sketches]
-        return pa.array(estimates, pa.list_(pa.float64()))
-
-    return stored_estimates(counters, length, "depth")
-
-
 def _describe(rows: Sequence[np.ndarray]) -> pa.Array:
     moments = np.stack([exact.square_sums(row) for row in rows], axis=1)
     columns = {

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from evenkeel.operators.cohorts import SketchCohorts
-from evenkeel.operators.sketch_search import SketchSearch, approx_search_grid, graded_matches
+from evenkeel.operators.sketch_search import SketchSearch, count_graded, graded_matches
 from evenkeel.operators.sketches import sketch_estimates, sketch_sparsity
 from evenkeel.session import run_together
 from evenkeel.sources.folders import Folder
@@ -21,11 +21,15 @@ def search_sketches(
     """
     cohorts = SketchCohorts(sketched, keys)
     shapes = list(dict.fromkeys(shape for search in grid for shape in search.shapes))
-    found, counts = graded_matches(cohorts, grid), approx_search_grid(cohorts, grid)
+
+    def search_and_count() -> DataFrame:
+        matches = (output / "matches").write(graded_matches(cohorts, grid))
+        (output / "counts").write(count_graded(matches, sketched.select(*keys), grid))
+        return matches
+
     matches, *_ = run_together(
         output.spark,
-        lambda: (output / "matches").write(found),
-        lambda: (output / "counts").write(counts),
+        search_and_count,
         lambda: (output / "estimates").write(sketch_estimates(sketched, shapes)),
         lambda: (output / "sparsity").write(sketch_sparsity(cohorts, shapes)),
     )

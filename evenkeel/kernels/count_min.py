@@ -6,6 +6,7 @@ Applications", Journal of Algorithms 55(1), 2005.
 
 import math
 import random
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -115,20 +116,34 @@ class CountMin:
         ]
         return np.stack(rows, 1)
 
-    def used_counters(self, vectors: np.ndarray) -> list[np.ndarray]:
+    def distinct_rows(self, length: int) -> list[int]:
+        """The numbers of the rows that can differ in their estimates for vectors of a length.
+
+        All rows in which no positions collide are exact, so the first of them stands for the rest.
+        """
+        is_exact = [np.diff(np.sort(row.buckets(length, self.width))).all() for row in self.rows]
+        return [r for r in range(self.depth) if not is_exact[r] or r == is_exact.index(True)]
+
+    def used_counters(
+        self, vectors: np.ndarray, rows: Sequence[int] | None = None
+    ) -> list[np.ndarray]:
         """One matrix per row, without the counters that no position maps to.
 
         A wide sketch is mostly such counters, so this never outgrows the vectors.
         """
         matrices = []
         vectors = vectors.astype(np.int64, copy=False)
-        for row in self.rows:
-            buckets = row.buckets(vectors.shape[1], self.width)
+        for row in rows or range(self.depth):
+            buckets = self.hashes[row].buckets(vectors.shape[1], self.width)
             used, places = np.unique(buckets, return_inverse=True)
             collides = len(used) < len(buckets)
             matrices.append(fold(vectors, places, len(used)) if collides else vectors)
         return matrices
 
+    def distinct_counters(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The `used_counters` of the `distinct_rows`."""
+        return self.used_counters(vectors, self.distinct_rows(vectors.shape[1]))
+
     def inner_products(self, vectors: np.ndarray) -> list[np.ndarray]:
         """For every row, the inner products of the vectors' counters."""
         return [exact.inner_products(row, row) for row in self.used_counters(vectors)]
@@ -140,7 +155,7 @@ class CountMin:
         length, less the squared mean. It is never too low unless elements are negative.
         """
         length = vectors.shape[1]
-        rows = self.used_counters(vectors)
+        rows = self.distinct_counters(vectors)
         return Covariances([scaled_covariances(row, length) for row in rows], length**2)
 
 
@@ -148,10 +163,17 @@ class StoredEstimate(NamedTuple):
     """`CountMin.estimate` for a matrix of sketches, each with its rows laid end to end."""
 
     length: int
-    depth: int
+    shape: CountMin
+
+    def distinct_counters(self, sketches: np.ndarray) -> list[np.ndarray]:
+        """The counters of the `CountMin.distinct_rows`, at most as many as the vectors are long."""
+        rows = np.hsplit(sketches, self.shape.depth)
+        if rows[0].shape[1] > self.length:
+            rows = [row[:, kept] for row, kept in zip(rows, self.shape.reached(self.length))]
+        return [rows[r] for r in self.shape.distinct_rows(self.length)]
 
     def __call__(self, sketches: np.ndarray) -> Covariances:
-        rows = np.hsplit(sketches, self.depth)
+        rows = self.distinct_counters(sketches)
         return Covariances([scaled_covariances(row, self.length) for row in rows], self.length**2)
 
 

@@ -27,11 +27,12 @@ from evenkeel.kernels.tile import CHUNK, Combinations, Rows, Tile
 # The columns that `pack` adds to the rows of a tile.
 PACK_SCHEMA = "pack string, place int, partners array<int>"
 
-_SIDE = 1024
+# Matrix products take this many rows from either side at a time.
+SIDE = 1024
 _LONGEST_IN_SINGLE_PRECISION = 1 << 16
 
 
-def _lift(vectors: np.ndarray, trends: np.ndarray | None = None) -> np.ndarray:
+def lift(vectors: np.ndarray, trends: np.ndarray | None = None) -> np.ndarray:
     """Rows ``(u, t, v, 1)``, whose ``u`` multiply to covariances and ``t`` to those of the trends.
 
     ``v`` understates the variance less that of the trend.
@@ -50,15 +51,15 @@ def _lift(vectors: np.ndarray, trends: np.ndarray | None = None) -> np.ndarray:
     return lifted
 
 
-def _screen(
+def screen(
     probes: np.ndarray, lifted: np.ndarray, length: int, cross: int, limit: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Chunks of pairs of lifted rows that include all with ``var + var + cross * cov <= limit``."""
     # (cross * u, -cross * t, 1, v) times (u, t, v, 1) gives the whole bound in one product.
     units, trends = probes[:, :length], probes[:, length:-2]
     probes = np.hstack([cross * units, -cross * trends, probes[:, [-1, -2]]])
-    for start in range(0, len(lifted), _SIDE):
-        bounds = probes @ lifted[start : start + _SIDE].T
+    for start in range(0, len(lifted), SIDE):
+        bounds = probes @ lifted[start : start + SIDE].T
         rows, columns = np.divmod(np.flatnonzero(bounds <= limit), bounds.shape[1])
         if len(rows):
             yield rows, columns + start
@@ -70,12 +71,12 @@ def _screen_pairs(
     """Screen the pairs between a tile's two blocks, or within its only one."""
     left, right = tile.spans
     length = tile.vectors.shape[1]
-    lifted = _lift(tile.vectors[right], trends[right])
-    for start in range(left.start, left.stop, _SIDE):
-        part = slice(start, min(start + _SIDE, left.stop))
-        probes = _lift(tile.vectors[part], trends[part])
+    lifted = lift(tile.vectors[right], trends[right])
+    for start in range(left.start, left.stop, SIDE):
+        part = slice(start, min(start + SIDE, left.stop))
+        probes = lift(tile.vectors[part], trends[part])
         first = max(start, right.start)
-        for rows, columns in _screen(probes, lifted[first - right.start :], length, cross, limit):
+        for rows, columns in screen(probes, lifted[first - right.start :], length, cross, limit):
             a, b = rows + start, columns + first
             if pairs := Combinations(tile, [a, b])[a < b].with_different_ids():
                 yield pairs
@@ -119,15 +120,28 @@ def closed_triples(tile: Tile, tau: float) -> Iterator[Combinations]:
     thirds = tile.spans[1]
     first = partners.value_parent_indices().to_numpy()
     second = first + partners.flatten().to_numpy()
-    lifted = _lift(tile.vectors[thirds])
-    for start in range(0, len(first), _SIDE):
-        a = first[start : start + _SIDE]
-        b = second[start : start + _SIDE]
+    return close(tile, first, second, thirds, lift(tile.vectors[thirds]), tau)
+
+
+def close(
+    tile: Tile, first: np.ndarray, second: np.ndarray, thirds: slice, lifted: np.ndarray, tau: float
+) -> Iterator[Combinations]:
+    """Try light pairs with all of some third vectors, which are given ``lifted``."""
+    for start in range(0, len(first), SIDE):
+        a = first[start : start + SIDE]
+        b = second[start : start + SIDE]
         sums = tile.vectors[a].astype(np.int64) + tile.vectors[b]
-        for rows, columns in _screen(_lift(sums), lifted, sums.shape[1], 2, tau):
-            triples = tile.pick(a[rows], b[rows], columns + thirds.start).with_different_ids()
-            if matches := triples[(triples.score() <= tau) & _last_is_heaviest(triples)]:
-                yield matches
+        for rows, columns in screen(lift(sums), lifted, sums.shape[1], 2, tau):
+            yield from reported(Combinations(tile, [a[rows], b[rows], columns + thirds.start]), tau)
+
+
+def reported(candidates: Combinations, tau: float) -> Iterator[Combinations]:
+    """The flat triples among candidates whose first two members are their lightest pair, if any."""
+    x, y, z = candidates.each(candidates.tile.ranks)
+    if candidates := candidates[(x != y) & (x != z) & (y != z)]:
+        triples = candidates.tile.pick(*candidates.members)
+        if matches := triples[(triples.score() <= tau) & _last_is_heaviest(triples)]:
+            yield matches
 
 
 def flat_quadruples(tile: Tile, tau: float) -> Iterator[Combinations]:

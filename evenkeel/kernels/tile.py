@@ -109,9 +109,14 @@ class Tile:
 
     def combinations(self, spans: Sequence[slice] | None = None) -> Iterator[Combinations]:
         """Every set of different ids with one member from each span, in non-empty chunks."""
-        for members in _ascending_choices(spans or self.spans):
-            if chunk := Combinations(self, members).with_different_ids():
-                yield chunk
+        return self._proper(_ascending_choices(spans or self.spans))
+
+    def completions(self, *prefixes: np.ndarray) -> Iterator[Combinations]:
+        """Those of the `combinations` whose members but the last are the given rows."""
+        return self._proper(_extended(prefixes, self.spans[-1]))
+
+    def _proper(self, choices: Iterable[list[np.ndarray]]) -> Iterator[Combinations]:
+        return filter(None, (Combinations(self, rows).with_different_ids() for rows in choices))
 
     def pick(self, *members: np.ndarray) -> Combinations:
         """Combinations of the given rows, on a new tile of only the rows that they use."""
@@ -228,12 +233,16 @@ def _ascending_choices(spans: Sequence[slice]) -> Iterator[list[np.ndarray]]:
     if not earlier:
         yield [np.arange(span.start, span.stop)]
         return
-    step = max(CHUNK // max(span.stop - span.start, 1), 1)
     for prefixes in _ascending_choices(earlier):
-        for start in range(0, len(prefixes[0]), step):
-            part = [rows[start : start + step] for rows in prefixes]
-            # Each prefix goes on with every row of the span that lies after its own last one.
-            counts = span.stop - np.maximum(part[-1] + 1, span.start)
-            ends = np.cumsum(counts)
-            last = np.arange(ends[-1]) - np.repeat(ends - span.stop, counts)
-            yield [*(np.repeat(rows, counts) for rows in part), last]
+        yield from _extended(prefixes, span)
+
+
+def _extended(prefixes: Sequence[np.ndarray], span: slice) -> Iterator[list[np.ndarray]]:
+    """Chunks in which each prefix goes on with every row of the span after its own last one."""
+    step = max(CHUNK // max(span.stop - span.start, 1), 1)
+    for start in range(0, len(prefixes[0]), step):
+        part = [rows[start : start + step] for rows in prefixes]
+        counts = span.stop - np.maximum(part[-1] + 1, span.start)
+        ends = np.cumsum(counts)
+        last = np.arange(ends[-1]) - np.repeat(ends - span.stop, counts)
+        yield [*(np.repeat(rows, counts) for rows in part), last]

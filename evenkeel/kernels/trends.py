@@ -3,15 +3,22 @@
 Two daily curves half a day apart are strongly opposed, so among periodic loads a large share of
 all pairs is light (see `evenkeel.kernels.screening`). Once the shared patterns are set aside, what
 remains of the vectors is unrelated, and light pairs are rare again.
+
+Of *smooth* loads next to nothing remains. There the patterns serve as the axes of an index instead
+(see `evenkeel.kernels.grid_index`).
 """
 
 import numpy as np
 
 from evenkeel.kernels import exact
+from evenkeel.kernels.grid_index import CANDIDATE_COST, GridIndex, reach_of
+from evenkeel.kernels.trees import MAX_AXES
 
 MAX_PATTERNS = 16
 # A pattern is worth carrying if it spares this share of all pairs a search for their third vector.
 _WORTHWHILE_SHARE = 0.002
+# What a search by index costs for every pair, counted in third vectors that the pair could try.
+_INDEX_OVERHEAD = 16
 
 
 def _swings(vectors: np.ndarray) -> np.ndarray:
@@ -19,28 +26,41 @@ def _swings(vectors: np.ndarray) -> np.ndarray:
     return centred - centred.mean(axis=1, keepdims=True)
 
 
-def learn_patterns(sample: np.ndarray, tau: float) -> np.ndarray:
-    """Orthonormal rows, possibly none: as many principal components as leave few light pairs.
+def _light_pairs(covariances: np.ndarray, tau: float) -> tuple[np.ndarray, np.ndarray]:
+    weights = np.add.outer(covariances.diagonal(), covariances.diagonal()) + 4 * covariances
+    return np.nonzero(np.triu(weights <= 2 * tau / 3, 1))
+
 
-    They come from one half of the sample, and their number is chosen on the other half.
+def learn_patterns(sample: np.ndarray, tau: float, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The patterns of a cohort of ``size`` vectors, and its axes if an index would cost less.
+
+    Both are principal components, as orthonormal rows. There are as many patterns, possibly none,
+    as leave few light pairs. They come from one half of the sample, and are tried on the other.
     """
     units = _swings(sample) / np.sqrt(sample.shape[1])
     fitted, trial = units[::2], units[1::2]
-    covariances = trial @ trial.T
-
-    def light_share() -> float:
-        weights = np.add.outer(covariances.diagonal(), covariances.diagonal()) + 4 * covariances
-        return np.triu(weights <= 2 * tau / 3, 1).sum() / max(len(trial) ** 2 / 2, 1)
-
-    shares = [light_share()]
-    if shares[0] <= _WORTHWHILE_SHARE:
-        return np.zeros((0, sample.shape[1]), np.float32)
+    covariances, pair_count = trial @ trial.T, max(len(trial) ** 2 / 2, 1)
+    a, b = _light_pairs(covariances, tau)
+    shares = [len(a) / pair_count]
+    if shares[0] <= min(_WORTHWHILE_SHARE, _INDEX_OVERHEAD / size):
+        return (np.zeros((0, sample.shape[1]), np.float32),) * 2
     patterns = np.linalg.svd(fitted, full_matrices=False).Vh[:MAX_PATTERNS]
     for loadings in patterns @ trial.T:
         covariances -= np.outer(loadings, loadings)
-        shares.append(light_share())
-    costs = np.array(shares) + _WORTHWHILE_SHARE * np.arange(len(shares))
-    return patterns[: costs.argmin()].astype(np.float32)
+        shares.append(len(_light_pairs(covariances, tau)[0]) / pair_count)
+    count = np.argmin(shares + _WORTHWHILE_SHARE * np.arange(len(shares)))
+
+    points = units @ patterns[:MAX_AXES].T
+    _, candidates = GridIndex(points, reach_of(tau)).cells(-points[1::2][a] - points[1::2][b])
+    # Up to one candidate is there by a clash of hashes, however large the cohort.
+    tried = np.clip((candidates - 1) * CANDIDATE_COST / len(points), 0, 1)
+    is_smooth = _INDEX_OVERHEAD + size * tried.sum() / pair_count < size * shares[count]
+    return patterns[:count].astype(np.float32), patterns[: MAX_AXES * is_smooth].astype(np.float32)
+
+
+def project(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Each vector's point: the squares of its coordinates are the variances along the axes."""
+    return _swings(vectors) @ axes.T / np.sqrt(vectors.shape[1])
 
 
 def split_trends(vectors: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

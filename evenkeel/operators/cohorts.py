@@ -1,5 +1,6 @@
 """Cohorts, the sets of vectors that may be combined, and the scans over their combinations."""
 
+import copy
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from typing import Self
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.vectors import is_usable, variance
 from evenkeel.kernels import screening
+from evenkeel.kernels.grid_index import indexed_triples
 from evenkeel.kernels.tile import Combinations, Kernel, Reducer, Rows, Tile
 from evenkeel.operators import tiling
 from evenkeel.operators.joins import Lookup
+from evenkeel.operators.smooth import index_tiles
 from evenkeel.operators.tiling import BLOCK_SIZE, Pruning, Tiles
-from evenkeel.operators.trends import cohort_patterns, with_trends
+from evenkeel.operators.trends import cohort_patterns, with_points, with_trends
 from evenkeel.sources.folders import materialize
 
 # A bound on the variance: a number, or the name of a key column that holds each group's own.
@@ -25,8 +28,8 @@ _BLOCKS_WORTH_SCANNING = 4
 
 # Columns that a search adds to the members on their way to a tile.
 _RESERVED = set(
-    "block block_count blocks pack partners patterns place rest salt salts size task tile "
-    "trend".split()
+    "axes block block_count blocks leaf pack partners patterns place point rest salt salts size "
+    "task tile trend".split()
 )
 
 
@@ -51,6 +54,7 @@ class Cohorts:
         self.keys = list(keys)
         self.cohort_keys = [*keys, "vec_length"]
         self.block_size = block_size
+        self._patterns: dict[Tau, Lookup | None] = {}
 
     @cached_property
     def members(self) -> DataFrame:
@@ -116,19 +120,39 @@ class Cohorts:
         layout = self.crowded.table.withColumn("block_count", F.expr(block_count))
         return Lookup(layout, self.cohort_keys, stored=True)
 
-    def _wide_tiles(self, members: DataFrame) -> Tiles:
-        block_count = tiling.wide_blocks_sql(self.spark, "size", self.block_size)
-        return tiling.block_tiles(members, self._layout(block_count), 2)
+    def scan_layout(self) -> Lookup:
+        """The layout of blocks so small that a task can visit all triples between three of them."""
+        return self._layout(f"int(greatest(ceil(size / {self.block_size}), {_MIN_BLOCKS}))")
+
+    def _wide_layout(self) -> Lookup:
+        return self._layout(tiling.wide_blocks_sql(self.spark, "size", self.block_size))
+
+    def wide_tiles(self, members: DataFrame, keep_together: str | None = None) -> Tiles:
+        """Tiles of two blocks, with every pair of the crowded cohorts' members in one of them."""
+        return tiling.block_tiles(members, self._wide_layout(), 2, None, keep_together)
 
     def patterns(self, tau: Tau) -> Lookup | None:
         """The shared patterns of crowded cohorts that would slow a search for ``tau``, if any."""
-        if not self.crowded:
-            return None
-        return Lookup(cohort_patterns(self.members, self.crowded, tau), self.cohort_keys) or None
+        if self.crowded and tau not in self._patterns:
+            learned = cohort_patterns(self.members, self.crowded, tau)
+            self._patterns[tau] = Lookup(learned, self.cohort_keys) or None
+        return self._patterns.get(tau)
+
+    def split_smooth(self, tau: Tau) -> tuple[Self, Tiles | None]:
+        """The cohorts that need no index, and the tiles of the smooth ones that do, if any."""
+        keys, patterns = self.cohort_keys, self.patterns(tau)
+        smooth = patterns and Lookup(patterns.table.dropna(subset="axes").select(keys), keys)
+        if not smooth:
+            return self, None
+        others = copy.copy(self)
+        others.members = smooth.join(self.members, "anti")
+        others.crowded = Lookup(smooth.join(self.crowded.table, "anti"), keys, stored=True) or None
+        layout = Lookup(smooth.join(self._wide_layout().table, "semi"), keys, stored=True)
+        return others, index_tiles(with_points(self.members, patterns), layout, tau)
 
     def screening_tiles(self) -> list[Tiles]:
         """Tiles that hold every pair once, few and large enough to suit matrix products."""
-        return [self.small_tiles(2), *([self._wide_tiles(self.members)] if self.crowded else [])]
+        return [self.small_tiles(2), *([self.wide_tiles(self.members)] if self.crowded else [])]
 
     def map_tiles(
         self, arity: int, kernel: Kernel, schema: str, pruning: Pruning | None = None
@@ -139,8 +163,7 @@ class Cohorts:
         """
         tilings = [self.small_tiles(arity)]
         if self.crowded:
-            layout = self._layout(f"int(greatest(ceil(size / {self.block_size}), {_MIN_BLOCKS}))")
-            tilings.insert(0, tiling.block_tiles(self.members, layout, arity, pruning))
+            tilings.insert(0, tiling.block_tiles(self.members, self.scan_layout(), arity, pruning))
         return tiling.map_all(tilings, kernel, schema)
 
     def scan(
@@ -156,8 +179,9 @@ class Cohorts:
     def scan_flat(self, tau: Tau, reducer: Reducer, schema: str) -> DataFrame:
         """Like `scan`, for the triples whose variance is at most ``tau``.
 
-        Crowded cohorts are searched through their light pairs, in quadratic time as long as
-        those are rare; see `evenkeel.kernels.screening`.
+        Crowded cohorts are searched through their light pairs; see `evenkeel.kernels.screening`.
+        Where those are rare they are stored and tried with every third vector. Where they abound,
+        each looks its third vector up; see `evenkeel.kernels.grid_index`.
         """
 
         def visit_all(tile: Tile) -> Iterator[Rows]:
@@ -166,10 +190,16 @@ class Cohorts:
                 if matches := triples[triples.score() <= limit]:
                     yield reducer(matches)
 
+        def look_up(tile: Tile) -> Iterator[Rows]:
+            return map(reducer, indexed_triples(tile, tile.bound(tau)))
+
         result = self.small_tiles(3).map(visit_all, schema)
-        if not self.crowded:
+        others, smooth = self.split_smooth(tau)
+        if smooth:
+            result = smooth.map(look_up, schema).unionByName(result)
+        if not others.crowded:
             return result
-        members, packs = self.light_pairs(tau)
+        members, packs = others.light_pairs(tau)
         tiles = tiling.grid_tiles(packs, members, self.cohort_keys, "pack", self.block_size)
         return close_light_pairs(tiles, tau, reducer, schema).unionByName(result)
 
@@ -182,7 +212,7 @@ class Cohorts:
         members = self.crowded_members()
         if patterns := self.patterns(tau):
             members = materialize(with_trends(members, patterns).drop("rest"))
-        return members, materialize(pack_pairs(self._wide_tiles(members), find))
+        return members, materialize(pack_pairs(self.wide_tiles(members), find))
 
 
 class SketchCohorts(Cohorts):
@@ -204,6 +234,10 @@ class SketchCohorts(Cohorts):
             return self.vectors
         return self.vectors.withColumn("vec", F.flatten("sketch")).drop("sketch", "eps")
 
+    def _wide_layout(self) -> Lookup:
+        blocks = tiling.wide_blocks_sql(self.spark, "size", self.block_size, "width * depth")
+        return self._layout(blocks)
+
 
 def pack_pairs(tiles: Tiles, find: Callable[[Tile], Iterable[Combinations]]) -> DataFrame:
     """The pairs that ``find`` gives, as member rows with ``pack``, ``place`` and ``partners``."""

@@ -4,36 +4,36 @@ The approximate searches take `SketchCohorts`, and then see nothing but stored s
 take the cohorts of vectors, which each tile then sketches for itself; that shuffles less where
 vectors are shorter than their sketches. Merging is never spelled out per triple: a merged row's sum
 of squares follows from the inner products of the members' rows.
+
+Crowded cohorts only form the tiles that their bounds leave open; see
+`evenkeel.operators.sketch_tiles`. Low estimates in large ones are sought like flat triples.
 """
 
-import operator
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import WIDE, records
-from evenkeel.functions.sketches import (
-    row_estimates,
-    rows_as_vectors,
-    stored_row_estimates,
-    stored_rows_as_vectors,
-)
+from evenkeel.functions.sketches import row_estimates, rows_as_vectors, stored_rows_as_vectors
 from evenkeel.functions.vectors import variance
-from evenkeel.kernels import exact
+from evenkeel.kernels import exact, measures
 from evenkeel.kernels.arrays import as_decimals
-from evenkeel.kernels.count_min import STANDARD_SKETCHES, CountMin, StoredEstimate
+from evenkeel.kernels.count_min import STANDARD_SKETCHES, CountMin
+from evenkeel.kernels.sketch_bounds import Cell, measure_of, triage
 from evenkeel.kernels.tile import Combinations, Rows, Tile
 from evenkeel.operators.cohorts import Cohorts, SketchCohorts
-from evenkeel.operators.reports import add_up
-from evenkeel.operators.search import TRIPLE_IDS, TRIPLE_SCHEMA, flat_triples
+from evenkeel.operators.reports import add_up, tightest_tau
+from evenkeel.operators.search import TRIPLE_IDS, TRIPLE_SCHEMA, listing
+from evenkeel.operators.sketch_tiles import BoundedTiles
 from evenkeel.operators.sketches import has_shape
-from evenkeel.operators.tiling import Pruning
+from evenkeel.operators.tiling import Pruning, map_all
 from evenkeel.sources.folders import materialize
-from evenkeel.thresholds import CALM, VOLATILE, Threshold, above, below, tau_field, tightest_first
+from evenkeel.thresholds import CALM, VOLATILE, Threshold, above, below, loosest, tau_field
 
 
 class SketchSearch(NamedTuple):
@@ -46,81 +46,15 @@ class SketchSearch(NamedTuple):
 SEARCH_BELOW = SketchSearch((CountMin(0.01), CountMin(0.001)), CALM)
 SEARCH_ABOVE = SketchSearch(STANDARD_SKETCHES, VOLATILE)
 
+_MOMENT_FIELD = f", second_moment {WIDE}"
+
 
 def approx_search(cohorts: Cohorts, threshold: Threshold, shapes: Sequence[CountMin]) -> DataFrame:
     """For each shape's ``eps``, the triples whose estimate ``est`` passes the threshold."""
-    if threshold.mode == "above":
-        return _score_all(cohorts, threshold, shapes)
-    others, large = cohorts.split()
-    matches = _score_all(others, threshold, shapes)
-    if large is None:
-        return matches
-    pruned = _search_each_row(large, cohorts, threshold.tau, shapes)
-    return matches.unionByName(pruned.where(threshold.passes(F.col("est"))))
-
-
-def _estimates(triples: Combinations, shapes: Iterable[CountMin]) -> dict[CountMin, np.ndarray]:
-    """The triples' estimates by each of the shapes that their tile has or can make."""
-    tile = triples.tile
-    if not {"width", "depth"}.issubset(tile.rows.column_names):
-        return {shape: triples.score(shape.estimate) for shape in shapes}
-    width, depth, length = map(tile.shared, ("width", "depth", "vec_length"))
-    stored = (shape for shape in shapes if (shape.width, shape.depth) == (width, depth))
-    return {shape: triples.score(StoredEstimate(length, depth)) for shape in stored}
-
-
-def _pruning(cohorts: Cohorts, grid: Sequence[SketchSearch]) -> Pruning:
-    """Skip the tiles in which no estimate can pass any threshold of a grid.
-
-    A row uses at most as many counters as the vector has positions. That makes its estimate the
-    square of a norm, and a sketch's estimate is that of one of its rows.
-    """
-
-    def is_wanted(least: Column, greatest: Column) -> Column:
-        thresholds = (threshold for search in grid for threshold in search.thresholds)
-        return reduce(operator.or_, (t.may_pass(least, greatest) for t in thresholds))
-
-    if isinstance(cohorts, SketchCohorts):
-        squares = stored_row_estimates("vec", "vec_length")
-    else:
-        squares = row_estimates("vec", list({shape for search in grid for shape in search.shapes}))
-    return Pruning(F.array_max(squares), is_wanted, F.array_min(squares))
-
-
-def _score_all(cohorts: Cohorts, threshold: Threshold, shapes: Sequence[CountMin]) -> DataFrame:
-    def search(tile: Tile) -> Iterator[Rows]:
-        for triples in tile.combinations():
-            for shape, estimates in _estimates(triples, shapes).items():
-                passing = threshold.passes(estimates)
-                if passing.any():
-                    yield triples[passing].labels() | {"eps": shape.eps, "est": estimates[passing]}
-
-    pruning = _pruning(cohorts, [SketchSearch(shapes, [threshold])])
-    matches = cohorts.map_tiles(3, search, f"eps double, {TRIPLE_SCHEMA}, est double", pruning)
-    return matches.select(*cohorts.keys, "eps", *TRIPLE_IDS, "est")
-
-
-def _search_each_row(
-    members: DataFrame, cohorts: Cohorts, tau: float, shapes: Sequence[CountMin]
-) -> DataFrame:
-    """The triples estimated at ``tau`` or less, without visiting all of them.
-
-    An estimate is that low if one row's is, and each row is searched like a set of vectors.
-    """
-    labels = members.drop(*cohorts.cohort_keys, "vec").columns
-    kept = [*cohorts.keys, *labels]
-    if isinstance(cohorts, SketchCohorts):
-        eps = F.coalesce(*(F.when(has_shape([shape]), shape.eps) for shape in shapes))
-        padded = stored_rows_as_vectors("vec", "vec_length", shapes)
-        rows = members.where(has_shape(shapes)).withColumns({"eps": eps, "rows": padded})
-    else:
-        sketches = records({"eps": s.eps, "rows": rows_as_vectors("vec", s)} for s in shapes)
-        rows = members.select(*kept, F.inline(sketches))
-    rows = materialize(rows.select(*kept, "eps", F.posexplode("rows").alias("r", "vec")))
-    by_row = Cohorts(rows, [*cohorts.keys, "eps", "r"], cohorts.block_size)
-    found = flat_triples(by_row, tau, labels)
-    least = found.groupBy(found.drop("r", "var").columns).agg(F.min("var").alias("est"))
-    return least.select(*cohorts.keys, "eps", *TRIPLE_IDS, "est")
+    shapes = list(dict.fromkeys(shapes))
+    matches = _matches(cohorts, [(shape, threshold) for shape in shapes], with_moments=False)
+    eps = F.lit([float(shape.eps) for shape in shapes])[F.col("cell")].alias("eps")
+    return matches.select(*cohorts.keys, eps, *TRIPLE_IDS, "est")
 
 
 def approx_search_below(cohorts: Cohorts, tau: float, *shapes: CountMin) -> DataFrame:
@@ -138,65 +72,150 @@ def approx_search_grid(
 ) -> DataFrame:
     """Count in ``n`` each group's matches in every cell of the grid, in a single scan.
 
+    Tiles and pairs whose bounds decide all cells are counted whole, and such tiles are not formed.
     ``groups`` names the groups to report on, by default all that have a row in the vector table.
     """
-    cells = {
-        (s, t): {"mode": t.mode, "eps": s.eps, "delta": s.delta, "tau": t.tau, "w": s.width}
-        for search in grid
-        for s in search.shapes
-        for t in search.thresholds
-    }
-
-    def count(triples: Combinations) -> Rows:
-        estimates = _estimates(triples, {shape for shape, _ in cells})
-        return [
-            labels | {"n": np.count_nonzero(threshold.passes(estimates[shape]))}
-            for (shape, threshold), labels in cells.items()
-            if shape in estimates
-        ]
+    labels = _labelled_cells(grid)
+    cells = list(labels)
+
+    def count(tile: Tile) -> Iterator[Rows]:
+        counts, doubtful = triage(tile, cells, counting=True)
+        by_shape = {shape: measure_of(tile, shape) for shape, _ in counts}
+        for triples in doubtful:
+            estimates = {shape: triples.score(measure) for shape, measure in by_shape.items()}
+            for shape, threshold in counts:
+                counts[shape, threshold] += np.count_nonzero(threshold.passes(estimates[shape]))
+        yield [labels[cell] | {"n": n} for cell, n in counts.items()]
 
     tau = tau_field(threshold.tau for _, threshold in cells)
     schema = f"mode string, eps double, delta double, {tau}, w int, n bigint"
-    partial = cohorts.scan(count, schema, pruning=_pruning(cohorts, grid))
+    partial = cohorts.small_tiles(3).map(count, schema)
+    if cohorts.crowded:
+        tiles = BoundedTiles(cohorts, cells)
+        whole = records(labels[cell] | {"n": F.col("counts")[n]} for n, cell in enumerate(cells))
+        decided = tiles.decided_counts().select(*cohorts.cohort_keys, F.inline(whole))
+        partial = tiles.undecided().map(count, schema).unionByName(decided).unionByName(partial)
     groups = cohorts.vectors.select(cohorts.keys) if groups is None else groups
-    return add_up(partial, groups, list(cells.values()), ["n"])
+    return add_up(partial, groups, list(labels.values()), ["n"])
 
 
 def graded_matches(cohorts: SketchCohorts, grid: Sequence[SketchSearch]) -> DataFrame:
-    """The matches of every search and ``eps`` of a grid, each with the tightest ``tau`` it passes.
+    """The matches of every mode and shape of a grid, each with the tightest ``tau`` it passes.
 
     ``second_moment`` is the least sum of squared counters in any row of the merged sketch.
     """
+    searches = defaultdict(list)
+    for shape, threshold in _labelled_cells(grid):
+        searches[shape, threshold.mode].append(threshold)
+    cells = [(shape, loosest(thresholds)) for (shape, _), thresholds in searches.items()]
+    grades = records(
+        {"eps": shape.eps, "delta": shape.delta, "mode": mode, "tau": tightest_tau(bounds, "est")}
+        for (shape, mode), bounds in searches.items()
+    )
+    graded = _matches(cohorts, cells, with_moments=True).withColumn("cell", grades[F.col("cell")])
+    described = "cell.mode", "cell.tau", "second_moment", "est"
+    return graded.select(*cohorts.keys, "cell.eps", "cell.delta", *TRIPLE_IDS, *described)
+
+
+def count_graded(matches: DataFrame, groups: DataFrame, grid: Sequence[SketchSearch]) -> DataFrame:
+    """The counts of `approx_search_grid`, taken from the stored `graded_matches` of that grid."""
+    labels = _labelled_cells(grid)
+
+    def passes(shape: CountMin, threshold: Threshold) -> dict[str, Any]:
+        is_own = (F.col("eps") == shape.eps) & (F.col("delta") == shape.delta)
+        counts = is_own & (F.col("mode") == threshold.mode) & threshold.passes(F.col("est"))
+        return labels[shape, threshold] | {"n": F.count_if(counts)}
+
+    cells = records(passes(*cell) for cell in labels).alias("cells")
+    partial = matches.groupBy(groups.columns).agg(cells).select(*groups.columns, F.inline("cells"))
+    return add_up(partial, groups, list(labels.values()), ["n"])
+
+
+def _labelled_cells(grid: Sequence[SketchSearch]) -> dict[Cell, dict[str, Any]]:
+    return {
+        (s, t): {"mode": t.mode, "eps": s.eps, "delta": s.delta, "tau": t.tau, "w": s.width}
+        for search in grid
+        for s in search.shapes
+        for t in search.thresholds
+    }
+
+
+def _matches(cohorts: Cohorts, cells: Sequence[Cell], with_moments: bool) -> DataFrame:
+    """Every triple with its ``est``, once for the number of each ``cell`` that it passes."""
+    numbered = dict(enumerate(cells))
+    low = {n: cell for n, cell in numbered.items() if cell[1].mode != "above"}
+    others, large = cohorts.split() if low else (cohorts, None)
+    found = [_scan(others, numbered, with_moments)]
+    if large is not None:
+        large = type(cohorts)(large, cohorts.keys, cohorts.block_size)
+        found.append(_search_each_row(large, low, with_moments))
+        if high := {n: cell for n, cell in numbered.items() if n not in low}:
+            found.append(_scan(large, high, with_moments))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _scan(cohorts: Cohorts, cells: dict[int, Cell], with_moments: bool) -> DataFrame:
+    """`_matches` by scoring all the triples that no bound rules out."""
 
     def search(tile: Tile) -> Iterator[Rows]:
-        for triples in tile.combinations():
-            for shapes, thresholds in grid:
-                ordered = tightest_first(thresholds)
-                for shape, estimates in _estimates(triples, shapes).items():
-                    passing = ordered[-1].passes(estimates)
-                    if matches := triples[passing]:
-                        grades = [threshold.passes(estimates[passing]) for threshold in ordered]
-                        yield matches.labels() | {
-                            "eps": shape.eps,
-                            "mode": ordered[0].mode,
-                            "tau": np.select(grades, [threshold.tau for threshold in ordered]),
-                            "second_moment": as_decimals(_second_moments(matches)),
-                            "est": estimates[passing],
-                        }
-
-    tau = tau_field(threshold.tau for _, thresholds in grid for threshold in thresholds)
-    schema = f"eps double, {TRIPLE_SCHEMA}, mode string, {tau}, second_moment {WIDE}, est double"
-    graded = cohorts.map_tiles(3, search, schema, _pruning(cohorts, grid))
-    return graded.drop("vec_length", "width", "depth")
-
-
-def _second_moments(triples: Combinations) -> np.ndarray:
-    """Solve the exact fraction of each stored estimate for the sum of squares in it."""
-    tile = triples.tile
-    length, depth = tile.shared("vec_length"), tile.shared("depth")
-    numerators, denominator = triples.fractions(StoredEstimate(length, depth))
-    totals = sum(triples.each(tile.derive(exact.totals))) // depth
-    return (numerators // (denominator // length**2) + exact.times(totals, totals)) // length
+        answerable, doubtful = triage(tile, list(cells.values()), counting=False)
+        by_shape = {shape: measure_of(tile, shape) for shape, _ in answerable}
+        for triples in doubtful:
+            scores = {shape: triples.score(measure) for shape, measure in by_shape.items()}
+            for number, (shape, threshold) in cells.items():
+                if shape in scores and (passing := threshold.passes(scores[shape])).any():
+                    matches = triples[passing]
+                    rows = matches.labels() | {"cell": number, "est": scores[shape][passing]}
+                    if with_moments:
+                        rows |= _moments(matches, by_shape[shape], shape.depth)
+                    yield rows
+
+    tilings = [cohorts.small_tiles(3)]
+    if cohorts.crowded:
+        tilings.insert(0, BoundedTiles(cohorts, list(cells.values())).with_matches())
+    schema = f"cell int, {TRIPLE_SCHEMA}, est double" + _MOMENT_FIELD * with_moments
+    return map_all(tilings, search, schema).drop(*cohorts.cohort_keys[len(cohorts.keys) :])
+
+
+def _search_each_row(cohorts: Cohorts, cells: dict[int, Cell], with_moments: bool) -> DataFrame:
+    """`_matches` under upper bounds, without visiting all triples.
+
+    An estimate is that low if one row's is, and each row is searched like a set of vectors.
+    """
+    members = cohorts.members
+    labels = members.drop(*cohorts.cohort_keys, "vec").columns
+
+    def rows_for(number: int, shape: CountMin, threshold: Threshold) -> DataFrame:
+        sketched, padded = members, rows_as_vectors("vec", shape)
+        if isinstance(cohorts, SketchCohorts):
+            sketched = members.where(has_shape([shape]))
+            padded = stored_rows_as_vectors("vec", "vec_length", shape)
+        cell = F.lit(number).alias("cell"), F.lit(float(threshold.tau)).alias("bound")
+        numbered = F.posexplode(padded).alias("r", "vec")
+        return sketched.select(*cohorts.keys, *labels, *cell, numbered)
+
+    rows = reduce(DataFrame.unionByName, (rows_for(n, *cell) for n, cell in cells.items()))
+    by_row = Cohorts(materialize(rows), [*cohorts.keys, "cell", "bound", "r"], cohorts.block_size)
+    listed, schema = listing(members, 3, labels)
+
+    def passing(flat: Combinations) -> Rows:
+        matches = flat[cells[flat.tile.shared("cell")][1].passes(flat.score())]
+        return listed(matches) | (_moments(matches, measures.variance, 1) if with_moments else {})
+
+    found = by_row.scan_flat("bound", passing, schema + _MOMENT_FIELD * with_moments)
+    found = found.drop("bound", "r", "vec_length").withColumnRenamed("var", "est")
+    scores = ["est", "second_moment"] if with_moments else ["est"]
+    least = found.groupBy(found.drop(*scores).columns).agg(*(F.min(s).alias(s) for s in scores))
+    return least.select(*cohorts.keys, "cell", *TRIPLE_IDS, *scores)
+
+
+def _moments(triples: Combinations, measure: measures.Measure, rows: int) -> Rows:
+    """Solve exact estimates for their sums of squares, in a tile of so many sketch rows each."""
+    length = triples.tile.shared("vec_length")
+    numerators, denominator = triples.fractions(measure)
+    totals = sum(triples.each(triples.tile.derive(exact.totals))) // rows
+    squares = (numerators // (denominator // length**2) + exact.times(totals, totals)) // length
+    return {"second_moment": as_decimals(squares)}
 
 
 def sketch_pair_covariances(cohorts: Cohorts, shape: CountMin) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from evenkeel.functions.vectors import variance_sql
 from evenkeel.kernels import screening
-from evenkeel.kernels.tile import Kernel, Rows, Tile
+from evenkeel.kernels.grid_index import indexed_triples
+from evenkeel.kernels.tile import Combinations, Kernel, Rows, Tile
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.joins import MAX_SALTED_KEYS, ROWS_PER_SALT
 from evenkeel.operators.search import TRIPLE_SCHEMA
@@ -73,6 +74,13 @@ tiles AS (
 SELECT * FROM closed_triples(TABLE(tiles) PARTITION BY (vec_length, tile))
 """
 
+_INDEXED_TRIPLES = """
+SELECT * FROM indexed_triples(
+  TABLE(SELECT vec_length, tile, id, vec, point, block, blocks, double(:tau) AS tau FROM {smooth})
+  PARTITION BY (vec_length, tile)
+)
+"""
+
 # Each named vector is fetched once. The requests for a popular one, or for none, are dealt out.
 _SCORED_REQUESTS = f"""
 WITH named AS (
@@ -132,7 +140,8 @@ def triple_search_sql(
     """Search the view ``vectors`` and offer its triples with ``var <= tau`` as view ``matches``.
 
     ``vectors`` has ``id``, ``vec`` and a unique ``line``. The statements lay out the tiles of the
-    light-pair search (see `evenkeel.kernels.screening`) and two table functions work on them.
+    light-pair search (see `evenkeel.kernels.screening`) and two table functions work on them. A
+    third one searches the lengths whose loads are smooth by index (`evenkeel.kernels.grid_index`).
     """
     if not (vectors.isidentifier() and matches.isidentifier()):
         raise ValueError(f"expected plain view names, not {vectors!r} and {matches!r}")
@@ -140,22 +149,29 @@ def triple_search_sql(
     pack_schema = f"{member_schema}, {screening.PACK_SCHEMA}"
     _register_table_function(spark, "light_pairs", _light_pairs, pack_schema)
     _register_table_function(spark, "closed_triples", _closed, f"{TRIPLE_SCHEMA}, var double")
+    _register_table_function(spark, "indexed_triples", _indexed, f"{TRIPLE_SCHEMA}, var double")
     parts = {
         "members": f"{matches}_members",
         "packs": f"{matches}_light_pairs",
+        "smooth": f"{matches}_smooth_tiles",
         "block_count": wide_blocks_sql(spark, "count(*)", block_size),
         "height": wide_blocks_sql(spark, "count_if(block = 0)", block_size),
         "width": wide_blocks_sql(spark, "count_if(block = 1)", block_size),
     }
     cohorts = Cohorts(spark.table(vectors).select("line", "id", "vec"), block_size=block_size)
+    cohorts, smooth = cohorts.split_smooth(tau)
     members = cohorts.members.withColumn("trend", F.lit(None).cast("array<bigint>"))
-    if patterns := cohorts.patterns(tau):
+    if cohorts.crowded and (patterns := cohorts.patterns(tau)):
         members = materialize(with_trends(cohorts.members, patterns).drop("rest"))
     members.createOrReplaceTempView(parts["members"])
-    for view, statement in [(parts["packs"], _LIGHT_PAIRS), (matches, _CLOSED_TRIPLES)]:
+    search = _CLOSED_TRIPLES
+    if smooth:
+        smooth.rows.createOrReplaceTempView(parts["smooth"])
+        search += f"UNION ALL {_INDEXED_TRIPLES}"
+    for view, statement in [(parts["packs"], _LIGHT_PAIRS), (matches, search)]:
         rows = spark.sql(statement.format(**parts), args={"tau": tau})
         materialize(rows).createOrReplaceTempView(view)
-    for view in ("members", "packs"):
+    for view in ("members", "packs", "smooth"):
         spark.catalog.dropTempView(parts[view])
     return spark.table(matches)
 
@@ -165,8 +181,15 @@ def _light_pairs(tile: Tile) -> Iterator[Rows]:
 
 
 def _closed(tile: Tile) -> Iterator[Rows]:
-    for triples in screening.closed_triples(tile, tile.shared("tau")):
-        yield triples.labels() | {"var": triples.score()}
+    return map(_scored, screening.closed_triples(tile, tile.shared("tau")))
+
+
+def _indexed(tile: Tile) -> Iterator[Rows]:
+    return map(_scored, indexed_triples(tile, tile.shared("tau")))
+
+
+def _scored(triples: Combinations) -> Rows:
+    return triples.labels() | {"var": triples.score()}
 
 
 def _register_table_function(spark: SparkSession, name: str, kernel: Kernel, schema: str) -> None:

@@ -1,8 +1,8 @@
 """Cutting a search into tiles, each small enough for one task.
 
-A group of vectors is dealt into blocks by hash. A tile holds one block for each member of a
-combination, and every combination falls into exactly one tile. Vectors are copied to the tiles
-that need them by one ordinary shuffle; the combinations themselves are never shuffled.
+A group of vectors is dealt into blocks, by hash or by likeness. A tile holds one block for each
+member of a combination, and every combination falls into exactly one tile. Vectors are copied to
+the tiles that need them by one ordinary shuffle; the combinations themselves are never shuffled.
 """
 
 import math
@@ -11,13 +11,15 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from evenkeel.kernels.tile import Kernel, Tile
+from evenkeel.kernels.tile import Kernel, Rows, Tile
+from evenkeel.kernels.trees import Tree
 from evenkeel.operators.joins import Lookup, row_hash
 from evenkeel.operators.ordering import running_totals
 from evenkeel.sources.folders import materialize
@@ -28,6 +30,9 @@ BLOCK_SIZE = 256
 _MAX_BLOCK_ELEMENTS = 8_000_000
 # What a row costs besides its vector, counted in elements.
 _ROW_OVERHEAD = 16
+# Elements in the sample that a tree is grown on, and the sampled points that a cut must rest on.
+_MAX_TREE_ELEMENTS = 2_000_000
+_MIN_POINTS_PER_CUT = 64
 _VECTORS_PER_TASK = 5_000
 _MAX_TASKS = 100_000
 # A crowded group may lie in few input splits. Beyond this many copies of each vector, it is first
@@ -103,14 +108,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def wide_blocks_sql(spark: SparkSession, size: str, block_size: int = BLOCK_SIZE) -> str:
+def wide_blocks_sql(
+    spark: SparkSession, size: str, block_size: int = BLOCK_SIZE, length: str = "vec_length"
+) -> str:
     """SQL for the number of blocks to deal ``size`` vectors into for a matrix product.
 
     Every block costs another copy of each vector, so there are only enough of them to keep the
     cores busy and each block within its memory bound.
     """
     busy = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
-    for_memory = f"ceil({size} * (vec_length + {_ROW_OVERHEAD}) / {_MAX_BLOCK_ELEMENTS})"
+    for_memory = f"ceil({size} * ({length} + {_ROW_OVERHEAD}) / {_MAX_BLOCK_ELEMENTS})"
     return f"int(greatest({for_memory}, least(ceil({size} / {block_size}), {busy}), 1))"
 
 
@@ -137,19 +144,25 @@ def neighbour_tiles(members: DataFrame, sizes: Lookup, norm: Column, tile_size:
 
 
 def block_tiles(
-    members: DataFrame, layout: Lookup, arity: int, pruning: Pruning | None = None
+    members: DataFrame,
+    layout: Lookup,
+    arity: int,
+    pruning: Pruning | None = None,
+    keep_together: str | None = None,
 ) -> Tiles:
     """One tile for every choice of ``arity`` blocks, repeats allowed, of each group in ``layout``.
 
     ``layout`` gives each group's ``size`` and ``block_count``. With ``pruning``, members are dealt
-    by their norm, and unwanted tiles are dropped before the shuffle.
+    by their norm, and unwanted tiles are dropped before the shuffle. Otherwise they are dealt by
+    hash, or by the integer column ``keep_together``.
     """
     blocks, tiles = _totals(layout, "block_count", _multisets_sql("block_count", arity))
     rows = layout.join(members)
     if pruning:
         rows = _deal_by_norm(rows, layout.key, pruning)
     else:
-        rows = rows.withColumn("block", F.pmod(row_hash(members), "block_count").cast("int"))
+        drawn = F.col(keep_together) if keep_together else row_hash(members)
+        rows = rows.withColumn("block", F.pmod(drawn, "block_count").cast("int"))
     if arity * tiles > _MANY_COPIES * blocks:
         rows = rows.repartition(min(blocks, _MAX_TASKS), *layout.key, "block")
 
@@ -173,6 +186,54 @@ def block_tiles(
     return Tiles(rows.withColumn("tile", _tile_number(arity)), layout.key, tiles)
 
 
+def deal_by_tree(
+    members: DataFrame,
+    layout: Lookup,
+    points_of: Callable[[Tile, np.ndarray], np.ndarray],
+    grain_of: Callable[[Tile], float] = lambda _: math.inf,
+) -> DataFrame:
+    """Store the members of a layout's groups with a ``block`` of near neighbours; see `Tree`.
+
+    A group is cut into parts of bounded size by hash. Its first part is the sample: every task gets
+    it, grows the same tree on it, and leads its own part down that tree. ``points_of`` is told
+    which rows of a task are the sample.
+    """
+    parts = f"int(ceil(size * (size(vec) + {_ROW_OVERHEAD}) / {_MAX_TREE_ELEMENTS}))"
+    rows = (
+        layout.join(members)
+        .withColumns({"_hash": row_hash(members), "_parts": F.expr(parts)})
+        .withColumn("_own", F.expr("int(pmod(_hash, _parts))"))
+        .withColumn("tile", F.expr("explode(if(_own = 0, sequence(0, _parts - 1), array(_own)))"))
+    )
+    carried = members.drop(*layout.key).columns
+
+    def deal(tile: Tile) -> Iterator[Rows]:
+        tile = Tile(tile.rows.sort_by("_hash"))
+        hashes, parts, count = tile.column("_hash"), tile.column("_own"), tile.shared("block_count")
+        is_sampled, is_own = parts == parts.min(), parts == tile.shared("tile")
+        points = points_of(tile, is_sampled)
+        enough = _MIN_POINTS_PER_CUT if tile.shared("_parts") > 1 else 1
+        tree = Tree.grow(points[is_sampled], hashes[is_sampled], count, grain_of(tile), enough)
+        own = tile.rows.filter(is_own)
+        blocks = tree.blocks_of(points[is_own], hashes[is_own])
+        yield {name: own[name] for name in carried} | {"block": blocks}
+
+    (tasks,) = _totals(layout, parts.replace("size(vec)", "vec_length"))
+    schema = f"{schema_of(members, carried)}, block int"
+    return materialize(disjoint_tiles(rows, layout.key, 1, tasks).map(deal, schema))
+
+
+def chosen_tiles(dealt: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> Tiles:
+    """The tiles of some choices of three ascending ``blocks``, for members with a ``block``."""
+    chosen = materialize(chosen.withColumn("tile", _tile_number(3)))
+    tiles, blocks = chosen.selectExpr("count(*)", "ifnull(max(blocks[2]), 0) + 1").first()
+    # A block is copied by one task, so that the copies of a small table are still shared out.
+    tasks = min(max(blocks, shuffle_partitions(dealt.sparkSession)), max(tiles, 1), _MAX_TASKS)
+    places = chosen.withColumn("block", F.explode(F.array_distinct("blocks"))).hint("merge")
+    rows = dealt.repartition(tasks, *keys, "block").join(places, [*keys, "block"])
+    return Tiles(rows, keys, tiles)
+
+
 def _ranked(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """Number each group's rows in ``_rank``, by an ascending value."""
     rows = materialize(rows.withColumns({"_order": order, "_tie": row_hash(rows)}))

@@ -1,9 +1,9 @@
-"""Learning each large cohort's shared patterns, and marking its members with their trends.
+"""Learning each large cohort's shared patterns, and marking its members with trends or points.
 
-Trends only decide how much work a search takes. Its result is exact whatever their values.
+Patterns only decide how much work a search takes. Its result is exact whatever they are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.kernels.arrays import as_lists, as_matrix
 from evenkeel.kernels.tile import Rows, Tile
-from evenkeel.kernels.trends import learn_patterns, split_trends
+from evenkeel.kernels.trends import learn_patterns, project, split_trends
 from evenkeel.operators import tiling
 from evenkeel.operators.joins import Lookup, row_hash
 
@@ -23,35 +23,56 @@ def cohort_patterns(members: DataFrame, sizes: Lookup, tau: float | str) -> Data
     """The ``patterns`` of the cohorts in ``sizes`` that have some, from a sample of each.
 
     ``tau`` is the bound of the search that they are to speed up, or the column that holds it.
+    Smooth cohorts have ``axes`` too, and may have nothing else.
     """
 
     def learn(tile: Tile) -> Iterator[Rows]:
-        patterns = learn_patterns(tile.vectors, tile.bound(tau))
-        if len(patterns):
-            yield {"patterns": patterns.tobytes()}
+        patterns, axes = learn_patterns(tile.vectors, tile.bound(tau), tile.shared("size"))
+        if len(patterns) or len(axes):
+            yield {"patterns": patterns.tobytes(), "axes": axes.tobytes() or None}
 
     is_drawn = F.pmod(row_hash(members), F.ceil(F.col("size") / SAMPLE_SIZE)) == 0
     tasks = len(sizes.rows) if sizes.rows else tiling.shuffle_partitions(members.sparkSession)
     samples = tiling.whole_tiles(sizes.join(members).where(is_drawn), sizes.key, 1, tasks)
-    return samples.map(learn, "patterns binary")
+    return samples.map(learn, "patterns binary, axes binary")
 
 
 def with_trends(members: DataFrame, patterns: Lookup) -> DataFrame:
     """Add each member's ``trend`` along its cohort's patterns, and the ``rest`` of its vector."""
 
+    def trends_and_rests(matrix: np.ndarray, basis: np.ndarray) -> pa.Array:
+        parts = split_trends(matrix, basis if len(basis) else np.zeros_like(matrix[:1]))
+        return pa.StructArray.from_arrays(list(map(as_lists, parts)), ["trend", "rest"])
+
     @F.arrow_udf("struct<trend: array<bigint>, rest: array<bigint>>")
     def split(vectors: pa.Array, bases: pa.Array) -> pa.Array:
-        kinds = bases.fill_null(b"").dictionary_encode()
-        cohorts = kinds.indices.to_numpy().astype(np.int64) << 32 | vectors.value_lengths()
-        order = np.argsort(cohorts)
-        results = []
-        for rows in np.split(order, np.flatnonzero(np.diff(cohorts[order])) + 1):
-            matrix = as_matrix(vectors.take(rows))
-            basis = np.frombuffer(kinds[rows[0]].as_py(), np.float32).reshape(-1, matrix.shape[1])
-            parts = split_trends(matrix, basis if len(basis) else np.zeros_like(matrix[:1]))
-            trend, rest = map(as_lists, parts)
-            results.append(pa.StructArray.from_arrays([trend, rest], ["trend", "rest"]))
-        return pa.concat_arrays(results).take(np.argsort(order))
+        return _per_basis(vectors, bases, trends_and_rests)
 
     marked = patterns.join(members, "left").withColumn("patterns", split("vec", "patterns"))
     return marked.select(*members.columns, "patterns.*")
+
+
+def with_points(members: DataFrame, patterns: Lookup) -> DataFrame:
+    """The members of the smooth cohorts, each with its ``point`` along its cohort's axes."""
+
+    @F.arrow_udf("array<double>")
+    def point(vectors: pa.Array, bases: pa.Array) -> pa.Array:
+        return _per_basis(vectors, bases, lambda matrix, axes: as_lists(project(matrix, axes)))
+
+    smooth = patterns.join(members).where(F.isnotnull("axes"))
+    return smooth.select(*members.columns, point("vec", "axes").alias("point"))
+
+
+def _per_basis(
+    vectors: pa.Array, bases: pa.Array, compute: Callable[[np.ndarray, np.ndarray], pa.Array]
+) -> pa.Array:
+    """Apply ``compute`` to the vectors that share a length and a basis, keeping their order."""
+    kinds = bases.fill_null(b"").dictionary_encode()
+    cohorts = kinds.indices.to_numpy().astype(np.int64) << 32 | vectors.value_lengths()
+    order = np.argsort(cohorts)
+    results = []
+    for rows in np.split(order, np.flatnonzero(np.diff(cohorts[order])) + 1):
+        matrix = as_matrix(vectors.take(rows))
+        basis = np.frombuffer(kinds[rows[0]].as_py(), np.float32).reshape(-1, matrix.shape[1])
+        results.append(compute(matrix, basis))
+    return pa.concat_arrays(results).take(np.argsort(order))

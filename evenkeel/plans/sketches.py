@@ -93,7 +93,8 @@ def stored_sketch_search(
     folder, vectors = output_folder(spark, output), _vectors(spark, data_dir)
     built = sketches.sketch_build(_by_id(vectors), *STANDARD_SKETCHES, trimmed=True)
     grid = [sketch_search.SEARCH_BELOW, sketch_search.SEARCH_ABOVE]
-    return search_sketches((folder / "sketches").write(built), ["pool_id"], grid, folder)
+    stored = (folder / "sketches").write(built)
+    return search_sketches(stored, ["pool_id"], grid, folder).drop("delta")
 
 
 def sketch_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,10 @@ class Threshold:
         """Whether any score from ``least`` to ``greatest`` passes."""
         return self.passes(greatest if self.mode == "above" else least)
 
+    def must_pass(self, least, greatest):
+        """Whether every score from ``least`` to ``greatest`` passes."""
+        return self.passes(least if self.mode == "above" else greatest)
+
 
 def at_most(tau: float) -> Threshold:
     """The inclusive upper bound ``score <= tau``."""

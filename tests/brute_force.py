@@ -5,6 +5,8 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
+import numpy as np
+
 from evenkeel.kernels.count_min import CountMin
 
 Member = tuple[str, list[int]]
@@ -61,3 +63,15 @@ def sketch(vector: list[int], shape: CountMin) -> list[list[int]]:
 def estimate(vector: list[int], shape: CountMin) -> float:
     squares = min(sum(counter * counter for counter in row) for row in sketch(vector, shape))
     return float(Fraction(squares, len(vector)) - Fraction(sum(vector), len(vector)) ** 2)
+
+
+def all_scores(loads: np.ndarray, shape: CountMin | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of all triples of moderate loads, and their variances or estimates."""
+    count, length = loads.shape
+    sketches = [sketch(load, shape) if shape else [load] for load in loads.tolist()]
+    x, y, z = np.ogrid[:count, :count, :count]
+    x, y, z = np.nonzero((x < y) & (y < z))
+    products = [rows @ rows.T for rows in np.array(sketches).swapaxes(0, 1)]
+    squares = [p[x, x] + p[y, y] + p[z, z] + 2 * (p[x, y] + p[x, z] + p[y, z]) for p in products]
+    totals = sum(loads.sum(axis=1)[member] for member in (x, y, z))
+    return np.column_stack([x, y, z]), (length * np.min(squares, axis=0) - totals**2) / length**2

@@ -105,13 +105,17 @@ def uneven() -> list[tuple]:
 @pytest.fixture
 def share_formed(monkeypatch):
     """A function that tells how many of the 220 tiles of ten blocks the last search formed."""
-    formed, block_tiles = [], tiling.block_tiles
+    formed = []
 
-    def recording(*arguments) -> tiling.Tiles:
-        formed.append(block_tiles(*arguments))
-        return formed[-1]
+    def recording(form):
+        def record(*arguments) -> tiling.Tiles:
+            formed.append(form(*arguments))
+            return formed[-1]
 
-    monkeypatch.setattr(tiling, "block_tiles", recording)
+        return record
+
+    for name in ("block_tiles", "chosen_tiles"):
+        monkeypatch.setattr(tiling, name, recording(getattr(tiling, name)))
     return lambda: formed[-1].rows.select("tile").distinct().count() / 220
 
 
