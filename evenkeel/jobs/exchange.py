@@ -1,18 +1,19 @@
 """Moving vectors between text files and typed tables."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.vectors import as_line, is_usable
 from evenkeel.operators import parsing
-from evenkeel.operators.joins import Lookup
 from evenkeel.session import run_together
 from evenkeel.sources.folders import Folder, materialize
 from evenkeel.sources.journal import Journal, Table
 from evenkeel.sources.vector_files import (
-    list_vector_folder,
+    list_vector_parts,
     scan_text_below,
-    scan_vector_folder,
+    scan_vector_parts,
     write_subfolders,
 )
 
@@ -21,35 +22,46 @@ QUARANTINE = Table(
     "quarantine", "file_name string, raw_line string, reason string, pos int, token string"
 )
 LOADED_FILES = Table("files", "file_name string, loaded bigint, skipped bigint, quarantined bigint")
+PARTS_PER_BATCH = 20_000
 
 REFUSED = Table("refused", "vec_id string, pool_id bigint, status string")
 _EXPORTED = "pools"
 
 
-def ingest_folder(folder: str, journal: Journal) -> DataFrame:
+def ingest_folder(
+    folder: str, journal: Journal, parts_per_batch: int = PARTS_PER_BATCH
+) -> DataFrame:
     """Load the vector files that the journal has not seen, and return its whole typed table.
 
     Invalid lines go to the quarantine, and the table of files accounts for every line. A file
     that Spark would not read because of its name gets one row in the quarantine.
+
+    Executors list the folder and take off the known files, which are never opened again. New ones
+    are committed in batches of about ``parts_per_batch``, which bounds the paths that Spark's
+    driver holds. A run that stops keeps its finished batches.
     """
-    spark = journal.folder.spark
-    seen = Lookup(journal.read(LOADED_FILES).select("file_name"), ["file_name"], stored=True)
-    found = scan_vector_folder(spark, folder), list_vector_folder(spark, folder)
-    parsed = materialize(parsing.parse_files(*(seen.join(rows, "anti") for rows in found)))
+    listed = list_vector_parts(journal.folder.spark, folder)
+    new = materialize(listed.join(journal.read(LOADED_FILES), "file_name", "anti"))
+    batches = math.ceil(new.count() / parts_per_batch)
+    for number in range(batches):
+        _load(new.where(F.pmod(F.xxhash64("file_name"), F.lit(batches)) == number), folder, journal)
+    return journal.read(VECTORS)
+
+
+def _load(parts: DataFrame, folder: str, journal: Journal) -> None:
+    parsed = materialize(parsing.parse_files(scan_vector_parts(parts, folder), parts))
     files = parsed.groupBy("file_name").agg(
         F.count("vec").alias("loaded"),
         F.count_if(F.col("reason") == parsing.BLANK).alias("skipped"),
         F.count_if(parsing.is_rejected()).alias("quarantined"),
     )
-    if not parsed.isEmpty():
-        with journal.batch() as batch:
-            run_together(
-                spark,
-                lambda: batch.append(VECTORS, parsing.valid_vectors(parsed)),
-                lambda: batch.append(QUARANTINE, parsing.rejected_lines(parsed)),
-                lambda: batch.append(LOADED_FILES, files),
-            )
-    return journal.read(VECTORS)
+    with journal.batch() as batch:
+        run_together(
+            parts.sparkSession,
+            lambda: batch.append(VECTORS, parsing.valid_vectors(parsed)),
+            lambda: batch.append(QUARANTINE, parsing.rejected_lines(parsed)),
+            lambda: batch.append(LOADED_FILES, files),
+        )
 
 
 def export_store(store: DataFrame, journal: Journal) -> str:

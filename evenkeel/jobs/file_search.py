@@ -52,9 +52,7 @@ class ParsedFiles:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Read every file of a folder as text, to be searched on its own."""
-        lines = vector_files.scan_vector_folder(spark, folder)
-        listing = vector_files.list_vector_folder(spark, folder)
-        return cls.of(parsing.parse_files(lines, listing), ["file_name"])
+        return cls.of(parsing.parse_files(*_lines_and_listing(spark, folder)), ["file_name"])
 
     @cached_property
     def cohorts(self) -> Cohorts:
@@ -72,6 +70,14 @@ class ParsedFiles:
         return parsing.rejected_lines(self.lines).drop("line")
 
 
+def _lines_and_listing(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return run_together(
+        spark,
+        lambda: vector_files.scan_vector_folder(spark, folder),
+        lambda: vector_files.list_vector_folder(spark, folder),
+    )
+
+
 def sql_search(
     file: ParsedFiles, output: Folder, thresholds: Sequence[Threshold] = FLAT, view: str = "triples"
 ) -> DataFrame:
@@ -139,9 +145,7 @@ def strict_search(folder: str, output: Folder, tau: float = FLAT_TAU) -> DataFra
     Writes the loaded ``vectors``, and the ``refused`` files with their ``fault``. Returns each
     file's ``status`` and number of ``vectors`` with each of its matches, or once if it has none.
     """
-    spark = output.spark
-    lines = vector_files.scan_vector_folder(spark, folder)
-    listing = vector_files.list_vector_folder(spark, folder)
+    lines, listing = _lines_and_listing(output.spark, folder)
     files = materialize(judge_files(parsing.parse_files(lines, listing)))
     refused = (output / "refused").write(files.where("status != 'loaded'").drop("vectors"))
     accepted = Lookup(refused.select("file_name"), ["file_name"], stored=True).join(lines, "anti")

@@ -10,7 +10,6 @@ from evenkeel.sources.folders import scratch_folder
 from evenkeel.sources.journal import Table
 from evenkeel.sources.replay import replay
 from evenkeel.sources.tables import read_table
-from evenkeel.sources.vector_files import watch_vector_folder
 from evenkeel.streaming import monitors, searches
 from evenkeel.streaming.runner import StreamJob
 from evenkeel.thresholds import VOLATILE, loosest
@@ -29,7 +28,7 @@ def stream_file_search(spark: SparkSession, data_dir: str, output: str | None =
     for delivery, files in [("early", lines.where(early)), ("late", lines.where(~early))]:
         with landing.publish(delivery) as draft:
             restore_files(files, draft / "files")
-        searches.search_landing_files(watch_vector_folder(spark, landing.path)).run(journal)
+        searches.search_landing_files(landing).run(journal)
     without_delivery = F.substring_index("file_name", "/", -1)
     return journal.read(searches.FILE_COUNTS).withColumn("file_name", without_delivery)
 

@@ -40,17 +40,13 @@ class Folder:
         file_system, path = self._locate()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
-    def files(self) -> list[str]:
-        """The paths from here of all files anywhere below, hidden and empty ones included."""
-        jvm, (file_system, paths) = self.spark._jvm, self._locate()
-        prefix = file_system.makeQualified(paths).toString().rstrip("/") + "/"
-        # Listing a file gives that file, so whole levels are listed until nothing changes.
-        listed, before = "", None
-        while listed != before:
-            paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(paths))
-            joined = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
-            listed, before = joined, listed
-        return [path.removeprefix(prefix) for path in listed.split("\0") if path]
+    def children(self) -> Iterator[tuple[str, int | None]]:
+        """The name of each entry with its size in bytes, which is None for a subfolder."""
+        file_system, path = self._locate()
+        entries = file_system.listStatusIterator(path)
+        while entries.hasNext():
+            entry = entries.next()
+            yield entry.getPath().getName(), None if entry.isDirectory() else entry.getLen()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below the folder that match a Hadoop glob."""

@@ -6,7 +6,7 @@ that Spark writes into a subfolder count as one file with the subfolder's name,
 """
 
 import re
-from urllib.parse import quote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from evenkeel.functions.columns import once
 from evenkeel.session import default_settings
 from evenkeel.sources.folders import Folder
+from evenkeel.sources.listing import list_files
 from evenkeel.sources.tables import local_table
 
 # Structured Streaming would otherwise skip a file that is a week older than the newest one.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
-# The CSV parser gets a line up to this comma, so that no number of further fields can fail it.
-_MAX_CSV_COMMAS = 20_000
-# Markers and unfinished output, which writers leave beside the files and which are no input.
-_BOOKKEEPING = re.compile(r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|(_temporary|_drafts|_spark_metadata)/)")
-_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$")
+# The CSV parser gets only a line's first two fields, so that no number of further ones can fail it.
+_CSV_FIELD = '(?:"(?:[^"]++|"")*+)?+[^,]*+'
+_TWO_CSV_FIELDS = f"^{_CSV_FIELD}(?:,{_CSV_FIELD})?"
+_HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$"
 
 
 def scan_vectors_csv(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def csv_fields(lines: DataFrame) -> DataFrame:
     Enclosing quotes are removed, an empty field is null, further fields are ignored and blank
     lines are skipped.
     """
-    start = F.substring_index("raw_line", ",", _MAX_CSV_COMMAS)
+    start = F.regexp_extract("raw_line", _TWO_CSV_FIELDS, 0)
     fields = once(F.from_csv(start, "id string, payload string", {"escape": '"'}))
     filled = lines.where(F.trim("raw_line") != "")
     return filled.withColumn("fields", fields).select("fields.*", *lines.columns)
@@ -53,21 +53,36 @@ def scan_vector_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _named_lines(scan_text_below(spark, folder), Folder(spark, folder))
 
 
-def list_vector_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every file or part, also of those in which a scan finds no line.
+def list_vector_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """`list_files`, with the ``file_name`` that each file or part belongs to.
 
     A ``hidden`` one has a name that starts with a dot or an underscore, which Spark never reads.
     """
-    paths = (path for path in Folder(spark, folder).files() if not _BOOKKEEPING.search(path))
-    rows = [(quote(path, safe="/="), bool(_HIDDEN.search(path))) for path in paths]
-    listed = local_table(spark, rows, "path string, hidden boolean")
-    return listed.select(_file_name(F.col("path")), "hidden")
+    name = _file_name(F.replace("path", F.lit("%"), F.lit("%25")))
+    hidden = F.col("path").rlike(_HIDDEN).alias("hidden")
+    return list_files(Folder(spark, folder)).select(name, hidden, "path", "bytes")
+
+
+def list_vector_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file or part and if it is ``hidden``, even if it has no line."""
+    return list_vector_parts(spark, folder).select("file_name", "hidden")
+
+
+def scan_vector_parts(parts: DataFrame, folder: str) -> DataFrame:
+    """`scan_vector_folder` for a bounded number of listed parts. No other file is opened."""
+    spark, root = parts.sparkSession, Folder(parts.sparkSession, folder)
+    readable = parts.where("NOT hidden AND bytes > 0").select("path").collect()
+    if not readable:
+        return local_table(spark, [], "file_name string, raw_line string")
+    # Spark takes a path for a glob.
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", (root / path).path) for (path,) in readable]
+    return _named_lines(scan_text_below(spark, paths), root)
 
 
-def scan_text_below(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the text of all files anywhere below a folder."""
+def scan_text_below(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read the text of some files, or of all files anywhere below a folder."""
     with default_settings(spark, listing_settings(spark)):
-        return spark.read.text(folder, recursiveFileLookup=True)
+        return spark.read.text(paths, recursiveFileLookup=True)
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:

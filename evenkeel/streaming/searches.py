@@ -19,9 +19,10 @@ from evenkeel.operators.search import TRIPLE_IDS, TRIPLE_SCHEMA, flat_triples, l
 from evenkeel.operators.tiling import BLOCK_SIZE, grid_tiles
 from evenkeel.operators.trends import with_trends
 from evenkeel.session import run_together
-from evenkeel.sources.folders import materialize
+from evenkeel.sources.folders import Folder, materialize
 from evenkeel.sources.journal import Batch, Table
 from evenkeel.sources.tables import SCHEMAS
+from evenkeel.sources.vector_files import list_vector_parts, watch_vector_folder
 from evenkeel.streaming.runner import StreamJob
 from evenkeel.thresholds import FLAT, FLAT_TAU, Threshold, tau_field
 
@@ -49,19 +50,29 @@ WINNING_CHANGES = Table("changes", SCHEMAS["vector_changes"], key=("vec_id",))
 POOL_MATCHES = Table("matches", f"pool_id bigint, {TRIPLE_SCHEMA}, var double", tuple(TRIPLE_IDS))
 
 
-def search_landing_files(lines: DataFrame, thresholds: Sequence[Threshold] = FLAT) -> StreamJob:
-    """Count the matches of each file in a stream of whole files, and quarantine invalid lines."""
+def search_landing_files(
+    landing: Folder, thresholds: Sequence[Threshold] = FLAT, files_per_batch: int | None = None
+) -> StreamJob:
+    """Count the matches of each file that lands below a folder, and quarantine invalid lines.
+
+    Files land as `watch_vector_folder` describes. An empty one sends no line down the stream, so
+    each batch also takes the empty files that have no counts yet from a listing.
+    """
+    spark, table = landing.spark, file_counts(thresholds)
 
     def process(rows: DataFrame, batch: Batch) -> None:
-        files = ParsedFiles.of(parsing.parse_lines(rows), ["file_name"])
+        parts = list_vector_parts(spark, landing.path).where("NOT hidden")
+        empty = parts.groupBy("file_name", "hidden").agg(F.sum("bytes").alias("bytes"))
+        empty = empty.where("bytes = 0").join(batch.journal.read(table), "file_name", "anti")
+        files = ParsedFiles.of(parsing.parse_files(rows, empty), ["file_name"])
         counts = threshold_sweep(files.cohorts, thresholds, files.names)
         run_together(
             rows.sparkSession,
-            lambda: batch.append(file_counts(thresholds), counts),
+            lambda: batch.append(table, counts),
             lambda: batch.append(QUARANTINE, files.rejected),
         )
 
-    return StreamJob(lines, process)
+    return StreamJob(watch_vector_folder(spark, landing.path, files_per_batch), process)
 
 
 def search_growing_file(

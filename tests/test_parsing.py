@@ -1,5 +1,9 @@
 """Reading, parsing and validating vector files."""
 
+import csv
+import io
+import itertools
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -69,6 +73,22 @@ def test_no_line_makes_the_csv_scan_fail(spark, tmp_path):
     assert parsing.rejected_lines(parsed).count() == 1
 
 
+def test_quoted_fields_are_read_whole_however_many_commas_they_hold(spark, tmp_path):
+    ids = ["," * 21_000, 'a",' * 300_000]
+    with (tmp_path / "vectors.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([*([name, "1;2", *"xyz"] for name in ids), ["last", ids[0]]])
+    fields = vector_files.scan_vectors_csv(spark, str(tmp_path)).select("id", "payload")
+    assert_rows(fields, [*((name, "1;2") for name in ids), ("last", ids[0])])
+
+
+def test_csv_fields_are_those_that_a_csv_writer_was_given(spark):
+    values = ["".join(chars) for n in (1, 2, 3) for chars in itertools.product('a,"', repeat=n)]
+    rows, text = list(itertools.product(values, values, ['x",'])), io.StringIO()
+    csv.writer(text).writerows(rows)
+    lines = table(spark, list(zip(text.getvalue().splitlines())), "raw_line string")
+    assert_rows(vector_files.csv_fields(lines).drop("raw_line"), [row[:2] for row in rows])
+
+
 def test_rejected_csv_lines_are_reported_verbatim(spark, tmp_path):
     lines = ["nocomma", '"q","1;x",extra']
     (tmp_path / "vectors.csv").write_text("\n".join(lines))

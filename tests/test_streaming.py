@@ -12,7 +12,6 @@ from evenkeel.plans import streams_sql
 from evenkeel.sources.folders import Folder
 from evenkeel.sources.replay import watch_parquet
 from evenkeel.sources.tables import SCHEMAS, read_table
-from evenkeel.sources.vector_files import watch_vector_folder
 from evenkeel.streaming import monitors, searches
 from evenkeel.thresholds import at_most
 from tests import brute_force, samples
@@ -133,7 +132,7 @@ def test_each_request_is_answered_once(spark, tmp_path, store, journal, awkward_
 def test_each_landed_file_is_searched_once(spark, tmp_path, journal):
     landing = tmp_path / "landing"
     landing.mkdir()
-    job = searches.search_landing_files(watch_vector_folder(spark, str(landing)))
+    job = searches.search_landing_files(Folder(spark, str(landing)))
     (landing / "tiny.csv").write_text("\n".join(line(*member) for member in TINY.items()))
     job.run(journal)
     # A line made up to be rejected.
@@ -148,6 +147,19 @@ def test_landed_files_are_counted_at_fractional_thresholds(spark, tmp_path, jour
     landing.mkdir()
     (landing / "v.csv").write_text("a,0;1\nb,0;0\nc,5;5\n")
     thresholds = [at_most(0.2), at_most(0.25)]
-    searches.search_landing_files(watch_vector_folder(spark, str(landing)), thresholds).run(journal)
+    searches.search_landing_files(Folder(spark, str(landing)), thresholds).run(journal)
     counts = journal.read(searches.file_counts(thresholds))
     assert_rows(counts, [("v.csv", 0.2, 1, 0), ("v.csv", 0.25, 1, 1)])
+
+
+def test_an_empty_file_gets_its_counts_once_even_if_it_lands_alone(spark, tmp_path, journal):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = searches.search_landing_files(Folder(spark, str(landing)), [at_most(1)])
+    (landing / "v.csv").write_text("a,0;1\nb,0;0\nc,5;5\n")
+    for name in ("first.csv", "second.csv"):
+        (landing / name).touch()
+        (landing / f".{name}.unfinished").touch()
+        job.run(journal)
+    expected = [("v.csv", 1, 1, 1), ("first.csv", 1, 0, 0), ("second.csv", 1, 0, 0)]
+    assert_rows(journal.read(searches.FILE_COUNTS), expected)
