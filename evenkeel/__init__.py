@@ -6,6 +6,8 @@ from pyspark import cloudpickle
 
 from evenkeel.kernels.count_min import CountMin, independent_hashes
 from evenkeel.operators.cohorts import Cohorts, SketchCohorts
+from evenkeel.operators.delays import plan_delays
+from evenkeel.operators.history import match_periods, matches_at
 from evenkeel.operators.parsing import parse_lines, parse_vectors, split_vectors
 from evenkeel.operators.reports import (
     filter_above,
@@ -51,10 +53,13 @@ __all__ = [
     "filter_at_most",
     "filter_below",
     "independent_hashes",
+    "match_periods",
+    "matches_at",
     "ordered_pairs",
     "ordered_triples",
     "parse_lines",
     "parse_vectors",
+    "plan_delays",
     "preview_matches",
     "register_sum_var",
     "scan_vector_folder",

@@ -10,6 +10,7 @@ from evenkeel.operators.assignment import assign_triples
 from evenkeel.operators.changes import match_changes
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.growth import grow_groups
+from evenkeel.operators.history import match_periods
 from evenkeel.plans import inputs
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.tables import read_table
@@ -96,6 +97,14 @@ def match_changes_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_changes(inputs.store(spark, data_dir), changes, FLAT_TAU)
 
 
+def match_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the periods in which each triple matched, from which `matches_at` reads any moment."""
+    changes = read_table(spark, data_dir, "vector_changes")
+    periods = match_periods(inputs.store(spark, data_dir), changes, FLAT_TAU)
+    in_time_order = periods.sortWithinPartitions("valid_from")
+    return (output_folder(spark, output) / "periods").write(in_time_order)
+
+
 def best_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two vectors that flatten each vector best."""
     return _by_vector(partners.best_partners(inputs.pools(spark, data_dir)))
