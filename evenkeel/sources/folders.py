@@ -120,8 +120,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     Nothing needs the shuffle files behind them afterwards, so Spark is asked to free those.
     """
     _shared_root(rows.sparkSession)
+    # Spark reads this setting when a DataFrame is made, not when it runs.
     with default_settings(rows.sparkSession, _FREE_SHUFFLES):
-        return rows.checkpoint()
+        rows = rows.select("*")
+    return rows.checkpoint()
 
 
 def release_unused(spark: SparkSession) -> None:

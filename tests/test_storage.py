@@ -1,5 +1,6 @@
 """Publishing folders and committing journal batches."""
 
+import time
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,21 @@ def test_scratch_space_and_checkpoints_lie_in_the_configured_folder(spark):
     assert any(Path(shared).glob("*/rdd-*")) and stored.count() == 3
 
 
+def test_the_shuffle_files_behind_stored_rows_are_freed(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    roots = [Path(root.getPath()) for root in disk.localDirs()]
+
+    def shuffle_files() -> set[Path]:
+        return {file for root in roots for file in root.glob("*/shuffle_*.data")}
+
+    before, shuffled = shuffle_files(), spark.range(100).repartition(3)
+    stored = materialize(shuffled)
+    deadline = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before and stored.count() == shuffled.count() == 100
+
+
 def test_a_published_folder_is_never_replaced(spark, folder):
     with folder.publish("result") as draft:
         (draft / "rows").write(spark.range(1))
