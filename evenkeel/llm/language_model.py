@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,10 +32,15 @@ from evenkeel.sources.folders import materialize
 
 # One shard of the filter is built from the n-grams of about this much training text.
 TEXT_BYTES_PER_SHARD = 8 << 20
-MAX_BROADCAST_BYTES = 128 << 20
+_MAX_TASKS = 100_000
 
-# A larger filter is cut into sections and the texts into parcels, of about these sizes.
-SECTION_BYTES = 16 << 20
+# The filter travels in sections of about this size, and a worker has one in memory at a time.
+SECTION_BYTES = 8 << 20
+# Executors keep all sections on their disks, and go through them once for every so much text.
+MAX_BROADCAST_BYTES = 32 << 30
+_TEXT_BYTES_PER_VISIT = 4 << 20
+
+# For a larger filter, the texts are cut into parcels of about this size, which send it their keys.
 PARCEL_BYTES = 8 << 20
 # One copy of a section answers about as many probes as this many parcels send in all.
 _PARCELS_PER_COPY = 4
@@ -57,22 +63,18 @@ class _Smoothing:
 
     def score(self, texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray]) -> dict:
         """Score texts, given a way to probe the filter for distinct keys."""
-
-        def count(keys: np.ndarray) -> np.ndarray:
-            places, distinct = pd.factorize(keys)
-            return self.bloom.estimate(levels_of(distinct))[places]
-
         tokens, offsets = tokens_of(texts)
-        ngrams = _ngrams(tokens, offsets, len(self.weights) + 1)
-        counts = count(next(ngrams)[0])
+        keys, complete = map(np.stack, zip(*_ngrams(tokens, offsets, len(self.weights) + 1)))
+        places, distinct = pd.factorize(keys[complete])
+        levels = np.zeros(keys.shape, np.int16)
+        levels[complete] = levels_of(distinct)[places]
+        counts = self.bloom.estimate(levels[0])
         mass = self.tokens + _UNIGRAM_SMOOTHING * (self.vocabulary + 1)
         chances = np.minimum((counts + _UNIGRAM_SMOOTHING) / mass, 1)
-        for weight, (keys, complete) in zip(self.weights, ngrams):
-            contexts = np.roll(counts, 1) * complete
-            # An n-gram is no more frequent than its parts, which spares probes and false positives.
-            counts = np.minimum(counts, contexts)
-            possible = np.flatnonzero(counts)
-            counts[possible] = np.minimum(counts[possible], count(keys[possible]))
+        for order, weight in enumerate(self.weights, 1):
+            contexts = np.roll(counts, 1) * complete[order]
+            # An n-gram is no more frequent than its parts, which removes most false positives.
+            counts = np.minimum(np.minimum(counts, contexts), self.bloom.estimate(levels[order]))
             mixed = (1 - weight) * chances + weight * counts / np.maximum(contexts, 1)
             chances = np.where(contexts > 0, mixed, chances)
         scores = segment_sums(np.log10(chances), offsets)
@@ -121,10 +123,14 @@ def train_ngram_model(
         row = group["shard"][0], bits.tobytes(), counts[is_word].sum(), is_word.sum()
         return pa.table([[value] for value in row], ["shard", "bits", "tokens", "vocabulary"])
 
+    # With a partition per shard, the filter can be fetched for its broadcast in small pieces.
+    tasks = min(shard_count, _MAX_TASKS)
     shards = materialize(
         docs.select("text")
         .mapInArrow(deal, "shard long, records binary")
-        .groupBy("shard")
+        .withColumn("task", (F.col("shard") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "shard")
         .applyInArrow(build, "shard long, bits binary, tokens long, vocabulary long")
     )
     measures = F.octet_length("bits"), "tokens", "vocabulary"
@@ -138,20 +144,70 @@ def score_texts(
 ) -> DataFrame:
     """Add each whole text's log10 probability ``score`` and its ``perplexity`` per token.
 
-    A null text is scored as an empty one, and a model of no documents scores everything 0. The
-    filter is broadcast if it has at most ``max_broadcast_bytes``. Otherwise the probes travel to
-    its shards, which gives the same scores.
+    A null text is scored as an empty one, and a model of no documents scores everything 0. Repeated
+    rows stay repeated, an empty table stays empty, and columns of the results' names are replaced.
+
+    The filter is broadcast section by section, and no text is shuffled. Only if it has more than
+    ``max_broadcast_bytes`` do the probes travel to it instead, which gives the same scores.
     """
     if model.size_in_bytes > max_broadcast_bytes:
         return _score_at_shards(docs, model)
-    smoothing = model.smoothing
-    bits = _assemble(model.shards.toArrow(), model.shard_count)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    smoothing, shared = model.smoothing, _BroadcastFilter.of(model)
 
     def score(texts: pa.Array) -> dict:
-        return smoothing.score(texts, lambda keys: smoothing.bloom.probe(*shared.value, keys))
+        return smoothing.score(texts, shared.levels)
+
+    scores = text_function(score, "score double, perplexity double", _TEXT_BYTES_PER_VISIT)
+    return annotate(docs, scores("text"))
 
-    return annotate(docs, text_function(score, "score double, perplexity double")("text"))
+
+@dataclass(frozen=True)
+class _BroadcastFilter:
+    """A filter as one broadcast per section. ``homes`` has each shard's section and place there."""
+
+    bloom: LogFrequencyBloom
+    sections: list[Broadcast]
+    homes: np.ndarray
+
+    @classmethod
+    def of(cls, model: NgramModel) -> _BroadcastFilter:
+        context = model.shards.sparkSession.sparkContext
+        sections, parts, homes = [], [], np.full((2, model.shard_count), -1, np.int32)
+
+        def send() -> None:
+            sections.append(context.broadcast((b"".join(parts), list(map(len, parts)))))
+            parts.clear()
+
+        for shard, bits in model.shards.toLocalIterator():
+            if parts and sum(map(len, parts)) + len(bits) > SECTION_BYTES:
+                send()
+            homes[:, shard] = len(sections), len(parts)
+            parts.append(bits)
+        send()
+        return cls(model.smoothing.bloom, sections, homes)
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, from one section after the other."""
+        numbers, places = self.homes.take(shard_of(keys, self.homes.shape[1]), axis=1)
+        order = np.argsort(numbers.astype(np.min_scalar_type(-len(self.sections))), kind="stable")
+        bounds = np.searchsorted(numbers, np.arange(len(self.sections) + 1), sorter=order)
+        levels = np.zeros(len(keys), np.int16)
+        for section, start, stop in zip(self.sections, bounds, bounds[1:]):
+            if len(own := order[start:stop]):
+                bits, sizes = _borrow(section)
+                words = np.frombuffer(bits, "<u8")
+                offsets = offsets_of(sizes) // words.itemsize
+                levels[own] = self.bloom.probe(words, offsets, keys[own], places[own])
+        return levels
+
+
+def _borrow(section: Broadcast) -> tuple[bytes, list[int]]:
+    """Read a broadcast from the executor's copy, without the worker keeping it for good.
+
+    An encrypted broadcast has no such file, and stays in memory.
+    """
+    path = getattr(section, "_path", None)
+    return section.load_from_path(path) if path else section.value
 
 
 def _ngrams(

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 
@@ -102,6 +103,21 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(
     assert near.collect() == far.collect()
 
 
+def test_the_filter_is_broadcast_in_bounded_sections_and_no_text_is_shuffled(
+    spark, model, monkeypatch
+):
+    docs = table(spark, TEXTS).checkpoint()
+    whole = by_id(score_texts(docs, model))
+    monkeypatch.setattr(language_model, "SECTION_BYTES", model.size_in_bytes // 3)
+    context = spark.sparkContext
+    with mock.patch.object(context, "broadcast", wraps=context.broadcast) as sent:
+        scored = score_texts(docs, model)
+    sizes = [len(call.args[0][0]) for call in sent.call_args_list]
+    assert sum(sizes) == model.size_in_bytes >= 3 * max(sizes)
+    assert by_id(scored) == whole
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark, model):
     empty, one = table(spark, []), table(spark, ["a b"])
     assert score_texts(empty, model).count() == unigram_scores(empty, one).count() == 0
