@@ -34,10 +34,11 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's trigram and unigram scores, with a tenth of the documents held out."""
     docs, held_out = spread_documents(spark, data_dir), _in_fold(0, 10)
     training = docs.where(~held_out)
+    unigrams = unigram_scores(docs, training)
     scores = score_texts(docs, train_ngram_model(training))
     scores = scores.select(doc_key(), "doc_id", "score", "perplexity")
     baseline = "n_tokens", "n_known", "train_tokens", "base_score"
-    return scores.join(unigram_scores(docs, training), "doc").select(
+    return scores.join(unigrams.hint("merge"), "doc").select(
         "doc_id", held_out, *baseline, "score", "perplexity"
     )
 

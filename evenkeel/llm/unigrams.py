@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from evenkeel.llm.batches import doc_key, text_function, text_slices
 from evenkeel.llm.words import GOLDEN, Words, offsets_of, segment_sums
 from evenkeel.operators.joins import salted_join
-from evenkeel.sources.folders import materialize
+from evenkeel.sources.folders import Folder, materialize, scratch_folder
 
 END_OF_TEXT = GOLDEN
 # Counting pre-aggregates over this much text before anything is shuffled.
@@ -50,9 +50,16 @@ def unigram_scores(
     Tokens are the words between white space, with A-Z lowered, and one end mark; a null text has
     only that. ``n_tokens`` counts them, ``n_known`` those that occur in ``training``, and
     ``train_tokens`` all tokens there. Repeated training rows each count. Without any, all scores
-    are 0.
+    are 0. The scores are stored, and the larger tables that led to them are removed.
     """
-    counts = materialize(count_tokens(training))
+    with scratch_folder(docs.sparkSession, "unigrams").draft() as steps:
+        return materialize(_scores(docs, training, smoothing, max_broadcast_tokens, steps))
+
+
+def _scores(
+    docs: DataFrame, training: DataFrame, smoothing: float, max_broadcast_tokens: int, steps: Folder
+) -> DataFrame:
+    counts = (steps / "counts").write(count_tokens(training))
     total, vocabulary = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     denominator = total + smoothing * (vocabulary + 1)
     head = counts.where(F.col("count") * float(max_broadcast_tokens) > total).toArrow()
@@ -74,7 +81,7 @@ def unigram_scores(
 
     scorer = text_function(score_frequent, "n_tokens long, gain double, rare array<long>")
     scored = docs.select(doc_key(), scorer("text").alias("found")).select("doc", "found.*")
-    scored = materialize(scored.dropDuplicates(["doc"]))
+    scored = (steps / "frequent").write(scored.dropDuplicates(["doc"]))
     rare = (
         salted_join(scored.select("doc", F.explode("rare").alias("token")), counts, ["token"])
         .groupBy("doc")
