@@ -7,7 +7,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,12 +48,12 @@ def list_files(folder: Folder, folders_per_task: int = FOLDERS_PER_TASK) -> Data
 
     rounds, waiting = [], spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))
     while True:
-        seen, folders = Observation(), F.count_if("is_folder").alias("folders")
-        rounds.append(materialize(waiting.mapInArrow(walk, _ENTRY).observe(seen, folders)))
-        if not (left := seen.get["folders"]):
+        rounds.append(materialize(waiting.mapInArrow(walk, _ENTRY)))
+        waiting = rounds[-1].where("is_folder")
+        if waiting.isEmpty():
             return _files_among(rounds)
-        tasks = max(left // folders_per_task, min(left, spark.sparkContext.defaultParallelism))
-        waiting = rounds[-1].where("is_folder").repartition(tasks, "path")
+        left, cores = waiting.count(), spark.sparkContext.defaultParallelism
+        waiting = waiting.repartition(max(left // folders_per_task, min(left, cores)), "path")
 
 
 def _files_among(entries: list[DataFrame]) -> DataFrame:
