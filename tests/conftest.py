@@ -12,16 +12,22 @@ from evenkeel.sources.journal import Journal
 from tests import samples
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    """A new session for each module, so that what thousands of jobs leave behind cannot pile up."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.driver.memory": "4g",
+        # Every broadcast join holds at least a page, and by default pages grow with the heap.
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        "spark.ui.retainedJobs": "50",
+        "spark.ui.retainedStages": "50",
         "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[4,2]", settings)
-    session.sparkContext.setLogLevel("OFF")
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
