@@ -6,6 +6,7 @@ The model follows Joulin et al., "Bag of Tricks for Efficient Text Classificatio
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -18,17 +19,19 @@ from pyspark.sql import functions as F
 from evenkeel.llm.batches import annotate, text_function, text_slices
 from evenkeel.llm.sampling import split_sample
 from evenkeel.llm.words import GOLDEN, NON_LETTERS, Words, offsets_of, segment_sums, spread
+from evenkeel.sources.folders import materialize
 
 UNDETERMINED = "und"
 
 BUCKET_BITS = 17
 DIMENSIONS = 16
 LONGEST_SUBWORD = 4
-PASSAGE_CHARS = 1_000
 
 _STEPS = 600
 _EXAMPLES_PER_STEP = 48
 _LONGEST_EXAMPLE = 16
+# The descent takes its examples from about so many runs of words, more than it has steps for.
+_RUNS = 64_000
 _LEARNING_RATE = 1.0
 _POSITIONS_AT_ONCE = 1 << 13
 
@@ -125,21 +128,51 @@ def train_language_classifier(
 ) -> LanguageClassifier:
     """Learn the languages in the column ``lang``. Rows without a language or text teach nothing.
 
-    The weights are fitted to one passage of `PASSAGE_CHARS` characters from each of at most
-    ``max_rows`` documents. Confidence and rejection are then calibrated on the whole texts of all
-    other documents, for a rejection that costs ``rejection_cost`` times as much as a wrong answer.
-    Without any labelled text, the classifier rejects everything as undetermined.
+    The weights are fitted to the whole texts of at most ``max_rows`` documents. Confidence and
+    rejection are then calibrated on those of all other documents, for a rejection that costs
+    ``rejection_cost`` times as much as a wrong answer. Repeated rows each count. Without any
+    labelled text, as in an empty table, the classifier rejects everything as undetermined.
     """
     rows = labelled.select("doc_id", "lang", "text").where(F.col("text") != "")
     sample, rest = split_sample(rows, "lang", F.struct("doc_id", "text"), max_rows)
-    spare = F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0))
-    start = 1 + F.pmod(F.hash("doc_id"), spare + 1)
-    passages = sample.select("lang", F.substring("text", start, PASSAGE_CHARS)).collect()
-    classifier = _descend([lang for lang, _ in passages], [text for _, text in passages])
+    classifier = _descend(*_read_sample(sample.select("lang", "text")))
     return _calibrate(classifier, rest.select("lang", "text"), rejection_cost)
 
 
-def _descend(langs: list[str], passages: list[str]) -> LanguageClassifier:
+def _read_sample(sample: DataFrame) -> tuple[list[str], list[str], np.ndarray]:
+    """Runs of words from all over each text with their languages, and the texts' used buckets."""
+    sample = materialize(sample.repartition(sample.sparkSession.sparkContext.defaultParallelism))
+    runs_per_text = math.ceil(_RUNS / max(sample.count(), 1))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = Words.split(batch["text"], NON_LETTERS)
+            counts = np.minimum(-(-2 * words.counts // _LONGEST_EXAMPLE), runs_per_text)
+            owners, places = spread(counts)
+            sizes = np.minimum(words.counts, _LONGEST_EXAMPLE)[owners]
+            shifts = (words.counts[owners] - sizes + 1) * (2 * places + 1) // (2 * counts[owners])
+            firsts = words.offsets[owners] + shifts
+            spans = zip(words.starts[firsts], words.ends[firsts + sizes - 1])
+            seen = np.zeros((1 << BUCKET_BITS) + 1, bool)
+            seen[_Subwords.of(batch["text"]).buckets] = True
+            found = {
+                "langs": batch["lang"].take(owners).to_pylist(),
+                "runs": [words.data[start:stop].decode(errors="replace") for start, stop in spans],
+                "seen": np.packbits(seen[1:]).tobytes(),
+            }
+            if len(owners):
+                yield pa.RecordBatch.from_pylist([found])
+
+    runs, seen = [], np.zeros((1 << BUCKET_BITS) + 1, bool)
+    schema = "langs array<string>, runs array<string>, seen binary"
+    for part in sample.mapInArrow(read, schema).collect():
+        runs += zip(part.langs, part.runs)
+        seen[1:] |= np.unpackbits(np.frombuffer(part.seen, np.uint8)).view(bool)
+    runs.sort()
+    return [lang for lang, _ in runs], [run for _, run in runs], seen
+
+
+def _descend(langs: list[str], passages: list[str], seen: np.ndarray) -> LanguageClassifier:
     """Stochastic gradient descent on short runs of words, drawn evenly from the languages."""
     random = np.random.default_rng(0)
     languages, labels = np.unique(np.array(langs or [UNDETERMINED], object), return_inverse=True)
@@ -171,9 +204,7 @@ def _descend(langs: list[str], passages: list[str]) -> LanguageClassifier:
         rate = _LEARNING_RATE * (1 - step / steps)
         embeddings[used] -= rate * (bags.T @ (errors @ weights.T))
         weights -= rate * (hidden.T @ errors) / len(drawn)
-    seen = np.zeros(len(embeddings), bool)
-    seen[subwords.buckets[subwords.buckets > 0]] = steps > 0
-    return LanguageClassifier(tuple(languages), embeddings, weights, seen)
+    return LanguageClassifier(tuple(languages), embeddings, weights, seen & (steps > 0))
 
 
 def _calibrate(
@@ -224,7 +255,8 @@ def identify_languages(
     The score is a calibrated probability. A text is rejected if it is under the classifier's
     threshold, or if under ``min_familiarity`` of its subwords occurred in training, as with an
     unknown script. A text that is null or has no letter is rejected as ``und`` with score 0. A tie
-    goes to the first language in sort order. Only ``text`` is read.
+    goes to the first language in sort order. Only ``text`` is read, however long. Repeated rows
+    stay repeated, an empty table stays empty, and columns of the results' names are replaced.
     """
 
     def predict(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -2,12 +2,14 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from evenkeel.llm.language_id import identify_languages, train_language_classifier
+from evenkeel.llm.language_id import BUCKET_BITS, identify_languages, train_language_classifier
 from evenkeel.llm.sampling import split_sample
-from tests.llm.corpus import AWKWARD_TEXTS, SYLLABLES, by_id, documents, prose
+from evenkeel.llm.words import GOLDEN
+from tests.llm.corpus import AWKWARD_TEXTS, SYLLABLES, by_id, documents, prose, words_of
 
 
 def labelled(seed: int, count: int, longest: int) -> list[tuple]:
@@ -37,6 +39,39 @@ def test_the_whole_text_decides(spark, classifier):
     assert identify_languages(documents(spark, [(1, text)]), classifier).first().lang_pred == "cc"
 
 
+def test_every_part_of_a_long_text_is_learned_from(spark):
+    rng = random.Random(3)
+    alphabets = ["abcdef", "αβγδεζ", "ghijkl", "абвгде", "mnopqr", "אבגדהו"]
+
+    def passage(alphabet: str, words: int) -> str:
+        return " ".join("".join(rng.choices(alphabet, k=5)) for _ in range(words))
+
+    texts = [" ".join(passage(letters, 5_000) for letters in alphabets[n::2]) for n in range(2)]
+    docs = documents(spark, [(0, texts[0], "even"), (1, texts[1], "odd")], "lang string")
+    unseen = documents(spark, [(n, passage(letters, 20)) for n, letters in enumerate(alphabets)])
+    found = by_id(identify_languages(unseen, train_language_classifier(docs)))
+    assert [found[n].lang_pred for n in range(6)] == ["even", "odd"] * 3
+    assert not any(row.rejected for row in found.values())
+
+
+def test_scores_equal_a_plain_forward_pass(spark, classifier):
+    def bucket(subword: str) -> int:
+        state = 0
+        for char in subword:
+            state = (state + ord(char)) * int(GOLDEN) % 2**64
+        return (state >> 64 - BUCKET_BITS) + 1
+
+    rows = [row[:2] for row in labelled(4, 40, 4)] + [(40, "An, ver-ción 12 x")]
+    factor, power = classifier.scaling
+    for row in identify_languages(documents(spark, rows), classifier).collect():
+        words = [f" {word} " for word in words_of(row.text, r"[^\W\d]+")]
+        grams = [w[i : i + n] for w in words for n in (1, 2, 3, 4) for i in range(len(w) - n + 1)]
+        hidden = classifier.embeddings[[bucket(gram) for gram in grams if gram != " "]].mean(axis=0)
+        odds = np.exp(hidden.astype(float) @ classifier.weights * factor * len(words) ** power)
+        assert row.lang_pred == classifier.languages[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum(), rel=1e-4)
+
+
 def test_wordless_texts_are_undetermined_and_foreign_ones_rejected(spark, classifier):
     texts = [*AWKWARD_TEXTS, "😀 → ½", "это совсем другой язык и другое письмо"]
     found = by_id(identify_languages(documents(spark, list(enumerate(texts))), classifier))
