@@ -16,7 +16,9 @@ _KERNEL = 5
 _FILTERS = 40
 _HIDDEN = 32
 
-_STEPS = 700
+# Training shows each example about so many times, and takes no fewer than so many steps.
+_EPOCHS = 6
+_MIN_STEPS = 700
 _ROWS_PER_STEP = 32
 _LEARNING_RATE = 0.02
 _ROWS_AT_ONCE = 256
@@ -95,15 +97,22 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def train_char_cnn(codes: np.ndarray, labels: np.ndarray, alphabet: int) -> CharCnn:
-    """Fit a network to rows labelled 0 or 1, by Adam on random batches."""
-    random = np.random.default_rng(0)
+def train_char_cnn(
+    codes: np.ndarray, offsets: np.ndarray, labels: np.ndarray, alphabet: int
+) -> CharCnn:
+    """Fit a network to examples labelled 0 or 1, by Adam on random batches.
+
+    An example has the rows of codes between consecutive offsets, and shows a random one each time.
+    """
+    random, viewer = np.random.default_rng(0), np.random.default_rng(1)
     network = CharCnn.random(alphabet, random)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step in range(1, _STEPS + 1):
-        rows = random.integers(len(codes), size=_ROWS_PER_STEP)
-        gradients = network.gradients(codes[rows], labels[rows])
-        rate = _LEARNING_RATE * (1 - step / _STEPS) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+    steps = max(_EPOCHS * len(labels) // _ROWS_PER_STEP, _MIN_STEPS)
+    for step in range(1, steps + 1):
+        drawn = random.integers(len(labels), size=_ROWS_PER_STEP)
+        rows = viewer.integers(offsets[drawn], offsets[drawn + 1])
+        gradients = network.gradients(codes[rows], labels[drawn])
+        rate = _LEARNING_RATE * (1 - step / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, gradient, mean, square in zip(network, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)

@@ -82,6 +82,7 @@ def scan_secrets(docs: DataFrame, classifier: SecretClassifier | None) -> DataFr
     Each of the `RULES` gives its leftmost matches that do not overlap, less those that are too
     short. The classifier judges every candidate, and adds those that reach its threshold and lie
     in no such match. Without a classifier only the rules apply. A null text has no spans.
+    Repeated rows stay repeated, an empty table stays empty, and a column ``spans`` is replaced.
     """
 
     def scan(texts: pa.Array) -> dict[str, list]:
@@ -123,26 +124,20 @@ def train_secret_classifier(
 ) -> SecretClassifier | None:
     """Learn from findings as `label_findings` gives them, or return None if a class is missing.
 
-    The network is fitted to at most ``max_rows`` of them. All others calibrate its probabilities,
-    and lower each kind's threshold from one half as far as it takes to find ``min_recall`` of
-    their secrets. Findings without a label or a value are ignored; null context counts as empty.
+    The network is fitted to every view of at most ``max_rows`` of them. All others calibrate its
+    probabilities, and lower each kind's threshold from one half as far as it takes to find
+    ``min_recall`` of their secrets. Findings without a label or a value are ignored, repeated ones
+    each count, and null context counts as empty.
     """
     context = "before", "value", "after"
     rows = findings.select("kind", *context, F.col("is_secret").cast("boolean"))
     rows = rows.where("value != ''").fillna("")
     sample, rest = split_sample(rows, "is_secret", F.struct(*context), max_rows)
-    one_view = F.left("value", F.lit(VIEW_CHARS))
-    following = F.concat(F.substring("value", VIEW_CHARS + 1, CHARS_AFTER), "after")
-    sample = sample.select(
-        F.right("before", F.lit(CHARS_BEFORE)),
-        one_view,
-        F.left(following, F.lit(CHARS_AFTER)),
-        "is_secret",
-    ).collect()
+    sample = sample.select(*context, "is_secret").collect()
     labels = np.array([row["is_secret"] for row in sample])
     if labels.all() or not labels.any():
         return None
-    network = train_char_cnn(_views(row[:3] for row in sample)[0], labels, _ALPHABET)
+    network = train_char_cnn(*_views(row[:3] for row in sample), labels, _ALPHABET)
 
     def rate(value: pa.Array, before: pa.Array, after: pa.Array) -> dict[str, np.ndarray]:
         logits = _logits(network, zip(before.to_pylist(), value.to_pylist(), after.to_pylist()))

@@ -74,6 +74,19 @@ def test_values_of_letters_only_are_labelled_and_judged_by_their_context(spark):
     assert spans_of(spark, texts, train_secret_classifier(findings)) == expected
 
 
+def test_long_candidates_that_differ_only_far_from_their_start_are_told_apart(spark):
+    rng = random.Random(4)
+
+    def finding(is_secret: bool) -> tuple:
+        tail = rng.choices(string.ascii_uppercase if is_secret else string.digits, k=130)
+        return "token", "", "x" * 70 + "".join(tail), "", is_secret
+
+    findings = local_table(spark, [finding(n % 2 == 0) for n in range(400)], FINDINGS)
+    unseen = [finding(n < 9)[1:4] for n in range(18)]
+    chances = train_secret_classifier(findings).probabilities(unseen)
+    assert chances[:9].min() > 0.9 and chances[9:].max() < 0.1
+
+
 def test_rule_matches_stay_and_are_not_reported_twice(spark, classifier):
     key = "zk_Qm7Xv2LpR9tYb4NcW8dK3sHj6FgA1e"
     texts = [f"secret={key}", "word " * 50_000 + key, *AWKWARD_TEXTS]
