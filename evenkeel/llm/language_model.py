@@ -36,9 +36,8 @@ _MAX_TASKS = 100_000
 
 # The filter travels in sections of about this size, and a worker has one in memory at a time.
 SECTION_BYTES = 8 << 20
-# Executors keep all sections on their disks, and go through them once for every so much text.
+# Executors keep all sections on their disks, and go through them once for each slice of text.
 MAX_BROADCAST_BYTES = 32 << 30
-_TEXT_BYTES_PER_VISIT = 4 << 20
 
 # For a larger filter, the texts are cut into parcels of about this size, which send it their keys.
 PARCEL_BYTES = 8 << 20
@@ -157,8 +156,7 @@ def score_texts(
     def score(texts: pa.Array) -> dict:
         return smoothing.score(texts, shared.levels)
 
-    scores = text_function(score, "score double, perplexity double", _TEXT_BYTES_PER_VISIT)
-    return annotate(docs, scores("text"))
+    return annotate(docs, text_function(score, "score double, perplexity double")("text"))
 
 
 @dataclass(frozen=True)
