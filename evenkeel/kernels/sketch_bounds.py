@@ -1,9 +1,9 @@
 """Bounds on the estimates of many triples at once, which spare scoring them one by one.
 
 By each row of a sketch, twice a triple's estimate is the sum of the weights of its three pairs (see
-`evenkeel.kernels.screening`). A weight grows with the size of two loads and with how much they point
-the same way. The least and greatest weights between blocks therefore bound all triples of a tile,
-and those towards the third block bound all triples that share a pair.
+`evenkeel.kernels.screening`). A weight grows with the size of two loads and with how much they
+point the same way. The least and greatest weights between blocks therefore bound all triples of a
+tile, and those towards the third block bound all triples that share a pair.
 """
 
 from collections.abc import Iterator, Sequence
@@ -115,7 +115,8 @@ def triage(
     """Settle what the first two members of a tile's triples decide, and list the other triples.
 
     Triples that pass no cell are left out. When ``counting``, so are those whose answer to every
-    cell is known, and the passing ones among them are counted.
+    cell is known, and the passing ones among them are counted. There is a count for each cell that
+    the tile can answer.
     """
     first, second, third = tile.spans
     measures = {shape: measure_of(tile, shape) for shape, _ in cells}

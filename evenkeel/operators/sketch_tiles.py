@@ -26,7 +26,7 @@ from evenkeel.sources.folders import materialize
 _SIDES = ("ab", "ac", "bc")
 
 # Members are drawn in order, and a block that is drawn from again has one fewer to offer. Draws
-# that hold an id twice are taken off. That needs a side without twins, or some could hold it thrice.
+# with an id twice are taken off. That needs a side without twins, or some could hold it thrice.
 _TRIPLES = """
 (a_size * (b_size - int(a = b)) * (c_size - int(a = c) - int(b = c))
   - ab_twins * (c_size - int(a = c) - int(b = c))
