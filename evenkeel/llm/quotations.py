@@ -26,39 +26,40 @@ def link_replies(messages: DataFrame) -> DataFrame:
     has it unquoted, whatever the case and the wrapping. ``quoted`` lists, level by level, the
     earlier message that most of the level's text comes from. The first of them is the parent, and
     ``link`` is ``quote``. Otherwise the parent is the previous message, with the link ``order``,
-    and the first message of a thread has neither. A line that introduces a quote goes with it.
+    and the first message of a thread has neither.
+
+    Only traced passages are removed, each with the line that introduces it. What quotes a book or
+    shows a shell prompt stays, and a message without a traced passage is not changed at all.
 
     An id has the message's ``conv_id`` and ``turn``. Null turns come last, and a hash of role and
     text breaks ties. Repeated rows are one message, a null text is empty, and all null threads are
-    one. Other columns are ignored.
+    one. Texts of any length are read whole. Other columns are ignored, and no messages give no
+    rows. Linking needs only hashes, so ``messages`` is read a second time for the texts.
     """
-    identity = F.struct(
-        "conv_id", F.isnull("turn").alias("late"), "turn", F.xxhash64("role", "text").alias("tie")
-    )
-    rows = messages.select("conv_id", "turn", "role", F.ifnull("text", F.lit("")).alias("text"))
-    parsed = materialize(_parse(rows.distinct().select(identity.alias("id"), "role", "text")))
-    in_order = predecessors(parsed, "id").where("id.conv_id <=> previous.conv_id")
-    linked = parsed.join(_quoted(parsed), "id", "left").join(in_order, "id", "left")
-    link = F.when(F.col("quoted").isNotNull(), "quote").when(F.col("previous").isNotNull(), "order")
-    return linked.select(
-        "id",
-        "role",
-        "text",
-        F.coalesce("quoted", F.array()).alias("quoted"),
-        F.coalesce(F.get("quoted", 0)["origin"], "previous").alias("parent"),
-        link.alias("link"),
-    )
+    keyed = _keyed(messages)
+    replies = _with_texts(_links(keyed), keyed)
+    return replies.select("id", "role", "text", "quoted", "parent", "link")
 
 
 def build_conversations(messages: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     """Chats without quotes, in which every turn answers the one before it (see `link_replies`).
 
     The earliest reply to a message continues its chat. Any later one opens another ``branch`` of
-    the thread, at its ``first_turn``. Each message is thus in exactly one row. A chat of more than
-    ``max_turns`` goes on in further rows, numbered by ``part``. ``messages`` has the turns, and
-    ``chat`` their rendering, in which a null role is ``unknown``. No messages give no rows.
+    the thread, at its ``first_turn``. Such a branch begins by repeating the message that it
+    answers, marked as ``context``; apart from that, each message is in exactly one row. A chat of
+    more than ``max_turns`` goes on in further rows, numbered by ``part``. ``messages`` has the
+    turns, and ``chat`` their rendering, in which a null role is ``unknown``.
     """
-    replies = materialize(link_replies(messages))
+    keyed = _keyed(messages)
+    links = materialize(_links(keyed))
+    answered = links.where("parent IS NOT NULL").groupBy(F.col("parent").alias("id")).count()
+    forks = answered.where("count > 1").select("id", F.lit(True).alias("forks"))
+    placed = links.join(_chain_positions(links), "id").join(forks, "id", "left")
+    replies = materialize(_with_texts(placed, keyed)).withColumn("context", F.lit(False))
+
+    branches = replies.where("id = head AND parent IS NOT NULL").selectExpr("parent AS id", "head")
+    prompts = salted_join(branches, replies.where("forks").drop("head"), ["id"])
+    prompts = prompts.withColumns({"position": F.lit(0), "context": F.lit(True)})
     message = F.struct(
         "position",
         "id.turn",
@@ -67,9 +68,10 @@ def build_conversations(messages: DataFrame, max_turns: int = MAX_TURNS) -> Data
         F.col("parent.turn").alias("reply_to"),
         "link",
         F.col("quoted.origin.turn").alias("quoted_turns"),
+        "context",
     )
     parts = (
-        replies.join(_chain_positions(replies), "id")
+        replies.unionByName(prompts)
         .groupBy("head", F.floor(F.col("position") / max_turns).alias("part"))
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
     )
@@ -89,80 +91,149 @@ def build_conversations(messages: DataFrame, max_turns: int = MAX_TURNS) -> Data
     )
 
 
-def _parse(messages: DataFrame) -> DataFrame:
-    """Each message with its own ``text``, and the hashes of its paragraphs and lines by level."""
+def _keyed(messages: DataFrame) -> DataFrame:
+    """Each row's ``id``, ``role`` and ``text``."""
+    text = F.ifnull("text", F.lit(""))
+    identity = F.struct(
+        "conv_id", F.isnull("turn").alias("late"), "turn", F.xxhash64("role", text).alias("tie")
+    )
+    return messages.select(identity.alias("id"), "role", text.alias("text"))
+
+
+def _links(keyed: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``quoted`` origins, ``parent`` and ``link``, and its ``traced`` lines."""
+    parsed = _with_lines(keyed, F.col("text")).select("id", _passages().alias("passages"))
+    parsed = materialize(parsed.dropDuplicates(["id"]))
+    in_order = predecessors(parsed, "id").where("id.conv_id <=> previous.conv_id")
+    linked = parsed.select("id").join(_quoted(parsed), "id", "left").join(in_order, "id", "left")
+    link = F.when(F.col("quoted").isNotNull(), "quote").when(F.col("previous").isNotNull(), "order")
+    return linked.select(
+        "id",
+        F.coalesce("quoted", F.array()).alias("quoted"),
+        F.coalesce(F.get("quoted", 0)["origin"], "previous").alias("parent"),
+        link.alias("link"),
+        "traced",
+    )
+
+
+def _with_lines(messages: DataFrame, text: Column) -> DataFrame:
+    """Add a text's ``lines``, and its ``content``: those that have words and introduce no quote."""
 
-    def describe(line: Column) -> Column:
+    def describe(line: Column, place: Column) -> Column:
         marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
         words = F.regexp_replace(F.lower(line), rf"{_QUOTE_MARKS}|\s\s+|[^\S ]", " ")
-        level = F.regexp_count(marks, F.lit(">"))
-        return F.struct(line.alias("raw"), level.alias("level"), F.trim(words).alias("words"))
+        return F.struct(
+            place.alias("place"),
+            line.alias("raw"),
+            F.regexp_count(marks, F.lit(">")).alias("level"),
+            F.trim(words).alias("words"),
+        )
 
     def is_content(line: Column, place: Column) -> Column:
         after, after_blank = F.get("lines", place + 1), F.get("lines", place + 2)
-        following = F.when(after["raw"] == "", after_blank).otherwise(after)
+        following = F.when(after["words"] == "", after_blank).otherwise(after)
         introduces = (following["level"] > line["level"]) & line["words"].rlike(_ATTRIBUTION)
-        return ~F.ifnull(introduces, F.lit(False))
+        return (line["words"] != "") & ~F.ifnull(introduces, F.lit(False))
+
+    split = messages.withColumn("lines", once(F.transform(F.split(text, r"\r?\n"), describe)))
+    return split.withColumn("content", once(F.filter("lines", is_content)))
+
+
+def _passages() -> Column:
+    """The hash of each paragraph and line of ``content``, with its ``first`` and ``last`` line.
+
+    All unquoted lines together are one more passage, because a quote may run paragraphs together.
+    """
 
     def paragraph_edges(step: int) -> Column:
-        def edge(line: Column, place: Column) -> Column:
-            other = F.get("lines", place + step)
-            joined = (other["level"] == line["level"]) & (other["words"] != "")
-            return F.when((line["words"] != "") & ~F.ifnull(joined, F.lit(False)), place)
+        def edge(line: Column, number: Column) -> Column:
+            other = F.get("content", number + step)
+            joined = (other["level"] == line["level"]) & (other["place"] == line["place"] + step)
+            return F.when(~F.ifnull(joined, F.lit(False)), number)
 
-        return F.array_compact(F.transform("lines", edge))
+        return F.array_compact(F.transform("content", edge))
 
-    def passage(level: Column, words: Column) -> Column:
+    def passage(level: Column, words: Column, first: Column, last: Column) -> Column:
         return F.struct(
-            level.alias("level"), F.xxhash64(words).alias("hash"), F.length(words).alias("chars")
+            level.alias("level"),
+            F.xxhash64(words).alias("hash"),
+            F.length(words).alias("chars"),
+            first.alias("first"),
+            last.alias("last"),
         )
 
     def paragraph(first: Column, last: Column) -> Column:
-        lines = F.slice("lines", first + 1, last - first + 1)
-        return passage(lines[0]["level"], F.array_join(lines["words"], " "))
+        lines = F.transform(F.sequence(first, last), lambda number: F.get("content", number))
+        words = F.array_join(lines["words"], " ")
+        return F.when(first < last, passage(F.get("content", first)["level"], words, first, last))
 
-    lines = F.transform(F.split("text", r"\r?\n"), describe)
-    split = messages.select("id", "role", once(lines).alias("lines"))
-    split = split.select("id", "role", once(F.filter("lines", is_content)).alias("lines"))
-    filled = F.filter("lines", lambda line: line["words"] != "")
+    own = F.filter("content", lambda line: line["level"] == 0)["words"]
+    whole = passage(F.lit(0), F.array_join(own, " "), F.lit(0), F.size("content") - 1)
     passages = F.concat(
+        F.transform("content", lambda line, n: passage(line["level"], line["words"], n, n)),
         F.zip_with(paragraph_edges(-1), paragraph_edges(1), paragraph),
-        F.transform(filled, lambda line: passage(line["level"], line["words"])),
+        F.array(F.when(F.size(own) > 1, whole)),
     )
-    own = F.array_join(F.filter("lines", lambda line: line["level"] == 0)["raw"], "\n")
-    own = F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n"))
-    return split.select("id", "role", own.alias("text"), passages.alias("passages"))
+    return F.array_compact(passages)
 
 
 def _quoted(parsed: DataFrame) -> DataFrame:
-    """Each ``id`` that quotes earlier messages, with the ``origin`` of each ``level``."""
+    """Each ``id`` that quotes earlier messages, with the ``origin`` of each ``level``.
+
+    ``traced`` has the numbers of its content lines that stand in those messages.
+    """
     passages = parsed.select("id", F.inline("passages"))
-    passages = passages.withColumn("passage", F.struct("id.conv_id", "hash")).drop("hash")
+    passages = passages.withColumn("passage", F.xxhash64("id.conv_id", "hash")).drop("hash")
     origins = passages.where("level = 0").groupBy("passage").agg(F.min("id").alias("origin"))
+    traced = F.flatten(F.collect_list("traced")).alias("traced")
     return (
         salted_join(passages.where("level > 0"), origins, ["passage"])
-        .where("origin < id")
+        .where("origin < id AND origin.conv_id <=> id.conv_id")
         .repartition("id")
+        .withColumn("traced", F.sequence("first", "last"))
         .groupBy("id", "level", "origin")
-        .agg(F.sum("chars").alias("chars"))
+        .agg(F.sum("chars").alias("chars"), traced)
         .groupBy("id", "level")
-        .agg(F.max(F.struct("chars", "origin"))["origin"].alias("origin"))
+        .agg(F.max(F.struct("chars", "origin"))["origin"].alias("origin"), traced)
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("level", "origin"))).alias("quoted"))
+        .agg(F.sort_array(F.collect_list(F.struct("level", "origin"))).alias("quoted"), traced)
     )
 
 
+def _with_texts(links: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Add each message's ``role``, and its ``text`` without the ``traced`` lines."""
+
+    def goes_with(number: Column) -> Column:
+        """The places of a content line, of its introduction and of bare quote marks around it."""
+        before, own, after = (F.get("content", number + step)["place"] for step in (-1, 0, 1))
+
+        def goes(place: Column) -> Column:
+            line = F.get("lines", place)
+            return F.when(line["words"] == "", line["level"] > 0).otherwise(place <= own)
+
+        around = F.sequence(F.zeroifnull(before + 1), F.ifnull(after, F.size("lines")) - 1)
+        return F.filter(around, goes)
+
+    joined = links.join(keyed.dropDuplicates(["id"]), "id")
+    split = _with_lines(joined, F.when(F.col("traced").isNotNull(), F.col("text")))
+    kept = F.array_except("lines.place", F.flatten(F.transform("traced", goes_with)))
+    text = F.array_join(F.transform(kept, lambda place: F.get("lines", place)["raw"]), "\n")
+    text = F.btrim(F.regexp_replace(text, r"\n{3,}", "\n\n"), F.lit("\n"))
+    return split.withColumn("text", F.ifnull(text, "text")).drop("lines", "content", "traced")
+
+
 def _chain_positions(replies: DataFrame) -> DataFrame:
     """Each ``id`` with the ``head`` of its chain of earliest replies and its ``position`` in it.
 
-    Every round doubles how far back the messages look, so no task needs a whole chain.
+    A head that answers a message leaves position 0 to that message. Every round doubles how far
+    back the messages look, so no task needs a whole chain.
     """
     earliest = replies.where("parent IS NOT NULL").groupBy("parent").agg(F.min("id").alias("id"))
-    chains = replies.select("id").join(earliest, "id", "left")
+    chains = replies.selectExpr("id", "parent IS NOT NULL AS answers").join(earliest, "id", "left")
     chains = chains.selectExpr(
         "id",
         "coalesce(parent, id) AS head",
-        "bigint(parent IS NOT NULL) AS position",
+        "bigint(answers) AS position",
         "parent IS NULL AS settled",
     )
     while True:

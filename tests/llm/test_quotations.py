@@ -1,8 +1,14 @@
-"""Quotation linking on hand-written threads. All messages are made up."""
+"""Quotation linking on hand-written and on random threads. All messages are made up."""
+
+import random
+import re
+import textwrap
+from collections import Counter, defaultdict
+from itertools import groupby
 
 from evenkeel.llm.quotations import build_conversations, link_replies
 from evenkeel.sources.tables import local_table
-from tests.llm.corpus import AWKWARD_TEXTS, by_id, runs_python
+from tests.llm.corpus import AWKWARD_TEXTS, by_id, prose, runs_python
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 THREAD = [
@@ -29,9 +35,9 @@ def test_quotes_are_traced_to_their_origins_and_removed(spark):
         11: ("Open the valve.", 0, "quote", [0]),
         12: ("A square one.", 0, "quote", [0]),
         13: ("Thanks!", 1, "quote", [1, 0]),
-        14: ("Where from?", 2, "quote", [2]),
+        14: ("> something nobody said\nWhere from?", 2, "quote", [2]),
         15: ("Any hardware shop.", 4, "order", []),
-        20: ("Why?", None, None, []),
+        20: ("> Open the valve.\nWhy?", None, None, []),
     }
 
 
@@ -39,17 +45,100 @@ def test_chats_follow_the_replies(spark):
     chats = build_conversations(thread(spark))
     rows = chats.orderBy("conv_id", "first_turn").collect()
     turns = [[message.turn for message in row.messages] for row in rows]
-    assert turns == [[0, 1, 3], [2, 4, 5], [0]]
-    assert rows[2].chat == "<|user|>\nWhy?\n<|end|>\n"
+    assert turns == [[0, 1, 3], [0, 2, 4, 5], [0]]
+    assert [message.context for message in rows[1].messages] == [True, False, False, False]
+    assert rows[1].chat.startswith(f"<|user|>\n{THREAD[0]}\n<|end|>\n")
+    assert rows[2].chat == "<|user|>\n> Open the valve.\nWhy?\n<|end|>\n"
     assert not runs_python(chats)
 
 
+def test_quotes_of_no_earlier_message_stay(spark):
+    texts = ["Like this:\n>>> 1 + 1\n2", "Translate what Kant wrote:\n> Sapere aude", "a\n\n\n\nb\n"]
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    chat = build_conversations(local_table(spark, rows, SCHEMA)).first()
+    assert [message.text for message in chat.messages] == texts
+
+
+def random_thread(rng: random.Random) -> list[str]:
+    """Messages that quote earlier ones whole, in part or wrapped anew, and texts from elsewhere."""
+    texts = []
+    for _ in range(rng.randint(1, 12)):
+        blocks = [textwrap.fill(prose(rng, rng.randint(1, 14)), 40), "regards"][: rng.randint(1, 2)]
+        for source in rng.choices([*texts, prose(rng, 6)], k=rng.randint(0, 2)):
+            paragraph = rng.choice(source.split("\n\n"))
+            passage = rng.choice([source, paragraph.upper(), textwrap.fill(paragraph, 25) + "\n"])
+            quote = "> " + passage.replace("\n", "\n> ")
+            blocks.append(rng.choice(["", "Kim wrote:\n", "Kim wrote:\n\n"]) + quote)
+        texts.append("\n\n".join(rng.sample(blocks, len(blocks))))
+    return texts
+
+
+def link_one_by_one(texts: list[str]) -> list[tuple]:
+    """Each message's remaining text, its parent and the turns that it quotes."""
+    origins, linked = {}, []
+    for turn, text in enumerate(texts):
+        raw = text.split("\n")
+        levels = [re.match("[> ]*", line)[0].count(">") for line in raw] + [0, 0]
+        words = [" ".join(line.lstrip("> ").lower().split()) for line in raw] + ["", ""]
+        content = [
+            n
+            for n in range(len(raw))
+            if words[n]
+            and not (words[n].endswith("wrote:") and levels[n + 2 - bool(words[n + 1])] > levels[n])
+        ]
+        runs = groupby(enumerate(content), lambda pair: (pair[1] - pair[0], levels[pair[1]]))
+        passages = {tuple(n for _, n in run) for _, run in runs} | {(n,) for n in content}
+        passages.add(tuple(n for n in content if not levels[n]))
+        votes, traced = defaultdict(Counter), set()
+        for lines in passages:
+            passage, level = " ".join(words[n] for n in lines), levels[lines[0]]
+            if not level:
+                origins.setdefault(passage, turn)
+            elif origins.get(passage, turn) < turn:
+                votes[level][origins[passage]] += len(passage)
+                traced.update(lines)
+        kept = []
+        for n, line in enumerate(raw):
+            before = max((m for m in content if m <= n), default=None) in traced
+            after = min((m for m in content if m >= n), default=None) in traced
+            if not (after if words[n] else levels[n] and (before or after)):
+                kept.append(line)
+        quoted = [max(zip(v.values(), v))[1] for _, v in sorted(votes.items())]
+        parent = quoted[0] if quoted else turn - 1 if turn else None
+        rest = re.sub("\n{3,}", "\n\n", "\n".join(kept)).strip("\n") if traced else text
+        linked.append((rest, parent, quoted))
+    return linked
+
+
+def test_random_threads_are_linked_as_one_by_one(spark):
+    threads = [random_thread(random.Random(seed)) for seed in range(40)]
+    rows = [(n, *turn, "user") for n, texts in enumerate(threads) for turn in enumerate(texts)]
+    messages = local_table(spark, rows, "conv_id long, turn long, text string, role string")
+    expected, seen = list(map(link_one_by_one, threads)), []
+    for chat in build_conversations(messages.repartition(3)).collect():
+        for message in chat.messages:
+            found = message.text, message.reply_to, message.quoted_turns
+            assert found == expected[chat.conv_id][message.turn]
+        first, *later = chat.messages
+        assert first.context or first.reply_to is None
+        assert [m.reply_to for m in later] == [m.turn for m in chat.messages[:-1]]
+        seen += [(chat.conv_id, m.turn) for m in chat.messages if not m.context]
+    assert sorted(seen) == [row[:2] for row in rows]
+
+
+def test_a_quote_of_megabytes_is_removed_whole(spark):
+    text = "\n\n".join(f"point {n} of the list\nand the reason for {n}" for n in range(30_000))
+    rows = [(1, 0, "user", text), (1, 1, "helper", textwrap.indent(text, "> ", bool) + "\nAgreed.")]
+    replies = link_replies(local_table(spark, rows, SCHEMA)).orderBy("id").collect()
+    assert [reply.text for reply in replies] == [text, "Agreed."]
+
+
 def test_a_huge_thread_is_cut_into_parts_in_order(spark):
     text = "concat('> point ', id - 2, '\n> regards\n\npoint ', id, '\n\nregards') AS text"
     messages = spark.range(600).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role", text)
     rows = build_conversations(messages, max_turns=50).orderBy("first_turn", "part").collect()
     turns = [message.turn for row in rows for message in row.messages]
-    assert turns == [0, *range(1, 600, 2), *range(2, 600, 2)]
+    assert turns == [0, *range(1, 600, 2), *range(0, 600, 2)]
     assert max(row.n_turns for row in rows) == 50
 
 
