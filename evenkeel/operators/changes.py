@@ -37,6 +37,17 @@ def as_changes(store: DataFrame) -> DataFrame:
     return store.withColumns(undated)
 
 
+def matches_holding(matches: DataFrame, named: Lookup, homes: DataFrame) -> DataFrame:
+    """The matches that hold a ``named`` vector, once for each such member ``vec_id``.
+
+    A match lies within one pool. So ``homes``, with each ``vec_id`` and any ``pool_id`` that it may
+    be in, serves as an index of the members: only the matches of those pools are read and unpacked.
+    """
+    pools = named.join(homes.select("vec_id", "pool_id"), "semi").select("pool_id").distinct()
+    nearby = Lookup(pools, ["pool_id"]).join(matches, "semi")
+    return named.join(nearby.withColumn("vec_id", F.explode(F.array(*TRIPLE_IDS))), "semi")
+
+
 def changed_matches(editions: DataFrame, tau: float, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The matches that hold a changed vector, with the ``edition`` that they belong to.
 

@@ -47,7 +47,9 @@ LINE_MATCHES = Table(
 ANSWERS = Table("answers", "request_id bigint, request_day date, status string, var double")
 
 WINNING_CHANGES = Table("changes", SCHEMAS["vector_changes"], key=("vec_id",))
-POOL_MATCHES = Table("matches", f"pool_id bigint, {TRIPLE_SCHEMA}, var double", tuple(TRIPLE_IDS))
+POOL_MATCHES = Table(
+    "matches", f"pool_id bigint, {TRIPLE_SCHEMA}, var double", tuple(TRIPLE_IDS), index="pool_id"
+)
 
 
 def search_landing_files(
@@ -144,7 +146,8 @@ def maintain_matches(
     """Keep the store's matches current under a stream of changes.
 
     The store is never copied: the journal holds each changed vector's winning change on top of
-    it. A batch retracts the matches of the vectors it names and searches their pools for new ones.
+    it. A batch retracts the matches of the vectors it names, which it looks up by the pools that
+    they were in, and searches their present pools for new ones.
     """
 
     def prepare(batch: Batch) -> None:
@@ -153,20 +156,20 @@ def maintain_matches(
     def process(rows: DataFrame, batch: Batch) -> None:
         ids = rows.select("vec_id").distinct()
         named = Lookup(ids.withColumn("edition", F.lit(feed.AFTER)), ["vec_id"])
-        rivals = named.join(batch.journal.read(WINNING_CHANGES), "semi").unionByName(rows)
-        winners = materialize(feed.latest_changes(rivals))
+        earlier = batch.journal.read(WINNING_CHANGES)
+        winners = materialize(feed.latest_changes(named.join(earlier, "semi").unionByName(rows)))
         inserted = winners.where(~F.col("is_delete"))
-        overlay, pools = run_together(
+        homes = store.unionByName(earlier.select(store.columns))
+        overlay, pools, outdated = run_together(
             rows.sparkSession,
             lambda: batch.merge(WINNING_CHANGES, winners),
             lambda: Lookup(inserted.select("pool_id").distinct(), ["pool_id"]),
+            lambda: feed.matches_holding(batch.journal.read(POOL_MATCHES), named, homes),
         )
         unchanged = pools.join(store, "semi").join(overlay, "vec_id", "anti")
         changed = pools.join(overlay.where(~F.col("is_delete")), "semi").select(store.columns)
         editions = named.join(unchanged.unionByName(changed), "left")
         added = feed.changed_matches(editions.fillna(feed.UNCHANGED, ["edition"]), tau, block_size)
-        member = F.explode(F.array(*TRIPLE_IDS))
-        by_member = batch.journal.read(POOL_MATCHES).withColumn("vec_id", member)
-        batch.merge(POOL_MATCHES, added, deletions=named.join(by_member, "semi"))
+        batch.merge(POOL_MATCHES, added, deletions=outdated)
 
     return StreamJob(changes, process, prepare)

@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from evenkeel.operators.changes import matches_holding
+from evenkeel.operators.joins import Lookup
 from evenkeel.operators.sketches import sketch_rows_as_text
 from evenkeel.plans import streams_sql
 from evenkeel.sources.folders import Folder
 from evenkeel.sources.replay import watch_parquet
-from evenkeel.sources.tables import SCHEMAS, read_table
+from evenkeel.sources.tables import SCHEMAS, local_table, read_table
 from evenkeel.streaming import monitors, searches
 from evenkeel.thresholds import at_most
 from tests import brute_force, samples
@@ -121,6 +123,28 @@ def test_matches_follow_the_store_batch_by_batch(spark, tmp_path, store, journal
         assert_rows(job.run(journal).read(searches.POOL_MATCHES), expected)
 
 
+def test_the_matches_of_a_vector_are_looked_up_by_its_pools(spark, journal):
+    rows = [(n, f"a{n}", f"b{n}", f"{third}{n}", 0.0) for n in range(50) for third in "cd"]
+    with journal.batch() as batch:
+        batch.replace(searches.POOL_MATCHES, local_table(spark, rows, searches.POOL_MATCHES.schema))
+    homes = local_table(spark, [("c7", 7), ("c7", 9), ("a3", 3)], "vec_id string, pool_id long")
+    named = Lookup(local_table(spark, [("c7",), ("new",)], "vec_id string"), ["vec_id"])
+    found = matches_holding(journal.read(searches.POOL_MATCHES), named, homes).drop("vec_id")
+    assert_rows(found, [(7, "a7", "b7", "c7", 0.0)])
+    assert "PushedFilters: [Or(EqualTo(pool_id," in found._jdf.queryExecution().toString()
+
+
+def test_a_vector_that_moves_twice_leaves_no_match_behind(spark, tmp_path, journal):
+    feed = Feed(spark, tmp_path, "vector_changes")
+    rows = [(f"{name}{pool}", pool, [1, 1]) for pool in (1, 2, 3) for name in "ab"]
+    store = table(spark, [*rows, ("m", 1, [2, 2])], "pool_vectors")
+    job = searches.maintain_matches(feed.stream, store)
+    for pool in (2, 3):
+        feed.land([(pool, "m", pool, False, [2, 2], march(pool))])
+        expected = [(pool, f"a{pool}", f"b{pool}", "m", 0.0)]
+        assert_rows(job.run(journal).read(searches.POOL_MATCHES), expected)
+
+
 def test_each_request_is_answered_once(spark, tmp_path, store, journal, awkward_dir):
     feed = Feed(spark, tmp_path, "triple_requests")
     job = searches.answer_request_stream(feed.stream, store)
