@@ -34,7 +34,7 @@ def list_files(folder: Folder, folders_per_task: int = FOLDERS_PER_TASK) -> Data
     spark, uri = folder.spark, folder.uri()
     if not folder.exists():
         raise FileNotFoundError(f"there is no folder {folder.path}")
-    if not _arrow_can_list(uri):
+    if not arrow_can_open(uri):
         pages = itertools.batched(_walk_with_hadoop(folder), _ENTRIES_AT_ONCE)
         stored = [materialize(local_table(spark, page, _ENTRY)) for page in pages]
         return _files_among(stored or [local_table(spark, [], _ENTRY)])
@@ -60,7 +60,8 @@ def _files_among(entries: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, entries).where("NOT is_folder").drop("is_folder")
 
 
-def _arrow_can_list(uri: str) -> bool:
+def arrow_can_open(uri: str) -> bool:
+    """Whether there is a folder at an address, and Arrow can reach it."""
     try:
         file_system, root = fs.FileSystem.from_uri(uri)
         return file_system.get_file_info(root).type == fs.FileType.Directory
