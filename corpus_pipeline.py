@@ -12,7 +12,7 @@ from evenkeel.llm.batches import whole_row
 from evenkeel.llm.decontamination import find_contamination
 from evenkeel.llm.language_id import identify_languages, train_language_classifier
 from evenkeel.llm.line_dedup import remove_repeated_lines
-from evenkeel.llm.packing import pack_documents
+from evenkeel.llm.packing import TRAINING_RUN, pack_documents
 from evenkeel.llm.simhash import drop_near_duplicates
 from evenkeel.llm.tables import read_benchmark
 from evenkeel.sources.folders import Folder, scratch_folder
@@ -72,7 +72,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut all documents into the pieces of 1,024-token sequences; see `pack_documents`."""
-    return pack_documents(_spread(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_documents(_spread(docs), min_run=TRAINING_RUN)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -25,6 +25,8 @@ from evenkeel.sources.folders import materialize
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # One task fills this many sequences at a time.
 STRETCH_WINDOWS = 1_024
+# A ``min_run`` for training: about a sentence, which leaves room for 64 sources in a sequence.
+TRAINING_RUN = 16
 
 _TOKENIZING_BYTES = 8 << 20
 # The share that unlisted sources get, so that they drain last, if the listed ones leave nothing.
@@ -39,6 +41,7 @@ def pack_documents(
     window: int = 1_024,
     end_id: int = 0,
     stretch_windows: int = STRETCH_WINDOWS,
+    min_run: int = 1,
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``window`` tokens; only one is short.
 
@@ -46,11 +49,19 @@ def pack_documents(
     sequence takes from the queues the ``shares`` that are listed, to within a token or two, for as
     long as they last. Unlisted sources divide the rest in proportion to their tokens.
 
+    Among many sources, that would shred the documents. So a source whose share of a sequence is
+    under ``min_run`` tokens sits some sequences out, and then sends a run of that length. Shares
+    then hold to within about two runs. Runs are only shorter for a source that has less than one
+    in ``stretch_windows`` sequences, and where a sequence ends.
+
     A piece has ``length`` of the ``doc_tokens`` ids of ``doc_id``, from ``start`` on, and lies at
     ``offset`` in the sequence ``sequence_id``. ``ids`` holds them as little-endian 32-bit integers.
-    A null text is empty, null sources share a queue, and repeated rows are each packed. Other
-    columns are ignored. The tokenizer is `DEFAULT_TOKENIZER` in ``TOKENIZER_DIR`` unless given.
+    A null text is empty, a long one goes on over as many sequences as it needs, null sources share
+    a queue, and repeated rows are each packed. Other columns are ignored, and no documents give no
+    pieces. The tokenizer is `DEFAULT_TOKENIZER` in ``TOKENIZER_DIR`` unless given.
     """
+    if not 1 <= min_run <= window:
+        raise ValueError(f"min_run must be between 1 and the window, not {min_run}")
     shares = dict(shares or {})
     if any(share <= 0 for share in shares.values()) or sum(shares.values()) > 1 + 1e-9:
         raise ValueError("shares must be positive and add up to at most 1")
@@ -65,7 +76,7 @@ def pack_documents(
     numbers, sizes = (column.to_numpy() for column in sums.columns)
     totals = np.zeros(numbers.max(initial=len(shares)) + 1, np.int64)
     totals[numbers] = sizes
-    robin = RoundRobin(totals, _weights(totals, shares), window, stretch_windows)
+    robin = RoundRobin(totals, _weights(totals, shares), window, stretch_windows, min_run)
     bases = running_totals(parts, ["queue"], ["part"], {"through": F.col("tokens")})
     bases = Lookup(bases.selectExpr("queue", "part", "through - tokens AS base"), ["queue", "part"])
     placed = bases.join(tokens).selectExpr(

@@ -9,7 +9,7 @@ from evenkeel.llm.decontamination import find_contamination
 from evenkeel.llm.language_id import identify_languages, train_language_classifier
 from evenkeel.llm.language_model import score_texts, train_ngram_model
 from evenkeel.llm.line_dedup import remove_repeated_lines
-from evenkeel.llm.packing import pack_documents
+from evenkeel.llm.packing import TRAINING_RUN, pack_documents
 from evenkeel.llm.simhash import simhash_groups
 from evenkeel.llm.tables import read_benchmark, read_corpus_table, spread_documents
 from evenkeel.llm.unigrams import unigram_scores
@@ -75,7 +75,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output: Folder | None = N
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences that mix the sources evenly."""
-    pieces = pack_documents(spread_documents(spark, data_dir))
+    pieces = pack_documents(spread_documents(spark, data_dir), min_run=TRAINING_RUN)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"

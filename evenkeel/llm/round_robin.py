@@ -18,12 +18,16 @@ class RoundRobin:
     A queue that runs dry leaves its share to the others. The windows form *stretches* of
     ``stretch_windows``, each of which can be filled on its own: what a queue has sent before a
     stretch, and the deficit that it carries into it, follow from the totals alone.
+
+    A *light* queue earns fewer than ``min_run`` tokens in a window. It saves them up and sends a
+    whole run at once, which only the end of a window or of its part of a stretch can shorten.
     """
 
     totals: np.ndarray
     weights: np.ndarray
     window: int
     stretch_windows: int
+    min_run: int = 1
     _marks: dict = field(default_factory=dict, repr=False)
 
     @property
@@ -53,17 +57,31 @@ class RoundRobin:
         queues = np.arange(len(self.totals))
         sent, until = self._sent(stretch, queues), self._sent(stretch + 1, queues)
         due = self._fair_parts(queues)
+        owed = due(sent.sum())
         while room := min(self.window, (until - sent).sum()):
-            deficits, left = due(sent.sum() + room) - sent, until - sent
-            row = deficits.astype(np.int64).clip(0, left)
-            # The largest fractions borrow a token each from the next window, or the least wait.
-            while gap := room - row.sum():
-                step, able = np.sign(gap), np.flatnonzero(row < left if gap > 0 else row)
-                order = np.argsort(step * (row - deficits)[able], kind="stable")
-                row[able[order[: abs(gap)]]] += step
+            owed_before, owed = owed, due(sent.sum() + room)
+            deficits, left, row = owed - sent, until - sent, np.zeros_like(sent)
+            heavy = np.maximum(np.rint(owed - owed_before), 1) >= self.min_run
+            if left[~heavy].any():
+                least = room - left[heavy].sum()
+                row[~heavy] = self._whole_runs(deficits[~heavy], left[~heavy], least, room)
+            row[heavy] = _divide(deficits[heavy], left[heavy], room - row.sum())
             sent += row
             yield row
 
+    def _whole_runs(
+        self, deficits: np.ndarray, left: np.ndarray, least: int, most: int
+    ) -> np.ndarray:
+        """Pay the joint deficit of light queues in runs, to those that are owed the most."""
+        order = np.argsort(-deficits, kind="stable")
+        runs = np.where(left < 2 * self.min_run, left, self.min_run)[order]
+        tokens = min(max(runs[runs.cumsum() - runs / 2 <= deficits.sum()].sum(), least), most)
+        if tokens > runs.sum():
+            runs = left[order]
+        row = np.empty_like(left)
+        row[order] = (tokens - runs.cumsum() + runs).clip(0, runs)
+        return row
+
     @cached_property
     def _quanta(self) -> np.ndarray:
         """What each queue earns in a round, which is never more than one token."""
@@ -113,3 +131,15 @@ class RoundRobin:
         sent = self._earned(full, queues)
         next_up = queues[self._earned(full + 1, queues) > sent]
         return full, next_up[: tokens - sent.sum()].max(initial=-1)
+
+
+def _divide(deficits: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:
+    """Whole numbers of tokens that fill a room, as near to the queues' deficits as can be."""
+    deficits = deficits + (room - deficits.sum()) / max(len(deficits), 1)
+    row = deficits.astype(np.int64).clip(0, left)
+    # The largest fractions borrow a token each from the next window, or the least wait.
+    while gap := room - row.sum():
+        step, able = np.sign(gap), np.flatnonzero(row < left if gap > 0 else row)
+        order = np.argsort(step * (row - deficits)[able], kind="stable")
+        row[able[order[: abs(gap)]]] += step
+    return row

@@ -116,10 +116,26 @@ def test_network_gradients_match_finite_differences():
 @given(st.lists(st.tuples(st.integers(0, 900), st.floats(0.001, 1)), min_size=1, max_size=6))
 def test_round_robin_fills_every_window_and_drains_every_queue(queues):
     totals, weights = map(np.array, zip(*queues))
-    robin = RoundRobin(totals, weights, window=16, stretch_windows=5)
-    plan = np.vstack([np.zeros((0, len(totals))), *map(robin.fill, range(robin.stretches))])
-    assert (plan >= 0).all() and (plan.sum(axis=0) == totals).all()
-    assert (plan.sum(axis=1)[:-1] == 16).all()
+    for min_run in (1, 4, 16):
+        robin = RoundRobin(totals, weights, window=16, stretch_windows=5, min_run=min_run)
+        plan = np.vstack([np.zeros((0, len(totals))), *map(robin.fill, range(robin.stretches))])
+        assert (plan >= 0).all() and (plan.sum(axis=0) == totals).all()
+        assert (plan.sum(axis=1)[:-1] == 16).all()
+
+
+@pytest.mark.parametrize(
+    "totals",
+    [[974] * 1_000, [500_000, *range(100, 2_100, 2)], [600_000, 400_000, 3_000]],
+    ids=["equal", "one_hot", "one_light"],
+)
+def test_light_queues_send_whole_runs_and_keep_their_shares(totals):
+    totals = np.array(totals)
+    robin = RoundRobin(totals, totals / totals.sum(), 1_024, stretch_windows=500, min_run=16)
+    plan = np.vstack(list(map(robin.fill, range(robin.stretches))))
+    assert (plan.sum(axis=0) == totals).all() and (plan.sum(axis=1)[:-1] == 1_024).all()
+    assert (plan[plan > 0] >= 16).mean() > 0.98
+    owed = np.outer(plan.sum(axis=1).cumsum(), totals / totals.sum())
+    assert np.abs(plan.cumsum(axis=0) - owed).max() < 2 * 16
 
 
 def test_deficits_carry_across_windows_and_stretches():

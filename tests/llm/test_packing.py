@@ -74,6 +74,15 @@ def test_each_of_hundreds_of_sources_keeps_its_share(spark):
     assert np.abs(errors).max() < 2.5 and np.abs(errors.cumsum(axis=0)).max() < 2
 
 
+def test_a_thousand_sources_do_not_shred_their_documents(spark):
+    rng = random.Random(2)
+    rows = [(n, prose(rng, 60), f"s{n}") for n in range(1_000)]
+    docs = documents(spark, rows, "source string")
+    pieces = pack_documents(docs, stretch_windows=80, min_run=16).collect()
+    check_round_trip(pieces, {n: text for n, text, _ in rows}, 1024)
+    assert np.mean([piece.length >= 16 for piece in pieces]) > 0.95
+
+
 def test_awkward_texts_and_null_sources(spark):
     rows = [(n, text, f"s{n}" if n % 3 else None, 0) for n, text in enumerate(AWKWARD_TEXTS)]
     pieces = pack_documents(documents(spark, rows, "source string, queue int"), stretch_windows=9)
@@ -92,3 +101,5 @@ def test_no_documents_give_no_pieces_and_bad_shares_are_refused(spark):
     assert pack_documents(empty).count() == 0
     with pytest.raises(ValueError, match="shares"):
         pack_documents(empty, shares={"a": 0.7, "b": 0.7})
+    with pytest.raises(ValueError, match="min_run"):
+        pack_documents(empty, min_run=0)
