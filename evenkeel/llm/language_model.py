@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,8 @@ from evenkeel.llm.batches import (
 from evenkeel.llm.bloom import LogFrequencyBloom, shard_of
 from evenkeel.llm.unigrams import COUNTING_BYTES, tokens_of
 from evenkeel.llm.words import GOLDEN, mix, offsets_of, segment_sums, spread
-from evenkeel.sources.folders import materialize
+from evenkeel.sources.folders import materialize, scratch_folder
+from evenkeel.sources.listing import arrow_can_open
 
 # One shard of the filter is built from the n-grams of about this much training text.
 TEXT_BYTES_PER_SHARD = 8 << 20
@@ -176,7 +179,7 @@ class _BroadcastFilter:
             sections.append(context.broadcast((b"".join(parts), list(map(len, parts)))))
             parts.clear()
 
-        for shard, bits in model.shards.toLocalIterator():
+        for shard, bits in _fetch(model.shards):
             if parts and sum(map(len, parts)) + len(bits) > SECTION_BYTES:
                 send()
             homes[:, shard] = len(sections), len(parts)
@@ -199,6 +202,33 @@ class _BroadcastFilter:
         return levels
 
 
+def _fetch(shards: DataFrame) -> Iterator[tuple[int, bytes]]:
+    """Each shard with its bits, one at a time.
+
+    One job hands them all over as files in the shared folder. As results of tasks they take a job
+    each and several copies in the driver's JVM, so that is only for a folder that Arrow cannot open.
+    """
+    with scratch_folder(shards.sparkSession, "filter").draft() as handover:
+        address = handover.uri()
+        if not arrow_can_open(address):
+            yield from shards.toLocalIterator()
+            return
+
+        def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, folder = FileSystem.from_uri(address)
+            for batch in batches:
+                paths = [f"{folder}/{uuid.uuid4().hex}" for _ in range(len(batch))]
+                for path, bits in zip(paths, batch["bits"]):
+                    with file_system.open_output_stream(path, None) as stream:
+                        stream.write(bits.as_buffer())
+                yield pa.record_batch({"shard": batch["shard"], "path": paths})
+
+        file_system, _ = FileSystem.from_uri(address)
+        for shard, path in sorted(shards.mapInArrow(hand_over, "shard long, path string").collect()):
+            with file_system.open_input_file(path) as stream:
+                yield shard, stream.read()
+
+
 def _borrow(section: Broadcast) -> tuple[bytes, list[int]]:
     """Read a broadcast from the executor's copy, without the worker keeping it for good.
 

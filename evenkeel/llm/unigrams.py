@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,16 +57,23 @@ def unigram_scores(
         return materialize(_scores(docs, training, smoothing, max_broadcast_tokens, steps))
 
 
+def _broadcast(counts: DataFrame) -> Broadcast:
+    """An index of some tokens, and their counts followed by a 0 for all other tokens."""
+    table = counts.toArrow()
+    return counts.sparkSession.sparkContext.broadcast(
+        (pd.Index(table["token"].to_numpy()), np.append(table["count"].to_numpy(), 0))
+    )
+
+
 def _scores(
     docs: DataFrame, training: DataFrame, smoothing: float, max_broadcast_tokens: int, steps: Folder
 ) -> DataFrame:
     counts = (steps / "counts").write(count_tokens(training))
     total, vocabulary = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     denominator = total + smoothing * (vocabulary + 1)
-    head = counts.where(F.col("count") * float(max_broadcast_tokens) > total).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (pd.Index(head["token"].to_numpy()), np.append(head["count"].to_numpy(), 0))
-    )
+    shared = _broadcast(counts.where(F.col("count") * float(max_broadcast_tokens) > total))
+    # Arrow would keep the room of the fetched counts for as long as the driver runs.
+    pa.default_memory_pool().release_unused()
 
     def score_frequent(texts: pa.Array) -> dict:
         tokens, offsets = tokens_of(texts)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -118,6 +119,14 @@ def test_the_filter_is_broadcast_in_bounded_sections_and_no_text_is_shuffled(
     assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_filter_is_fetched_from_any_file_system_and_leaves_no_files(spark, model, monkeypatch):
+    as_files = list(language_model._fetch(model.shards))
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("filter-*/_drafts/*"))
+    monkeypatch.setattr(language_model, "arrow_can_open", lambda address: False)
+    assert as_files == sorted(language_model._fetch(model.shards))
+    assert sum(len(bits) for _, bits in as_files) == model.size_in_bytes
+
+
 def test_empty_tables(spark, model):
     empty, one = table(spark, []), table(spark, ["a b"])
     assert score_texts(empty, model).count() == unigram_scores(empty, one).count() == 0
