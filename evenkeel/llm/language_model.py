@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
@@ -154,8 +155,28 @@ def score_texts(
     """
     if model.size_in_bytes > max_broadcast_bytes:
         return _score_at_shards(docs, model)
-    smoothing, shared = model.smoothing, _BroadcastFilter.of(model)
+    return _score_in_place(docs, model.smoothing, _BroadcastFilter.of(model))
 
+
+def stored_scores(
+    docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Each row's ``doc`` (see `doc_key`) with the results of `score_texts`, computed now.
+
+    A lazy result keeps a copy of the filter on every machine for as long as it lives. This one is
+    stored, and the copies are released.
+    """
+
+    def store(scored: DataFrame) -> DataFrame:
+        return materialize(scored.select(doc_key(), "score", "perplexity"))
+
+    if model.size_in_bytes > max_broadcast_bytes:
+        return store(_score_at_shards(docs, model))
+    with closing(_BroadcastFilter.of(model)) as shared:
+        return store(_score_in_place(docs, model.smoothing, shared))
+
+
+def _score_in_place(docs: DataFrame, smoothing: _Smoothing, shared: _BroadcastFilter) -> DataFrame:
     def score(texts: pa.Array) -> dict:
         return smoothing.score(texts, shared.levels)
 
@@ -187,6 +208,11 @@ class _BroadcastFilter:
         send()
         return cls(model.smoothing.bloom, sections, homes)
 
+    def close(self) -> None:
+        """Release all copies of all sections."""
+        for section in self.sections:
+            section.destroy()
+
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, from one section after the other."""
         numbers, places = self.homes.take(shard_of(keys, self.homes.shape[1]), axis=1)
@@ -206,7 +232,7 @@ def _fetch(shards: DataFrame) -> Iterator[tuple[int, bytes]]:
     """Each shard with its bits, one at a time.
 
     One job hands them all over as files in the shared folder. As results of tasks they take a job
-    each and several copies in the driver's JVM, so that is only for a folder that Arrow cannot open.
+    each and several copies in the driver's JVM, so that is only done where Arrow cannot open it.
     """
     with scratch_folder(shards.sparkSession, "filter").draft() as handover:
         address = handover.uri()
@@ -224,7 +250,8 @@ def _fetch(shards: DataFrame) -> Iterator[tuple[int, bytes]]:
                 yield pa.record_batch({"shard": batch["shard"], "path": paths})
 
         file_system, _ = FileSystem.from_uri(address)
-        for shard, path in sorted(shards.mapInArrow(hand_over, "shard long, path string").collect()):
+        files = shards.mapInArrow(hand_over, "shard long, path string").collect()
+        for shard, path in sorted(files):
             with file_system.open_input_file(path) as stream:
                 yield shard, stream.read()
 

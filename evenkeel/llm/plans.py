@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.llm.batches import doc_key
 from evenkeel.llm.byte_pairs import Vocabulary, decode_ids, encode_texts
 from evenkeel.llm.decontamination import find_contamination
 from evenkeel.llm.language_id import identify_languages, train_language_classifier
-from evenkeel.llm.language_model import score_texts, train_ngram_model
+from evenkeel.llm.language_model import stored_scores, train_ngram_model
 from evenkeel.llm.line_dedup import remove_repeated_lines
 from evenkeel.llm.packing import TRAINING_RUN, pack_documents
 from evenkeel.llm.simhash import simhash_groups
@@ -35,12 +34,10 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = spread_documents(spark, data_dir), _in_fold(0, 10)
     training = docs.where(~held_out)
     unigrams = unigram_scores(docs, training)
-    scores = score_texts(docs, train_ngram_model(training))
-    scores = scores.select(doc_key(), "doc_id", "score", "perplexity")
+    scores = stored_scores(docs, train_ngram_model(training))
     baseline = "n_tokens", "n_known", "train_tokens", "base_score"
-    return scores.join(unigrams.hint("merge"), "doc").select(
-        "doc_id", held_out, *baseline, "score", "perplexity"
-    )
+    both = scores.join(unigrams.hint("merge"), "doc").withColumn("doc_id", F.col("doc.doc_id"))
+    return both.select("doc_id", held_out, *baseline, "score", "perplexity")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import Broadcast
 
 from evenkeel.llm import language_model
 from evenkeel.llm.bloom import LogFrequencyBloom
-from evenkeel.llm.language_model import score_texts, train_ngram_model
+from evenkeel.llm.language_model import score_texts, stored_scores, train_ngram_model
 from evenkeel.llm.unigrams import unigram_scores
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, words_of
 
@@ -127,6 +128,16 @@ def test_the_filter_is_fetched_from_any_file_system_and_leaves_no_files(spark, m
     assert sum(len(bits) for _, bits in as_files) == model.size_in_bytes
 
 
+def test_stored_scores_outlive_the_broadcast(spark, model):
+    docs = table(spark, TEXTS)
+    expected = by_id(score_texts(docs, model).drop("text"))
+    with mock.patch.object(Broadcast, "destroy", autospec=True, side_effect=Broadcast.destroy) as end:
+        stored = [stored_scores(docs, model, limit) for limit in (1 << 30, 0)]
+    assert end.call_count == 1
+    for scores in stored:
+        assert by_id(scores.select("doc.doc_id", "score", "perplexity")) == expected
+
+
 def test_empty_tables(spark, model):
     empty, one = table(spark, []), table(spark, ["a b"])
     assert score_texts(empty, model).count() == unigram_scores(empty, one).count() == 0
