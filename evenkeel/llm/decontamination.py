@@ -67,8 +67,10 @@ def find_contamination(
     - ``spans``, the merged matches in code points, counted from 0 with the end excluded;
     - ``clean_text``, in which a line break replaces each span.
 
-    A null text has no words and stays null. Documents are not shuffled: each task indexes its
-    texts in shards of ``shard_bytes``. A benchmark of several blocks takes one pass for each.
+    A null text has no words and stays null. Repeated rows stay repeated, an empty table stays
+    empty, and columns of the results' names are replaced. Documents are not shuffled: each task
+    indexes its texts in shards of ``shard_bytes``, and a longer text whole, as a shard of its own.
+    A benchmark of several blocks takes one pass for each.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")

@@ -21,7 +21,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     counted from 0 with the end excluded, and ``removed_lines`` their total.
 
     A null text stays null, and a text of fewer lines than a window stays whole. Rows with the same
-    id and text count as one document and get the same result.
+    id and text count as one document and get the same result. Texts of any length are read whole,
+    an empty table stays empty, and columns of the results' names are replaced.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one line, not {window}")

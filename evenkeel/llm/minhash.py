@@ -120,6 +120,7 @@ def minhash_classes(
     like enough signatures form families of candidates, and only those texts are shuffled, to be
     compared exactly within their family. Texts without words, null included, form one class.
     Repeated rows each get a row, and ``class_id`` is null only if all ids of the class are.
+    Texts of any length are read whole, other columns are ignored, and an empty table stays empty.
     """
     text_id = F.xxhash64(F.ifnull("text", F.lit(""))).alias("id")
     signed = docs.select("doc_id", text_id, minhash.signature("text").alias("signature"))

@@ -101,7 +101,7 @@ def _keyed(messages: DataFrame) -> DataFrame:
 
 
 def _links(keyed: DataFrame) -> DataFrame:
-    """Each ``id`` with its ``quoted`` origins, ``parent`` and ``link``, and its ``traced`` lines."""
+    """Each ``id`` with its ``quoted`` origins, ``parent``, ``link`` and ``traced`` lines."""
     parsed = _with_lines(keyed, F.col("text")).select("id", _passages().alias("passages"))
     parsed = materialize(parsed.dropDuplicates(["id"]))
     in_order = predecessors(parsed, "id").where("id.conv_id <=> previous.conv_id")

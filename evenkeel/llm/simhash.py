@@ -96,7 +96,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """Each row's ``doc`` (see `doc_key`), its ``fingerprint`` and the ``first`` doc of its group.
 
     A group is all that chains of fingerprints within ``max_distance`` bits connect. Texts without
-    words, null included, have the fingerprint 0 and are linked like any other.
+    words, null included, have the fingerprint 0 and are linked like any other. Texts of any length
+    are read whole, repeated rows each get a row, other columns are ignored, and an empty table
+    stays empty.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     prints = materialize(docs.select(doc_key(), fingerprint))

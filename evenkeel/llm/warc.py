@@ -55,7 +55,8 @@ def write_archive(
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the smallest id is
     a response and the others revisit it. Repeated rows give repeated records, and a page without
     an id is always a response. Null html is an empty payload, and a null URL becomes
-    ``about:blank``. Other columns are ignored, and no pages give an empty archive.
+    ``about:blank``. A record is never split over frames, however long. Other columns are ignored,
+    and no pages give an empty archive.
 
     The archive appears whole or not at all. Its index names its bundles, so a bundle that a lost
     task left behind is never read.

@@ -131,9 +131,10 @@ def test_the_filter_is_fetched_from_any_file_system_and_leaves_no_files(spark, m
 def test_stored_scores_outlive_the_broadcast(spark, model):
     docs = table(spark, TEXTS)
     expected = by_id(score_texts(docs, model).drop("text"))
-    with mock.patch.object(Broadcast, "destroy", autospec=True, side_effect=Broadcast.destroy) as end:
+    watch = mock.patch.object(Broadcast, "destroy", autospec=True, side_effect=Broadcast.destroy)
+    with watch as destroyed:
         stored = [stored_scores(docs, model, limit) for limit in (1 << 30, 0)]
-    assert end.call_count == 1
+    assert destroyed.call_count == 1
     for scores in stored:
         assert by_id(scores.select("doc.doc_id", "score", "perplexity")) == expected
 

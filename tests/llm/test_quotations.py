@@ -53,7 +53,7 @@ def test_chats_follow_the_replies(spark):
 
 
 def test_quotes_of_no_earlier_message_stay(spark):
-    texts = ["Like this:\n>>> 1 + 1\n2", "Translate what Kant wrote:\n> Sapere aude", "a\n\n\n\nb\n"]
+    texts = ["Like this:\n>>> 1 + 1\n2", "Translate what Kant wrote:\n> Sapere aude", "a\n\n\nb\n"]
     rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
     chat = build_conversations(local_table(spark, rows, SCHEMA)).first()
     assert [message.text for message in chat.messages] == texts
@@ -128,7 +128,8 @@ def test_random_threads_are_linked_as_one_by_one(spark):
 
 def test_a_quote_of_megabytes_is_removed_whole(spark):
     text = "\n\n".join(f"point {n} of the list\nand the reason for {n}" for n in range(30_000))
-    rows = [(1, 0, "user", text), (1, 1, "helper", textwrap.indent(text, "> ", bool) + "\nAgreed.")]
+    quote = "> " + text.replace("\n", "\n> ")
+    rows = [(1, 0, "user", text), (1, 1, "helper", f"{quote}\nAgreed.")]
     replies = link_replies(local_table(spark, rows, SCHEMA)).orderBy("id").collect()
     assert [reply.text for reply in replies] == [text, "Agreed."]
 
