@@ -19,7 +19,7 @@ from evenkeel.operators.reports import (
     triple_count,
 )
 from evenkeel.operators.requests import triple_vector_sum
-from evenkeel.operators.search import ordered_pairs, ordered_triples, triple_search
+from evenkeel.operators.search import added_triples, ordered_pairs, ordered_triples, triple_search
 from evenkeel.operators.sketch_search import (
     SketchSearch,
     approx_search_above,
@@ -44,6 +44,7 @@ __all__ = [
     "SketchCohorts",
     "SketchSearch",
     "above",
+    "added_triples",
     "approx_search_above",
     "approx_search_below",
     "approx_search_grid",

@@ -15,13 +15,15 @@ import numpy as np
 from evenkeel.kernels import screening
 from evenkeel.kernels.arrays import ELEMENTS_AT_ONCE, as_matrix
 from evenkeel.kernels.measures import row_variances
-from evenkeel.kernels.screening import SIDE
+from evenkeel.kernels.screening import SIDE, Reporter
 from evenkeel.kernels.tile import CHUNK, Combinations, Tile
 
 # The reach is widened by this factor and this margin, which cover all rounding in the points.
 STRETCH, MARGIN = 1 + 1e-5, 0.05
 # A candidate from the grid costs about as much as so many third vectors in a matrix product.
 CANDIDATE_COST = 32
+# Up to this share of fresh members, their pairs are fewer than the light ones.
+_FEW_FRESH = 1 / 8
 
 # Scoring triples takes a matrix over all their members, so unrelated ones go in small groups.
 _TRIPLES_APART = 96
@@ -83,31 +85,89 @@ class GridIndex:
             yield asking[is_near], found[is_near]
 
 
-def indexed_triples(tile: Tile, tau: float) -> Iterator[Combinations]:
+def indexed_triples(tile: Tile, tau: float, fresh: str | None = None) -> Iterator[Combinations]:
     """The flat triples of a tile of three blocks whose members have a ``point``.
 
     Each block in turn is indexed, and the light pairs between the other two look up their third
     vector in it. Light pairs are used as they are found, and never leave the task.
+
+    Given a column ``fresh``, only triples with a fresh member count. Where those members are few,
+    their pairs do the looking up instead, so that no two of the other members are ever compared.
     """
-    points = as_matrix(tile.rows["point"])
-    order = np.lexsort([points[:, 0], tile.column("block")])
-    tile, points = Tile(tile.rows.take(order)), points[order]
-    parts = range(0, len(tile), SIDE)
-    lifted = np.vstack([screening.lift(tile.vectors[start : start + SIDE]) for start in parts])
-    for number, thirds in enumerate(tile.spans):
-        if thirds in tile.spans[:number]:
-            continue
-        grid = GridIndex(points[thirds], reach_of(tau))
-        others = tile.spans[:number] + tile.spans[number + 1 :]
-        for a, b in _light_pairs_towards(grid, points[:, 0], lifted, *others, tau):
-            targets = -(points.take(a, axis=0) + points.take(b, axis=0))
-            cells, sizes = grid.cells(targets)
-            is_crowded = sizes * CANDIDATE_COST > len(grid.points)
-            crowded, sparse = np.flatnonzero(is_crowded), np.flatnonzero(~is_crowded & (sizes > 0))
-            yield from screening.close(tile, a[crowded], b[crowded], thirds, lifted[thirds], tau)
-            for asking, found in grid.near(targets[sparse], cells[sparse]):
-                members = a[sparse[asking]], b[sparse[asking]], found + thirds.start
-                yield from _confirmed(Combinations(tile, members), tau)
+    search = _Search(tile, tau)
+    if fresh and tile.column(fresh).mean() <= _FEW_FRESH:
+        return search.from_members(search.tile.column(fresh))
+    return filter(None, (matches.holding(fresh) for matches in search.from_light_pairs()))
+
+
+class _Search:
+    """A tile whose blocks are ordered along the first axis, and the ways to search it."""
+
+    def __init__(self, tile: Tile, tau: float) -> None:
+        points = as_matrix(tile.rows["point"])
+        order = np.lexsort([points[:, 0], tile.column("block")])
+        self.tile, self.points, self.tau = Tile(tile.rows.take(order)), points[order], tau
+        parts = np.split(self.tile.vectors, range(SIDE, len(tile), SIDE))
+        self.lifted = np.vstack([screening.lift(part) for part in parts])
+
+    def from_light_pairs(self) -> Iterator[Combinations]:
+        """All flat triples, each found from its lightest pair."""
+        for thirds, others in self._turns():
+            grid = GridIndex(self.points[thirds], reach_of(self.tau))
+            pairs = _light_pairs_towards(grid, self.points[:, 0], self.lifted, *others, self.tau)
+            for a, b in pairs:
+                yield from self._complete(a, b, grid, thirds, screening.reported)
+
+    def from_members(self, is_chosen: np.ndarray) -> Iterator[Combinations]:
+        """The flat triples with a chosen member, each found from the first one that it has."""
+
+        def report(candidates: Combinations, tau: float) -> Iterator[Combinations]:
+            a, b, c = candidates.members
+            in_order = (b < c) & ((a < b) | ~is_chosen[b]) & ((a < c) | ~is_chosen[c])
+            if candidates := candidates[in_order].with_different_ids():
+                triples = self.tile.pick(*candidates.members)
+                if matches := triples[triples.score() <= tau]:
+                    yield matches
+
+        for own, (seconds, thirds) in self._turns():
+            if len(chosen := own.start + np.flatnonzero(is_chosen[own])):
+                grid = GridIndex(self.points[thirds], reach_of(self.tau))
+                for a, b in _pairs_towards(grid, self.points[:, 0], chosen, seconds):
+                    yield from self._complete(a, b, grid, thirds, report)
+
+    def _turns(self) -> Iterator[tuple[slice, list[slice]]]:
+        """Each different block, with the other two."""
+        spans = self.tile.spans
+        for number, span in enumerate(spans):
+            if span not in spans[:number]:
+                yield span, spans[:number] + spans[number + 1 :]
+
+    def _complete(
+        self, a: np.ndarray, b: np.ndarray, grid: GridIndex, thirds: slice, report: Reporter
+    ) -> Iterator[Combinations]:
+        """Look up the third vectors of pairs. A pair that meets a crowded cell tries them all."""
+        tile, tau, lifted = self.tile, self.tau, self.lifted[thirds]
+        targets = -(self.points.take(a, axis=0) + self.points.take(b, axis=0))
+        cells, sizes = grid.cells(targets)
+        is_crowded = sizes * CANDIDATE_COST > len(grid.points)
+        crowded, sparse = np.flatnonzero(is_crowded), np.flatnonzero(~is_crowded & (sizes > 0))
+        yield from screening.close(tile, a[crowded], b[crowded], thirds, lifted, tau, report)
+        for asking, found in grid.near(targets[sparse], cells[sparse]):
+            members = a[sparse[asking]], b[sparse[asking]], found + thirds.start
+            yield from _confirmed(Combinations(tile, members), tau, report)
+
+
+def _pairs_towards(
+    grid: GridIndex, leading: np.ndarray, firsts: np.ndarray, seconds: slice
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Chunks of all pairs of some rows whose ``leading`` coordinates aim at the grid."""
+    least, greatest = -grid.points[-1, 0] - grid.reach, -grid.points[0, 0] + grid.reach
+    starts, stops = np.searchsorted(leading[seconds], [[least], [greatest]] - leading[firsts])
+    sizes = stops - starts
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK)) + 1
+    for some in np.split(np.arange(len(firsts)), cuts):
+        shifts = np.repeat(seconds.start + stops[some] - np.cumsum(sizes[some]), sizes[some])
+        yield np.repeat(firsts[some], sizes[some]), np.arange(len(shifts)) + shifts
 
 
 def _light_pairs_towards(
@@ -127,7 +187,7 @@ def _light_pairs_towards(
             yield a[aims], b[aims]
 
 
-def _confirmed(candidates: Combinations, tau: float) -> Iterator[Combinations]:
+def _confirmed(candidates: Combinations, tau: float, report: Reporter) -> Iterator[Combinations]:
     """The candidates that are flat, and whose first two members are their lightest pair."""
     vectors = candidates.tile.vectors
     step, is_flat = max(ELEMENTS_AT_ONCE // vectors.shape[1], 1), np.zeros(len(candidates), bool)
@@ -139,4 +199,4 @@ def _confirmed(candidates: Combinations, tau: float) -> Iterator[Combinations]:
     share_rows = rows <= _MAX_SHARED_ROWS and rows**2 < 9 * _TRIPLES_APART * len(flat)
     step = len(flat) if share_rows else _TRIPLES_APART
     for start in range(0, len(flat), step):
-        yield from screening.reported(flat[start : start + step], tau)
+        yield from report(flat[start : start + step], tau)

@@ -16,7 +16,7 @@ is scored again in exact integers.
 
 import itertools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,10 @@ PACK_SCHEMA = "pack string, place int, partners array<int>"
 SIDE = 1024
 _LONGEST_IN_SINGLE_PRECISION = 1 << 16
 
+# A search may meet a triple in several orders. Given candidates and the bound, this scores them
+# exactly and lets each flat triple through in just one order.
+Reporter = Callable[[Combinations, float], Iterator[Combinations]]
+
 
 def lift(vectors: np.ndarray, trends: np.ndarray | None = None) -> np.ndarray:
     """Rows ``(u, t, v, 1)``, whose ``u`` multiply to covariances and ``t`` to those of the trends.
@@ -110,29 +114,43 @@ def pack(pairs: Combinations) -> Rows:
     }
 
 
-def closed_triples(tile: Tile, tau: float) -> Iterator[Combinations]:
+def closed_triples(tile: Tile, tau: float, fresh: str | None = None) -> Iterator[Combinations]:
     """Complete the packed light pairs of a tile's first block with the vectors of its second.
 
-    A triple may hold several light pairs. Only its lightest reports it, so it appears once.
+    A triple may hold several light pairs. Only its lightest reports it, so it appears once. Given
+    a column ``fresh``, pairs without a fresh member try only the fresh vectors.
     """
-    tile = Tile(tile.rows.sort_by([(name, "ascending") for name in ("block", "pack", "place")]))
+    order = filter(None, ("block", "pack", "place", fresh))
+    tile = Tile(tile.rows.sort_by([(name, "ascending") for name in order]))
     partners = tile.rows["partners"]
     thirds = tile.spans[1]
     first = partners.value_parent_indices().to_numpy()
     second = first + partners.flatten().to_numpy()
-    return close(tile, first, second, thirds, lift(tile.vectors[thirds]), tau)
+    lifted = lift(tile.vectors[thirds])
+    is_fresh = tile.column(fresh) if fresh else np.ones(len(tile), bool)
+    new, skipped = is_fresh[first] | is_fresh[second], np.count_nonzero(~is_fresh[thirds])
+    yield from close(tile, first[new], second[new], thirds, lifted, tau)
+    fresh_thirds = slice(thirds.start + skipped, thirds.stop)
+    yield from close(tile, first[~new], second[~new], fresh_thirds, lifted[skipped:], tau)
 
 
 def close(
-    tile: Tile, first: np.ndarray, second: np.ndarray, thirds: slice, lifted: np.ndarray, tau: float
+    tile: Tile,
+    first: np.ndarray,
+    second: np.ndarray,
+    thirds: slice,
+    lifted: np.ndarray,
+    tau: float,
+    report: Reporter | None = None,
 ) -> Iterator[Combinations]:
-    """Try light pairs with all of some third vectors, which are given ``lifted``."""
+    """Try pairs, by default light ones, with all of some third vectors, which come ``lifted``."""
+    report = report or reported
     for start in range(0, len(first), SIDE):
         a = first[start : start + SIDE]
         b = second[start : start + SIDE]
         sums = tile.vectors[a].astype(np.int64) + tile.vectors[b]
         for rows, columns in screen(lift(sums), lifted, sums.shape[1], 2, tau):
-            yield from reported(Combinations(tile, [a[rows], b[rows], columns + thirds.start]), tau)
+            yield from report(Combinations(tile, [a[rows], b[rows], columns + thirds.start]), tau)
 
 
 def reported(candidates: Combinations, tau: float) -> Iterator[Combinations]:

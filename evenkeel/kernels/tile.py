@@ -171,6 +171,10 @@ class Combinations:
         pairs = itertools.combinations(self.each(self.tile.ranks), 2)
         return self[np.logical_and.reduce([a != b for a, b in pairs])]
 
+    def holding(self, flag: str | None) -> Combinations:
+        """The combinations with a member whose column ``flag`` is true; all, if none is named."""
+        return self[np.logical_or.reduce(self.each(self.tile.column(flag)))] if flag else self
+
     def each(self, values: np.ndarray) -> list[np.ndarray]:
         """Look up a per-row value for each member."""
         return [values[rows] for rows in self.members]

@@ -53,7 +53,8 @@ def changed_matches(editions: DataFrame, tau: float, block_size: int = BLOCK_SIZ
 
     ``editions`` is a store with that further column. Triples that mix editions never existed.
     """
-    cohorts = pool_cohorts(editions, block_size)
+    flagged = editions.withColumn("_changed", F.col("edition") != UNCHANGED)
+    cohorts = pool_cohorts(flagged, block_size)
     listed, schema = listing(cohorts.members, 3)
 
     def of_one_edition(matches: Combinations) -> Rows:
@@ -61,7 +62,8 @@ def changed_matches(editions: DataFrame, tau: float, block_size: int = BLOCK_SIZ
         changed = (edition == BEFORE) | (edition == AFTER)
         return listed(matches[changed]) | {"edition": edition[changed]}
 
-    return cohorts.scan_flat(tau, of_one_edition, f"{schema}, edition int").drop("vec_length")
+    matches = cohorts.scan_flat(tau, of_one_edition, f"{schema}, edition int", fresh="_changed")
+    return matches.drop("vec_length")
 
 
 def match_changes(

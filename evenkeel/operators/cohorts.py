@@ -16,7 +16,7 @@ from evenkeel.operators import tiling
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.smooth import index_tiles
 from evenkeel.operators.tiling import BLOCK_SIZE, Pruning, Tiles
-from evenkeel.operators.trends import cohort_patterns, with_points, with_trends
+from evenkeel.operators.trends import cohort_patterns, smooth_cohorts, with_points, with_trends
 from evenkeel.sources.folders import materialize
 
 # A bound on the variance: a number, or the name of a key column that holds each group's own.
@@ -138,17 +138,17 @@ class Cohorts:
             self._patterns[tau] = Lookup(learned, self.cohort_keys) or None
         return self._patterns.get(tau)
 
-    def split_smooth(self, tau: Tau) -> tuple[Self, Tiles | None]:
+    def split_smooth(self, tau: Tau, fresh: str | None = None) -> tuple[Self, Tiles | None]:
         """The cohorts that need no index, and the tiles of the smooth ones that do, if any."""
         keys, patterns = self.cohort_keys, self.patterns(tau)
-        smooth = patterns and Lookup(patterns.table.dropna(subset="axes").select(keys), keys)
+        smooth = smooth_cohorts(patterns)
         if not smooth:
             return self, None
         others = copy.copy(self)
         others.members = smooth.join(self.members, "anti")
         others.crowded = Lookup(smooth.join(self.crowded.table, "anti"), keys, stored=True) or None
         layout = Lookup(smooth.join(self._wide_layout().table, "semi"), keys, stored=True)
-        return others, index_tiles(with_points(self.members, patterns), layout, tau)
+        return others, index_tiles(with_points(self.members, patterns), layout, tau, fresh)
 
     def screening_tiles(self) -> list[Tiles]:
         """Tiles that hold every pair once, few and large enough to suit matrix products."""
@@ -176,32 +176,37 @@ class Cohorts:
 
         return self.map_tiles(arity, kernel, schema, pruning)
 
-    def scan_flat(self, tau: Tau, reducer: Reducer, schema: str) -> DataFrame:
+    def scan_flat(
+        self, tau: Tau, reducer: Reducer, schema: str, fresh: str | None = None
+    ) -> DataFrame:
         """Like `scan`, for the triples whose variance is at most ``tau``.
 
         Crowded cohorts are searched through their light pairs; see `evenkeel.kernels.screening`.
         Where those are rare they are stored and tried with every third vector. Where they abound,
         each looks its third vector up; see `evenkeel.kernels.grid_index`.
+
+        ``fresh`` may name a boolean column that is never null. Only triples with a fresh member
+        are then searched for, which brings an earlier result up to date.
         """
 
         def visit_all(tile: Tile) -> Iterator[Rows]:
             limit = tile.bound(tau)
             for triples in tile.combinations():
-                if matches := triples[triples.score() <= limit]:
+                if matches := triples[triples.score() <= limit].holding(fresh):
                     yield reducer(matches)
 
         def look_up(tile: Tile) -> Iterator[Rows]:
-            return map(reducer, indexed_triples(tile, tile.bound(tau)))
+            return map(reducer, indexed_triples(tile, tile.bound(tau), fresh))
 
         result = self.small_tiles(3).map(visit_all, schema)
-        others, smooth = self.split_smooth(tau)
+        others, smooth = self.split_smooth(tau, fresh)
         if smooth:
             result = smooth.map(look_up, schema).unionByName(result)
         if not others.crowded:
             return result
         members, packs = others.light_pairs(tau)
         tiles = tiling.grid_tiles(packs, members, self.cohort_keys, "pack", self.block_size)
-        return close_light_pairs(tiles, tau, reducer, schema).unionByName(result)
+        return close_light_pairs(tiles, tau, reducer, schema, fresh).unionByName(result)
 
     def light_pairs(self, tau: Tau) -> tuple[DataFrame, DataFrame]:
         """The crowded cohorts' members, with trends where those help, and their light pairs."""
@@ -246,10 +251,12 @@ def pack_pairs(tiles: Tiles, find: Callable[[Tile], Iterable[Combinations]]) ->
     return tiles.map(lambda tile: map(screening.pack, find(tile)), schema)
 
 
-def close_light_pairs(tiles: Tiles, tau: Tau, reducer: Reducer, schema: str) -> DataFrame:
+def close_light_pairs(
+    tiles: Tiles, tau: Tau, reducer: Reducer, schema: str, fresh: str | None = None
+) -> DataFrame:
     """Reduce the flat triples in grid tiles that set packed light pairs against third vectors."""
     return tiles.map(
-        lambda tile: map(reducer, screening.closed_triples(tile, tile.bound(tau))), schema
+        lambda tile: map(reducer, screening.closed_triples(tile, tile.bound(tau), fresh)), schema
     )
 
 

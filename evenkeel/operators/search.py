@@ -57,6 +57,30 @@ def flat_triples(cohorts: Cohorts, tau: Tau, labels: Sequence[str] = ("id",)) ->
     return cohorts.scan_flat(tau, *listing(cohorts.members, 3, labels)).drop("vec_length")
 
 
+def added_triples(
+    known: DataFrame,
+    added: DataFrame,
+    tau: Tau,
+    keys: Sequence[str] = (),
+    labels: Sequence[str] = ("id",),
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """The `flat_triples` that a table of ``known`` vectors gains when others are ``added`` to it.
+
+    Both tables have the same columns, as `Cohorts` describes them. Cohorts that gain no vector are
+    not searched. In a large smooth one, the work grows with the added vectors times all vectors.
+    """
+    cohort = [*keys, "vec_length"]
+    new, old = (
+        side.withColumns({"_added": F.lit(is_added), "vec_length": F.size("vec")})
+        for side, is_added in ((added, True), (known, False))
+    )
+    grown = Lookup(new.select(cohort).distinct(), cohort)
+    cohorts = Cohorts(new.unionByName(grown.join(old, "semi")), keys, block_size)
+    matches = cohorts.scan_flat(tau, *listing(cohorts.members, 3, labels), fresh="_added")
+    return matches.drop("vec_length")
+
+
 def triple_search(cohorts: Cohorts, threshold: Threshold) -> DataFrame:
     """The triples whose ``var`` passes a threshold of any mode."""
     if threshold.mode != "above":

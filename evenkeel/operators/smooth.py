@@ -7,7 +7,7 @@ tiles grows about with the square of the number of blocks, not with its cube.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.kernels.arrays import as_matrix
@@ -18,37 +18,62 @@ from evenkeel.operators.joins import Lookup
 from evenkeel.operators.tiling import Tiles
 
 
-def index_tiles(members: DataFrame, layout: Lookup, tau: float | str) -> Tiles:
-    """The tiles that can hold a flat triple of members with a ``point``, for a layout's groups."""
+def index_tiles(
+    members: DataFrame, layout: Lookup, tau: float | str, fresh: str | None = None
+) -> Tiles:
+    """The tiles that can hold a flat triple of members with a ``point``, for a layout's groups.
+
+    Given a column ``fresh``, the triple must have a fresh member. For a few of those, the number
+    of tiles grows only in proportion to that of the blocks.
+    """
     dealt = tiling.deal_by_tree(
         members,
         layout,
         lambda tile, _: as_matrix(tile.rows["point"]),
         lambda tile: reach_of(tile.bound(tau)),
     )
-    return tiling.chosen_tiles(dealt, _offsetting_blocks(dealt, layout.key, tau), layout.key)
+    return tiling.chosen_tiles(dealt, _offsetting_blocks(dealt, layout.key, tau, fresh), layout.key)
 
 
-def _offsetting_blocks(dealt: DataFrame, keys: Sequence[str], tau: float | str) -> DataFrame:
+def _offsetting_blocks(
+    dealt: DataFrame, keys: Sequence[str], tau: float | str, fresh: str | None
+) -> DataFrame:
     """The three ``blocks`` whose bounding boxes add up to one within reach of the origin."""
-    coordinates = [F.zeroifnull(F.get("point", axis)) for axis in range(MAX_AXES)]
-    lows, highs = (F.array(*map(extreme, coordinates)) for extreme in (F.min, F.max))
+    boxes = {"whole": _box(F.lit(True))} | ({"fresh": _box(F.col(fresh))} if fresh else {})
+    described = F.struct("block", *(box.alias(name) for name, box in boxes.items()))
     choices = (
         dealt.groupBy(*keys, "block")
-        .agg(lows.alias("lows"), highs.alias("highs"))
+        .agg(described.alias("_block"))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("block", "lows", "highs"))).alias("_boxes"))
+        .agg(F.sort_array(F.collect_list("_block")).alias("_blocks"))
     )
-    lowest, boxes = F.lit(0), []
+    lowest, blocks = F.lit(0), []
     for name in ("_a", "_b", "_c"):
-        choices = choices.withColumn(name, F.explode(F.sequence(lowest, F.size("_boxes") - 1)))
+        choices = choices.withColumn(name, F.explode(F.sequence(lowest, F.size("_blocks") - 1)))
         lowest = F.col(name)
-        boxes.append(F.get("_boxes", lowest))
+        blocks.append(F.get("_blocks", lowest))
+    bound = F.col(tau) if isinstance(tau, str) else F.lit(tau)
+    reach = F.sqrt(F.greatest(bound, F.lit(0))) * STRETCH + MARGIN
+    a, b, c = blocks
+    offsetting = choices.where(_gap(a.whole, b.whole, c.whole) <= reach)
+    if fresh:
+        turns = (a, b, c), (b, a, c), (c, a, b)
+        gaps = (F.when(x.fresh.isNotNull(), _gap(x.fresh, y.whole, z.whole)) for x, y, z in turns)
+        offsetting = offsetting.where(F.least(*gaps) <= reach)
+    return offsetting.select(*keys, F.array(a.block, b.block, c.block).alias("blocks"))
+
+
+def _box(counts: Column) -> Column:
+    """An aggregate: the ``lows`` and ``highs`` of the points that count, or null if none does."""
+    coordinates = [F.when(counts, F.zeroifnull(F.get("point", axis))) for axis in range(MAX_AXES)]
+    lows, highs = (F.array(*map(extreme, coordinates)) for extreme in (F.min, F.max))
+    return F.when(F.bool_or(counts), F.struct(lows.alias("lows"), highs.alias("highs")))
+
+
+def _gap(*boxes: Column) -> Column:
+    """How far the sum of some boxes stays from the origin."""
     gaps = [
         F.greatest(sum(b.lows[axis] for b in boxes), -sum(b.highs[axis] for b in boxes), F.lit(0))
         for axis in range(MAX_AXES)
     ]
-    bound = F.col(tau) if isinstance(tau, str) else F.lit(tau)
-    reach = F.sqrt(F.greatest(bound, F.lit(0))) * STRETCH + MARGIN
-    offsetting = choices.where(F.sqrt(sum(gap**2 for gap in gaps)) <= reach)
-    return offsetting.select(*keys, F.array(*(box.block for box in boxes)).alias("blocks"))
+    return F.sqrt(sum(gap**2 for gap in gaps))

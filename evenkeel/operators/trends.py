@@ -37,6 +37,13 @@ def cohort_patterns(members: DataFrame, sizes: Lookup, tau: float | str) -> Data
     return samples.map(learn, "patterns binary, axes binary")
 
 
+def smooth_cohorts(patterns: Lookup | None) -> Lookup | None:
+    """The keys of the cohorts whose patterns include axes, or None if there are none."""
+    if not patterns:
+        return None
+    return Lookup(patterns.table.dropna(subset="axes").select(patterns.key), patterns.key) or None
+
+
 def with_trends(members: DataFrame, patterns: Lookup) -> DataFrame:
     """Add each member's ``trend`` along its cohort's patterns, and the ``rest`` of its vector."""
 

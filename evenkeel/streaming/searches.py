@@ -15,9 +15,15 @@ from evenkeel.operators.cohorts import Cohorts, close_light_pairs, pack_pairs, p
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.reports import threshold_sweep
 from evenkeel.operators.requests import answer_requests, named_rows
-from evenkeel.operators.search import TRIPLE_IDS, TRIPLE_SCHEMA, flat_triples, listing
+from evenkeel.operators.search import (
+    TRIPLE_IDS,
+    TRIPLE_SCHEMA,
+    added_triples,
+    flat_triples,
+    listing,
+)
 from evenkeel.operators.tiling import BLOCK_SIZE, grid_tiles
-from evenkeel.operators.trends import with_trends
+from evenkeel.operators.trends import smooth_cohorts, with_trends
 from evenkeel.session import run_together
 from evenkeel.sources.folders import Folder, materialize
 from evenkeel.sources.journal import Batch, Table
@@ -35,7 +41,7 @@ def file_counts(thresholds: Sequence[Threshold]) -> Table:
 
 FILE_COUNTS = file_counts(FLAT)
 
-PATTERNS = Table("patterns", "vec_length int, patterns binary")
+PATTERNS = Table("patterns", "vec_length int, patterns binary, axes binary")
 LINES = Table(
     "lines", "vec_length int, line bigint, id string, vec array<int>, trend array<bigint>"
 )
@@ -84,7 +90,11 @@ def search_growing_file(
 
     The light pairs found so far are kept, so no two earlier lines are compared again. A new match
     closes either a new light pair with any line, or an earlier light pair with a new line.
+
+    Smooth loads have too many light pairs to keep. Once the lines of a length prove smooth, no more
+    pairs are stored or read for it, and its new lines find their partners by `added_triples`.
     """
+    labels = "line", "id"
 
     def light_pairs(tile: Tile) -> Iterator[Combinations]:
         for pairs in screening.light_pairs(tile, tau):
@@ -94,36 +104,48 @@ def search_growing_file(
 
     def process(rows: DataFrame, batch: Batch) -> None:
         old_lines = batch.journal.read(LINES)
-        old_pairs = batch.journal.read(LIGHT_PAIRS)
         vectors = parsing.valid_vectors(parsing.parse_lines(rows))
         vectors = materialize(vectors.withColumn("vec_length", F.size("vec")))
-        new_lines = batch.append(LINES, _trending(vectors, old_lines, batch, tau, block_size))
+        patterns = _lasting_patterns(vectors, old_lines, batch, tau, block_size)
+        plain = vectors.withColumn("trend", F.lit(None).cast("array<bigint>"))
+        new_lines = batch.append(LINES, with_trends(vectors, patterns) if patterns else plain)
+        tables = old_lines, new_lines, batch.journal.read(LIGHT_PAIRS)
+        if smooth := smooth_cohorts(patterns):
+            known, added = (smooth.join(table, "semi").drop("trend") for table in tables[:2])
+            looked_up = added_triples(known, added, tau, labels=labels, block_size=block_size)
+            closed = by_light_pairs(*(smooth.join(table, "anti") for table in tables), batch)
+            batch.append(LINE_MATCHES, closed.unionByName(looked_up))
+        else:
+            batch.append(LINE_MATCHES, by_light_pairs(*tables, batch))
+
+    def by_light_pairs(
+        old_lines: DataFrame, new_lines: DataFrame, old_pairs: DataFrame, batch: Batch
+    ) -> DataFrame:
         all_lines = _flagged("is_new", new_lines, old_lines)
-
         tiles = grid_tiles(all_lines.where("is_new"), all_lines, ["vec_length"], None, block_size)
         new_pairs = batch.append(LIGHT_PAIRS, pack_pairs(tiles, light_pairs))
 
         pairs = _flagged("new_pairs", new_pairs, old_pairs)
         thirds = _flagged("new_pairs", all_lines.drop("is_new"), new_lines)
         tiles = grid_tiles(pairs, thirds, ["vec_length", "new_pairs"], "pack", block_size)
-        matches = close_light_pairs(tiles, tau, *listing(new_lines, 3, ("line", "id")))
-        batch.append(LINE_MATCHES, matches)
+        matches = close_light_pairs(tiles, tau, *listing(new_lines, 3, labels))
+        return matches.select(LINE_MATCHES.columns)
 
     return StreamJob(lines, process)
 
 
-def _trending(
+def _lasting_patterns(
     new: DataFrame, old: DataFrame, batch: Batch, tau: float, block_size: int
-) -> DataFrame:
-    """New lines with their trends. A length keeps the first patterns that its lines ever show."""
+) -> Lookup | None:
+    """The patterns of all lengths, if any. A length keeps the first that its lines ever show."""
     known = batch.journal.read(PATTERNS)
     lengths = Lookup(known.select("vec_length"), ["vec_length"], stored=True)
     unexplained = lengths.join(new.unionByName(old.drop("trend")), "anti")
     if learned := Cohorts(unexplained, block_size=block_size).patterns(tau):
         known = known.unionByName(batch.append(PATTERNS, learned.table))
     elif not lengths:
-        return new.withColumn("trend", F.lit(None).cast("array<bigint>"))
-    return with_trends(new, Lookup(known, ["vec_length"], stored=True))
+        return None
+    return Lookup(known, ["vec_length"], stored=True)
 
 
 def _flagged(flag: str, with_flag: DataFrame, without: DataFrame) -> DataFrame:
