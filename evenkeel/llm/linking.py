@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.kernels.forests import unite
 from evenkeel.llm.words import spread
+from evenkeel.operators.components import connected_components
 from evenkeel.operators.joins import salted_join
 from evenkeel.sources.folders import materialize
 
@@ -20,16 +21,27 @@ from evenkeel.sources.folders import materialize
 Verifier = Callable[[pa.Array, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 _ANCHORS = 32
+# Pairing up this many loose blocks copies no member more than a few times.
+_FEW_BLOCKS = 2
 
 
-def spanning_links(members: DataFrame, verify: Verifier, block_weight: int) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    verify: Verifier,
+    block_weight: int,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Pairs of ids (``a``, ``b``) that connect all that the verified links of each group connect.
 
     ``members`` has the long columns ``group``, ``id`` and ``weight``, and a ``payload`` for
     ``verify``. It is read more than once. A group is dealt into blocks of about ``block_weight``,
     and a few anchors join every block. The members that link to the anchors' largest family are
     connected already, so blocks then meet in pairs only for the sake of the other members. A huge
-    group of near copies thus takes linear work, and no link is lost in any group.
+    group of near copies thus takes linear work, and no link is lost in any group. Members with a
+    true value in the optional column ``hub`` are always anchors.
+
+    A group whose other members fill many blocks is a *crowd*, and pairing those takes quadratic
+    work. If ``link_crowds`` is given, it gets the members of all crowds and returns their links.
     """
     sizes = members.groupBy("group").agg(
         F.count("*").alias("members"), F.ceil(F.sum("weight") / block_weight).alias("blocks")
@@ -37,26 +49,48 @@ def spanning_links(members: DataFrame, verify: Verifier, block_weight: int) -> D
     sized = salted_join(members, sizes.where("members > 1"), ["group"])
     anchors = F.least(F.lit(_ANCHORS), F.col("members") / F.col("blocks") / 2)
     is_anchor = F.pmod(F.xxhash64("id", "group"), F.col("members")) < anchors
+    if "hub" in members.columns:
+        is_anchor |= F.col("hub")
     blocks = F.when(is_anchor, F.expr("sequence(0, blocks - 1)"))
     blocks = blocks.otherwise(F.array(F.pmod(F.xxhash64("id"), F.col("blocks"))))
     dealt = sized.select("*", is_anchor.alias("anchor"), F.explode(blocks).alias("tile"))
     within = materialize(_link_tiles(dealt.withColumn("split", F.col("blocks") > 1), verify))
     split = within.where("split").groupBy("group", "id").agg(F.max("core").alias("core"))
-    found = within
-    if not within.where("split").isEmpty():
-        crowded = materialize(members.join(split, ["group", "id"]))
-        found = within.unionByName(_link_tiles(_block_pairs(crowded, block_weight), verify))
-    return found.where("id != root").selectExpr("id AS a", "root AS b")
+    links = _as_links(within)
+    if within.where("split").isEmpty():
+        return links
+    crowded = materialize(members.join(split, ["group", "id"]))
+    layout = _layout(crowded, block_weight)
+    is_crowd = F.col("loose") > _FEW_BLOCKS
+    if link_crowds and not layout.where(is_crowd).isEmpty():
+        crowds = salted_join(crowded, layout.where(is_crowd), ["group"])
+        links = links.unionByName(link_crowds(materialize(crowds.select(members.columns))))
+        layout = layout.where(~is_crowd)
+    return links.unionByName(_as_links(_link_tiles(_block_pairs(crowded, layout), verify)))
 
 
-def _block_pairs(members: DataFrame, block_weight: int) -> DataFrame:
-    """Deal members into tiles of two blocks, at least one of which lies outside the ``core``."""
+def families_of(links: DataFrame) -> DataFrame:
+    """Each ``id`` that has a link, with the least id that the links lead it to as its ``group``."""
+    roots = connected_components(links)
+    return roots.selectExpr("explode(array(node, root)) AS id", "root AS group").distinct()
+
+
+def _as_links(rooted: DataFrame) -> DataFrame:
+    return rooted.where("id != root").selectExpr("id AS a", "root AS b")
+
+
+def _layout(members: DataFrame, block_weight: int) -> DataFrame:
+    """The number of blocks of each group within its ``core`` (``firm``) and outside (``loose``)."""
 
     def blocks(core: bool) -> Column:
         weight = F.when(F.col("core") == core, F.col("weight")).otherwise(0)
         return F.ceil(F.sum(weight) / block_weight)
 
-    layout = members.groupBy("group").agg(blocks(False).alias("loose"), blocks(True).alias("firm"))
+    return members.groupBy("group").agg(blocks(False).alias("loose"), blocks(True).alias("firm"))
+
+
+def _block_pairs(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """Deal members into tiles of two blocks, at least one of which lies outside the ``core``."""
     placed = salted_join(members, layout.where("loose > 0"), ["group"]).withColumn(
         "own", F.expr("if(core, loose + pmod(xxhash64(id), firm), pmod(xxhash64(id), loose))")
     )

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.batches import binary_array, text_function
-from evenkeel.llm.linking import pairs_within, spanning_links
+from evenkeel.llm.linking import families_of, pairs_within, spanning_links
+from evenkeel.llm.prefix_filter import prefix_families
 from evenkeel.llm.words import GOLDEN, Words, mix, spread
 from evenkeel.operators.components import connected_components
 from evenkeel.operators.joins import Lookup, salted_join
@@ -62,6 +63,16 @@ class MinHash:
             shingles = shingles * GOLDEN + word
         return mix(shingles), offsets
 
+    def shingle_set(self, text: Column | str) -> Column:
+        """The distinct hashes of a text's shingles. A text without words has a single zero."""
+
+        def compute(texts: pa.Array) -> dict[str, list]:
+            shingles, offsets = self.shingles(texts)
+            parts = np.split(shingles.view(np.int64), offsets[1:-1])
+            return {"shingles": [pd.unique(part) if len(part) else [0] for part in parts]}
+
+        return text_function(compute, "shingles array<long>")(text)["shingles"]
+
     def sign(self, texts: pa.Array) -> np.ndarray:
         """A row per text with 16 bits of its least shingle under each permutation.
 
@@ -118,9 +129,12 @@ def minhash_classes(
     A class is all that chains of texts connect whose sets of shingles have a Jaccard similarity of
     ``threshold`` or more. Equal texts are reduced to one first. Texts that share a band and have
     like enough signatures form families of candidates, and only those texts are shuffled, to be
-    compared exactly within their family. Texts without words, null included, form one class.
-    Repeated rows each get a row, and ``class_id`` is null only if all ids of the class are.
-    Texts of any length are read whole, other columns are ignored, and an empty table stays empty.
+    compared exactly within their family. A large family of texts that are only somewhat alike,
+    such as the pages of one template, is first split by `prefix_families`, which loses no link.
+
+    Texts without words, null included, form one class. Repeated rows each get a row, and
+    ``class_id`` is null only if all ids of the class are. Texts of any length are read whole, other
+    columns are ignored, and an empty table stays empty.
     """
     text_id = F.xxhash64(F.ifnull("text", F.lit(""))).alias("id")
     signed = docs.select("doc_id", text_id, minhash.signature("text").alias("signature"))
@@ -131,8 +145,12 @@ def minhash_classes(
     weight = F.greatest(F.octet_length("payload"), F.lit(_MIN_TEXT_WEIGHT))
     candidates = materialize(candidates.dropDuplicates(["id"]).withColumn("weight", weight))
     verify = partial(_similar_texts, minhash, threshold)
-    roots = connected_components(spanning_links(candidates, verify, text_bytes_per_block))
 
+    def link_crowds(crowds: DataFrame) -> DataFrame:
+        return spanning_links(_narrowed(crowds, threshold, minhash), verify, text_bytes_per_block)
+
+    links = spanning_links(candidates, verify, text_bytes_per_block, link_crowds)
+    roots = connected_components(links)
     rooted = texts.join(roots.withColumnRenamed("node", "id"), "id", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "id")))
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
@@ -160,10 +178,28 @@ def _candidate_families(
     colliding = salted_join(banded, shared, ["group"]).groupBy("id")
     colliding = colliding.agg(F.collect_list("group").alias("groups")).join(distinct, "id")
     members = materialize(colliding).selectExpr("explode(groups) AS group", "id", "payload")
-    roots = connected_components(
-        spanning_links(members.withColumn("weight", F.lit(1)), screen, block_size)
-    )
-    return roots.selectExpr("explode(array(node, root)) AS id", "root AS group").distinct()
+    members = members.withColumn("weight", F.lit(1))
+    return families_of(spanning_links(members, screen, block_size, _unscreened))
+
+
+def _unscreened(members: DataFrame) -> DataFrame:
+    """Links that make all members of a band candidates, where screening them would cost more."""
+    firsts = members.groupBy("group").agg(F.min("id").alias("b"))
+    return salted_join(members.selectExpr("group", "id AS a"), firsts, ["group"]).drop("group")
+
+
+def _narrowed(crowds: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
+    """The texts that prefix filtering leaves, in their new groups.
+
+    The shortest text of a group is its ``hub``: a bare template is like all of its pages, even if
+    no two of those are alike.
+    """
+    sets = crowds.select("id", minhash.shingle_set("payload").alias("elements"))
+    families = Lookup(prefix_families(sets, threshold), ["id"])
+    lengths = families.join(crowds.select("id", F.octet_length("payload").alias("length")))
+    hubs = lengths.groupBy("group").agg(F.min(F.struct("length", "id"))["id"].alias("id"))
+    hubs = Lookup(hubs.select("id", F.lit(True).alias("hub")), ["id"])
+    return materialize(hubs.join(families.join(crowds.drop("group")), "left").fillna(False, "hub"))
 
 
 def _similar_texts(
