@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -124,12 +123,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     with default_settings(rows.sparkSession, _FREE_SHUFFLES):
         rows = rows.select("*")
     return rows.checkpoint()
-
-
-def release_unused(spark: SparkSession) -> None:
-    """Let Spark clean up now what no DataFrame needs any more, ahead of a step that needs room.
-
-    Its cleaner only acts on a garbage collection, which may otherwise be half an hour away.
-    """
-    gc.collect()
-    spark._jvm.System.gc()
