@@ -6,6 +6,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -59,6 +60,15 @@ def text_function(
     return F.arrow_udf(over_slices, struct).asNondeterministic()
 
 
+def borrow(shared: Broadcast) -> Any:
+    """Read a broadcast from the executor's copy, without the worker keeping it for good.
+
+    An encrypted broadcast has no such file, and stays in memory.
+    """
+    path = getattr(shared, "_path", None)
+    return shared.load_from_path(path) if path else shared.value
+
+
 def whole_row() -> Column:
     """All columns in one struct named ``row``, where they cannot clash with working columns."""
     return F.struct("*").alias("row")

@@ -6,7 +6,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from evenkeel.llm.batches import (
     annotate,
     binary_array,
+    borrow,
     doc_key,
     text_function,
     text_slices,
@@ -63,6 +64,7 @@ class _Smoothing:
     weights: tuple[float, ...]
     tokens: int
     vocabulary: int
+    leaves_out: bool = False
 
     def score(self, texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray]) -> dict:
         """Score texts, given a way to probe the filter for distinct keys."""
@@ -71,13 +73,25 @@ class _Smoothing:
         places, distinct = pd.factorize(keys[complete])
         levels = np.zeros(keys.shape, np.int16)
         levels[complete] = levels_of(distinct)[places]
-        counts = self.bloom.estimate(levels[0])
-        mass = self.tokens + _UNIGRAM_SMOOTHING * (self.vocabulary + 1)
+
+        def counts_of(order: int) -> np.ndarray:
+            counts = self.bloom.estimate(levels[order])
+            if not self.leaves_out:
+                return counts
+            own = _own_counts(keys[order], complete[order], offsets)
+            return np.where(levels[order] > self.bloom.quantise(own), counts - own, 0)
+
+        counts, total, kinds = counts_of(0), self.tokens, self.vocabulary
+        if self.leaves_out:
+            sizes = np.diff(offsets)
+            lost = segment_sums((counts == 0) / _own_counts(keys[0], complete[0], offsets), offsets)
+            total, kinds = np.repeat(np.maximum([total - sizes, kinds - lost], 0), sizes, 1)
+        mass = total + _UNIGRAM_SMOOTHING * (kinds + 1)
         chances = np.minimum((counts + _UNIGRAM_SMOOTHING) / mass, 1)
         for order, weight in enumerate(self.weights, 1):
             contexts = np.roll(counts, 1) * complete[order]
             # An n-gram is no more frequent than its parts, which removes most false positives.
-            counts = np.minimum(np.minimum(counts, contexts), self.bloom.estimate(levels[order]))
+            counts = np.minimum(np.minimum(counts, contexts), counts_of(order))
             mixed = (1 - weight) * chances + weight * counts / np.maximum(contexts, 1)
             chances = np.where(contexts > 0, mixed, chances)
         scores = segment_sums(np.log10(chances), offsets)
@@ -93,6 +107,14 @@ class NgramModel:
     size_in_bytes: int
     smoothing: _Smoothing
 
+    def leaving_one_out(self) -> NgramModel:
+        """The model for its own training texts: each is scored as if it alone had been held out.
+
+        Such scores can rank the corpus itself. A text's own n-grams are taken off the counts, and
+        one whose level they explain counts as unseen. Other copies of the text still count.
+        """
+        return replace(self, smoothing=replace(self.smoothing, leaves_out=True))
+
 
 def train_ngram_model(
     docs: DataFrame,
@@ -221,7 +243,7 @@ class _BroadcastFilter:
         levels = np.zeros(len(keys), np.int16)
         for section, start, stop in zip(self.sections, bounds, bounds[1:]):
             if len(own := order[start:stop]):
-                bits, sizes = _borrow(section)
+                bits, sizes = borrow(section)
                 words = np.frombuffer(bits, "<u8")
                 offsets = offsets_of(sizes) // words.itemsize
                 levels[own] = self.bloom.probe(words, offsets, keys[own], places[own])
@@ -256,15 +278,6 @@ def _fetch(shards: DataFrame) -> Iterator[tuple[int, bytes]]:
                 yield shard, stream.read()
 
 
-def _borrow(section: Broadcast) -> tuple[bytes, list[int]]:
-    """Read a broadcast from the executor's copy, without the worker keeping it for good.
-
-    An encrypted broadcast has no such file, and stays in memory.
-    """
-    path = getattr(section, "_path", None)
-    return section.load_from_path(path) if path else section.value
-
-
 def _ngrams(
     tokens: np.ndarray, offsets: np.ndarray, order: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -280,6 +293,13 @@ def _ngrams(
         yield keys, places >= length - 2
 
 
+def _own_counts(keys: np.ndarray, complete: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How often the n-gram at each token occurs within that token's text."""
+    owners, _ = spread(np.diff(offsets))
+    kinds = pd.factorize(owners << 32 | pd.factorize(keys)[0])[0]
+    return np.bincount(kinds, complete)[kinds]
+
+
 def _partial_counts(keys: np.ndarray, shard_count: int) -> pa.RecordBatch:
     """Count keys, and pack the counts into one row per shard."""
     keys, counts = np.unique(keys, return_counts=True)

@@ -87,6 +87,17 @@ def test_bigrams_and_trigrams_seen_once_count(spark, max_broadcast_bytes):
     assert found.score == pytest.approx(math.log10(bigram * trigram**3))
 
 
+def test_leaving_one_out_equals_training_without_that_text(spark):
+    texts = ["a b c a b c rare", "a b d", "a b d", None, "c a b b b"]
+    bloom = LogFrequencyBloom(1.02, hashes=10, bits=200)
+    whole = train_ngram_model(table(spark, texts), bloom=bloom)
+    found = by_id(score_texts(table(spark, texts).coalesce(1), whole.leaving_one_out()))
+    for n in (0, 2, 3):
+        others = train_ngram_model(table(spark, texts[:n] + texts[n + 1 :]), bloom=bloom)
+        expected = score_texts(table(spark, [texts[n]]), others).first()
+        assert found[n].score == pytest.approx(expected.score)
+
+
 def test_fluent_text_beats_shuffled_text_which_beats_foreign_text(spark, model):
     found = by_id(score_texts(table(spark, TEXTS), model))
     assert 2 * found[0].perplexity < found[1].perplexity < found[2].perplexity / 2
