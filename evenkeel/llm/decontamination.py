@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.llm.batches import text_function, unpack_row, whole_row
+from evenkeel.llm.batches import borrow, text_function, unpack_row, whole_row
 from evenkeel.llm.fm_index import FmIndex
 from evenkeel.llm.spans import without_spans
 from evenkeel.llm.words import NON_ALPHANUMERICS, Words, offsets_of, spread
@@ -22,6 +23,8 @@ from evenkeel.sources.folders import materialize
 SHARD_BYTES = 2 << 20
 # The benchmark is broadcast in blocks of this much text, plus at most one item.
 BLOCK_BYTES = 16 << 20
+# So many blocks lie on an executor's disk during a pass, and a worker has one in memory at a time.
+BLOCKS_PER_PASS = 64
 
 _BOUNDARY, _FIRST_WORD = 1, 2
 _HITS = (
@@ -56,6 +59,7 @@ def find_contamination(
     window: int = 10,
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
 ) -> DataFrame:
     """Mark every run of ``window`` words that also stands in an item (``item_id``, ``text``).
 
@@ -70,19 +74,24 @@ def find_contamination(
     A null text has no words and stays null. Repeated rows stay repeated, an empty table stays
     empty, and columns of the results' names are replaced. Documents are not shuffled: each task
     indexes its texts in shards of ``shard_bytes``, and a longer text whole, as a shard of its own.
-    A benchmark of several blocks takes one pass for each.
+    One index serves ``blocks_per_pass`` blocks of the benchmark, by default 1 GB of its text. Only
+    a larger benchmark takes further passes, between which the documents are stored.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
+    if blocks_per_pass < 1:
+        raise ValueError(f"a pass needs at least one block, not {blocks_per_pass}")
     schema = _HITS.format(id_type=benchmark.schema["item_id"].dataType.simpleString())
     frame = docs.select(whole_row(), F.lit(None).cast(f"struct<{schema}>").alias("hits"))
-    phrases = None
-    for block in _blocks(benchmark, block_bytes):
-        if phrases:
+    phrases = (tuple(_Phrases.of(block, window)) for block in _blocks(benchmark, block_bytes))
+    unsent, searched = map(docs.sparkSession.sparkContext.broadcast, phrases), []
+    while blocks := list(islice(unsent, blocks_per_pass)):
+        if searched:
             frame = materialize(frame)
-            phrases.unpersist()
-        phrases = docs.sparkSession.sparkContext.broadcast(tuple(_Phrases.of(block, window)))
-        frame = frame.select("row", _search(phrases, schema, shard_bytes).alias("hits"))
+        for block in searched:
+            block.destroy()
+        frame = frame.select("row", _search(blocks, schema, shard_bytes).alias("hits"))
+        searched = blocks
     hit = F.aggregate("ranges", F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
     results = {
         "n_hit": hit.cast("long"),
@@ -105,23 +114,23 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.col("block") == number).toArrow()
 
 
-def _search(shared: Broadcast, schema: str, shard_bytes: int) -> Column:
-    """The ``hits`` of earlier blocks, merged with those of one more block."""
+def _search(blocks: list[Broadcast], schema: str, shard_bytes: int) -> Column:
+    """The ``hits`` of earlier passes, merged with those of some more blocks."""
 
     def search_shard(texts: pa.Array, earlier: pa.StructArray) -> dict:
-        phrases = _Phrases(*shared.value)
         words = Words.split(texts, NON_ALPHANUMERICS)
-        firsts, lengths, owners, items = _occurrences(words, phrases)
+        index, vocabulary = _index(words)
         _, old_ranges, _, old_ids = earlier.flatten()
-        old_firsts, old_lasts = (field.to_numpy() for field in old_ranges.flatten().flatten())
-        old_bases = words.offsets[old_ranges.value_parent_indices().to_numpy()]
-        firsts, lasts = _merge(
-            words,
-            np.concatenate([firsts, old_bases + old_firsts]),
-            np.concatenate([firsts + lengths - 1, old_bases + old_lasts]),
-        )
-        owners = np.concatenate([owners, old_ids.value_parent_indices().to_numpy()])
-        ids = pa.concat_arrays([phrases.item_ids.take(items), old_ids.flatten()])
+        bases = words.offsets[old_ranges.value_parent_indices().to_numpy()]
+        firsts, lasts = (bases + field.to_numpy() for field in old_ranges.flatten().flatten())
+        owners, ids = old_ids.value_parent_indices().to_numpy(), old_ids.flatten()
+        for block in blocks:
+            phrases = _Phrases(*(borrow(block) if len(blocks) > 1 else block.value))
+            starts, lengths, matching, items = _occurrences(words, index, vocabulary, phrases)
+            ends = starts + lengths - 1
+            firsts, lasts = _merge(words, np.append(firsts, starts), np.append(lasts, ends))
+            owners = np.append(owners, matching)
+            ids = pa.concat_arrays([ids, phrases.item_ids.take(items)])
         by_text = offsets_of(np.bincount(owners, minlength=len(texts)))
         item_ids = pa.ListArray.from_arrays(by_text, ids.take(np.argsort(owners)))
         return {"n_words": words.counts, "item_ids": item_ids, **_describe(words, firsts, lasts)}
@@ -129,11 +138,17 @@ def _search(shared: Broadcast, schema: str, shard_bytes: int) -> Column:
     return text_function(search_shard, schema, shard_bytes)("row.text", "hits")
 
 
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, ...]:
-    """The first word and the length of each match, and which texts match which items."""
+def _index(words: Words) -> tuple[FmIndex, pa.Array]:
+    """The index of a shard's texts with a boundary after each, and its distinct words."""
     ids, vocabulary = words.encode()
     symbols = np.insert(ids + _FIRST_WORD, words.offsets[1:], _BOUNDARY)
-    index = FmIndex(symbols, len(vocabulary) + _FIRST_WORD)
+    return FmIndex(symbols, len(vocabulary) + _FIRST_WORD), vocabulary
+
+
+def _occurrences(
+    words: Words, index: FmIndex, vocabulary: pa.Array, phrases: _Phrases
+) -> tuple[np.ndarray, ...]:
+    """The first word and the length of each match, and which texts match which items."""
     known = pc.add(pc.index_in(phrases.vocabulary, vocabulary), _FIRST_WORD).fill_null(-1)
     rows, counts = index.search(known.to_numpy()[phrases.words], phrases.starts, phrases.ends)
 

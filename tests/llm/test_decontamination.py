@@ -30,7 +30,10 @@ def benchmark(spark, items):
     return local_table(spark, items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 900, "block_bytes": 400}])
+SMALL = {"shard_bytes": 900, "block_bytes": 400}
+
+
+@pytest.mark.parametrize("sizes", [{}, SMALL, SMALL | {"blocks_per_pass": 2}])
 def test_all_occurrences_are_found(spark, sizes):
     rng = random.Random(0)
     items = [(n, prose(rng, 25, "cc")) for n in range(5)]
@@ -62,6 +65,15 @@ def test_all_occurrences_are_found(spark, sizes):
     assert 20 < sum(row.contaminated for row in found.values()) < len(texts) - 5
 
 
+def test_a_benchmark_of_several_blocks_stores_no_document(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    items = benchmark(spark, [(n, f"word{n}") for n in range(3)])
+    found = find_contamination(docs, items, block_bytes=1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Range" in plan and plan.count("ArrowEvalPython") == 1
+    assert {n: row.item_ids for n, row in by_id(found).items()} == {0: [0], 1: [1], 2: [2]}
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     docs = documents(spark, [(None, "a b c", 1, "old")] * 2, "hits int, spans string")
     items = local_table(spark, [("q", "b")], "item_id string, text string")
