@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.session import default_settings
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# What `materialize` has stored on this thread for the innermost `materialize_last` under way.
+_STEPS: ContextVar[list[DataFrame] | None] = ContextVar("steps", default=None)
 
 
 @dataclass(frozen=True)
@@ -122,4 +125,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     # Spark reads this setting when a DataFrame is made, not when it runs.
     with default_settings(rows.sparkSession, _FREE_SHUFFLES):
         rows = rows.select("*")
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (steps := _STEPS.get()) is not None:
+        steps.append(stored)
+    return stored
+
+
+def materialize_last(build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what ``build`` returns, and remove the steps that it stored on its way.
+
+    Spark itself removes a step only after a garbage collection, which may be half an hour away.
+    No other DataFrame that ``build`` makes may be used afterwards.
+    """
+    steps, outer = [], _STEPS.get()
+    _STEPS.set(steps)
+    try:
+        materialize(build())
+        result = steps.pop()
+    finally:
+        _STEPS.set(outer)
+        for step in steps:
+            path = step._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+            Folder(step.sparkSession, path)._discard()
+    if outer is not None:
+        outer.append(result)
+    return result
