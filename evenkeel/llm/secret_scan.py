@@ -76,21 +76,25 @@ class SecretClassifier:
         return sigmoid(slope * _logits(self.network, findings) + intercept)
 
 
-def scan_secrets(docs: DataFrame, classifier: SecretClassifier | None) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, classifier: SecretClassifier | None, with_names: bool = False
+) -> DataFrame:
     """Add the ``spans`` of the secrets in each whole text, ordered by start and then by kind.
 
     Each of the `RULES` gives its leftmost matches that do not overlap, less those that are too
     short. The classifier judges every candidate, and adds those that reach its threshold and lie
     in no such match. Without a classifier only the rules apply. A null text has no spans.
     Repeated rows stay repeated, an empty table stays empty, and a column ``spans`` is replaced.
+
+    The span of an assignment is its value or, ``with_names``, the whole match from the name on.
     """
 
     def scan(texts: pa.Array) -> dict[str, list]:
         spans = [[] for _ in texts]
         for kind, (pattern, least) in _RULES.items():
             for row, text in _matching(texts, pattern):
-                places = (match.span(match.lastindex) for match in pattern.finditer(text))
-                spans[row] += [Span(kind, a, b) for a, b in places if b - a >= least]
+                kept = (m for m in pattern.finditer(text) if len(m[m.lastindex]) >= least)
+                spans[row] += [Span(kind, *m.span(0 if with_names else m.lastindex)) for m in kept]
         if classifier:
             for row, judged in _judge(texts, classifier).items():
                 spans[row] += _outside(judged, spans[row])

@@ -51,6 +51,12 @@ def test_the_rules(spark):
     assert spans_of(spark, list(cases), None) == list(cases.values())
 
 
+def test_a_span_can_take_in_the_name_but_only_the_value_counts_for_the_length(spark):
+    docs = documents(spark, [(0, "é token = '" + "0a" * 16 + "' password=1234567")])
+    (row,) = scan_secrets(docs, None, with_names=True).collect()
+    assert [span[:3] for span in row.spans] == [("assign", 2, 43), ("hex", 11, 43)]
+
+
 def test_the_network_finds_unseen_secrets_by_their_shape_and_context(spark, classifier):
     texts, secrets = zip(*reviewed(1, 400))
     found = [[span[1:] for span in spans] for spans in spans_of(spark, texts, classifier)]
