@@ -1,21 +1,30 @@
 """Expressions that build, merge and read Count-Min sketches.
 
 A sketch column is an ``array<array<bigint>>`` with one inner array per row. A *trimmed* sketch
-lacks counters that no position maps to, and so is never wider than its vector is long.
+lacks counters that no position maps to, and so is never wider than its vector is long. A *packed*
+sketch is the same counters as one short binary value; see `evenkeel.kernels.bit_packing`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import WIDE, records
 from evenkeel.functions.vectors import magnitude_sql, square_sum_sql, vector_sum, vector_total
-from evenkeel.kernels import exact
-from evenkeel.kernels.arrays import as_decimals, as_lists, as_matrix, cut_into_lists, per_length
+from evenkeel.kernels import bit_packing, exact
+from evenkeel.kernels.arrays import (
+    as_decimals,
+    as_lists,
+    as_matrix,
+    cut_into_lists,
+    per_length,
+    portions,
+    rows_by_kind,
+)
 from evenkeel.kernels.count_min import CountMin, Hash, StoredEstimate
 from evenkeel.kernels.measures import row_variances
 
@@ -30,15 +39,13 @@ def bucket(position: Column, row: Hash, width: int) -> Column:
     return (F.abs(mixed) % row.p % width).cast("int")
 
 
-def sketch_of(vec: Column | str, shape: CountMin, trimmed: bool = False) -> Column:
-    """The sketch of a usable vector."""
+def sketches_of(
+    vectors: pa.Array, shape: CountMin, trimmed: bool = False, packed: bool = False
+) -> pa.Array:
+    """The values of a sketch column for some usable vectors."""
     counters = shape.trimmed_counters if trimmed else shape.counters
-
-    @F.arrow_udf("array<array<bigint>>")
-    def count_min(vectors: pa.Array) -> pa.Array:
-        return per_length(vectors, lambda matrix: as_lists(counters(matrix)))
-
-    return count_min(vec)
+    as_column = bit_packing.pack if packed else as_lists
+    return per_length(vectors, lambda matrix: as_column(counters(matrix)))
 
 
 def rows_as_vectors(vec: Column | str, shape: CountMin) -> Column:
@@ -101,25 +108,47 @@ def _describe(rows: Sequence[np.ndarray]) -> pa.Array:
     return pa.record_batch(columns).to_struct_array()
 
 
+def _per_shape(sketches: pa.Array, compute: Callable[[np.ndarray], pa.Array]) -> pa.Array:
+    """Apply ``compute`` to small stacks of sketches of one shape, keeping the order of the rows."""
+    if is_packed := bit_packing.is_packed(sketches):
+        depths, widths = bit_packing.shapes_of(sketches).T
+    else:
+        depths = sketches.value_lengths().to_numpy().astype(np.int64)
+        widths = sketches.flatten().value_lengths().to_numpy()[np.cumsum(depths) - 1]
+    groups, results = rows_by_kind(depths << 32 | widths), []
+    for rows in groups:
+        for portion in portions(depths[rows] * widths[rows]):
+            some = sketches.take(rows[portion])
+            counters = bit_packing.unpack(some) if is_packed else as_matrix(some.flatten())
+            results.append(compute(counters.reshape(-1, depths[rows[0]], widths[rows[0]])))
+    return pa.concat_arrays(results).take(np.argsort(np.concatenate(groups)))
+
+
 def stored_figures(sketch: Column | str) -> Column:
     """The ``figures`` of `sketch_figures`, read from a sketch."""
 
-    def describe(sketches: pa.Array) -> pa.Array:
-        counters = as_matrix(sketches.flatten()).reshape(len(sketches), len(sketches[0]), -1)
-        return _describe(counters.swapaxes(0, 1))
-
     @F.arrow_udf(_FIGURES)
     def count_min_figures(sketches: pa.Array) -> pa.Array:
-        depths = sketches.value_lengths().to_numpy()
-        widths = sketches.flatten().value_lengths().to_numpy()[np.cumsum(depths) - 1]
-        order = np.lexsort([depths, widths])
-        changes = np.flatnonzero(np.diff(depths[order]) | np.diff(widths[order])) + 1
-        results = [describe(sketches.take(rows)) for rows in np.split(order, changes)]
-        return pa.concat_arrays(results).take(np.argsort(order))
+        return _per_shape(sketches, lambda counters: _describe(counters.swapaxes(0, 1)))
 
     return count_min_figures(sketch)
 
 
+def holds_packed(sketched: DataFrame) -> bool:
+    """Whether a table has a ``sketch`` column that is packed."""
+    return ("sketch", "binary") in sketched.dtypes
+
+
+def end_to_end(sketch: Column | str) -> Column:
+    """The rows of a packed sketch as one array."""
+
+    @F.arrow_udf("array<bigint>")
+    def unpack_sketches(sketches: pa.Array) -> pa.Array:
+        return _per_shape(sketches, lambda counters: as_lists(counters.reshape(len(counters), -1)))
+
+    return unpack_sketches(sketch)
+
+
 def sketch_figures(vec: Column | str, shapes: Sequence[CountMin]) -> Column:
     """Describe a usable vector's sketches without laying out their mostly empty rows.
 

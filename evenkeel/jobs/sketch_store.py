@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from evenkeel.operators.cohorts import SketchCohorts
 from evenkeel.operators.sketch_search import SketchSearch, count_graded, graded_matches
 from evenkeel.operators.sketches import sketch_estimates, sketch_sparsity
-from evenkeel.session import run_together
+from evenkeel.session import WIDE_ROWS, default_settings, run_together
 from evenkeel.sources.folders import Folder
 
 
@@ -27,10 +27,11 @@ def search_sketches(
         (output / "counts").write(count_graded(matches, sketched.select(*keys), grid))
         return matches
 
-    matches, *_ = run_together(
-        output.spark,
-        search_and_count,
-        lambda: (output / "estimates").write(sketch_estimates(sketched, shapes)),
-        lambda: (output / "sparsity").write(sketch_sparsity(cohorts, shapes)),
-    )
+    with default_settings(output.spark, WIDE_ROWS):
+        matches, *_ = run_together(
+            output.spark,
+            search_and_count,
+            lambda: (output / "estimates").write(sketch_estimates(sketched, shapes)),
+            lambda: (output / "sparsity").write(sketch_sparsity(cohorts, shapes)),
+        )
     return matches

@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from evenkeel.functions.sketches import end_to_end, holds_packed
 from evenkeel.functions.vectors import is_usable, variance
 from evenkeel.kernels import screening
 from evenkeel.kernels.grid_index import indexed_triples
@@ -101,7 +102,10 @@ class Cohorts:
 
     def small_tiles(self, arity: int) -> Tiles:
         """One tile for each cohort that is not crowded."""
-        members = self.crowded.join(self.members, "anti") if self.crowded else self.members
+        return self._small_tiles(self.members, arity)
+
+    def _small_tiles(self, members: DataFrame, arity: int) -> Tiles:
+        members = self.crowded.join(members, "anti") if self.crowded else members
         # Without keys there is a cohort per length only, which is not worth a job to count.
         tasks = tiling.tasks_for(self.spark, self._census.vectors if self.keys else 1)
         return tiling.whole_tiles(members, self.cohort_keys, arity, tasks)
@@ -237,7 +241,14 @@ class SketchCohorts(Cohorts):
         """All sketches."""
         if "vec" in self.vectors.columns:
             return self.vectors
-        return self.vectors.withColumn("vec", F.flatten("sketch")).drop("sketch", "eps")
+        flattened = end_to_end if holds_packed(self.vectors) else F.flatten
+        return self.vectors.withColumn("vec", flattened("sketch")).drop("sketch", "eps")
+
+    def small_tiles(self, arity: int) -> Tiles:
+        """One tile for each cohort that is not crowded. Packed sketches travel as they are."""
+        if not holds_packed(self.vectors):
+            return super().small_tiles(arity)
+        return self._small_tiles(self.vectors.withColumnRenamed("sketch", "vec").drop("eps"), arity)
 
     def _wide_layout(self) -> Lookup:
         blocks = tiling.wide_blocks_sql(self.spark, "size", self.block_size, "width * depth")

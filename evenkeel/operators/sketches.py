@@ -3,14 +3,17 @@
 The reports take a table that `sketch_build` made, or a vector table, which they sketch in passing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from evenkeel.functions import sketches
 from evenkeel.functions.columns import WIDE, choose, records
 from evenkeel.functions.vectors import as_text
+from evenkeel.kernels.arrays import portions
 from evenkeel.kernels.count_min import CountMin
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.joins import Lookup
@@ -19,19 +22,37 @@ from evenkeel.operators.requests import member_fields, usable_vectors, valid_req
 from evenkeel.sources.folders import materialize
 
 _SKETCH_COLUMNS = ("eps", "width", "depth", "sketch")
+_SKETCH_SCHEMA = "eps double, width int, depth int, sketch {}"
+_COUNTERS = "array<array<bigint>>"
 
 
-def sketch_build(vectors: DataFrame, *shapes: CountMin, trimmed: bool = False) -> DataFrame:
+def sketch_build(
+    vectors: DataFrame, *shapes: CountMin, trimmed: bool = False, packed: bool = False
+) -> DataFrame:
     """Replace each usable ``vec`` by its ``vec_length`` and, in a row per shape, its ``sketch``.
 
     The shape is told by ``eps``, ``width`` and ``depth``. Wide ones are best stored ``trimmed``.
+    Many are best ``packed``, which merges, searches and reports read in a fraction of the memory.
+    Sketches are many times larger than their vectors, so a task hands them on a few at a time.
     """
     usable = usable_vectors(vectors)
-    built = records(
-        dict(zip(_SKETCH_COLUMNS, (s.eps, s.width, s.depth, sketches.sketch_of("vec", s, trimmed))))
-        for s in shapes
-    )
-    return usable.select(*usable.drop("vec").columns, F.inline_outer(built))
+    added = StructType.fromDDL(_SKETCH_SCHEMA.format("binary" if packed else _COUNTERS))
+    schema = StructType([*usable.drop("vec").schema, *added])
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["vec_length"].to_numpy().astype("int64")
+            for shape in shapes:
+                widths = lengths if trimmed else lengths.clip(shape.width)
+                labels = float(shape.eps), *pa.array([shape.width, shape.depth], pa.int32())
+                for portion in portions(shape.depth * widths):
+                    rows = batch[portion]
+                    described = [pa.repeat(label, len(rows)) for label in labels]
+                    built = sketches.sketches_of(rows["vec"], shape, trimmed, packed)
+                    columns = [*rows.drop_columns("vec").columns, *described, built]
+                    yield pa.record_batch(columns, names=schema.names)
+
+    return usable.mapInArrow(build, schema)
 
 
 def sketch_rows_as_text(sketched: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def stored_sketch_search(
 ) -> DataFrame:
     """Sketch the store once, then run all approximate searches on the stored sketches alone."""
     folder, vectors = output_folder(spark, output), _vectors(spark, data_dir)
-    built = sketches.sketch_build(_by_id(vectors), *STANDARD_SKETCHES, trimmed=True)
+    built = sketches.sketch_build(_by_id(vectors), *STANDARD_SKETCHES, trimmed=True, packed=True)
     grid = [sketch_search.SEARCH_BELOW, sketch_search.SEARCH_ABOVE]
     stored = (folder / "sketches").write(built)
     return search_sketches(stored, ["pool_id"], grid, folder).drop("delta")
