@@ -6,7 +6,6 @@ sketch is the same counters as one short binary value; see `evenkeel.kernels.bit
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import WIDE, records
-from evenkeel.functions.vectors import magnitude_sql, square_sum_sql, vector_sum, vector_total
+from evenkeel.functions.vectors import magnitude_sql, square_sum_sql, vector_total
 from evenkeel.kernels import bit_packing, exact
 from evenkeel.kernels.arrays import (
     as_decimals,
@@ -149,6 +148,36 @@ def end_to_end(sketch: Column | str) -> Column:
     return unpack_sketches(sketch)
 
 
+def packed(sketch: Column | str) -> Column:
+    """A sketch in its packed form."""
+
+    @F.arrow_udf("binary")
+    def pack_sketches(sketches: pa.Array) -> pa.Array:
+        return _per_shape(sketches, bit_packing.pack)
+
+    return pack_sketches(sketch)
+
+
+def incremented(sketch: str, increments: str, shape: CountMin) -> Column:
+    """A packed, untrimmed sketch once its vector has gained an array of ``(pos, amount)``."""
+
+    def add(sketches: pa.Array, changes: pa.Array) -> pa.Array:
+        counters = bit_packing.unpack(sketches)
+        positions, amounts = (column.to_numpy() for column in changes.flatten().flatten())
+        owners = np.repeat(np.arange(len(changes)), changes.value_lengths().fill_null(0))
+        for r, row in enumerate(shape.rows):
+            buckets = row.buckets(positions.max(initial=0) + 1, shape.width)
+            np.add.at(counters, (owners, r, buckets[positions]), amounts)
+        return bit_packing.pack(counters)
+
+    @F.arrow_udf("binary")
+    def add_increments(sketches: pa.Array, changes: pa.Array) -> pa.Array:
+        runs = bit_packing.portions_of(sketches)
+        return pa.concat_arrays([add(sketches[run], changes[run]) for run in runs])
+
+    return add_increments(sketch, increments)
+
+
 def sketch_figures(vec: Column | str, shapes: Sequence[CountMin]) -> Column:
     """Describe a usable vector's sketches without laying out their mostly empty rows.
 
@@ -166,11 +195,6 @@ def sketch_figures(vec: Column | str, shapes: Sequence[CountMin]) -> Column:
     return records({"eps": s.eps, "w": s.width, "figures": figures(s)} for s in shapes)
 
 
-def merged(*sketches: Column) -> Column:
-    """The cell-by-cell sum of sketches of one shape, which is the sketch of the summed vectors."""
-    return reduce(lambda a, b: F.zip_with(a, b, lambda r, s: vector_sum(r, s)), sketches)
-
-
 def second_moment(sketch: str) -> Column:
     """The least sum of squared counters of any row of the named sketch column."""
 

@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 from evenkeel.functions import sketches
 from evenkeel.functions.columns import WIDE, choose, records
 from evenkeel.functions.vectors import as_text
-from evenkeel.kernels.arrays import portions
+from evenkeel.kernels import bit_packing
+from evenkeel.kernels.arrays import as_lists, portions, rows_by_kind
 from evenkeel.kernels.count_min import CountMin
 from evenkeel.operators.cohorts import Cohorts
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.ordering import running_totals
-from evenkeel.operators.requests import member_fields, usable_vectors, valid_requests
+from evenkeel.operators.requests import map_valid_requests, usable_vectors
 from evenkeel.sources.folders import materialize
 
 _SKETCH_COLUMNS = ("eps", "width", "depth", "sketch")
@@ -62,10 +63,26 @@ def sketch_rows_as_text(sketched: DataFrame) -> DataFrame:
     return rows.drop("sketch").withColumn("counters", as_text("counters"))
 
 
+def _packed(sketched: DataFrame) -> DataFrame:
+    if sketches.holds_packed(sketched):
+        return sketched
+    return sketched.withColumn("sketch", sketches.packed("sketch"))
+
+
 def sketch_merge(requests: DataFrame, sketched: DataFrame) -> DataFrame:
-    """Replace the three ids of each valid request by the sum of their sketches."""
-    valid = valid_requests(requests, sketched.select("vec_id", "vec_length", "sketch"))
-    return valid.withColumn("sketch", sketches.merged(*member_fields("sketch"))).drop("members")
+    """Replace the three ids of each valid request by the sum of their sketches.
+
+    The sketches may be packed, but the sums never are. Both tables are read more than once.
+    """
+
+    def merge(asked: pa.RecordBatch, members: list[pa.Array]) -> Iterator[pa.RecordBatch]:
+        for alike in rows_by_kind(asked["vec_length"].to_numpy()):
+            packed = [member.take(alike) for member in members]
+            for portion in bit_packing.portions_of(packed[0]):
+                sums = sum(bit_packing.unpack(member[portion]) for member in packed)
+                yield asked.take(alike[portion]).append_column("sketch", as_lists(sums))
+
+    return map_valid_requests(requests, _packed(sketched), "sketch", merge, f"sketch {_COUNTERS}")
 
 
 def sketch_rollup(sketched: DataFrame, pools: DataFrame) -> DataFrame:

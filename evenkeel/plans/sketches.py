@@ -31,7 +31,8 @@ def sketch_build(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def sketch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged sketch of each valid request."""
-    merged = sketches.sketch_merge(_requested_ids(spark, data_dir), _sketched(spark, data_dir))
+    sketched = materialize(_sketched(spark, data_dir, packed=True))
+    merged = sketches.sketch_merge(_requested_ids(spark, data_dir), sketched)
     return sketches.sketch_rows_as_text(merged.select("request_id", "sketch"))
 
 
@@ -133,8 +134,8 @@ def _by_id(store: DataFrame) -> DataFrame:
     return store.withColumnRenamed("vec_id", "id")
 
 
-def _sketched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.sketch_build(_vectors(spark, data_dir), DEFAULT_SKETCH)
+def _sketched(spark: SparkSession, data_dir: str, packed: bool = False) -> DataFrame:
+    return sketches.sketch_build(_vectors(spark, data_dir), DEFAULT_SKETCH, packed=packed)
 
 
 def _requested_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Figures that follow the stream of increments: sketches, variances and alerts.
 
-An update counts once however late it arrives, and a micro-batch rewrites only the rows it touches.
+An update counts once however late it arrives, and a small batch rewrites only the rows it touches.
 """
 
 from collections.abc import Callable
@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.sketches import estimate
+from evenkeel.functions.sketches import estimate, incremented
 from evenkeel.functions.vectors import add_at, variance
 from evenkeel.kernels.count_min import DEFAULT_SKETCH, CountMin
 from evenkeel.operators import updates as feed
@@ -45,7 +45,10 @@ DAILY_FIGURES = Table(
 LATE_UPDATES = Table("late_updates", f"{SCHEMAS['vector_updates']}, pool_id bigint")
 
 STORE_SKETCHES = Table(
-    "sketches", f"vec_id string, vec_length int, {_SKETCH}", ("vec_id",), index="vec_id"
+    "sketches",
+    "vec_id string, pool_id bigint, vec_length int, sketch binary",
+    key=("vec_id",),
+    index="vec_id",
 )
 # A request has a row for each of its members.
 WATCHED = Table(
@@ -165,13 +168,18 @@ def watch_triples(
     """Keep a table of the valid requests whose sketch estimate is over ``tau``.
 
     Increments go into the members' sketches. Each request with a changed member is estimated
-    again, and its alert is raised, renewed or withdrawn.
+    again, and its alert is raised, renewed or withdrawn. The sketches are kept packed. A batch that
+    changes most of them writes the table anew, which costs less than reading it in layers.
     """
     lengths = feed.usable_lengths(store)
+    stored = lengths.table.count()
 
     def prepare(batch: Batch) -> None:
         vectors = over_all_cores(store, "vec_id")
-        sketches = batch.replace(STORE_SKETCHES, sketch_build(vectors, shape))
+        if "pool_id" not in vectors.columns:
+            vectors = vectors.withColumn("pool_id", F.lit(None))
+        vectors = vectors.select("vec_id", F.col("pool_id").try_cast("bigint"), "vec")
+        sketches = batch.replace(STORE_SKETCHES, sketch_build(vectors, shape, packed=True))
         asked = requests.select("request_id", F.array(*TRIPLE_IDS).alias("ids"), *TRIPLE_IDS)
         merged = sketch_merge(asked, sketches).withColumn("est_before", estimate("sketch"))
         watched = batch.replace(WATCHED, merged.withColumn("vec_id", F.explode("ids")))
@@ -180,16 +188,20 @@ def watch_triples(
 
     def process(rows: DataFrame, batch: Batch) -> None:
         applicable = feed.applicable_updates(rows, lengths)
-        increments = materialize(feed.sketch_increments(applicable, shape))
+        increments = materialize(feed.increments_per_vector(applicable))
         touched = _touched(increments)
-        earlier = touched.join(batch.journal.read(STORE_SKETCHES), "semi")
-        changed = _add_to_sketches(earlier.join(increments.hint("merge"), "vec_id"), shape)
-        sketches = batch.merge(STORE_SKETCHES, changed)
+        earlier, write = batch.journal.read(STORE_SKETCHES), batch.replace
+        if 2 * increments.count() <= stored:
+            earlier, write = touched.join(earlier, "semi"), batch.merge
+        joined = earlier.join(increments.hint("merge"), "vec_id", "left")
+        changed = joined.withColumn("sketch", incremented("sketch", "increments", shape))
+        sketches = write(STORE_SKETCHES, changed)
 
         by_member = batch.journal.read(WATCHED)
         ids = [F.col("ids")[index].alias(name) for index, name in enumerate(TRIPLE_IDS)]
         affected = touched.join(by_member, "semi").select("request_id", "est_before", *ids)
-        merged = sketch_merge(affected.distinct(), named_rows(affected, sketches))
+        affected = materialize(affected.distinct())
+        merged = sketch_merge(affected, named_rows(affected, sketches))
         estimates = materialize(merged.withColumn("est", estimate("sketch")).select(ALERTS.columns))
         alerting = F.col("est") > tau
         batch.merge(ALERTS, estimates.where(alerting), deletions=estimates.where(~alerting))
