@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from evenkeel.kernels import exact
 from evenkeel.kernels.tile import CHUNK, Combinations, Rows, Tile
@@ -120,12 +121,14 @@ def closed_triples(tile: Tile, tau: float, fresh: str | None = None) -> Iterator
     A triple may hold several light pairs. Only its lightest reports it, so it appears once. Given
     a column ``fresh``, pairs without a fresh member try only the fresh vectors.
     """
-    order = filter(None, ("block", "pack", "place", fresh))
-    tile = Tile(tile.rows.sort_by([(name, "ascending") for name in order]))
-    partners = tile.rows["partners"]
+    if fresh:
+        tile = Tile(tile.rows.sort_by([("block", "ascending"), (fresh, "ascending")]))
+    # Only the row numbers are put in the order of the packs, which spares a copy of all vectors.
+    order = pc.sort_indices(tile.rows, [(name, "ascending") for name in ("block", "pack", "place")])
+    partners, order = tile.rows["partners"].take(order), order.to_numpy().astype(np.int64)
     thirds = tile.spans[1]
-    first = partners.value_parent_indices().to_numpy()
-    second = first + partners.flatten().to_numpy()
+    places = partners.value_parent_indices().to_numpy()
+    first, second = order[places], order[places + partners.flatten().to_numpy()]
     lifted = lift(tile.vectors[thirds])
     is_fresh = tile.column(fresh) if fresh else np.ones(len(tile), bool)
     new, skipped = is_fresh[first] | is_fresh[second], np.count_nonzero(~is_fresh[thirds])
