@@ -19,7 +19,7 @@ from evenkeel.operators.sketch_search import SketchSearch, approx_search, approx
 from evenkeel.operators.sketches import sketch_sparsity
 from evenkeel.operators.sql_search import triple_search_sql
 from evenkeel.operators.validation import judge_files
-from evenkeel.session import run_together
+from evenkeel.session import default_settings, run_together
 from evenkeel.sources import vector_files
 from evenkeel.sources.folders import Folder, materialize
 from evenkeel.thresholds import FLAT, FLAT_TAU, Threshold, at_most, loosest
@@ -146,11 +146,12 @@ def strict_search(folder: str, output: Folder, tau: float = FLAT_TAU) -> DataFra
     file's ``status`` and number of ``vectors`` with each of its matches, or once if it has none.
     """
     lines, listing = _lines_and_listing(output.spark, folder)
-    files = materialize(judge_files(parsing.parse_files(lines, listing)))
-    refused = (output / "refused").write(files.where("status != 'loaded'").drop("vectors"))
-    accepted = Lookup(refused.select("file_name"), ["file_name"], stored=True).join(lines, "anti")
-    # Storing the lines keeps the optimizer from parsing any before the refused files are left out.
-    accepted = materialize(accepted.withColumn("line", F.monotonically_increasing_id()))
+    with default_settings(output.spark, vector_files.SMALL_FILES):
+        files = materialize(judge_files(parsing.parse_files(lines, listing)))
+        refused = (output / "refused").write(files.where("status != 'loaded'").drop("vectors"))
+        kept = Lookup(refused.select("file_name"), ["file_name"], stored=True).join(lines, "anti")
+        # Storing the lines keeps the optimizer from parsing any before refused files are left out.
+        accepted = materialize(kept.withColumn("line", F.monotonically_increasing_id()))
     vectors = (output / "vectors").write(parsing.parse_vectors(accepted))
     matches = materialize(triple_search(Cohorts(vectors, ["file_name"]), at_most(tau)))
     files = files.drop("fault")

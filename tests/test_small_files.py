@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
+from evenkeel.jobs import file_search
 from evenkeel.sources import text_parts, vector_files
 from tests.compare import assert_rows
 from tests.samples import table
@@ -47,3 +48,17 @@ def test_a_folder_that_only_hadoop_can_open_is_written_too(spark, tmp_path):
     lines = table(spark, [("a", "v,1")], LINES)
     vector_files.write_subfolders(lines, "viewfs://parts/out/files", "file_name")
     assert contents(tmp_path / "files") == [("file_name=a", b"v,1\n")]
+
+
+@pytest.fixture(scope="module")
+def many_files(tmp_path_factory) -> str:
+    root = tmp_path_factory.mktemp("many")
+    for n in range(400):
+        (root / f"{n}.csv").write_text("a,1;2\nb,2;1\nc,5;5\n")
+    return str(root)
+
+
+def test_a_strict_search_loads_many_files_in_few_tasks(many_files, folder):
+    found = file_search.strict_search(many_files, folder)
+    assert_rows(found, [(f"{n}.csv", "loaded", 3, "a", "b", "c", 0.0) for n in range(400)])
+    assert len(folder.glob("vectors/part-*")) <= 5
