@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.vectors import as_line, is_usable
 from evenkeel.operators import parsing
-from evenkeel.session import run_together
+from evenkeel.session import default_settings, run_together
 from evenkeel.sources.folders import Folder, materialize
 from evenkeel.sources.journal import Journal, Table
 from evenkeel.sources.vector_files import (
+    SMALL_FILES,
     list_vector_parts,
     scan_text_below,
     scan_vector_parts,
@@ -49,7 +50,8 @@ def ingest_folder(
 
 
 def _load(parts: DataFrame, folder: str, journal: Journal) -> None:
-    parsed = materialize(parsing.parse_files(scan_vector_parts(parts, folder), parts))
+    with default_settings(parts.sparkSession, SMALL_FILES):
+        parsed = materialize(parsing.parse_files(scan_vector_parts(parts, folder), parts))
     files = parsed.groupBy("file_name").agg(
         F.count("vec").alias("loaded"),
         F.count_if(F.col("reason") == parsing.BLANK).alias("skipped"),

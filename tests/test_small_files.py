@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from evenkeel.jobs import file_search
+from evenkeel.jobs import exchange, file_search
 from evenkeel.sources import text_parts, vector_files
 from tests.compare import assert_rows
 from tests.samples import table
@@ -62,3 +62,8 @@ def test_a_strict_search_loads_many_files_in_few_tasks(many_files, folder):
     found = file_search.strict_search(many_files, folder)
     assert_rows(found, [(f"{n}.csv", "loaded", 3, "a", "b", "c", 0.0) for n in range(400)])
     assert len(folder.glob("vectors/part-*")) <= 5
+
+
+def test_an_ingest_loads_many_files_in_few_tasks(many_files, journal):
+    vectors = exchange.ingest_folder(many_files, journal)
+    assert vectors.count() == 1_200 and len(vectors.inputFiles()) <= 5
