@@ -158,6 +158,24 @@ def packed(sketch: Column | str) -> Column:
     return pack_sketches(sketch)
 
 
+def packed_estimate(sketch: str, length: str = "vec_length") -> Column:
+    """`estimate` for a packed sketch, whose total may outgrow 64 bits."""
+
+    def describe(counters: np.ndarray) -> pa.Array:
+        squares = exact.square_sums(counters.reshape(-1, counters.shape[2]))
+        least = squares.reshape(len(counters), -1).min(axis=1)
+        totals = counters[:, 0].sum(axis=1, dtype=object)
+        columns = {"squares": as_decimals(least), "total": as_decimals(totals)}
+        return pa.record_batch(columns).to_struct_array()
+
+    @F.arrow_udf(f"struct<squares: {WIDE}, total: {WIDE}>")
+    def packed_moments(sketches: pa.Array) -> pa.Array:
+        return _per_shape(sketches, describe)
+
+    moments = packed_moments(sketch)
+    return variance_from_moments(moments["squares"], moments["total"], F.col(length))
+
+
 def incremented(sketch: str, increments: str, shape: CountMin) -> Column:
     """A packed, untrimmed sketch once its vector has gained an array of ``(pos, amount)``."""
 

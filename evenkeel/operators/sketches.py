@@ -4,14 +4,16 @@ The reports take a table that `sketch_build` made, or a vector table, which they
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.functions import sketches
-from evenkeel.functions.columns import WIDE, choose, records
+from evenkeel.functions.columns import choose, records
 from evenkeel.functions.vectors import as_text
 from evenkeel.kernels import bit_packing
 from evenkeel.kernels.arrays import as_lists, portions, rows_by_kind
@@ -88,31 +90,44 @@ def sketch_merge(requests: DataFrame, sketched: DataFrame) -> DataFrame:
 def sketch_rollup(sketched: DataFrame, pools: DataFrame) -> DataFrame:
     """Estimate the variance of the combined load of every pool, every site and the whole store.
 
-    Sketches are merged counter by counter, first into pools and those into the larger groups, so
-    even the group of all vectors is spread over many tasks.
+    Whole sketches are merged, first into pools and those into the larger groups. Each task merges
+    its own before the shuffle, so even the group of all vectors is spread over many tasks.
     """
     sites = Lookup(pools.select("pool_id", "site"), ["pool_id"])
     names = {"pool": F.col("pool_id").cast("string"), "site": F.col("site"), "all": "all"}
     scopes = records({"scope": scope, "name": name} for scope, name in names.items())
     group = ["scope", "name", "vec_length"]
-    counter = F.col("counter").cast(WIDE)
-    pool_cells = (
-        sketched.select("pool_id", "vec_length", F.posexplode_outer("sketch").alias("r", "row"))
-        .select("pool_id", "vec_length", "r", F.posexplode("row").alias("bucket", "counter"))
-        .groupBy("pool_id", "vec_length", "r", "bucket")
-        .agg(F.count("*").alias("vectors"), F.sum("counter").alias("counter"))
-    )
-    rows = (
-        sites.join(pool_cells, "left")
-        .select("*", F.inline(scopes))
-        .where(F.isnotnull("name"))
-        .groupBy(*group, "r", "bucket")
-        .agg(F.sum("vectors").alias("vectors"), F.sum("counter").alias("counter"))
-        .groupBy(*group, "vectors", "r")
-        .agg(F.sum(counter * counter).alias("squares"), F.sum(counter).alias("total"))
-    )
-    estimate = sketches.variance_from_moments(F.min("squares"), F.min("total"), rows.vec_length)
-    return rows.groupBy(*group, "vectors").agg(estimate.alias("est"))
+    singles = _packed(sketched).withColumn("vectors", F.lit(1).cast("bigint"))
+    pooled = materialize(_merged_by(singles, ["pool_id", "vec_length"]))
+    scoped = sites.join(pooled, "left").select("*", F.inline(scopes)).where(F.isnotnull("name"))
+    estimate = sketches.packed_estimate("sketch").alias("est")
+    return _merged_by(scoped, group).select(*group, "vectors", estimate)
+
+
+def _merged_by(sketched: DataFrame, keys: list[str]) -> DataFrame:
+    """Add up each group's ``vectors`` and packed ``sketch``, with one batch in memory at a time."""
+
+    def merge_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if len(batch) == 1:
+            return batch
+        numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+        lists = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
+        groups = [rows.values.to_numpy() for rows in lists["row_list"]]
+        counts, packed = batch["vectors"].to_numpy(), batch["sketch"]
+        labels = batch.select(keys).take([rows[0] for rows in groups]).columns
+        vectors = pa.array([counts[rows].sum() for rows in groups])
+        sums = pa.concat_arrays([bit_packing.add_up(packed.take(rows)) for rows in groups])
+        return pa.record_batch([*labels, vectors, sums], schema=batch.schema)
+
+    def merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(merge_batch, batches)
+
+    def merge_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield reduce(lambda *both: merge_batch(pa.concat_batches(both)), merge_batches(batches))
+
+    rows = sketched.select(*keys, "vectors", "sketch")
+    partial = rows.mapInArrow(merge_batches, rows.schema)
+    return partial.groupBy(keys).applyInArrow(merge_group, rows.schema)
 
 
 def _labels(table: DataFrame) -> list[str]:

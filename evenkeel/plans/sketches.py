@@ -54,7 +54,8 @@ def sketch_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated variance of each pool's, each site's and the whole store's combined load."""
-    return sketches.sketch_rollup(_sketched(spark, data_dir), read_table(spark, data_dir, "pools"))
+    sketched = _sketched(spark, data_dir, packed=True)
+    return sketches.sketch_rollup(sketched, read_table(spark, data_dir, "pools"))
 
 
 def sketch_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from evenkeel.kernels import bit_packing
 from evenkeel.kernels.count_min import DEFAULT_SKETCH
 from evenkeel.operators import sketches
 from tests.samples import table
@@ -36,3 +37,24 @@ def test_requests_share_the_sketches_that_they_fetch(spark, capsys, packed):
         if len(vectors.keys() & ids) == 3 and len({len(vectors[i]) for i in ids}) == 1
     ]
     assert sorted(merged.select("request_id", "sketch").collect()) == expected
+
+
+def test_a_rollup_merges_whole_sketches_across_tasks(spark, capsys):
+    vectors = np.random.default_rng(2).integers(-(2**31), 2**31, (60, 4))
+    store = [(f"v{n}", n % 3, vec) for n, vec in enumerate(vectors.tolist())]
+    store = table(spark, store, "pool_vectors").repartition(4)
+    pools = table(spark, [(0, "north", 1), (1, "north", 1)], "pools")
+    rollup = sketches.sketch_rollup(sketches.sketch_build(store, DEFAULT_SKETCH), pools)
+    shuffles = shuffled_columns(rollup, capsys)
+    assert shuffles and all("sketch" in columns for columns in shuffles)
+    groups = {("pool", str(n)): vectors[n::3] for n in range(3)}
+    groups |= {("site", "north"): vectors[np.arange(60) % 3 < 2], ("all", "all"): vectors}
+    assert {row[:2]: row[2:] for row in rollup.collect()} == {
+        name: (4, len(members), pytest.approx(members.sum(axis=0).var(), rel=1e-12))
+        for name, members in groups.items()
+    }
+
+
+def test_a_sum_of_counters_never_wraps_around():
+    with pytest.raises(OverflowError):
+        bit_packing.add_up(bit_packing.pack(np.full((2, 1, 1), 2**62)))
