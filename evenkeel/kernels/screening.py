@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from evenkeel.kernels import exact
+from evenkeel.kernels.arrays import portions
 from evenkeel.kernels.tile import CHUNK, Combinations, Rows, Tile
 
 # The columns that `pack` adds to the rows of a tile.
@@ -47,12 +48,14 @@ def lift(vectors: np.ndarray, trends: np.ndarray | None = None) -> np.ndarray:
     width = length + trends.shape[1]
     precision = np.float32 if length <= _LONGEST_IN_SINGLE_PRECISION else np.float64
     margin = 2 * (width + 8) * float(np.finfo(precision).eps)
-    centred = exact.centre(vectors)
-    units = (centred - centred.mean(axis=1, keepdims=True)) / np.sqrt(length)
     lifted = np.ones((count, width + 2), dtype=precision)
-    lifted[:, :length], lifted[:, length:width] = units, trends
-    whole, trending = (np.einsum("ij,ij->i", rows, rows) for rows in (units, trends))
-    lifted[:, width] = whole * (1 - margin) - trending * (1 + margin)
+    # The steps in double precision take several times the room of their result.
+    for part in portions(np.full(count, length)):
+        centred = exact.centre(vectors[part])
+        units = (centred - centred.mean(axis=1, keepdims=True)) / np.sqrt(length)
+        lifted[part, :length], lifted[part, length:width] = units, trends[part]
+        whole, trending = (np.einsum("ij,ij->i", rows, rows) for rows in (units, trends[part]))
+        lifted[part, width] = whole * (1 - margin) - trending * (1 + margin)
     return lifted
 
 

@@ -1,5 +1,7 @@
 """A task holds few copies of its tile's vectors."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -29,3 +31,13 @@ def test_light_pairs_are_closed_without_a_copy_of_the_tile():
         assert pa.total_allocated_bytes() - held < vectors.nbytes / 4
         found += zip(*(ids.to_pylist() for ids in triples.labels().values()))
     assert found == [("v0007", "v4998", "v4999")]
+
+
+def test_lifting_a_block_takes_little_more_room_than_its_result():
+    vectors = np.random.default_rng(0).integers(0, 1_000, (20_000, 168), np.int32)
+    tracemalloc.start()
+    lifted = screening.lift(vectors)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * lifted.nbytes
+    assert np.allclose(lifted[:, -2], vectors.var(axis=1), rtol=1e-4)
