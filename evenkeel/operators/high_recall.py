@@ -8,6 +8,7 @@ See Becker, Ducas, Gama and Laarhoven, "New Directions in Nearest Neighbor Searc
 Applications to Lattice Sieving", SODA 2016.
 
 The direction of a nearly flat vector says little, so such vectors are compared with all others.
+A vector is copied to each of its directions, so it travels packed.
 """
 
 import math
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import records
 from evenkeel.functions.vectors import variance
-from evenkeel.kernels import exact, screening
+from evenkeel.kernels import bit_packing, exact, screening
 from evenkeel.kernels.arrays import as_lists, per_length
 from evenkeel.kernels.tile import Rows, Tile
 from evenkeel.operators.cohorts import Cohorts
@@ -121,7 +122,7 @@ def _find_light_pairs(cohorts: Cohorts, tau: float, miss: float) -> DataFrame:
         "flat": variance(pointer) <= _NEARLY_FLAT * tau,
         "leanings": directions.leanings(pointer, seed=1),
     }
-    leaning = materialize(members.withColumns(filing).drop("rest"))
+    leaning = materialize(_packed(members.withColumns(filing).drop("rest")))
     tiles = _opposite_ends(leaning, leaning, cohorts, one_way=True)
     sums = tiles.map(lambda tile: _light_sums(tile, tau), f"{_PAIR_SCHEMA}, vec array<bigint>")
     return sums.dropDuplicates([*cohorts.keys, "x_line", "y_line"])
@@ -133,7 +134,7 @@ def _find_thirds(
     """Nearly all vectors that make a pair's sum flat, each possibly several times."""
     directions = Directions.cheapest(cohorts.largest_group, _THIRD_OPPOSITION, miss)
     left, right = (
-        materialize(side.withColumn("leanings", directions.leanings("vec", seed=2)))
+        materialize(_packed(side.withColumn("leanings", directions.leanings("vec", seed=2))))
         for side in (sums.withColumn("id", F.col("x_id")), members)
     )
     tiles = _opposite_ends(left, right, cohorts, one_way=False)
@@ -141,6 +142,14 @@ def _find_thirds(
     return tiles.map(lambda tile: _thirds(tile, tau), schema).where("y_id != z_id")
 
 
+def _packed(rows: DataFrame) -> DataFrame:
+    @F.arrow_udf("binary")
+    def pack_vectors(vectors: pa.Array) -> pa.Array:
+        return per_length(vectors, lambda matrix: bit_packing.pack(matrix[:, None]))
+
+    return rows.withColumn("vec", pack_vectors("vec"))
+
+
 def _opposite_ends(left: DataFrame, right: DataFrame, cohorts: Cohorts, one_way: bool) -> Tiles:
     """Set each left row against the right rows that lean the other way, and the flat ones.
 
