@@ -52,7 +52,8 @@ class ParsedFiles:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Read every file of a folder as text, to be searched on its own."""
-        return cls.of(parsing.parse_files(*_lines_and_listing(spark, folder)), ["file_name"])
+        with default_settings(spark, vector_files.SMALL_FILES):
+            return cls.of(parsing.parse_files(*_lines_and_listing(spark, folder)), ["file_name"])
 
     @cached_property
     def cohorts(self) -> Cohorts:

@@ -67,3 +67,8 @@ def test_a_strict_search_loads_many_files_in_few_tasks(many_files, folder):
 def test_an_ingest_loads_many_files_in_few_tasks(many_files, journal):
     vectors = exchange.ingest_folder(many_files, journal)
     assert vectors.count() == 1_200 and len(vectors.inputFiles()) <= 5
+
+
+def test_searches_parse_many_files_in_few_tasks(spark, many_files):
+    files = file_search.ParsedFiles.from_folder(spark, many_files)
+    assert files.cohorts.members.count() == 1_200 and files.lines.rdd.getNumPartitions() <= 6
