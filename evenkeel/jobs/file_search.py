@@ -53,7 +53,8 @@ class ParsedFiles:
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Read every file of a folder as text, to be searched on its own."""
         with default_settings(spark, vector_files.SMALL_FILES):
-            return cls.of(parsing.parse_files(*_lines_and_listing(spark, folder)), ["file_name"])
+            lines, listing = vector_files.lines_and_listing(spark, folder)
+            return cls.of(parsing.parse_files(lines, listing), ["file_name"])
 
     @cached_property
     def cohorts(self) -> Cohorts:
@@ -71,14 +72,6 @@ class ParsedFiles:
         return parsing.rejected_lines(self.lines).drop("line")
 
 
-def _lines_and_listing(spark: SparkSession, folder: str) -> list[DataFrame]:
-    return run_together(
-        spark,
-        lambda: vector_files.scan_vector_folder(spark, folder),
-        lambda: vector_files.list_vector_folder(spark, folder),
-    )
-
-
 def sql_search(
     file: ParsedFiles, output: Folder, thresholds: Sequence[Threshold] = FLAT, view: str = "triples"
 ) -> DataFrame:
@@ -146,7 +139,7 @@ def strict_search(folder: str, output: Folder, tau: float = FLAT_TAU) -> DataFra
     Writes the loaded ``vectors``, and the ``refused`` files with their ``fault``. Returns each
     file's ``status`` and number of ``vectors`` with each of its matches, or once if it has none.
     """
-    lines, listing = _lines_and_listing(output.spark, folder)
+    lines, listing = vector_files.lines_and_listing(output.spark, folder)
     with default_settings(output.spark, vector_files.SMALL_FILES):
         files = materialize(judge_files(parsing.parse_files(lines, listing)))
         refused = (output / "refused").write(files.where("status != 'loaded'").drop("vectors"))
@@ -176,16 +169,23 @@ def sketch_search(files: ParsedFiles, output: Folder, search: SketchSearch) -> D
         lambda: sketch_sparsity(files.cohorts, shapes),
         lambda: (output / "rejected").write(files.rejected),
     )
-    passing = reports.per_threshold(matches, thresholds, "est")
+    # Matches with the same tightest tau pass the same thresholds, so one estimate stands for all.
+    grade = [*files.keys, "eps", "tau"]
+    tallies = materialize(
+        matches.groupBy(*grade, "x_id").agg(F.count("*").alias("n"), F.min("est").alias("est"))
+    )
     cells = [{"eps": s.eps, "tau": t.tau} for s in shapes for t in thresholds]
 
     def write_counts_and_summary() -> None:
-        counts = reports.add_up(passing.withColumn("n", F.lit(1)), files.names, cells, ["n"])
+        passing = reports.per_threshold(tallies, thresholds, "est")
+        counts = reports.add_up(passing, files.names, cells, ["n"])
         widest = (output / "counts").write(counts).where(F.col("tau") == loosest(thresholds).tau)
         (output / "summary").write(_sketch_summary(files, widest, sparsity))
 
     def write_preview() -> None:
-        shown = reports.preview_matches(passing, [*files.keys, "eps", "tau"], PREVIEW_ROWS, "est")
+        contenders = reports.preview_contenders(matches, tallies, grade, PREVIEW_ROWS)
+        passing = reports.per_threshold(contenders, thresholds, "est")
+        shown = reports.preview_matches(passing, grade, PREVIEW_ROWS, "est")
         text = F.format_string("%s,%s,%s: %.2f", *TRIPLE_IDS, "est")
         (output / "preview").write(shown.withColumn("text", text))
 

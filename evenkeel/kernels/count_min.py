@@ -8,6 +8,7 @@ import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ import numpy as np
 from evenkeel.kernels import exact
 from evenkeel.kernels.measures import Covariances, scaled_covariances
 
+_MAX_REMEMBERED_POSITIONS = 1 << 16
+
 
 class Hash(NamedTuple):
     """Sends position ``i`` to counter ``|a * i + b| mod p mod width``.
@@ -116,12 +119,29 @@ class CountMin:
         ]
         return np.stack(rows, 1)
 
+    @cached_property
+    def _remembered(self) -> dict[int, list[tuple[int, np.ndarray]]]:
+        return {}
+
+    def _places(self, length: int) -> list[tuple[int, np.ndarray]]:
+        """For each row, how many counters the positions use, and which of those each one maps to.
+
+        Working that out takes longer than sketching a small cohort, so recent lengths are kept.
+        """
+        if (layout := self._remembered.get(length)) is None:
+            buckets = (row.buckets(length, self.width) for row in self.rows)
+            layout = [(len(used), places) for used, places in map(np.unique_inverse, buckets)]
+            if sum(self._remembered) > _MAX_REMEMBERED_POSITIONS:
+                self._remembered.clear()
+            self._remembered[length] = layout
+        return layout
+
     def distinct_rows(self, length: int) -> list[int]:
         """The numbers of the rows that can differ in their estimates for vectors of a length.
 
         All rows in which no positions collide are exact, so the first of them stands for the rest.
         """
-        is_exact = [np.diff(np.sort(row.buckets(length, self.width))).all() for row in self.rows]
+        is_exact = [used == length for used, _ in self._places(length)]
         return [r for r in range(self.depth) if not is_exact[r] or r == is_exact.index(True)]
 
     def used_counters(
@@ -134,10 +154,9 @@ class CountMin:
         matrices = []
         vectors = vectors.astype(np.int64, copy=False)
         for row in rows or range(self.depth):
-            buckets = self.hashes[row].buckets(vectors.shape[1], self.width)
-            used, places = np.unique(buckets, return_inverse=True)
-            collides = len(used) < len(buckets)
-            matrices.append(fold(vectors, places, len(used)) if collides else vectors)
+            used, places = self._places(vectors.shape[1])[row]
+            collides = used < len(places)
+            matrices.append(fold(vectors, places, used) if collides else vectors)
         return matrices
 
     def distinct_counters(self, vectors: np.ndarray) -> list[np.ndarray]:

@@ -10,6 +10,10 @@ Periodic loads are often that opposed. Members may therefore carry a ``trend`` (
 `evenkeel.kernels.trends`), whose weight is taken off each pair's. Within a triple, the trends'
 weights add up to a square, so a flat triple still holds a light pair, whatever the trends are.
 
+Most third vectors are far from completing a pair, and a few coordinates show that. Where there are
+many of both, the second product therefore runs on short *outlines*, and only what those leave open
+is multiplied in full.
+
 The products run in single precision, with a margin that covers their worst error. Whatever passes
 is scored again in exact integers.
 """
@@ -32,6 +36,12 @@ PACK_SCHEMA = "pack string, place int, partners array<int>"
 # Matrix products take this many rows from either side at a time.
 SIDE = 1024
 _LONGEST_IN_SINGLE_PRECISION = 1 << 16
+_OUTLINE_AXES = 32
+# So short a product is only fast while its result stays in the processor's cache.
+_OUTLINES_AT_ONCE = 128
+# An outline understates its variance by this share, which covers the rounding in its coordinates.
+_OUTLINE_SLACK = 1e-5
+_PAIRS_APART = 48
 
 # A search may meet a triple in several orders. Given candidates and the bound, this scores them
 # exactly and lets each flat triple through in just one order.
@@ -63,14 +73,66 @@ def screen(
     probes: np.ndarray, lifted: np.ndarray, length: int, cross: int, limit: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Chunks of pairs of lifted rows that include all with ``var + var + cross * cov <= limit``."""
+    for start, passing in _passing(probes, lifted, length, cross, limit):
+        rows, columns = np.divmod(np.flatnonzero(passing), passing.shape[1])
+        if len(rows):
+            yield rows, columns + start
+
+
+def _passing(
+    probes: np.ndarray, lifted: np.ndarray, length: int, cross: int, limit: float, step: int = SIDE
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The pairs that `screen` lets through, as matrices of flags, each with its first column."""
     # (cross * u, -cross * t, 1, v) times (u, t, v, 1) gives the whole bound in one product.
     units, trends = probes[:, :length], probes[:, length:-2]
     probes = np.hstack([cross * units, -cross * trends, probes[:, [-1, -2]]])
-    for start in range(0, len(lifted), SIDE):
-        bounds = probes @ lifted[start : start + SIDE].T
-        rows, columns = np.divmod(np.flatnonzero(bounds <= limit), bounds.shape[1])
-        if len(rows):
-            yield rows, columns + start
+    for start in range(0, len(lifted), step):
+        yield start, probes @ lifted[start : start + step].T <= limit
+
+
+class _Outlines:
+    """Lifted rows, shortened to their coordinates along a few axes and the norm of their rest.
+
+    Two rests cancel best when they are opposite. Taking them to be so bounds the variance of a sum
+    from below, whatever the axes are. Those are the directions in which a sample varies most.
+    """
+
+    def __init__(self, lifted: np.ndarray) -> None:
+        sample = lifted[:: len(lifted) // SIDE, :-2]
+        sample = sample / np.maximum(np.linalg.norm(sample, axis=1, keepdims=True), 1)
+        axes = sample[:_OUTLINE_AXES].T
+        for _ in range(4):
+            stretched = sample.T @ (sample @ axes.astype(sample.dtype))
+            axes = np.linalg.qr(stretched.astype(np.float64)).Q
+        self._axes, self._lifted = axes, lifted
+        self._outlines = self._shorten(lifted)
+
+    def _shorten(self, lifted: np.ndarray) -> np.ndarray:
+        """Rows as `lift` gives them, with the norm of the rest in the place of a trend."""
+        outlines = np.ones((len(lifted), _OUTLINE_AXES + 3), lifted.dtype)
+        outlines[:, -2] = lifted[:, -2] * (1 - _OUTLINE_SLACK)
+        for part in portions(np.full(*lifted.shape)):
+            units = lifted[part, :-2].astype(np.float64)
+            outlines[part, :-3] = points = units @ self._axes
+            outlines[part, -3] = np.linalg.norm(units - points @ self._axes.T, axis=1)
+        return outlines
+
+    def screen(self, probes: np.ndarray, tau: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like `screen`, for the sums of a probe and a row with a variance of at most ``tau``."""
+        asking, asked = np.zeros(len(probes), bool), np.zeros(len(self._lifted), bool)
+        short, step = self._shorten(probes), _OUTLINES_AT_ONCE
+        for start, near in _passing(short, self._outlines, _OUTLINE_AXES, 2, tau, step):
+            asking |= near.any(axis=1)
+            asked[start : start + step] = near.any(axis=0)
+        asking, asked = np.flatnonzero(asking), np.flatnonzero(asked)
+        probes, length = probes[asking], len(self._axes)
+        for start in range(0, len(asked), SIDE):
+            some = asked[start : start + SIDE]
+            for rows, columns in screen(probes, self._lifted[some], length, 2, tau):
+                # Scoring takes a matrix over all members, so unrelated pairs go in small groups.
+                step = _PAIRS_APART if len(rows) <= _PAIRS_APART**2 else len(rows)
+                for at in range(0, len(rows), step):
+                    yield asking[rows[at : at + step]], some[columns[at : at + step]]
 
 
 def _screen_pairs(
@@ -150,12 +212,15 @@ def close(
     report: Reporter | None = None,
 ) -> Iterator[Combinations]:
     """Try pairs, by default light ones, with all of some third vectors, which come ``lifted``."""
-    report = report or reported
+    report, length = report or reported, lifted.shape[1] - 2
+    outlines_pay = min(len(first), len(lifted)) >= SIDE and length >= 3 * _OUTLINE_AXES
+    outlines = _Outlines(lifted) if outlines_pay else None
     for start in range(0, len(first), SIDE):
         a = first[start : start + SIDE]
         b = second[start : start + SIDE]
-        sums = tile.vectors[a].astype(np.int64) + tile.vectors[b]
-        for rows, columns in screen(lift(sums), lifted, sums.shape[1], 2, tau):
+        sums = lift(tile.vectors[a].astype(np.int64) + tile.vectors[b])
+        found = outlines.screen(sums, tau) if outlines else screen(sums, lifted, length, 2, tau)
+        for rows, columns in found:
             yield from report(Combinations(tile, [a[rows], b[rows], columns + thirds.start]), tau)
 
 

@@ -70,14 +70,28 @@ def split_vectors(fields: DataFrame) -> DataFrame:
     return fields.selectExpr("id", f"posexplode({_tokens('payload')}) AS (pos, token)")
 
 
+def _trimmed(payload: str) -> str:
+    return f"nullif(trim(TRAILING ';' FROM {payload}), '')"
+
+
 def _tokens(payload: str) -> str:
-    return f"split(nullif(trim(TRAILING ';' FROM {payload}), ''), ';')"
+    return f"split({_trimmed(payload)}, ';')"
+
+
+def _plain_elements(payload: str) -> Column:
+    """The elements of a payload of bare 32-bit integers, or null for any other.
+
+    The JSON parser reads those several times faster than a split, which makes a string of each.
+    """
+    listed = F.expr(f"concat('[', replace({_trimmed(payload)}, ';', ','), ']')")
+    return F.when(F.col(payload).rlike(r"\A[0-9;-]++\z"), F.from_json(listed, "array<int>"))
 
 
 def _parse_payloads(fields: DataFrame, line_fault: Column) -> DataFrame:
     # The cast would trim control characters like spaces, so they are first made unmistakable.
     printable = r"regexp_replace(payload, r'\p{Cntrl}', '?')"
-    elements = F.expr(f"try_cast({_tokens(printable)} AS array<int>)")
+    one_by_one = F.expr(f"try_cast({_tokens(printable)} AS array<int>)")
+    elements = F.coalesce(_plain_elements("payload"), one_by_one)
     first_fault = F.expr(
         f"CASE WHEN {has_null_sql('elements')} "
         "THEN int(array_position(transform(elements, e -> e IS NULL), true)) - 1 END"

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import WIDE, choose, records
@@ -15,6 +15,10 @@ from evenkeel.operators.search import TRIPLE_IDS, listing
 from evenkeel.sources.folders import materialize
 from evenkeel.thresholds import Threshold, above, at_most, below, tau_field, tightest_first
 
+# The groups whose last previewed id is broadcast: those where that spares sorting the most rows.
+_MIN_SPARED_ROWS = 100
+_MAX_NARROWED_GROUPS = 200_000
+
 
 def filter_at_most(scored: DataFrame, tau: float, score: str = "var") -> DataFrame:
     """The rows that score ``tau`` or less."""
@@ -34,7 +38,10 @@ def filter_above(scored: DataFrame, tau: float, score: str = "var") -> DataFrame
 def passed_taus(thresholds: Sequence[Threshold], score: str = "var") -> Column:
     """The taus of the thresholds that a score passes, the tightest first."""
     ordered = tightest_first(thresholds)
-    return F.array_compact(F.array(*(F.when(t.passes(F.col(score)), t.tau) for t in ordered)))
+    # Filtering an array would take the whole stage out of code generation.
+    taus = [F.lit(threshold.tau) for threshold in ordered]
+    onwards = (F.when(t.passes(F.col(score)), F.array(*taus[n:])) for n, t in enumerate(ordered))
+    return F.coalesce(*onwards, F.array())
 
 
 def tightest_tau(thresholds: Sequence[Threshold], score: str = "var") -> Column:
@@ -142,6 +149,27 @@ def preview_matches(
     return top_k(matches, keys, [*TRIPLE_IDS, score], k, rank="slot")
 
 
+def preview_contenders(
+    matches: DataFrame, tallies: DataFrame, keys: Sequence[str], k: int = 10
+) -> DataFrame:
+    """Drop matches with ``k`` of their group before them, so that a preview need not sort them.
+
+    ``tallies`` counts in ``n`` the matches of each group and ``x_id``. Small groups stay whole.
+    """
+    so_far = F.sum("n").over(Window.partitionBy(*keys).orderBy("x_id"))
+    lasts = (
+        tallies.withColumn("shown", so_far - F.col("n") < k)
+        .groupBy(*keys)
+        .agg(F.expr("max(if(shown, x_id, NULL)) _last"), F.expr("sum(if(shown, 0, n)) spared"))
+        .where(F.col("spared") >= _MIN_SPARED_ROWS)
+        .orderBy(F.desc("spared"), *keys)
+        .limit(_MAX_NARROWED_GROUPS)
+        .drop("spared")
+    )
+    bounded = matches.join(F.broadcast(lasts), list(keys), "left")
+    return bounded.where("(x_id > _last) IS NOT TRUE").select(matches.columns)
+
+
 def preview_search(cohorts: Cohorts, taus: Sequence[float], k: int = 10) -> DataFrame:
     """`preview_matches` for each group and inclusive ``tau``, with the number of all matches ``n``.
 

@@ -1,10 +1,12 @@
-"""Writing many small text files from the executors, laid out as ``partitionBy`` lays them out.
+"""Many small text files, written by the executors as ``partitionBy`` lays them out, and read back.
 
 Spark's writer sets the permissions of every folder, file and checksum, on a mounted disk often by
 starting a process for each, and its driver then moves the folders into place one by one. For small
-files that takes far longer than writing them.
+files that takes far longer than writing them. Its reader likewise lists every file on the driver,
+and spends more on opening a small one than on its lines.
 """
 
+import codecs
 import itertools
 import re
 import uuid
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 _BUFFER_BYTES = 1 << 16
+_BATCH_BYTES = 1 << 20
 
 
 def write_parts(lines: DataFrame, by: str, folder_uri: str, draft_uri: str) -> None:
@@ -51,5 +54,32 @@ def write_parts(lines: DataFrame, by: str, folder_uri: str, draft_uri: str) -> N
     file_system.open_output_stream(f"{root.rstrip('/')}/_SUCCESS").close()
 
 
+def read_parts(parts: DataFrame, by: str, folder_uri: str) -> DataFrame:
+    """Read small uncompressed files, given by their ``path`` from a folder, into ``raw_line``.
+
+    Each line keeps its file's text column ``by``. As in Spark's reader, LF, CR and CRLF end a line,
+    a leading byte order mark is dropped, and all other bytes stay as they are.
+    """
+    schema = pa.schema({"name": pa.string(), "raw_line": pa.binary()})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(folder_uri)
+        names, lines, held = [], [], 0
+        for name, path in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+            with file_system.open_input_file(f"{root.rstrip('/')}/{path}") as file:
+                text = file.read().removeprefix(codecs.BOM_UTF8)
+            for line in text.splitlines():
+                names.append(name)
+                lines.append(line)
+                held += len(name) + len(line)
+                if held >= _BATCH_BYTES:
+                    yield pa.record_batch([names, lines], schema)
+                    names, lines, held = [], [], 0
+        yield pa.record_batch([names, lines], schema)
+
+    lines = parts.select(by, "path").mapInArrow(read, "name string, raw_line binary")
+    return lines.select(F.col("name").alias(by), F.col("raw_line").cast("string"))
+
+
 def _escape(name: str) -> str:
     return _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", name)

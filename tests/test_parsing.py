@@ -38,6 +38,20 @@ def test_each_line_gets_its_vector_or_its_first_fault(spark):
     assert {text: tuple(rest) for text, *rest in parsed.collect()} == CASES
 
 
+def test_bare_payloads_parse_like_padded_ones(spark):
+    # Tokens made up for the test, most of them deliberately broken.
+    tokens = ["", "-", "0", "-0", "007", "-12", "1-2", "--1", "9" * 1_100]
+    tokens += map(str, (INT_MAX, INT_MIN, INT_MAX + 1, INT_MIN - 1))
+    payloads = [";".join(some) for n in (1, 2, 3) for some in itertools.product(tokens, repeat=n)]
+    texts = table(spark, [(text,) for text in payloads if text.strip(";")], "text string")
+    bare, padded = (
+        parsing.parse_lines(texts.selectExpr("text", f"'a,{pad}' || text AS raw_line"))
+        for pad in ("", " ")
+    )
+    columns = ["text", "vec", "reason", "pos"]
+    assert_rows(bare.select(columns), padded.select(columns).collect())
+
+
 def test_a_very_long_line_is_parsed_whole(spark):
     vector = list(range(200_000))
     lines = table(spark, [(line("long", vector),)], "raw_line string")

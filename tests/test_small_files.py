@@ -1,5 +1,6 @@
 """Folders of many small files are written and read without a heavy step per file."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -72,3 +73,34 @@ def test_an_ingest_loads_many_files_in_few_tasks(many_files, journal):
 def test_searches_parse_many_files_in_few_tasks(spark, many_files):
     files = file_search.ParsedFiles.from_folder(spark, many_files)
     assert files.cohorts.members.count() == 1_200 and files.lines.rdd.getNumPartitions() <= 6
+
+
+def test_the_driver_lists_no_small_file_for_a_search(spark, many_files, monkeypatch):
+    monkeypatch.setattr(vector_files, "scan_text_below", lambda *_: pytest.fail("listed again"))
+    assert file_search.ParsedFiles.from_folder(spark, many_files).cohorts.members.count() == 1_200
+
+
+def test_listed_files_give_the_lines_of_sparks_reader(spark, tmp_path, monkeypatch):
+    # Files made up for the test, some of them deliberately corrupted.
+    files = {
+        "ends.csv": b"a,1\r\nb,2\rc,3\n\n\r\r\nd,4",
+        "mark.txt": b"\xef\xbb\xbfa,1\n\xef\xbb\xbfb,2\n",
+        "only mark": b"\xef\xbb\xbf",
+        "blank after mark": b"\xef\xbb\xbf\n",
+        "50% [é]+/bytes.csv": b"\xff\xc3,1\x00\x0b\x0c\x1c\xc2\x85\xe2\x80\xa8;2\n",
+        "empty.csv": b"",
+        "_hidden.csv": b"a,1\n",
+        "large.csv": b"a,1;2\n" * 100,
+        "packed.csv.gz": gzip.compress(b"a,1\nb,2\n"),
+    }
+    for name, data in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(data)
+    monkeypatch.setattr(vector_files, "_MAX_WHOLE_BYTES", 100)
+    monkeypatch.setattr(text_parts, "_BATCH_BYTES", 20)
+    lines, listing = vector_files.lines_and_listing(spark, str(tmp_path))
+    plain = vector_files.scan_vector_folder(spark, str(tmp_path))
+    ours, theirs = (rows.selectExpr("file_name", "hex(raw_line)") for rows in (lines, plain))
+    assert_rows(ours, theirs.collect())
+    assert_rows(listing, vector_files.list_vector_folder(spark, str(tmp_path)).collect())
+    assert sorted(Path(path).name for path in lines.inputFiles()) == ["large.csv", "packed.csv.gz"]
